@@ -1,0 +1,89 @@
+"""The reductions of the catalogue on which all comparisons and histories build.
+
+They are plain aggregations, so Spark combines the rows of a hot name or key in the task that reads
+them. What is left has one row per shop and day at most, which bounds every later window and list.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfline.operators.catalog import (
+    COMPARABLE,
+    NAMED,
+    PRICED,
+    CatalogRules,
+    accepted_cards,
+    with_prices,
+)
+from shelfline.operators.filters import where_computed
+from shelfline.sources.tables import read_for_parsing
+
+SIGHTING_ORDER = ("fetched_at", "card_id")
+LISTING_DAYS = "PARTITION BY code ORDER BY crawl_date"
+TOTAL_LABEL = "(all)"
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """``rows.groupBy(*keys).agg(...)`` with each aggregate written as ``name="SQL expression"``."""
+    return rows.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+
+
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """``keys`` and ``columns`` of the row that comes last in each group."""
+    last = f"max_by(struct({', '.join(columns)}), struct({', '.join(order_by)}))"
+    return summarize(rows, keys, _last=last).selectExpr(*keys, "_last.*")
+
+
+def closing_prices(catalog: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``code`` and ``crawl_date``, the ``columns`` of the day's last card with name and price."""
+    listed = where_computed(catalog, f"{NAMED} AND {PRICED}")
+    return last_per_key(listed, ["code", "crawl_date"], SIGHTING_ORDER, columns)
+
+
+def best_offers(catalog: DataFrame) -> DataFrame:
+    """Each shop's lowest price per comparable product key and day."""
+    comparable = where_computed(catalog, f"{COMPARABLE} AND {PRICED}")
+    return summarize(
+        comparable,
+        ["product_key", "shop", "crawl_date"],
+        brand="min(brand)",
+        capacity="min(capacity)",
+        packing="min(packing)",
+        best_price="min(price_after_promotion)",
+        listings="count(DISTINCT code)",
+    )
+
+
+def current_offers(offers: DataFrame) -> DataFrame:
+    """Per key and shop, the latest ``crawl_date`` and the lowest ``best_price`` on that day."""
+    columns = ["crawl_date", "best_price"]
+    return last_per_key(offers, ["product_key", "shop"], ["crawl_date", "-best_price"], columns)
+
+
+def current_listings(cards: DataFrame, rules: CatalogRules, columns: Sequence[str]) -> DataFrame:
+    """Per ``code``, the ``columns`` of its latest closing price.
+
+    Cards are reduced to the last one per spelling first, so that each name is parsed once. Hence
+    ``columns`` may name the shop, the current price and whatever follows from the name.
+    """
+    order = ["crawl_date", *SIGHTING_ORDER]
+    priced = where_computed(with_prices(cards.where("error IS NULL")), PRICED)
+    spellings = last_per_key(priced, ["shop", "name"], order, [*order, "price_after_promotion"])
+    return last_per_key(where_computed(rules.identify(spellings), NAMED), ["code"], order, columns)
+
+
+def read_closing_prices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """:func:`closing_prices` of a data folder's cards."""
+    return closing_prices(accepted_cards(spark, data_dir), columns)
+
+
+def read_current_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """:func:`current_listings` of a data folder's cards."""
+    cards = read_for_parsing(spark, data_dir, "raw_cards")
+    return current_listings(cards, CatalogRules.read(spark, data_dir), columns)
