@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.names import product_words
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.learning.features import folded
-from shelfline.operators.reduce import last_per_key, summarize
+from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.session import checkpoint, new_folder
 from shelfline.sinks.reports import report
 from shelfline.sinks.tables import replace_table

@@ -10,7 +10,7 @@ from shelfline.functions.names import product_words
 from shelfline.functions.text import jaccard, trigrams
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.learning.features import folded, item_count, item_millilitres
-from shelfline.operators.reduce import summarize
+from shelfline.operators.aggregates import summarize
 from shelfline.session import checkpoint, new_folder
 from shelfline.sinks.reports import report
 from shelfline.sources.tables import read_for_parsing

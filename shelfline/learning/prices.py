@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.names import product_words
 from shelfline.learning.features import folded, item_count, item_millilitres
 from shelfline.operators.catalog import COMPARABLE
-from shelfline.operators.reduce import read_current_listings
+from shelfline.operators.reductions import read_current_listings
 from shelfline.session import checkpoint, new_folder
 from shelfline.sinks.reports import report
 

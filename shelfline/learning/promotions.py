@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.operators.catalog import DISCOUNTED
-from shelfline.operators.reduce import LISTING_DAYS, read_closing_prices
+from shelfline.operators.reductions import LISTING_DAYS, read_closing_prices
 from shelfline.session import checkpoint, new_folder
 from shelfline.sinks.reports import report
 

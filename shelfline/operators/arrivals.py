@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-DEFAULT_BATCHES = 3
-
 
 @dataclass(frozen=True)
 class Batch:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfline.operators.reduce import summarize
+from shelfline.operators.aggregates import summarize
 from shelfline.session import collect_bounded
 
 FIRST_BIN_WIDTH = 0.005

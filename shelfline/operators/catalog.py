@@ -95,6 +95,7 @@ def _note() -> Column:
     )
 
 
+@cache
 def _url() -> Column:
     rule, href = F.col("url_rule"), or_empty(F.col("href"))
     always_absolute = rule == "root_always"
@@ -150,11 +151,21 @@ def with_prices(cards: DataFrame) -> DataFrame:
     return _add(cards, _price_layers())
 
 
+def with_urls(rows: DataFrame, shops: DataFrame) -> DataFrame:
+    """Add only ``url``, to rows with the ``href`` of a registered ``shop``."""
+    link_rules = shops.select("shop", "url_rule", "site_root", _link_base().alias("link_base"))
+    return rows.join(link_rules, "shop").withColumn("url", _url()).selectExpr(*rows.columns, "url")
+
+
 def with_shop_rules(cards: DataFrame, shops: DataFrame) -> DataFrame:
     """The cards of registered shops, with every catalogue column that needs no brand.
 
-    The shop's registry columns and the intermediate ``promo_text`` and ``stated`` are kept.
+    The shop's registry columns and the intermediate ``promo_text`` and ``stated`` are kept. A card
+    field that ``cards`` has no column for counts as a missing element.
     """
+    absent = [f"string(NULL) AS {name}" for name in CARD_FIELDS if name not in cards.columns]
+    if absent:
+        cards = cards.selectExpr("*", *absent)
     registry = shops.withColumn("link_base", _link_base())
     return _add(with_prices(with_name_facts(cards.join(registry, "shop"))), _shop_layers())
 

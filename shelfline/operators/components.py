@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfline.operators.reduce import summarize
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.skew import salted_join
 from shelfline.session import checkpoint
 

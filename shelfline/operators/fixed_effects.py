@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.components import least_linked
-from shelfline.operators.reduce import summarize
 from shelfline.session import checkpoint, collect_bounded
 
 MAX_CELLS = 1_000_000

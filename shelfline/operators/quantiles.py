@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfline.operators.reduce import summarize
+from shelfline.operators.aggregates import summarize
 
 # Places in a group of n values, counted from 1. They coincide for an odd n.
 LOWER_MIDDLE = "(n + 1) div 2"
@@ -37,7 +37,8 @@ def values_at_places(counts: DataFrame, keys: Sequence[str], value: str, **place
         )
         .where(holds_a_place)
     )
-    ranked = banded.join(wanted_bands, [*keys, "band"]).selectExpr(
+    distinct_values = summarize(banded, [*keys, "band", value], count="sum(count)")
+    ranked = distinct_values.join(wanted_bands, [*keys, "band"]).selectExpr(
         "*", f"below + sum(count) OVER (PARTITION BY {group}, band ORDER BY {value}) AS reached"
     )
     picks = {name: f"min(if(reached >= {place}, {value}, NULL))" for name, place in places.items()}

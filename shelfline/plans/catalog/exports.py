@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import CatalogRules
-from shelfline.operators.reduce import summarize
 from shelfline.operators.requests import ALL_SHOPS, MAX_SHOPS, shop_keys, source_requests
 from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.session import collect_bounded, materialize, new_folder

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.reduce import summarize
+from shelfline.operators.aggregates import summarize
 from shelfline.plans.comparison.offers import shop_offers
 from shelfline.session import checkpoint
 

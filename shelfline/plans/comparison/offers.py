@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import WEEK_START
-from shelfline.operators.catalog import accepted_cards
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.quantiles import LOWER_MIDDLE, UPPER_MIDDLE, values_at_places
-from shelfline.operators.reduce import best_offers, current_offers, summarize
+from shelfline.operators.reductions import best_offers, current_offers, read_cards_and_rules
 from shelfline.operators.requests import shop_keys
 from shelfline.session import checkpoint
 from shelfline.sources.tables import read_table
@@ -23,7 +23,7 @@ def shop_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only keys with a brand and a capacity count, since others would merge unrelated products.
     """
-    return best_offers(accepted_cards(spark, data_dir))
+    return best_offers(*read_cards_and_rules(spark, data_dir))
 
 
 def _lined_up(offers: DataFrame, order: str) -> DataFrame:

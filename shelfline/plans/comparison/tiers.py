@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.prices import MISREAD_PRICE
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.breaks import natural_ranges
-from shelfline.operators.reduce import summarize
 from shelfline.plans.comparison.offers import shop_offers
 from shelfline.plans.comparison.volumes import with_litre_price
 from shelfline.session import checkpoint

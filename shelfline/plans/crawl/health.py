@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.dates import WEEK_SECONDS
-from shelfline.operators.reduce import summarize
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.sequences import with_preceding
 from shelfline.schemas import CARD_FIELDS
 from shelfline.session import checkpoint

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.reduce import last_per_key, summarize
+from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.schemas import CARD_FIELDS
 from shelfline.session import checkpoint, materialize, new_folder
 from shelfline.sinks.tables import replace_table

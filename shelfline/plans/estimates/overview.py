@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import WEEK_START
-from shelfline.operators.catalog import NAMED, PRICED, CatalogRules, accepted_cards, with_name_facts, with_prices
+from shelfline.operators.aggregates import TOTAL_LABEL, summarize
+from shelfline.operators.catalog import NAMED, PRICED, CatalogRules, with_name_facts, with_prices
 from shelfline.operators.filters import where_computed
 from shelfline.operators.quantiles import values_at_places
-from shelfline.operators.reduce import TOTAL_LABEL, summarize
+from shelfline.operators.reductions import SPELLING, read_cards_and_rules
+from shelfline.schemas import PRICE_FIELDS
 from shelfline.session import checkpoint
 from shelfline.sources.tables import read_lookup, read_table
 
@@ -22,15 +24,17 @@ PRICE_PERCENTILES = (10, 50, 90)
 PROMINENT_ONE_IN = 100
 
 
-def count_listings(catalog: DataFrame) -> DataFrame:
+def count_listings(cards: DataFrame, rules: CatalogRules) -> DataFrame:
     """Distinct codes and keys per shop, and for all shops, by day, by week and in total.
 
-    Cards are read once into a HyperLogLog sketch per shop and day. Every other figure is a union of
-    those sketches, so no code is ever shuffled.
+    There is one HyperLogLog sketch per shop and day. Every other figure is a union of those
+    sketches, so codes are not shuffled once for each period.
     """
+    spellings = summarize(cards.where("error IS NULL"), SPELLING, dates="collect_set(crawl_date)")
+    named = where_computed(rules.identify(spellings), NAMED)
     days = checkpoint(
         summarize(
-            where_computed(catalog, NAMED),
+            named.withColumn("crawl_date", F.explode("dates")),
             ["shop", "crawl_date"],
             codes=f"hll_sketch_agg(code, {SKETCH_BITS})",
             keys=f"hll_sketch_agg(product_key, {SKETCH_BITS})",
@@ -53,7 +57,7 @@ def count_listings(catalog: DataFrame) -> DataFrame:
 
 def approx_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct listings and product keys of each shop by day, by week and overall."""
-    return count_listings(accepted_cards(spark, data_dir))
+    return count_listings(*read_cards_and_rules(spark, data_dir))
 
 
 def price_bands(cards: DataFrame, rules: CatalogRules) -> DataFrame:
@@ -62,7 +66,7 @@ def price_bands(cards: DataFrame, rules: CatalogRules) -> DataFrame:
     Cards with equal texts are counted first and parsed once. The percentiles come from those counts
     rather than from Spark's sketch, which would turn a price of 17 digits into one that no card has.
     """
-    texts = cards.where("error IS NULL").groupBy("shop", "name", "price_text_a", "price_text_b", "old_price_text")
+    texts = cards.where("error IS NULL").groupBy(*SPELLING, *PRICE_FIELDS)
     priced = where_computed(with_prices(rules.identify(texts.count())), PRICED)
     counts = summarize(priced, ["brand", "packing", "price_after_promotion"], count="sum(count)")
     places = {f"p{percent}": f"(n * {percent} + 99) div 100" for percent in PRICE_PERCENTILES}
@@ -72,7 +76,7 @@ def price_bands(cards: DataFrame, rules: CatalogRules) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the usual price band of each brand and pack size."""
-    return price_bands(read_table(spark, data_dir, "raw_cards"), CatalogRules.read(spark, data_dir))
+    return price_bands(*read_cards_and_rules(spark, data_dir))
 
 
 def prominent_names(cards: DataFrame, shops: DataFrame) -> DataFrame:

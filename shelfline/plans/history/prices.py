@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.links import leads_to_page
 from shelfline.functions.names import volume_ml
-from shelfline.operators.reduce import LISTING_DAYS, last_per_key, read_closing_prices
+from shelfline.operators.aggregates import last_per_key
+from shelfline.operators.reductions import LISTING_DAYS, read_closing_prices, read_linked_prices
 
 TRAILING_DAYS = 7
 
@@ -20,8 +21,9 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is that of the day's last card with a name and a price, whatever the order of arrival.
     """
-    described = ("card_id", "shop", "normalized_name", "brand", "capacity", "packing", "product_key")
-    return read_closing_prices(spark, data_dir, *described, "price", "price_after_promotion", "url")
+    described = ("normalized_name", "brand", "capacity", "packing", "product_key")
+    columns = ("card_id", "shop", *described, "price", "price_after_promotion")
+    return read_linked_prices(spark, data_dir, *columns).drop("href")
 
 
 def find_changes(closes: DataFrame) -> DataFrame:
@@ -90,5 +92,5 @@ def find_shrunk_packs(closes: DataFrame) -> DataFrame:
 
 def shrunk_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find product pages whose capacity or pack size shrank while the price did not fall."""
-    columns = ("card_id", "shop", "href", "url", "capacity", "packing", "price_after_promotion")
-    return find_shrunk_packs(read_closing_prices(spark, data_dir, *columns))
+    columns = ("card_id", "shop", "capacity", "packing", "price_after_promotion")
+    return find_shrunk_packs(read_linked_prices(spark, data_dir, *columns))

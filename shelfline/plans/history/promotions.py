@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.catalog import DISCOUNT_PERCENT, DISCOUNTED
-from shelfline.operators.reduce import LISTING_DAYS, TOTAL_LABEL, read_closing_prices, summarize
+from shelfline.operators.aggregates import TOTAL_LABEL, summarize
+from shelfline.operators.catalog import DISCOUNTED, DISCOUNT_PERCENT
+from shelfline.operators.reductions import LISTING_DAYS, read_closing_prices
 
 # A struck price is held against the two weeks before, if the listing was seen on three of their days.
 LOOKBACK_DAYS = 14

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.reduce import read_closing_prices, summarize
+from shelfline.operators.aggregates import summarize
+from shelfline.operators.reductions import read_closing_prices
 
 # A price that moves by more than this factor overnight was misread.
 MAX_PRICE_FACTOR = 4

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.aggregates import last_per_key
 from shelfline.operators.catalog import NAMED, PRICED, CatalogRules
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reduce import closing_prices, last_per_key
+from shelfline.operators.reductions import closing_prices, read_cards_and_rules
 from shelfline.session import materialize, new_folder
 from shelfline.sinks.tables import replace_table
 from shelfline.sources.old_exports import split_records
@@ -32,14 +33,13 @@ def history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None
     malformed or of an unknown source go to ``rejected_records``.
     """
     output_dir = output_dir or new_folder(spark, "history_backfill")
-    rules = CatalogRules.read(spark, data_dir)
+    cards, rules = read_cards_and_rules(spark, data_dir)
 
     def store(origin: str, days: DataFrame) -> DataFrame:
         stored = replace_table(days, f"{output_dir}/price_history/origin={origin}")
         return stored.withColumn("origin", F.lit(origin))
 
-    cards = read_for_parsing(spark, data_dir, "raw_cards")
-    crawled = store("crawl", closing_prices(rules.accept(cards), _VALUES))
+    crawled = store("crawl", closing_prices(cards, rules, _VALUES))
 
     labels = rules.shops.selectExpr("shop_label AS source", "true AS registered")
     records = materialize(

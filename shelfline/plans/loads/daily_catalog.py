@@ -3,37 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfline.operators.arrivals import DEFAULT_BATCHES, pending_batches
+from shelfline.operators.aggregates import last_per_key
 from shelfline.operators.catalog import CatalogRules
-from shelfline.operators.reduce import last_per_key
 from shelfline.operators.validation import with_reject_reason
+from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
 from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, TABLE_SCHEMAS
-from shelfline.session import checkpoint, new_folder
+from shelfline.session import checkpoint, materialize, new_folder
 from shelfline.sinks.tables import BatchTable, DatedTable
 from shelfline.sources.tables import read_for_parsing, read_table
 from shelfline.storage import child_names, write_json
 
 _COLUMNS = ("card_id", "run_id", "category_id", *CATALOG_COLUMNS)
-_STORED_COLUMNS = (*_COLUMNS, "shop", "started_at")
 _SCHEMA = (
     f"card_id BIGINT, run_id BIGINT, category_id BIGINT, {CATALOG_SCHEMA}, "
     "shop STRING, started_at TIMESTAMP"
 )
-_SHELF_DAY = ("category_id", "shop", "crawl_date")
+_SHELF_DAY = ("category_id", "shop", "source", "crawl_date")
+_DELIVERY = ["run_id", "shop", "crawl_date"]
 
 
-def latest_crawls(rows: DataFrame) -> DataFrame:
-    """Of each shelf and day, the cards of the run that started last, each once.
-
-    The winning runs are stored before the join, which lets adaptive execution split a hot shelf.
-    """
-    winners = last_per_key(rows, _SHELF_DAY, ["started_at", "run_id"], ["run_id"])
-    return rows.join(checkpoint(winners), [*_SHELF_DAY, "run_id"], "semi").distinct()
+def _latest_runs(rows: DataFrame) -> DataFrame:
+    """Of each shelf and day, the run that started last."""
+    order = ["started_at", "run_id"]
+    return last_per_key(rows.distinct(), _SHELF_DAY, order, order)
 
 
-class DailyCatalog:
+class DailyCatalog(BatchLoad):
     """The table ``catalog``, partitioned by day and shop, and what it takes to load it safely.
 
     Replacing partitions is not atomic. So a batch first stores the new content of its partitions in
@@ -41,44 +37,54 @@ class DailyCatalog:
     that stopped in between repeats the copy.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules, runs: DataFrame):
         self._spark = spark
+        self._rules = rules
+        self._runs = runs.select("run_id", "category_id", "started_at")
         self._ledger = f"{output_dir}/finished_batches"
         self._table = DatedTable(spark, f"{output_dir}/catalog", _SCHEMA, ["source"])
         self._staged = BatchTable(spark, f"{output_dir}/staged", _SCHEMA)
-        self.rejects = BatchTable(
+        self._rejects = BatchTable(
             spark, f"{output_dir}/rejected_cards", f"{TABLE_SCHEMAS['raw_cards']}, reason STRING"
         )
 
     def finished(self) -> list[int]:
-        """The numbers of the batches that are in the table."""
         return sorted(int(name.removesuffix(".json")) for name in child_names(self._spark, self._ledger))
 
-    def recover(self) -> None:
-        """Complete the batch that a stop interrupted after it was staged, if there is one."""
-        for batch in sorted(set(self._staged.finished()) - set(self.finished())):
-            self._publish(batch)
-
-    def load(self, batch: int, cards: DataFrame, runs: DataFrame, rules: CatalogRules) -> None:
-        """Merge raw ``cards`` into the partitions they belong to, and quarantine the bad ones."""
-        checked = (
-            with_reject_reason(cards, rules.shops)
-            .join(runs.select("run_id", "category_id", "started_at"), "run_id", "left")
-            .withColumn("reason", F.expr("coalesce(reason, if(started_at IS NULL, 'unknown_run', NULL))"))
-        )
-        self.rejects.write(batch, checked.where("reason IS NOT NULL").select(*cards.columns, "reason").distinct())
+    def catch_up(self, cards: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
+        for interrupted in sorted(set(self._staged.finished()) - set(self.finished())):
+            self._publish(interrupted)
+        return super().catch_up(cards, batches)
 
-        incoming = rules.describe(checked.where("reason IS NULL")).selectExpr(*_STORED_COLUMNS)
-        stored = self._table.read_partitions_of(incoming, "source")
-        self._staged.write(batch, latest_crawls(incoming.unionByName(stored)))
+    def load(self, batch: int, cards: DataFrame) -> None:
+        self._rejects.write(batch, self._bad_cards(cards))
+        self._staged.write(batch, self._merged_partitions(cards.where("error IS NULL")))
         self._publish(batch)
 
+    def _bad_cards(self, cards: DataFrame) -> DataFrame:
+        reason = "coalesce(reason, if(started_at IS NULL, 'unknown_run', NULL)) AS reason"
+        checked = with_reject_reason(cards, self._rules.shops).join(self._runs, "run_id", "left")
+        return checked.selectExpr(*cards.columns, reason).where("reason IS NOT NULL").distinct()
+
+    def _merged_partitions(self, good: DataFrame) -> DataFrame:
+        """The new content of the partitions that the cards belong to.
+
+        Runs are weighed per delivery, not per card, so the cards of a losing run are never parsed.
+        """
+        labels = self._rules.shops.selectExpr("shop", "shop_label AS source")
+        deliveries = good.select(_DELIVERY).distinct()
+        arriving = checkpoint(deliveries.join(labels, "shop").join(self._runs, "run_id"))
+        stored = self._table.read_partitions_of(arriving, "source")
+        winners = materialize(_latest_runs(arriving.union(stored.select(arriving.columns))))
+        kept = stored.join(winners, _DELIVERY, "semi")
+        added = good.distinct().join(winners, _DELIVERY).join(stored, "card_id", "anti")
+        return kept.union(self._rules.describe(added).selectExpr(*kept.columns))
+
     def _publish(self, batch: int) -> None:
         self._table.replace_partitions(self._staged.read([batch]).drop("batch"))
         write_json(self._spark, f"{self._ledger}/{batch}.json", {"batch": batch})
 
     def read(self) -> DataFrame:
-        """The table's cards."""
         return self._table.read().selectExpr(*_COLUMNS)
 
 
@@ -89,11 +95,7 @@ def resumable_catalog_load(
 
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
-    catalog = DailyCatalog(spark, output_dir or new_folder(spark, "resumable_catalog_load"))
-    cards = read_for_parsing(spark, data_dir, "raw_cards")
+    output_dir = output_dir or new_folder(spark, "resumable_catalog_load")
     runs = read_table(spark, data_dir, "crawl_runs")
-    rules = CatalogRules.read(spark, data_dir)
-    catalog.recover()
-    for batch in pending_batches(cards, catalog.finished(), batches):
-        catalog.load(batch.number, batch.rows_of(cards), runs, rules)
-    return catalog.read()
+    catalog = DailyCatalog(spark, output_dir, CatalogRules.read(spark, data_dir), runs)
+    return catalog.catch_up(read_for_parsing(spark, data_dir, "raw_cards"), batches)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.arrivals import DEFAULT_BATCHES, pending_batches
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import NAMED, CatalogRules
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reduce import SIGHTING_ORDER, summarize
+from shelfline.operators.reductions import SIGHTING_ORDER, SPELLING, read_cards_and_rules
+from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
+from shelfline.schemas import CARD_FIELDS
 from shelfline.session import new_folder
 from shelfline.sinks.tables import BatchTable
-from shelfline.sources.tables import read_for_parsing
 
 _LATEST = ("shop", "name", "product_key", "price", "price_after_promotion", "promotion", "url")
 _SCHEMA = (
@@ -20,55 +23,55 @@ _SCHEMA = (
 )
 
 
-def merge_listings(stored: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The master rows after the sightings in ``catalog``, none of which was counted before.
-
-    A sighting is treated as a master row of its own, so one aggregation inserts and updates alike.
-    """
-    sightings = catalog.selectExpr(
-        "code",
-        "crawl_date AS first_seen",
-        "crawl_date AS last_seen",
-        "1L AS sightings",
-        *_LATEST,
-        *SIGHTING_ORDER,
-    )
+def _merged(rows: DataFrame, keys: Sequence[str], latest: Sequence[str]) -> DataFrame:
     order = ", ".join(SIGHTING_ORDER)
     return summarize(
-        sightings.unionByName(stored),
-        ["code"],
+        rows,
+        keys,
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
         sightings="sum(sightings)",
-        latest=f"max_by(struct({', '.join(_LATEST)}, {order}), struct({order}))",
+        latest=f"max_by(struct({', '.join(latest)}, {order}), struct({order}))",
     ).selectExpr("* EXCEPT (latest)", "latest.*")
 
 
-class ListingMaster:
+def merge_listings(stored: DataFrame, cards: DataFrame, rules: CatalogRules) -> DataFrame:
+    """The master rows after distinct raw ``cards``, none of which was counted before.
+
+    A sighting is treated as a master row of its own, so the same aggregation first reduces the cards
+    to one per spelling, and then inserts and updates codes alike.
+    """
+    sightings = cards.where("error IS NULL").selectExpr(
+        "*", "crawl_date AS first_seen", "crawl_date AS last_seen", "1L AS sightings"
+    )
+    spellings = _merged(sightings, SPELLING, [name for name in CARD_FIELDS if name not in SPELLING])
+    arriving = where_computed(rules.describe(spellings), NAMED).selectExpr(*stored.columns)
+    return _merged(arriving.union(stored), ["code"], _LATEST)
+
+
+class ListingMaster(BatchLoad):
     """The table ``listings``, restated by each batch, and the ids of the cards it has counted."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
+        self._rules = rules
         self._listings = BatchTable(spark, f"{output_dir}/listings", _SCHEMA)
         self._counted = BatchTable(
             spark, f"{output_dir}/counted_cards", "card_id BIGINT, landed_at TIMESTAMP"
         )
 
     def finished(self) -> list[int]:
-        """The numbers of the batches that are in the table."""
         return self._listings.finished()
 
-    def upsert(self, batch: int, cards: DataFrame, rules: CatalogRules) -> None:
-        """Apply raw ``cards``; those that an earlier batch brought change nothing."""
-        counted = self._counted.read(self._listings.finished(before=batch))
+    def load(self, batch: int, cards: DataFrame) -> None:
+        self._counted.write(batch, cards.select("card_id", "landed_at"))
         # Copies of a card landed together, so older files are skipped by their statistics.
-        recent = counted.where(counted.landed_at >= cards.selectExpr("min(landed_at)").scalar())
-        fresh = cards.distinct().join(recent, "card_id", "anti")
-        self._counted.write(batch, cards.select("card_id", "landed_at").distinct())
-        named = where_computed(rules.accept(fresh), NAMED)
-        self._listings.write(batch, merge_listings(self._listings.latest(before=batch), named))
+        earliest = self._counted.read([batch]).selectExpr("min(landed_at)").scalar()
+        counted = self._counted.read(self._listings.finished(before=batch))
+        fresh = cards.distinct().join(counted.where(counted.landed_at >= earliest), "card_id", "anti")
+        stored = self._listings.latest(before=batch)
+        self._listings.write(batch, merge_listings(stored, fresh, self._rules))
 
     def read(self) -> DataFrame:
-        """One row per code, as of the last finished batch."""
         return self._listings.latest().drop(*SIGHTING_ORDER)
 
 
@@ -79,9 +82,6 @@ def listing_upsert(
 
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
-    master = ListingMaster(spark, output_dir or new_folder(spark, "listing_upsert"))
-    cards = read_for_parsing(spark, data_dir, "raw_cards")
-    rules = CatalogRules.read(spark, data_dir)
-    for batch in pending_batches(cards, master.finished(), batches):
-        master.upsert(batch.number, batch.rows_of(cards), rules)
-    return master.read()
+    output_dir = output_dir or new_folder(spark, "listing_upsert")
+    cards, rules = read_cards_and_rules(spark, data_dir)
+    return ListingMaster(spark, output_dir, rules).catch_up(cards, batches)

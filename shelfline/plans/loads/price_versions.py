@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.arrivals import DEFAULT_BATCHES, pending_batches
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import CatalogRules
-from shelfline.operators.reduce import SIGHTING_ORDER, closing_prices, summarize
+from shelfline.operators.reductions import SIGHTING_ORDER, closing_prices, read_cards_and_rules
+from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
 from shelfline.session import new_folder
 from shelfline.sinks.tables import BatchTable
-from shelfline.sources.tables import read_for_parsing
 
 _PRICES = ("price", "price_after_promotion")
 _PRICE_SCHEMA = "price BIGINT, price_after_promotion BIGINT"
@@ -65,10 +65,11 @@ def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFra
     )
 
 
-class PriceVersions:
+class PriceVersions(BatchLoad):
     """The table ``price_versions``, restated by each batch, and the ``closing_prices`` behind it."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
+        self._rules = rules
         self._versions = BatchTable(
             spark,
             f"{output_dir}/price_versions",
@@ -81,12 +82,10 @@ class PriceVersions:
         )
 
     def finished(self) -> list[int]:
-        """The numbers of the batches that are in the table."""
         return self._versions.finished()
 
-    def merge(self, batch: int, cards: DataFrame, rules: CatalogRules) -> None:
-        """Close, open and correct versions with raw ``cards``, however late they are."""
-        self._closes.write(batch, closing_prices(rules.accept(cards), [*SIGHTING_ORDER, *_PRICES]))
+    def load(self, batch: int, cards: DataFrame) -> None:
+        self._closes.write(batch, closing_prices(cards, self._rules, [*SIGHTING_ORDER, *_PRICES]))
         since = self._closes.read([batch]).selectExpr("min(crawl_date)").first()[0] or date.max
         closes = (
             self._closes.read([*self._versions.finished(before=batch), batch])
@@ -96,7 +95,6 @@ class PriceVersions:
         self._versions.write(batch, merge_versions(self._versions.latest(before=batch), closes, since))
 
     def read(self) -> DataFrame:
-        """One row per version, as of the last finished batch; ``valid_to`` is exclusive."""
         return self._versions.latest()
 
 
@@ -105,12 +103,9 @@ def price_history_merge(
 ) -> DataFrame:
     """Merge newly landed cards into the validity intervals of each listing's prices.
 
-    Late cards may split or join earlier versions. Started again on the same ``output_dir``, it goes
-    on after the last finished batch.
+    ``valid_to`` is exclusive, and null for the current version. Late cards may split or join earlier
+    versions. Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
-    history = PriceVersions(spark, output_dir or new_folder(spark, "price_history_merge"))
-    cards = read_for_parsing(spark, data_dir, "raw_cards")
-    rules = CatalogRules.read(spark, data_dir)
-    for batch in pending_batches(cards, history.finished(), batches):
-        history.merge(batch.number, batch.rows_of(cards), rules)
-    return history.read()
+    output_dir = output_dir or new_folder(spark, "price_history_merge")
+    cards, rules = read_cards_and_rules(spark, data_dir)
+    return PriceVersions(spark, output_dir, rules).catch_up(cards, batches)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.links import leads_to_page
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.components import connected_components
-from shelfline.operators.reduce import read_closing_prices, summarize
+from shelfline.operators.reductions import read_linked_prices
 from shelfline.operators.skew import salted_join
 from shelfline.session import checkpoint
 
@@ -41,4 +42,4 @@ def trace_lineages(closes: DataFrame) -> DataFrame:
 
 def listing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listing one lasting identity, however often it is renamed or moved."""
-    return trace_lineages(read_closing_prices(spark, data_dir, "shop", "href", "url"))
+    return trace_lineages(read_linked_prices(spark, data_dir, "shop"))

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import jaccard, trigrams
+from shelfline.operators.aggregates import last_per_key
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reduce import last_per_key, read_current_listings
+from shelfline.operators.reductions import read_current_listings
 from shelfline.session import checkpoint
 
 MIN_SIMILARITY = 0.6

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.names import millilitres, product_words
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.components import connected_components
-from shelfline.operators.reduce import read_current_listings, summarize
+from shelfline.operators.reductions import read_current_listings
 from shelfline.operators.set_similarity import SETS_PER_SLICE, similar_sets
 from shelfline.operators.skew import salted_join
 from shelfline.session import checkpoint

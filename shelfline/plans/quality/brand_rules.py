@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import letter_words
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.brands import BrandDictionary
 from shelfline.operators.catalog import CatalogRules, with_codes, with_name_facts
-from shelfline.operators.filters import where_computed
-from shelfline.operators.reduce import summarize
-from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
+from shelfline.operators.reductions import read_cards_and_rules
+from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.session import new_folder
-from shelfline.sinks.tables import BatchTable, replace_table
+from shelfline.sinks.tables import replace_table
 from shelfline.sources.tables import read_for_parsing, read_lookup, read_table
 
 MIN_BRAND_WORD_LENGTH = 3
@@ -69,7 +69,7 @@ def suggest_brands(cards: DataFrame, rules: CatalogRules) -> DataFrame:
 
 def brand_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest additions to the brand dictionary: words typical of names that no rule recognizes."""
-    return suggest_brands(read_table(spark, data_dir, "raw_cards"), CatalogRules.read(spark, data_dir))
+    return suggest_brands(*read_cards_and_rules(spark, data_dir))
 
 
 def rekey(catalog: DataFrame, brands: BrandDictionary) -> DataFrame:
@@ -91,7 +91,7 @@ def rekey(catalog: DataFrame, brands: BrandDictionary) -> DataFrame:
 
 def code_map(rekeyed: DataFrame) -> DataFrame:
     """One row per change of code that :func:`rekey` made, with the cards and days it concerns."""
-    changed = where_computed(rekeyed, "code != old_code")
+    changed = rekeyed.where("code != old_code")
     return summarize(
         changed.withColumnsRenamed({"code": "new_code", "product_key": "new_key"}),
         ["old_code", "new_code", "old_key", "new_key"],
@@ -106,18 +106,17 @@ def brand_rule_rekey(
 ) -> DataFrame:
     """Re-key the stored catalogue after the dictionary has grown, and map old codes to new ones.
 
-    ``catalog/batch=0`` is the catalogue under the rules added before ``grown_on``. Its updated state
-    is written beside it as ``batch=1``, so that a failure loses nothing. The table ``code_map``, which
-    is returned, lets price histories follow their listings.
+    ``catalog_before_rekey`` is the catalogue under the rules added before ``grown_on``. It is updated
+    into ``catalog`` rather than in place, so that a failure loses nothing. The table ``code_map``,
+    which is returned, lets price histories follow their listings.
     """
     output_dir = output_dir or new_folder(spark, "brand_rule_rekey")
-    catalog = BatchTable(spark, f"{output_dir}/catalog", f"card_id BIGINT, {CATALOG_SCHEMA}")
     all_rules = read_table(spark, data_dir, "brand_rules")
     old_brands = BrandDictionary(all_rules.where(F.col("added_on") < F.lit(grown_on)))
     cards = read_for_parsing(spark, data_dir, "raw_cards").distinct()
     old_rows = CatalogRules(read_lookup(spark, data_dir, "shops"), old_brands).accept(cards)
-    catalog.write(0, old_rows.selectExpr("card_id", *CATALOG_COLUMNS))
-
-    rekeyed = rekey(catalog.latest(before=1), BrandDictionary(all_rules))
-    catalog.write(1, rekeyed.drop("old_code", "old_key"))
-    return replace_table(code_map(rekeyed), f"{output_dir}/code_map")
+    stored = replace_table(
+        old_rows.selectExpr("card_id", *CATALOG_COLUMNS), f"{output_dir}/catalog_before_rekey"
+    )
+    updated = replace_table(rekey(stored, BrandDictionary(all_rules)), f"{output_dir}/catalog")
+    return replace_table(code_map(updated), f"{output_dir}/code_map")

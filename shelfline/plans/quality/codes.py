@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import COMPARABLE, accepted_cards
-from shelfline.operators.reduce import read_closing_prices, summarize
+from shelfline.operators.reductions import read_closing_prices
 
 
 def find_collisions(catalog: DataFrame) -> DataFrame:
     """The codes that come with several names, URLs or prices within one run."""
-    variants = summarize(
-        catalog.select("card_id", "run_id", "code", "name", "url", "price_after_promotion").distinct(),
-        ["run_id", "code", "name", "url", "price_after_promotion"],
-        cards="count(*)",
-    )
     return summarize(
-        variants,
+        catalog,
         ["run_id", "code"],
-        cards="sum(cards)",
+        cards="count(DISTINCT card_id)",
         names="count(DISTINCT name)",
         urls="count(DISTINCT nullif(url, ''))",
         prices="count(DISTINCT nullif(price_after_promotion, 0))",

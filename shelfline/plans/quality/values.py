@@ -1,7 +1,4 @@
-"""Audits of the values that the parsing rules read from cards.
-
-Each card counts once. Copies are removed after parsing, when only a few short columns are left.
-"""
+"""Audits of the values that the parsing rules read from cards. A card stored twice counts once."""
 
 from __future__ import annotations
 
@@ -9,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.prices import EXACT_AMOUNT
-from shelfline.operators.catalog import COMPARABLE, DISCOUNT_PERCENT, PRICED, accepted_cards, with_shop_rules
+from shelfline.operators.aggregates import summarize
+from shelfline.operators.catalog import (
+    COMPARABLE,
+    DISCOUNT_PERCENT,
+    PRICED,
+    CatalogRules,
+    with_shop_rules,
+)
 from shelfline.operators.filters import where_computed
 from shelfline.operators.quantiles import LOWER_MIDDLE, values_at_places
-from shelfline.operators.reduce import summarize
+from shelfline.operators.reductions import SPELLING, parse_once, priced_cards, read_cards_and_rules
 from shelfline.operators.skew import salted_join
-from shelfline.session import checkpoint
+from shelfline.schemas import PRICE_FIELDS
+from shelfline.session import checkpoint, materialize
 from shelfline.sources.tables import read_for_parsing, read_lookup
 
 # A price is an outlier beyond this factor from the median of at least this many cards.
@@ -31,44 +36,53 @@ _GAPS = {
 }
 
 
-def count_gaps(catalog: DataFrame) -> DataFrame:
-    """Per shop and day, the cards and how many of them lack each value."""
-    flags = catalog.selectExpr(
-        "card_id", "shop", "crawl_date", *[f"{test} AS {name}" for name, test in _GAPS.items()]
+def count_gaps(cards: DataFrame, rules: CatalogRules) -> DataFrame:
+    """Per shop and day, the good cards and how many of them lack each value."""
+    texts = [*SPELLING, *PRICE_FIELDS, "unit_label"]
+    days = summarize(
+        cards.where("error IS NULL"), [*texts, "crawl_date"], cards="count(DISTINCT card_id)"
     )
-    counts = {name: f"count_if({name})" for name in _GAPS}
-    return summarize(flags.distinct(), ["shop", "crawl_date"], cards="count(*)", **counts)
+    counts = {name: f"sum(if({test}, cards, 0))" for name, test in _GAPS.items()}
+    described = parse_once(days, texts, rules.describe)
+    return summarize(described, ["shop", "crawl_date"], cards="sum(cards)", **counts)
 
 
 def parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor how many cards the rules leave without a name, price, brand, capacity or unit."""
-    return count_gaps(accepted_cards(spark, data_dir))
+    return count_gaps(*read_cards_and_rules(spark, data_dir))
+
 
+def find_outliers(cards: DataFrame, rules: CatalogRules) -> DataFrame:
+    """The cards whose price is far from the exact median of their product key.
 
-def find_outliers(catalog: DataFrame) -> DataFrame:
-    """The cards whose price is far from the exact median of their product key."""
+    The verdict is reached once per spelling and price. It is stored before the cards are looked up
+    again, so that Spark can broadcast it while it is small and split hot names when it is not.
+    """
     price = "price_after_promotion"
-    comparable = where_computed(catalog, f"{COMPARABLE} AND {PRICED}")
-    cards = checkpoint(comparable.select("card_id", "shop", "product_key", price).distinct())
-    medians = values_at_places(
-        cards.groupBy("product_key", price).count(), ["product_key"], price, median_price=LOWER_MIDDLE
-    )
+    sighting = ["written_name", "shop", price]
+    priced = priced_cards(cards).selectExpr("card_id", "name AS written_name", "shop", price)
+    counted = summarize(priced, sighting, count="count(DISTINCT card_id)")
+    keyed = rules.identify(counted.withColumn("name", F.col("written_name")))
+    counts = checkpoint(where_computed(keyed, COMPARABLE).select(*sighting, "product_key", "count"))
+    medians = values_at_places(counts, ["product_key"], price, median_price=LOWER_MIDDLE)
     direction = f"""
         CASE
             WHEN {price} > {OUTLIER_FACTOR} * median_price THEN 'high'
             WHEN {OUTLIER_FACTOR} * {price} < median_price THEN 'low'
         END AS direction
     """
-    return (
-        salted_join(cards, medians.where(f"n >= {MIN_PEERS}"), ["product_key"], spread_by="card_id")
-        .selectExpr(*cards.columns, "median_price", "n AS peers", direction)
+    verdicts = (
+        salted_join(counts, medians.where(f"n >= {MIN_PEERS}"), ["product_key"], ", ".join(sighting))
+        .selectExpr("written_name", "shop", "product_key", price, "median_price", "n AS peers", direction)
         .where("direction IS NOT NULL")
     )
+    flagged = priced.join(materialize(verdicts), sighting)
+    return flagged.select("card_id", *verdicts.columns).drop("written_name").distinct()
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag cards priced far from the same product elsewhere: mostly misread prices or pack sizes."""
-    return find_outliers(accepted_cards(spark, data_dir))
+    """Flag cards priced far from the same product elsewhere: mostly misread prices or packs."""
+    return find_outliers(*read_cards_and_rules(spark, data_dir))
 
 
 def find_badge_mismatches(cards: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ CARD_FIELDS = (
     "note_text",
     "unit_label",
 )
+PRICE_FIELDS = ("price_text_a", "price_text_b", "old_price_text")
 CARD_FIELD_SCHEMA = ", ".join(f"{field} STRING" for field in CARD_FIELDS)
 
 TABLE_SCHEMAS = {

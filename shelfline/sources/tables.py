@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,17 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return F.broadcast(table) if small else table
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_parsing(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """A table whose rows are costly to process, on all cores.
 
-    Crawled text compresses so well that a day's delivery may be a single split. Only a table with
-    fewer splits than there are cores is shuffled, by its id; a large one is read as it lies.
+    Crawled text compresses so well that a day's delivery may be a single split. Only a table that
+    would leave most cores idle is shuffled, by ``spread_by`` or else by its id. A larger one is read
+    as it lies.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if size_in_bytes(spark, _path(data_dir, name)) * 2 > cores * SMALLEST_SPLIT_BYTES:
         return table
-    return table.repartition(cores, table.columns[0])
+    return table.repartition(cores, *(spread_by or table.columns[:1]))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.operators.arrivals import DEFAULT_BATCHES, pending_batches
+from shelfline.operators.arrivals import pending_batches
 from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.session import new_folder
 from shelfline.sinks.tables import BatchTable
@@ -18,6 +18,8 @@ from shelfline.sources.tables import read_for_parsing, read_table
 # A card that lands more than this many hours after it was fetched is too late for live figures.
 MAX_DELAY_HOURS = 24
 
+REPLAY_BATCHES = 3
+
 
 def landed_within(hours: int) -> str:
     """The condition that a row landed at most so many hours after it was fetched."""
@@ -72,7 +74,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    def replay(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Catch up on the stored tables of the data folder in their order of arrival.
 
         Their rows are copied, unchanged and batch by batch, to ``landing`` in the output folder,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import HOUR_SECONDS
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import with_prices
-from shelfline.operators.reduce import summarize
 from shelfline.operators.requests import shop_keys, source_requests
 from shelfline.sources.tables import read_table
 from shelfline.streaming.job import MAX_DELAY_HOURS, StreamJob, landed_within

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.dates import HOUR_SECONDS
 from shelfline.functions.prices import EXACT_AMOUNT
+from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.operators.catalog import NAMED, PRICED, CatalogRules
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reduce import SIGHTING_ORDER, best_offers, current_offers, last_per_key, summarize
+from shelfline.operators.reductions import SIGHTING_ORDER, best_offers, current_offers
 from shelfline.operators.sequences import with_preceding
 from shelfline.streaming.job import MAX_DELAY_HOURS, StreamJob, landed_within
 
@@ -32,7 +33,7 @@ class CheapestOffers(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         standing = self._board.latest(before=batch).selectExpr("product_key", "inline(offers)")
-        arriving = best_offers(self._rules.accept(rows)).select(*standing.columns)
+        arriving = best_offers(rows, self._rules).select(*standing.columns)
         by_key = summarize(
             current_offers(arriving.union(standing)),
             ["product_key"],
