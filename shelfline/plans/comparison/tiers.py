@@ -26,7 +26,7 @@ def assign_tiers(offers: DataFrame, tiers: int = TIERS) -> DataFrame:
     ranges = natural_ranges(keys, "litre_price", tiers)
     tier = sum(((F.col("litre_price") > lower.top).cast("int") for lower in ranges[:-1]), F.lit(1))
     centres = F.lit([each.centre for each in ranges]).cast("array<double>")
-    return keys.withColumns({"tier": tier, "tier_price": F.element_at(centres, tier)})
+    return keys.withColumns({"tier": tier, "tier_price": F.try_element_at(centres, tier)})
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

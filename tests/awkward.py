@@ -36,6 +36,7 @@ NAMES = [
     "Odd's 1L",
     "Bia 505 lon 0.5ml",
     "St. Ivo 99999999999999999999999ml",
+    "Bia Unlisted Unlisted xy 24 x 330ml",
     "24 x 330ml",
     "ビール",
     "",
