@@ -1,7 +1,6 @@
 """Calendar periods. None of them depends on the session's time zone."""
 
 HOUR_SECONDS = 3_600
-WEEK_SECONDS = 7 * 24 * HOUR_SECONDS
 
 # The Monday on or before a row's crawl date.
 WEEK_START = "trunc(crawl_date, 'week') AS week_start"

@@ -6,42 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfline.session import checkpoint
+
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    value: str,
-    count: int,
-    period_seconds: int,
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, count: int
 ) -> DataFrame:
-    """Add ``preceding``: the ``value`` of the up to ``count`` rows just before, oldest first.
+    """Add ``preceding``: the non-null ``value`` of the up to ``count`` rows before, oldest first.
 
-    ``order_by`` starts with a timestamp. A key's rows are cut into periods that are sorted
-    independently; only each period's last ``count`` values meet in one task, to be handed on to the
-    periods after it. ``rows`` is read twice, so should be stored. No key or value may be null.
+    All rows are cut into ranges of even size, so a hot key spans as many slices as it needs. Each
+    slice lends its last rows to the following ones, and windows then stay within a slice. Ranges
+    are found by sampling, so ``rows`` should be stored; the checkpoint pins them for both readers.
     """
-    key, order = ", ".join(keys), ", ".join(order_by)
-    just_before = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
-    in_period = f"PARTITION BY {key}, _period ORDER BY {order}"
-
-    def newest(values: str) -> str:
-        return f"reverse(slice(reverse({values}), 1, {count}))"
-
-    local = rows.selectExpr(
-        "*", f"floor(unix_seconds({order_by[0]}) / {period_seconds}) AS _period"
-    ).selectExpr(
-        "*",
-        f"collect_list({value}) OVER ({in_period} {just_before}) AS _within",
-        f"lead({value}) OVER ({in_period}) IS NULL AS _ends_period",
+    ranged = rows.repartitionByRange(*keys, *order_by)
+    sliced = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice", "true AS _own"))
+    backwards = ", ".join(f"{column} DESC" for column in (*keys, *order_by))
+    lent = (
+        sliced.selectExpr("*", f"row_number() OVER (PARTITION BY _slice ORDER BY {backwards}) AS _n")
+        .where(f"_n <= {count}")
+        .selectExpr(*rows.columns, f"explode(sequence(_slice + 1, _slice + {count}))", "false")
     )
-    tail = newest(f"array_append(_within, {value})")
-    handed_on = local.where("_ends_period").selectExpr(
-        *keys,
-        "_period",
-        f"flatten(collect_list({tail}) OVER (PARTITION BY {key} ORDER BY _period {just_before}))"
-        " AS _earlier",
+    just_before = (
+        f"PARTITION BY {', '.join(keys)}, _slice ORDER BY {', '.join(order_by)}"
+        f" ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
     )
-    return local.join(handed_on, [*keys, "_period"]).selectExpr(
-        *rows.columns, f"{newest('concat(_earlier, _within)')} AS preceding"
+    return (
+        sliced.union(lent)
+        .selectExpr("*", f"collect_list({value}) OVER ({just_before}) AS preceding")
+        .where("_own")
+        .drop("_slice", "_own")
     )

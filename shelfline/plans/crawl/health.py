@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.functions.dates import WEEK_SECONDS
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.sequences import with_preceding
 from shelfline.schemas import CARD_FIELDS
@@ -20,9 +19,9 @@ RECENT_DELIVERIES = 7
 MIN_RECENT_DELIVERIES = 3
 
 
-def field_hit_rates(pages: DataFrame, layouts: Layouts, selectors: DataFrame) -> DataFrame:
-    """How often each of a shop's field selectors found its element, per day and over all days."""
-    per_page = (
+def hits_per_page(pages: DataFrame, layouts: Layouts) -> DataFrame:
+    """Each distinct page's number of good ``cards``, and under each field's name how many have it."""
+    return (
         pages.withColumn("all_cards", card_array(layouts))
         .selectExpr("page_id", "shop", "crawl_date", "filter(all_cards, c -> c.error IS NULL) AS good")
         .selectExpr(
@@ -32,10 +31,14 @@ def field_hit_rates(pages: DataFrame, layouts: Layouts, selectors: DataFrame) ->
         )
         .distinct()
     )
+
+
+def field_hit_rates(pages: DataFrame, layouts: Layouts, selectors: DataFrame) -> DataFrame:
+    """How often each of a shop's field selectors found its element, per day and over all days."""
     sums = {name: f"sum({name})" for name in ("cards", *CARD_FIELDS)}
     all_days = "OVER (PARTITION BY shop, field_name)"
     return (
-        summarize(per_page, ["shop", "crawl_date"], **sums)
+        summarize(hits_per_page(pages, layouts), ["shop", "crawl_date"], **sums)
         .where("cards > 0")
         .unpivot(["shop", "crawl_date", "cards"], CARD_FIELDS, "field_name", "found")
         .join(selectors, ["shop", "field_name"], "semi")
@@ -104,7 +107,6 @@ def find_volume_drops(cards: DataFrame, runs: DataFrame) -> DataFrame:
         order_by=["started_at", "run_id"],
         value="cards",
         count=RECENT_DELIVERIES,
-        period_seconds=WEEK_SECONDS,
     )
     return (
         recent.selectExpr("*", "sort_array(preceding) AS sizes", "size(preceding) AS n")

@@ -3,6 +3,8 @@
 A redesign moves a field but rarely changes it: a product's price today is mostly the one it had when
 it was last seen. So every simple selector is tried on the cards that lost a field, and the one that
 keeps finding the products' earlier values is the field's new home.
+
+Whatever is broadcast here has at most one row per configured shop, field and calendar day.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.aggregates import last_per_key, summarize
+from shelfline.plans.crawl.health import hits_per_page
 from shelfline.schemas import CARD_FIELDS
-from shelfline.session import checkpoint, materialize, new_folder
+from shelfline.session import checkpoint, new_folder
 from shelfline.sinks.tables import replace_table
 from shelfline.sources.markup import Element, Page
 from shelfline.sources.pages import Layout, Layouts, cut_cards, field_value, per_card, read_layouts
@@ -66,39 +69,46 @@ def _try_selectors(layout: Layout, page: Page, card: Element) -> dict:
     }
 
 
-def _field_values(pages: DataFrame, layouts: Layouts) -> DataFrame:
-    """One row per good card and field. A ``product`` is known by its link, or for links by its name."""
-    cards = materialize(cut_cards(pages, layouts).where("error IS NULL").distinct())
-    return (
-        cards.selectExpr("*", "href AS link", "name AS title")
-        .unpivot(["shop", "crawl_date", *_CARD, "link", "title"], CARD_FIELDS, "field_name", "value")
-        .selectExpr("* EXCEPT (link, title)", "coalesce(if(field_name = 'href', title, link), '') AS product")
-    )
-
-
-def _damaged_pages(values: DataFrame) -> DataFrame:
+def _damaged_pages(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """The pages of suspect days on which a field is found less than half as often as usual."""
-    per_page = checkpoint(summarize(values, [*_FIELD, "crawl_date", "page_id"], cards="count(*)", found="count(value)"))
+    hits = checkpoint(hits_per_page(pages, layouts)).where("cards > 0")
+    per_page = hits.unpivot(["page_id", "shop", "crawl_date", "cards"], CARD_FIELDS, "field_name", "found")
     usual = summarize(per_page, _FIELD, usual_rate="sum(found) / sum(cards)")
-    # Both broadcasts are bounded by the shops' fields, the second times the calendar days.
     sparse = per_page.join(F.broadcast(usual), _FIELD).where(
         f"usual_rate >= {MIN_USUAL_RATE} AND found < cards * usual_rate / 2"
     )
-    log_chance = "cards * ln(2) * sign(found) + (cards - found) * ln(1 - usual_rate)"
-    suspect_days = sparse.where(f"{log_chance} < ln({CHANCE_LIMIT})").select(*_FIELD, "crawl_date").distinct()
-    return sparse.join(F.broadcast(suspect_days), suspect_days.columns).select(*suspect_days.columns, "page_id")
+    # An upper bound on the chance that at least this many cards lack the field by themselves.
+    log_chance = "least(cards * ln(2), found * ln(cards)) + (cards - found) * ln(1 - usual_rate)"
+    day = [*_FIELD, "crawl_date"]
+    suspect_days = sparse.where(f"{log_chance} < ln({CHANCE_LIMIT})").select(day).distinct()
+    return sparse.join(F.broadcast(suspect_days), day).select(*day, "page_id")
+
 
+def _affected(rows: DataFrame, damaged: DataFrame, *columns: str) -> DataFrame:
+    """The rows of damaged shops, fields or days, picked where they lie."""
+    return rows.join(F.broadcast(damaged.select(*columns).distinct()), list(columns), "semi")
 
-def _lost_values(values: DataFrame, damaged: DataFrame) -> DataFrame:
-    """The missing values of damaged pages, each with the product's last value from an earlier day."""
-    affected = values.join(F.broadcast(damaged.select(*_FIELD).distinct()), _FIELD)
+
+def _lost_values(pages: DataFrame, layouts: Layouts, damaged: DataFrame) -> DataFrame:
+    """The missing values of damaged pages, each with the product's last value from an earlier day.
+
+    A product is known by its link or, where the link is what was lost, by its name.
+    """
+    cards = cut_cards(_affected(pages, damaged, "shop"), layouts).where("error IS NULL")
+    fields = (
+        cards.selectExpr("*", "href AS link", "name AS title")
+        .unpivot(["shop", "crawl_date", *_CARD, "link", "title"], CARD_FIELDS, "field_name", "value")
+        .selectExpr("* EXCEPT (link, title)", "if(field_name = 'href', title, link) AS product")
+    )
+    values = checkpoint(_affected(fields, damaged, *_FIELD).distinct())
     product_day = [*_FIELD, "product", "crawl_date"]
-    earlier = summarize(affected.where("product != ''"), product_day, value="max(value)").selectExpr(
+    earlier = summarize(values.where("product != ''"), product_day, value="max(value)").selectExpr(
         *product_day,
         "lag(value) IGNORE NULLS OVER (PARTITION BY shop, field_name, product ORDER BY crawl_date)"
         " AS earlier_value",
     )
-    return affected.where("value IS NULL").drop("value").join(damaged, damaged.columns).join(earlier, product_day, "left")
+    missing = values.where("value IS NULL").drop("value").join(damaged, damaged.columns)
+    return missing.join(earlier, product_day, "left")
 
 
 def recover_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
@@ -107,18 +117,15 @@ def recover_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
     ``confirmations`` counts the cards on which that selector found the product's earlier value, and
     ``agreement`` is their share of those on which it could be checked.
     """
-    values = _field_values(pages, layouts)
-    damaged = checkpoint(_damaged_pages(values))
-    # At most one row per shop and day, so the pages are filtered where they lie.
-    damaged_days = F.broadcast(damaged.select("shop", "crawl_date").distinct())
+    damaged = checkpoint(_damaged_pages(pages, layouts))
     trial = pa.struct(dict.fromkeys(["selector", "text", "link"], pa.string()))
     tried = per_card(layouts, _try_selectors, pa.struct({"trials": pa.list_(trial)}))
     trials = checkpoint(
-        pages.join(damaged_days, ["shop", "crawl_date"], "semi")
+        _affected(pages, damaged, "shop", "crawl_date")
         .select("page_id", F.posexplode(tried).alias("place", "card"))
         .selectExpr("page_id", "place + 1 AS ordinal", "inline(card.trials)")
         .distinct()
-        .join(_lost_values(values, damaged), _CARD)
+        .join(_lost_values(pages, layouts, damaged), _CARD)
         .selectExpr("* EXCEPT (text, link)", "if(field_name = 'href', link, text) AS recovered_value")
         .where("recovered_value != ''")
     )

@@ -10,6 +10,7 @@ from shelfline.operators.validation import with_reject_reason
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
 from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, TABLE_SCHEMAS
 from shelfline.session import checkpoint, materialize, new_folder
+from shelfline.sinks.snapshots import SnapshotTable
 from shelfline.sinks.tables import BatchTable, DatedTable
 from shelfline.sources.tables import read_for_parsing, read_table
 from shelfline.storage import child_names, write_json
@@ -43,7 +44,7 @@ class DailyCatalog(BatchLoad):
         self._runs = runs.select("run_id", "category_id", "started_at")
         self._ledger = f"{output_dir}/finished_batches"
         self._table = DatedTable(spark, f"{output_dir}/catalog", _SCHEMA, ["source"])
-        self._staged = BatchTable(spark, f"{output_dir}/staged", _SCHEMA)
+        self._staged = SnapshotTable(spark, f"{output_dir}/staged", _SCHEMA)
         self._rejects = BatchTable(
             spark, f"{output_dir}/rejected_cards", f"{TABLE_SCHEMAS['raw_cards']}, reason STRING"
         )
@@ -52,8 +53,9 @@ class DailyCatalog(BatchLoad):
         return sorted(int(name.removesuffix(".json")) for name in child_names(self._spark, self._ledger))
 
     def catch_up(self, cards: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        for interrupted in sorted(set(self._staged.finished()) - set(self.finished())):
-            self._publish(interrupted)
+        staged = self._staged.finished()
+        if staged and staged[-1] not in self.finished():
+            self._publish(staged[-1])
         return super().catch_up(cards, batches)
 
     def load(self, batch: int, cards: DataFrame) -> None:
@@ -76,12 +78,12 @@ class DailyCatalog(BatchLoad):
         arriving = checkpoint(deliveries.join(labels, "shop").join(self._runs, "run_id"))
         stored = self._table.read_partitions_of(arriving, "source")
         winners = materialize(_latest_runs(arriving.union(stored.select(arriving.columns))))
-        kept = stored.join(winners, _DELIVERY, "semi")
-        added = good.distinct().join(winners, _DELIVERY).join(stored, "card_id", "anti")
+        kept = stored.join(winners, _DELIVERY, "semi").join(good.select("card_id").distinct(), "card_id", "anti")
+        added = good.distinct().join(winners, _DELIVERY)
         return kept.union(self._rules.describe(added).selectExpr(*kept.columns))
 
     def _publish(self, batch: int) -> None:
-        self._table.replace_partitions(self._staged.read([batch]).drop("batch"))
+        self._table.replace_partitions(self._staged.read())
         write_json(self._spark, f"{self._ledger}/{batch}.json", {"batch": batch})
 
     def read(self) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfline.operators.reductions import SIGHTING_ORDER, SPELLING, read_cards_
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
 from shelfline.schemas import CARD_FIELDS
 from shelfline.session import new_folder
+from shelfline.sinks.snapshots import SnapshotTable
 from shelfline.sinks.tables import BatchTable
 
 _LATEST = ("shop", "name", "product_key", "price", "price_after_promotion", "promotion", "url")
@@ -23,30 +24,33 @@ _SCHEMA = (
 )
 
 
-def _merged(rows: DataFrame, keys: Sequence[str], latest: Sequence[str]) -> DataFrame:
+def _merged(rows: DataFrame, keys: Sequence[str], latest: Sequence[str], **sums: str) -> DataFrame:
     order = ", ".join(SIGHTING_ORDER)
     return summarize(
         rows,
         keys,
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
-        sightings="sum(sightings)",
+        **sums,
         latest=f"max_by(struct({', '.join(latest)}, {order}), struct({order}))",
     ).selectExpr("* EXCEPT (latest)", "latest.*")
 
 
-def merge_listings(stored: DataFrame, cards: DataFrame, rules: CatalogRules) -> DataFrame:
-    """The master rows after distinct raw ``cards``, none of which was counted before.
+def merge_listings(
+    stored: DataFrame, cards: DataFrame, counted: DataFrame, rules: CatalogRules
+) -> DataFrame:
+    """The master rows after good raw ``cards``, of which those in ``counted`` were seen before.
 
-    A sighting is treated as a master row of its own, so the same aggregation first reduces the cards
-    to one per spelling, and then inserts and updates codes alike.
+    The cards are reduced to one row per spelling, which has the form of a master row, so that one
+    aggregation inserts and updates codes alike. Only the count would change if a card came twice.
     """
-    sightings = cards.where("error IS NULL").selectExpr(
-        "*", "crawl_date AS first_seen", "crawl_date AS last_seen", "1L AS sightings"
+    uncounted = cards.select("card_id", *SPELLING).distinct().join(counted, "card_id", "anti")
+    dated = cards.selectExpr("*", "crawl_date AS first_seen", "crawl_date AS last_seen")
+    spellings = _merged(dated, SPELLING, [name for name in CARD_FIELDS if name not in SPELLING]).join(
+        summarize(uncounted, SPELLING, sightings="count(*)"), list(SPELLING), "left"
     )
-    spellings = _merged(sightings, SPELLING, [name for name in CARD_FIELDS if name not in SPELLING])
     arriving = where_computed(rules.describe(spellings), NAMED).selectExpr(*stored.columns)
-    return _merged(arriving.union(stored), ["code"], _LATEST)
+    return _merged(arriving.union(stored), ["code"], _LATEST, sightings="sum(sightings)")
 
 
 class ListingMaster(BatchLoad):
@@ -54,7 +58,7 @@ class ListingMaster(BatchLoad):
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
         self._rules = rules
-        self._listings = BatchTable(spark, f"{output_dir}/listings", _SCHEMA)
+        self._listings = SnapshotTable(spark, f"{output_dir}/listings", _SCHEMA)
         self._counted = BatchTable(
             spark, f"{output_dir}/counted_cards", "card_id BIGINT, landed_at TIMESTAMP"
         )
@@ -63,16 +67,17 @@ class ListingMaster(BatchLoad):
         return self._listings.finished()
 
     def load(self, batch: int, cards: DataFrame) -> None:
-        self._counted.write(batch, cards.select("card_id", "landed_at"))
+        good = cards.where("error IS NULL")
+        self._counted.write(batch, good.select("card_id", "landed_at").distinct())
         # Copies of a card landed together, so older files are skipped by their statistics.
         earliest = self._counted.read([batch]).selectExpr("min(landed_at)").scalar()
         counted = self._counted.read(self._listings.finished(before=batch))
-        fresh = cards.distinct().join(counted.where(counted.landed_at >= earliest), "card_id", "anti")
-        stored = self._listings.latest(before=batch)
-        self._listings.write(batch, merge_listings(stored, fresh, self._rules))
+        recent = counted.where(counted.landed_at >= earliest)
+        stored = self._listings.read(before=batch)
+        self._listings.write(batch, merge_listings(stored, good, recent, self._rules))
 
     def read(self) -> DataFrame:
-        return self._listings.latest().drop(*SIGHTING_ORDER)
+        return self._listings.read().drop(*SIGHTING_ORDER)
 
 
 def listing_upsert(

@@ -12,6 +12,7 @@ from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.reductions import SIGHTING_ORDER, closing_prices, read_cards_and_rules
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
 from shelfline.session import new_folder
+from shelfline.sinks.snapshots import SnapshotTable
 from shelfline.sinks.tables import BatchTable
 
 _PRICES = ("price", "price_after_promotion")
@@ -70,7 +71,7 @@ class PriceVersions(BatchLoad):
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
         self._rules = rules
-        self._versions = BatchTable(
+        self._versions = SnapshotTable(
             spark,
             f"{output_dir}/price_versions",
             f"code STRING, valid_from DATE, valid_to DATE, {_PRICE_SCHEMA}, days_seen BIGINT",
@@ -92,10 +93,10 @@ class PriceVersions(BatchLoad):
             .where(F.col("crawl_date") >= F.lit(since))
             .withColumn("known", F.col("batch") < batch)
         )
-        self._versions.write(batch, merge_versions(self._versions.latest(before=batch), closes, since))
+        self._versions.write(batch, merge_versions(self._versions.read(before=batch), closes, since))
 
     def read(self) -> DataFrame:
-        return self._versions.latest()
+        return self._versions.read()
 
 
 def price_history_merge(

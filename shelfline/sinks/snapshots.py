@@ -1,0 +1,52 @@
+"""A table that every batch restates as a whole, without ever being unreadable."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfline.sinks.tables import read_folders
+from shelfline.storage import read_json, write_json
+
+_SLOTS = ("state_0", "state_1", "state_2")
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """Three Parquet folders that take turns; ``_batches.json`` in each says which batches it holds.
+
+    That file is written last. A batch goes to the folder that holds neither the current state nor
+    the one before the batch. So a stop leaves the last finished state readable, a batch that runs
+    again starts from the same state as before, and the table never takes more than three copies.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Make ``rows`` the state after a batch."""
+        states = self._states()
+        earlier, batches = _newest(states, before=batch)
+        free = next(slot for slot in _SLOTS if slot not in (earlier, _newest(states)[0]))
+        rows.write.mode("overwrite").parquet(f"{self.path}/{free}")
+        write_json(self.spark, f"{self.path}/{free}/_batches.json", [*batches, batch])
+
+    def finished(self, before: int | None = None) -> list[int]:
+        """The batches in the current state, or in the state ``before`` the current batch."""
+        return _newest(self._states(), before)[1]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current state, or the state ``before`` the current batch."""
+        slot, _ = _newest(self._states(), before)
+        return read_folders(self.spark, self.path, self.schema, [slot] if slot else [])
+
+    def _states(self) -> dict[str, list[int]]:
+        states = {slot: read_json(self.spark, f"{self.path}/{slot}/_batches.json") for slot in _SLOTS}
+        return {slot: batches for slot, batches in states.items() if batches}
+
+
+def _newest(states: dict[str, list[int]], before: int | None = None) -> tuple[str | None, list[int]]:
+    early_enough = [state for state in states.items() if before is None or state[1][-1] < before]
+    return max(early_enough, key=lambda state: state[1][-1], default=(None, []))

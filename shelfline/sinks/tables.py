@@ -15,7 +15,7 @@ from shelfline.storage import child_names, exists
 MAX_PARTITIONS_PER_BATCH = 1_000_000
 
 
-def _read(spark: SparkSession, root: str, schema: str, folders: Iterable[str]) -> DataFrame:
+def read_folders(spark: SparkSession, root: str, schema: str, folders: Iterable[str]) -> DataFrame:
     """Chosen top-level folders of a table, without listing the files of the others."""
     paths = [f"{root}/{folder}" for folder in folders]
     if not paths:
@@ -51,7 +51,7 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return _read(self.spark, self.path, self.schema, self._date_folders())
+        return read_folders(self.spark, self.path, self.schema, self._date_folders())
 
     def read_partitions_of(self, rows: DataFrame, *inner: str) -> DataFrame:
         """The stored rows whose date, and whose ``inner`` partition values, occur in ``rows``.
@@ -64,7 +64,7 @@ class DatedTable:
         touched = rows.select("crawl_date", *inner).distinct()
         partitions = collect_bounded(touched, MAX_PARTITIONS_PER_BATCH, "partitions in a batch")
         dates = {f"crawl_date={partition.crawl_date}" for partition in partitions}
-        stored = _read(self.spark, self.path, self.schema, sorted(dates.intersection(folders)))
+        stored = read_folders(self.spark, self.path, self.schema, sorted(dates.intersection(folders)))
         if not inner or not partitions:
             return stored
         wanted = self.spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in partitions]))
@@ -76,11 +76,7 @@ class DatedTable:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one folder ``batch=N`` per batch, which counts once Spark has marked it complete.
-
-    A batch never touches the folder of another. So a stop leaves the last finished state readable,
-    and a batch that runs again starts from the same state as before.
-    """
+    """A table to which each batch adds a folder ``batch=N``; a batch that runs again replaces it."""
 
     spark: SparkSession
     path: str
@@ -90,26 +86,13 @@ class BatchTable:
         """Store the rows of a batch."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
-    def finished(self, before: int | None = None) -> list[int]:
-        """The finished batches in ascending order."""
-        names = child_names(self.spark, self.path)
-        batches = sorted(int(name[len("batch=") :]) for name in names if name.startswith("batch="))
-        return [
-            batch
-            for batch in batches
-            if (before is None or batch < before)
-            and exists(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
-        ]
+    def finished(self) -> list[int]:
+        """The batches that Spark has marked complete, in ascending order."""
+        folders = [name for name in child_names(self.spark, self.path) if name.startswith("batch=")]
+        complete = [name for name in folders if exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
+        return sorted(int(name.removeprefix("batch=")) for name in complete)
 
     def read(self, batches: Iterable[int]) -> DataFrame:
         """The rows of the given batches, with their number in ``batch``."""
         folders = [f"batch={batch}" for batch in batches]
-        return _read(self.spark, self.path, f"{self.schema}, batch BIGINT", folders)
-
-    def history(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, for a table to which each batch adds."""
-        return self.read(self.finished(before))
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last finished batch, for a table that each batch restates."""
-        return self.read(self.finished(before)[-1:]).drop("batch")
+        return read_folders(self.spark, self.path, f"{self.schema}, batch BIGINT", folders)

@@ -6,9 +6,11 @@ import json
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,7 +34,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
+def write_json(spark: SparkSession, path: str, content: dict | list) -> None:
     """Store a small document, such as a run report."""
     files, location = _locate(spark, path)
     stream = files.create(location)
@@ -40,3 +42,17 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.write(json.dumps(content, ensure_ascii=False, indent=2, default=str).encode())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict | list | None:
+    """A small document; None if it is missing or a stop cut it short."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    stream = files.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except ValueError:
+        return None
+    finally:
+        stream.close()

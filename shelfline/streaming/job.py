@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.operators.arrivals import pending_batches
 from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.session import new_folder
+from shelfline.sinks.snapshots import SnapshotTable
 from shelfline.sinks.tables import BatchTable
 from shelfline.sources.tables import read_for_parsing, read_table
 
@@ -54,9 +55,13 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def batch_table(self, name: str, schema: str) -> BatchTable:
-        """One of the job's tables."""
+        """A table of the job to which each batch adds."""
         return BatchTable(self.spark, f"{self.output_dir}/{name}", schema)
 
+    def snapshot_table(self, name: str, schema: str) -> SnapshotTable:
+        """A table of the job that each batch restates."""
+        return SnapshotTable(self.spark, f"{self.output_dir}/{name}", schema)
+
     def start(self, landing_dir: str, every: str | None = None, **source_options: str) -> StreamingQuery:
         """Go on from the saved progress: at intervals like '1 minute', or until all files are read."""
         streams = [

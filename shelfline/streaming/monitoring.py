@@ -32,7 +32,7 @@ class HourlyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
-        self._counts = self.batch_table(
+        self._counts = self.snapshot_table(
             "hourly_counts",
             "shop STRING, hour_start TIMESTAMP, window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, "
             "cards BIGINT, failed BIGINT, no_price BIGINT",
@@ -55,13 +55,21 @@ class HourlyCounts(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        known = rows.unionByName(self._counts.latest(before=batch))
+        known = rows.unionByName(self._counts.read(before=batch))
         newest = {name: f"max({name})" for name in self._figures}
         self._counts.write(batch, summarize(known, ["shop", "hour_start", "window"], **newest))
 
     def result(self) -> DataFrame:
         totals = {name: f"sum({name})" for name in self._figures}
-        return summarize(self._counts.latest(), ["shop", "hour_start"], **totals)
+        return summarize(self._counts.read(), ["shop", "hour_start"], **totals)
+
+
+def _unmet(expected: DataFrame, deliveries: DataFrame) -> DataFrame:
+    in_time = F.expr(
+        "run.run_id = delivery.run_id AND run.shop = delivery.shop"
+        " AND landed_at >= started_at AND landed_at <= deadline"
+    )
+    return expected.alias("run").join(deliveries.alias("delivery"), in_time, "anti")
 
 
 class MissingShops(StreamJob):
@@ -77,7 +85,7 @@ class MissingShops(StreamJob):
         super().__init__(spark, data_dir, output_dir)
         self._keys = shop_keys(read_table(spark, data_dir, "shops"))
         self._deliveries = self.batch_table("deliveries", "run_id BIGINT, shop STRING, landed_at TIMESTAMP")
-        self._awaited = self.batch_table(
+        self._awaited = self.snapshot_table(
             "awaited_shops",
             "run_id BIGINT, shop STRING, category_id BIGINT, started_at TIMESTAMP, deadline TIMESTAMP",
         )
@@ -100,17 +108,15 @@ class MissingShops(StreamJob):
         expected = rows.where("landed_at IS NULL").selectExpr(
             "* EXCEPT (landed_at)", f"started_at + INTERVAL {DEADLINE_SECONDS} SECONDS AS deadline"
         )
-        awaited = expected.unionByName(self._awaited.latest(before=batch)).distinct().alias("run")
-        in_time = F.expr(
-            "run.run_id = delivery.run_id AND run.shop = delivery.shop"
-            " AND landed_at >= started_at AND landed_at <= deadline"
-        )
-        deliveries = self._deliveries.history(before=batch + 1).alias("delivery")
-        self._awaited.write(batch, awaited.join(deliveries, in_time, "anti"))
+        # Only new runs are held against earlier deliveries, whose older files are skipped unread.
+        earlier = self._deliveries.read(range(batch))
+        earlier = earlier.where(earlier.landed_at >= expected.selectExpr("min(started_at)").scalar())
+        awaited = _unmet(expected, earlier).unionByName(self._awaited.read(before=batch))
+        self._awaited.write(batch, _unmet(awaited, self._deliveries.read([batch])).distinct())
 
     def result(self, as_of: datetime | None = None) -> DataFrame:
         """The shops whose deadline had passed at ``as_of``; by default all deadlines count as passed."""
-        awaited = self._awaited.latest().drop("started_at")
+        awaited = self._awaited.read().drop("started_at")
         return awaited.where(F.col("deadline") < F.lit(as_of)) if as_of else awaited
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.functions.dates import HOUR_SECONDS
 from shelfline.functions.prices import EXACT_AMOUNT
 from shelfline.operators.aggregates import last_per_key, summarize
-from shelfline.operators.catalog import NAMED, PRICED, CatalogRules
+from shelfline.operators.catalog import NAMED, CatalogRules
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reductions import SIGHTING_ORDER, best_offers, current_offers
+from shelfline.operators.reductions import SIGHTING_ORDER, best_offers, current_offers, priced_cards
 from shelfline.operators.sequences import with_preceding
 from shelfline.streaming.job import MAX_DELAY_HOURS, StreamJob, landed_within
 
@@ -25,14 +24,14 @@ class CheapestOffers(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._rules = CatalogRules.read(spark, data_dir)
-        self._board = self.batch_table(
+        self._board = self.snapshot_table(
             "board",
             "product_key STRING, shop STRING, best_price BIGINT, crawl_date DATE, shop_count BIGINT, "
             "offers ARRAY<STRUCT<best_price: BIGINT, shop: STRING, crawl_date: DATE>>",
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        standing = self._board.latest(before=batch).selectExpr("product_key", "inline(offers)")
+        standing = self._board.read(before=batch).selectExpr("product_key", "inline(offers)")
         arriving = best_offers(rows, self._rules).select(*standing.columns)
         by_key = summarize(
             current_offers(arriving.union(standing)),
@@ -44,13 +43,16 @@ class CheapestOffers(StreamJob):
         self._board.write(batch, by_key.selectExpr("*", *cheapest))
 
     def result(self) -> DataFrame:
-        return self._board.latest().drop("offers")
+        return self._board.read().drop("offers")
 
 
 def find_drops(sightings: DataFrame) -> DataFrame:
-    """The sightings whose ``new_price`` is well below that of their code's sighting just before."""
+    """The sightings whose ``new_price`` is well below that of their code's sighting just before.
+
+    A repeated sighting follows itself at the same price, so it raises nothing a second time.
+    """
     return (
-        with_preceding(sightings, ["code"], SIGHTING_ORDER, "new_price", count=1, period_seconds=HOUR_SECONDS)
+        with_preceding(sightings, ["code"], SIGHTING_ORDER, "new_price", count=1)
         .selectExpr("card_id", "code", "fetched_at", "get(preceding, 0) AS old_price", "new_price")
         .where(f"new_price::{EXACT_AMOUNT} * 100 <= old_price::{EXACT_AMOUNT} * {100 - ALERT_DROP_PERCENT}")
     )
@@ -60,42 +62,47 @@ class PriceDrops(StreamJob):
     """The table ``alerts``: the cards whose price fell by a tenth or more from the sighting before.
 
     A card that arrives out of order can raise an alert or withdraw one, so each batch works out the
-    alerts again from its earliest card on. A batch of ``sightings`` also repeats every code's last
-    earlier sighting, which spares reading the batches that lie wholly before that moment.
+    alerts again from its earliest card on. Every ``recap_every`` batches, the table ``sightings`` also
+    repeats each code's last earlier sighting, so that looking back can stop at a recap.
     """
 
-    _sighting = (*SIGHTING_ORDER, "new_price")
+    recap_every = 50
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._rules = CatalogRules.read(spark, data_dir)
         self._sightings = self.batch_table(
-            "sightings", "code STRING, fetched_at TIMESTAMP, card_id BIGINT, new_price BIGINT, repeated BOOLEAN"
+            "sightings", "code STRING, fetched_at TIMESTAMP, card_id BIGINT, new_price BIGINT, recap BOOLEAN"
         )
-        self._alerts = self.batch_table(
+        self._alerts = self.snapshot_table(
             "alerts", "card_id BIGINT, code STRING, fetched_at TIMESTAMP, old_price BIGINT, new_price BIGINT"
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        timely = self._rules.accept(rows.where(landed_within(MAX_DELAY_HOURS)))
-        arriving = where_computed(timely, f"{NAMED} AND {PRICED}").selectExpr(
-            "code", *SIGHTING_ORDER, "price_after_promotion AS new_price", "false AS repeated"
-        )
-        last_known = last_per_key(self._sightings.latest(before=batch), ["code"], SIGHTING_ORDER, self._sighting)
-        self._sightings.write(batch, arriving.distinct().union(last_known.selectExpr("*", "true")))
-
-        alerts = self._alerts.latest(before=batch)
-        fresh = self._sightings.history(before=batch + 1).where("NOT repeated")
-        earliest = fresh.where(f"batch = {batch}").selectExpr("unix_micros(min(fetched_at))").first()[0]
+        self._record_sightings(rows, batch)
+        alerts = self._alerts.read(before=batch)
+        arrived = self._sightings.read(range(batch + 1)).where("NOT recap")
+        earliest = arrived.where(f"batch = {batch}").selectExpr("unix_micros(min(fetched_at))").first()[0]
         if earliest is not None:
             reopened = f"fetched_at >= timestamp_micros({earliest})"
-            first_batch = fresh.where(reopened).selectExpr("min(batch)").first()[0]
-            recent = self._sightings.history(before=batch + 1).where(f"batch >= {first_batch}")
+            first = 0 if batch < self.recap_every else arrived.where(reopened).selectExpr("min(batch)").first()[0]
+            recent = self._sightings.read(range(first - first % self.recap_every, batch + 1))
             alerts = alerts.where(f"NOT {reopened}").union(find_drops(recent).where(reopened))
         self._alerts.write(batch, alerts)
 
+    def _record_sightings(self, cards: DataFrame, batch: int) -> None:
+        timely = self._rules.identify(priced_cards(cards.where(landed_within(MAX_DELAY_HOURS))))
+        sightings = where_computed(timely, NAMED).selectExpr(
+            "code", *SIGHTING_ORDER, "price_after_promotion AS new_price", "false AS recap"
+        )
+        if batch and batch % self.recap_every == 0:
+            since_recap = self._sightings.read(range(batch - self.recap_every, batch))
+            last = last_per_key(since_recap, ["code"], SIGHTING_ORDER, [*SIGHTING_ORDER, "new_price"])
+            sightings = sightings.union(last.selectExpr("*", "true"))
+        self._sightings.write(batch, sightings.distinct())
+
     def result(self) -> DataFrame:
-        return self._alerts.latest()
+        return self._alerts.read()
 
 
 def stream_cheapest_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

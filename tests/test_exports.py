@@ -99,12 +99,8 @@ def test_the_command_line_takes_a_source_list(spark, tiny_dir, tmp_path):
     assert {row.shop for row in spark.read.parquet(f"{tmp_path}/unknown_sources").collect()} == {"x"}
 
 
-def test_daily_exports_keep_crawl_order_across_part_files(spark, awkward_dir, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        daily_csv_export(spark, awkward_dir, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_daily_exports_keep_crawl_order_across_part_files(spark, uncoalesced, awkward_dir, tmp_path):
+    daily_csv_export(spark, awkward_dir, str(tmp_path))
     rows = sql_rows(awkward_dir, "accepted_cards")
     order = ["run_id", "shop_rank", "page_no", "ordinal", "card_id"]
     exports = read_exports(tmp_path)

@@ -11,7 +11,8 @@ from shelfline.plans.loads.listing_master import ListingMaster
 from shelfline.plans.loads.price_versions import PriceVersions
 from shelfline.plans.quality.brand_rules import brand_rule_rekey
 from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.sinks.tables import BatchTable, DatedTable
+from shelfline.sinks.snapshots import SnapshotTable
+from shelfline.sinks.tables import DatedTable
 from shelfline.sources.tables import read_table
 from tests.tables import NOON, assert_same_rows, card, rows_of, sql_rows
 
@@ -40,25 +41,29 @@ def test_overlapping_batches_in_any_order_give_the_same_table(spark, awkward_dir
 
 @pytest.mark.parametrize(("name", "folder"), [("listing_upsert", "listings"), ("price_history_merge", "price_versions")])
 def test_a_stopped_batch_leaves_the_last_state_and_is_resumed(spark, awkward_dir, tmp_path, monkeypatch, name, folder):
-    write = BatchTable.write
+    write = SnapshotTable.write
 
     def stop_in_second_batch(table, batch, rows):
-        if table.path.endswith(folder) and table.finished():
-            (tmp_path / folder / f"batch={batch}").mkdir()
-            (tmp_path / folder / f"batch={batch}" / "part-0.parquet").write_text("made-up half of a file")
-            raise Stopped
-        write(table, batch, rows)
+        failing = rows.where("raise_error('stopped for the test')::BOOLEAN")
+        write(table, batch, failing if table.finished() else rows)
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(BatchTable, "write", stop_in_second_batch)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(SnapshotTable, "write", stop_in_second_batch)
         JOBS[name](spark, awkward_dir, str(tmp_path), batches=3)
-    table = BatchTable(spark, str(tmp_path / folder), "code STRING")
-    first_batch = tmp_path / folder / f"batch={table.finished()[-1]}"
-    before = files_in(first_batch)
-    assert table.latest().count() > 0
+    table = SnapshotTable(spark, str(tmp_path / folder), "code STRING")
+    (first_batch,) = table.finished()
+    assert table.read().count() > 0
 
     assert_same_rows(JOBS[name](spark, awkward_dir, str(tmp_path), batches=1), sql_rows(awkward_dir, name))
-    assert files_in(first_batch) == before
+    assert table.finished()[:-1] == [first_batch]
+
+
+def test_a_snapshot_table_keeps_three_copies_and_the_state_before_a_repeated_batch(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id LONG")
+    for batch in (1, 2, 3, 4, 4, 4, 4):
+        table.write(batch, table.read(before=batch).union(spark.range(batch, batch + 1)))
+    assert sorted(row.id for row in table.read().collect()) == table.finished() == [1, 2, 3, 4]
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_a_load_that_stops_while_replacing_partitions_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):

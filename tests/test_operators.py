@@ -69,12 +69,12 @@ def test_values_at_places_are_exact(spark):
     )
 
 
-@pytest.mark.parametrize("count", [1, 7])
-def test_preceding_values_reach_across_periods(spark, count):
+@pytest.mark.parametrize(("count", "size"), [(1, 300), (7, 300), (7, 12)])
+def test_preceding_values_reach_across_slices(spark, uncoalesced, count, size):
     chance = random.Random(3)
-    rows = [(chance.choice("aaab"), NOON + timedelta(minutes=chance.randrange(600)), number) for number in range(300)]
+    rows = [(chance.choice("aaab"), NOON + timedelta(minutes=chance.randrange(600)), number) for number in range(size)]
     frame = spark.createDataFrame(rows, "key STRING, time TIMESTAMP, number LONG")
-    result = with_preceding(frame, ["key"], ["time", "number"], "number", count, period_seconds=900)
+    result = with_preceding(frame, ["key"], ["time", "number"], "number", count)
     expected = {}
     for _, group in itertools.groupby(sorted(rows), key=lambda row: row[0]):
         numbers = [row[2] for row in group]

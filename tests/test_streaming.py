@@ -73,7 +73,7 @@ def test_hourly_counts_survive_a_stop_and_redeliveries(spark, awkward_dir, tmp_p
     assert_same_rows(job.result(), sql_rows(awkward_dir, "stream_hourly_counts"))
 
 
-def test_a_card_out_of_order_withdraws_and_raises_alerts(spark, data_folder, tmp_path):
+def test_a_card_out_of_order_withdraws_and_raises_alerts(spark, data_folder, tmp_path, monkeypatch):
     def seen(hour, price):
         time = NOON + timedelta(hours=hour)
         return [card(hour, name="Bia", price_text_a=str(price), fetched_at=time, landed_at=time)]
@@ -81,6 +81,7 @@ def test_a_card_out_of_order_withdraws_and_raises_alerts(spark, data_folder, tmp
     def alerts(job):
         return sorted(job.result().select("card_id", "old_price").collect())
 
+    monkeypatch.setattr(PriceDrops, "recap_every", 2)
     feed = Feed(spark, PriceDrops, data_folder(), tmp_path)
     feed.deliver(seen(0, 100))
     feed.deliver([card(99)])
