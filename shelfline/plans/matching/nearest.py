@@ -17,9 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import jaccard, trigrams
 from shelfline.operators.aggregates import last_per_key
-from shelfline.operators.filters import where_computed
 from shelfline.operators.reductions import read_current_listings
 from shelfline.session import checkpoint
 
@@ -39,56 +37,68 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 16)
 
 
+def _trigram_sets(names: pa.Array) -> pa.ListArray:
+    """The distinct trigrams of each normalized name, as numbers of three bytes."""
+    letters = np.frombuffer("\0".join(names.to_pylist()).encode(), np.uint8).astype(np.int64)
+    first, second, third = letters[:-2], letters[1:-1], letters[2:]
+    owned = np.cumsum(first == 0) << 24 | first << 16 | second << 8 | third
+    ordered = np.sort(owned[first * second * third > 0])
+    distinct = ordered[np.diff(ordered, prepend=-1) > 0]
+    offsets = np.searchsorted(distinct >> 24, np.arange(len(names) + 1))
+    return pa.ListArray.from_arrays(offsets, (distinct & 0xFFFFFF).astype(np.uint32))
+
+
+def _similarities(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """The Jaccard similarity of each two trigram sets that stand at the same place."""
+    tagged = [side.value_parent_indices().to_numpy() << 24 | side.flatten().to_numpy() for side in (left, right)]
+    merged = np.sort(np.concatenate(tagged))
+    shared = np.bincount(merged[1:][np.diff(merged) == 0] >> 24, minlength=len(left))
+    return shared / (left.value_lengths().to_numpy() + right.value_lengths().to_numpy() - shared)
+
+
 def _tree_keys(trees: int) -> Column:
-    """For each tree, the sort key of ``normalized_name``: the tree's number, then a byte per min-hash."""
+    """Per tree, the sort key of ``normalized_name``: the tree's number, then a byte per min-hash."""
 
     def keys_of(names: pa.Array) -> pa.Array:
-        texts = names.to_pylist()
-        letters = np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8).astype(np.uint32)
-        first, second, third = letters[:-2], letters[1:-1], letters[2:]
-        grams = (first << 16 | second << 8 | third)[first * second * third > 0]
-        distinct, places = np.unique(_mixed(grams), return_inverse=True)
-        starts = np.cumsum([0] + [len(text) - 2 for text in texts])[:-1]
-        keys = np.empty((len(texts), trees, 1 + TREE_DEPTH), np.uint8)
+        sets = _trigram_sets(names)
+        grams, places = np.unique(_mixed(sets.flatten().to_numpy()), return_inverse=True)
+        starts = sets.offsets.to_numpy()[:-1].astype(np.intp)
+        keys = np.empty((len(names), trees, 1 + TREE_DEPTH), np.uint8)
         keys[:, :, 0] = np.arange(trees)
         for seed, (tree, depth) in enumerate(np.ndindex(trees, TREE_DEPTH)):
-            keys[:, tree, 1 + depth] = np.minimum.reduceat(_mixed(distinct + seed)[places], starts)
+            keys[:, tree, 1 + depth] = np.minimum.reduceat(_mixed(grams + seed)[places], starts)
         flat = pa.array(keys.view(f"V{1 + TREE_DEPTH}").ravel().tolist(), pa.binary())
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * trees, flat)
+        return pa.ListArray.from_arrays(np.arange(len(names) + 1) * trees, flat)
 
     return F.arrow_udf(keys_of, "array<binary>")("normalized_name")
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each of the sorted listings with the nearest one of another shop on either side."""
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each of the sorted listings with the nearest one of another shop on either side."""
     for batch in batches:
         shop = batch["shop"].dictionary_encode().indices.to_numpy()
         bounds = np.flatnonzero(np.diff(shop, prepend=-1, append=-1))
-        run_lengths = np.diff(bounds)
-        other = np.append(np.repeat(bounds[:-1] - 1, run_lengths), np.repeat(bounds[1:], run_lengths))
-        own = np.tile(np.arange(len(shop)), 2)
-        within = (other >= 0) & (other < len(shop))
-        upper, lower = np.unique(np.sort([own[within], other[within]], axis=0), axis=1)
-        yield pa.record_batch({"a": batch["code"].take(upper), "b": batch["code"].take(lower)})
-
-
-def nearest_listings(listings: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """For each listing the best partner found in another shop, with their exact trigram similarity."""
+        own = np.arange(len(shop))
+        above, below = np.repeat(bounds[:-1] - 1, np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
+        # Direct neighbours find each other, so only the upper one of them looks.
+        looks_up, looks_down = (above >= 0) & (above < own - 1), below < len(shop)
+        upper, lower = np.append(above[looks_up], own[looks_down]), np.append(own[looks_up], below[looks_down])
+        sets = _trigram_sets(batch["normalized_name"])
+        similarity = _similarities(sets.take(upper), sets.take(lower))
+        pairs = {"a": batch["code"].take(upper), "b": batch["code"].take(lower), "similarity": similarity}
+        yield pa.record_batch(pairs).filter(similarity >= MIN_SIMILARITY)
+
+
+def nearest_listings(listings: DataFrame) -> DataFrame:
+    """For each listing the best partner found in another shop, with their exact similarity."""
     named = checkpoint(listings.where("length(normalized_name) >= 3"))
-    keys = F.explode(_tree_keys(trees_for(named.count()))).alias("key")
-    forest = checkpoint(named.select("code", "shop", keys)).orderBy("key", F.xxhash64("code"))
-    pairs = (
-        forest.drop("key")
-        .mapInArrow(_neighbours, "a STRING, b STRING")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        .distinct()
-    )
-    for side in "ab":
-        grams = trigrams(F.col("normalized_name")).alias(f"grams_{side}")
-        pairs = pairs.join(named.select(F.col("code").alias(side), grams), side)
-    scored = pairs.withColumn("similarity", jaccard(F.col("grams_a"), F.col("grams_b")))
-    both_ways = where_computed(scored, F.col("similarity") >= min_similarity).selectExpr(
-        "stack(2, a, b, b, a) AS (code, match_code)", "similarity"
+    keyed = checkpoint(named.withColumn("keys", _tree_keys(trees_for(named.count()))))
+    both_ways = (
+        keyed.selectExpr("code", "shop", "normalized_name", "explode(keys) AS key")
+        .orderBy("key", F.xxhash64("code"))
+        .drop("key")
+        .mapInArrow(_compare_neighbours, "a STRING, b STRING, similarity DOUBLE")
+        .selectExpr("stack(2, a, b, b, a) AS (code, match_code)", "similarity")
     )
     return last_per_key(both_ways, ["code"], ["similarity", "match_code"], ["match_code", "similarity"])
 
