@@ -22,7 +22,7 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -
     counted = examples.selectExpr(*features, f"double({label}) AS label").groupBy(*features, "label").count()
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20)
     training = hasher.transform(counted.unionByName(prior, allowMissingColumns=True))
     return PipelineModel([hasher, regression.fit(training)])
 

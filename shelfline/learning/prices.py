@@ -59,7 +59,7 @@ def train_price_model(listings: DataFrame) -> PipelineModel:
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS)
     training = hasher.transform(plausible.union(prior))
     # Every term is shrunk as if one more listing had shown it to make no difference.
-    ridge = LinearRegression(regParam=1 / (examples.count() + 1), standardization=False, maxIter=40, tol=1e-3)
+    ridge = LinearRegression(regParam=1 / (examples.count() + 1), standardization=False, maxIter=25)
     return PipelineModel([hasher, ridge.fit(training)])
 
 

@@ -15,7 +15,7 @@ from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.requests import ALL_SHOPS, MAX_SHOPS, shop_keys, source_requests
 from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.session import collect_bounded, materialize, new_folder
+from shelfline.session import collect_bounded, materialize, new_folder, together
 from shelfline.sinks.csv_exports import write_dated_exports
 from shelfline.sinks.reports import report, warn_about
 from shelfline.sinks.tables import replace_table
@@ -38,12 +38,15 @@ def _export(
     columns = dict.fromkeys([*_CARD_PLACE, *order_by, "error", *CATALOG_COLUMNS])
     stored = materialize(cards.selectExpr(*columns))
     products = stored.where("error IS NULL")
-    write_dated_exports(products, f"{output_dir}/exports", F.lit(scope), order_by, byte_order_mark)
-
     skipped = stored.where("error IS NOT NULL").select(*_CARD_PLACE, "error").distinct()
-    warn_about("skipped card", replace_table(skipped, f"{output_dir}/rejected_cards"))
     counts = summarize(stored, ["shop"], products="count_if(error IS NULL)", skipped="count(error)")
-    found = collect_bounded(counts, MAX_SHOPS, "shops")
+    exports, rejects = f"{output_dir}/exports", f"{output_dir}/rejected_cards"
+    *_, found = together(
+        spark,
+        lambda: write_dated_exports(products, exports, F.lit(scope), order_by, byte_order_mark),
+        lambda: warn_about("skipped card", replace_table(skipped, rejects)),
+        lambda: collect_bounded(counts, MAX_SHOPS, "shops"),
+    )
     report(
         spark,
         output_dir,

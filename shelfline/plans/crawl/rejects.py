@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.validation import with_reject_reason
 from shelfline.schemas import CARD_FIELDS
-from shelfline.session import checkpoint, new_folder
+from shelfline.session import checkpoint, new_folder, together
 from shelfline.sinks.reports import report
 from shelfline.sinks.tables import replace_table
 from shelfline.sources.pages import cut_cards, read_layouts
@@ -34,8 +34,11 @@ def rejected_cards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     cards = delivered.unionByName(checkpoint(on_pages), allowMissingColumns=True)
 
-    rejects = replace_table(cards.where("reason IS NOT NULL").distinct(), f"{output_dir}/rejected_cards")
-    by_reason = dict(cards.select(*_CARD_KEY, "reason").distinct().groupBy("reason").count().collect())
+    bad = cards.where("reason IS NOT NULL").distinct()
+    counts = cards.select(*_CARD_KEY, "reason").distinct().groupBy("reason").count()
+    rejects, by_reason = together(
+        spark, lambda: replace_table(bad, f"{output_dir}/rejected_cards"), lambda: dict(counts.collect())
+    )
     accepted = by_reason.pop(None, 0)
     rejected = sum(by_reason.values())
     report(

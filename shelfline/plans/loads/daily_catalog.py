@@ -9,7 +9,7 @@ from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
 from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, TABLE_SCHEMAS
-from shelfline.session import checkpoint, materialize, new_folder
+from shelfline.session import checkpoint, materialize, new_folder, together
 from shelfline.sinks.snapshots import SnapshotTable
 from shelfline.sinks.tables import BatchTable, DatedTable
 from shelfline.sources.tables import read_for_parsing, read_table
@@ -59,8 +59,12 @@ class DailyCatalog(BatchLoad):
         return super().catch_up(cards, batches)
 
     def load(self, batch: int, cards: DataFrame) -> None:
-        self._rejects.write(batch, self._bad_cards(cards))
-        self._staged.write(batch, self._merged_partitions(cards.where("error IS NULL")))
+        good = cards.where("error IS NULL")
+        together(
+            self._spark,
+            lambda: self._rejects.write(batch, self._bad_cards(cards)),
+            lambda: self._staged.write(batch, self._merged_partitions(good)),
+        )
         self._publish(batch)
 
     def _bad_cards(self, cards: DataFrame) -> DataFrame:

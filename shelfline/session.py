@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,6 +26,26 @@ def build_session(app_name: str = "shelfline") -> SparkSession:
     )
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Tune Spark for one action, unless the user has chosen a value. No result may depend on it."""
+    chosen = spark.conf.get(name, None) is not None
+    if not chosen:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(name)
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that a small one leaves no cores idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfline.session import collect_bounded
+from shelfline.session import collect_bounded, setting
 from shelfline.storage import child_names, exists
 
 MAX_PARTITIONS_PER_BATCH = 1_000_000
@@ -23,16 +26,24 @@ def read_folders(spark: SparkSession, root: str, schema: str, folders: Iterable[
     return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Keep a small partitioned write on all cores: its cost is opening files, not writing rows."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def _write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Rebalancing gives each partition few files, and a large partition several tasks."""
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    with many_small_files(rows.sparkSession):
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return a reader of it."""
-    _overwrite(rows, path, partition_by, "static")
+    if partition_by:
+        _write_partitioned(rows, path, partition_by, "static")
+    else:
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
@@ -46,12 +57,13 @@ class DatedTable:
     inner_partitions: Sequence[str] = ()
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and no others."""
-        _overwrite(rows, self.path, ["crawl_date", *self.inner_partitions], "dynamic")
+        """Replace the partitions that ``rows`` has rows for, and no others; extra columns are left out."""
+        partitions = ["crawl_date", *self.inner_partitions]
+        _write_partitioned(rows.selectExpr(*self._columns), self.path, partitions, "dynamic")
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return read_folders(self.spark, self.path, self.schema, self._date_folders())
+        return read_folders(self.spark, self.path, self.schema, self._date_folders()).selectExpr(*self._columns)
 
     def read_partitions_of(self, rows: DataFrame, *inner: str) -> DataFrame:
         """The stored rows whose date, and whose ``inner`` partition values, occur in ``rows``.
@@ -70,6 +82,10 @@ class DatedTable:
         wanted = self.spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in partitions]))
         return stored.join(F.broadcast(wanted), touched.columns, "semi")
 
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def _date_folders(self) -> list[str]:
         return [name for name in child_names(self.spark, self.path) if name.startswith("crawl_date=")]
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
-from shelfline.schemas import CARD_FIELD_SCHEMA, CATALOG_COLUMNS, CATALOG_SCHEMA, TABLE_SCHEMAS
-from shelfline.session import checkpoint
+from shelfline.schemas import CARD_FIELD_SCHEMA, CATALOG_SCHEMA, TABLE_SCHEMAS
+from shelfline.session import checkpoint, together
 from shelfline.sinks.tables import DatedTable
 from shelfline.sources.pages import cut_cards, read_layouts
 from shelfline.streaming.job import StreamJob, landed_within
@@ -21,77 +21,75 @@ from shelfline.streaming.job import StreamJob, landed_within
 LATE_AFTER_HOURS = 1
 
 
-def _unseen(rows: DataFrame, table: DatedTable, key: str, batch: int) -> DataFrame:
-    """One copy of the rows whose key no earlier batch stored in the table, marked with ``batch``."""
-    stored = table.read_partitions_of(rows).where(F.col("batch") < batch)
-    return rows.join(stored.select(key), key, "anti").distinct().withColumn("batch", F.lit(batch))
+class Ingest(StreamJob):
+    """Cards into the table ``catalog``; failed ones and those of unknown shops into ``rejected_cards``.
 
+    ``key`` names what is delivered as a whole, and so is stored once.
+    """
 
-class CardIngest(StreamJob):
-    """Raw cards into ``catalog``; failed ones and those of unknown shops into ``rejected_cards``."""
-
-    _columns = ("card_id", *CATALOG_COLUMNS, "late")
+    key: str
+    catalog_schema: str
+    reject_schema: str
+    partitions: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._rules = CatalogRules.read(spark, data_dir)
-        self._catalog = DatedTable(
-            spark,
-            f"{self.output_dir}/catalog",
-            f"card_id BIGINT, {CATALOG_SCHEMA}, late BOOLEAN, batch BIGINT",
-            ["batch"],
-        )
-        self.rejects = DatedTable(
-            spark,
-            f"{self.output_dir}/rejected_cards",
-            f"{TABLE_SCHEMAS['raw_cards']}, reason STRING, batch BIGINT",
-            ["batch"],
-        )
+        self._catalog = self._table("catalog", self.catalog_schema, *self.partitions)
+        self.rejects = self._table("rejected_cards", f"{self.reject_schema}, reason STRING")
+
+    def _table(self, name: str, schema: str, *partitions: str) -> DatedTable:
+        path = f"{self.output_dir}/{name}"
+        return DatedTable(self.spark, path, f"{schema}, batch BIGINT", [*partitions, "batch"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         cards = with_reject_reason(rows, self._rules.shops)
-        self.rejects.replace_partitions(_unseen(cards.where("reason IS NOT NULL"), self.rejects, "card_id", batch))
-        good = _unseen(cards.where("reason IS NULL"), self._catalog, "card_id", batch)
-        described = self._rules.describe(good).withColumn("late", ~F.expr(landed_within(LATE_AFTER_HOURS)))
-        self._catalog.replace_partitions(described.selectExpr(*self._columns, "batch"))
+
+        def unseen(table: DatedTable, condition: str) -> DataFrame:
+            wanted = cards.where(condition)
+            stored = table.read_partitions_of(wanted).where(f"batch < {batch}").select(self.key)
+            return wanted.distinct().join(stored, self.key, "anti").withColumn("batch", F.lit(batch))
+
+        def accept() -> None:
+            described = self._rules.describe(unseen(self._catalog, "reason IS NULL"))
+            late = ~F.expr(landed_within(LATE_AFTER_HOURS))
+            self._catalog.replace_partitions(described.withColumn("late", late))
+
+        def quarantine() -> None:
+            self.rejects.replace_partitions(unseen(self.rejects, "reason IS NOT NULL"))
+
+        together(rows.sparkSession, accept, quarantine)
 
     def result(self) -> DataFrame:
-        return self._catalog.read().selectExpr(*self._columns)
+        return self._catalog.read().drop("batch")
 
 
-class PageIngest(StreamJob):
-    """The cards of landed pages into ``catalog``, by day and shop; bad ones into ``rejected_cards``."""
+class CardIngest(Ingest):
+    """The ingest of cards that the browser has already cut out."""
+
+    key = "card_id"
+    catalog_schema = f"card_id BIGINT, {CATALOG_SCHEMA}, late BOOLEAN"
+    reject_schema = TABLE_SCHEMAS["raw_cards"]
+
+
+class PageIngest(Ingest):
+    """The ingest of the cards on landed pages."""
 
     tables = ("landed_pages",)
-    _columns = ("page_id", "ordinal", *CATALOG_COLUMNS)
+    key = "page_id"
+    catalog_schema = f"page_id BIGINT, ordinal INT, {CATALOG_SCHEMA}"
+    reject_schema = (
+        "page_id BIGINT, ordinal INT, run_id BIGINT, shop STRING, page_no INT, crawl_date DATE, "
+        f"{CARD_FIELD_SCHEMA}, error STRING"
+    )
+    partitions = ("source",)
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
-        self._rules = CatalogRules.read(spark, data_dir)
         self._layouts = read_layouts(spark, data_dir)
-        self._catalog = DatedTable(
-            spark,
-            f"{self.output_dir}/catalog",
-            f"page_id BIGINT, ordinal INT, {CATALOG_SCHEMA}, batch BIGINT",
-            ["source", "batch"],
-        )
-        self.rejects = DatedTable(
-            spark,
-            f"{self.output_dir}/rejected_cards",
-            "page_id BIGINT, ordinal INT, run_id BIGINT, shop STRING, page_no INT, crawl_date DATE, "
-            f"{CARD_FIELD_SCHEMA}, error STRING, reason STRING, batch BIGINT",
-            ["batch"],
-        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        pages = rows.drop("page_url", "fetched_at", "landed_at")
-        cards = checkpoint(with_reject_reason(cut_cards(pages, self._layouts), self._rules.shops))
-        self.rejects.replace_partitions(_unseen(cards.where("reason IS NOT NULL"), self.rejects, "page_id", batch))
-        good = _unseen(cards.where("reason IS NULL"), self._catalog, "page_id", batch)
-        self._catalog.replace_partitions(self._rules.describe(good).selectExpr(*self._columns, "batch"))
-
-    def result(self) -> DataFrame:
-        return self._catalog.read().selectExpr(*self._columns)
+        super().store(checkpoint(cut_cards(rows, self._layouts)), batch)
 
 
 def stream_card_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.operators.arrivals import pending_batches
 from shelfline.schemas import TABLE_SCHEMAS
-from shelfline.session import new_folder
+from shelfline.session import new_folder, setting
 from shelfline.sinks.snapshots import SnapshotTable
 from shelfline.sinks.tables import BatchTable
 from shelfline.sources.tables import read_for_parsing, read_table
@@ -70,14 +70,16 @@ class StreamJob(ABC):
             .parquet(f"{landing_dir}/{table}")
             for table in self.tables
         ]
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        # No job here emits rows when only the watermark moves.
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.start()
 
     def replay(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Catch up on the stored tables of the data folder in their order of arrival.

@@ -67,13 +67,13 @@ def rows_of(frame):
     ]
 
 
-def assert_same_rows(frame, expected):
-    """The frame holds the expected rows as a bag; floating-point values may differ by rounding."""
+def assert_same_rows(result, expected):
+    """The result holds the expected rows as a bag; floating-point values may differ by rounding."""
 
     def exact_part(row):
         return repr(sorted((name, value) for name, value in row.items() if not isinstance(value, float)))
 
-    actual = rows_of(frame)
+    actual = result if isinstance(result, list) else rows_of(result)
     assert sorted(map(exact_part, actual)) == sorted(map(exact_part, expected))
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         for name, value in wanted.items():

@@ -1,32 +1,46 @@
 """Each job against the SQL statement of its result, and on tables without any rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfline.jobs import JOBS
 from shelfline.statements import statement_names
-from tests.tables import assert_same_rows, sql_rows
+from tests.tables import assert_same_rows, rows_of, sql_rows
 
 STATED_JOBS = sorted(set(JOBS) & set(statement_names()))
+CORE_JOBS = ["unified_catalog", "shop_offers", "daily_prices", "product_clusters"]
+CASES = [("awkward_dir", name) for name in STATED_JOBS] + [("sample_dir", name) for name in CORE_JOBS]
+EMPTY_CASES = [("empty_dir", name) for name in JOBS if name != "shop_export"]
+
+
+@pytest.fixture(scope="module")
+def empty_dir(data_folder):
+    return data_folder(brand_rules=[])
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_awkward_cards(spark, awkward_dir, name):
-    expected = sql_rows(awkward_dir, name)
-    result = JOBS[name](spark, awkward_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases' jobs, run side by side: on so few rows each one mostly waits."""
 
+    def run(name, data_dir):
+        return rows_of(JOBS[name](spark, data_dir))
 
-@pytest.mark.parametrize("name", ["unified_catalog", "shop_offers", "daily_prices", "product_clusters"])
-def test_job_matches_its_statement_on_the_sample_crawl(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), sql_rows(sample_dir, name))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(data_folder):
-    return data_folder(brand_rules=[])
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_job_matches_its_statement(outcomes, request, data, name):
+    rows, expected = outcomes[data, name].result(), sql_rows(request.getfixturevalue(data), name)
+    assert list(rows[0]) == list(expected[0])
+    assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - {"shop_export"}))
-def test_job_returns_nothing_when_nothing_was_crawled(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("data", "name"), EMPTY_CASES)
+def test_job_returns_nothing_when_nothing_was_crawled(outcomes, data, name):
+    assert outcomes[data, name].result() == []
