@@ -1,6 +1,17 @@
-"""Calendar periods. None of them depends on the session's time zone."""
+"""Calendar periods and delivery delays as SQL. None of them depends on the session's time zone."""
 
 HOUR_SECONDS = 3_600
 
-# The Monday on or before a row's crawl date.
+# The Monday on or before a row's crawl date, and the UTC hour in which it was fetched.
 WEEK_START = "trunc(crawl_date, 'week') AS week_start"
+HOUR_START = "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start"
+
+# A row is late if it lands over an hour after it was fetched, and too late for live figures after a day.
+LATE_AFTER_HOURS = 1
+MAX_DELAY_HOURS = 24
+DELAY_MINUTES = "(unix_micros(landed_at) - unix_micros(fetched_at)) / 60e6"
+
+
+def landed_within(hours: int) -> str:
+    """The condition that a row landed at most so many hours after it was fetched."""
+    return f"{DELAY_MINUTES} <= {60 * hours}"

@@ -17,6 +17,7 @@ from shelfline.plans.catalog.exports import (
 )
 from shelfline.plans.catalog.imports import old_export_import, records_to_csv
 from shelfline.plans.catalog.unified import daily_csv_export, unified_catalog
+from shelfline.plans.comparison.baskets import basket_costs
 from shelfline.plans.comparison.followers import price_followers
 from shelfline.plans.comparison.levels import shop_price_levels
 from shelfline.plans.comparison.offers import (
@@ -30,6 +31,7 @@ from shelfline.plans.comparison.offers import (
 )
 from shelfline.plans.comparison.tiers import price_tiers
 from shelfline.plans.comparison.volumes import best_litre_prices, pack_savings
+from shelfline.plans.crawl.delays import delivery_delays
 from shelfline.plans.crawl.health import crawl_volume_drops, pagination_audit, selector_health
 from shelfline.plans.crawl.pages import page_cards, page_counts
 from shelfline.plans.crawl.rejects import rejected_cards
@@ -66,6 +68,7 @@ from shelfline.plans.matching.nearest import approx_nearest_listing
 from shelfline.plans.matching.similar import product_clusters, similar_listings
 from shelfline.plans.quality.brand_rules import brand_candidates, brand_rule_audit, brand_rule_rekey
 from shelfline.plans.quality.codes import code_collisions, key_ambiguity
+from shelfline.plans.quality.pack_sizes import forced_pack_sizes
 from shelfline.plans.quality.values import badge_mismatches, parse_coverage, price_outliers
 from shelfline.streaming.ingest import (
     CardIngest,
@@ -171,6 +174,9 @@ JOBS = {
         promotion_forecast,
         selector_repair,
         offer_terms,
+        basket_costs,
+        forced_pack_sizes,
+        delivery_delays,
     )
 }
 

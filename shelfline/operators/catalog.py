@@ -28,6 +28,7 @@ NAMED = "normalized_name != ''"
 PRICED = "price_after_promotion > 0"
 COMPARABLE = "brand != '' AND capacity != ''"
 DISCOUNTED = "price > price_after_promotion"
+PACKING_FORCED = "packing_raw NOT IN ('', packing)"
 
 DISCOUNT_PERCENT = "100D * (price - price_after_promotion) / price"
 

@@ -10,6 +10,7 @@ from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import (
     COMPARABLE,
     DISCOUNT_PERCENT,
+    PACKING_FORCED,
     PRICED,
     CatalogRules,
     with_shop_rules,
@@ -32,7 +33,7 @@ _GAPS = {
     "no_capacity": "capacity = ''",
     "no_unit": "unit = ''",
     "no_price": "price_after_promotion = 0",
-    "packing_forced": "packing_raw NOT IN ('', packing)",
+    "packing_forced": PACKING_FORCED,
 }
 
 

@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.dates import LATE_AFTER_HOURS, landed_within
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
 from shelfline.schemas import CARD_FIELD_SCHEMA, CATALOG_SCHEMA, TABLE_SCHEMAS
 from shelfline.session import checkpoint, together
 from shelfline.sinks.tables import DatedTable
 from shelfline.sources.pages import cut_cards, read_layouts
-from shelfline.streaming.job import StreamJob, landed_within
-
-LATE_AFTER_HOURS = 1
+from shelfline.streaming.job import StreamJob
 
 
 class Ingest(StreamJob):

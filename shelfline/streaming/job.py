@@ -16,17 +16,9 @@ from shelfline.sinks.snapshots import SnapshotTable
 from shelfline.sinks.tables import BatchTable
 from shelfline.sources.tables import read_for_parsing, read_table
 
-# A card that lands more than this many hours after it was fetched is too late for live figures.
-MAX_DELAY_HOURS = 24
-
 REPLAY_BATCHES = 3
 
 
-def landed_within(hours: int) -> str:
-    """The condition that a row landed at most so many hours after it was fetched."""
-    return f"unix_micros(landed_at) - unix_micros(fetched_at) <= {hours * 3_600_000_000}"
-
-
 class StreamJob(ABC):
     """A stream from the folders ``LANDING_DIR/TABLE`` into tables below ``output_dir``.
 

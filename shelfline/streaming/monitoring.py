@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import HOUR_SECONDS
+from shelfline.functions.dates import HOUR_SECONDS, HOUR_START, MAX_DELAY_HOURS, landed_within
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import with_prices
 from shelfline.operators.requests import shop_keys, source_requests
 from shelfline.sources.tables import read_table
-from shelfline.streaming.job import MAX_DELAY_HOURS, StreamJob, landed_within
+from shelfline.streaming.job import StreamJob
 
 # How long after its rows landed a file may show up and still be counted.
 FILE_DISORDER_HOURS = 24
@@ -43,7 +43,7 @@ class HourlyCounts(StreamJob):
             "card_id",
             "shop",
             "least(fetched_at, landed_at) AS event_time",
-            f"timestamp_seconds(floor(unix_seconds(fetched_at) / {HOUR_SECONDS}) * {HOUR_SECONDS}) AS hour_start",
+            HOUR_START,
             "error IS NOT NULL AS failed",
             "error IS NULL AND price_after_promotion = 0 AS no_price",
         )

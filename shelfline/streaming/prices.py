@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.functions.dates import MAX_DELAY_HOURS, landed_within
 from shelfline.functions.prices import EXACT_AMOUNT
 from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.operators.catalog import NAMED, CatalogRules
 from shelfline.operators.filters import where_computed
 from shelfline.operators.reductions import SIGHTING_ORDER, best_offers, current_offers, priced_cards
 from shelfline.operators.sequences import with_preceding
-from shelfline.streaming.job import MAX_DELAY_HOURS, StreamJob, landed_within
+from shelfline.streaming.job import StreamJob
 
 ALERT_DROP_PERCENT = 10
 
