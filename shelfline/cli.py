@@ -25,14 +25,22 @@ def _parser() -> argparse.ArgumentParser:
     for command, names in ((run, JOBS), (follow, STREAMS)):
         command.add_argument("job", choices=names, metavar="JOB")
         command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--output", required=True, help="folder for this job's tables and reports")
+        command.add_argument(
+            "--output", required=True, help="folder for this job's tables and reports"
+        )
 
-    run.add_argument("--sources", nargs="+", help="shop keys or 'all', instead of each run's own list")
+    run.add_argument(
+        "--sources", nargs="+", help="shop keys or 'all', instead of each run's own list"
+    )
     run.add_argument("--shop", help="the shop that shop_export exports")
-    run.add_argument("--byte-order-mark", action=argparse.BooleanOptionalAction, help="in shop_export's CSV")
+    run.add_argument(
+        "--byte-order-mark", action=argparse.BooleanOptionalAction, help="in shop_export's CSV"
+    )
     run.add_argument("--batches", type=int, help="into how many batches a load cuts the new cards")
     run.add_argument("--grown-on", type=date.fromisoformat, help="first day of the new brand rules")
-    follow.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")
+    follow.add_argument(
+        "--landing", required=True, help="folder with a subfolder of arriving files per table"
+    )
     follow.add_argument("--every", default="1 minute", help="time between batches")
     return parser
 
@@ -41,7 +49,9 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
     """A job that stores nothing itself has its result stored as a table of its name."""
     job = JOBS[arguments.job]
     signature = inspect.signature(job)
-    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
+    options = {
+        name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None
+    }
     stores_itself = "output_dir" in signature.parameters
     if stores_itself:
         options["output_dir"] = arguments.output
@@ -66,5 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.command == "run":
         _run(parser, arguments)
     else:
-        stream = STREAMS[arguments.job](build_session(arguments.job), arguments.data, arguments.output)
+        stream = STREAMS[arguments.job](
+            build_session(arguments.job), arguments.data, arguments.output
+        )
         stream.start(arguments.landing, arguments.every).awaitTermination()

@@ -6,7 +6,8 @@ HOUR_SECONDS = 3_600
 WEEK_START = "trunc(crawl_date, 'week') AS week_start"
 HOUR_START = "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start"
 
-# A row is late if it lands over an hour after it was fetched, and too late for live figures after a day.
+# A row is late if it lands over an hour after it was fetched, and too late for live figures after a
+# day.
 LATE_AFTER_HOURS = 1
 MAX_DELAY_HOURS = 24
 DELAY_MINUTES = "(unix_micros(landed_at) - unix_micros(fetched_at)) / 60e6"

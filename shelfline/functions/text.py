@@ -67,6 +67,6 @@ def trigrams(normalized_text: Column) -> Column:
 
 
 def jaccard(left: Column, right: Column) -> Column:
-    """The share of the items in either of two distinct arrays that are in both; 1 if both are empty."""
+    """The share of two sets' items that are in both; 1 if both are empty."""
     shared = F.size(F.array_intersect(left, right))
     return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))

@@ -24,7 +24,8 @@ from shelfline.sources.tables import read_for_parsing, read_table
 
 MAX_WORDS_PER_SPELLING = 4
 
-# A word becomes a spelling of a brand if it stands in this many labelled names, nearly all of that brand.
+# A word becomes a spelling of a brand if it stands in this many labelled names, nearly all of that
+# brand.
 MIN_NAMES_PER_SPELLING = 5
 MIN_SPELLING_PURITY = 0.9
 
@@ -32,18 +33,27 @@ _FEATURES = ("kind", "slips_per_letter", "log_letters", "log_place", "overshadow
 
 
 def known_spellings(rules: DataFrame, labels: DataFrame) -> DataFrame:
-    """``spelling`` (folded, without spaces) and ``brand``, from the dictionary or ``learned`` from labels."""
+    """Each brand's folded spellings without spaces: listed ones, and ``learned`` ones."""
     listed = rules.select("brand", F.explode(F.array("phrase", "brand")).alias("text")).select(
-        F.replace(folded(F.col("text")), F.lit(" ")).alias("spelling"), "brand", F.lit(False).alias("learned")
+        F.replace(folded(F.col("text")), F.lit(" ")).alias("spelling"),
+        "brand",
+        F.lit(False).alias("learned"),
+    )
+    words = labels.select(
+        "reviewed_brand", F.explode(product_words(folded(F.col("name")))).alias("spelling")
     )
-    words = labels.select("reviewed_brand", F.explode(product_words(folded(F.col("name")))).alias("spelling"))
     learned = summarize(
         words.groupBy("spelling", "reviewed_brand").count(),
         ["spelling"],
         brand="max_by(reviewed_brand, count)",
-        learned=f"max(count) >= greatest({MIN_NAMES_PER_SPELLING}, {MIN_SPELLING_PURITY} * sum(count))",
+        learned=f"max(count) >= {MIN_NAMES_PER_SPELLING}"
+        f" AND max(count) >= {MIN_SPELLING_PURITY} * sum(count)",
     ).where("learned AND brand != ''")
-    return summarize(listed.unionByName(learned).where("spelling != ''"), ["spelling", "brand"], learned="every(learned)")
+    return summarize(
+        listed.unionByName(learned).where("spelling != ''"),
+        ["spelling", "brand"],
+        learned="every(learned)",
+    )
 
 
 def _with_one_letter_less(rows: DataFrame, text: str) -> DataFrame:
@@ -54,16 +64,27 @@ def _with_one_letter_less(rows: DataFrame, text: str) -> DataFrame:
 
 
 def find_spellings(names: DataFrame, spellings: DataFrame) -> DataFrame:
-    """One row per ``name`` and spelling that nearly occurs in it, with the classifier's features."""
+    """The classifier's features of each ``name`` and spelling that nearly occurs in it."""
     spans = (
         names.select("name", F.split(folded(F.col("name")), " ").alias("words"))
         .selectExpr("*", "explode(sequence(1, size(words))) AS first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {MAX_WORDS_PER_SPELLING - 1}, size(words)))) AS last")
-        .selectExpr("* EXCEPT (words)", "array_join(slice(words, first, last - first + 1), '') AS span")
+        .selectExpr(
+            "*",
+            f"explode(sequence(first, least(first + {MAX_WORDS_PER_SPELLING - 1}, size(words))))"
+            " AS last",
+        )
+        .selectExpr(
+            "* EXCEPT (words)", "array_join(slice(words, first, last - first + 1), '') AS span"
+        )
         .where(F.length("span") <= spellings.selectExpr("max(length(spelling)) + 1").scalar())
     )
-    finds = _with_one_letter_less(spans, "span").join(_with_one_letter_less(spellings, "spelling"), "variant")
-    described = "struct(brand, learned, first, last, levenshtein(span, spelling) AS slips, length(spelling) AS letters)"
+    finds = _with_one_letter_less(spans, "span").join(
+        _with_one_letter_less(spellings, "spelling"), "variant"
+    )
+    described = (
+        "struct(brand, learned, first, last,"
+        " levenshtein(span, spelling) AS slips, length(spelling) AS letters)"
+    )
     stronger_rival = (
         "rival -> rival.brand != brand AND rival.first <= last AND rival.last >= first"
         " AND rival.letters - 2 * rival.slips > letters - 2 * slips"
@@ -85,7 +106,9 @@ def find_spellings(names: DataFrame, spellings: DataFrame) -> DataFrame:
 
 def _most_credible(finds: DataFrame, classifier: PipelineModel, rows: DataFrame) -> DataFrame:
     credible = with_chance(finds, classifier, "chance").where("chance >= 0.5")
-    best = last_per_key(credible, ["name"], ["chance", "brand"], ["brand"]).toDF("name", "predicted_brand")
+    best = last_per_key(credible, ["name"], ["chance", "brand"], ["brand"]).toDF(
+        "name", "predicted_brand"
+    )
     return rows.join(checkpoint(best), "name", "left").fillna("", "predicted_brand")
 
 
@@ -109,22 +132,29 @@ class BrandModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BrandModel:
         """A stored model, for scoring later crawls."""
-        return cls(spark.read.parquet(f"{path}/spellings"), PipelineModel.load(f"{path}/classifier"))
+        return cls(
+            spark.read.parquet(f"{path}/spellings"), PipelineModel.load(f"{path}/classifier")
+        )
 
 
 def learned_brand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn to recognize the brands that the dictionary misses, and predict one for each labelled name."""
+    """Learn to recognize brands that the dictionary misses, and predict each labelled name's."""
     output_dir = output_dir or new_folder(spark, "learned_brand")
     labels = read_for_parsing(spark, data_dir, "brand_labels")
-    training = labels.where("NOT holdout AND reviewed_brand IS NOT NULL").select("name", "reviewed_brand")
-    spellings = checkpoint(known_spellings(read_table(spark, data_dir, "brand_rules"), training.distinct()))
+    training = labels.where("NOT holdout AND reviewed_brand IS NOT NULL").select(
+        "name", "reviewed_brand"
+    )
+    spellings = checkpoint(
+        known_spellings(read_table(spark, data_dir, "brand_rules"), training.distinct())
+    )
     finds = checkpoint(find_spellings(labels, spellings))
     classifier = train_classifier(finds.join(training, "name"), _FEATURES, "brand = reviewed_brand")
     BrandModel(spellings, classifier).save(f"{output_dir}/model")
 
     predicted = _most_credible(finds, classifier, labels)
     quality = predicted.where("holdout").selectExpr(
-        "count(reviewed_brand) AS held_out", "avg(int(predicted_brand = reviewed_brand)) AS accuracy"
+        "count(reviewed_brand) AS held_out",
+        "avg(int(predicted_brand = reviewed_brand)) AS accuracy",
     )
     report(spark, output_dir, **quality.first().asDict())
     return predicted.select("label_id", "holdout", "predicted_brand")

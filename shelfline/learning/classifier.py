@@ -16,12 +16,21 @@ FEATURE_SLOTS = 1 << 12
 def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """A model of the boolean ``label``. Numeric features count by value, all others as categories.
 
-    Equal examples are merged into one with a weight, so the iterations read few rows. One featureless
-    example of either class acts as a prior, which keeps the model defined when a class is missing.
+    Equal examples are merged into one with a weight, so the iterations read few rows. One
+    featureless example of either class acts as a prior, which keeps the model defined when a class
+    is missing.
     """
-    counted = examples.selectExpr(*features, f"double({label}) AS label").groupBy(*features, "label").count()
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
+    counted = (
+        examples.selectExpr(*features, f"double({label}) AS label")
+        .groupBy(*features, "label")
+        .count()
+    )
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id) AS label", "1L AS count"
+    )
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS
+    )
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20)
     training = hasher.transform(counted.unionByName(prior, allowMissingColumns=True))
     return PipelineModel([hasher, regression.fit(training)])
@@ -29,4 +38,6 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -
 
 def with_chance(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """``rows`` with the model's probability of 'yes' as the column ``name``."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).select(
+        *rows.columns, vector_to_array("probability")[1].alias(name)
+    )

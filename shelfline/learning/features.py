@@ -34,5 +34,7 @@ def item_millilitres(name: Column) -> Column:
 
 def item_count(folded_name: Column) -> Column:
     """The number of items in the pack; 1 if the :func:`folded` name states none."""
-    readings = [F.nullif(F.regexp_extract(folded_name, pattern, 1), F.lit("")) for pattern in _ITEMS]
+    readings = [
+        F.nullif(F.regexp_extract(folded_name, pattern, 1), F.lit("")) for pattern in _ITEMS
+    ]
     return F.greatest(F.coalesce(*readings).cast("int"), F.lit(1))

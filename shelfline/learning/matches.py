@@ -19,10 +19,11 @@ _FEATURES = ("same_volume", "same_items", "stray_words", "spelling_overlap")
 
 
 def _stray_words(own: str, other: str) -> Column:
-    """How many words of one name the other lacks, forgiving one slip or a misplaced space; up to 3."""
+    """How many of a name's words the other lacks, forgiving a slip or a stray space; up to 3."""
     return F.expr(
         f"least(3, size(filter({own}, word -> NOT contains(array_join({other}, ''), word)"
-        f" AND NOT (length(word) > 3 AND exists({other}, rival -> levenshtein(word, rival, 1) >= 0)))))"
+        " AND NOT (length(word) > 3"
+        f" AND exists({other}, rival -> levenshtein(word, rival, 1) >= 0)))))"
     )
 
 
@@ -47,11 +48,15 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
 
 
 def _scored(described: DataFrame, model: PipelineModel) -> DataFrame:
-    return with_chance(described, model, "score").drop(*_FEATURES).selectExpr("*", "score >= 0.5 AS is_match")
+    return (
+        with_chance(described, model, "score")
+        .drop(*_FEATURES)
+        .selectExpr("*", "score >= 0.5 AS is_match")
+    )
 
 
 def score_pairs(pairs: DataFrame, model: PipelineModel) -> DataFrame:
-    """Pairs of ``name_a`` and ``name_b`` with a saved model's ``score`` and verdict ``is_match``."""
+    """Pairs of ``name_a`` and ``name_b`` with a model's ``score`` and verdict ``is_match``."""
     return _scored(with_pair_features(pairs), model)
 
 
@@ -78,8 +83,13 @@ def match_quality(scored: DataFrame) -> dict:
 def learned_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from labelled pairs whether two names mean the same product, and score every pair."""
     output_dir = output_dir or new_folder(spark, "learned_match")
-    pairs = checkpoint(with_pair_features(read_for_parsing(spark, data_dir, "match_labels")).drop("name_a", "name_b"))
-    model = train_classifier(pairs.where("NOT holdout AND same_product IS NOT NULL"), _FEATURES, "same_product")
+    pairs = checkpoint(
+        with_pair_features(read_for_parsing(spark, data_dir, "match_labels"))
+        .drop("name_a", "name_b")
+    )
+    model = train_classifier(
+        pairs.where("NOT holdout AND same_product IS NOT NULL"), _FEATURES, "same_product"
+    )
     model.write().overwrite().save(f"{output_dir}/model")
     scored = _scored(pairs, model)
     report(spark, output_dir, **match_quality(scored.where("holdout")))

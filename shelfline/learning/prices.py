@@ -37,7 +37,9 @@ HELD_OUT_CODE_ENDINGS = ("0", "1", "2", "3")
 def _described(listings: DataFrame) -> DataFrame:
     items = item_count(F.col("folded_name"))
     item_ml = F.coalesce(item_millilitres(F.col("name")), F.lit(USUAL_ITEM_ML))
-    traits = F.expr("array('shop=' || shop, 'brand=' || brand, 'items=' || items, 'ml=' || item_ml)")
+    traits = F.expr(
+        "array('shop=' || shop, 'brand=' || brand, 'items=' || items, 'ml=' || item_ml)"
+    )
     return (
         listings.withColumn("folded_name", folded(F.col("name")))
         .withColumns({"items": items, "item_ml": item_ml})
@@ -52,10 +54,14 @@ def _described(listings: DataFrame) -> DataFrame:
 
 def train_price_model(listings: DataFrame) -> PipelineModel:
     """A model from stored listings with ``shop``, ``name``, ``brand`` and ``actual_price``."""
-    examples = checkpoint(_described(listings).selectExpr("terms", "ln(actual_price / litres) AS label"))
+    examples = checkpoint(
+        _described(listings).selectExpr("terms", "ln(actual_price / litres) AS label")
+    )
     usual = examples.selectExpr("median(round(label, 1))").scalar()
     plausible = examples.where(F.abs(F.col("label") - usual) <= math.log(MAX_PLAUSIBLE_FACTOR))
-    prior = listings.sparkSession.range(1, numPartitions=1).selectExpr("array()", f"ln({PRIOR_LITRE_PRICE})")
+    prior = listings.sparkSession.range(1, numPartitions=1).selectExpr(
+        "array()", f"ln({PRIOR_LITRE_PRICE})"
+    )
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS)
     training = hasher.transform(plausible.union(prior))
     # Every term is shrunk as if one more listing had shown it to make no difference.
@@ -69,11 +75,15 @@ def with_expected_price(listings: DataFrame, model: PipelineModel) -> DataFrame:
     return predicted.selectExpr(*listings.columns, "exp(prediction) * litres AS expected_price")
 
 
-def learned_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn what each listing should cost, to spot the overpriced and the underpriced ones."""
     output_dir = output_dir or new_folder(spark, "learned_price_model")
     listings = checkpoint(
-        read_current_listings(spark, data_dir, "shop", "name", "brand", "capacity", "price_after_promotion")
+        read_current_listings(
+            spark, data_dir, "shop", "name", "brand", "capacity", "price_after_promotion"
+        )
         .where(COMPARABLE)
         .withColumnRenamed("price_after_promotion", "actual_price")
         .withColumn("holdout", F.substring("code", -1, 1).isin(*HELD_OUT_CODE_ENDINGS))
@@ -82,7 +92,8 @@ def learned_price_model(spark: SparkSession, data_dir: str, output_dir: str | No
     model.write().overwrite().save(f"{output_dir}/model")
     priced = with_expected_price(listings, model)
     quality = priced.where("holdout").selectExpr(
-        "count(*) AS held_out", "percentile_approx(abs(ln(expected_price / actual_price)), 0.5) AS median_log_error"
+        "count(*) AS held_out",
+        "percentile_approx(abs(ln(expected_price / actual_price)), 0.5) AS median_log_error",
     )
     report(spark, output_dir, **quality.first().asDict())
     return priced.select("code", "shop", "holdout", "actual_price", "expected_price")

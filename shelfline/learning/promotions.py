@@ -25,12 +25,13 @@ _FEATURES = {
     "by_pause": "pause",
     "by_weekday": "weekday(crawl_date), least(pause, 3)",
     "by_age": f"least(coalesce(datediff(crawl_date, {_LAST_SWITCH}), 0), 15), least(pause, 3)",
-    "by_habit": f"round(4 * avg(int(discounted)) {_EARLIER_DAYS}), least(count(*) {_EARLIER_DAYS} div 4, 3)",
+    "by_habit": f"round(4 * avg(int(discounted)) {_EARLIER_DAYS}),"
+    f" least(count(*) {_EARLIER_DAYS} div 4, 3)",
 }
 
 
 def with_history_features(closes: DataFrame) -> DataFrame:
-    """Each closing price but a listing's first, with features that use its date and earlier rows only."""
+    """Each closing price but a listing's first, with features of its date and earlier rows."""
     return (
         closes.selectExpr(
             "code",
@@ -40,22 +41,36 @@ def with_history_features(closes: DataFrame) -> DataFrame:
             f"lag({DISCOUNTED}) OVER ({LISTING_DAYS}) AS was_discounted",
             f"least(datediff(crawl_date, lag(crawl_date) OVER ({LISTING_DAYS})), 7) AS pause",
         )
-        .selectExpr("*", *[f"concat_ws(' ', was_discounted, {parts}) AS {name}" for name, parts in _FEATURES.items()])
+        .selectExpr(
+            "*",
+            *[
+                f"concat_ws(' ', was_discounted, {parts}) AS {name}"
+                for name, parts in _FEATURES.items()
+            ],
+        )
         .where("was_discounted IS NOT NULL")
     )
 
 
 def forecast(closes: DataFrame, model: PipelineModel) -> DataFrame:
-    """A saved model's ``chance`` of a discount per row. For a coming day, add rows without prices."""
-    return with_chance(with_history_features(closes), model, "chance").select("code", "crawl_date", "chance")
+    """A model's ``chance`` of a discount per row. For a coming day, add rows without prices."""
+    return with_chance(with_history_features(closes), model, "chance").select(
+        "code", "crawl_date", "chance"
+    )
 
 
-def promotion_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def promotion_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict each listing's discounts from its history, holding out the last seven days."""
     output_dir = output_dir or new_folder(spark, "promotion_forecast")
-    closes = checkpoint(read_closing_prices(spark, data_dir, "shop", "price", "price_after_promotion"))
+    closes = checkpoint(
+        read_closing_prices(spark, data_dir, "shop", "price", "price_after_promotion")
+    )
     last_training_day = closes.select(F.date_sub(F.max("crawl_date"), HELD_OUT_DAYS)).scalar()
-    days = checkpoint(with_history_features(closes).withColumn("holdout", F.col("crawl_date") > last_training_day))
+    days = checkpoint(
+        with_history_features(closes).withColumn("holdout", F.col("crawl_date") > last_training_day)
+    )
     model = train_classifier(days.where("NOT holdout"), list(_FEATURES), "discounted")
     model.write().overwrite().save(f"{output_dir}/model")
     predicted = with_chance(days, model, "chance")

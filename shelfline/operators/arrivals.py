@@ -31,7 +31,9 @@ def pending_batches(table: DataFrame, finished: list[int], count: int) -> Iterat
     """Up to ``count`` batches of equal time span with all that landed after the finished ones."""
     if finished:
         table = table.where(f"landed_at > timestamp_micros({max(finished)})")
-    first, last = table.selectExpr("unix_micros(min(landed_at))", "unix_micros(max(landed_at))").first()
+    first, last = table.selectExpr(
+        "unix_micros(min(landed_at))", "unix_micros(max(landed_at))"
+    ).first()
     if first is None:
         return
     bounds = sorted({first - 1 + (last - first + 1) * step // count for step in range(count + 1)})

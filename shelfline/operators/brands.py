@@ -65,10 +65,11 @@ class BrandDictionary:
         return _winning_rule_udf(sorted(map(tuple, rules)))
 
     def tag(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``brand`` (empty without a match) and ``rule_rank`` for the lower-cased column ``text``.
+        """Add ``brand``, empty without a match, and ``rule_rank`` for the lower-cased ``text``.
 
-        A dictionary that fits a task needs no shuffle. A larger one is joined to the distinct texts;
-        that result is stored, so adaptive execution can split hot texts when it is joined back.
+        A dictionary that fits a task needs no shuffle. A larger one is joined to the distinct
+        texts; that result is stored, so adaptive execution can split hot texts when it is joined
+        back.
         """
         if self._winning_rule:
             tagged = rows.withColumn("_rule", self._winning_rule(text))
@@ -94,7 +95,8 @@ class BrandDictionary:
         )
         widths = [row[0] for row in rules.select(F.length("_opening")).distinct().collect()]
         substrings = [
-            F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"), 1) for width in widths or [1]
+            F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"), 1)
+            for width in widths or [1]
         ]
         found_at = F.position("phrase", text)
         return (

@@ -30,7 +30,7 @@ class Range(NamedTuple):
 
 
 def _best_cuts(means: np.ndarray, weights: np.ndarray, parts: int) -> list[int]:
-    """The bounds of the ``parts`` runs of weighted, ascending ``means`` with least squared error."""
+    """The bounds of ``parts`` runs of weighted, ascending ``means`` with least squared error."""
     centred = means - np.average(means, weights=weights)
     weight, moment = (np.append(0, np.cumsum(terms)) for terms in (weights, weights * centred))
     size = len(means)
@@ -45,7 +45,10 @@ def _best_cuts(means: np.ndarray, weights: np.ndarray, parts: int) -> list[int]:
         half = len(ends) // 2
         end = ends[half]
         cuts = np.arange(lowest, min(highest, end - 1) + 1)
-        gains = explained[part - 1, cuts] + (moment[end] - moment[cuts]) ** 2 / (weight[end] - weight[cuts])
+        gains = (
+            explained[part - 1, cuts]
+            + (moment[end] - moment[cuts]) ** 2 / (weight[end] - weight[cuts])
+        )
         explained[part, end], last_cut[part, end] = gains.max(), cuts[gains.argmax()]
         fill(part, ends[:half], lowest, last_cut[part, end])
         fill(part, ends[half + 1 :], last_cut[part, end], highest)
@@ -59,7 +62,7 @@ def _best_cuts(means: np.ndarray, weights: np.ndarray, parts: int) -> list[int]:
 
 
 def natural_ranges(rows: DataFrame, column: str, count: int) -> list[Range]:
-    """``count`` ascending ranges of a stored column; one per value if it has fewer distinct ones."""
+    """``count`` ascending ranges of a stored column, or one per value if it has fewer."""
     width = FIRST_BIN_WIDTH
     while True:
         histogram = summarize(
@@ -75,8 +78,13 @@ def natural_ranges(rows: DataFrame, column: str, count: int) -> list[Range]:
             return []
         _, weights, means, errors, tops = np.array(bins).T
         bounds = _best_cuts(means, weights, min(count, len(bins)))
-        centres = np.add.reduceat(means * weights, bounds[:-1]) / np.add.reduceat(weights, bounds[:-1])
+        centres = np.add.reduceat(means * weights, bounds[:-1]) / np.add.reduceat(
+            weights, bounds[:-1]
+        )
         between_bins = weights @ (means - np.repeat(centres, np.diff(bounds))) ** 2
         if errors.sum() <= MAX_HIDDEN_ERROR * between_bins:
-            return [Range(float(tops[end - 1]), float(np.exp(mean))) for end, mean in zip(bounds[1:], centres)]
+            return [
+                Range(float(tops[end - 1]), float(np.exp(mean)))
+                for end, mean in zip(bounds[1:], centres)
+            ]
         width /= 8

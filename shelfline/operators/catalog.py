@@ -140,7 +140,7 @@ def _code_layers() -> Layers:
 
 
 def with_name_facts(cards: DataFrame) -> DataFrame:
-    """Trim ``name``; add lowered_name, normalized_name, capacity, packing_raw, packing, name_unit."""
+    """Trim ``name``, and add its lowered and normalized forms, capacity, packing and unit."""
     return _add(cards, _name_layers())
 
 

@@ -23,7 +23,7 @@ EDGES_PER_TASK = 1_000_000
 
 
 def least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes ``0..size-1`` and edges between ``left`` and ``right``, the least node each reaches."""
+    """The least node that each of ``0..size-1`` reaches over edges from ``left`` to ``right``."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
         ends = root[left], root[right]
@@ -62,7 +62,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     around = _with_least_neighbour(edges)
-    return around.selectExpr("if(root = least_node, node, root) AS node", "least_node AS root").distinct()
+    return around.selectExpr(
+        "if(root = least_node, node, root) AS node", "least_node AS root"
+    ).distinct()
 
 
 def _is_settled(edges: DataFrame) -> bool:

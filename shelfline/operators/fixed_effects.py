@@ -1,9 +1,9 @@
 """Least squares for ``value = item effect + cell effect``, with many items and few cells.
 
 Centring each item's values removes the item effects and leaves one equation per cell. Spark applies
-the matrix of those equations to vectors in a pass over the items, so nothing of the size of the data
-is ever gathered. A small system is read off in one pass and solved directly; a larger one takes one
-pass per step of conjugate gradients.
+the matrix of those equations to vectors in a pass over the items, so nothing of the size of the
+data is ever gathered. A small system is read off in one pass and solved directly; a larger one
+takes one pass per step of conjugate gradients.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ RELATIVE_RESIDUAL = 1e-9
 
 
 def _multiply(items: DataFrame, cells: list[str], vectors: np.ndarray) -> np.ndarray:
-    """Per vector and cell: the sum, over the cell's items, of its entry less the item's mean entry."""
+    """Per vector and cell: its entry less each item's mean entry, summed over the cell's items."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(vectors.shape)
@@ -40,7 +40,9 @@ def _multiply(items: DataFrame, cells: list[str], vectors: np.ndarray) -> np.nda
         places = np.flatnonzero(sums)
         yield pa.record_batch({"place": places, "total": sums.flat[places]})
 
-    parts = items.selectExpr("observed.cell AS cells").mapInArrow(partial_sums, "place LONG, total DOUBLE")
+    parts = items.selectExpr("observed.cell AS cells").mapInArrow(
+        partial_sums, "place LONG, total DOUBLE"
+    )
     totals = summarize(parts, ["place"], total="sum(total)").toArrow()
     product = np.zeros(vectors.shape)
     product.flat[totals["place"].to_numpy()] = totals["total"].to_numpy()
@@ -52,8 +54,10 @@ def _solve_directly(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.solve(matrix + np.equal.outer(group, group), target)
 
 
-def _solve_iteratively(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """Started from zero, the steps never leave the vectors whose mean is 0 in every linked group."""
+def _solve_iteratively(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+) -> np.ndarray:
+    """Started from zero, every step keeps a mean of 0 in each group of linked cells."""
     solution, residual, direction = np.zeros_like(target), target, target
     good_enough = (RELATIVE_RESIDUAL * max(np.linalg.norm(target), 1)) ** 2
     while (error := residual @ residual) > good_enough:
@@ -64,24 +68,33 @@ def _solve_iteratively(multiply: Callable[[np.ndarray], np.ndarray], target: np.
     return solution
 
 
-def cell_effects(observations: DataFrame, direct_limit: int = MAX_CELLS_SOLVED_DIRECTLY) -> DataFrame:
+def cell_effects(
+    observations: DataFrame, direct_limit: int = MAX_CELLS_SOLVED_DIRECTLY
+) -> DataFrame:
     """``cell``, ``observations`` and ``effect`` for rows of ``item``, text ``cell`` and ``value``.
 
-    An item has at most one row per cell. Within each group of cells that are linked by shared items,
-    the effects have a mean of 0.
+    An item has at most one row per cell. Within each group of cells that are linked by shared
+    items, the effects have a mean of 0.
     """
     items = checkpoint(
-        summarize(observations, ["item"], observed="collect_list(struct(cell, value))", mean="avg(value)")
+        summarize(
+            observations, ["item"], observed="collect_list(struct(cell, value))", mean="avg(value)"
+        )
     )
     per_cell = summarize(
-        items.selectExpr("mean", "inline(observed)"), ["cell"], size="count(*)", excess="sum(value - mean)"
+        items.selectExpr("mean", "inline(observed)"),
+        ["cell"],
+        size="count(*)",
+        excess="sum(value - mean)",
     )
     rows = sorted(collect_bounded(per_cell, MAX_CELLS, "cells"))
     cells, target = [row.cell for row in rows], np.array([row.excess for row in rows])
     if 0 < len(cells) <= direct_limit:
         effects = _solve_directly(_multiply(items, cells, np.identity(len(cells))), target)
     else:
-        effects = _solve_iteratively(lambda vector: _multiply(items, cells, vector[None])[0], target)
+        effects = _solve_iteratively(
+            lambda vector: _multiply(items, cells, vector[None])[0], target
+        )
     result = {
         "cell": pa.array(cells, pa.string()),
         "observations": pa.array([row.size for row in rows], pa.int64()),

@@ -15,7 +15,9 @@ UPPER_MIDDLE = "n div 2 + 1"
 BANDS_PER_LOG_UNIT = 1_000
 
 
-def values_at_places(counts: DataFrame, keys: Sequence[str], value: str, **places: str) -> DataFrame:
+def values_at_places(
+    counts: DataFrame, keys: Sequence[str], value: str, **places: str
+) -> DataFrame:
     """Per group its size ``n`` and, under each name of ``places``, the value at that sorted place.
 
     ``counts`` says in ``count`` how often each positive ``value`` occurs; a place is an SQL

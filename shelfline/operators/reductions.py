@@ -1,9 +1,9 @@
 """From raw cards to closing prices, offers and listings, on which all analyses build.
 
-Parsing names is most of the catalogue's cost, and a name comes back on every crawl. So the cards are
-first reduced by their name as written, which also shrinks a hot name inside the tasks that read it,
-and each spelling is then parsed once. The results have at most one row per shop and day for any code
-or key, and that bounds every later window and list.
+Parsing names is most of the catalogue's cost, and a name comes back on every crawl. So the cards
+are first reduced by their name as written, which also shrinks a hot name inside the tasks that read
+it, and each spelling is then parsed once. The results have at most one row per shop and day for any
+code or key, and that bounds every later window and list.
 """
 
 from __future__ import annotations

@@ -22,7 +22,9 @@ def with_preceding(
     sliced = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice", "true AS _own"))
     backwards = ", ".join(f"{column} DESC" for column in (*keys, *order_by))
     lent = (
-        sliced.selectExpr("*", f"row_number() OVER (PARTITION BY _slice ORDER BY {backwards}) AS _n")
+        sliced.selectExpr(
+            "*", f"row_number() OVER (PARTITION BY _slice ORDER BY {backwards}) AS _n"
+        )
         .where(f"_n <= {count}")
         .selectExpr(*rows.columns, f"explode(sequence(_slice + 1, _slice + {count}))", "false")
     )

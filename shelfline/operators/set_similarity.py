@@ -23,11 +23,13 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their ``words`` ordered by how many sets of their block have them."""
     uses = sets.selectExpr("set_id", "block", "explode(words) AS word")
     counted = salted_join(uses, uses.groupBy("block", "word").count(), ["block", "word"], "set_id")
-    return summarize(counted, ["set_id", "block"], words="sort_array(collect_list(struct(count, word))).word")
+    return summarize(
+        counted, ["set_id", "block"], words="sort_array(collect_list(struct(count, word))).word"
+    )
 
 
 def _prefixes(sets: DataFrame, side: str, shared: Fraction) -> DataFrame:
-    """Each set under as many of its first words as it takes to meet any that has ``shared`` of them."""
+    """Each set under enough of its first words to meet any that has a ``shared`` part of all."""
     return sets.selectExpr(
         "block",
         f"set_id AS set_{side}",
@@ -38,18 +40,21 @@ def _prefixes(sets: DataFrame, side: str, shared: Fraction) -> DataFrame:
     )
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, sets_per_slice: int = SETS_PER_SLICE) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: Fraction, sets_per_slice: int = SETS_PER_SLICE
+) -> DataFrame:
     """``set_a``, ``set_b`` and ``similarity`` of each two sets of a block that reach the threshold.
 
-    ``sets`` is stored and has a unique ``set_id``, a ``block`` and distinct ``words``. Each pair comes
-    once: it is kept only under its rarest common word.
+    ``sets`` is stored and has a unique ``set_id``, a ``block`` and distinct ``words``. Each pair
+    comes once: it is kept only under its rarest common word.
     """
     ordered = checkpoint(_rarest_first(sets))
     smaller = _prefixes(ordered, "a", 2 * threshold / (1 + threshold))
     larger = _prefixes(ordered, "b", threshold)
 
     def suffices(overlap: str) -> str:
-        return f"{overlap} * {threshold.denominator} >= (size_a + size_b - {overlap}) * {threshold.numerator}"
+        union = f"(size_a + size_b - {overlap})"
+        return f"{overlap} * {threshold.denominator} >= {union} * {threshold.numerator}"
 
     return (
         salted_join(smaller, larger, ["block", "word"], "set_a", sets_per_slice)
@@ -57,5 +62,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, sets_per_slice: int = SET
         .where(suffices("least(size_a - skipped_a, size_b - skipped_b)"))
         .selectExpr("*", "array_intersect(words_a, words_b) AS common")
         .where(f"{suffices('size(common)')} AND get(common, 0) = word")
-        .selectExpr("set_a", "set_b", "size(common) / (size_a + size_b - size(common)) AS similarity")
+        .selectExpr(
+            "set_a", "set_b", "size(common) / (size_a + size_b - size(common)) AS similarity"
+        )
     )

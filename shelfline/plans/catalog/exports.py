@@ -33,7 +33,7 @@ def _export(
     shops: Sequence[str],
     byte_order_mark: bool = True,
 ) -> DataFrame:
-    """Write the exports, rejects and report of described ``cards``, and return the exported rows."""
+    """Write the exports, rejects and report of described ``cards``; return the exported rows."""
     spark = cards.sparkSession
     columns = dict.fromkeys([*_CARD_PLACE, *order_by, "error", *CATALOG_COLUMNS])
     stored = materialize(cards.selectExpr(*columns))
@@ -65,8 +65,9 @@ def multi_shop_export(
 ) -> DataFrame:
     """Export the products of the shops that each run requested as one price list per crawl date.
 
-    Rows follow the order of the requests, and a shop requested twice appears twice. Unknown keys are
-    skipped and listed in the table ``unknown_sources``. ``sources`` replaces every run's own list.
+    Rows follow the order of the requests, and a shop requested twice appears twice. Unknown keys
+    are skipped and listed in the table ``unknown_sources``. ``sources`` replaces every run's own
+    list.
     """
     output_dir = output_dir or new_folder(spark, "multi_shop_export")
     rules = CatalogRules.read(spark, data_dir)
@@ -81,7 +82,9 @@ def multi_shop_export(
 
     unknown = requests.where("NOT known").drop("known")
     warn_about("unknown source", replace_table(unknown, f"{output_dir}/unknown_sources"))
-    cards = cut_cards(pages, read_layouts(spark, data_dir)).join(requests.where("known"), ["run_id", "shop"])
+    cards = cut_cards(pages, read_layouts(spark, data_dir)).join(
+        requests.where("known"), ["run_id", "shop"]
+    )
     order = ("run_id", "request_no", "page_no", "ordinal")
     products = _export(rules.describe(cards), output_dir, ALL_SHOPS, [*order, "page_id"], keys)
     return products.selectExpr(*order, *CATALOG_COLUMNS)
@@ -89,12 +92,18 @@ def multi_shop_export(
 
 def _shop_cards(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
     pages = read_for_parsing(spark, data_dir, "landed_pages").where(F.col("shop") == shop)
-    return CatalogRules.read(spark, data_dir).describe(cut_cards(pages, read_layouts(spark, data_dir)))
+    return CatalogRules.read(spark, data_dir).describe(
+        cut_cards(pages, read_layouts(spark, data_dir))
+    )
 
 
 def shop_records(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
     """The catalogue records on one shop's landed pages, with their places; nothing is written."""
-    return _shop_cards(spark, data_dir, shop).where("error IS NULL").select(*_CARD_PLACE, *CATALOG_COLUMNS)
+    return (
+        _shop_cards(spark, data_dir, shop)
+        .where("error IS NULL")
+        .select(*_CARD_PLACE, *CATALOG_COLUMNS)
+    )
 
 
 def shop_export(
@@ -116,26 +125,36 @@ def shop_export(
     return products.selectExpr("page_id", "page_no", "ordinal", *CATALOG_COLUMNS)
 
 
-def promo_block_shop_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def promo_block_shop_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export tamzi, whose struck price and percentage sit together in a promotion block."""
     return shop_export(spark, data_dir, output_dir, shop="tamzi")
 
 
-def paged_shop_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def paged_shop_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export orvux, whose listing spans numbered pages and whose discounts are never computed."""
     return shop_export(spark, data_dir, output_dir, shop="orvux")
 
 
-def fallback_price_shop_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fallback_price_shop_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export pelko, which has two price layouts and prints conditions beside its promotions."""
     return shop_export(spark, data_dir, output_dir, shop="pelko")
 
 
-def link_card_shop_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def link_card_shop_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export hunvi, whose cards are the product links themselves."""
     return shop_export(spark, data_dir, output_dir, shop="hunvi")
 
 
-def unit_label_shop_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unit_label_shop_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export celdo, which prints the selling unit on its cards."""
     return shop_export(spark, data_dir, output_dir, shop="celdo")

@@ -13,11 +13,13 @@ from shelfline.sources.old_exports import split_records
 from shelfline.sources.tables import read_for_parsing, read_table
 
 
-def old_export_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def old_export_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read earlier CSV exports of any layout into the catalogue's columns, deriving nothing.
 
-    Good records go to the table ``imported_records``, partitioned by day, and are returned. Bad ones
-    go to ``rejected_records`` with their file, number, reason and text.
+    Good records go to the table ``imported_records``, partitioned by day, and are returned. Bad
+    ones go to ``rejected_records`` with their file, number, reason and text.
     """
     output_dir = output_dir or new_folder(spark, "old_export_import")
     records = materialize(split_records(read_for_parsing(spark, data_dir, "old_exports")))

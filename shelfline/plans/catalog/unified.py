@@ -16,7 +16,7 @@ _CRAWL_ORDER = ("run_id", "shop_rank", "page_no", "ordinal", "card_id")
 
 
 def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 16 columns of every good card of a registered shop; nothing is written or deduplicated."""
+    """The 16 columns of every good card of a registered shop; nothing is written."""
     return accepted_cards(spark, data_dir).select(*CATALOG_COLUMNS)
 
 
@@ -30,13 +30,17 @@ def unified_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     return replace_table(records, f"{output_dir}/catalog", ["crawl_date", "source"])
 
 
-def daily_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the catalogue as dated CSV, for all shops together and for each, and read it back.
 
     Both families are written to ``exports`` in one pass, in crawl order. The result is what the
     files hold, with each record's ``export_name``.
     """
     exports = f"{output_dir or new_folder(spark, 'daily_csv_export')}/exports"
-    rows = materialize(accepted_cards(spark, data_dir).select(*CATALOG_COLUMNS, "shop", *_CRAWL_ORDER))
+    rows = materialize(
+        accepted_cards(spark, data_dir).select(*CATALOG_COLUMNS, "shop", *_CRAWL_ORDER)
+    )
     write_dated_exports(rows, exports, F.explode(F.array(F.lit(ALL_SHOPS), "shop")), _CRAWL_ORDER)
     return read_dated_exports(spark, exports)

@@ -25,7 +25,9 @@ def price_baskets(offers: DataFrame) -> DataFrame:
             price="avg(best_price)",
         )
     )
-    keys = summarize(weekly, ["week_start", "product_key"], offers="collect_list(struct(shop, price))")
+    keys = summarize(
+        weekly, ["week_start", "product_key"], offers="collect_list(struct(shop, price))"
+    )
     # One row per calendar week, whatever the number of offers.
     active = F.broadcast(summarize(weekly, ["week_start"], shops="size(collect_set(shop))"))
     basket = keys.join(active, "week_start").where("size(offers) = shops")
@@ -34,7 +36,9 @@ def price_baskets(offers: DataFrame) -> DataFrame:
         ["week_start", "shop"],
         products="count(*)",
         cost="sum(price)",
-    ).selectExpr("*", "100 * (cost / min(cost) OVER (PARTITION BY week_start) - 1) AS extra_percent")
+    ).selectExpr(
+        "*", "100 * (cost / min(cost) OVER (PARTITION BY week_start) - 1) AS extra_percent"
+    )
 
 
 def basket_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,26 +13,33 @@ MAX_LAG_DAYS = 3
 
 
 def count_following(offers: DataFrame) -> DataFrame:
-    """For each two shops with price moves, how many of one's moves follow the other's, and how soon.
+    """For each two shops with price moves, how many of one's follow the other's, and how soon.
 
     A move follows a shop that moved the same key the same way one to three days earlier. Each move
     looks back at no more than three moves per shop, so moves are never paired with each other.
     """
-    change = "best_price - lag(best_price) OVER (PARTITION BY product_key, shop ORDER BY crawl_date)"
+    change = (
+        "best_price - lag(best_price) OVER (PARTITION BY product_key, shop ORDER BY crawl_date)"
+    )
     shortly_before = (
         "OVER (PARTITION BY product_key, direction ORDER BY day"
         f" RANGE BETWEEN {MAX_LAG_DAYS} PRECEDING AND 1 PRECEDING)"
     )
     latest_of_each_rival = (
-        "filter(recent, m -> m.shop != shop AND NOT exists(recent, n -> n.shop = m.shop AND n.day > m.day))"
+        "filter(recent, m -> m.shop != shop"
+        " AND NOT exists(recent, n -> n.shop = m.shop AND n.day > m.day))"
     )
     # Every move also lists itself, so that a shop's pair with itself counts all its moves.
     leads = (
         offers.repartition("product_key")
-        .selectExpr("product_key", "shop", "unix_date(crawl_date) AS day", f"sign({change}) AS direction")
+        .selectExpr(
+            "product_key", "shop", "unix_date(crawl_date) AS day", f"sign({change}) AS direction"
+        )
         .where("direction != 0")
         .selectExpr("shop", "day", f"collect_list(struct(shop, day)) {shortly_before} AS recent")
-        .selectExpr("*", f"explode(array_append({latest_of_each_rival}, struct(shop, day))) AS move")
+        .selectExpr(
+            "*", f"explode(array_append({latest_of_each_rival}, struct(shop, day))) AS move"
+        )
         .selectExpr("move.shop AS leader", "shop AS follower", "day - move.day AS lag_days")
     )
     pairs = checkpoint(
@@ -43,7 +50,9 @@ def count_following(offers: DataFrame) -> DataFrame:
         movers.withColumn("all_movers", movers.selectExpr("collect_list(follower)").scalar())
         .withColumn("leader", F.expr("explode(array_remove(all_movers, follower))"))
         .join(pairs, ["leader", "follower"], "left")
-        .selectExpr("leader", "follower", "moves", "coalesce(followed, 0) AS followed", "mean_lag_days")
+        .selectExpr(
+            "leader", "follower", "moves", "coalesce(followed, 0) AS followed", "mean_lag_days"
+        )
     )
 
 

@@ -12,7 +12,8 @@ from shelfline.plans.comparison.offers import shop_offers
 def price_levels(offers: DataFrame) -> DataFrame:
     """Per shop and day, the factor that best explains its prices beside one base price per key.
 
-    The factors of shop-days that share keys, directly or through others, have a geometric mean of 1.
+    The factors of shop-days that share keys, directly or through others, have a geometric mean of
+    1.
     """
     observations = offers.where(f"best_price < {MISREAD_PRICE}").selectExpr(
         "product_key AS item", "concat(crawl_date, ' ', shop) AS cell", "ln(best_price) AS value"

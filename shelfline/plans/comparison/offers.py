@@ -1,7 +1,8 @@
 """The same product key side by side in all shops.
 
-Everything here reads offers, of which a key has at most one per shop and day. Lists and pairs within
-a key and day are therefore bounded by the shop registry, however many cards show the product.
+Everything here reads offers, of which a key has at most one per shop and day. Lists and pairs
+within a key and day are therefore bounded by the shop registry, however many cards show the
+product.
 """
 
 from __future__ import annotations
@@ -94,7 +95,9 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_shop_pairs(gaps: DataFrame) -> DataFrame:
     """Per week and two shops, how often each was cheaper, and the exact median price ratio."""
     duel = ["week_start", "shop_a", "shop_b"]
-    outcomes = gaps.selectExpr(WEEK_START, "shop_a", "shop_b", "price_a / price_b AS ratio", "sign(gap) AS side")
+    outcomes = gaps.selectExpr(
+        WEEK_START, "shop_a", "shop_b", "price_a / price_b AS ratio", "sign(gap) AS side"
+    )
     counts = checkpoint(outcomes.groupBy(*duel, "ratio", "side").count())
     scores = summarize(
         counts,
@@ -105,7 +108,9 @@ def score_shop_pairs(gaps: DataFrame) -> DataFrame:
         ties="sum(if(side = 0, count, 0))",
     )
     middles = values_at_places(counts, duel, "ratio", low=LOWER_MIDDLE, high=UPPER_MIDDLE)
-    return scores.join(middles, duel).selectExpr(*scores.columns, "(low + high) / 2 AS median_ratio")
+    return scores.join(middles, duel).selectExpr(
+        *scores.columns, "(low + high) / 2 AS median_ratio"
+    )
 
 
 def shop_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +120,17 @@ def shop_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_sheet(offers: DataFrame, shops: list[str]) -> DataFrame:
     """Per key, a column with each shop's most recent price, and the span of those prices' dates."""
-    prices = [F.max(F.when(F.col("shop") == shop, F.col("best_price"))).alias(shop) for shop in shops]
+    prices = [
+        F.max(F.when(F.col("shop") == shop, F.col("best_price"))).alias(shop) for shop in shops
+    ]
     return (
         current_offers(offers)
         .groupBy("product_key")
-        .agg(F.min("crawl_date").alias("oldest_date"), F.max("crawl_date").alias("newest_date"), *prices)
+        .agg(
+            F.min("crawl_date").alias("oldest_date"),
+            F.max("crawl_date").alias("newest_date"),
+            *prices,
+        )
     )
 
 
@@ -140,7 +151,9 @@ def missing_products(offers: DataFrame) -> DataFrame:
         )
     )
     active = summarize(
-        weekly.selectExpr("week_start", "explode(sellers) AS shop"), ["week_start"], active="collect_set(shop)"
+        weekly.selectExpr("week_start", "explode(sellers) AS shop"),
+        ["week_start"],
+        active="collect_set(shop)",
     )
     # One row per calendar week, whatever the number of offers.
     return (

@@ -16,7 +16,7 @@ TIERS = 4
 
 
 def assign_tiers(offers: DataFrame, tiers: int = TIERS) -> DataFrame:
-    """Each key's median price per litre, its tier from 1 (cheapest) up, and that tier's typical price.
+    """Each key's median price per litre, its tier from 1 (cheapest) up, and the tier's price.
 
     A key has at most one offer per shop and day, which bounds the list behind its median.
     """

@@ -48,10 +48,12 @@ def best_litre_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_packs(offers: DataFrame) -> DataFrame:
-    """Each multipack against the single item of its brand and capacity in the same shop that day."""
+    """Each multipack against the shop's single item of that brand, capacity and day."""
     pack_sizes = "OVER (PARTITION BY shop, crawl_date, brand, capacity)"
     return (
-        offers.selectExpr("*", f"max(if(packing = '1', best_price, NULL)) {pack_sizes} AS single_price")
+        offers.selectExpr(
+            "*", f"max(if(packing = '1', best_price, NULL)) {pack_sizes} AS single_price"
+        )
         .where("packing != '1' AND single_price IS NOT NULL")
         .selectExpr(
             "product_key",

@@ -20,10 +20,12 @@ MIN_RECENT_DELIVERIES = 3
 
 
 def hits_per_page(pages: DataFrame, layouts: Layouts) -> DataFrame:
-    """Each distinct page's number of good ``cards``, and under each field's name how many have it."""
+    """Each distinct page's count of good ``cards``, and per field how many of them have it."""
     return (
         pages.withColumn("all_cards", card_array(layouts))
-        .selectExpr("page_id", "shop", "crawl_date", "filter(all_cards, c -> c.error IS NULL) AS good")
+        .selectExpr(
+            "page_id", "shop", "crawl_date", "filter(all_cards, c -> c.error IS NULL) AS good"
+        )
         .selectExpr(
             "* EXCEPT (good)",
             "array_size(good) AS cards",
@@ -51,7 +53,9 @@ def field_hit_rates(pages: DataFrame, layouts: Layouts, selectors: DataFrame) ->
             "found / cards AS hit_rate",
             f"sum(found) {all_days} / sum(cards) {all_days} AS usual_rate",
         )
-        .selectExpr("*", f"cards >= {MIN_CARDS_FOR_VERDICT} AND hit_rate < usual_rate / 2 AS broken")
+        .selectExpr(
+            "*", f"cards >= {MIN_CARDS_FOR_VERDICT} AND hit_rate < usual_rate / 2 AS broken"
+        )
     )
 
 
@@ -74,7 +78,9 @@ def audit_pages(cards: DataFrame) -> DataFrame:
         "nullif(href, '') AS href",
         "stack(2, bigint(page_no), true, page_no + 1L, false) AS (page, own)",
     )
-    links = summarize(votes, ["run_id", "shop", "page", "href"], here="any(own)", earlier="any(NOT own)")
+    links = summarize(
+        votes, ["run_id", "shop", "page", "href"], here="any(own)", earlier="any(NOT own)"
+    )
     pages = summarize(
         links,
         ["run_id", "shop", "page"],
@@ -92,7 +98,7 @@ def audit_pages(cards: DataFrame) -> DataFrame:
 
 
 def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each crawl for missing pages and for a 'next' button that showed the same page again."""
+    """Check each crawl for missing pages and for pages that merely repeat the one before."""
     return audit_pages(read_table(spark, data_dir, "raw_cards"))
 
 

@@ -20,8 +20,8 @@ def rejected_cards(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Validate all incoming cards and quarantine the bad ones with their reason.
 
     Writes the table ``rejected_cards``, raw fields included, and reports accepted and rejected
-    counts that add up to the distinct cards read. A card that is cut off has no fields, so pages are
-    read for their cards' outlines only.
+    counts that add up to the distinct cards read. A card that is cut off has no fields, so pages
+    are read for their cards' outlines only.
     """
     output_dir = output_dir or new_folder(spark, "rejected_cards")
     shops = read_lookup(spark, data_dir, "shops")
@@ -37,7 +37,9 @@ def rejected_cards(spark: SparkSession, data_dir: str, output_dir: str | None =
     bad = cards.where("reason IS NOT NULL").distinct()
     counts = cards.select(*_CARD_KEY, "reason").distinct().groupBy("reason").count()
     rejects, by_reason = together(
-        spark, lambda: replace_table(bad, f"{output_dir}/rejected_cards"), lambda: dict(counts.collect())
+        spark,
+        lambda: replace_table(bad, f"{output_dir}/rejected_cards"),
+        lambda: dict(counts.collect()),
     )
     accepted = by_reason.pop(None, 0)
     rejected = sum(by_reason.values())

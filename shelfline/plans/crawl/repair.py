@@ -1,8 +1,8 @@
 """Learning new selectors after a redesign, and recovering the values it cost.
 
-A redesign moves a field but rarely changes it: a product's price today is mostly the one it had when
-it was last seen. So every simple selector is tried on the cards that lost a field, and the one that
-keeps finding the products' earlier values is the field's new home.
+A redesign moves a field but rarely changes it: a product's price today is mostly the one it had
+when it was last seen. So every simple selector is tried on the cards that lost a field, and the one
+that keeps finding the products' earlier values is the field's new home.
 
 Whatever is broadcast here has at most one row per configured shop, field and calendar day.
 """
@@ -44,7 +44,9 @@ def _marks(element: Element) -> list[str]:
     tag = element.tag
     classes, properties = (tag.attributes.get(name, "").split() for name in ("class", "itemprop"))
     marks = [f"{tag.name}.{name}" for name in classes if _PLAIN_NAME.fullmatch(name)]
-    return marks + [f"{tag.name}[itemprop*='{name}']" for name in properties if _PLAIN_NAME.fullmatch(name)]
+    return marks + [
+        f"{tag.name}[itemprop*='{name}']" for name in properties if _PLAIN_NAME.fullmatch(name)
+    ]
 
 
 def _selectors_for(element: Element) -> Iterator[str]:
@@ -72,7 +74,9 @@ def _try_selectors(layout: Layout, page: Page, card: Element) -> dict:
 def _damaged_pages(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """The pages of suspect days on which a field is found less than half as often as usual."""
     hits = checkpoint(hits_per_page(pages, layouts)).where("cards > 0")
-    per_page = hits.unpivot(["page_id", "shop", "crawl_date", "cards"], CARD_FIELDS, "field_name", "found")
+    per_page = hits.unpivot(
+        ["page_id", "shop", "crawl_date", "cards"], CARD_FIELDS, "field_name", "found"
+    )
     usual = summarize(per_page, _FIELD, usual_rate="sum(found) / sum(cards)")
     sparse = per_page.join(F.broadcast(usual), _FIELD).where(
         f"usual_rate >= {MIN_USUAL_RATE} AND found < cards * usual_rate / 2"
@@ -97,7 +101,9 @@ def _lost_values(pages: DataFrame, layouts: Layouts, damaged: DataFrame) -> Data
     cards = cut_cards(_affected(pages, damaged, "shop"), layouts).where("error IS NULL")
     fields = (
         cards.selectExpr("*", "href AS link", "name AS title")
-        .unpivot(["shop", "crawl_date", *_CARD, "link", "title"], CARD_FIELDS, "field_name", "value")
+        .unpivot(
+            ["shop", "crawl_date", *_CARD, "link", "title"], CARD_FIELDS, "field_name", "value"
+        )
         .selectExpr("* EXCEPT (link, title)", "if(field_name = 'href', title, link) AS product")
     )
     values = checkpoint(_affected(fields, damaged, *_FIELD).distinct())
@@ -126,7 +132,9 @@ def recover_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
         .selectExpr("page_id", "place + 1 AS ordinal", "inline(card.trials)")
         .distinct()
         .join(_lost_values(pages, layouts, damaged), _CARD)
-        .selectExpr("* EXCEPT (text, link)", "if(field_name = 'href', link, text) AS recovered_value")
+        .selectExpr(
+            "* EXCEPT (text, link)", "if(field_name = 'href', link, text) AS recovered_value"
+        )
         .where("recovered_value != ''")
     )
     trusted = summarize(
@@ -151,7 +159,9 @@ def selector_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or new_folder(spark, "selector_repair")
     pages = read_for_parsing(spark, data_dir, "landed_pages")
-    recovered = replace_table(recover_fields(pages, read_layouts(spark, data_dir)), f"{output_dir}/recovered_values")
+    recovered = replace_table(
+        recover_fields(pages, read_layouts(spark, data_dir)), f"{output_dir}/recovered_values"
+    )
     learned = summarize(
         recovered,
         [*_FIELD, "learned_selector", "confirmations", "agreement"],
@@ -159,6 +169,8 @@ def selector_repair(spark: SparkSession, data_dir: str, output_dir: str | None =
         last_date="max(crawl_date)",
         recovered_values="count(*)",
     )
-    old = read_lookup(spark, data_dir, "shop_selectors").selectExpr(*_FIELD, "selector AS old_selector")
+    old = read_lookup(spark, data_dir, "shop_selectors").selectExpr(
+        *_FIELD, "selector AS old_selector"
+    )
     replace_table(learned.join(old, _FIELD), f"{output_dir}/learned_selectors")
     return recovered

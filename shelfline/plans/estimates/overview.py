@@ -64,13 +64,16 @@ def price_bands(cards: DataFrame, rules: CatalogRules) -> DataFrame:
     """Per brand and pack size, the priced cards and percentiles of their current price.
 
     Cards with equal texts are counted first and parsed once. The percentiles come from those counts
-    rather than from Spark's sketch, which would turn a price of 17 digits into one that no card has.
+    rather than from Spark's sketch, which would turn a price of 17 digits into one that no card
+    has.
     """
     texts = cards.where("error IS NULL").groupBy(*SPELLING, *PRICE_FIELDS)
     priced = where_computed(with_prices(rules.identify(texts.count())), PRICED)
     counts = summarize(priced, ["brand", "packing", "price_after_promotion"], count="sum(count)")
     places = {f"p{percent}": f"(n * {percent} + 99) div 100" for percent in PRICE_PERCENTILES}
-    bands = values_at_places(checkpoint(counts), ["brand", "packing"], "price_after_promotion", **places)
+    bands = values_at_places(
+        checkpoint(counts), ["brand", "packing"], "price_after_promotion", **places
+    )
     return bands.withColumnRenamed("n", "cards")
 
 
@@ -80,8 +83,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prominent_names(cards: DataFrame, shops: DataFrame) -> DataFrame:
-    """The names with at least one percent of their shop's cards. Each spelling is normalized once."""
-    spellings = cards.where("error IS NULL").join(shops, "shop", "semi").groupBy("shop", "name").count()
+    """The normalized names with at least one percent of their shop's named cards."""
+    spellings = (
+        cards.where("error IS NULL").join(shops, "shop", "semi").groupBy("shop", "name").count()
+    )
     named = where_computed(with_name_facts(spellings), NAMED)
     names = checkpoint(summarize(named, ["shop", "normalized_name"], cards="sum(count)"))
     # One row per registered shop.
@@ -94,5 +99,7 @@ def prominent_names(cards: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def approx_shelf_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the product names that take up the most card slots in each shop, such as sponsored ones."""
-    return prominent_names(read_table(spark, data_dir, "raw_cards"), read_lookup(spark, data_dir, "shops"))
+    """Find the names that take up the most card slots in each shop, such as sponsored ones."""
+    return prominent_names(
+        read_table(spark, data_dir, "raw_cards"), read_lookup(spark, data_dir, "shops")
+    )

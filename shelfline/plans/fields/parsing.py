@@ -49,7 +49,7 @@ def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each card's selling unit from its label, its name or its price, as its shop prescribes."""
+    """Find each card's selling unit from its label, name or price, as its shop prescribes."""
     return _shop_cards(spark, data_dir).select("card_id", "shop", "name_unit", "unit")
 
 
@@ -60,8 +60,12 @@ def stated_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def computed_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each card its promotion, and say whether it was stated or computed from the prices."""
-    origin = "CASE WHEN stated != '' THEN 'stated' WHEN promotion != '' THEN 'computed' ELSE 'none' END"
-    return _shop_cards(spark, data_dir).selectExpr("card_id", "shop", "promotion", f"{origin} AS origin")
+    origin = (
+        "CASE WHEN stated != '' THEN 'stated' WHEN promotion != '' THEN 'computed' ELSE 'none' END"
+    )
+    return _shop_cards(spark, data_dir).selectExpr(
+        "card_id", "shop", "promotion", f"{origin} AS origin"
+    )
 
 
 def card_notes(spark: SparkSession, data_dir: str) -> DataFrame:

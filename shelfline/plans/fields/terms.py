@@ -16,11 +16,22 @@ _PERCENT_OFF = "(?:bớt|giảm)(?: thêm| ngay)? ([0-9]{1,3}(?:[.,][0-9]++)?) ?
 # Each kind of term with its Vietnamese wording and what the pattern's groups hold. Where two
 # patterns start at the same place, the earlier one counts.
 TERM_PATTERNS = {
-    "multi_buy_discount": (f"mua (?:từ )?{_COUNT}(?: \\p{{L}}++)?? {_PERCENT_OFF}", "min_quantity", "percent_off"),
+    "multi_buy_discount": (
+        f"mua (?:từ )?{_COUNT}(?: \\p{{L}}++)?? {_PERCENT_OFF}", "min_quantity", "percent_off"
+    ),
     "buy_get_free": (f"mua {_COUNT} tặng {_COUNT}(?! \\p{{L}})", "min_quantity", "free_quantity"),
-    "gift": (f"(?:mua {_COUNT} )?tặng (?:kèm )?{_COUNT} (\\p{{L}}[\\p{{L}} ]*+)", "min_quantity", "gift_quantity", "detail"),
-    "order_discount": (f"đơn (?:hàng )?từ ([0-9][0-9.,]*+) ?[đ₫] {_PERCENT_OFF}", "min_spend", "percent_off"),
-    "member_rate": (f"((?:thẻ|thành viên)(?: \\p{{L}}++){{0,2}}?) {_PERCENT_OFF}", "detail", "percent_off"),
+    "gift": (
+        f"(?:mua {_COUNT} )?tặng (?:kèm )?{_COUNT} (\\p{{L}}[\\p{{L}} ]*+)",
+        "min_quantity",
+        "gift_quantity",
+        "detail",
+    ),
+    "order_discount": (
+        f"đơn (?:hàng )?từ ([0-9][0-9.,]*+) ?[đ₫] {_PERCENT_OFF}", "min_spend", "percent_off"
+    ),
+    "member_rate": (
+        f"((?:thẻ|thành viên)(?: \\p{{L}}++){{0,2}}?) {_PERCENT_OFF}", "detail", "percent_off"
+    ),
     "voucher": ('(?:nhập|dùng) mã:? ["“]?([a-z0-9]++)["”]?', "detail"),
     "purchase_limit": (f"tối đa {_COUNT} (\\p{{L}}[\\p{{L}}/]*+)", "max_quantity", "detail"),
     "combo": (f"combo {_COUNT}(?:[\\\\/+][0-9]++)?(?: <([^>\\n]*+)>)?", "min_quantity", "detail"),
@@ -30,7 +41,10 @@ _ANY_CASE = "(?iu)"
 
 
 def _kind(clause: Column) -> Column:
-    kinds = [F.when(clause.rlike(rf"{_ANY_CASE}\A{pattern}"), kind) for kind, (pattern, *_) in TERM_PATTERNS.items()]
+    kinds = [
+        F.when(clause.rlike(rf"{_ANY_CASE}\A{pattern}"), kind)
+        for kind, (pattern, *_) in TERM_PATTERNS.items()
+    ]
     return F.coalesce(*kinds, F.lit("other"))
 
 
@@ -48,8 +62,9 @@ def _part(name: str) -> Column:
 def read_terms(cards: DataFrame) -> DataFrame:
     """One row per term in each card's ``note``; a note without a known term is one of kind 'other'.
 
-    ``effective_price`` is what an item costs a buyer who just meets the term: terms are alternatives
-    and do not add up. It is null where the card has no price or the term's worth is not stated.
+    ``effective_price`` is what an item costs a buyer who just meets the term: terms are
+    alternatives and do not add up. It is null where the card has no price or the term's worth is
+    not stated.
     """
     any_term = _ANY_CASE + "|".join(pattern for pattern, *_ in TERM_PATTERNS.values())
     one_space = F.regexp_replace("note", r"[\p{IsWhite_Space}&&[^\n]]+", " ")
@@ -58,13 +73,20 @@ def read_terms(cards: DataFrame) -> DataFrame:
         where_computed(cards, "note != ''")
         .selectExpr("card_id", "shop", "note", "nullif(price_after_promotion, 0) AS shelf_price")
         .distinct()
-        .select("*", F.posexplode_outer(F.regexp_extract_all(one_space, F.lit(any_term), 0)).alias("place", "clause"))
+        .select(
+            "*",
+            F.posexplode_outer(F.regexp_extract_all(one_space, F.lit(any_term), 0)).alias(
+                "place", "clause"
+            ),
+        )
         .withColumn("kind", _kind(F.col("clause")))
         .withColumns(
             {
                 **{name: _part(name).cast("long") for name in quantities},
                 "min_spend": F.nullif(amount(_part("min_spend")), F.lit(0)),
-                "percent_off": F.replace(_part("percent_off"), F.lit(","), F.lit(".")).cast("double"),
+                "percent_off": F.replace(_part("percent_off"), F.lit(","), F.lit(".")).cast(
+                    "double"
+                ),
                 "detail": _part("detail"),
             }
         )
@@ -83,7 +105,8 @@ def read_terms(cards: DataFrame) -> DataFrame:
             """
             CASE
                 WHEN percent_off <= 100 THEN shelf_price * (100 - percent_off) / 100
-                WHEN free_quantity > 0 THEN 1D * shelf_price * min_quantity / (min_quantity + free_quantity)
+                WHEN free_quantity > 0
+                    THEN 1D * shelf_price * min_quantity / (min_quantity + free_quantity)
                 WHEN kind IN ('gift', 'purchase_limit', 'delivery') THEN shelf_price
             END AS effective_price
             """,
@@ -92,6 +115,8 @@ def read_terms(cards: DataFrame) -> DataFrame:
 
 
 def offer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn conditions such as multi-buys, gifts, vouchers and member rates into terms and prices."""
-    cards = read_for_parsing(spark, data_dir, "raw_cards").where("error IS NULL AND note_text != ''")
+    """Turn notes on multi-buys, gifts, vouchers and member rates into terms and prices."""
+    cards = read_for_parsing(spark, data_dir, "raw_cards").where(
+        "error IS NULL AND note_text != ''"
+    )
     return read_terms(with_shop_rules(cards, read_lookup(spark, data_dir, "shops")))

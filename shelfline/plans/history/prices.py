@@ -45,10 +45,12 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_calendar(closes: DataFrame) -> DataFrame:
-    """Every day from a listing's first to its last, with the last seen price and trailing figures."""
+    """Every day from a listing's first to its last, with its shelf price and trailing figures."""
     trailing = f"OVER (PARTITION BY code ORDER BY price_date ROWS {TRAILING_DAYS - 1} PRECEDING)"
     return (
-        closes.selectExpr("*", f"datediff(lead(crawl_date) OVER ({LISTING_DAYS}), crawl_date) AS days")
+        closes.selectExpr(
+            "*", f"datediff(lead(crawl_date) OVER ({LISTING_DAYS}), crawl_date) AS days"
+        )
         .selectExpr("*", "explode(sequence(0, coalesce(days, 1) - 1)) AS age_days")
         .selectExpr(
             "code",
@@ -56,7 +58,9 @@ def fill_calendar(closes: DataFrame) -> DataFrame:
             "price_after_promotion AS shelf_price",
             "age_days",
         )
-        .selectExpr("*", f"min(shelf_price) {trailing} AS low_7d", f"avg(shelf_price) {trailing} AS mean_7d")
+        .selectExpr(
+            "*", f"min(shelf_price) {trailing} AS low_7d", f"avg(shelf_price) {trailing} AS mean_7d"
+        )
     )
 
 
@@ -75,7 +79,9 @@ def find_shrunk_packs(closes: DataFrame) -> DataFrame:
     )
     page_days = "OVER (PARTITION BY shop, url ORDER BY crawl_date)"
     return (
-        last_per_key(sized, ["shop", "url", "crawl_date"], ["card_id"], ["new_ml", "price_after_promotion"])
+        last_per_key(
+            sized, ["shop", "url", "crawl_date"], ["card_id"], ["new_ml", "price_after_promotion"]
+        )
         .selectExpr(
             "shop",
             "url",

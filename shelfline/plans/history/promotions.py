@@ -9,7 +9,8 @@ from shelfline.operators.aggregates import TOTAL_LABEL, summarize
 from shelfline.operators.catalog import DISCOUNTED, DISCOUNT_PERCENT
 from shelfline.operators.reductions import LISTING_DAYS, read_closing_prices
 
-# A struck price is held against the two weeks before, if the listing was seen on three of their days.
+# A struck price is held against the two weeks before, if the listing was seen on three of their
+# days.
 LOOKBACK_DAYS = 14
 MIN_DAYS_BEFORE = 3
 
@@ -92,5 +93,5 @@ def promotion_pressure(closes: DataFrame) -> DataFrame:
 
 
 def brand_shop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize range and promotion pressure by shop and brand, with subtotals and a grand total."""
+    """Summarize range and promotion pressure by shop and brand, with all totals."""
     return promotion_pressure(read_closing_prices(spark, data_dir, "shop", "brand", *_PRICES))

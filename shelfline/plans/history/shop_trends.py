@@ -19,15 +19,19 @@ _SHOP_DAYS = "OVER (PARTITION BY shop ORDER BY crawl_date)"
 
 
 def _by_shop_day(closes: DataFrame, **carried_over: str) -> DataFrame:
-    """Per shop and day: ``listed``, ``added``, and aggregates of the listings that the shop also had
-    on its previous crawl day. Those may use ``old_price`` and are 0 if there are none.
+    """Per shop and day: ``listed``, ``added``, and the aggregates ``carried_over``.
+
+    Those cover the listings that the shop also had on its previous crawl day. They may use
+    ``old_price``, and are 0 if there are no such listings.
     """
     compared = closes.selectExpr(
         "*",
         f"lag(crawl_date) {_SHOP_LISTING_DAYS} AS last_seen",
         f"lag(price_after_promotion) {_SHOP_LISTING_DAYS} AS old_price",
     )
-    by_last_seen = summarize(compared, ["shop", "crawl_date", "last_seen"], codes="count(*)", **carried_over)
+    by_last_seen = summarize(
+        compared, ["shop", "crawl_date", "last_seen"], codes="count(*)", **carried_over
+    )
     on_previous_day = f"newest.last_seen = lag(crawl_date) {_SHOP_DAYS}"
     return summarize(
         by_last_seen,
@@ -37,7 +41,10 @@ def _by_shop_day(closes: DataFrame, **carried_over: str) -> DataFrame:
         newest=f"max(struct(last_seen, {', '.join(carried_over)}))",
     ).selectExpr(
         "* EXCEPT (newest)",
-        *[f"if({on_previous_day}, coalesce(newest.{name}, 0), 0) AS {name}" for name in carried_over],
+        *[
+            f"if({on_previous_day}, coalesce(newest.{name}, 0), 0) AS {name}"
+            for name in carried_over
+        ],
     )
 
 
@@ -75,5 +82,5 @@ def chain_index(closes: DataFrame) -> DataFrame:
 
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each shop's price trend with a daily chained index that changes of range cannot move."""
+    """Track each shop's prices with a daily chained index that changes of range cannot move."""
     return chain_index(read_closing_prices(spark, data_dir, "shop", "price_after_promotion"))

@@ -25,7 +25,9 @@ def exported_prices(records: DataFrame, rules: CatalogRules) -> DataFrame:
     return last_per_key(named, _DAY, ["file_id", "record_no"], _VALUES)
 
 
-def history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def history_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give old exported records today's product codes and merge them into the daily price history.
 
     The table ``price_history`` has one partition per ``origin``. The crawled days are stored first;

@@ -1,4 +1,4 @@
-"""The stored daily catalogue, in which the latest crawl of a shelf and day replaces earlier ones."""
+"""The stored daily catalogue, in which a shelf's latest crawl of a day replaces earlier ones."""
 
 from __future__ import annotations
 
@@ -50,7 +50,9 @@ class DailyCatalog(BatchLoad):
         )
 
     def finished(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in child_names(self._spark, self._ledger))
+        return sorted(
+            int(name.removesuffix(".json")) for name in child_names(self._spark, self._ledger)
+        )
 
     def catch_up(self, cards: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
         staged = self._staged.finished()
@@ -82,7 +84,9 @@ class DailyCatalog(BatchLoad):
         arriving = checkpoint(deliveries.join(labels, "shop").join(self._runs, "run_id"))
         stored = self._table.read_partitions_of(arriving, "source")
         winners = materialize(_latest_runs(arriving.union(stored.select(arriving.columns))))
-        kept = stored.join(winners, _DELIVERY, "semi").join(good.select("card_id").distinct(), "card_id", "anti")
+        kept = stored.join(winners, _DELIVERY, "semi").join(
+            good.select("card_id").distinct(), "card_id", "anti"
+        )
         added = good.distinct().join(winners, _DELIVERY)
         return kept.union(self._rules.describe(added).selectExpr(*kept.columns))
 
@@ -95,7 +99,10 @@ class DailyCatalog(BatchLoad):
 
 
 def resumable_catalog_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Load newly landed cards into the daily catalogue, where a same-day rerun replaces a crawl.
 

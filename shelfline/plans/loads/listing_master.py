@@ -46,7 +46,9 @@ def merge_listings(
     """
     uncounted = cards.select("card_id", *SPELLING).distinct().join(counted, "card_id", "anti")
     dated = cards.selectExpr("*", "crawl_date AS first_seen", "crawl_date AS last_seen")
-    spellings = _merged(dated, SPELLING, [name for name in CARD_FIELDS if name not in SPELLING]).join(
+    spellings = _merged(
+        dated, SPELLING, [name for name in CARD_FIELDS if name not in SPELLING]
+    ).join(
         summarize(uncounted, SPELLING, sightings="count(*)"), list(SPELLING), "left"
     )
     arriving = where_computed(rules.describe(spellings), NAMED).selectExpr(*stored.columns)
@@ -81,7 +83,10 @@ class ListingMaster(BatchLoad):
 
 
 def listing_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Upsert newly landed cards into the master table, where a late card never hides a newer one.
 

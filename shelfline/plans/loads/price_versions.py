@@ -42,7 +42,8 @@ def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFra
         "days_seen",
         F.when(earlier, 0).otherwise(-F.col("days_seen")).alias("recounted"),
     )
-    # Of a code's known days since then, those outside the later versions were in the last earlier one.
+    # Of a code's known days since then, those outside the later versions were in the last earlier
+    # one.
     in_order = "OVER (PARTITION BY code ORDER BY day)"
     last_earlier = f"day = max(if(day < DATE '{since}', day, NULL)) OVER (PARTITION BY code)"
     observations = (
@@ -51,13 +52,16 @@ def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFra
             "code",
             "day",
             "prices",
-            f"days_seen - if({last_earlier}, sum(recounted) OVER (PARTITION BY code), 0) AS days_seen",
+            f"days_seen - if({last_earlier}, sum(recounted) OVER (PARTITION BY code), 0)"
+            " AS days_seen",
         )
         .where("prices IS NOT NULL")
         .selectExpr("*", f"NOT prices <=> lag(prices) {in_order} AS opens")
         .selectExpr("*", "prices.*", f"max(if(opens, day, NULL)) {in_order} AS valid_from")
     )
-    return summarize(observations, ["code", "valid_from", *_PRICES], days_seen="sum(days_seen)").selectExpr(
+    return summarize(
+        observations, ["code", "valid_from", *_PRICES], days_seen="sum(days_seen)"
+    ).selectExpr(
         "code",
         "valid_from",
         "lead(valid_from) OVER (PARTITION BY code ORDER BY valid_from) AS valid_to",
@@ -67,7 +71,7 @@ def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFra
 
 
 class PriceVersions(BatchLoad):
-    """The table ``price_versions``, restated by each batch, and the ``closing_prices`` behind it."""
+    """The table ``price_versions``, restated by each batch, and its ``closing_prices``."""
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
         self._rules = rules
@@ -93,19 +97,25 @@ class PriceVersions(BatchLoad):
             .where(F.col("crawl_date") >= F.lit(since))
             .withColumn("known", F.col("batch") < batch)
         )
-        self._versions.write(batch, merge_versions(self._versions.read(before=batch), closes, since))
+        self._versions.write(
+            batch, merge_versions(self._versions.read(before=batch), closes, since)
+        )
 
     def read(self) -> DataFrame:
         return self._versions.read()
 
 
 def price_history_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge newly landed cards into the validity intervals of each listing's prices.
 
-    ``valid_to`` is exclusive, and null for the current version. Late cards may split or join earlier
-    versions. Started again on the same ``output_dir``, it goes on after the last finished batch.
+    ``valid_to`` is exclusive, and null for the current version. Late cards may split or join
+    earlier versions. Started again on the same ``output_dir``, it goes on after the last finished
+    batch.
     """
     output_dir = output_dir or new_folder(spark, "price_history_merge")
     cards, rules = read_cards_and_rules(spark, data_dir)

@@ -32,12 +32,20 @@ def trace_lineages(closes: DataFrame) -> DataFrame:
     )
     roots = connected_components(ties.select("code", "page")).withColumnRenamed("node", "code")
     codes = checkpoint(
-        summarize(ties, ["code"], **_SPAN).join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
+        summarize(ties, ["code"], **_SPAN)
+        .join(roots, "code", "left")
+        .withColumn("root", F.coalesce("root", "code"))
     )
     lineages = summarize(
-        codes, ["root"], lineage_id="min(struct(first_seen, code)).code", code_count="count(*)", **_SPAN
+        codes,
+        ["root"],
+        lineage_id="min(struct(first_seen, code)).code",
+        code_count="count(*)",
+        **_SPAN,
+    )
+    return salted_join(codes.select("code", "root"), lineages, ["root"], spread_by="code").drop(
+        "root"
     )
-    return salted_join(codes.select("code", "root"), lineages, ["root"], spread_by="code").drop("root")
 
 
 def listing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The most similarly named listing in another shop, by character trigrams.
 
 This is an LSH forest (Bawa et al., WWW 2005). Each tree sorts all listings by a sequence of
-min-hashes of their trigrams; the more alike two names are, the longer a start their sequences share.
-In each tree, the listing of another shop that shares the longest start is the nearest such one above
-or below. Fixed buckets would fill with the wording that all names share and cost the square of their
-size; sorting splits them as deep as it takes and keeps the work linear.
+min-hashes of their trigrams; the more alike two names are, the longer a start their sequences
+share. In each tree, the listing of another shop that shares the longest start is the nearest such
+one above or below. Fixed buckets would fill with the wording that all names share and cost the
+square of their size; sorting splits them as deep as it takes and keeps the work linear.
 """
 
 from __future__ import annotations
@@ -50,14 +50,17 @@ def _trigram_sets(names: pa.Array) -> pa.ListArray:
 
 def _similarities(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The Jaccard similarity of each two trigram sets that stand at the same place."""
-    tagged = [side.value_parent_indices().to_numpy() << 24 | side.flatten().to_numpy() for side in (left, right)]
+    tagged = [
+        side.value_parent_indices().to_numpy() << 24 | side.flatten().to_numpy()
+        for side in (left, right)
+    ]
     merged = np.sort(np.concatenate(tagged))
     shared = np.bincount(merged[1:][np.diff(merged) == 0] >> 24, minlength=len(left))
     return shared / (left.value_lengths().to_numpy() + right.value_lengths().to_numpy() - shared)
 
 
 def _tree_keys(trees: int) -> Column:
-    """Per tree, the sort key of ``normalized_name``: the tree's number, then a byte per min-hash."""
+    """Per tree, the sort key of a name: the tree's number, then a byte per min-hash."""
 
     def keys_of(names: pa.Array) -> pa.Array:
         sets = _trigram_sets(names)
@@ -79,13 +82,19 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         shop = batch["shop"].dictionary_encode().indices.to_numpy()
         bounds = np.flatnonzero(np.diff(shop, prepend=-1, append=-1))
         own = np.arange(len(shop))
-        above, below = np.repeat(bounds[:-1] - 1, np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
+        above, below = np.repeat(bounds[:-1] - 1, np.diff(bounds)), np.repeat(
+            bounds[1:], np.diff(bounds)
+        )
         # Direct neighbours find each other, so only the upper one of them looks.
         looks_up, looks_down = (above >= 0) & (above < own - 1), below < len(shop)
-        upper, lower = np.append(above[looks_up], own[looks_down]), np.append(own[looks_up], below[looks_down])
+        upper, lower = np.append(above[looks_up], own[looks_down]), np.append(
+            own[looks_up], below[looks_down]
+        )
         sets = _trigram_sets(batch["normalized_name"])
         similarity = _similarities(sets.take(upper), sets.take(lower))
-        pairs = {"a": batch["code"].take(upper), "b": batch["code"].take(lower), "similarity": similarity}
+        pairs = {
+            "a": batch["code"].take(upper), "b": batch["code"].take(lower), "similarity": similarity
+        }
         yield pa.record_batch(pairs).filter(similarity >= MIN_SIMILARITY)
 
 
@@ -100,7 +109,9 @@ def nearest_listings(listings: DataFrame) -> DataFrame:
         .mapInArrow(_compare_neighbours, "a STRING, b STRING, similarity DOUBLE")
         .selectExpr("stack(2, a, b, b, a) AS (code, match_code)", "similarity")
     )
-    return last_per_key(both_ways, ["code"], ["similarity", "match_code"], ["match_code", "similarity"])
+    return last_per_key(
+        both_ways, ["code"], ["similarity", "match_code"], ["match_code", "similarity"]
+    )
 
 
 def approx_nearest_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ _LISTING_COLUMNS = ("shop", "normalized_name", "capacity", "packing")
 
 
 def _with_word_sets(listings: DataFrame) -> DataFrame:
-    """``code`` and ``shop`` with size ``block``, ``words`` and their ``set_id``, null if one is lacking."""
+    """Each listing's size ``block``, its ``words`` and, if it has both, their ``set_id``."""
     described = listings.withColumns(
         {
             "block": F.concat(millilitres(F.col("capacity")), F.lit("x"), "packing"),
@@ -37,9 +37,13 @@ def _with_word_sets(listings: DataFrame) -> DataFrame:
 
 
 def _linked_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs of groups from different shops; a group is one shop's listings of one set."""
+    """The similar pairs of groups from two shops; a group is one shop's listings of one set."""
     sets = checkpoint(
-        summarize(members.where("set_id IS NOT NULL"), ["set_id", "block", "words"], shops="collect_set(shop)")
+        summarize(
+            members.where("set_id IS NOT NULL"),
+            ["set_id", "block", "words"],
+            shops="collect_set(shop)",
+        )
         .selectExpr("struct(set_id AS id, sort_array(shops) AS shops) AS set_id", "block", "words")
     )
     with_themselves = sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
@@ -47,7 +51,13 @@ def _linked_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
         similar_sets(sets, threshold)
         .unionByName(with_themselves)
         .selectExpr("*", "explode(set_a.shops) AS shop_a")
-        .selectExpr("set_a.id AS set_a", "set_b.id AS set_b", "shop_a", "explode(set_b.shops) AS shop_b", "similarity")
+        .selectExpr(
+            "set_a.id AS set_a",
+            "set_b.id AS set_b",
+            "shop_a",
+            "explode(set_b.shops) AS shop_b",
+            "similarity",
+        )
         .where("shop_a < shop_b OR (shop_a > shop_b AND set_a != set_b)")
     )
 
@@ -57,8 +67,12 @@ def pair_listings(listings: DataFrame, threshold: Fraction = MIN_SIMILARITY) ->
     members = _with_word_sets(listings)
     pairs = _linked_groups(members, threshold)
     for side in "ab":
-        codes = members.selectExpr(f"code AS code_{side}", f"set_id AS set_{side}", f"shop AS shop_{side}")
-        pairs = salted_join(codes, pairs, [f"set_{side}", f"shop_{side}"], f"code_{side}", SETS_PER_SLICE)
+        codes = members.selectExpr(
+            f"code AS code_{side}", f"set_id AS set_{side}", f"shop AS shop_{side}"
+        )
+        pairs = salted_join(
+            codes, pairs, [f"set_{side}", f"shop_{side}"], f"code_{side}", SETS_PER_SLICE
+        )
     return pairs.selectExpr(
         "least(code_a, code_b) AS code_a",
         "greatest(code_a, code_b) AS code_b",
@@ -74,7 +88,7 @@ def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_listings(listings: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """Each listing's cluster: all that a chain of :func:`pair_listings` links it to, named by the least."""
+    """Each listing's cluster: all that chains of similar pairs link it to, named by the least."""
     members = _with_word_sets(listings)
     links = _linked_groups(members, threshold).selectExpr("set_a || shop_a", "set_b || shop_b")
     roots = connected_components(links)

@@ -1,4 +1,4 @@
-"""Maintaining the brand dictionary: which rules work, which are missing, and what new ones change."""
+"""The brand dictionary: which rules work, which are missing, and what new ones change."""
 
 from __future__ import annotations
 
@@ -102,13 +102,16 @@ def code_map(rekeyed: DataFrame) -> DataFrame:
 
 
 def brand_rule_rekey(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grown_on: date = DICTIONARY_GROWN_ON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grown_on: date = DICTIONARY_GROWN_ON,
 ) -> DataFrame:
     """Re-key the stored catalogue after the dictionary has grown, and map old codes to new ones.
 
-    ``catalog_before_rekey`` is the catalogue under the rules added before ``grown_on``. It is updated
-    into ``catalog`` rather than in place, so that a failure loses nothing. The table ``code_map``,
-    which is returned, lets price histories follow their listings.
+    ``catalog_before_rekey`` is the catalogue under the rules added before ``grown_on``. It is
+    updated into ``catalog`` rather than in place, so that a failure loses nothing. The table
+    ``code_map``, which is returned, lets price histories follow their listings.
     """
     output_dir = output_dir or new_folder(spark, "brand_rule_rekey")
     all_rules = read_table(spark, data_dir, "brand_rules")

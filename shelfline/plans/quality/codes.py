@@ -22,12 +22,12 @@ def find_collisions(catalog: DataFrame) -> DataFrame:
 
 
 def code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find product codes that stand for conflicting cards in one run; nothing keeps codes unique."""
+    """Find product codes that stand for conflicting cards in one run; nothing prevents that."""
     return find_collisions(accepted_cards(spark, data_dir))
 
 
 def find_mixed_keys(closes: DataFrame) -> DataFrame:
-    """The keys under which some shop lists several codes on one day, and how far their prices spread."""
+    """The keys under which a shop lists several codes on one day, and the spread of prices."""
     shelves = summarize(
         closes.where(COMPARABLE),
         ["product_key", "shop", "crawl_date"],
@@ -45,6 +45,6 @@ def find_mixed_keys(closes: DataFrame) -> DataFrame:
 
 
 def key_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the product keys that lump several variants together, which makes comparing them unsafe."""
+    """Show the product keys that lump variants together, which makes comparing them unsafe."""
     columns = ("shop", "brand", "capacity", "product_key", "price_after_promotion")
     return find_mixed_keys(read_closing_prices(spark, data_dir, *columns))

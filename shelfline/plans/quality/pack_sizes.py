@@ -20,9 +20,13 @@ def audit_forced_packings(listings: DataFrame) -> DataFrame:
     ``compared`` counts those whose shop also lists a true single of the brand and capacity, and
     ``priced_as_packs`` those of them that cost over one and a half times the cheapest such single.
     """
-    comparable = checkpoint(listings.where(f"{COMPARABLE} AND price_after_promotion < {MISREAD_PRICE}"))
+    comparable = checkpoint(
+        listings.where(f"{COMPARABLE} AND price_after_promotion < {MISREAD_PRICE}")
+    )
     single = f"packing = '1' AND NOT ({PACKING_FORCED})"
-    singles = summarize(comparable, _PRODUCT, single_price=f"min(if({single}, price_after_promotion, NULL))")
+    singles = summarize(
+        comparable, _PRODUCT, single_price=f"min(if({single}, price_after_promotion, NULL))"
+    )
     return summarize(
         salted_join(comparable.where(PACKING_FORCED), singles, _PRODUCT, spread_by="code"),
         ["packing_raw"],
@@ -35,6 +39,6 @@ def audit_forced_packings(listings: DataFrame) -> DataFrame:
 
 
 def forced_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the pack sizes that the catalogue resets to 1, which makes packs pass for dear singles."""
+    """Show the pack sizes that the catalogue resets to 1, so that packs pass for dear singles."""
     columns = ("normalized_name", "packing_raw", "packing", "price_after_promotion")
     return audit_forced_packings(read_current_listings(spark, data_dir, *_PRODUCT, *columns))

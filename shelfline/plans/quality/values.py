@@ -73,8 +73,12 @@ def find_outliers(cards: DataFrame, rules: CatalogRules) -> DataFrame:
         END AS direction
     """
     verdicts = (
-        salted_join(counts, medians.where(f"n >= {MIN_PEERS}"), ["product_key"], ", ".join(sighting))
-        .selectExpr("written_name", "shop", "product_key", price, "median_price", "n AS peers", direction)
+        salted_join(
+            counts, medians.where(f"n >= {MIN_PEERS}"), ["product_key"], ", ".join(sighting)
+        )
+        .selectExpr(
+            "written_name", "shop", "product_key", price, "median_price", "n AS peers", direction
+        )
         .where("direction IS NOT NULL")
     )
     flagged = priced.join(materialize(verdicts), sighting)
@@ -104,8 +108,12 @@ def find_badge_mismatches(cards: DataFrame) -> DataFrame:
     badged = where_computed(cards, f"stated != '' AND {PRICED}")
     return (
         where_computed(badged, ~F.coalesce(agrees, F.lit(False)))
-        .withColumns({"stated_percent": number.cast("double"), "actual_percent": F.expr(DISCOUNT_PERCENT)})
-        .select("card_id", "shop", "price", "price_after_promotion", "stated_percent", "actual_percent")
+        .withColumns(
+            {"stated_percent": number.cast("double"), "actual_percent": F.expr(DISCOUNT_PERCENT)}
+        )
+        .select(
+            "card_id", "shop", "price", "price_after_promotion", "stated_percent", "actual_percent"
+        )
         .distinct()
     )
 

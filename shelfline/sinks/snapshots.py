@@ -43,10 +43,14 @@ class SnapshotTable:
         return read_folders(self.spark, self.path, self.schema, [slot] if slot else [])
 
     def _states(self) -> dict[str, list[int]]:
-        states = {slot: read_json(self.spark, f"{self.path}/{slot}/_batches.json") for slot in _SLOTS}
+        states = {
+            slot: read_json(self.spark, f"{self.path}/{slot}/_batches.json") for slot in _SLOTS
+        }
         return {slot: batches for slot, batches in states.items() if batches}
 
 
-def _newest(states: dict[str, list[int]], before: int | None = None) -> tuple[str | None, list[int]]:
+def _newest(
+    states: dict[str, list[int]], before: int | None = None
+) -> tuple[str | None, list[int]]:
     early_enough = [state for state in states.items() if before is None or state[1][-1] < before]
     return max(early_enough, key=lambda state: state[1][-1], default=(None, []))

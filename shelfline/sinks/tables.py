@@ -57,13 +57,15 @@ class DatedTable:
     inner_partitions: Sequence[str] = ()
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and no others; extra columns are left out."""
+        """Replace the partitions that ``rows`` has rows for, and no others."""
         partitions = ["crawl_date", *self.inner_partitions]
         _write_partitioned(rows.selectExpr(*self._columns), self.path, partitions, "dynamic")
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return read_folders(self.spark, self.path, self.schema, self._date_folders()).selectExpr(*self._columns)
+        return read_folders(self.spark, self.path, self.schema, self._date_folders()).selectExpr(
+            *self._columns
+        )
 
     def read_partitions_of(self, rows: DataFrame, *inner: str) -> DataFrame:
         """The stored rows whose date, and whose ``inner`` partition values, occur in ``rows``.
@@ -76,10 +78,14 @@ class DatedTable:
         touched = rows.select("crawl_date", *inner).distinct()
         partitions = collect_bounded(touched, MAX_PARTITIONS_PER_BATCH, "partitions in a batch")
         dates = {f"crawl_date={partition.crawl_date}" for partition in partitions}
-        stored = read_folders(self.spark, self.path, self.schema, sorted(dates.intersection(folders)))
+        stored = read_folders(
+            self.spark, self.path, self.schema, sorted(dates.intersection(folders))
+        )
         if not inner or not partitions:
             return stored
-        wanted = self.spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in partitions]))
+        wanted = self.spark.createDataFrame(
+            pa.Table.from_pylist([row.asDict() for row in partitions])
+        )
         return stored.join(F.broadcast(wanted), touched.columns, "semi")
 
     @cached_property
@@ -87,12 +93,14 @@ class DatedTable:
         return StructType.fromDDL(self.schema).names
 
     def _date_folders(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if name.startswith("crawl_date=")]
+        return [
+            name for name in child_names(self.spark, self.path) if name.startswith("crawl_date=")
+        ]
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table to which each batch adds a folder ``batch=N``; a batch that runs again replaces it."""
+    """A table to which each batch adds a folder ``batch=N``, replaced if the batch runs again."""
 
     spark: SparkSession
     path: str

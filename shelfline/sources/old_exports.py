@@ -48,7 +48,9 @@ def split_records(files: DataFrame) -> DataFrame:
     return (
         files.select("file_id", "file_name", lines.alias("lines"))
         .withColumn("header", header)
-        .selectExpr("* EXCEPT (lines)", "posexplode(slice(lines, 2, size(lines))) AS (place, record)")
+        .selectExpr(
+            "* EXCEPT (lines)", "posexplode(slice(lines, 2, size(lines))) AS (place, record)"
+        )
         .withColumn("raw_fields", _raw_fields(F.col("record")))
         .withColumn("fields", F.transform("raw_fields", _unquoted))
         .selectExpr(

@@ -111,7 +111,7 @@ def card_array(layouts: Layouts, fields: Sequence[str] = CARD_FIELDS) -> Column:
 
 
 def cut_cards(pages: DataFrame, layouts: Layouts, fields: Sequence[str] = CARD_FIELDS) -> DataFrame:
-    """One row per card: the page's columns except ``html``, ``ordinal``, ``fields`` and ``error``."""
+    """One row per card: its page's columns but the HTML, ``ordinal``, ``fields`` and ``error``."""
     return (
         pages.where(F.col("shop").isin(*layouts) & F.col("html").isNotNull())
         .select("*", F.posexplode(card_array(layouts, fields)).alias("place", "card"))

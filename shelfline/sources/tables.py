@@ -38,8 +38,8 @@ def read_for_parsing(
     """A table whose rows are costly to process, on all cores.
 
     Crawled text compresses so well that a day's delivery may be a single split. Only a table that
-    would leave most cores idle is shuffled, by ``spread_by`` or else by its id. A larger one is read
-    as it lies.
+    would leave most cores idle is shuffled, by ``spread_by`` or else by its id. A larger one is
+    read as it lies.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism

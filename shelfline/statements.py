@@ -17,8 +17,12 @@ def _texts() -> dict[str, str]:
 
 
 def _needed(name: str) -> list[str]:
-    """The statements that ``name`` builds on, each after those it needs itself, and last ``name``."""
-    sources = [source for source in re.findall(r"(?:FROM|JOIN) (\w+)", _texts()[name]) if source in _texts()]
+    """``name`` and all that it builds on, each after the statements it needs itself."""
+    sources = [
+        source
+        for source in re.findall(r"(?:FROM|JOIN) (\w+)", _texts()[name])
+        if source in _texts()
+    ]
     return list(dict.fromkeys([each for source in sources for each in _needed(source)] + [name]))
 
 
@@ -29,5 +33,7 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over views that are named like the input tables."""
-    definitions = ",\n".join(f"{each} AS MATERIALIZED (\n{_texts()[each]})" for each in _needed(name))
+    definitions = ",\n".join(
+        f"{each} AS MATERIALIZED (\n{_texts()[each]})" for each in _needed(name)
+    )
     return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -1,8 +1,8 @@
 """Filling the catalogue from streams of cards and of pages.
 
 A row may be delivered again at any later time, so no watermark could end the wait for its copies.
-Instead of ever-growing stream state, the tables themselves say what has been seen. Copies share their
-crawl date, so a batch reads only the ids stored under its own dates.
+Instead of ever-growing stream state, the tables themselves say what has been seen. Copies share
+their crawl date, so a batch reads only the ids stored under its own dates.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shelfline.streaming.job import StreamJob
 
 
 class Ingest(StreamJob):
-    """Cards into the table ``catalog``; failed ones and those of unknown shops into ``rejected_cards``.
+    """Cards into ``catalog``; failed ones and those of unknown shops into ``rejected_cards``.
 
     ``key`` names what is delivered as a whole, and so is stored once.
     """
@@ -47,7 +47,9 @@ class Ingest(StreamJob):
         def unseen(table: DatedTable, condition: str) -> DataFrame:
             wanted = cards.where(condition)
             stored = table.read_partitions_of(wanted).where(f"batch < {batch}").select(self.key)
-            return wanted.distinct().join(stored, self.key, "anti").withColumn("batch", F.lit(batch))
+            return (
+                wanted.distinct().join(stored, self.key, "anti").withColumn("batch", F.lit(batch))
+            )
 
         def accept() -> None:
             described = self._rules.describe(unseen(self._catalog, "reason IS NULL"))
@@ -91,11 +93,15 @@ class PageIngest(Ingest):
         super().store(checkpoint(cut_cards(rows, self._layouts)), batch)
 
 
-def stream_card_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream raw cards into the catalogue: drop redeliveries, quarantine bad cards, mark late ones."""
+def stream_card_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream cards into the catalogue: drop redeliveries, quarantine bad ones, mark late ones."""
     return CardIngest(spark, data_dir, output_dir).replay()
 
 
-def stream_page_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_page_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn pages into catalogue rows as they land, exactly once across restarts."""
     return PageIngest(spark, data_dir, output_dir).replay()

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their sources, their saved progress, and replaying stored tables."""
+"""What all streaming jobs share: sources, saved progress, and replaying stored tables."""
 
 from __future__ import annotations
 
@@ -54,8 +54,10 @@ class StreamJob(ABC):
         """A table of the job that each batch restates."""
         return SnapshotTable(self.spark, f"{self.output_dir}/{name}", schema)
 
-    def start(self, landing_dir: str, every: str | None = None, **source_options: str) -> StreamingQuery:
-        """Go on from the saved progress: at intervals like '1 minute', or until all files are read."""
+    def start(
+        self, landing_dir: str, every: str | None = None, **source_options: str
+    ) -> StreamingQuery:
+        """Go on from saved progress, at intervals like '1 minute' or until all files are read."""
         streams = [
             self.spark.readStream.schema(TABLE_SCHEMAS[table])
             .options(recursiveFileLookup=True, maxFileAge="36500d", **source_options)
@@ -79,15 +81,22 @@ class StreamJob(ABC):
         Their rows are copied, unchanged and batch by batch, to ``landing`` in the output folder,
         where a live feed can take over afterwards. Returns :meth:`result`.
         """
-        landing = {name: self.batch_table(f"landing/{name}", TABLE_SCHEMAS[name]) for name in self.tables}
-        times = [_with_arrival(read_table(self.spark, self.data_dir, name)).select("landed_at") for name in landing]
+        landing = {
+            name: self.batch_table(f"landing/{name}", TABLE_SCHEMAS[name]) for name in self.tables
+        }
+        times = [
+            _with_arrival(read_table(self.spark, self.data_dir, name)).select("landed_at")
+            for name in landing
+        ]
         finished = landing[self.tables[-1]].finished()
         if finished:
             self._catch_up()
         for batch in pending_batches(reduce(DataFrame.union, times), finished, batches):
             for name, folder in landing.items():
                 table = read_for_parsing(self.spark, self.data_dir, name)
-                folder.write(batch.number, batch.rows_of(_with_arrival(table)).selectExpr(*table.columns))
+                folder.write(
+                    batch.number, batch.rows_of(_with_arrival(table)).selectExpr(*table.columns)
+                )
             self._catch_up()
         return self.result()
 
@@ -97,4 +106,8 @@ class StreamJob(ABC):
 
 def _with_arrival(table: DataFrame) -> DataFrame:
     """A run is known from the moment it starts."""
-    return table if "landed_at" in table.columns else table.withColumn("landed_at", F.col("started_at"))
+    return (
+        table
+        if "landed_at" in table.columns
+        else table.withColumn("landed_at", F.col("started_at"))
+    )

@@ -51,7 +51,11 @@ class HourlyCounts(StreamJob):
             timely.withWatermark("event_time", f"{MAX_DELAY_HOURS + FILE_DISORDER_HOURS} hours")
             .dropDuplicates(["card_id", "event_time"])
             .groupBy("shop", "hour_start", F.window("event_time", "1 hour"))
-            .agg(F.count("*").alias("cards"), F.count_if("failed").alias("failed"), F.count_if("no_price").alias("no_price"))
+            .agg(
+                F.count("*").alias("cards"),
+                F.count_if("failed").alias("failed"),
+                F.count_if("no_price").alias("no_price"),
+            )
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -84,10 +88,13 @@ class MissingShops(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._keys = shop_keys(read_table(spark, data_dir, "shops"))
-        self._deliveries = self.batch_table("deliveries", "run_id BIGINT, shop STRING, landed_at TIMESTAMP")
+        self._deliveries = self.batch_table(
+            "deliveries", "run_id BIGINT, shop STRING, landed_at TIMESTAMP"
+        )
         self._awaited = self.snapshot_table(
             "awaited_shops",
-            "run_id BIGINT, shop STRING, category_id BIGINT, started_at TIMESTAMP, deadline TIMESTAMP",
+            "run_id BIGINT, shop STRING, category_id BIGINT, started_at TIMESTAMP, "
+            "deadline TIMESTAMP",
         )
 
     def transform(self, runs: DataFrame, cards: DataFrame, pages: DataFrame) -> DataFrame:
@@ -102,29 +109,39 @@ class MissingShops(StreamJob):
         periods = rows.where("landed_at IS NOT NULL").selectExpr(
             "*", f"floor(unix_seconds(landed_at) / {DEADLINE_SECONDS}) AS period"
         )
-        ends = summarize(periods, ["run_id", "shop", "period"], ends="array(min(landed_at), max(landed_at))")
-        self._deliveries.write(batch, ends.selectExpr("run_id", "shop", "explode(ends) AS landed_at"))
+        ends = summarize(
+            periods, ["run_id", "shop", "period"], ends="array(min(landed_at), max(landed_at))"
+        )
+        self._deliveries.write(
+            batch, ends.selectExpr("run_id", "shop", "explode(ends) AS landed_at")
+        )
 
         expected = rows.where("landed_at IS NULL").selectExpr(
             "* EXCEPT (landed_at)", f"started_at + INTERVAL {DEADLINE_SECONDS} SECONDS AS deadline"
         )
         # Only new runs are held against earlier deliveries, whose older files are skipped unread.
         earlier = self._deliveries.read(range(batch))
-        earlier = earlier.where(earlier.landed_at >= expected.selectExpr("min(started_at)").scalar())
+        earlier = earlier.where(
+            earlier.landed_at >= expected.selectExpr("min(started_at)").scalar()
+        )
         awaited = _unmet(expected, earlier).unionByName(self._awaited.read(before=batch))
         self._awaited.write(batch, _unmet(awaited, self._deliveries.read([batch])).distinct())
 
     def result(self, as_of: datetime | None = None) -> DataFrame:
-        """The shops whose deadline had passed at ``as_of``; by default all deadlines count as passed."""
+        """The shops whose deadline had passed at ``as_of``; by default, all awaited shops."""
         awaited = self._awaited.read().drop("started_at")
         return awaited.where(F.col("deadline") < F.lit(as_of)) if as_of else awaited
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch crawl health live: cards, failures and missing prices per shop and hour."""
     return HourlyCounts(spark, data_dir, output_dir).replay()
 
 
-def stream_missing_shops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_missing_shops(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report the requested shops that deliver nothing within an hour of their run's start."""
     return MissingShops(spark, data_dir, output_dir).replay()

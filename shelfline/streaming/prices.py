@@ -27,7 +27,8 @@ class CheapestOffers(StreamJob):
         self._rules = CatalogRules.read(spark, data_dir)
         self._board = self.snapshot_table(
             "board",
-            "product_key STRING, shop STRING, best_price BIGINT, crawl_date DATE, shop_count BIGINT, "
+            "product_key STRING, shop STRING, best_price BIGINT, crawl_date DATE, "
+            "shop_count BIGINT, "
             "offers ARRAY<STRUCT<best_price: BIGINT, shop: STRING, crawl_date: DATE>>",
         )
 
@@ -55,7 +56,10 @@ def find_drops(sightings: DataFrame) -> DataFrame:
     return (
         with_preceding(sightings, ["code"], SIGHTING_ORDER, "new_price", count=1)
         .selectExpr("card_id", "code", "fetched_at", "get(preceding, 0) AS old_price", "new_price")
-        .where(f"new_price::{EXACT_AMOUNT} * 100 <= old_price::{EXACT_AMOUNT} * {100 - ALERT_DROP_PERCENT}")
+        .where(
+            f"new_price::{EXACT_AMOUNT} * 100"
+            f" <= old_price::{EXACT_AMOUNT} * {100 - ALERT_DROP_PERCENT}"
+        )
     )
 
 
@@ -63,8 +67,8 @@ class PriceDrops(StreamJob):
     """The table ``alerts``: the cards whose price fell by a tenth or more from the sighting before.
 
     A card that arrives out of order can raise an alert or withdraw one, so each batch works out the
-    alerts again from its earliest card on. Every ``recap_every`` batches, the table ``sightings`` also
-    repeats each code's last earlier sighting, so that looking back can stop at a recap.
+    alerts again from its earliest card on. Every ``recap_every`` batches, the table ``sightings``
+    also repeats each code's last earlier sighting, so that looking back can stop at a recap.
     """
 
     recap_every = 50
@@ -73,20 +77,28 @@ class PriceDrops(StreamJob):
         super().__init__(spark, data_dir, output_dir)
         self._rules = CatalogRules.read(spark, data_dir)
         self._sightings = self.batch_table(
-            "sightings", "code STRING, fetched_at TIMESTAMP, card_id BIGINT, new_price BIGINT, recap BOOLEAN"
+            "sightings",
+            "code STRING, fetched_at TIMESTAMP, card_id BIGINT, new_price BIGINT, recap BOOLEAN",
         )
         self._alerts = self.snapshot_table(
-            "alerts", "card_id BIGINT, code STRING, fetched_at TIMESTAMP, old_price BIGINT, new_price BIGINT"
+            "alerts",
+            "card_id BIGINT, code STRING, fetched_at TIMESTAMP, old_price BIGINT, new_price BIGINT",
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._record_sightings(rows, batch)
         alerts = self._alerts.read(before=batch)
         arrived = self._sightings.read(range(batch + 1)).where("NOT recap")
-        earliest = arrived.where(f"batch = {batch}").selectExpr("unix_micros(min(fetched_at))").first()[0]
+        earliest = (
+            arrived.where(f"batch = {batch}").selectExpr("unix_micros(min(fetched_at))").first()[0]
+        )
         if earliest is not None:
             reopened = f"fetched_at >= timestamp_micros({earliest})"
-            first = 0 if batch < self.recap_every else arrived.where(reopened).selectExpr("min(batch)").first()[0]
+            first = (
+                0
+                if batch < self.recap_every
+                else arrived.where(reopened).selectExpr("min(batch)").first()[0]
+            )
             recent = self._sightings.read(range(first - first % self.recap_every, batch + 1))
             alerts = alerts.where(f"NOT {reopened}").union(find_drops(recent).where(reopened))
         self._alerts.write(batch, alerts)
@@ -98,7 +110,9 @@ class PriceDrops(StreamJob):
         )
         if batch and batch % self.recap_every == 0:
             since_recap = self._sightings.read(range(batch - self.recap_every, batch))
-            last = last_per_key(since_recap, ["code"], SIGHTING_ORDER, [*SIGHTING_ORDER, "new_price"])
+            last = last_per_key(
+                since_recap, ["code"], SIGHTING_ORDER, [*SIGHTING_ORDER, "new_price"]
+            )
             sightings = sightings.union(last.selectExpr("*", "true"))
         self._sightings.write(batch, sightings.distinct())
 
@@ -106,11 +120,15 @@ class PriceDrops(StreamJob):
         return self._alerts.read()
 
 
-def stream_cheapest_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cheapest_offers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a live board of the cheapest current offer for each product key."""
     return CheapestOffers(spark, data_dir, output_dir).replay()
 
 
-def stream_price_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_price_drops(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise an alert whenever a listing's price falls by ten percent or more."""
     return PriceDrops(spark, data_dir, output_dir).replay()

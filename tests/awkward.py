@@ -1,4 +1,4 @@
-"""A made-up crawl, invented for the tests, that is dense in ties, boundary values and broken text."""
+"""A crawl made up for the tests, dense in ties, boundary values and broken text."""
 
 import random
 import unicodedata
@@ -49,11 +49,28 @@ SPELLINGS = [str] * 8 + [
     lambda name: name.replace("ml", "\xa0ml"),
     lambda name: unicodedata.normalize("NFD", name),
 ]
-PRICES = ["100.000đ"] * 6 + ["90.000₫", "90,001 đ", "400.000đ /24 lon", "25.000đ", "39.999đ", "40.000đ"]
-ODD_PRICES = [None, "", "Liên hệ", "19.999đ", "500.000đ", "500.001đ", "9" * 18, "9" * 17 + "1", "1" * 19]
-BADGES = [None] * 6 + ["", "-11%", "-9%", "11,01 %", "-08,50%", "2.345.6%", "%", "100", "-10% -0%", "900%"]
+PRICES = (
+    ["100.000đ"] * 6 + ["90.000₫", "90,001 đ", "400.000đ /24 lon", "25.000đ", "39.999đ", "40.000đ"]
+)
+ODD_PRICES = [
+    None, "", "Liên hệ", "19.999đ", "500.000đ", "500.001đ", "9" * 18, "9" * 17 + "1", "1" * 19
+]
+BADGES = (
+    [None] * 6
+    + ["", "-11%", "-9%", "11,01 %", "-08,50%", "2.345.6%", "%", "100", "-10% -0%", "900%"]
+)
 NOTES = [None] * 4 + ["", " MH4410 ", "MH-4410", "Mua 2 bớt 5%\nThẻ vàng", 'a "b", \\c\rd']
-ODD_LINKS = [None, "", "#top", "javascript:void(0)", "/shared", "../a/./b/..", "?ma=1", "//cdn.example/a/../b", "httpx"]
+ODD_LINKS = [
+    None,
+    "",
+    "#top",
+    "javascript:void(0)",
+    "/shared",
+    "../a/./b/..",
+    "?ma=1",
+    "//cdn.example/a/../b",
+    "httpx",
+]
 DELAYS = [timedelta(minutes=2)] * 10 + [
     timedelta(hours=1),
     timedelta(hours=1, microseconds=1),
@@ -62,7 +79,14 @@ DELAYS = [timedelta(minutes=2)] * 10 + [
     timedelta(days=9),
     timedelta(days=-6),
 ]
-SOURCES = [None, [], ["ALL", "x"], ["Tamzi", "tamzi", None, " orvux", "celdo"], ["nowhere"], ["pelko", "hunvi"]]
+SOURCES = [
+    None,
+    [],
+    ["ALL", "x"],
+    ["Tamzi", "tamzi", None, " orvux", "celdo"],
+    ["nowhere"],
+    ["pelko", "hunvi"],
+]
 
 
 def _card(chance, card_id, run, shop):
@@ -96,12 +120,19 @@ def awkward_tables(seed):
         {
             "run_id": run_id,
             "category_id": chance.randint(1, 2),
-            "started_at": NOON + timedelta(days=chance.randrange(20), minutes=chance.choice([0, 0, 310])),
+            "started_at": NOON + timedelta(
+                days=chance.randrange(20), minutes=chance.choice([0, 0, 310])
+            ),
             "sources": chance.choice(SOURCES),
         }
         for run_id in range(1, 41)
     ]
-    places = [(run, shop) for run in runs for shop in SHOPS for _ in range(chance.choice([0, 2, 9, 10, 11]))]
+    places = [
+        (run, shop)
+        for run in runs
+        for shop in SHOPS
+        for _ in range(chance.choice([0, 2, 9, 10, 11]))
+    ]
     chance.shuffle(places)
     cards = [_card(chance, card_id, *place) for card_id, place in enumerate(places)]
     return {

@@ -1,4 +1,4 @@
-"""A slow, plain card reader on the standard library's HTML parser, to check the real one against."""
+"""A slow, plain card reader on the standard library's HTML parser, to check the real one."""
 
 import re
 from html.parser import HTMLParser
@@ -31,7 +31,9 @@ class Tree(HTMLParser):
         self.feed(html)
 
     def handle_starttag(self, tag, attributes):
-        node = Node(tag, {name: value or "" for name, value in reversed(attributes)}, self.stack[-1])
+        node = Node(
+            tag, {name: value or "" for name, value in reversed(attributes)}, self.stack[-1]
+        )
         self.stack[-1].children.append(node)
         if tag not in ("br", "img", "meta", "source", "input", "hr", "link"):
             self.stack.append(node)
@@ -53,12 +55,16 @@ def _holds(node, test):
         return test[1:] in node.attributes.get("class", "").split()
     if test.startswith("["):
         name, sign, wanted = re.fullmatch(r"\[([\w-]+)(\W?=)?'?(.*?)'?\]", test).groups()
-        pattern = {None: "{}", "=": r"\A{}\Z", "^=": r"\A{}", "*=": "{}"}[sign].format(re.escape(wanted))
+        pattern = {None: "{}", "=": r"\A{}\Z", "^=": r"\A{}", "*=": "{}"}[sign].format(
+            re.escape(wanted)
+        )
         return name in node.attributes and re.search(pattern, node.attributes[name])
     if test.startswith(":own"):
         return test[6:-2] in next((child for child in node.children if isinstance(child, str)), "")
     if test == ":first-of-type":
-        return node is next(sibling for sibling in node.parent.elements() if sibling.tag == node.tag)
+        return node is next(
+            sibling for sibling in node.parent.elements() if sibling.tag == node.tag
+        )
     return node.tag == test
 
 
@@ -69,7 +75,12 @@ def select(scope, selector):
     for step in re.findall(r"(?:'[^']*'|\S)+", selector):
         if step != ">":
             tests = re.findall(r"\[.*?\]|:own\(.*?\)|[.:]?[\w-]+", step)
-            found = [node for outer in found for node in reach(outer) if all(_holds(node, test) for test in tests)]
+            found = [
+                node
+                for outer in found
+                for node in reach(outer)
+                if all(_holds(node, test) for test in tests)
+            ]
         reach = Node.elements if step == ">" else Node.descendants
     wanted = set(found)
     return [node for node in scope.descendants() if node in wanted]
@@ -101,5 +112,8 @@ def plain_page_cards(data_dir):
         if "container" in selectors:
             scopes = select(scopes[0], selectors["container"]["selector"])[:1]
         found = [node for scope in scopes for node in select(scope, selectors["card"]["selector"])]
-        cards += [{**page, "ordinal": place, **_fields(node, selectors)} for place, node in enumerate(found, 1)]
+        cards += [
+            {**page, "ordinal": place, **_fields(node, selectors)}
+            for place, node in enumerate(found, 1)
+        ]
     return cards

@@ -13,7 +13,9 @@ from shelfline.statements import statement
 
 CONFIGURATION = ("shops", "shop_selectors", "brand_rules")
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
-_SEEN = {"run_id": 1, "page_no": 1, "crawl_date": NOON.date(), "fetched_at": NOON, "landed_at": NOON}
+_SEEN = {
+    "run_id": 1, "page_no": 1, "crawl_date": NOON.date(), "fetched_at": NOON, "landed_at": NOON
+}
 
 
 def card(card_id, shop="tamzi", **fields):
@@ -26,7 +28,9 @@ def page(page_id, shop, html, **fields):
 
 def rule(rule_rank, phrase, brand=None, at_start=False, added_on=date(2024, 1, 1)):
     brand = phrase if brand is None else brand
-    return dict(rule_rank=rule_rank, phrase=phrase, brand=brand, at_start=at_start, added_on=added_on)
+    return dict(
+        rule_rank=rule_rank, phrase=phrase, brand=brand, at_start=at_start, added_on=added_on
+    )
 
 
 def read_rows(data_dir, name):
@@ -41,7 +45,9 @@ def write_rows(path, rows, like):
 def write_tables(folder, sample_dir, tables):
     for name in TABLE_SCHEMAS:
         default = read_rows(sample_dir, name) if name in CONFIGURATION else []
-        write_rows(folder / f"{name}.parquet", tables.get(name, default), f"{sample_dir}/{name}.parquet")
+        write_rows(
+            folder / f"{name}.parquet", tables.get(name, default), f"{sample_dir}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -62,7 +68,10 @@ def _in_utc(value):
 
 def rows_of(frame):
     return [
-        {name: value.astimezone(UTC) if isinstance(value, datetime) else value for name, value in row.asDict().items()}
+        {
+            name: value.astimezone(UTC) if isinstance(value, datetime) else value
+            for name, value in row.asDict().items()
+        }
         for row in frame.collect()
     ]
 
@@ -71,7 +80,9 @@ def assert_same_rows(result, expected):
     """The result holds the expected rows as a bag; floating-point values may differ by rounding."""
 
     def exact_part(row):
-        return repr(sorted((name, value) for name, value in row.items() if not isinstance(value, float)))
+        return repr(
+            sorted((name, value) for name, value in row.items() if not isinstance(value, float))
+        )
 
     actual = result if isinstance(result, list) else rows_of(result)
     assert sorted(map(exact_part, actual)) == sorted(map(exact_part, expected))

@@ -16,11 +16,15 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_report_is_stored_under_its_name_beside_other_files(spark, tiny_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     main(["run", "resolve_sources", "--data", tiny_dir, "--output", str(tmp_path)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/resolve_sources"), sql_rows(tiny_dir, "resolve_sources"))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/resolve_sources"), sql_rows(tiny_dir, "resolve_sources")
+    )
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("arguments", [["shop_export"], ["key_match", "--batches", "2"], ["no_such_job"]])
+@pytest.mark.parametrize(
+    "arguments", [["shop_export"], ["key_match", "--batches", "2"], ["no_such_job"]]
+)
 def test_wrong_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--data", "in", "--output", "out"])

@@ -22,14 +22,17 @@ def test_listing_counts_are_close(spark, data_dir):
     cards = sql_rows(
         data_dir,
         "accepted_cards",
-        "SELECT shop, code, product_key, crawl_date AS day, date_trunc('week', crawl_date)::DATE AS week,"
+        "SELECT shop, code, product_key, crawl_date AS day,"
+        " date_trunc('week', crawl_date)::DATE AS week,"
         " min(crawl_date) OVER () AS total FROM result WHERE normalized_name != ''",
     )
     groups = defaultdict(list)
     for row, period in itertools.product(cards, ("day", "week", "total")):
         for shop in (row["shop"], "(all)"):
             groups[shop, period, row[period]].append(row)
-    estimates = {tuple(row[:3]): row[3:] for row in approx_listing_counts(spark, data_dir).collect()}
+    estimates = {
+        tuple(row[:3]): row[3:] for row in approx_listing_counts(spark, data_dir).collect()
+    }
     assert estimates.keys() == groups.keys()
     for key, rows in groups.items():
         exact = tuple(len({row[name] for row in rows}) for name in ("code", "product_key"))
@@ -37,24 +40,40 @@ def test_listing_counts_are_close(spark, data_dir):
 
 
 def test_nearest_listings_are_nearly_always_the_best(spark, data_dir):
-    listings = sql_rows(data_dir, "daily_prices", "SELECT DISTINCT code, shop, normalized_name FROM result")
+    listings = sql_rows(
+        data_dir, "daily_prices", "SELECT DISTINCT code, shop, normalized_name FROM result"
+    )
     shops = {row["code"]: row["shop"] for row in listings}
-    grams = {row["code"]: set(zip(*(row["normalized_name"][skip:] for skip in range(3)))) for row in listings}
+    grams = {
+        row["code"]: set(zip(*(row["normalized_name"][skip:] for skip in range(3))))
+        for row in listings
+    }
 
     def similarity(a, b):
-        return len(grams[a] & grams[b]) / len(grams[a] | grams[b]) if shops[a] != shops[b] and grams[a] else 0
+        return (
+            len(grams[a] & grams[b]) / len(grams[a] | grams[b])
+            if shops[a] != shops[b] and grams[a]
+            else 0
+        )
 
     rows = approx_nearest_listing(spark, data_dir).collect()
     found = {row.code: row.similarity for row in rows}
     assert len(found) == len(rows)
     assert all(0.6 <= row.similarity == similarity(row.code, row.match_code) for row in rows)
     best = {code: max(similarity(code, other) for other in grams) for code in grams}
-    assert np.mean([found.get(code, 0) >= value - 0.05 for code, value in best.items() if value >= 0.7]) >= 0.97
+    assert np.mean(
+        [found.get(code, 0) >= value - 0.05 for code, value in best.items() if value >= 0.7]
+    ) >= 0.97
 
 
 def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(spark):
-    rows = [(f"a{number}", "a", f"thung 24 lon bia co bac amber hill 330ml {number}") for number in range(12_000)]
-    rows += [("b", "b", "thung 24 lon bia co bac amber hill 330ml"), ("c", "c", "ab"), ("d", "d", "ab")]
+    rows = [
+        (f"a{number}", "a", f"thung 24 lon bia co bac amber hill 330ml {number}")
+        for number in range(12_000)
+    ]
+    rows += [
+        ("b", "b", "thung 24 lon bia co bac amber hill 330ml"), ("c", "c", "ab"), ("d", "d", "ab")
+    ]
     listings = spark.createDataFrame(rows, "code STRING, shop STRING, normalized_name STRING")
     matches = {row.code: row.match_code for row in nearest_listings(listings).collect()}
     assert matches.keys().isdisjoint("cd")
@@ -63,7 +82,9 @@ def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(spark):
 
 def test_price_levels_leave_nothing_for_any_shop_day_to_explain(spark, data_dir):
     offers = sql_rows(data_dir, "shop_offers", "SELECT * FROM result WHERE best_price < 10000000")
-    levels = {(row.shop, row.crawl_date): row for row in shop_price_levels(spark, data_dir).collect()}
+    levels = {
+        (row.shop, row.crawl_date): row for row in shop_price_levels(spark, data_dir).collect()
+    }
     by_key, residuals = defaultdict(dict), defaultdict(list)
     for offer in offers:
         cell = offer["shop"], offer["crawl_date"]
@@ -71,7 +92,9 @@ def test_price_levels_leave_nothing_for_any_shop_day_to_explain(spark, data_dir)
     for corrected in by_key.values():
         for cell, value in corrected.items():
             residuals[cell].append(value - np.mean(list(corrected.values())))
-    assert {cell: len(values) for cell, values in residuals.items()} == {cell: row.offers for cell, row in levels.items()}
+    assert {cell: len(values) for cell, values in residuals.items()} == {
+        cell: row.offers for cell, row in levels.items()
+    }
     assert max(abs(np.mean(values)) for values in residuals.values()) < 1e-8
     assert abs(np.log([row.price_level for row in levels.values()]).mean()) < 1e-8
 
@@ -80,15 +103,19 @@ def test_tiers_are_ordered_ranges_of_median_litre_prices(spark, data_dir):
     medians = sql_rows(
         data_dir,
         "shop_offers",
-        "SELECT product_key, quantile_disc(1000 * best_price / (number * if(capacity LIKE '%cl', 10, 1)"
-        " * packing::INT), 0.5) AS median FROM (SELECT *, try_cast(capacity[:-3] AS BIGINT) AS number FROM result)"
+        "SELECT product_key, quantile_disc(1000 * best_price"
+        " / (number * if(capacity LIKE '%cl', 10, 1) * packing::INT), 0.5) AS median"
+        " FROM (SELECT *, try_cast(capacity[:-3] AS BIGINT) AS number FROM result)"
         " WHERE best_price < 10000000 AND number BETWEEN 1 AND 99999 GROUP BY product_key",
     )
     rows = sorted(rows_of(price_tiers(spark, data_dir)), key=lambda row: row["litre_price"])
     assert {row["product_key"]: row["litre_price"] for row in rows} == pytest.approx(
         {row["product_key"]: row["median"] for row in medians}
     )
-    tiers = [(tier, list(members)) for tier, members in itertools.groupby(rows, key=lambda row: row["tier"])]
+    tiers = [
+        (tier, list(members))
+        for tier, members in itertools.groupby(rows, key=lambda row: row["tier"])
+    ]
     assert [tier for tier, _ in tiers] == [1, 2, 3, 4]
     for _, members in tiers:
         centre = np.exp(np.log([row["litre_price"] for row in members]).mean())

@@ -23,7 +23,9 @@ def read_exports(folder, mark=codecs.BOM_UTF8):
     exports = defaultdict(list)
     for part in sorted(folder.glob("exports/*/*.csv")):
         assert part.read_bytes().startswith(mark + b"source,")
-        header, *records = csv.reader(io.StringIO(part.read_bytes().decode("utf-8-sig"), newline=""))
+        header, *records = csv.reader(
+            io.StringIO(part.read_bytes().decode("utf-8-sig"), newline="")
+        )
         assert header == list(CATALOG_COLUMNS)
         exports[part.parent.name.removeprefix("export_name=")] += records
     return dict(exports)
@@ -53,18 +55,28 @@ def test_multi_shop_export_follows_the_requests(spark, sample_dir, page_catalog,
     requests = defaultdict(list)
     for request in sql_rows(sample_dir, "resolve_sources", "SELECT * FROM result WHERE known"):
         requests[request["run_id"], request["shop"]].append(request["request_no"])
-    expected = [{**row, "request_no": no} for row in page_catalog for no in requests[row["run_id"], row["shop"]]]
+    expected = [
+        {**row, "request_no": no}
+        for row in page_catalog
+        for no in requests[row["run_id"], row["shop"]]
+    ]
 
     result = multi_shop_export(spark, sample_dir, str(tmp_path))
 
     assert_same_rows(result, only(expected, result.columns))
-    assert read_exports(tmp_path) == as_exports(expected, "all", ["run_id", "request_no", "page_no", "ordinal"])
+    assert read_exports(tmp_path) == as_exports(
+        expected, "all", ["run_id", "request_no", "page_no", "ordinal"]
+    )
     figures = json.loads((tmp_path / "report.json").read_text())
     assert figures["products"] == len(expected)
     assert figures["products_by_shop"] == Counter(row["shop"] for row in expected)
-    unknown = sql_rows(sample_dir, "resolve_sources", "SELECT * EXCLUDE (known) FROM result WHERE NOT known")
+    unknown = sql_rows(
+        sample_dir, "resolve_sources", "SELECT * EXCLUDE (known) FROM result WHERE NOT known"
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/unknown_sources"), unknown)
-    assert {row.error for row in spark.read.parquet(f"{tmp_path}/rejected_cards").collect()} == {"cut_off"}
+    assert {row.error for row in spark.read.parquet(f"{tmp_path}/rejected_cards").collect()} == {
+        "cut_off"
+    }
 
 
 @pytest.mark.parametrize(
@@ -81,25 +93,48 @@ def test_single_shop_exports(spark, sample_dir, page_catalog, tmp_path, job, sho
     expected = [row for row in page_catalog if row["shop"] == shop]
     result = JOBS[job](spark, sample_dir, str(tmp_path))
     assert_same_rows(result, only(expected, result.columns))
-    assert read_exports(tmp_path) == as_exports(expected, shop, ["run_id", "page_no", "page_id", "ordinal"])
+    assert read_exports(tmp_path) == as_exports(
+        expected, shop, ["run_id", "page_no", "page_id", "ordinal"]
+    )
 
 
 def test_a_rerun_replaces_its_exports_and_keeps_the_others(spark, tiny_dir, tmp_path):
     for shop in ("pelko", "tamzi", "tamzi"):
         shop_export(spark, tiny_dir, str(tmp_path), shop=shop, byte_order_mark=False)
-    records = [row for shop in ("pelko", "tamzi") for row in rows_of(shop_records(spark, tiny_dir, shop))]
-    assert read_exports(tmp_path, mark=b"") == as_exports(records, None, ["run_id", "page_no", "page_id", "ordinal"])
+    records = [
+        row for shop in ("pelko", "tamzi") for row in rows_of(shop_records(spark, tiny_dir, shop))
+    ]
+    assert read_exports(tmp_path, mark=b"") == as_exports(
+        records, None, ["run_id", "page_no", "page_id", "ordinal"]
+    )
 
 
 def test_the_command_line_takes_a_source_list(spark, tiny_dir, tmp_path):
-    main(["run", "multi_shop_export", "--data", tiny_dir, "--output", str(tmp_path), "--sources", "ORVUX", "x", "orvux"])
+    main(
+        [
+            "run",
+            "multi_shop_export",
+            "--data",
+            tiny_dir,
+            "--output",
+            str(tmp_path),
+            "--sources",
+            "ORVUX",
+            "x",
+            "orvux",
+        ]
+    )
     counts = json.loads((tmp_path / "report.json").read_text())["products_by_shop"]
     assert counts.pop("orvux") == 2 * shop_records(spark, tiny_dir, "orvux").count()
     assert set(counts.values()) == {0}
-    assert {row.shop for row in spark.read.parquet(f"{tmp_path}/unknown_sources").collect()} == {"x"}
+    assert {
+        row.shop for row in spark.read.parquet(f"{tmp_path}/unknown_sources").collect()
+    } == {"x"}
 
 
-def test_daily_exports_keep_crawl_order_across_part_files(spark, uncoalesced, awkward_dir, tmp_path):
+def test_daily_exports_keep_crawl_order_across_part_files(
+    spark, uncoalesced, awkward_dir, tmp_path
+):
     daily_csv_export(spark, awkward_dir, str(tmp_path))
     rows = sql_rows(awkward_dir, "accepted_cards")
     order = ["run_id", "shop_rank", "page_no", "ordinal", "card_id"]
@@ -110,7 +145,23 @@ def test_daily_exports_keep_crawl_order_across_part_files(spark, uncoalesced, aw
 
 def test_any_text_survives_an_export_and_is_quoted_only_where_needed(spark, data_folder, tmp_path):
     # Made-up links; this shop exports them exactly as written.
-    links = [" padded ", '"', '""', 'a"b', "a,b", "a\\", '\\"', "a\r\nb", "\r", "\n", "#", "null", "\0", "🍺", "x" * 70_000]
+    links = [
+        " padded ",
+        '"',
+        '""',
+        'a"b',
+        "a,b",
+        "a\\",
+        '\\"',
+        "a\r\nb",
+        "\r",
+        "\n",
+        "#",
+        "null",
+        "\0",
+        "🍺",
+        "x" * 70_000,
+    ]
     cards = [card(number, href=link) for number, link in enumerate(links)]
     result = daily_csv_export(spark, data_folder(raw_cards=cards), str(tmp_path))
     assert sorted(row.url for row in result.collect()) == sorted(links * 2)
@@ -122,5 +173,9 @@ def test_any_text_survives_an_export_and_is_quoted_only_where_needed(spark, data
 def test_a_rerun_replaces_the_catalogue_table(spark, tiny_dir, data_folder, tmp_path):
     unified_catalog(spark, data_folder(raw_cards=[card(1), card(2, "pelko")]), str(tmp_path))
     later_dir = data_folder(raw_cards=[card(3, name="a")] * 2)
-    assert_same_rows(unified_catalog(spark, later_dir, str(tmp_path)), rows_of(catalog_records(spark, later_dir)))
-    assert [path.parts[-2:] for path in tmp_path.glob("catalog/*/*")] == [("crawl_date=2025-03-03", "source=tamzimart")]
+    assert_same_rows(
+        unified_catalog(spark, later_dir, str(tmp_path)), rows_of(catalog_records(spark, later_dir))
+    )
+    assert [path.parts[-2:] for path in tmp_path.glob("catalog/*/*")] == [
+        ("crawl_date=2025-03-03", "source=tamzimart")
+    ]

@@ -39,7 +39,9 @@ def test_capacity(spark):
 
 
 def test_millilitres(spark):
-    examples = {"330ml": 330, "33cl": 330, "099999cl": 999_990, "100000ml": None, "0ml": None, "": None}
+    examples = {
+        "330ml": 330, "33cl": 330, "099999cl": 999_990, "100000ml": None, "0ml": None, "": None
+    }
     check(spark, names.millilitres, examples | {"9" * 30 + "ml": None})
 
 
@@ -60,14 +62,31 @@ def test_pack_count(spark):
 
 def test_units(spark):
     decomposed = unicodedata.normalize("NFD", "thùng 24")
-    check(spark, names.unit_in_name, {"chai lon thùng": "Thùng", "chai blonde": "Lon", "chai": "Chai", decomposed: ""})
-    check(spark, names.unit_in_label, {"Bán theo : Chai: 1": "Chai: 1", "\xa0Hộp\n": "Hộp", "Bán:": "", None: ""})
+    check(
+        spark,
+        names.unit_in_name,
+        {"chai lon thùng": "Thùng", "chai blonde": "Lon", "chai": "Chai", decomposed: ""},
+    )
+    check(
+        spark,
+        names.unit_in_label,
+        {"Bán theo : Chai: 1": "Chai: 1", "\xa0Hộp\n": "Hộp", "Bán:": "", None: ""},
+    )
 
 
 def test_keys_and_codes(spark):
-    keys = {("Sóc Đỏm", "330ml", "24"): "SÓCĐỎM_330ML_24", ("", "33cl", "6"): "33CL_6", ("", "", "1"): "1"}
+    keys = {
+        ("Sóc Đỏm", "330ml", "24"): "SÓCĐỎM_330ML_24",
+        ("", "33cl", "6"): "33CL_6",
+        ("", "", "1"): "1",
+    }
     check(spark, names.product_key, keys, "a STRING, b STRING, c STRING")
-    check(spark, names.product_code, {("pelko", "1", ""): "pelko_1_da39a3ee"}, "a STRING, b STRING, c STRING")
+    check(
+        spark,
+        names.product_code,
+        {("pelko", "1", ""): "pelko_1_da39a3ee"},
+        "a STRING, b STRING, c STRING",
+    )
 
 
 def test_amounts(spark):
@@ -104,32 +123,58 @@ def test_implied_percentages_round_exactly(spark):
     def exact(price, current):
         if not price > current > 0:
             return ""
-        return f"{(Decimal(round(Fraction(10_000 * (price - current), price))) / 100).normalize():f}%"
+        hundredths = round(Fraction(10_000 * (price - current), price))
+        return f"{(Decimal(hundredths) / 100).normalize():f}%"
 
     chance = random.Random(1)
-    pairs = [(1600, 1566), (200, 175), (4000, 3893), (10**5, 10**5 - 1), (10**18 - 1, 1), (5, 0), (0, 0), (4, 9)]
+    pairs = [
+        (1600, 1566),
+        (200, 175),
+        (4000, 3893),
+        (10**5, 10**5 - 1),
+        (10**18 - 1, 1),
+        (5, 0),
+        (0, 0),
+        (4, 9),
+    ]
     pairs += [(8 * 10**17, 8 * 10**17 - 17 * 10**15 + nudge) for nudge in (-1, 0, 1)]
-    pairs += [(price, chance.randrange(price)) for price in (20_000, 10**18 - 1) for _ in range(200)]
+    pairs += [
+        (price, chance.randrange(price)) for price in (20_000, 10**18 - 1) for _ in range(200)
+    ]
     check(spark, prices.implied_percent, {pair: exact(*pair) for pair in pairs}, "a LONG, b LONG")
 
 
 def test_normalized_agrees_with_decomposition_for_all_long_known_characters(spark):
     def decomposed(value):
-        kept = (part for part in unicodedata.normalize("NFD", value.lower()) if unicodedata.category(part) != "Mn")
+        kept = (
+            part
+            for part in unicodedata.normalize("NFD", value.lower())
+            if unicodedata.category(part) != "Mn"
+        )
         return " ".join(re.findall("[a-z0-9]+", "".join(kept)))
 
-    # Java and Python follow different Unicode versions, so only characters that never changed count.
+    # Java and Python follow different Unicode versions, so only characters that never changed
+    # count.
     characters = [
         character
         for character in map(chr, range(sys.maxunicode))
-        if unicodedata.category(character) == unicodedata.ucd_3_2_0.category(character) not in ("Cn", "Cs", "Co")
+        if unicodedata.category(character)
+        == unicodedata.ucd_3_2_0.category(character) not in ("Cn", "Cs", "Co")
+    ]
+    values = [f"a{character}b" for character in characters[:9000]] + [
+        "đậm đà", " Weiß,  x ", "", "a".join(characters)
     ]
-    values = [f"a{character}b" for character in characters[:9000]] + ["đậm đà", " Weiß,  x ", "", "a".join(characters)]
-    check(spark, lambda value: text.normalized(F.lower(value)), {value: decomposed(value) for value in values})
+    check(
+        spark,
+        lambda value: text.normalized(F.lower(value)),
+        {value: decomposed(value) for value in values},
+    )
 
 
 def test_trimming_removes_exactly_unicode_white_space(spark):
-    spaces = "".join(c for c in map(chr, range(0x4000)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
+    spaces = "".join(
+        c for c in map(chr, range(0x4000)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f"
+    )
     kept = "\N{ZERO WIDTH SPACE}a \x1f"
     check(spark, text.trimmed, {f"{spaces}a  b{spaces}": "a  b", kept: kept, None: ""})
 
@@ -138,8 +183,20 @@ def test_links_resolve_by_the_standard(spark):
     def resolve(href, base):
         return links.resolved_link(href, links.link_base(base))
 
-    hrefs = "g ./g g/ /g //g ?y g?y #s g?y#s . ./ .. ../ ../g ../.. ../../../g /./g /../g g. .g g.. ./../g".split()
-    hrefs += ["./g/.", "g/./h", "g/../h", "g?y/../x", "g#s/../x", "mailto:a", "bia đen/%41", "https://z/a/../b"]
+    hrefs = (
+        "g ./g g/ /g //g ?y g?y #s g?y#s . ./ .. ../ ../g ../.. ../../../g".split()
+        + "/./g /../g g. .g g.. ./../g".split()
+    )
+    hrefs += [
+        "./g/.",
+        "g/./h",
+        "g/../h",
+        "g?y/../x",
+        "g#s/../x",
+        "mailto:a",
+        "bia đen/%41",
+        "https://z/a/../b",
+    ]
     bases = ["http://a/b/c/d?q", "https://a", "https://a/b/#f"]
     examples = {(href, base): urljoin(base, href) for href in hrefs for base in bases}
     examples |= {("g//h/../i", bases[1]): "https://a/g//i", (" g?", bases[1]): "https://a/ g?"}

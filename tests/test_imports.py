@@ -21,7 +21,9 @@ def plain_records(files):
         lines = [line for line in csv.reader(io.StringIO(text, newline="")) if line]
         for number, line in enumerate(lines[1:], 1):
             record = dict(zip(lines[0], line))
-            if len(line) != len(lines[0]) or not all(re.fullmatch("[0-9]{1,18}", record[name]) for name in PRICES):
+            if len(line) != len(lines[0]) or not all(
+                re.fullmatch("[0-9]{1,18}", record[name]) for name in PRICES
+            ):
                 continue
             try:
                 record |= {name: int(record[name]) for name in PRICES}
@@ -34,7 +36,10 @@ def plain_records(files):
 
 
 def as_files(*texts):
-    return [{"file_id": number, "file_name": "old.csv", "csv_text": text} for number, text in enumerate(texts)]
+    return [
+        {"file_id": number, "file_name": "old.csv", "csv_text": text}
+        for number, text in enumerate(texts)
+    ]
 
 
 def test_old_exports_agree_with_the_csv_module(spark, sample_dir):
@@ -67,7 +72,9 @@ def test_bad_records_are_quarantined_with_their_number(spark, data_folder, tmp_p
         (2, '5" can', 1, "", ""),
         (3, long_name.replace('""', '"'), 1, "", "s"),
     ]
-    bad = spark.read.parquet(f"{tmp_path}/rejected_records").orderBy("file_id", "record_no").collect()
+    bad = (
+        spark.read.parquet(f"{tmp_path}/rejected_records").orderBy("file_id", "record_no").collect()
+    )
     assert [row.record_no for row in bad] == [*range(4, 13), 1]
     assert [row.reason for row in bad] == (
         ["field_count"] * 3 + ["bad_price"] * 3 + ["bad_date"] * 2 + ["open_quote", "bad_price"]
@@ -78,9 +85,12 @@ def test_backfill_fills_only_the_days_that_were_not_crawled(spark, data_folder,
     files = as_files(
         f"{HEADER}\nBia 330ml,x,9,9,2025-03-02,tamzimart\nBia 330ml,x,9,9,2025-03-03,tamzimart",
         f"{HEADER}\nbia 330ML,x,8,8,2025-03-02,tamzimart\n BIA 330ml,x,7,6,2025-03-02,tamzimart\n"
-        "Bia 330ml,x,5,0,2025-03-02,tamzimart\n?,x,5,5,2025-03-02,tamzimart\nBia,x,5,5,2025-03-02,tamzi",
+        "Bia 330ml,x,5,0,2025-03-02,tamzimart\n?,x,5,5,2025-03-02,tamzimart\n"
+        "Bia,x,5,5,2025-03-02,tamzi",
+    )
+    data_dir = data_folder(
+        old_exports=files, raw_cards=[card(1, name="Bia 330ml", price_text_a="3đ")]
     )
-    data_dir = data_folder(old_exports=files, raw_cards=[card(1, name="Bia 330ml", price_text_a="3đ")])
     (crawled,) = sql_rows(data_dir, "daily_prices")
     for _ in range(2):
         assert sorted(history_backfill(spark, data_dir, str(tmp_path)).collect()) == [
@@ -102,7 +112,9 @@ def plain_conformed(records):
         except ValueError:
             continue
         if isinstance(content, dict):
-            values = {name: "" if content.get(name) is None else content[name] for name in CATALOG_COLUMNS}
+            values = {
+                name: "" if content.get(name) is None else content[name] for name in CATALOG_COLUMNS
+            }
             yield {"record_id": record["record_id"]} | {
                 name: value if isinstance(value, str) else json.dumps(value, separators=",:")
                 for name, value in values.items()
@@ -113,18 +125,47 @@ def test_loose_records_agree_with_the_json_module(spark, sample_dir, data_folder
     payloads = [
         " {} ",
         '{"name": "a", "Name": "b", "name": " c\\n\\u00e9\\"", "url": "x", "url": null}',
-        '{"price": 123456789012345678901234567890, "size": 1.5, "note": true, "unit": [1,{"a":"b"}], "packing": -7}',
+        '{"price": 123456789012345678901234567890, "size": 1.5, "packing": -7}',
+        '{"note": true, "unit": [1,{"a":"b"}]}',
         '{"extra": {"name": "nested"}, "code": {}}',
-        *['{"name": "a"} x', '{"name": "a"}]', "{},{}", '{},{"code":"1"}]', "{'name': 'a'}", '{"price": NaN}'],
-        *['{"name": "a",}', '{"price": 01}', '{"name": "a', '[{"name": "a"}]', '"a"', "1", "null", "", " ", None],
+        *[
+            '{"name": "a"} x',
+            '{"name": "a"}]',
+            "{},{}",
+            '{},{"code":"1"}]',
+            "{'name': 'a'}",
+            '{"price": NaN}',
+        ],
+        *[
+            '{"name": "a",}',
+            '{"price": 01}',
+            '{"name": "a',
+            '[{"name": "a"}]',
+            '"a"',
+            "1",
+            "null",
+            "",
+            " ",
+            None,
+        ],
+    ]
+    records = [
+        {"record_id": -number, "payload": payload} for number, payload in enumerate(payloads)
     ]
-    records = [{"record_id": -number, "payload": payload} for number, payload in enumerate(payloads)]
     records += read_rows(sample_dir, "loose_records")
     expected = sorted(plain_conformed(records), key=lambda row: row["record_id"])
 
-    assert_same_rows(records_to_csv(spark, data_folder(loose_records=records), str(tmp_path)), expected)
+    assert_same_rows(
+        records_to_csv(spark, data_folder(loose_records=records), str(tmp_path)), expected
+    )
 
-    parts = [part.read_bytes().decode("utf-8-sig") for part in sorted(tmp_path.glob("records_export/*.csv"))]
+    parts = [
+        part.read_bytes().decode("utf-8-sig")
+        for part in sorted(tmp_path.glob("records_export/*.csv"))
+    ]
     written = [row for part in parts for row in csv.DictReader(io.StringIO(part, newline=""))]
     assert written == [{name: row[name] for name in CATALOG_COLUMNS} for row in expected]
-    assert len(rows_of(spark.read.parquet(f"{tmp_path}/rejected_payloads"))) == len(records) - len(expected)
+    assert (
+        len(rows_of(spark.read.parquet(f"{tmp_path}/rejected_payloads")))
+        == len(records) - len(expected)
+    )

@@ -25,15 +25,25 @@ def test_brand_model(spark, sample_dir, data_folder, tmp_path):
     held_out = [row for row in labels if row["holdout"] and row["reviewed_brand"] is not None]
     accuracy = np.mean([predicted[row["label_id"]] == row["reviewed_brand"] for row in held_out])
     assert len(predicted) == len(labels)
-    assert set(predicted.values()) <= {"", *(row["brand"] for row in read_rows(sample_dir, "brand_rules"))}
+    assert set(predicted.values()) <= {
+        "", *(row["brand"] for row in read_rows(sample_dir, "brand_rules"))
+    }
     assert accuracy >= 0.9
     assert figures(tmp_path)["accuracy"] == pytest.approx(accuracy)
 
     falsified = [{**row, "reviewed_brand": "Velmork"} if row["holdout"] else row for row in labels]
-    assert dict(learned_brand(spark, data_folder(brand_labels=falsified)).drop("holdout").collect()) == predicted
+    assert dict(
+        learned_brand(spark, data_folder(brand_labels=falsified)).drop("holdout").collect()
+    ) == predicted
 
     # Made-up misspellings.
-    later = {"BIA SOC DOM lon": "Sóc Đỏm", "Bia Vel mork 330ml": "Velmork", "Velmrk Noir": "Velmork Noir", "": "", "ビ": ""}
+    later = {
+        "BIA SOC DOM lon": "Sóc Đỏm",
+        "Bia Vel mork 330ml": "Velmork",
+        "Velmrk Noir": "Velmork Noir",
+        "": "",
+        "ビ": "",
+    }
     names = spark.createDataFrame([(name,) for name in later], "name STRING")
     assert dict(BrandModel.load(spark, f"{tmp_path}/model").predict(names).collect()) == later
 
@@ -54,7 +64,11 @@ def test_match_model(spark, sample_dir, data_folder, tmp_path):
     rows = learned_match(spark, sample_dir, str(tmp_path)).collect()
     scores = {row.pair_id: row.score for row in rows}
     same, different = (
-        [scores[pair["pair_id"]] for pair in pairs if pair["holdout"] and pair["same_product"] is label]
+        [
+            scores[pair["pair_id"]]
+            for pair in pairs
+            if pair["holdout"] and pair["same_product"] is label
+        ]
         for label in (True, False)
     )
     area = (np.sign(np.subtract.outer(same, different)).mean() + 1) / 2
@@ -64,13 +78,17 @@ def test_match_model(spark, sample_dir, data_folder, tmp_path):
     assert figures(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.005)
 
     swapped = [
-        {**pair, "name_a": pair["name_b"], "name_b": pair["name_a"]} | ({"same_product": True} if pair["holdout"] else {})
+        {**pair, "name_a": pair["name_b"], "name_b": pair["name_a"]}
+        | ({"same_product": True} if pair["holdout"] else {})
         for pair in pairs
     ]
     again = learned_match(spark, data_folder(match_labels=swapped)).select("pair_id", "score")
     assert dict(again.collect()) == pytest.approx(scores, abs=1e-9)
 
-    later = [("Thùng 24 lon Cò Bạc Amber 330ml", other) for other in ("Bia Co Bac Ambr, 24 x 0.33L", "", "Kelmar 1L")]
+    later = [
+        ("Thùng 24 lon Cò Bạc Amber 330ml", other)
+        for other in ("Bia Co Bac Ambr, 24 x 0.33L", "", "Kelmar 1L")
+    ]
     model = PipelineModel.load(f"{tmp_path}/model")
     scored = score_pairs(spark.createDataFrame(later, "name_a STRING, name_b STRING"), model)
     assert [row.is_match for row in scored.collect()] == [True, False, False]
@@ -84,20 +102,39 @@ def test_price_model(spark, sample_dir, data_folder, tmp_path):
         "SELECT code, arg_max(price_after_promotion, crawl_date) AS price FROM result"
         " WHERE brand != '' AND capacity != '' GROUP BY code",
     )
-    assert sorted((row.code, row.actual_price) for row in rows) == sorted(tuple(row.values()) for row in latest)
+    assert sorted((row.code, row.actual_price) for row in rows) == sorted(
+        tuple(row.values()) for row in latest
+    )
     assert all(row.holdout == (row.code[-1] in "0123") for row in rows)
-    assert np.median([abs(np.log(row.expected_price / row.actual_price)) for row in rows if row.holdout]) <= 0.2
+    assert np.median(
+        [abs(np.log(row.expected_price / row.actual_price)) for row in rows if row.holdout]
+    ) <= 0.2
 
     held_out = sql_rows(
-        sample_dir, "accepted_cards", "SELECT card_id FROM result WHERE code[-1] < '4' AND price_after_promotion > 0"
+        sample_dir,
+        "accepted_cards",
+        "SELECT card_id FROM result WHERE code[-1] < '4' AND price_after_promotion > 0",
     )
     changed = {row["card_id"] for row in held_out}
-    cards = [{**row, "price_text_a": "7đ"} if row["card_id"] in changed else row for row in read_rows(sample_dir, "raw_cards")]
-    again = learned_price_model(spark, data_folder(raw_cards=cards)).select("code", "expected_price")
+    cards = [
+        {**row, "price_text_a": "7đ"} if row["card_id"] in changed else row
+        for row in read_rows(sample_dir, "raw_cards")
+    ]
+    again = learned_price_model(spark, data_folder(raw_cards=cards)).select(
+        "code", "expected_price"
+    )
     assert dict(again.collect()) == pytest.approx({row.code: row.expected_price for row in rows})
 
-    unseen = spark.createDataFrame([("new", "Lốc 6 lon Kelmar 330ml", "Kelmar")], "shop STRING, name STRING, brand STRING")
-    assert 50_000 < with_expected_price(unseen, PipelineModel.load(f"{tmp_path}/model")).first().expected_price < 400_000
+    unseen = spark.createDataFrame(
+        [("new", "Lốc 6 lon Kelmar 330ml", "Kelmar")], "shop STRING, name STRING, brand STRING"
+    )
+    assert (
+        50_000
+        < with_expected_price(unseen, PipelineModel.load(f"{tmp_path}/model"))
+        .first()
+        .expected_price
+        < 400_000
+    )
 
 
 def test_price_model_gives_finite_prices_for_absurd_sizes(spark, awkward_dir):
@@ -112,14 +149,21 @@ def test_promotion_forecast(spark, sample_dir, data_folder, tmp_path):
         sample_dir,
         "daily_prices",
         "SELECT code, crawl_date, price > price_after_promotion AS discounted,"
-        " lag(discounted) OVER (PARTITION BY code ORDER BY crawl_date) AS was FROM result QUALIFY was IS NOT NULL",
+        " lag(discounted) OVER (PARTITION BY code ORDER BY crawl_date) AS was"
+        " FROM result QUALIFY was IS NOT NULL",
     )
     first_held_out = max(day["crawl_date"] for day in days) - timedelta(days=6)
     assert sorted(tuple(row[:4]) for row in rows) == sorted(
-        (day["code"], day["crawl_date"], day["crawl_date"] >= first_held_out, day["discounted"]) for day in days
+        (day["code"], day["crawl_date"], day["crawl_date"] >= first_held_out, day["discounted"])
+        for day in days
+    )
+    repeating = np.mean(
+        [day["discounted"] != day["was"] for day in days if day["crawl_date"] >= first_held_out]
+    )
+    assert (
+        np.mean([(row.chance - row.discounted) ** 2 for row in rows if row.holdout])
+        <= 0.9 * repeating
     )
-    repeating = np.mean([day["discounted"] != day["was"] for day in days if day["crawl_date"] >= first_held_out])
-    assert np.mean([(row.chance - row.discounted) ** 2 for row in rows if row.holdout]) <= 0.9 * repeating
 
     closes = read_closing_prices(spark, sample_dir, "shop", "price", "price_after_promotion")
     reloaded = forecast(closes, PipelineModel.load(f"{tmp_path}/model")).collect()
@@ -131,5 +175,7 @@ def test_promotion_forecast(spark, sample_dir, data_folder, tmp_path):
     ]
     again = promotion_forecast(spark, data_folder(raw_cards=cards)).collect()
     assert all(
-        row.chance == pytest.approx(chances[row.code, row.crawl_date]) for row in again if row.crawl_date <= first_held_out
+        row.chance == pytest.approx(chances[row.code, row.crawl_date])
+        for row in again
+        if row.crawl_date <= first_held_out
     )

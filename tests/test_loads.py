@@ -27,20 +27,39 @@ def files_in(folder):
 
 @pytest.mark.parametrize(
     ("name", "table_type"),
-    [("resumable_catalog_load", DailyCatalog), ("listing_upsert", ListingMaster), ("price_history_merge", PriceVersions)],
+    [
+        ("resumable_catalog_load", DailyCatalog),
+        ("listing_upsert", ListingMaster),
+        ("price_history_merge", PriceVersions),
+    ],
 )
-def test_overlapping_batches_in_any_order_give_the_same_table(spark, awkward_dir, tmp_path, name, table_type):
-    cards, rules = read_table(spark, awkward_dir, "raw_cards"), CatalogRules.read(spark, awkward_dir)
+def test_overlapping_batches_in_any_order_give_the_same_table(
+    spark, awkward_dir, tmp_path, name, table_type
+):
+    cards, rules = read_table(spark, awkward_dir, "raw_cards"), CatalogRules.read(
+        spark, awkward_dir
+    )
     extra = [read_table(spark, awkward_dir, "crawl_runs")] if table_type is DailyCatalog else []
     table = table_type(spark, str(tmp_path), rules, *extra)
-    batches = ["card_id % 3 = 0", "false", "crawl_date >= '2025-03-12' AND card_id % 3 < 2", "card_id % 3 > 0"]
-    for number, condition in [*enumerate(batches), (3, batches[3]), (4, "crawl_date > '2025-03-15'")]:
+    batches = [
+        "card_id % 3 = 0",
+        "false",
+        "crawl_date >= '2025-03-12' AND card_id % 3 < 2",
+        "card_id % 3 > 0",
+    ]
+    for number, condition in [
+        *enumerate(batches), (3, batches[3]), (4, "crawl_date > '2025-03-15'")
+    ]:
         table.load(number, cards.where(condition))
     assert_same_rows(table.read(), sql_rows(awkward_dir, name))
 
 
-@pytest.mark.parametrize(("name", "folder"), [("listing_upsert", "listings"), ("price_history_merge", "price_versions")])
-def test_a_stopped_batch_leaves_the_last_state_and_is_resumed(spark, awkward_dir, tmp_path, monkeypatch, name, folder):
+@pytest.mark.parametrize(
+    ("name", "folder"), [("listing_upsert", "listings"), ("price_history_merge", "price_versions")]
+)
+def test_a_stopped_batch_leaves_the_last_state_and_is_resumed(
+    spark, awkward_dir, tmp_path, monkeypatch, name, folder
+):
     write = SnapshotTable.write
 
     def stop_in_second_batch(table, batch, rows):
@@ -54,7 +73,9 @@ def test_a_stopped_batch_leaves_the_last_state_and_is_resumed(spark, awkward_dir
     (first_batch,) = table.finished()
     assert table.read().count() > 0
 
-    assert_same_rows(JOBS[name](spark, awkward_dir, str(tmp_path), batches=1), sql_rows(awkward_dir, name))
+    assert_same_rows(
+        JOBS[name](spark, awkward_dir, str(tmp_path), batches=1), sql_rows(awkward_dir, name)
+    )
     assert table.finished()[:-1] == [first_batch]
 
 
@@ -66,7 +87,9 @@ def test_a_snapshot_table_keeps_three_copies_and_the_state_before_a_repeated_bat
     assert len(list(tmp_path.iterdir())) == 3
 
 
-def test_a_load_that_stops_while_replacing_partitions_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_load_that_stops_while_replacing_partitions_loses_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     replace = DatedTable.replace_partitions
 
     def stop_halfway_in_second_batch(table, rows):
@@ -89,14 +112,19 @@ def test_a_load_that_stops_while_replacing_partitions_loses_nothing(spark, awkwa
 
 def test_a_later_load_touches_only_the_partitions_of_its_cards(spark, data_folder, tmp_path):
     later = NOON + timedelta(hours=2)
-    runs = [dict(run_id=1, category_id=1, started_at=NOON), dict(run_id=2, category_id=1, started_at=later)]
+    runs = [
+        dict(run_id=1, category_id=1, started_at=NOON),
+        dict(run_id=2, category_id=1, started_at=later),
+    ]
     cards = [card(1), card(2, "pelko")]
     resumable_catalog_load(spark, data_folder(raw_cards=cards, crawl_runs=runs), str(tmp_path))
     untouched = tmp_path / "catalog/crawl_date=2025-03-03/source=pelkomart"
     before = files_in(untouched)
 
     grown = data_folder(raw_cards=[*cards, card(3, run_id=2, landed_at=later)], crawl_runs=runs)
-    assert sorted(row.card_id for row in resumable_catalog_load(spark, grown, str(tmp_path)).collect()) == [2, 3]
+    assert sorted(
+        row.card_id for row in resumable_catalog_load(spark, grown, str(tmp_path)).collect()
+    ) == [2, 3]
     assert before and files_in(untouched) == before
 
 

@@ -39,16 +39,30 @@ def test_collecting_too_much_is_an_error(spark):
 
 def test_a_dictionary_too_large_for_a_task_gives_the_same_brands(spark, awkward_dir):
     brands = BrandDictionary(read_table(spark, awkward_dir, "brand_rules"), max_rules_per_task=3)
-    tagged = brands.tag(with_name_facts(read_table(spark, awkward_dir, "raw_cards")), "lowered_name")
-    assert_same_rows(tagged.select("card_id", "brand", "rule_rank"), sql_rows(awkward_dir, "parse_brand"))
+    tagged = brands.tag(
+        with_name_facts(read_table(spark, awkward_dir, "raw_cards")), "lowered_name"
+    )
+    assert_same_rows(
+        tagged.select("card_id", "brand", "rule_rank"), sql_rows(awkward_dir, "parse_brand")
+    )
 
 
 @pytest.mark.parametrize("max_rules_per_task", [1, 100])
 def test_overlapping_empty_and_anchored_phrases(spark, data_folder, max_rules_per_task):
-    rules = [rule(1, "🍺b", at_start=True), rule(2, "bc"), rule(3, "abcd"), rule(4, "a.\n"), rule(5, "", "any")]
-    brands = BrandDictionary(read_table(spark, data_folder(brand_rules=rules), "brand_rules"), max_rules_per_task)
+    rules = [
+        rule(1, "🍺b", at_start=True),
+        rule(2, "bc"),
+        rule(3, "abcd"),
+        rule(4, "a.\n"),
+        rule(5, "", "any"),
+    ]
+    brands = BrandDictionary(
+        read_table(spark, data_folder(brand_rules=rules), "brand_rules"), max_rules_per_task
+    )
     expected = {"🍺bc": 1, "x🍺bc": 2, "abcd": 2, "za.\n": 4, "ax\n": 5, "": 5}
-    tagged = brands.tag(spark.createDataFrame([(text,) for text in expected], "text STRING"), "text")
+    tagged = brands.tag(
+        spark.createDataFrame([(text,) for text in expected], "text STRING"), "text"
+    )
     assert dict(tagged.select("text", "rule_rank").collect()) == expected
 
 
@@ -60,11 +74,21 @@ def test_values_at_places_are_exact(spark):
         "apart": [1, 10**9],
         "single": [7],
     }
-    counts = [(key, value, count) for key, values in groups.items() for value, count in Counter(values).items()]
+    counts = [
+        (key, value, count)
+        for key, values in groups.items()
+        for value, count in Counter(values).items()
+    ]
     frame = spark.createDataFrame(counts, "key STRING, value LONG, count LONG")
     result = values_at_places(frame, ["key"], "value", low=LOWER_MIDDLE, high=UPPER_MIDDLE, top="n")
     assert sorted(result.collect()) == sorted(
-        (key, len(values), sorted(values)[(len(values) - 1) // 2], sorted(values)[len(values) // 2], max(values))
+        (
+            key,
+            len(values),
+            sorted(values)[(len(values) - 1) // 2],
+            sorted(values)[len(values) // 2],
+            max(values),
+        )
         for key, values in groups.items()
     )
 
@@ -72,13 +96,18 @@ def test_values_at_places_are_exact(spark):
 @pytest.mark.parametrize(("count", "size"), [(1, 300), (7, 300), (7, 12)])
 def test_preceding_values_reach_across_slices(spark, uncoalesced, count, size):
     chance = random.Random(3)
-    rows = [(chance.choice("aaab"), NOON + timedelta(minutes=chance.randrange(600)), number) for number in range(size)]
+    rows = [
+        (chance.choice("aaab"), NOON + timedelta(minutes=chance.randrange(600)), number)
+        for number in range(size)
+    ]
     frame = spark.createDataFrame(rows, "key STRING, time TIMESTAMP, number LONG")
     result = with_preceding(frame, ["key"], ["time", "number"], "number", count)
     expected = {}
     for _, group in itertools.groupby(sorted(rows), key=lambda row: row[0]):
         numbers = [row[2] for row in group]
-        expected |= {number: numbers[max(0, place - count) : place] for place, number in enumerate(numbers)}
+        expected |= {
+            number: numbers[max(0, place - count) : place] for place, number in enumerate(numbers)
+        }
     assert dict(result.select("number", "preceding").collect()) == expected
 
 
@@ -87,9 +116,19 @@ def test_components_of_long_chains_and_large_stars(spark, edges_per_task):
     nodes = [f"n{number}" for number in range(500)]
     random.Random(4).shuffle(nodes)
     chain, star, pair = nodes[:300], nodes[300:498], nodes[498:]
-    edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), tuple(pair), tuple(pair), ("x", None)]
-    result = connected_components(spark.createDataFrame(edges, "a STRING, b STRING"), edges_per_task)
-    assert sorted(result.collect()) == sorted((node, min(part)) for part in (chain, star, pair) for node in part)
+    edges = [
+        *itertools.pairwise(chain),
+        *((star[0], leaf) for leaf in star),
+        tuple(pair),
+        tuple(pair),
+        ("x", None),
+    ]
+    result = connected_components(
+        spark.createDataFrame(edges, "a STRING, b STRING"), edges_per_task
+    )
+    assert sorted(result.collect()) == sorted(
+        (node, min(part)) for part in (chain, star, pair) for node in part
+    )
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
@@ -97,7 +136,11 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     chance = random.Random(5)
     words = list("abcdefghijklmnop")
     sets = [
-        (number, chance.choice("xxy"), sorted(set(chance.choices(words, range(1, 17), k=chance.randint(1, 14)))))
+        (
+            number,
+            chance.choice("xxy"),
+            sorted(set(chance.choices(words, range(1, 17), k=chance.randint(1, 14)))),
+        )
         for number in range(250)
     ]
     expected = [
@@ -114,13 +157,34 @@ def test_similar_sets_misses_no_pair(spark, threshold):
 def test_cell_effects_solve_least_squares_in_each_linked_group(spark, direct_limit):
     chance = random.Random(6)
     groups = [list("abcdef"), list("xy"), list("z")]
-    items = [group[start : start + 3] for group in groups for start in range(len(group)) for _ in range(2)]
-    rows = [(item, cell, chance.random() + item) for item, cells in enumerate(items) for cell in cells]
+    items = [
+        group[start : start + 3]
+        for group in groups
+        for start in range(len(group))
+        for _ in range(2)
+    ]
+    rows = [
+        (item, cell, chance.random() + item) for item, cells in enumerate(items) for cell in cells
+    ]
     cells = sum(groups, [])
-    design = [[row[0] == item for item in range(len(items))] + [row[1] == cell for cell in cells] for row in rows]
-    fitted = dict(zip(cells, np.linalg.lstsq(np.array(design, float), [row[2] for row in rows])[0][len(items) :]))
-    expected = {cell: fitted[cell] - np.mean([fitted[each] for each in group]) for group in groups for cell in group}
-    result = cell_effects(spark.createDataFrame(rows, "item LONG, cell STRING, value DOUBLE"), direct_limit)
+    design = [
+        [row[0] == item for item in range(len(items))] + [row[1] == cell for cell in cells]
+        for row in rows
+    ]
+    fitted = dict(
+        zip(
+            cells,
+            np.linalg.lstsq(np.array(design, float), [row[2] for row in rows])[0][len(items) :],
+        )
+    )
+    expected = {
+        cell: fitted[cell] - np.mean([fitted[each] for each in group])
+        for group in groups
+        for cell in group
+    }
+    result = cell_effects(
+        spark.createDataFrame(rows, "item LONG, cell STRING, value DOUBLE"), direct_limit
+    )
     assert dict(result.select("cell", "effect").collect()) == pytest.approx(expected, abs=1e-7)
 
 
@@ -135,11 +199,18 @@ def test_cell_effects_solve_least_squares_in_each_linked_group(spark, direct_lim
 )
 def test_natural_ranges_come_close_to_the_best_cuts(spark, values):
     def error(tops):
-        parts = [np.log([v for v in values if low < v <= high]) for low, high in itertools.pairwise([0, *tops])]
+        parts = [
+            np.log([v for v in values if low < v <= high])
+            for low, high in itertools.pairwise([0, *tops])
+        ]
         return sum(len(part) * part.var() for part in parts)
 
     *lower, highest = sorted(set(values))
-    best = min(error([*tops, highest]) for tops in itertools.combinations(lower, min(3, len(lower))))
-    ranges = natural_ranges(spark.createDataFrame([(value,) for value in values], "value DOUBLE"), "value", 4)
+    best = min(
+        error([*tops, highest]) for tops in itertools.combinations(lower, min(3, len(lower)))
+    )
+    ranges = natural_ranges(
+        spark.createDataFrame([(value,) for value in values], "value DOUBLE"), "value", 4
+    )
     assert len(ranges) == min(4, len(set(values)))
     assert error([each.top for each in ranges]) <= 1.1 * best

@@ -19,7 +19,10 @@ from tests.tables import NOON, assert_same_rows, card, page, read_rows, rows_of,
 
 def texts(html, selector):
     document = Page(html, TagCache())
-    return [document.text(element) for element in Selector.parse(selector).select(document, document.root)]
+    return [
+        document.text(element)
+        for element in Selector.parse(selector).select(document, document.root)
+    ]
 
 
 def shelf(*tiles):
@@ -103,19 +106,30 @@ def test_page_counts_say_why_a_page_gave_nothing(spark, data_folder):
 def test_crawl_counts_agree_with_plain_counting(spark, sample_dir, plain_cards):
     cards = plain_cards + read_rows(sample_dir, "raw_cards")
     good = Counter((row["run_id"], row["shop"]) for row in cards if row["error"] is None)
-    lines = sql_rows(sample_dir, "resolve_sources", "SELECT run_id, request_no, shop FROM result WHERE known")
+    lines = sql_rows(
+        sample_dir, "resolve_sources", "SELECT run_id, request_no, shop FROM result WHERE known"
+    )
     lines = [{**line, "products": good[line["run_id"], line["shop"]]} for line in lines]
     totals = Counter({run["run_id"]: 0 for run in read_rows(sample_dir, "crawl_runs")})
     for line in lines:
         totals[line["run_id"]] += line["products"]
-    lines += [dict(run_id=run, request_no=0, shop="all", products=total) for run, total in totals.items()]
+    lines += [
+        dict(run_id=run, request_no=0, shop="all", products=total) for run, total in totals.items()
+    ]
     assert_same_rows(crawl_counts(spark, sample_dir), lines)
 
 
 def test_rejected_cards_are_stored_with_their_fields_and_counted(spark, data_folder, tmp_path):
-    cards = [card(1), card(2, error="", name="kept"), card(3, "nowhere"), card(4, "nowhere", error="stale")]
+    cards = [
+        card(1),
+        card(2, error="", name="kept"),
+        card(3, "nowhere"),
+        card(4, "nowhere", error="stale"),
+    ]
     pages = [page(1, "tamzi", shelf(tile("a"), tile("b"))[:-9])]
-    result = rejected_cards(spark, data_folder(raw_cards=cards * 2, landed_pages=pages * 2), str(tmp_path))
+    result = rejected_cards(
+        spark, data_folder(raw_cards=cards * 2, landed_pages=pages * 2), str(tmp_path)
+    )
     assert sorted(result.select("origin", "origin_id", "ordinal", "reason", "error").collect()) == [
         ("card", 2, 1, "read_error", ""),
         ("card", 3, 1, "unknown_shop", None),
@@ -133,8 +147,13 @@ def redesigned_dir(data_folder):
     pages = []
     for day in range(8):
         price_class = {6: "cost", 7: "amount"}.get(day, "tile_price")
-        tiles = [tile(f"p{item}", f"{item + (day if item < 3 else 0)}.000đ", price_class) for item in range(25)]
-        pages.append(page(day, "tamzi", shelf(*tiles), crawl_date=NOON.date() + timedelta(days=day)))
+        tiles = [
+            tile(f"p{item}", f"{item + (day if item < 3 else 0)}.000đ", price_class)
+            for item in range(25)
+        ]
+        pages.append(
+            page(day, "tamzi", shelf(*tiles), crawl_date=NOON.date() + timedelta(days=day))
+        )
     return data_folder(landed_pages=pages + pages[-1:])
 
 
@@ -142,27 +161,46 @@ def test_selector_health_flags_the_days_of_a_redesign(spark, redesigned_dir):
     rows = rows_of(selector_health(spark, redesigned_dir))
     assert len(rows) == 8 * 5
     assert {row["cards"] for row in rows} == {25}
-    broken = [(row["crawl_date"].day, row["field_name"], row["usual_rate"]) for row in rows if row["broken"]]
+    broken = [
+        (row["crawl_date"].day, row["field_name"], row["usual_rate"])
+        for row in rows
+        if row["broken"]
+    ]
     assert sorted(broken) == [(9, "price_text_a", 0.75), (10, "price_text_a", 0.75)]
 
 
-def test_selector_repair_recovers_changed_prices_through_two_redesigns(spark, redesigned_dir, tmp_path):
+def test_selector_repair_recovers_changed_prices_through_two_redesigns(
+    spark, redesigned_dir, tmp_path
+):
     rows = rows_of(selector_repair(spark, redesigned_dir, str(tmp_path)))
     assert sorted((row["page_id"], row["ordinal"], row["recovered_value"]) for row in rows) == [
-        (day, item + 1, f"{item + (day if item < 3 else 0)}.000đ") for day in (6, 7) for item in range(25)
+        (day, item + 1, f"{item + (day if item < 3 else 0)}.000đ")
+        for day in (6, 7)
+        for item in range(25)
+    ]
+    learned = spark.read.parquet(f"{tmp_path}/learned_selectors").select(
+        "old_selector", "learned_selector"
+    )
+    assert sorted(learned.collect()) == [
+        ("div.tile_price", "div.amount"), ("div.tile_price", "div.cost")
     ]
-    learned = spark.read.parquet(f"{tmp_path}/learned_selectors").select("old_selector", "learned_selector")
-    assert sorted(learned.collect()) == [("div.tile_price", "div.amount"), ("div.tile_price", "div.cost")]
 
 
-def test_a_learned_selector_finds_the_recovered_values_when_it_is_configured(spark, sample_dir, data_folder):
+def test_a_learned_selector_finds_the_recovered_values_when_it_is_configured(
+    spark, sample_dir, data_folder
+):
     recovered = rows_of(selector_repair(spark, sample_dir))
     learned = {(row["shop"], row["field_name"]): row["learned_selector"] for row in recovered}
     selectors = [
         {**row, "selector": learned.get((row["shop"], row["field_name"]), row["selector"])}
         for row in read_rows(sample_dir, "shop_selectors")
     ]
-    repaired_dir = data_folder(shop_selectors=selectors, landed_pages=read_rows(sample_dir, "landed_pages"))
+    repaired_dir = data_folder(
+        shop_selectors=selectors, landed_pages=read_rows(sample_dir, "landed_pages")
+    )
     cards = {(row["page_id"], row["ordinal"]): row for row in plain_page_cards(repaired_dir)}
     assert set(learned) == {("hunvi", "price_text_a")}
-    assert all(cards[row["page_id"], row["ordinal"]]["price_text_a"] == row["recovered_value"] for row in recovered)
+    assert all(
+        cards[row["page_id"], row["ordinal"]]["price_text_a"] == row["recovered_value"]
+        for row in recovered
+    )

@@ -31,7 +31,9 @@ def steps(plan_text):
 
 
 def test_the_catalogue_needs_no_shuffle_and_one_python_step(spark, sample_dir, plan):
-    catalog = CatalogRules.read(spark, sample_dir).accept(read_table(spark, sample_dir, "raw_cards"))
+    catalog = CatalogRules.read(spark, sample_dir).accept(
+        read_table(spark, sample_dir, "raw_cards")
+    )
     text = plan(catalog.select(*CATALOG_COLUMNS))
     assert "Exchange" not in steps(text)
     assert [step for step in steps(text) if "Python" in step] == ["ArrowEvalPython"]
@@ -53,7 +55,9 @@ def test_each_page_is_parsed_once(spark, sample_dir, plan, job):
 
 def test_a_single_shop_and_a_batch_are_filtered_in_the_scan(spark, sample_dir, plan):
     assert "EqualTo(shop,pelko)" in plan(shop_records(spark, sample_dir, "pelko"))
-    assert "GreaterThan(landed_at" in plan(Batch(0, 1).rows_of(read_table(spark, sample_dir, "raw_cards")))
+    assert "GreaterThan(landed_at" in plan(
+        Batch(0, 1).rows_of(read_table(spark, sample_dir, "raw_cards"))
+    )
 
 
 def test_top_offers_are_limited_before_the_shuffle(spark, sample_dir, plan):

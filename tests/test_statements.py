@@ -10,7 +10,9 @@ from tests.tables import assert_same_rows, rows_of, sql_rows
 
 STATED_JOBS = sorted(set(JOBS) & set(statement_names()))
 CORE_JOBS = ["unified_catalog", "shop_offers", "daily_prices", "product_clusters"]
-CASES = [("awkward_dir", name) for name in STATED_JOBS] + [("sample_dir", name) for name in CORE_JOBS]
+CASES = [("awkward_dir", name) for name in STATED_JOBS] + [
+    ("sample_dir", name) for name in CORE_JOBS
+]
 EMPTY_CASES = [("empty_dir", name) for name in JOBS if name != "shop_export"]
 
 
@@ -26,10 +28,14 @@ def outcomes(spark, request):
     def run(name, data_dir):
         return rows_of(JOBS[name](spark, data_dir))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(6) as pool:
         return {
-            (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            (case["data"], case["name"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["data"])
+            )
             for case in cases
         }
 

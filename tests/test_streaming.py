@@ -11,7 +11,16 @@ from shelfline.plans.catalog.exports import shop_records
 from shelfline.streaming.ingest import CardIngest, PageIngest, stream_page_catalog
 from shelfline.streaming.monitoring import HourlyCounts, MissingShops
 from shelfline.streaming.prices import PriceDrops
-from tests.tables import NOON, assert_same_rows, card, page, read_rows, rows_of, sql_rows, write_rows
+from tests.tables import (
+    NOON,
+    assert_same_rows,
+    card,
+    page,
+    read_rows,
+    rows_of,
+    sql_rows,
+    write_rows,
+)
 
 
 class Feed:
@@ -25,7 +34,9 @@ class Feed:
 
     def deliver(self, rows, table="raw_cards", stop_before_commit=False):
         self.files += 1
-        write_rows(self.landing / table / f"{self.files}.parquet", rows, f"{self.data_dir}/{table}.parquet")
+        write_rows(
+            self.landing / table / f"{self.files}.parquet", rows, f"{self.data_dir}/{table}.parquet"
+        )
         if stop_before_commit:
             self._run_and_stop()
         job = self.new_job()
@@ -45,7 +56,9 @@ class Feed:
             job.start(str(self.landing)).awaitTermination()
 
 
-@pytest.mark.parametrize("name", ["stream_card_ingest", "stream_cheapest_offers", "stream_price_drops"])
+@pytest.mark.parametrize(
+    "name", ["stream_card_ingest", "stream_cheapest_offers", "stream_price_drops"]
+)
 def test_shuffled_and_repeated_deliveries_with_a_stop(spark, awkward_dir, tmp_path, name):
     cards = read_rows(awkward_dir, "raw_cards")
     random.Random(1).shuffle(cards)
@@ -61,7 +74,9 @@ def test_bad_cards_are_quarantined_once(spark, data_folder, tmp_path):
     feed = Feed(spark, CardIngest, data_folder(), tmp_path)
     feed.deliver(cards * 2)
     rejects = feed.deliver(cards).rejects.read()
-    assert sorted(rejects.select("card_id", "reason").collect()) == [(2, "read_error"), (3, "unknown_shop")]
+    assert sorted(rejects.select("card_id", "reason").collect()) == [
+        (2, "read_error"), (3, "unknown_shop")
+    ]
 
 
 def test_hourly_counts_survive_a_stop_and_redeliveries(spark, awkward_dir, tmp_path):
@@ -100,10 +115,16 @@ def test_missing_shops_do_not_depend_on_which_stream_is_ahead(spark, awkward_dir
 
 def test_a_shop_is_missing_only_after_its_deadline(spark, data_folder, tmp_path):
     feed = Feed(spark, MissingShops, data_folder(), tmp_path)
-    feed.deliver([dict(run_id=1, category_id=1, started_at=NOON, sources=["tamzi", "pelko"])], "crawl_runs")
-    job = feed.deliver([page(1, "pelko", None, landed_at=NOON + timedelta(hours=1))], "landed_pages")
+    feed.deliver(
+        [dict(run_id=1, category_id=1, started_at=NOON, sources=["tamzi", "pelko"])], "crawl_runs"
+    )
+    job = feed.deliver(
+        [page(1, "pelko", None, landed_at=NOON + timedelta(hours=1))], "landed_pages"
+    )
     assert job.result(as_of=NOON + timedelta(minutes=59)).count() == 0
-    assert [row.shop for row in job.result(as_of=NOON + timedelta(minutes=61)).collect()] == ["tamzi"]
+    assert [row.shop for row in job.result(as_of=NOON + timedelta(minutes=61)).collect()] == [
+        "tamzi"
+    ]
 
 
 def test_each_page_enters_the_catalogue_once(spark, tiny_dir, tmp_path):
@@ -115,7 +136,11 @@ def test_each_page_enters_the_catalogue_once(spark, tiny_dir, tmp_path):
 
     columns = job.result().columns
     shops = [row["shop"] for row in read_rows(tiny_dir, "shops")]
-    expected = [row for shop in shops for row in rows_of(shop_records(spark, tiny_dir, shop).select(columns).distinct())]
+    expected = [
+        row
+        for shop in shops
+        for row in rows_of(shop_records(spark, tiny_dir, shop).select(columns).distinct())
+    ]
     assert_same_rows(job.result(), expected)
     assert_same_rows(stream_page_catalog(spark, tiny_dir), expected)
     assert job.rejects.read().where("page_id = -1").select("error").collect() == [("cut_off",)]

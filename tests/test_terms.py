@@ -7,12 +7,26 @@ from shelfline.plans.quality.values import badge_mismatches
 from tests.tables import card, rows_of
 
 NOTES = {
-    "MUA 3 BỚT THÊM 10%": [dict(kind="multi_buy_discount", min_quantity=3, percent_off=10, effective_price=108_000)],
-    "Mua 2 thùng giảm 5%": [dict(kind="multi_buy_discount", min_quantity=2, percent_off=5, effective_price=114_000)],
-    "Mua\xa02  tặng 1": [dict(kind="buy_get_free", min_quantity=2, free_quantity=1, effective_price=80_000)],
-    "Mua 2 tặng 12 ly sứ": [dict(kind="gift", min_quantity=2, gift_quantity=12, detail="ly sứ", effective_price=120_000)],
+    "MUA 3 BỚT THÊM 10%": [
+        dict(kind="multi_buy_discount", min_quantity=3, percent_off=10, effective_price=108_000)
+    ],
+    "Mua 2 thùng giảm 5%": [
+        dict(kind="multi_buy_discount", min_quantity=2, percent_off=5, effective_price=114_000)
+    ],
+    "Mua\xa02  tặng 1": [
+        dict(kind="buy_get_free", min_quantity=2, free_quantity=1, effective_price=80_000)
+    ],
+    "Mua 2 tặng 12 ly sứ": [
+        dict(kind="gift", min_quantity=2, gift_quantity=12, detail="ly sứ", effective_price=120_000)
+    ],
     "Đơn từ 300.000đ bớt 7,5 %": [
-        dict(kind="order_discount", min_quantity=3, min_spend=300_000, percent_off=7.5, effective_price=111_000)
+        dict(
+            kind="order_discount",
+            min_quantity=3,
+            min_spend=300_000,
+            percent_off=7.5,
+            effective_price=111_000,
+        )
     ],
     "Thẻ bạc bớt 5%\nThẻ vàng bớt 150%": [
         dict(kind="member_rate", detail="Thẻ bạc", percent_off=5, effective_price=114_000),
@@ -23,14 +37,19 @@ NOTES = {
         dict(kind="purchase_limit", max_quantity=2, detail="suất/ngày", effective_price=120_000),
     ],
     "Combo 3\\1 <cuối tuần>": [dict(kind="combo", min_quantity=3, detail="cuối tuần")],
-    "x " * 9000 + "Giao lạnh trong 3 giờ": [dict(kind="delivery", detail="3 giờ", effective_price=120_000)],
+    "x " * 9000 + "Giao lạnh trong 3 giờ": [
+        dict(kind="delivery", detail="3 giờ", effective_price=120_000)
+    ],
     "MH-4410": [dict(kind="other")],
     " ": [],
 }
 
 
 def test_terms_and_their_effective_prices(spark, data_folder):
-    cards = [card(number, "pelko", note_text=note, price_text_a="120.000đ") for number, note in enumerate(NOTES)]
+    cards = [
+        card(number, "pelko", note_text=note, price_text_a="120.000đ")
+        for number, note in enumerate(NOTES)
+    ]
     terms = offer_terms(spark, data_folder(raw_cards=cards * 2)).orderBy("card_id", "term_no")
     found = rows_of(terms.drop("shop", "term_text", "shelf_price"))
     assert [{name: value for name, value in row.items() if value is not None} for row in found] == [
@@ -48,11 +67,19 @@ def test_terms_follow_the_shop_and_need_no_price(spark, data_folder):
 
 
 def test_badges_are_compared_exactly(spark, data_folder):
-    badges = {"11%": False, "9%": False, f"11.{'0' * 40}1%": True, f"8.{'9' * 40}%": True, f"10.{'9' * 40}%": False}
+    badges = {
+        "11%": False,
+        "9%": False,
+        f"11.{'0' * 40}1%": True,
+        f"8.{'9' * 40}%": True,
+        f"10.{'9' * 40}%": False,
+    }
     badges["9" * 40 + "%"] = True
     cards = [
         card(number, badge_text=badge, old_price_text=str(10**17), price_text_a=str(9 * 10**16))
         for number, badge in enumerate(badges)
     ]
-    flagged = {row.card_id for row in badge_mismatches(spark, data_folder(raw_cards=cards)).collect()}
+    flagged = {
+        row.card_id for row in badge_mismatches(spark, data_folder(raw_cards=cards)).collect()
+    }
     assert [number in flagged for number in range(len(badges))] == list(badges.values())
