@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.names import product_words
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.learning.features import folded
-from shelfline.operators.aggregates import last_per_key, summarize
+from shelfline.operators.aggregates import summarize
 from shelfline.session import checkpoint, new_folder
 from shelfline.sinks.reports import report
 from shelfline.sinks.tables import replace_table
@@ -24,8 +24,7 @@ from shelfline.sources.tables import read_for_parsing, read_table
 
 MAX_WORDS_PER_SPELLING = 4
 
-# A word becomes a spelling of a brand if it stands in this many labelled names, nearly all of that
-# brand.
+# A word is learned for a brand if it stands in this many labelled names, and in hardly any others.
 MIN_NAMES_PER_SPELLING = 5
 MIN_SPELLING_PURITY = 0.9
 
@@ -48,11 +47,10 @@ def known_spellings(rules: DataFrame, labels: DataFrame) -> DataFrame:
         brand="max_by(reviewed_brand, count)",
         learned=f"max(count) >= {MIN_NAMES_PER_SPELLING}"
         f" AND max(count) >= {MIN_SPELLING_PURITY} * sum(count)",
-    ).where("learned AND brand != ''")
+    ).where("learned")
+    spellings = listed.unionByName(learned.join(rules.select("brand"), "brand", "semi"))
     return summarize(
-        listed.unionByName(learned).where("spelling != ''"),
-        ["spelling", "brand"],
-        learned="every(learned)",
+        spellings.where("spelling != ''"), ["spelling", "brand"], learned="every(learned)"
     )
 
 
@@ -106,9 +104,7 @@ def find_spellings(names: DataFrame, spellings: DataFrame) -> DataFrame:
 
 def _most_credible(finds: DataFrame, classifier: PipelineModel, rows: DataFrame) -> DataFrame:
     credible = with_chance(finds, classifier, "chance").where("chance >= 0.5")
-    best = last_per_key(credible, ["name"], ["chance", "brand"], ["brand"]).toDF(
-        "name", "predicted_brand"
-    )
+    best = summarize(credible, ["name"], predicted_brand="max(struct(chance, brand)).brand")
     return rows.join(checkpoint(best), "name", "left").fillna("", "predicted_brand")
 
 
@@ -140,14 +136,11 @@ class BrandModel:
 def learned_brand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to recognize brands that the dictionary misses, and predict each labelled name's."""
     output_dir = output_dir or new_folder(spark, "learned_brand")
-    labels = read_for_parsing(spark, data_dir, "brand_labels")
-    training = labels.where("NOT holdout AND reviewed_brand IS NOT NULL").select(
-        "name", "reviewed_brand"
-    )
-    spellings = checkpoint(
-        known_spellings(read_table(spark, data_dir, "brand_rules"), training.distinct())
-    )
-    finds = checkpoint(find_spellings(labels, spellings))
+    labels = read_for_parsing(spark, data_dir, "brand_labels", spread_by=["name"])
+    rules = read_table(spark, data_dir, "brand_rules")
+    training = labels.where("NOT holdout").select("name", "reviewed_brand").dropna()
+    spellings = checkpoint(known_spellings(rules, training.distinct()))
+    finds = checkpoint(find_spellings(labels.select("name").distinct(), spellings))
     classifier = train_classifier(finds.join(training, "name"), _FEATURES, "brand = reviewed_brand")
     BrandModel(spellings, classifier).save(f"{output_dir}/model")
 

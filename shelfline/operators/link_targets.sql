@@ -9,7 +9,8 @@ parts AS (
     SELECT *, regexp_extract(base, '^[^/]*//[^/?]*') AS origin,
         split_part(substr(base, length(origin) + 1), '?', 1) AS base_path,
         regexp_extract(link, '^[^?#]*') AS link_path,
-        if(link LIKE '/%', link_path, regexp_replace(base_path, '/[^/]*$', '') || '/' || link_path) AS merged,
+        if(link LIKE '/%', link_path, regexp_replace(base_path, '/[^/]*$', '') || '/' || link_path)
+            AS merged,
         string_split(merged, '/') AS segments,
         list_reduce(segments, lambda kept, segment: CASE segment
             WHEN '.' THEN kept

@@ -7,7 +7,8 @@ WITH names AS (
 winners AS (
     SELECT written, min(rule_rank) AS rule_rank, arg_min(brand, rule_rank) AS brand
     FROM names
-    JOIN brand_rules ON if(at_start, starts_with(lowered, lower(phrase)), contains(lowered, lower(phrase)))
+    JOIN brand_rules
+        ON if(at_start, starts_with(lowered, lower(phrase)), contains(lowered, lower(phrase)))
     GROUP BY written
 )
 SELECT written, name, lowered, rule_rank, coalesce(brand, '') AS brand,

@@ -1,8 +1,11 @@
 """An exact self-join of word sets on Jaccard similarity.
 
-Uses the prefix, length and position filters of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (WWW 2008). With the words of all sets in one order, rarest first, two similar
-sets must share one of their first few. So sets meet only over rare words, and no pair is missed.
+Sets that differ only in words which nobody else has are equally similar to everything, so they form
+one class and are compared once. That takes care of copies and of near-copies, however many there
+are. Classes are joined with the prefix, length and position filters of Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection" (WWW 2008): with all words in one order, rarest
+first, two similar sets must share one of their first few. They meet only over rare words, and no
+pair is missed.
 """
 
 from __future__ import annotations
@@ -13,56 +16,63 @@ from pyspark.sql import DataFrame
 
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.skew import salted_join
-from shelfline.session import checkpoint
 
 # The work for one word grows with the square of its sets, so slices are kept small.
 SETS_PER_SLICE = 2_000
 
+CLASS_COLUMNS = ("class_id", "block", "size", "words")
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The sets with their ``words`` ordered by how many sets of their block have them."""
-    uses = sets.selectExpr("set_id", "block", "explode(words) AS word")
-    counted = salted_join(uses, uses.groupBy("block", "word").count(), ["block", "word"], "set_id")
-    return summarize(
-        counted, ["set_id", "block"], words="sort_array(collect_list(struct(count, word))).word"
-    )
 
+def classify_sets(items: DataFrame, key: str) -> DataFrame:
+    """Stored ``items`` with a unique ``key``, a ``block`` and distinct ``words``, put into classes.
+
+    ``size`` becomes the number of all words, and ``words`` those that others in the block have as
+    well, rarest first. Items without a block or without words are left out.
+    """
+    others = [column for column in items.columns if column != "words"]
+    uses = items.selectExpr(*others, "size(words) AS size", "explode(words) AS word")
+    counted = salted_join(uses, uses.groupBy("block", "word").count(), ["block", "word"], key)
+    shared = "sort_array(collect_list(if(count > 1, struct(count, word), NULL))).word"
+    ordered = summarize(counted, [*others, "size"], words=shared)
+    return ordered.selectExpr("*", "md5(to_json(struct(block, size, words))) AS class_id")
 
-def _prefixes(sets: DataFrame, side: str, shared: Fraction) -> DataFrame:
-    """Each set under enough of its first words to meet any that has a ``shared`` part of all."""
-    return sets.selectExpr(
+
+def _prefixes(classes: DataFrame, side: str, shared: Fraction) -> DataFrame:
+    """Each class under enough of its first words to meet any that has a ``shared`` part of all."""
+    length = f"int(size * {(1 - shared).numerator} div {(1 - shared).denominator}) + 1"
+    unique = "(size - size(words))"
+    return classes.selectExpr(
         "block",
-        f"set_id AS set_{side}",
-        f"words AS words_{side}",
-        f"size(words) AS size_{side}",
-        f"posexplode(slice(words, 1, int(size(words) * {(1 - shared).numerator}"
-        f" div {(1 - shared).denominator}) + 1)) AS (skipped_{side}, word)",
+        f"struct(*) AS {side}",
+        f"posexplode(slice(words, 1, greatest({length} - {unique}, 0))) AS (skipped_{side}, word)",
     )
 
 
-def similar_sets(
-    sets: DataFrame, threshold: Fraction, sets_per_slice: int = SETS_PER_SLICE
+def similar_classes(
+    classes: DataFrame, threshold: Fraction, sets_per_slice: int = SETS_PER_SLICE
 ) -> DataFrame:
-    """``set_a``, ``set_b`` and ``similarity`` of each two sets of a block that reach the threshold.
+    """The rows ``a`` and ``b`` of each two classes whose members reach the ``similarity`` asked.
 
-    ``sets`` is stored and has a unique ``set_id``, a ``block`` and distinct ``words``. Each pair
-    comes once: it is kept only under its rarest common word.
+    ``classes`` is stored and has one row per class. A class is paired with itself too, if two of
+    its members would be similar. Every other pair comes once, under its rarest common word.
     """
-    ordered = checkpoint(_rarest_first(sets))
-    smaller = _prefixes(ordered, "a", 2 * threshold / (1 + threshold))
-    larger = _prefixes(ordered, "b", threshold)
 
     def suffices(overlap: str) -> str:
-        union = f"(size_a + size_b - {overlap})"
+        union = f"(a.size + b.size - {overlap})"
         return f"{overlap} * {threshold.denominator} >= {union} * {threshold.numerator}"
 
+    smaller = _prefixes(classes, "a", 2 * threshold / (1 + threshold))
+    larger = _prefixes(classes, "b", threshold)
+    with_others = (
+        salted_join(smaller, larger, ["block", "word"], "a.class_id", sets_per_slice)
+        .where("a.size < b.size OR (a.size = b.size AND a.class_id < b.class_id)")
+        .where(suffices("least(size(a.words) - skipped_a, size(b.words) - skipped_b)"))
+        .selectExpr("*", "array_intersect(a.words, b.words) AS common")
+        .where("get(common, 0) = word")
+        .selectExpr("a", "b", "size(common) AS overlap")
+    )
     return (
-        salted_join(smaller, larger, ["block", "word"], "set_a", sets_per_slice)
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(suffices("least(size_a - skipped_a, size_b - skipped_b)"))
-        .selectExpr("*", "array_intersect(words_a, words_b) AS common")
-        .where(f"{suffices('size(common)')} AND get(common, 0) = word")
-        .selectExpr(
-            "set_a", "set_b", "size(common) / (size_a + size_b - size(common)) AS similarity"
-        )
+        with_others.union(classes.selectExpr("struct(*) AS a", "struct(*) AS b", "size(words)"))
+        .where(suffices("overlap"))
+        .selectExpr("a", "b", "overlap / (a.size + b.size - overlap) AS similarity")
     )

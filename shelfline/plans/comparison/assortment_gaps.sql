@@ -1,6 +1,7 @@
 WITH weekly AS (SELECT *, date_trunc('week', crawl_date)::DATE AS week_start FROM shop_offers),
 common AS (
-    SELECT week_start, product_key, count(DISTINCT shop) AS rival_count, min(best_price) AS lowest_price
+    SELECT week_start, product_key, count(DISTINCT shop) AS rival_count,
+        min(best_price) AS lowest_price
     FROM weekly
     GROUP BY ALL
     HAVING rival_count >= 2

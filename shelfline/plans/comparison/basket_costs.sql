@@ -1,5 +1,6 @@
 WITH weekly AS (
-    SELECT date_trunc('week', crawl_date)::DATE AS week_start, product_key, shop, avg(best_price) AS price
+    SELECT date_trunc('week', crawl_date)::DATE AS week_start, product_key, shop,
+        avg(best_price) AS price
     FROM shop_offers
     WHERE best_price < 10000000
     GROUP BY ALL

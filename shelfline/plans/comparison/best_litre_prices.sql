@@ -8,7 +8,8 @@ priced AS (
     WHERE number BETWEEN 1 AND 99999
 )
 SELECT brand, crawl_date,
-    row_number() OVER (PARTITION BY brand, crawl_date ORDER BY litre_price, product_key, shop)::INT AS place,
+    row_number() OVER (PARTITION BY brand, crawl_date ORDER BY litre_price, product_key, shop)::INT
+        AS place,
     product_key, shop, best_price, volume_ml, litre_price
 FROM priced
 QUALIFY place <= 3

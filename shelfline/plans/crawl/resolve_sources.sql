@@ -1,5 +1,6 @@
 WITH typed AS (
-    SELECT run_id, list_transform(sources, lambda entry: lower(coalesce(entry, ''))) AS entries FROM crawl_runs
+    SELECT run_id, list_transform(sources, lambda entry: lower(coalesce(entry, ''))) AS entries
+    FROM crawl_runs
 ),
 wanted AS (
     SELECT run_id,
@@ -8,4 +9,7 @@ wanted AS (
     FROM typed
 )
 SELECT *, shop IN (SELECT shop FROM shops) AS known
-FROM (SELECT run_id, generate_subscripts(entries, 1)::INT AS request_no, unnest(entries) AS shop FROM wanted)
+FROM (
+    SELECT run_id, generate_subscripts(entries, 1)::INT AS request_no, unnest(entries) AS shop
+    FROM wanted
+)

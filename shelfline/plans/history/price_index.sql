@@ -1,5 +1,6 @@
 WITH ratios AS (
-    SELECT shop, later.crawl_date, later.price_after_promotion / earlier.price_after_promotion AS ratio
+    SELECT shop, later.crawl_date,
+        later.price_after_promotion / earlier.price_after_promotion AS ratio
     FROM shop_days
     JOIN daily_prices AS later USING (shop, crawl_date)
     JOIN daily_prices AS earlier USING (shop, code)

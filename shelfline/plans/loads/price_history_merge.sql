@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *, row_number() OVER (PARTITION BY code ORDER BY crawl_date)
-        - row_number() OVER (PARTITION BY code, price, price_after_promotion ORDER BY crawl_date) AS stretch
+        - row_number() OVER (PARTITION BY code, price, price_after_promotion ORDER BY crawl_date)
+            AS stretch
     FROM daily_prices
 )
 SELECT code, min(crawl_date) AS valid_from,

@@ -42,8 +42,7 @@ def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFra
         "days_seen",
         F.when(earlier, 0).otherwise(-F.col("days_seen")).alias("recounted"),
     )
-    # Of a code's known days since then, those outside the later versions were in the last earlier
-    # one.
+    # The last earlier version gives up the restated days that no later version had counted.
     in_order = "OVER (PARTITION BY code ORDER BY day)"
     last_earlier = f"day = max(if(day < DATE '{since}', day, NULL)) OVER (PARTITION BY code)"
     observations = (
@@ -59,9 +58,8 @@ def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFra
         .selectExpr("*", f"NOT prices <=> lag(prices) {in_order} AS opens")
         .selectExpr("*", "prices.*", f"max(if(opens, day, NULL)) {in_order} AS valid_from")
     )
-    return summarize(
-        observations, ["code", "valid_from", *_PRICES], days_seen="sum(days_seen)"
-    ).selectExpr(
+    merged = summarize(observations, ["code", "valid_from", *_PRICES], days_seen="sum(days_seen)")
+    return merged.selectExpr(
         "code",
         "valid_from",
         "lead(valid_from) OVER (PARTITION BY code ORDER BY valid_from) AS valid_to",
@@ -97,9 +95,8 @@ class PriceVersions(BatchLoad):
             .where(F.col("crawl_date") >= F.lit(since))
             .withColumn("known", F.col("batch") < batch)
         )
-        self._versions.write(
-            batch, merge_versions(self._versions.read(before=batch), closes, since)
-        )
+        stored = self._versions.read(before=batch)
+        self._versions.write(batch, merge_versions(stored, closes, since))
 
     def read(self) -> DataFrame:
         return self._versions.read()

@@ -3,4 +3,5 @@ SELECT card_id, run_id, category_id,
     price, price_after_promotion, promotion, url, note, crawl_date, product_key
 FROM distinct_cards
 JOIN crawl_runs USING (run_id)
-QUALIFY rank() OVER (PARTITION BY category_id, shop, crawl_date ORDER BY started_at DESC, run_id DESC) = 1
+QUALIFY rank() OVER (PARTITION BY category_id, shop, crawl_date ORDER BY started_at DESC,
+    run_id DESC) = 1

@@ -1,7 +1,7 @@
 """Listings of different shops that name the same product, and the product master they form.
 
-Listings with the same size and words are compared as one, however many there are. Only the list of
-pairs spells them out again; clustering never does.
+A group is one shop's listings of one class of word sets. Only the list of pairs spells groups out
+into their listings; clustering never does, so it stays linear where the pairs cannot.
 """
 
 from __future__ import annotations
@@ -15,7 +15,12 @@ from shelfline.functions.names import millilitres, product_words
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.components import connected_components
 from shelfline.operators.reductions import read_current_listings
-from shelfline.operators.set_similarity import SETS_PER_SLICE, similar_sets
+from shelfline.operators.set_similarity import (
+    CLASS_COLUMNS,
+    SETS_PER_SLICE,
+    classify_sets,
+    similar_classes,
+)
 from shelfline.operators.skew import salted_join
 from shelfline.session import checkpoint
 
@@ -24,55 +29,38 @@ MIN_SIMILARITY = Fraction(3, 5)
 _LISTING_COLUMNS = ("shop", "normalized_name", "capacity", "packing")
 
 
-def _with_word_sets(listings: DataFrame) -> DataFrame:
-    """Each listing's size ``block``, its ``words`` and, if it has both, their ``set_id``."""
-    described = listings.withColumns(
-        {
-            "block": F.concat(millilitres(F.col("capacity")), F.lit("x"), "packing"),
-            "words": F.sort_array(product_words(F.col("normalized_name"))),
-        }
+def _members(listings: DataFrame) -> DataFrame:
+    """The stored listings that have a size and words, with their class and ``group``."""
+    described = listings.select(
+        "code",
+        "shop",
+        F.concat(millilitres(F.col("capacity")), F.lit("x"), "packing").alias("block"),
+        product_words(F.col("normalized_name")).alias("words"),
     )
-    set_id = "md5(block || ' ' || nullif(array_join(words, ' '), '')) AS set_id"
-    return checkpoint(described.selectExpr("code", "shop", "block", "words", set_id))
+    return checkpoint(classify_sets(described, "code").selectExpr("*", "class_id || shop AS group"))
 
 
 def _linked_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs of groups from two shops; a group is one shop's listings of one set."""
-    sets = checkpoint(
-        summarize(
-            members.where("set_id IS NOT NULL"),
-            ["set_id", "block", "words"],
-            shops="collect_set(shop)",
-        )
-        .selectExpr("struct(set_id AS id, sort_array(shops) AS shops) AS set_id", "block", "words")
-    )
-    with_themselves = sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
+    """The pairs of groups, from two shops, whose listings are similar."""
+    classes = checkpoint(summarize(members, CLASS_COLUMNS, shops="collect_set(shop)"))
     return (
-        similar_sets(sets, threshold)
-        .unionByName(with_themselves)
-        .selectExpr("*", "explode(set_a.shops) AS shop_a")
+        similar_classes(classes, threshold)
+        .selectExpr("*", "explode(a.shops) AS shop_a")
+        .selectExpr("*", "explode(b.shops) AS shop_b")
+        .where("shop_a < shop_b OR (shop_a > shop_b AND a.class_id != b.class_id)")
         .selectExpr(
-            "set_a.id AS set_a",
-            "set_b.id AS set_b",
-            "shop_a",
-            "explode(set_b.shops) AS shop_b",
-            "similarity",
+            "a.class_id || shop_a AS group_a", "b.class_id || shop_b AS group_b", "similarity"
         )
-        .where("shop_a < shop_b OR (shop_a > shop_b AND set_a != set_b)")
     )
 
 
 def pair_listings(listings: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """All pairs of listings from two shops with the same size and enough words in common."""
-    members = _with_word_sets(listings)
+    members = _members(checkpoint(listings))
     pairs = _linked_groups(members, threshold)
-    for side in "ab":
-        codes = members.selectExpr(
-            f"code AS code_{side}", f"set_id AS set_{side}", f"shop AS shop_{side}"
-        )
-        pairs = salted_join(
-            codes, pairs, [f"set_{side}", f"shop_{side}"], f"code_{side}", SETS_PER_SLICE
-        )
+    for code, shop, group in (("code_a", "shop_a", "group_a"), ("code_b", "shop_b", "group_b")):
+        codes = members.select("code", "shop", "group").toDF(code, shop, group)
+        pairs = salted_join(codes, pairs, [group], code, SETS_PER_SLICE)
     return pairs.selectExpr(
         "least(code_a, code_b) AS code_a",
         "greatest(code_a, code_b) AS code_b",
@@ -89,12 +77,13 @@ def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_listings(listings: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Each listing's cluster: all that chains of similar pairs link it to, named by the least."""
-    members = _with_word_sets(listings)
-    links = _linked_groups(members, threshold).selectExpr("set_a || shop_a", "set_b || shop_b")
-    roots = connected_components(links)
+    listings = checkpoint(listings)
+    members = _members(listings)
+    links = _linked_groups(members, threshold).drop("similarity")
+    linked = members.join(connected_components(links).toDF("group", "root"), "group")
     # The listings of a group without a link are not linked to each other either: they share a shop.
     placed = checkpoint(
-        members.join(roots, F.concat("set_id", "shop") == roots.node, "left").selectExpr(
+        listings.join(linked.select("code", "root"), "code", "left").selectExpr(
             "code", "shop", "coalesce(root, code) AS root"
         )
     )

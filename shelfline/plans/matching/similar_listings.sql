@@ -6,7 +6,9 @@ WITH listings AS (
     FROM closing_cards
     ORDER BY code, crawl_date DESC
 ),
-uses AS (SELECT code, shop, packing, capacity_ml, len(words) AS size, unnest(words) AS word FROM listings)
+uses AS (
+    SELECT code, shop, packing, capacity_ml, len(words) AS size, unnest(words) AS word FROM listings
+)
 SELECT a.code AS code_a, b.code AS code_b, a.shop AS shop_a, b.shop AS shop_b,
     count(*) / (a.size + b.size - count(*)) AS similarity
 FROM uses AS a

@@ -8,4 +8,5 @@ WITH badges AS (
 SELECT card_id, shop, price, price_after_promotion, figure::DOUBLE AS stated_percent,
     100 * (price - price_after_promotion)::DOUBLE / price AS actual_percent
 FROM badges
-WHERE abs(numerator * price - 100 * denominator * (price - price_after_promotion)) > denominator * price
+WHERE abs(numerator * price - 100 * denominator * (price - price_after_promotion))
+    > denominator * price

@@ -88,21 +88,21 @@ class PriceDrops(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self._record_sightings(rows, batch)
         alerts = self._alerts.read(before=batch)
-        arrived = self._sightings.read(range(batch + 1)).where("NOT recap")
-        earliest = (
-            arrived.where(f"batch = {batch}").selectExpr("unix_micros(min(fetched_at))").first()[0]
-        )
+        arrived = self._sightings.read([batch]).where("NOT recap")
+        earliest = arrived.selectExpr("unix_micros(min(fetched_at))").first()[0]
         if earliest is not None:
             reopened = f"fetched_at >= timestamp_micros({earliest})"
-            first = (
-                0
-                if batch < self.recap_every
-                else arrived.where(reopened).selectExpr("min(batch)").first()[0]
-            )
-            recent = self._sightings.read(range(first - first % self.recap_every, batch + 1))
+            recent = self._sightings.read(range(self._recap_before(reopened, batch), batch + 1))
             alerts = alerts.where(f"NOT {reopened}").union(find_drops(recent).where(reopened))
         self._alerts.write(batch, alerts)
 
+    def _recap_before(self, reopened: str, batch: int) -> int:
+        """The last batch with a recap that no ``reopened`` sighting arrived before."""
+        if batch < self.recap_every:
+            return 0
+        first = self._sightings.read(range(batch + 1)).where(reopened).selectExpr("min(batch)")
+        return first.first()[0] // self.recap_every * self.recap_every
+
     def _record_sightings(self, cards: DataFrame, batch: int) -> None:
         timely = self._rules.identify(priced_cards(cards.where(landed_within(MAX_DELAY_HOURS))))
         sightings = where_computed(timely, NAMED).selectExpr(

@@ -10,6 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.brands import BrandDictionary
 from shelfline.operators.breaks import natural_ranges
 from shelfline.operators.catalog import with_name_facts
@@ -17,9 +18,9 @@ from shelfline.operators.components import connected_components
 from shelfline.operators.fixed_effects import cell_effects
 from shelfline.operators.quantiles import LOWER_MIDDLE, UPPER_MIDDLE, values_at_places
 from shelfline.operators.sequences import with_preceding
-from shelfline.operators.set_similarity import similar_sets
+from shelfline.operators.set_similarity import CLASS_COLUMNS, classify_sets, similar_classes
 from shelfline.operators.skew import salted_join
-from shelfline.session import collect_bounded
+from shelfline.session import checkpoint, collect_bounded
 from shelfline.sources.tables import read_table
 from tests.tables import NOON, assert_same_rows, rule, sql_rows
 
@@ -132,25 +133,27 @@ def test_components_of_long_chains_and_large_stars(spark, edges_per_task):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
-def test_similar_sets_misses_no_pair(spark, threshold):
+def test_similar_classes_miss_no_pair(spark, threshold):
     chance = random.Random(5)
-    words = list("abcdefghijklmnop")
+    common = [chance.choices("abcdefghijklmnop", range(1, 17), k=size % 15) for size in range(150)]
     sets = [
-        (
-            number,
-            chance.choice("xxy"),
-            sorted(set(chance.choices(words, range(1, 17), k=chance.randint(1, 14)))),
-        )
-        for number in range(250)
+        (key, chance.choice("xxy"), [*{*chance.choice(common)}, *[f"{key}a", f"{key}b"][: key % 3]])
+        for key in range(400)
     ]
     expected = [
         (a, b, len({*left} & {*right}) / len({*left, *right}))
         for (a, block_a, left), (b, block_b, right) in itertools.combinations(sets, 2)
-        if block_a == block_b and len({*left} & {*right}) >= threshold * len({*left, *right})
+        if block_a == block_b and len({*left} & {*right}) >= threshold * len({*left, *right}) > 0
+    ]
+    frame = spark.createDataFrame(sets, "key LONG, block STRING, words ARRAY<STRING>")
+    classes = summarize(classify_sets(frame, "key"), CLASS_COLUMNS, keys="collect_list(key)")
+    found = [
+        (min(pair), max(pair), similarity)
+        for a, b, similarity in similar_classes(checkpoint(classes), threshold, 5).collect()
+        for pair in itertools.product(a.keys, b.keys)
+        if a.class_id != b.class_id or pair[0] < pair[1]
     ]
-    frame = spark.createDataFrame(sets, "set_id LONG, block STRING, words ARRAY<STRING>")
-    found = similar_sets(frame, threshold, sets_per_slice=5).collect()
-    assert sorted((min(a, b), max(a, b), similarity) for a, b, similarity in found) == expected
+    assert sorted(found) == expected
 
 
 @pytest.mark.parametrize("direct_limit", [0, 100])
