@@ -82,9 +82,8 @@ def multi_shop_export(
 
     unknown = requests.where("NOT known").drop("known")
     warn_about("unknown source", replace_table(unknown, f"{output_dir}/unknown_sources"))
-    cards = cut_cards(pages, read_layouts(spark, data_dir)).join(
-        requests.where("known"), ["run_id", "shop"]
-    )
+    landed = cut_cards(pages, read_layouts(spark, data_dir))
+    cards = landed.join(requests.where("known"), ["run_id", "shop"])
     order = ("run_id", "request_no", "page_no", "ordinal")
     products = _export(rules.describe(cards), output_dir, ALL_SHOPS, [*order, "page_id"], keys)
     return products.selectExpr(*order, *CATALOG_COLUMNS)
@@ -92,9 +91,8 @@ def multi_shop_export(
 
 def _shop_cards(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
     pages = read_for_parsing(spark, data_dir, "landed_pages").where(F.col("shop") == shop)
-    return CatalogRules.read(spark, data_dir).describe(
-        cut_cards(pages, read_layouts(spark, data_dir))
-    )
+    cards = cut_cards(pages, read_layouts(spark, data_dir))
+    return CatalogRules.read(spark, data_dir).describe(cards)
 
 
 def shop_records(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:

@@ -50,9 +50,8 @@ class DailyCatalog(BatchLoad):
         )
 
     def finished(self) -> list[int]:
-        return sorted(
-            int(name.removesuffix(".json")) for name in child_names(self._spark, self._ledger)
-        )
+        entries = child_names(self._spark, self._ledger)
+        return sorted(int(entry.removesuffix(".json")) for entry in entries)
 
     def catch_up(self, cards: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
         staged = self._staged.finished()
@@ -62,9 +61,12 @@ class DailyCatalog(BatchLoad):
 
     def load(self, batch: int, cards: DataFrame) -> None:
         good = cards.where("error IS NULL")
+        # Rejects are filed by the batch's position, so they replace those of an interrupted
+        # attempt.
+        position = sum(finished < batch for finished in self.finished())
         together(
             self._spark,
-            lambda: self._rejects.write(batch, self._bad_cards(cards)),
+            lambda: self._rejects.write(position, self._bad_cards(cards)),
             lambda: self._staged.write(batch, self._merged_partitions(good)),
         )
         self._publish(batch)
@@ -84,9 +86,8 @@ class DailyCatalog(BatchLoad):
         arriving = checkpoint(deliveries.join(labels, "shop").join(self._runs, "run_id"))
         stored = self._table.read_partitions_of(arriving, "source")
         winners = materialize(_latest_runs(arriving.union(stored.select(arriving.columns))))
-        kept = stored.join(winners, _DELIVERY, "semi").join(
-            good.select("card_id").distinct(), "card_id", "anti"
-        )
+        arriving_ids = good.select("card_id").distinct()
+        kept = stored.join(winners, _DELIVERY, "semi").join(arriving_ids, "card_id", "anti")
         added = good.distinct().join(winners, _DELIVERY)
         return kept.union(self._rules.describe(added).selectExpr(*kept.columns))
 

@@ -7,7 +7,6 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,9 +62,7 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return read_folders(self.spark, self.path, self.schema, self._date_folders()).selectExpr(
-            *self._columns
-        )
+        return self._read(self._date_folders())
 
     def read_partitions_of(self, rows: DataFrame, *inner: str) -> DataFrame:
         """The stored rows whose date, and whose ``inner`` partition values, occur in ``rows``.
@@ -74,28 +71,25 @@ class DatedTable:
         """
         folders = self._date_folders()
         if not folders:
-            return self.read()
+            return self._read([])
         touched = rows.select("crawl_date", *inner).distinct()
         partitions = collect_bounded(touched, MAX_PARTITIONS_PER_BATCH, "partitions in a batch")
         dates = {f"crawl_date={partition.crawl_date}" for partition in partitions}
-        stored = read_folders(
-            self.spark, self.path, self.schema, sorted(dates.intersection(folders))
-        )
+        stored = self._read(sorted(dates.intersection(folders)))
         if not inner or not partitions:
             return stored
-        wanted = self.spark.createDataFrame(
-            pa.Table.from_pylist([row.asDict() for row in partitions])
-        )
-        return stored.join(F.broadcast(wanted), touched.columns, "semi")
+        return stored.join(F.broadcast(touched), touched.columns, "semi")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, self.path, self.schema, folders).selectExpr(*self._columns)
 
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def _date_folders(self) -> list[str]:
-        return [
-            name for name in child_names(self.spark, self.path) if name.startswith("crawl_date=")
-        ]
+        names = child_names(self.spark, self.path)
+        return [name for name in names if name.startswith("crawl_date=")]
 
 
 @dataclass(frozen=True)

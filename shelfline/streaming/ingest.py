@@ -15,7 +15,7 @@ from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
 from shelfline.schemas import CARD_FIELD_SCHEMA, CATALOG_SCHEMA, TABLE_SCHEMAS
 from shelfline.session import checkpoint, together
-from shelfline.sinks.tables import DatedTable
+from shelfline.sinks.tables import DatedTable, many_small_files
 from shelfline.sources.pages import cut_cards, read_layouts
 from shelfline.streaming.job import StreamJob
 
@@ -59,7 +59,8 @@ class Ingest(StreamJob):
         def quarantine() -> None:
             self.rejects.replace_partitions(unseen(self.rejects, "reason IS NOT NULL"))
 
-        together(rows.sparkSession, accept, quarantine)
+        with many_small_files(rows.sparkSession):
+            together(rows.sparkSession, accept, quarantine)
 
     def result(self) -> DataFrame:
         return self._catalog.read().drop("batch")

@@ -81,33 +81,28 @@ class StreamJob(ABC):
         Their rows are copied, unchanged and batch by batch, to ``landing`` in the output folder,
         where a live feed can take over afterwards. Returns :meth:`result`.
         """
-        landing = {
-            name: self.batch_table(f"landing/{name}", TABLE_SCHEMAS[name]) for name in self.tables
-        }
-        times = [
-            _with_arrival(read_table(self.spark, self.data_dir, name)).select("landed_at")
-            for name in landing
-        ]
-        finished = landing[self.tables[-1]].finished()
+        landing_dir = f"{self.output_dir}/landing"
+        finished = self._landing(self.tables[-1]).finished()
         if finished:
-            self._catch_up()
-        for batch in pending_batches(reduce(DataFrame.union, times), finished, batches):
-            for name, folder in landing.items():
+            self.start(landing_dir).awaitTermination()
+        stored = [
+            _with_arrival(read_table(self.spark, self.data_dir, name)) for name in self.tables
+        ]
+        arrivals = reduce(DataFrame.union, [table.select("landed_at") for table in stored])
+        for batch in pending_batches(arrivals, finished, batches):
+            for name in self.tables:
                 table = read_for_parsing(self.spark, self.data_dir, name)
-                folder.write(
-                    batch.number, batch.rows_of(_with_arrival(table)).selectExpr(*table.columns)
-                )
-            self._catch_up()
+                rows = batch.rows_of(_with_arrival(table)).selectExpr(*table.columns)
+                self._landing(name).write(batch.number, rows)
+            self.start(landing_dir).awaitTermination()
         return self.result()
 
-    def _catch_up(self) -> None:
-        self.start(f"{self.output_dir}/landing").awaitTermination()
+    def _landing(self, table: str) -> BatchTable:
+        return self.batch_table(f"landing/{table}", TABLE_SCHEMAS[table])
 
 
 def _with_arrival(table: DataFrame) -> DataFrame:
     """A run is known from the moment it starts."""
-    return (
-        table
-        if "landed_at" in table.columns
-        else table.withColumn("landed_at", F.col("started_at"))
-    )
+    if "landed_at" in table.columns:
+        return table
+    return table.withColumn("landed_at", F.col("started_at"))
