@@ -11,10 +11,12 @@ from shelfline.functions.text import jaccard, trigrams
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.learning.features import folded, item_count, item_millilitres
 from shelfline.operators.aggregates import summarize
-from shelfline.session import checkpoint, new_folder
+from shelfline.session import checkpoint, collect_bounded, new_folder
 from shelfline.sinks.reports import report
 from shelfline.sources.tables import read_for_parsing
 
+SCORE_STEPS = 10_000
+
 _FEATURES = ("same_volume", "same_items", "stray_words", "spelling_overlap")
 
 
@@ -61,16 +63,18 @@ def score_pairs(pairs: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def match_quality(scored: DataFrame) -> dict:
-    """Accuracy, and the area under the ROC curve from counts per score in ten-thousandths."""
+    """Accuracy, and the area under the ROC curve from the counts per step of the score."""
     steps = summarize(
-        scored.where("same_product IS NOT NULL").selectExpr("*", "floor(score * 10000) AS step"),
+        scored.where("same_product IS NOT NULL").selectExpr(
+            "*", f"floor(score * {SCORE_STEPS}) AS step"
+        ),
         ["step"],
         same="count_if(same_product)",
         different="count_if(NOT same_product)",
         right="count_if(is_match = same_product)",
     )
     same = different = right = ordered = 0
-    for step in sorted(steps.collect()):
+    for step in sorted(collect_bounded(steps, SCORE_STEPS + 1, "score steps")):
         ordered += step.same * (different + step.different / 2)
         same, different, right = same + step.same, different + step.different, right + step.right
     return {

@@ -70,7 +70,7 @@ def natural_ranges(rows: DataFrame, column: str, count: int) -> list[Range]:
             ["bin"],
             weight="count(*)",
             mean="avg(log)",
-            error="var_pop(log) * count(*)",
+            error="if(min(log) = max(log), 0, var_pop(log) * count(*))",
             top=f"max({column})",
         )
         bins = sorted(collect_bounded(histogram, MAX_BINS, "histogram bins"))

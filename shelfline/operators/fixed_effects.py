@@ -9,6 +9,7 @@ takes one pass per step of conjugate gradients.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from shelfline.session import checkpoint, collect_bounded
 
 MAX_CELLS = 1_000_000
 MAX_CELLS_SOLVED_DIRECTLY = 512
-RELATIVE_RESIDUAL = 1e-9
+
+# The iteration ends when the cells' mean residuals are about this small.
+MEAN_RESIDUAL = 1e-10
 
 
 def _multiply(items: DataFrame, cells: list[str], vectors: np.ndarray) -> np.ndarray:
@@ -55,17 +58,19 @@ def _solve_directly(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _solve_iteratively(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Started from zero, every step keeps a mean of 0 in each group of linked cells."""
     solution, residual, direction = np.zeros_like(target), target, target
-    good_enough = (RELATIVE_RESIDUAL * max(np.linalg.norm(target), 1)) ** 2
-    while (error := residual @ residual) > good_enough:
-        pushed = multiply(direction)
+    for _ in range(10 * len(target) + 1):
+        error = residual @ residual
+        if error <= tolerance**2:
+            return solution
+        pushed = multiply(direction[np.newaxis])[0]
         step = error / (direction @ pushed)
         solution, residual = solution + step * direction, residual - step * pushed
         direction = residual + (residual @ residual) / error * direction
-    return solution
+    raise ArithmeticError("the cell effects did not converge")
 
 
 def cell_effects(
@@ -88,16 +93,13 @@ def cell_effects(
         excess="sum(value - mean)",
     )
     rows = sorted(collect_bounded(per_cell, MAX_CELLS, "cells"))
-    cells, target = [row.cell for row in rows], np.array([row.excess for row in rows])
+    cells = [row.cell for row in rows]
+    sizes = np.array([row.size for row in rows], np.int64)
+    target = np.array([row.excess for row in rows])
+    multiply = partial(_multiply, items, cells)
     if 0 < len(cells) <= direct_limit:
-        effects = _solve_directly(_multiply(items, cells, np.identity(len(cells))), target)
+        effects = _solve_directly(multiply(np.identity(len(cells))), target)
     else:
-        effects = _solve_iteratively(
-            lambda vector: _multiply(items, cells, vector[None])[0], target
-        )
-    result = {
-        "cell": pa.array(cells, pa.string()),
-        "observations": pa.array([row.size for row in rows], pa.int64()),
-        "effect": effects,
-    }
+        effects = _solve_iteratively(multiply, target, MEAN_RESIDUAL * np.linalg.norm(sizes))
+    result = {"cell": pa.array(cells, pa.string()), "observations": sizes, "effect": effects}
     return observations.sparkSession.createDataFrame(pa.table(result))

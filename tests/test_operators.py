@@ -198,6 +198,7 @@ def test_cell_effects_solve_least_squares_in_each_linked_group(spark, direct_lim
         [1.0, 1e9] + [50_000 + number**2 / 1000 for number in range(30)],
         [3.0, 3.0, 5.0, 5.000001],
         [7.0],
+        [48_484.8, 61_111.1, 77_777.7] * 47,
     ],
 )
 def test_natural_ranges_come_close_to_the_best_cuts(spark, values):
