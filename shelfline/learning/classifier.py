@@ -10,30 +10,34 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from shelfline.session import checkpoint
+
 FEATURE_SLOTS = 1 << 12
 
 
-def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """A model of the boolean ``label``. Numeric features count by value, all others as categories.
+def train_classifier(
+    examples: DataFrame, features: Sequence[str], label: str, shrinkage: float = 0.5
+) -> PipelineModel:
+    """A model of the condition ``label``. Numeric features count by value, others as categories.
 
     Equal examples are merged into one with a weight, so the iterations read few rows. One
-    featureless example of either class acts as a prior, which keeps the model defined when a class
-    is missing.
+    featureless example of either class keeps the model defined when a class is missing.
+    ``shrinkage`` is the ridge penalty on the total loss, so it fades as examples grow in number.
     """
-    counted = (
-        examples.selectExpr(*features, f"double({label}) AS label")
-        .groupBy(*features, "label")
-        .count()
-    )
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS label", "1L AS count"
-    )
+    labelled = examples.selectExpr(*features, f"double({label}) AS label")
+    prior = examples.sparkSession.sql("VALUES (0D, 1L), (1D, 1L) AS prior(label, count)")
+    counted = labelled.groupBy(labelled.columns).count()
+    training = checkpoint(counted.unionByName(prior, allowMissingColumns=True))
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS
     )
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20)
-    training = hasher.transform(counted.unionByName(prior, allowMissingColumns=True))
-    return PipelineModel([hasher, regression.fit(training)])
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=shrinkage / training.selectExpr("sum(count)").first()[0],
+        standardization=False,
+        maxIter=25,
+    )
+    return PipelineModel([hasher, regression.fit(hasher.transform(training))])
 
 
 def with_chance(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

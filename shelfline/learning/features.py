@@ -9,19 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.prices import PERCENTAGE
 from shelfline.functions.text import GAP, normalized
 
 _VOLUME = f"(?<![0-9])([0-9]{{1,5}}(?:[.,][0-9]{{1,3}})?){GAP}(ml|cl|lít|l)(?!\\p{{L}})"
 _ITEMS = (
     r"\b([0-9]{1,2}) ?(?:lon|chai|x)(?![a-z])",
-    r"\b(?:thung|loc|hop) ?([0-9]{1,2})\b(?! [mc]?l\b)",
-    r"\bx ?([0-9]{1,2})\b(?! [0-9]*[mc]?l\b)",
+    r"\b(?:thung|loc|hop|x) ?([0-9]{1,2})\b",
+    r"\b([0-9]{1,2})\z",
 )
 
 
 def folded(name: Column) -> Column:
-    """A name as it is typed without accents: normalized, with 'đ' as 'd'."""
-    return normalized(F.translate(F.lower(name), "đ", "d"))
+    """A name as it is typed without accents: normalized, with 'đ' as 'd' and 'ß' as 'ss'."""
+    return normalized(F.replace(F.lower(F.upper(name)), F.lit("đ"), F.lit("d")))
+
+
+def wording(name: Column) -> Column:
+    """The :func:`folded` name without volume and strength, whose numbers count no items."""
+    return folded(F.regexp_replace(F.lower(name), f"{_VOLUME}|{PERCENTAGE}", " "))
 
 
 def item_millilitres(name: Column) -> Column:
@@ -32,9 +38,9 @@ def item_millilitres(name: Column) -> Column:
     return F.nullif(F.round(volume), F.lit(0))
 
 
-def item_count(folded_name: Column) -> Column:
-    """The number of items in the pack; 1 if the :func:`folded` name states none."""
+def item_count(name_wording: Column) -> Column:
+    """The number of items in the pack; 1 if the :func:`wording` states none."""
     readings = [
-        F.nullif(F.regexp_extract(folded_name, pattern, 1), F.lit("")) for pattern in _ITEMS
+        F.nullif(F.regexp_extract(name_wording, pattern, 1), F.lit("")) for pattern in _ITEMS
     ]
     return F.greatest(F.coalesce(*readings).cast("int"), F.lit(1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.names import product_words
 from shelfline.functions.text import jaccard, trigrams
 from shelfline.learning.classifier import train_classifier, with_chance
-from shelfline.learning.features import folded, item_count, item_millilitres
+from shelfline.learning.features import item_count, item_millilitres, wording
 from shelfline.operators.aggregates import summarize
 from shelfline.session import checkpoint, collect_bounded, new_folder
 from shelfline.sinks.reports import report
@@ -33,12 +33,12 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
     """Add the model's features of ``name_a`` and ``name_b``; swapping the names changes none."""
     sides = "ab"
     volumes = [item_millilitres(F.col(f"name_{side}")) for side in sides]
-    items = [item_count(F.col(f"folded_{side}")) for side in sides]
+    items = [item_count(F.col(f"wording_{side}")) for side in sides]
     spellings = [trigrams(F.array_join(f"words_{side}", " ")) for side in sides]
     strays = F.array(_stray_words("words_a", "words_b"), _stray_words("words_b", "words_a"))
     return (
-        pairs.withColumns({f"folded_{side}": folded(F.col(f"name_{side}")) for side in sides})
-        .withColumns({f"words_{side}": product_words(F.col(f"folded_{side}")) for side in sides})
+        pairs.withColumns({f"wording_{side}": wording(F.col(f"name_{side}")) for side in sides})
+        .withColumns({f"words_{side}": product_words(F.col(f"wording_{side}")) for side in sides})
         .select(
             *pairs.columns,
             (volumes[0] == volumes[1]).alias("same_volume"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.names import product_words
-from shelfline.learning.features import folded, item_count, item_millilitres
+from shelfline.learning.features import item_count, item_millilitres, wording
 from shelfline.operators.catalog import COMPARABLE
 from shelfline.operators.reductions import read_current_listings
 from shelfline.session import checkpoint, new_folder
@@ -35,18 +35,18 @@ HELD_OUT_CODE_ENDINGS = ("0", "1", "2", "3")
 
 
 def _described(listings: DataFrame) -> DataFrame:
-    items = item_count(F.col("folded_name"))
+    items = item_count(F.col("wording"))
     item_ml = F.coalesce(item_millilitres(F.col("name")), F.lit(USUAL_ITEM_ML))
     traits = F.expr(
         "array('shop=' || shop, 'brand=' || brand, 'items=' || items, 'ml=' || item_ml)"
     )
     return (
-        listings.withColumn("folded_name", folded(F.col("name")))
+        listings.withColumn("wording", wording(F.col("name")))
         .withColumns({"items": items, "item_ml": item_ml})
         .withColumns(
             {
                 "litres": F.expr("items * item_ml / 1000"),
-                "terms": F.concat(traits, product_words(F.col("folded_name"))),
+                "terms": F.concat(traits, product_words(F.col("wording"))),
             }
         )
     )

@@ -71,7 +71,7 @@ def promotion_forecast(
     days = checkpoint(
         with_history_features(closes).withColumn("holdout", F.col("crawl_date") > last_training_day)
     )
-    model = train_classifier(days.where("NOT holdout"), list(_FEATURES), "discounted")
+    model = train_classifier(days.where("NOT holdout"), list(_FEATURES), "discounted", shrinkage=3)
     model.write().overwrite().save(f"{output_dir}/model")
     predicted = with_chance(days, model, "chance")
     quality = predicted.where("holdout").selectExpr(

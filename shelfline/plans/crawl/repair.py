@@ -28,10 +28,10 @@ from shelfline.sources.tables import read_for_parsing, read_lookup
 # Only a field that most of a shop's cards have can be told to be missing.
 MIN_USUAL_RATE = 0.5
 
-# A day is suspect if one of its pages lacks a field on so many cards that chance is this unlikely.
+# A day is damaged if one of its pages lacks a field on so many cards that chance is this unlikely.
 CHANCE_LIMIT = 1e-3
 
-# A selector is trusted once it found the earlier value this many times, and more often than not.
+# A selector is trusted only after it has found a product's earlier value this many times.
 MIN_CONFIRMATIONS = 3
 
 _FIELD = ["shop", "field_name"]
@@ -57,22 +57,27 @@ def _selectors_for(element: Element) -> Iterator[str]:
 
 
 def _try_selectors(layout: Layout, page: Page, card: Element) -> dict:
-    """What each simple selector would find in a card, read as a text and as a link."""
+    """What each simple selector would find in a card, read as a text and as a link.
+
+    The text of a field that still works is withheld: on the first day of a promotion, the struck
+    price would pass for the earlier price.
+    """
     first_found = {":scope": card}
     for element in [] if card.cut_off else page.inside(card):
         for selector in _selectors_for(element):
             first_found.setdefault(selector, element)
-    texts = {element: page.text(element) for element in set(first_found.values())}
+    in_use = {layout.element(page, card, name) for name in CARD_FIELDS if name != "href"}
+    texts = {element: page.text(element) for element in set(first_found.values()) - in_use}
     return {
         "trials": [
-            (selector, texts[element], field_value(page, element, "href"))
+            (selector, texts.get(element), field_value(page, element, "href"))
             for selector, element in first_found.items()
         ]
     }
 
 
-def _damaged_pages(pages: DataFrame, layouts: Layouts) -> DataFrame:
-    """The pages of suspect days on which a field is found less than half as often as usual."""
+def _damaged_days(pages: DataFrame, layouts: Layouts) -> DataFrame:
+    """The days on which some page of a shop has a field on far fewer cards than usual."""
     hits = checkpoint(hits_per_page(pages, layouts)).where("cards > 0")
     per_page = hits.unpivot(
         ["page_id", "shop", "crawl_date", "cards"], CARD_FIELDS, "field_name", "found"
@@ -83,9 +88,8 @@ def _damaged_pages(pages: DataFrame, layouts: Layouts) -> DataFrame:
     )
     # An upper bound on the chance that at least this many cards lack the field by themselves.
     log_chance = "least(cards * ln(2), found * ln(cards)) + (cards - found) * ln(1 - usual_rate)"
-    day = [*_FIELD, "crawl_date"]
-    suspect_days = sparse.where(f"{log_chance} < ln({CHANCE_LIMIT})").select(day).distinct()
-    return sparse.join(F.broadcast(suspect_days), day).select(*day, "page_id")
+    unlikely = sparse.where(f"{log_chance} < ln({CHANCE_LIMIT})")
+    return unlikely.select(*_FIELD, "crawl_date").distinct()
 
 
 def _affected(rows: DataFrame, damaged: DataFrame, *columns: str) -> DataFrame:
@@ -94,7 +98,7 @@ def _affected(rows: DataFrame, damaged: DataFrame, *columns: str) -> DataFrame:
 
 
 def _lost_values(pages: DataFrame, layouts: Layouts, damaged: DataFrame) -> DataFrame:
-    """The missing values of damaged pages, each with the product's last value from an earlier day.
+    """The missing values of damaged days, each with the product's last value from an earlier day.
 
     A product is known by its link or, where the link is what was lost, by its name.
     """
@@ -113,17 +117,34 @@ def _lost_values(pages: DataFrame, layouts: Layouts, damaged: DataFrame) -> Data
         "lag(value) IGNORE NULLS OVER (PARTITION BY shop, field_name, product ORDER BY crawl_date)"
         " AS earlier_value",
     )
-    missing = values.where("value IS NULL").drop("value").join(damaged, damaged.columns)
+    missing = _affected(values.where("value IS NULL").drop("value"), damaged, *damaged.columns)
     return missing.join(earlier, product_day, "left")
 
 
+def _trusted_selectors(trials: DataFrame) -> DataFrame:
+    """The selectors that mostly find the earlier value, or one that differs only in numbers."""
+    found, earlier = (
+        f"regexp_replace({value}, '[0-9][0-9.,]*', '9')"
+        for value in ("recovered_value", "earlier_value")
+    )
+    return summarize(
+        trials,
+        [*_FIELD, "selector"],
+        checked="count(earlier_value)",
+        confirmations="count_if(recovered_value = nullif(earlier_value, ''))",
+        lookalikes=f"count_if({found} = {earlier})",
+        agreement="avg(int(recovered_value = earlier_value))",
+        mean_length="avg(length(recovered_value))",
+    ).where(f"confirmations >= {MIN_CONFIRMATIONS} AND lookalikes > checked / 2")
+
+
 def recover_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """One row per card and lost field that a learned selector recovers.
 
     ``confirmations`` counts the cards on which that selector found the product's earlier value, and
     ``agreement`` is their share of those on which it could be checked.
     """
-    damaged = checkpoint(_damaged_pages(pages, layouts))
+    damaged = checkpoint(_damaged_days(pages, layouts))
     trial = pa.struct(dict.fromkeys(["selector", "text", "link"], pa.string()))
     tried = per_card(layouts, _try_selectors, pa.struct({"trials": pa.list_(trial)}))
     trials = checkpoint(
@@ -135,18 +156,13 @@ def recover_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
         .selectExpr(
             "* EXCEPT (text, link)", "if(field_name = 'href', link, text) AS recovered_value"
         )
-        .where("recovered_value != ''")
+        .where("recovered_value IS NOT NULL")
     )
-    trusted = summarize(
-        trials,
-        [*_FIELD, "selector"],
-        confirmations="count_if(recovered_value = earlier_value)",
-        agreement="avg(int(recovered_value = earlier_value))",
-    ).where(f"confirmations >= {MIN_CONFIRMATIONS} AND agreement > 0.5")
+    # Of two selectors with equal evidence, the one with shorter values is the inner element.
     return last_per_key(
-        trials.join(checkpoint(trusted), [*_FIELD, "selector"]),
+        trials.join(checkpoint(_trusted_selectors(trials)), [*_FIELD, "selector"]),
         [*_FIELD, "crawl_date", *_CARD],
-        ["confirmations", "agreement", "-length(selector)", "selector"],
+        ["confirmations + lookalikes", "-mean_length", "-length(selector)", "selector"],
         ["selector", "confirmations", "agreement", "earlier_value", "recovered_value"],
     ).withColumnRenamed("selector", "learned_selector")
 

@@ -39,6 +39,9 @@ TERM_PATTERNS = {
 }
 _ANY_CASE = "(?iu)"
 
+# An empty note, or a bare article number like 'MH-4410'.
+_NO_CONDITION = r"\A(?:[A-Za-z]*+-?[0-9]++)?\z"
+
 
 def _kind(clause: Column) -> Column:
     kinds = [
@@ -70,7 +73,7 @@ def read_terms(cards: DataFrame) -> DataFrame:
     one_space = F.regexp_replace("note", r"[\p{IsWhite_Space}&&[^\n]]+", " ")
     quantities = ("min_quantity", "free_quantity", "gift_quantity", "max_quantity")
     return (
-        where_computed(cards, "note != ''")
+        where_computed(cards, ~F.col("note").rlike(_NO_CONDITION))
         .selectExpr("card_id", "shop", "note", "nullif(price_after_promotion, 0) AS shelf_price")
         .distinct()
         .select(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from shelfline.learning.brands import BrandModel, learned_brand
+from shelfline.learning.features import item_count, item_millilitres, wording
 from shelfline.learning.matches import learned_match, score_pairs
 from shelfline.learning.prices import learned_price_model, with_expected_price
 from shelfline.learning.promotions import forecast, promotion_forecast
@@ -19,6 +20,19 @@ def figures(folder):
     return json.loads((folder / "report.json").read_text())
 
 
+def test_lenient_sizes(spark):
+    sizes = {
+        "Bia Pils 6% lon 0.355L": (355, 1),
+        "Bia 7172 4,8 % thùng 18x35.5 CL": (355, 18),
+        "Lốc 06 chai 1 lít": (1000, 6),
+        "Bia 12 Classic 330 ml x24": (330, 24),
+        "Bia IPA, 24": (None, 24),
+    }
+    names = spark.createDataFrame([(name,) for name in sizes], "name STRING")
+    read = names.select("name", item_millilitres(names.name), item_count(wording(names.name)))
+    assert {row[0]: row[1:] for row in read.collect()} == sizes
+
+
 def test_brand_model(spark, sample_dir, data_folder, tmp_path):
     labels = read_rows(sample_dir, "brand_labels")
     predicted = dict(learned_brand(spark, sample_dir, str(tmp_path)).drop("holdout").collect())

@@ -186,6 +186,21 @@ def test_selector_repair_recovers_changed_prices_through_two_redesigns(
     ]
 
 
+def test_a_new_struck_price_is_not_taken_for_the_lost_price(spark, data_folder):
+    def on_sale(item):
+        struck = f"<div class='deal-row tight'><span class=struck>{item}00đ</span></div>"
+        return tile(f"p{item}", f"{item}9đ", "cost").replace("<div class=stars>5</div>", struck)
+
+    usual = shelf(*[tile(f"p{item}", f"{item}00đ") for item in range(20)])
+    sale = shelf(*map(on_sale, range(4, 20)), *[tile(f"p{i}", f"{i}00đ", "cost") for i in range(4)])
+    pages = [
+        page(day, "tamzi", html, crawl_date=NOON.date() + timedelta(days=day))
+        for day, html in enumerate([usual] * 5 + [sale])
+    ]
+    recovered = selector_repair(spark, data_folder(landed_pages=pages))
+    assert recovered.groupBy("learned_selector").count().collect() == [("div.cost", 20)]
+
+
 def test_a_learned_selector_finds_the_recovered_values_when_it_is_configured(
     spark, sample_dir, data_folder
 ):
@@ -199,7 +214,7 @@ def test_a_learned_selector_finds_the_recovered_values_when_it_is_configured(
         shop_selectors=selectors, landed_pages=read_rows(sample_dir, "landed_pages")
     )
     cards = {(row["page_id"], row["ordinal"]): row for row in plain_page_cards(repaired_dir)}
-    assert set(learned) == {("hunvi", "price_text_a")}
+    assert learned == {("hunvi", "price_text_a"): "div.bold"}
     assert all(
         cards[row["page_id"], row["ordinal"]]["price_text_a"] == row["recovered_value"]
         for row in recovered

@@ -40,7 +40,8 @@ NOTES = {
     "x " * 9000 + "Giao lạnh trong 3 giờ": [
         dict(kind="delivery", detail="3 giờ", effective_price=120_000)
     ],
-    "MH-4410": [dict(kind="other")],
+    "Chỉ bán tại kho": [dict(kind="other")],
+    "MH-4410": [],
     " ": [],
 }
 
