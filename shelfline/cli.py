@@ -71,8 +71,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+        print("\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items()))
     elif arguments.command == "run":
         _run(parser, arguments)
     else:
