@@ -1,7 +1,5 @@
 """Calendar periods and delivery delays as SQL. None of them depends on the session's time zone."""
 
-HOUR_SECONDS = 3_600
-
 # The Monday on or before a row's crawl date, and the UTC hour in which it was fetched.
 WEEK_START = "trunc(crawl_date, 'week') AS week_start"
 HOUR_START = "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600) AS hour_start"

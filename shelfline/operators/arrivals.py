@@ -29,6 +29,8 @@ class Batch:
 
 def pending_batches(table: DataFrame, finished: list[int], count: int) -> Iterator[Batch]:
     """Up to ``count`` batches of equal time span with all that landed after the finished ones."""
+    if count < 1:
+        raise ValueError("the number of batches must be at least 1")
     if finished:
         table = table.where(f"landed_at > timestamp_micros({max(finished)})")
     first, last = table.selectExpr(

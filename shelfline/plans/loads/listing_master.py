@@ -62,7 +62,7 @@ class ListingMaster(BatchLoad):
         self._rules = rules
         self._listings = SnapshotTable(spark, f"{output_dir}/listings", _SCHEMA)
         self._counted = BatchTable(
-            spark, f"{output_dir}/counted_cards", "card_id BIGINT, landed_at TIMESTAMP"
+            spark, f"{output_dir}/counted_cards", "card_id BIGINT, crawl_date DATE"
         )
 
     def finished(self) -> list[int]:
@@ -70,11 +70,11 @@ class ListingMaster(BatchLoad):
 
     def load(self, batch: int, cards: DataFrame) -> None:
         good = cards.where("error IS NULL")
-        self._counted.write(batch, good.select("card_id", "landed_at").distinct())
-        # Copies of a card landed together, so older files are skipped by their statistics.
-        earliest = self._counted.read([batch]).selectExpr("min(landed_at)").scalar()
+        self._counted.write(batch, good.select("card_id", "crawl_date").distinct())
+        # Copies of a card share their date, so older files are skipped by their statistics.
+        earliest = self._counted.read([batch]).selectExpr("min(crawl_date)").scalar()
         counted = self._counted.read(self._listings.finished(before=batch))
-        recent = counted.where(counted.landed_at >= earliest)
+        recent = counted.where(counted.crawl_date >= earliest)
         stored = self._listings.read(before=batch)
         self._listings.write(batch, merge_listings(stored, good, recent, self._rules))
 

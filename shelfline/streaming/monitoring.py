@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import HOUR_SECONDS, HOUR_START, MAX_DELAY_HOURS, landed_within
+from shelfline.functions.dates import HOUR_START, MAX_DELAY_HOURS, landed_within
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import with_prices
 from shelfline.operators.requests import shop_keys, source_requests
@@ -17,7 +19,13 @@ from shelfline.streaming.job import StreamJob
 # How long after its rows landed a file may show up and still be counted.
 FILE_DISORDER_HOURS = 24
 
-DEADLINE_SECONDS = HOUR_SECONDS
+DEADLINE_MICROS = 3_600_000_000
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` shuffles every row, so a flood of copies is thinned first."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
 
 class HourlyCounts(StreamJob):
@@ -48,7 +56,8 @@ class HourlyCounts(StreamJob):
             "error IS NULL AND price_after_promotion = 0 AS no_price",
         )
         return (
-            timely.withWatermark("event_time", f"{MAX_DELAY_HOURS + FILE_DISORDER_HOURS} hours")
+            timely.mapInArrow(_distinct_per_batch, timely.schema.toNullable())
+            .withWatermark("event_time", f"{MAX_DELAY_HOURS + FILE_DISORDER_HOURS} hours")
             .dropDuplicates(["card_id", "event_time"])
             .groupBy("shop", "hour_start", F.window("event_time", "1 hour"))
             .agg(
@@ -71,7 +80,7 @@ class HourlyCounts(StreamJob):
 def _unmet(expected: DataFrame, deliveries: DataFrame) -> DataFrame:
     in_time = F.expr(
         "run.run_id = delivery.run_id AND run.shop = delivery.shop"
-        " AND landed_at >= started_at AND landed_at <= deadline"
+        " AND landed >= unix_micros(started_at) AND landed <= unix_micros(deadline)"
     )
     return expected.alias("run").join(deliveries.alias("delivery"), in_time, "anti")
 
@@ -88,8 +97,9 @@ class MissingShops(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._keys = shop_keys(read_table(spark, data_dir, "shops"))
+        # Times are kept as microseconds: Parquet has no statistics for Spark's default timestamps.
         self._deliveries = self.batch_table(
-            "deliveries", "run_id BIGINT, shop STRING, landed_at TIMESTAMP"
+            "deliveries", "run_id BIGINT, shop STRING, landed BIGINT"
         )
         self._awaited = self.snapshot_table(
             "awaited_shops",
@@ -107,23 +117,18 @@ class MissingShops(StreamJob):
         # A deadline's span covers the start or the end of any equally long period it touches, so
         # each period's first and last landing stand for all its deliveries.
         periods = rows.where("landed_at IS NOT NULL").selectExpr(
-            "*", f"floor(unix_seconds(landed_at) / {DEADLINE_SECONDS}) AS period"
+            "*", "unix_micros(landed_at) AS landed", f"floor(landed / {DEADLINE_MICROS}) AS period"
         )
         ends = summarize(
-            periods, ["run_id", "shop", "period"], ends="array(min(landed_at), max(landed_at))"
-        )
-        self._deliveries.write(
-            batch, ends.selectExpr("run_id", "shop", "explode(ends) AS landed_at")
+            periods, ["run_id", "shop", "period"], ends="array(min(landed), max(landed))"
         )
+        self._deliveries.write(batch, ends.selectExpr("run_id", "shop", "explode(ends) AS landed"))
 
-        expected = rows.where("landed_at IS NULL").selectExpr(
-            "* EXCEPT (landed_at)", f"started_at + INTERVAL {DEADLINE_SECONDS} SECONDS AS deadline"
-        )
+        deadline = f"timestamp_micros(unix_micros(started_at) + {DEADLINE_MICROS}) AS deadline"
+        expected = rows.where("landed_at IS NULL").selectExpr("* EXCEPT (landed_at)", deadline)
         # Only new runs are held against earlier deliveries, whose older files are skipped unread.
-        earlier = self._deliveries.read(range(batch))
-        earlier = earlier.where(
-            earlier.landed_at >= expected.selectExpr("min(started_at)").scalar()
-        )
+        first_start = expected.selectExpr("unix_micros(min(started_at))").scalar()
+        earlier = self._deliveries.read(range(batch)).where(F.col("landed") >= first_start)
         awaited = _unmet(expected, earlier).unionByName(self._awaited.read(before=batch))
         self._awaited.write(batch, _unmet(awaited, self._deliveries.read([batch])).distinct())
 
