@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.skew import salted_join
-from shelfline.session import checkpoint
+from shelfline.session import checkpoint, materialize
 
 EDGES_PER_TASK = 1_000_000
 
@@ -78,9 +78,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     An edge from a node to itself or to null does not count.
     """
-    edges = edges.toDF("node", "root").where("node != root")
+    edges = checkpoint(edges.toDF("node", "root").where("node != root"))
     while True:
-        edges = checkpoint(edges)
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
         by_root = edges.repartitionByRange(tasks, "root", "node")
         merged = checkpoint(by_root.mapInArrow(_merge_in_task, edges.schema.toNullable()))
@@ -89,4 +88,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         hanging = merged.where("node != root")
         if _is_settled(hanging):
             return merged.distinct()
-        edges = _small_star(checkpoint(_large_star(hanging)))
+        # A checkpoint inherits the estimated size of its plan, which every join multiplies until
+        # planning stalls on the number itself. A written table starts again from its true size.
+        edges = materialize(_small_star(checkpoint(_large_star(hanging))))

@@ -132,6 +132,12 @@ def test_components_of_long_chains_and_large_stars(spark, edges_per_task):
     )
 
 
+def test_components_finish_when_a_chain_needs_many_passes(spark):
+    chain = spark.range(4_000).selectExpr("md5(string(id))", "md5(string(id + 1))")
+    sizes = connected_components(chain, edges_per_task=1_000).groupBy("root").count()
+    assert [row["count"] for row in sizes.collect()] == [4_001]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
 def test_similar_classes_miss_no_pair(spark, threshold):
     chance = random.Random(5)
