@@ -78,15 +78,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     An edge from a node to itself or to null does not count.
     """
-    edges = checkpoint(edges.toDF("node", "root").where("node != root"))
+    edges = materialize(edges.toDF("node", "root").where("node != root"))
     while True:
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        by_root = edges.repartitionByRange(tasks, "root", "node")
-        merged = checkpoint(by_root.mapInArrow(_merge_in_task, edges.schema.toNullable()))
-        if tasks == 1:
-            return merged
+        tasks = math.ceil(edges.count() / edges_per_task)
+        dealt = edges.repartitionByRange(tasks, "root", "node") if tasks > 1 else edges.coalesce(1)
+        merged = materialize(dealt.mapInArrow(_merge_in_task, edges.schema.toNullable()))
         hanging = merged.where("node != root")
-        if _is_settled(hanging):
+        if tasks <= 1 or _is_settled(hanging):
             return merged.distinct()
         # A checkpoint inherits the estimated size of its plan, which every join multiplies until
         # planning stalls on the number itself. A written table starts again from its true size.

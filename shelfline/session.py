@@ -70,10 +70,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return a reader of it.
 
     The table outlives any executor, and its readers get column pruning and true size statistics.
+    Nothing needs the shuffles behind it any more, so Spark may drop them at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

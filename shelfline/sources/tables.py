@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,33 +14,36 @@ MAX_BROADCAST_BYTES = 1 << 20
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A configuration table, broadcast to its joins while its files are small, else shuffled."""
     table = read_table(spark, data_dir, name)
-    small = size_in_bytes(spark, _path(data_dir, name)) <= MAX_BROADCAST_BYTES
+    small = size_in_bytes(spark, table_path(data_dir, name)) <= MAX_BROADCAST_BYTES
     return F.broadcast(table) if small else table
 
 
-def read_for_parsing(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """A table whose rows are costly to process, on all cores.
+def on_all_cores(table: DataFrame, path: str) -> DataFrame:
+    """The table stored at ``path``, in enough partitions to occupy the cores.
 
-    Crawled text compresses so well that a day's delivery may be a single split. Only a table that
-    would leave most cores idle is shuffled, by ``spread_by`` or else by its id. A larger one is
-    read as it lies.
+    Crawled text compresses so well that a day's delivery may be a single split. A table that would
+    leave most cores idle is spread evenly by its id, the first column. A larger one stays as it lies.
     """
-    table = read_table(spark, data_dir, name)
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, _path(data_dir, name)) * 2 > cores * SMALLEST_SPLIT_BYTES:
+    if size_in_bytes(spark, path) * 2 > cores * SMALLEST_SPLIT_BYTES:
         return table
-    return table.repartition(cores, *(spread_by or table.columns[:1]))
+    return table.repartition(cores, table.columns[0])
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to process, on all cores."""
+    return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
