@@ -7,12 +7,12 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-# Common English abuse by kind. A closing star makes a stem of four or five letters.
+# Common English abuse by kind. A closing star makes a stem of five letters.
 SEED_LEXICONS = {
     "dullness": "cretin dimwit dumb dumbass fool halfwit idiot* imbecile moron* stupid",
     "contempt": "creep jerk loser* lowlife pathetic scum scumbag worthless",
     "disgust": "disgusting filth* repulsive revolting vermin vile",
-    "profanity": "asshole bastard bitch* bullshit dickhead fuck* shit*",
+    "profanity": "asshole bastard bitch* bullshit dickhead fuck fucker fucking shit",
 }
 
 # Forms of abuse that single words do not show, for lower-case text.
@@ -26,14 +26,14 @@ SEED_PATTERNS = {
 # How many cues of a toxic text are enough; it gives no support to any further ones.
 CUES_PER_TEXT = 4
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = 5
 _WORD = re.compile(r"\w+")
 
 
 def terms_of(text: str) -> set[str]:
     """The words of a text in lower case, and their stems."""
     words = set(_WORD.findall(text.lower()))
-    return words.union(*([word[:n] + "*" for word in words if len(word) >= n] for n in _STEM_LETTERS))
+    return words.union([word[:_STEM_LETTERS] + "*" for word in words if len(word) >= _STEM_LETTERS])
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from shelfline.llm import jobs
 from shelfline.llm.bpe import decode_tokens
 from shelfline.session import materialize
 from shelfline.statements import statement
+from tests.conftest import sample_folder
 from tests.llm.corpus import bag, prose, table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -34,9 +35,11 @@ def test_job_needs_no_python_on_executors(spark, tiny_dir, job):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
-def test_toxicity_is_recognized_in_held_out_documents(spark, sample_dir):
-    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    rows = jobs.toxicity_scores(spark, sample_dir).join(labels, "doc_id").collect()
+def test_toxicity_is_recognized_in_held_out_documents(spark):
+    # The smaller samples hold out only a handful of toxic documents, too few to measure recall.
+    data_dir = sample_folder("sf0.1")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    rows = jobs.toxicity_scores(spark, data_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     outcomes = Counter((row.toxic, row.predicted) for row in rows if row.held_out)
     assert outcomes[1, 1] >= 4 * outcomes[1, 0]
