@@ -32,7 +32,9 @@ class BloomShape:
     seed: int = 0
 
     @classmethod
-    def for_keys(cls, count: float, bits_per_key: float = BITS_PER_KEY, seed: int = 0) -> BloomShape:
+    def for_keys(
+        cls, count: float, bits_per_key: float = BITS_PER_KEY, seed: int = 0
+    ) -> BloomShape:
         """A shape for ``count`` keys, of at most 64 MB."""
         return cls(min(max(math.ceil(count * bits_per_key / 64), 1), MAX_BLOCKS), seed)
 

@@ -111,9 +111,9 @@ def encode_texts(
 ) -> DataFrame:
     """For every row: its ``id`` and ``token_ids``, and with ``round_trip`` those ``decoded`` again.
 
-    Each row stands alone, so null ids and repeated rows are encoded like any others. A null or empty
-    text has no tokens, and invalid UTF-8 reads as U+FFFD. Nothing is shuffled, and executors get the
-    vocabulary by broadcast, so they need no copy of its file.
+    Each row stands alone, so null ids and repeated rows are encoded like any others. A null or
+    empty text has no tokens, and invalid UTF-8 reads as U+FFFD. Nothing is shuffled, and executors
+    get the vocabulary by broadcast, so they need no copy of its file.
     """
     shared = docs.sparkSession.sparkContext.broadcast((bpe.ranks, bpe.chunk_chars))
     schema = "id BIGINT, token_ids ARRAY<INT>" + (", decoded BINARY" if round_trip else "")

@@ -1,8 +1,8 @@
 """The corpus jobs: each operator with its production settings, over a whole table of a data folder.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding, label). The jobs return audit rows, with digests in
-place of texts; the operators they call return the texts themselves.
+url, html) and ``embeddings`` (vec_id, embedding, label). The jobs return audit rows, with digests
+in place of texts; the operators they call return the texts themselves.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages, in a scratch folder unless one is given, and list the records read back."""
+    """Archive all pages, by default in a scratch folder, and list the records read back."""
     folder = output_dir or new_folder(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     return read_archives(spark, folder).selectExpr(

@@ -103,7 +103,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 def permuted(index: Column, size: Column, *key: Column) -> Column:
     """Where a pseudorandom permutation of ``0..size-1``, chosen by ``key``, sends ``index``.
 
-    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (CRYPTO 2012), which suits any size.
+    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (CRYPTO 2012), which suits any
+    size.
     """
 
     def swap_or_not(place: Column, turn: Column) -> Column:

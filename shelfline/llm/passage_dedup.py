@@ -122,7 +122,8 @@ def _suspects(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 def _piece_bytes(texts: pa.Array, window: int, *places: np.ndarray) -> pa.Array:
     data = texts.to_pylist()
     rows = zip(*(each.tolist() for each in places))
-    return pa.array([data[row][start : stop + window - 1] for row, start, stop in rows], pa.binary())
+    pieces = [data[row][start : stop + window - 1] for row, start, stop in rows]
+    return pa.array(pieces, pa.binary())
 
 
 def _read_pieces(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -226,7 +227,8 @@ def _without_repeats(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             removed.append(list(zip(edges[::2], edges[1::2])))
             gaps = zip([0, *edges[1::2]], [*edges[::2], len(text)])
             kept.append(b"".join(text[start:stop] for start, stop in gaps))
-        yield pa.record_batch({"id": batch["id"], "removed": pa.array(removed, _SPANS), "kept": kept})
+        spans = pa.array(removed, _SPANS)
+        yield pa.record_batch({"id": batch["id"], "removed": spans, "kept": kept})
 
 
 def remove_repeated_passages(

@@ -1,6 +1,6 @@
 """Scoring texts for toxicity by weak supervision.
 
 Many cheap voters each flag some texts. A generative label model works out from their joint votes
-how reliable each is and which ones echo each other, and turns the votes into probabilities. A linear
-classifier learns from those, and so also picks up words that no voter knows.
+how reliable each is and which ones echo each other, and turns the votes into probabilities. A
+linear classifier learns from those, and so also picks up words that no voter knows.
 """

@@ -60,7 +60,7 @@ def _texts(batch: pa.RecordBatch) -> Iterator[str]:
 
 
 def _examples(texts: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
-    """The texts of at most ``limit`` of the distinct ``ids``, chosen by hash, with their columns."""
+    """The texts of at most ``limit`` distinct ``ids``, chosen by hash, with their columns."""
     return texts.join(F.broadcast(ids.orderBy(F.xxhash64("id"), "id").limit(limit)), "id")
 
 
@@ -71,8 +71,8 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
             texts.update(terms := terms_of(text))
             toxic.update(terms if label >= 0.5 else ())
         if texts:
-            counts = {"texts": list(texts.values()), "toxic": [toxic.get(term, 0) for term in texts]}
-            yield pa.record_batch({"term": list(texts), **counts})
+            counts = [list(texts), list(texts.values()), [toxic.get(term, 0) for term in texts]]
+            yield pa.record_batch(counts, ["term", "texts", "toxic"])
 
 
 def _toxic_terms(examples: DataFrame, settings: Supervision) -> list[str]:
@@ -90,7 +90,7 @@ def _find_terms(vocabulary: Sequence[str], batches: Batches) -> Iterator[pa.Reco
     numbers, known = {term: number for number, term in enumerate(vocabulary)}, set(vocabulary)
     for batch in slices(batches, "text"):
         held = [sorted(map(numbers.get, known & terms_of(text))) for text in _texts(batch)]
-        yield pa.record_batch({"held": pa.array(held, pa.list_(pa.int32())), "toxic": batch["toxic"]})
+        yield batch.select(["toxic"]).add_column(0, "held", pa.array(held, pa.list_(pa.int32())))
 
 
 def _term_groups(examples: DataFrame, vocabulary: Sequence[str]) -> list[Row]:

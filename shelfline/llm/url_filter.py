@@ -1,4 +1,4 @@
-"""Judging URLs by rules and a blocklist through Bloom filter cascades, with built-in functions only.
+"""Judging URLs by rules and a blocklist through Bloom filter cascades of built-in functions.
 
 After Larisch et al., "CRLite" (IEEE S&P 2017). The first filter holds the listed keys, the second
 the corpus's other keys that pass the first, the third the listed keys that pass the second, and so

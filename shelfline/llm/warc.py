@@ -147,9 +147,9 @@ def write_archives(
     """Write a record for every row into a new ``folder`` of archives of about ``archive_bytes``.
 
     Of equal payloads of ``min_revisit_bytes`` or more, that with the smallest id is a response and
-    the others revisit it. Repeated rows get a record each, of the same type, and a row without an id
-    is never referred to. Null html is an empty payload, a missing URL is ``about:blank``, and signs
-    that no URI may hold are percent-encoded. Spark names the files ``part-*.txt``.
+    the others revisit it. Repeated rows get a record each, of the same type, and a row without an
+    id is never referred to. Null html is an empty payload, a missing URL is ``about:blank``, and
+    signs that no URI may hold are percent-encoded. Spark names the files ``part-*.txt``.
     """
     payloads = pages.select(
         column(id_col).cast("long").alias("id"),

@@ -15,8 +15,9 @@ def bpe():
 
 @pytest.fixture(scope="module")
 def in_one_go(bpe):
-    plain = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
-    return plain.encode_ordinary
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.mark.parametrize("chunk_chars", [1, 3, 20])

@@ -16,9 +16,12 @@ from tests.conftest import sample_folder
 from tests.llm.corpus import bag, prose, table
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+LABELS = "doc_id BIGINT, toxic INT"
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "boilerplate_lines", "archived_pages", "url_verdicts"])
+@pytest.mark.parametrize(
+    "name", ["exact_copies", "boilerplate_lines", "archived_pages", "url_verdicts"]
+)
 def test_job_matches_its_statement(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for each in ("documents", "pages"):
@@ -53,7 +56,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     texts |= {100: text, 101: text, 102: text + " more", 103: None, 104: "", 105: prose(-1, 30_000)}
     texts |= {None: "no id"}
     rows = [(n, each, None, None if n == 105 else "web", None) for n, each in texts.items()]
-    labels = spark.createDataFrame([(n, int(n <= 20)) for n in range(100)], "doc_id LONG, toxic INT")
+    labels = spark.createDataFrame([(n, int(n <= 20)) for n in range(100)], LABELS)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
     docs = given = table(spark, [*rows, rows[50]], DOCUMENTS)
@@ -73,6 +76,6 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
 
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
-    for name, schema in {"documents": DOCUMENTS, "labels": "doc_id LONG, toxic INT"}.items():
+    for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

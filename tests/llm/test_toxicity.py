@@ -19,8 +19,10 @@ HARMLESS = prose(0, 300).split()
 def corpus(insults, count=600):
     """Every fifth text holds three of the insults."""
     rng = random.Random(1)
-    words = (rng.choices(HARMLESS, k=40) + rng.sample(insults, 3) * (n % 5 == 0) for n in range(count))
-    return list(enumerate(map(" ".join, words)))
+    return [
+        (n, " ".join(rng.choices(HARMLESS, k=40) + rng.sample(insults, 3) * (n % 5 == 0)))
+        for n in range(count)
+    ]
 
 
 def scores(spark, classifier, texts):
@@ -31,7 +33,8 @@ def scores(spark, classifier, texts):
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     rng = np.random.default_rng(0)
     toxic = rng.random(100_000) < 0.2
-    rates = np.where(toxic[:, None], [0.7, 0.6, 0.6, 0.5, 0.7, 0.4], [0.01, 0.01, 0.02, 0.01, 0.01, 0.2])
+    hits, false_alarms = [0.7, 0.6, 0.6, 0.5, 0.7, 0.4], [0.01, 0.01, 0.02, 0.01, 0.01, 0.2]
+    rates = np.where(toxic[:, None], hits, false_alarms)
     votes = rng.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 5]])
     patterns, counts = np.unique(votes @ (1 << np.arange(7)), return_counts=True)
@@ -52,7 +55,8 @@ def test_patterns_vote_on_whole_phrases():
         votes = seeds.votes(text, terms_of(text))
         return [name for bit, name in enumerate(seeds.names) if votes >> bit & 1]
 
-    assert flagging("You're such a JOKE, f**k, idiots") == ["dullness", "name_calling", "masked_profanity"]
+    abuse = "You're such a JOKE, f**k, idiots"
+    assert flagging(abuse) == ["dullness", "name_calling", "masked_profanity"]
     assert flagging("a joke about 2*3 skills you have") == []
 
 
