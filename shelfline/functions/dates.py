@@ -11,6 +11,11 @@ MAX_DELAY_HOURS = 24
 DELAY_MINUTES = "(unix_micros(landed_at) - unix_micros(fetched_at)) / 60e6"
 
 
+def utc_day(timestamp: str) -> str:
+    """The UTC date of a timestamp."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
 def landed_within(hours: int) -> str:
     """The condition that a row landed at most so many hours after it was fetched."""
     return f"{DELAY_MINUTES} <= {60 * hours}"

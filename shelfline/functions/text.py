@@ -56,6 +56,18 @@ def normalized(lowered: Column) -> Column:
     return F.trim(F.when(settled, folded).otherwise(cleaned))
 
 
+def unaccented(text: Column) -> Column:
+    """The text in lower case, without accents, with 'đ' as 'd' and with single spaces."""
+    letters = {each: base for each, base in _latin_folding().items() if base != " "} | {"đ": "d"}
+    folded = F.translate(F.lower(text), "".join(letters), "".join(letters.values()))
+    return F.regexp_replace(F.regexp_replace(folded, r"\p{Mn}+", ""), r"\p{IsWhite_Space}+", " ")
+
+
+def literal_pattern(text: str) -> str:
+    """A regular expression that matches exactly this text."""
+    return "".join(each if each.isalnum() else f"\\x{{{ord(each):x}}}" for each in text)
+
+
 def letter_words(normalized_text: Column) -> Column:
     """The distinct words of a normalized text that hold no digit, in order of appearance."""
     return F.array_distinct(F.regexp_extract_all(normalized_text, F.lit(r"\b[a-z]++\b"), 0))

@@ -60,4 +60,7 @@ TABLE_SCHEMAS = {
     "match_labels": (
         "pair_id BIGINT, name_a STRING, name_b STRING, same_product BOOLEAN, holdout BOOLEAN"
     ),
+    "term_phrases": "phrase_rank BIGINT, phrase STRING, at_end BOOLEAN, kind STRING",
 }
+TABLE_SCHEMAS["redesign_pages"] = TABLE_SCHEMAS["landed_pages"]
+TABLE_SCHEMAS["offer_cards"] = TABLE_SCHEMAS["raw_cards"]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -42,7 +44,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that a small one leaves no cores idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
@@ -66,6 +68,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def default_output(spark: SparkSession, job: str) -> str:
+    """Where a job writes if it is given no folder: a new one in the warehouse, apart from scratch.
+
+    The path is logged, so that a load or stream can be started on it again.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{warehouse}/{job}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    logging.getLogger("shelfline").info("output of %s: %s", job, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return a reader of it.
 

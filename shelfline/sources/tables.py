@@ -24,22 +24,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fits_broadcast(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table's files are small enough to send its rows to every task."""
+    return size_in_bytes(spark, table_path(data_dir, name)) <= MAX_BROADCAST_BYTES
+
+
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A configuration table, broadcast to its joins while its files are small, else shuffled."""
     table = read_table(spark, data_dir, name)
-    small = size_in_bytes(spark, table_path(data_dir, name)) <= MAX_BROADCAST_BYTES
-    return F.broadcast(table) if small else table
+    return F.broadcast(table) if fits_broadcast(spark, data_dir, name) else table
 
 
-def on_all_cores(table: DataFrame, path: str) -> DataFrame:
-    """The table stored at ``path``, in enough partitions to occupy the cores.
+def on_all_cores(table: DataFrame, stored: str | int) -> DataFrame:
+    """A table in enough partitions to occupy the cores; ``stored`` is its path or size in bytes.
 
     Crawled text compresses so well that a day's delivery may be a single split. A table that would
-    leave most cores idle is spread evenly by its id, the first column. A larger one stays as it lies.
+    leave most cores idle is spread evenly by its id, the first column. Others stay as they lie.
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, path) * 2 > cores * SMALLEST_SPLIT_BYTES:
+    size = size_in_bytes(spark, stored) if isinstance(stored, str) else stored
+    if size * 2 > cores * SMALLEST_SPLIT_BYTES:
         return table
     return table.repartition(cores, table.columns[0])
 

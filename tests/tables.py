@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import math
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.statements import statement
 
-CONFIGURATION = ("shops", "shop_selectors", "brand_rules")
+CONFIGURATION = ("shops", "shop_selectors", "brand_rules", "term_phrases")
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
 _SEEN = {
     "run_id": 1, "page_no": 1, "crawl_date": NOON.date(), "fetched_at": NOON, "landed_at": NOON
@@ -51,6 +52,29 @@ def write_tables(folder, sample_dir, tables):
     return str(folder)
 
 
+class GrowingCards:
+    """A data folder with the tables of another, but a ``raw_cards`` that grows file by file."""
+
+    def __init__(self, other_dir, folder):
+        self.data_dir, self._like = str(folder), f"{other_dir}/raw_cards.parquet"
+        self._cards = folder / "raw_cards.parquet"
+        self._cards.mkdir(parents=True)
+        for name in TABLE_SCHEMAS.keys() - {"raw_cards"}:
+            (folder / f"{name}.parquet").symlink_to(f"{other_dir}/{name}.parquet")
+
+    def add(self, cards):
+        path = self._cards / f"file {len(list(self._cards.iterdir()))}.parquet"
+        write_rows(path, cards, self._like)
+        return path
+
+    @staticmethod
+    def make_unreadable(path):
+        """Made-up damage that keeps size and time, and so shows only if the file is read again."""
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def sql_rows(data_dir, name, query="SELECT * FROM result"):
     """The rows of a query over ``result``, which is the statement of the given name."""
     with duckdb.connect() as connection:
