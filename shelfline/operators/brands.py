@@ -2,87 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import zlib
+from collections.abc import Sequence
 from functools import cached_property
-from typing import Iterator
+from itertools import groupby
+from os.path import commonprefix
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import or_empty
-from shelfline.session import materialize
+from shelfline.functions.text import literal_pattern, or_empty
+from shelfline.session import collect_bounded
 
-MAX_RULES_PER_TASK = 100_000
+MAX_RULES = 1_000_000
 
+# No lower-cased text holds this letter. Put before a name, it lets a phrase ask for the start.
+_START = "A"
+_PHRASES_PER_MAP = 8
 
-def _winning_rule_udf(rules: list[tuple[int, str, str, bool]]) -> Callable[[str], Column]:
-    """An Arrow UDF from a text to the first of ``rules`` that it matches, or null.
 
-    Spark has no multi-pattern search: a chain of ``contains`` or one large regular expression takes
-    time in proportion to the dictionary. The Aho-Corasick automaton reads each text once.
-    """
-
-    def winning_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        outcomes = pa.array(
-            [rule[:2] for rule in rules], pa.struct({"rule_rank": pa.int64(), "brand": pa.string()})
-        )
-        by_phrase: dict[str, list[tuple[int, int | None]]] = {}
-        for place, (_, _, phrase, at_start) in enumerate(rules):
-            by_phrase.setdefault(phrase, []).append((place, len(phrase) - 1 if at_start else None))
-        always = [place for place, _ in by_phrase.pop("", [])]
-        automaton = ahocorasick.Automaton()
-        for phrase, places in by_phrase.items():
-            automaton.add_word(phrase, places)
-        automaton.make_automaton()
-
-        def first_place(text: str) -> int | None:
-            hits = automaton.iter(text) if by_phrase else ()
-            found = [place for end, places in hits for place, due in places if due in (None, end)]
-            return min(found + always, default=None)
+def _longest_of(phrases: Sequence[str]) -> str:
+    """A pattern for the longest of the sorted phrases that starts at a place.
 
-        for batch in batches:
-            texts = batch.dictionary_encode()
-            places = pa.array(map(first_place, texts.dictionary.to_pylist()), pa.int64())
-            yield outcomes.take(places.take(texts.indices))
-
-    return F.arrow_udf(winning_rule, "rule_rank BIGINT, brand STRING")
+    It branches like a trie, so matching costs the length of a phrase and not their number.
+    """
+    shared = commonprefix(phrases)
+    rests = [phrase[len(shared) :] for phrase in phrases]
+    by_letter = groupby(filter(None, rests), key=lambda rest: rest[0])
+    branches = [_longest_of(list(group)) for _, group in by_letter]
+    choice = f"(?:{'|'.join(branches)}){'' if all(rests) else '?'}" if branches else ""
+    return literal_pattern(shared) + choice
 
 
 class BrandDictionary:
     """The brand rules: a phrase found in a lower-cased name gives a brand; the lowest rank wins."""
 
-    def __init__(self, rules: DataFrame, max_rules_per_task: int = MAX_RULES_PER_TASK):
+    def __init__(self, rules: DataFrame):
         self._rules = rules.selectExpr("rule_rank", "brand", "lower(phrase) AS phrase", "at_start")
-        self._max_rules_per_task = max_rules_per_task
 
     @cached_property
-    def _winning_rule(self) -> Callable[[str], Column] | None:
-        rules = self._rules.take(self._max_rules_per_task + 1)
-        if len(rules) > self._max_rules_per_task:
-            return None
-        return _winning_rule_udf(sorted(map(tuple, rules)))
+    def _winning_rule(self) -> Column:
+        """The best rule that ``_text`` matches, or null.
 
-    def tag(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``brand``, empty without a match, and ``rule_rank`` for the lower-cased ``text``.
-
-        A dictionary that fits a task needs no shuffle. A larger one is joined to the distinct
-        texts; that result is stored, so adaptive execution can split hot texts when it is joined
-        back.
+        A pattern finds the longest phrase at each place. A constant hash table gives the best rule
+        of that phrase and of the shorter ones it starts with; Spark's own maps search linearly.
         """
-        if self._winning_rule:
-            tagged = rows.withColumn("_rule", self._winning_rule(text))
-        else:
-            winners = (
-                self.matches(rows.select(text).distinct(), text)
-                .groupBy(text)
-                .agg(F.min(F.struct("rule_rank", "brand")).alias("_rule"))
-            )
-            tagged = rows.join(materialize(winners), text, "left")
+        rules: dict[str, tuple[int, str]] = {}
+        for rule in sorted(collect_bounded(self._rules, MAX_RULES, "brand rules")):
+            anchored = rule.at_start or not rule.phrase
+            rules.setdefault(_START * anchored + rule.phrase, (rule.rule_rank, rule.brand))
+        maps: list[dict] = [{} for _ in range(len(rules) // _PHRASES_PER_MAP + 1)]
+        for phrase in rules:
+            openings = (phrase[: end + 1] for end in range(len(phrase)))
+            rank, brand = min(rules[opening] for opening in openings if opening in rules)
+            outcome = {"rule_rank": rank, "brand": brand}
+            maps[zlib.crc32(phrase.encode()) % len(maps)][phrase] = outcome
+        table = F.from_json(
+            F.lit(json.dumps(maps)), "ARRAY<MAP<STRING, STRUCT<rule_rank: BIGINT, brand: STRING>>>"
+        )
+
+        def look_up(phrase: Column) -> Column:
+            return F.try_element_at(F.get(table, (F.crc32(phrase) % len(maps)).cast("int")), phrase)
+
+        pattern = F.lit(f"(?=({_longest_of(sorted(rules))}))")
+        found = F.regexp_extract_all(F.concat(F.lit(_START), "_text"), pattern, 1)
+        return F.array_min(F.transform(found, look_up))
+
+    def tag(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add ``brand``, empty without a match, and ``rule_rank`` for the lower-cased ``text``."""
+        tagged = rows.withColumn("_text", F.col(text)).withColumn("_rule", self._winning_rule)
         return tagged.withColumns(
             {"brand": or_empty(F.col("_rule.brand")), "rule_rank": F.col("_rule.rule_rank")}
-        ).drop("_rule")
+        ).drop("_text", "_rule")
 
     def matches(self, rows: DataFrame, text: str) -> DataFrame:
         """One row, with ``rule_rank`` and ``brand`` added, per row and rule that its text matches.

@@ -1,9 +1,9 @@
 """Least squares for ``value = item effect + cell effect``, with many items and few cells.
 
 Centring each item's values removes the item effects and leaves one equation per cell. Spark applies
-the matrix of those equations to vectors in a pass over the items, so nothing of the size of the
-data is ever gathered. A small system is read off in one pass and solved directly; a larger one
-takes one pass per step of conjugate gradients.
+the matrix of those equations to a vector in a pass over the items, so neither the matrix nor
+anything of the size of the data is ever gathered. Conjugate gradients, preconditioned by the cells'
+sizes, need a dozen or so such passes where cells are well linked, however many there are.
 """
 
 from __future__ import annotations
@@ -17,65 +17,61 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfline.operators.aggregates import summarize
-from shelfline.operators.components import least_linked
-from shelfline.session import checkpoint, collect_bounded
+from shelfline.operators.components import connected_components
+from shelfline.session import checkpoint, collect_bounded, together
 
 MAX_CELLS = 1_000_000
-MAX_CELLS_SOLVED_DIRECTLY = 512
 
 # The iteration ends when the cells' mean residuals are about this small.
-MEAN_RESIDUAL = 1e-10
+MEAN_RESIDUAL = 1e-9
 
 
-def _multiply(items: DataFrame, cells: list[str], vectors: np.ndarray) -> np.ndarray:
-    """Per vector and cell: its entry less each item's mean entry, summed over the cell's items."""
+def _multiply(items: DataFrame, cells: pa.Array, vector: np.ndarray) -> np.ndarray:
+    """Per cell: its entry less each item's mean entry, summed over the cell's items."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(vectors.shape)
+        sums = np.zeros(len(cells))
         for batch in batches:
-            cell = pc.index_in(batch["cells"].flatten(), pa.array(cells)).to_numpy()
+            cell = pc.index_in(batch["cells"].flatten(), cells).to_numpy()
             sizes = batch["cells"].value_lengths().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            for total, vector in zip(sums, vectors):
-                entries = vector[cell]
-                means = np.add.reduceat(entries, starts) / sizes
-                total += np.bincount(cell, entries - np.repeat(means, sizes), len(cells))
+            means = np.add.reduceat(vector[cell], np.cumsum(sizes) - sizes) / sizes
+            sums += np.bincount(cell, vector[cell] - np.repeat(means, sizes), len(cells))
         places = np.flatnonzero(sums)
-        yield pa.record_batch({"place": places, "total": sums.flat[places]})
+        yield pa.record_batch({"place": places, "total": sums[places]})
 
     parts = items.selectExpr("observed.cell AS cells").mapInArrow(
         partial_sums, "place LONG, total DOUBLE"
     )
     totals = summarize(parts, ["place"], total="sum(total)").toArrow()
-    product = np.zeros(vectors.shape)
-    product.flat[totals["place"].to_numpy()] = totals["total"].to_numpy()
-    return product
+    return np.bincount(totals["place"].to_numpy(), totals["total"].to_numpy(), len(cells))
 
 
-def _solve_directly(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    group = least_linked(len(target), *np.nonzero(matrix))
-    return np.linalg.solve(matrix + np.equal.outer(group, group), target)
-
-
-def _solve_iteratively(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float
+def _solve(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
-    """Started from zero, every step keeps a mean of 0 in each group of linked cells."""
-    solution, residual, direction = np.zeros_like(target), target, target
+    """One of the solutions; they differ by a constant in each group of linked cells."""
+    solution, residual, direction = np.zeros_like(target), target, target / sizes
     for _ in range(10 * len(target) + 1):
-        error = residual @ residual
-        if error <= tolerance**2:
+        error = residual @ (residual / sizes)
+        if error <= MEAN_RESIDUAL**2 * sizes.sum():
             return solution
-        pushed = multiply(direction[np.newaxis])[0]
+        pushed = multiply(direction)
         step = error / (direction @ pushed)
         solution, residual = solution + step * direction, residual - step * pushed
-        direction = residual + (residual @ residual) / error * direction
+        direction = residual / sizes + residual @ (residual / sizes) / error * direction
     raise ArithmeticError("the cell effects did not converge")
 
 
-def cell_effects(
-    observations: DataFrame, direct_limit: int = MAX_CELLS_SOLVED_DIRECTLY
-) -> DataFrame:
+def _groups(items: DataFrame, cells: pa.Array) -> np.ndarray:
+    """A number for each cell that it shares with the cells it is linked to."""
+    links = items.selectExpr("array_min(observed.cell)", "explode(observed.cell)").distinct()
+    linked, group = connected_components(links).toArrow(), np.arange(len(cells))
+    node, root = (pc.index_in(linked[end], cells).to_numpy() for end in ("node", "root"))
+    group[node] = root
+    return np.unique(group, return_inverse=True)[1]
+
+
+def cell_effects(observations: DataFrame) -> DataFrame:
     """``cell``, ``observations`` and ``effect`` for rows of ``item``, text ``cell`` and ``value``.
 
     An item has at most one row per cell. Within each group of cells that are linked by shared
@@ -93,13 +89,14 @@ def cell_effects(
         excess="sum(value - mean)",
     )
     rows = sorted(collect_bounded(per_cell, MAX_CELLS, "cells"))
-    cells = [row.cell for row in rows]
+    cells = pa.array([row.cell for row in rows], pa.string())
     sizes = np.array([row.size for row in rows], np.int64)
     target = np.array([row.excess for row in rows])
-    multiply = partial(_multiply, items, cells)
-    if 0 < len(cells) <= direct_limit:
-        effects = _solve_directly(multiply(np.identity(len(cells))), target)
-    else:
-        effects = _solve_iteratively(multiply, target, MEAN_RESIDUAL * np.linalg.norm(sizes))
-    result = {"cell": pa.array(cells, pa.string()), "observations": sizes, "effect": effects}
+    effects, group = together(
+        observations.sparkSession,
+        lambda: _solve(partial(_multiply, items, cells), target, sizes),
+        lambda: _groups(items, cells),
+    )
+    effects -= (np.bincount(group, effects) / np.bincount(group))[group]
+    result = {"cell": cells, "observations": sizes, "effect": effects}
     return observations.sparkSession.createDataFrame(pa.table(result))

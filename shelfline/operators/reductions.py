@@ -22,7 +22,7 @@ from shelfline.operators.catalog import (
     with_urls,
 )
 from shelfline.operators.filters import where_computed
-from shelfline.sources.tables import read_for_parsing
+from shelfline.sources.tables import read_table
 
 SPELLING = ("name", "shop")
 SIGHTING_ORDER = ("fetched_at", "card_id")
@@ -79,6 +79,15 @@ def current_offers(offers: DataFrame) -> DataFrame:
     return last_per_key(offers, ["product_key", "shop"], ["crawl_date", "-best_price"], columns)
 
 
+def latest_offers(cards: DataFrame, rules: CatalogRules) -> DataFrame:
+    """Per comparable spelling, its key, latest ``crawl_date`` and that day's ``best_price``."""
+    priced = priced_cards(cards).withColumnRenamed("price_after_promotion", "best_price")
+    columns = ["crawl_date", "best_price"]
+    spellings = last_per_key(priced, SPELLING, ["crawl_date", "-best_price"], columns)
+    comparable = where_computed(rules.identify(spellings), COMPARABLE)
+    return comparable.select("product_key", "shop", *columns)
+
+
 def current_listings(cards: DataFrame, rules: CatalogRules, columns: Sequence[str]) -> DataFrame:
     """Per ``code``, the ``columns`` of the latest of its :func:`closing_prices`."""
     order = ["crawl_date", *SIGHTING_ORDER]
@@ -88,9 +97,8 @@ def current_listings(cards: DataFrame, rules: CatalogRules, columns: Sequence[st
 
 
 def read_cards_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CatalogRules]:
-    """What the reductions take, from a data folder."""
-    cards = read_for_parsing(spark, data_dir, "raw_cards")
-    return cards, CatalogRules.read(spark, data_dir)
+    """What the reductions take, from a data folder. The cards are reduced where they lie."""
+    return read_table(spark, data_dir, "raw_cards"), CatalogRules.read(spark, data_dir)
 
 
 def read_closing_prices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -38,8 +38,9 @@ def test_collecting_too_much_is_an_error(spark):
         collect_bounded(spark.range(4), 3, "rows")
 
 
-def test_a_dictionary_too_large_for_a_task_gives_the_same_brands(spark, awkward_dir):
-    brands = BrandDictionary(read_table(spark, awkward_dir, "brand_rules"), max_rules_per_task=3)
+def test_a_large_dictionary_gives_the_same_brands(spark, awkward_dir):
+    unheard_of = spark.range(20_000).selectExpr("~id", "sha1(string(id))", "false", "'x'", "NULL")
+    brands = BrandDictionary(read_table(spark, awkward_dir, "brand_rules").union(unheard_of))
     tagged = brands.tag(
         with_name_facts(read_table(spark, awkward_dir, "raw_cards")), "lowered_name"
     )
@@ -48,19 +49,18 @@ def test_a_dictionary_too_large_for_a_task_gives_the_same_brands(spark, awkward_
     )
 
 
-@pytest.mark.parametrize("max_rules_per_task", [1, 100])
-def test_overlapping_empty_and_anchored_phrases(spark, data_folder, max_rules_per_task):
+def test_overlapping_empty_and_anchored_phrases(spark, data_folder):
     rules = [
         rule(1, "🍺b", at_start=True),
         rule(2, "bc"),
         rule(3, "abcd"),
         rule(4, "a.\n"),
         rule(5, "", "any"),
+        rule(6, "bcd"),
+        rule(0, "bcde"),
     ]
-    brands = BrandDictionary(
-        read_table(spark, data_folder(brand_rules=rules), "brand_rules"), max_rules_per_task
-    )
-    expected = {"🍺bc": 1, "x🍺bc": 2, "abcd": 2, "za.\n": 4, "ax\n": 5, "": 5}
+    brands = BrandDictionary(read_table(spark, data_folder(brand_rules=rules), "brand_rules"))
+    expected = {"🍺bc": 1, "x🍺bc": 2, "abcd": 2, "za.\n": 4, "ax\n": 5, "": 5, "bcde": 0}
     tagged = brands.tag(
         spark.createDataFrame([(text,) for text in expected], "text STRING"), "text"
     )
@@ -162,8 +162,7 @@ def test_similar_classes_miss_no_pair(spark, threshold):
     assert sorted(found) == expected
 
 
-@pytest.mark.parametrize("direct_limit", [0, 100])
-def test_cell_effects_solve_least_squares_in_each_linked_group(spark, direct_limit):
+def test_cell_effects_solve_least_squares_in_each_linked_group(spark):
     chance = random.Random(6)
     groups = [list("abcdef"), list("xy"), list("z")]
     items = [
@@ -191,9 +190,7 @@ def test_cell_effects_solve_least_squares_in_each_linked_group(spark, direct_lim
         for group in groups
         for cell in group
     }
-    result = cell_effects(
-        spark.createDataFrame(rows, "item LONG, cell STRING, value DOUBLE"), direct_limit
-    )
+    result = cell_effects(spark.createDataFrame(rows, "item LONG, cell STRING, value DOUBLE"))
     assert dict(result.select("cell", "effect").collect()) == pytest.approx(expected, abs=1e-7)
 
 

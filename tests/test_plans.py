@@ -30,13 +30,13 @@ def steps(plan_text):
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
 
-def test_the_catalogue_needs_no_shuffle_and_one_python_step(spark, sample_dir, plan):
+def test_the_catalogue_needs_no_shuffle_and_no_python(spark, sample_dir, plan):
     catalog = CatalogRules.read(spark, sample_dir).accept(
         read_table(spark, sample_dir, "raw_cards")
     )
     text = plan(catalog.select(*CATALOG_COLUMNS))
     assert "Exchange" not in steps(text)
-    assert [step for step in steps(text) if "Python" in step] == ["ArrowEvalPython"]
+    assert not re.search("Python|Arrow|Pandas", " ".join(steps(text)))
     assert "PushedFilters: [IsNull(error)" in text
 
 
@@ -44,7 +44,8 @@ def test_reductions_read_and_compute_only_what_they_return(spark, sample_dir, pl
     offers, closes = plan(key_match(spark, sample_dir)), plan(price_changes(spark, sample_dir))
     for text in (offers, closes):
         assert not re.search("ReadSchema: .*(href|note_text|old_price_text)", text)
-        assert steps(text).count("ArrowEvalPython") == 1
+        assert text.count("array_min(transform(") == 1
+        assert "Aggregate" in " ".join(steps(text)).partition("Exchange")[0]
     assert (offers.count("sha1("), closes.count("sha1(")) == (0, 1)
 
 
