@@ -1,42 +1,70 @@
-"""Cutting a table of arrivals into batches along ``landed_at``.
+"""What has arrived in an input table since a job last looked.
 
-A batch is numbered by the last microsecond it covers. So the number of the last finished batch is
-all that a load must remember, and it stays valid when the table has grown in the meantime.
+A ledger of files says what is new. ``landed_at`` only puts the new rows in order: parallel writers
+make files visible late, so no time can tell which rows a job has seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfline.schemas import TABLE_SCHEMAS
+from shelfline.sources.tables import on_all_cores, table_path
+from shelfline.storage import read_json, write_json
+
+
+@contextmanager
+def new_arrivals(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str
+) -> Iterator[DataFrame]:
+    """The rows of the table's files that are new to the job, or have changed in size or time.
+
+    The files enter the job's ledger only if the block ends well, so a job must tolerate getting
+    rows again. The ledger is as long as the listing that Spark makes for any read of the table.
+    """
+    path, ledger = table_path(data_dir, table), f"{output_dir}/_files_of_{table}.json"
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    versions = listing.selectExpr("path", "array(length, unix_millis(modificationTime))")
+    files, taken = dict(versions.collect()), read_json(spark, ledger) or {}
+    new = [file for file, version in files.items() if taken.get(file) != version]
+
+    reader = spark.read.schema(TABLE_SCHEMAS[table])
+    if not new:
+        yield spark.createDataFrame([], TABLE_SCHEMAS[table]).limit(0)
+        return
+    partly = len(new) < len(files)
+    rows = reader.option("basePath", path).parquet(*new) if partly else reader.parquet(path)
+    yield on_all_cores(rows, sum(files[file][0] for file in new))
+    write_json(spark, ledger, files)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The arrivals later than ``after`` and up to ``number``, both in microseconds."""
+    """The arrivals later than ``after`` and up to ``until``, both in microseconds."""
 
     after: int
-    number: int
+    until: int
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The batch's rows of a table; the bounds reach the scan."""
         return table.where(
             f"landed_at > timestamp_micros({self.after})"
-            f" AND landed_at <= timestamp_micros({self.number})"
+            f" AND landed_at <= timestamp_micros({self.until})"
         )
 
 
-def pending_batches(table: DataFrame, finished: list[int], count: int) -> Iterator[Batch]:
-    """Up to ``count`` batches of equal time span with all that landed after the finished ones."""
+def in_order_of_arrival(rows: DataFrame, count: int) -> list[Batch]:
+    """Up to ``count`` batches of equal time span that together hold all the rows."""
     if count < 1:
         raise ValueError("the number of batches must be at least 1")
-    if finished:
-        table = table.where(f"landed_at > timestamp_micros({max(finished)})")
-    first, last = table.selectExpr(
+    first, last = rows.selectExpr(
         "unix_micros(min(landed_at))", "unix_micros(max(landed_at))"
     ).first()
     if first is None:
-        return
+        return []
     bounds = sorted({first - 1 + (last - first + 1) * step // count for step in range(count + 1)})
-    yield from map(Batch, bounds, bounds[1:])
+    return list(map(Batch, bounds, bounds[1:]))

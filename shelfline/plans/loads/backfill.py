@@ -9,7 +9,7 @@ from shelfline.operators.aggregates import last_per_key
 from shelfline.operators.catalog import NAMED, PRICED, CatalogRules
 from shelfline.operators.filters import where_computed
 from shelfline.operators.reductions import closing_prices, read_cards_and_rules
-from shelfline.session import materialize, new_folder
+from shelfline.session import default_output, materialize
 from shelfline.sinks.tables import replace_table
 from shelfline.sources.old_exports import split_records
 from shelfline.sources.tables import read_for_parsing
@@ -34,7 +34,7 @@ def history_backfill(
     old records fill only the days those lack, so running again changes nothing. Records that are
     malformed or of an unknown source go to ``rejected_records``.
     """
-    output_dir = output_dir or new_folder(spark, "history_backfill")
+    output_dir = output_dir or default_output(spark, "history_backfill")
     cards, rules = read_cards_and_rules(spark, data_dir)
 
     def store(origin: str, days: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from shelfline.operators.aggregates import last_per_key
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
-from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, TABLE_SCHEMAS
-from shelfline.session import checkpoint, materialize, new_folder, together
-from shelfline.sinks.snapshots import SnapshotTable
-from shelfline.sinks.tables import BatchTable, DatedTable
-from shelfline.sources.tables import read_for_parsing, read_table
-from shelfline.storage import child_names, write_json
+from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
+from shelfline.session import checkpoint, default_output, materialize, together
+from shelfline.sinks.tables import DatedTable, replace_table
+from shelfline.sources.tables import read_table
+from shelfline.storage import exists, write_json
 
 _COLUMNS = ("card_id", "run_id", "category_id", *CATALOG_COLUMNS)
 _SCHEMA = (
@@ -39,37 +38,30 @@ class DailyCatalog(BatchLoad):
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules, runs: DataFrame):
-        self._spark = spark
+        super().__init__(spark, output_dir)
         self._rules = rules
         self._runs = runs.select("run_id", "category_id", "started_at")
-        self._ledger = f"{output_dir}/finished_batches"
         self._table = DatedTable(spark, f"{output_dir}/catalog", _SCHEMA, ["source"])
-        self._staged = SnapshotTable(spark, f"{output_dir}/staged", _SCHEMA)
-        self._rejects = BatchTable(
-            spark, f"{output_dir}/rejected_cards", f"{TABLE_SCHEMAS['raw_cards']}, reason STRING"
+        self._staged = self.state.table("staged", _SCHEMA, whole="true")
+
+    def catch_up(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+        self._publish()
+        return super().catch_up(data_dir, batches)
+
+    def load(self, cards: DataFrame) -> None:
+        self._publish()
+        super().load(cards)
+        self._publish()
+
+    def update(self, cards: DataFrame) -> None:
+        # These rejects replace those of an attempt at the same batch that did not take effect.
+        rejects = f"{self.state.folder}/rejected_cards/batch={self.state.batches + 1}"
+        _, merged = together(
+            self.state.spark,
+            lambda: replace_table(self._bad_cards(cards), rejects),
+            lambda: self._merged_partitions(cards.where("error IS NULL")),
         )
-
-    def finished(self) -> list[int]:
-        entries = child_names(self._spark, self._ledger)
-        return sorted(int(entry.removesuffix(".json")) for entry in entries)
-
-    def catch_up(self, cards: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        staged = self._staged.finished()
-        if staged and staged[-1] not in self.finished():
-            self._publish(staged[-1])
-        return super().catch_up(cards, batches)
-
-    def load(self, batch: int, cards: DataFrame) -> None:
-        good = cards.where("error IS NULL")
-        # Rejects are filed by the batch's position, so they replace those of an interrupted
-        # attempt.
-        position = sum(finished < batch for finished in self.finished())
-        together(
-            self._spark,
-            lambda: self._rejects.write(position, self._bad_cards(cards)),
-            lambda: self._staged.write(batch, self._merged_partitions(good)),
-        )
-        self._publish(batch)
+        self._staged.replace(["whole=true"], merged)
 
     def _bad_cards(self, cards: DataFrame) -> DataFrame:
         reason = "coalesce(reason, if(started_at IS NULL, 'unknown_run', NULL)) AS reason"
@@ -86,14 +78,17 @@ class DailyCatalog(BatchLoad):
         arriving = checkpoint(deliveries.join(labels, "shop").join(self._runs, "run_id"))
         stored = self._table.read_partitions_of(arriving, "source")
         winners = materialize(_latest_runs(arriving.union(stored.select(arriving.columns))))
-        arriving_ids = good.select("card_id").distinct()
-        kept = stored.join(winners, _DELIVERY, "semi").join(arriving_ids, "card_id", "anti")
+        kept = stored.join(winners, _DELIVERY, "semi")
         added = good.distinct().join(winners, _DELIVERY)
         return kept.union(self._rules.describe(added).selectExpr(*kept.columns))
 
-    def _publish(self, batch: int) -> None:
-        self._table.replace_partitions(self._staged.read())
-        write_json(self._spark, f"{self._ledger}/{batch}.json", {"batch": batch})
+    def _publish(self) -> None:
+        """Copy the last batch into the table, unless that has been done."""
+        spark, batch = self.state.spark, self.state.batches
+        entry = f"{self.state.folder}/finished_batches/{batch}.json"
+        if batch and not exists(spark, entry):
+            self._table.replace_partitions(self._staged.read())
+            write_json(spark, entry, {"batch": batch})
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(*_COLUMNS)
@@ -109,7 +104,7 @@ def resumable_catalog_load(
 
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
-    output_dir = output_dir or new_folder(spark, "resumable_catalog_load")
+    output_dir = output_dir or default_output(spark, "resumable_catalog_load")
     runs = read_table(spark, data_dir, "crawl_runs")
     catalog = DailyCatalog(spark, output_dir, CatalogRules.read(spark, data_dir), runs)
-    return catalog.catch_up(read_for_parsing(spark, data_dir, "raw_cards"), batches)
+    return catalog.catch_up(data_dir, batches)

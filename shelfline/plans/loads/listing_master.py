@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import NAMED, CatalogRules
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reductions import SIGHTING_ORDER, SPELLING, read_cards_and_rules
+from shelfline.operators.reductions import SIGHTING_ORDER, SPELLING
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
 from shelfline.schemas import CARD_FIELDS
-from shelfline.session import new_folder
-from shelfline.sinks.snapshots import SnapshotTable
-from shelfline.sinks.tables import BatchTable
+from shelfline.session import checkpoint, default_output
 
 _LATEST = ("shop", "name", "product_key", "price", "price_after_promotion", "promotion", "url")
 _SCHEMA = (
@@ -36,47 +35,35 @@ def _merged(rows: DataFrame, keys: Sequence[str], latest: Sequence[str], **sums:
     ).selectExpr("* EXCEPT (latest)", "latest.*")
 
 
-def merge_listings(
-    stored: DataFrame, cards: DataFrame, counted: DataFrame, rules: CatalogRules
-) -> DataFrame:
-    """The master rows after good raw ``cards``, of which those in ``counted`` were seen before.
-
-    The cards are reduced to one row per spelling, which has the form of a master row, so that one
-    aggregation inserts and updates codes alike. Only the count would change if a card came twice.
-    """
-    uncounted = cards.select("card_id", *SPELLING).distinct().join(counted, "card_id", "anti")
-    dated = cards.selectExpr("*", "crawl_date AS first_seen", "crawl_date AS last_seen")
+def listings_of(cards: DataFrame, rules: CatalogRules) -> DataFrame:
+    """A row in the master's form for each spelling among the good raw ``cards``."""
+    dated = cards.where("error IS NULL").selectExpr(
+        "card_id", "shop", *CARD_FIELDS, "fetched_at", "crawl_date AS first_seen"
+    )
     spellings = _merged(
-        dated, SPELLING, [name for name in CARD_FIELDS if name not in SPELLING]
-    ).join(
-        summarize(uncounted, SPELLING, sightings="count(*)"), list(SPELLING), "left"
+        dated.distinct().selectExpr("*", "first_seen AS last_seen"),
+        SPELLING,
+        [name for name in CARD_FIELDS if name not in SPELLING],
+        sightings="count(*)",
     )
-    arriving = where_computed(rules.describe(spellings), NAMED).selectExpr(*stored.columns)
-    return _merged(arriving.union(stored), ["code"], _LATEST, sightings="sum(sightings)")
+    described = where_computed(rules.describe(spellings), NAMED)
+    return described.selectExpr(*StructType.fromDDL(_SCHEMA).names)
 
 
 class ListingMaster(BatchLoad):
-    """The table ``listings``, restated by each batch, and the ids of the cards it has counted."""
+    """The table ``listings``, in buckets by code. One aggregation inserts and updates alike."""
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
+        super().__init__(spark, output_dir)
         self._rules = rules
-        self._listings = SnapshotTable(spark, f"{output_dir}/listings", _SCHEMA)
-        self._counted = BatchTable(
-            spark, f"{output_dir}/counted_cards", "card_id BIGINT, crawl_date DATE"
-        )
-
-    def finished(self) -> list[int]:
-        return self._listings.finished()
-
-    def load(self, batch: int, cards: DataFrame) -> None:
-        good = cards.where("error IS NULL")
-        self._counted.write(batch, good.select("card_id", "crawl_date").distinct())
-        # Copies of a card share their date, so older files are skipped by their statistics.
-        earliest = self._counted.read([batch]).selectExpr("min(crawl_date)").scalar()
-        counted = self._counted.read(self._listings.finished(before=batch))
-        recent = counted.where(counted.crawl_date >= earliest)
-        stored = self._listings.read(before=batch)
-        self._listings.write(batch, merge_listings(stored, good, recent, self._rules))
+        self._listings = self.state.table("listings", _SCHEMA, bucket=self.state.bucket_of("code"))
+
+    def update(self, cards: DataFrame) -> None:
+        arriving = checkpoint(listings_of(cards, self._rules))
+        buckets = self._listings.parts_of(arriving)
+        both = arriving.union(self._listings.read(buckets))
+        merged = _merged(both, ["code"], _LATEST, sightings="sum(sightings)")
+        self._listings.replace(buckets, merged)
 
     def read(self) -> DataFrame:
         return self._listings.read().drop(*SIGHTING_ORDER)
@@ -92,6 +79,6 @@ def listing_upsert(
 
     Started again on the same ``output_dir``, it goes on after the last finished batch.
     """
-    output_dir = output_dir or new_folder(spark, "listing_upsert")
-    cards, rules = read_cards_and_rules(spark, data_dir)
-    return ListingMaster(spark, output_dir, rules).catch_up(cards, batches)
+    output_dir = output_dir or default_output(spark, "listing_upsert")
+    rules = CatalogRules.read(spark, data_dir)
+    return ListingMaster(spark, output_dir, rules).catch_up(data_dir, batches)

@@ -1,33 +1,48 @@
-"""What the batch-wise loads share: going on after the last finished batch."""
+"""What the batch-wise loads share: taking each card once, whenever and however often it comes."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.arrivals import pending_batches
+from shelfline.operators.arrivals import in_order_of_arrival, new_arrivals
+from shelfline.sinks.state import JobState
 
 DEFAULT_BATCHES = 2
 
 
 class BatchLoad(ABC):
-    """A stored table that ends the same however its cards are cut into batches, or repeated."""
+    """A stored table that ends the same however its cards are cut into batches, or repeated.
 
-    @abstractmethod
-    def finished(self) -> list[int]:
-        """The numbers of the batches that are in the table."""
+    The table ``loaded_cards`` gets a batch's ids in the same step in which the batch takes effect.
+    Copies of a card share their date, so a batch looks only at the ids of its own dates.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.state = JobState(spark, output_dir)
+        self._loaded = self.state.table(
+            "loaded_cards", "card_id BIGINT, crawl_date DATE", crawl_date="crawl_date"
+        )
 
     @abstractmethod
-    def load(self, batch: int, cards: DataFrame) -> None:
-        """Apply raw ``cards`` under a number that is not below any finished one."""
+    def update(self, cards: DataFrame) -> None:
+        """Change the tables of ``state`` for raw cards that no earlier batch had."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    def catch_up(self, cards: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Load the cards that landed after the last finished batch, and return the table."""
-        for batch in pending_batches(cards, self.finished(), batches):
-            self.load(batch.number, batch.rows_of(cards))
+    def load(self, cards: DataFrame) -> None:
+        """Apply one batch of raw cards."""
+        with self.state.batch():
+            dates, fresh = self._loaded.unseen(cards, "card_id")
+            self._loaded.append(dates, fresh.select("card_id", "crawl_date").distinct())
+            self.update(fresh)
+
+    def catch_up(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+        """Load the files of ``raw_cards`` that are new, in order of arrival; return the table."""
+        with new_arrivals(self.state.spark, data_dir, "raw_cards", self.state.folder) as cards:
+            for batch in in_order_of_arrival(cards, batches):
+                self.load(batch.rows_of(cards))
         return self.read()

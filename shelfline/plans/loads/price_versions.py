@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import CatalogRules
-from shelfline.operators.reductions import SIGHTING_ORDER, closing_prices, read_cards_and_rules
+from shelfline.operators.reductions import SIGHTING_ORDER, closing_prices
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
-from shelfline.session import new_folder
-from shelfline.sinks.snapshots import SnapshotTable
-from shelfline.sinks.tables import BatchTable
+from shelfline.session import checkpoint, default_output
+from shelfline.sinks.state import level_values
 
 _PRICES = ("price", "price_after_promotion")
 _PRICE_SCHEMA = "price BIGINT, price_after_promotion BIGINT"
@@ -69,34 +69,45 @@ def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFra
 
 
 class PriceVersions(BatchLoad):
-    """The table ``price_versions``, restated by each batch, and its ``closing_prices``."""
+    """The table ``price_versions`` and its ``closing_prices``. A batch restates only its codes."""
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
+        super().__init__(spark, output_dir)
         self._rules = rules
-        self._versions = SnapshotTable(
-            spark,
-            f"{output_dir}/price_versions",
+        self._versions = self.state.table(
+            "price_versions",
             f"code STRING, valid_from DATE, valid_to DATE, {_PRICE_SCHEMA}, days_seen BIGINT",
+            bucket=self.state.bucket_of("code"),
         )
-        self._closes = BatchTable(
-            spark,
-            f"{output_dir}/closing_prices",
+        self._closes = self.state.table(
+            "closing_prices",
             f"code STRING, crawl_date DATE, fetched_at TIMESTAMP, card_id BIGINT, {_PRICE_SCHEMA}",
+            bucket=self.state.bucket_of("code"),
+            month_end="last_day(crawl_date)",
         )
 
-    def finished(self) -> list[int]:
-        return self._versions.finished()
-
-    def load(self, batch: int, cards: DataFrame) -> None:
-        self._closes.write(batch, closing_prices(cards, self._rules, [*SIGHTING_ORDER, *_PRICES]))
-        since = self._closes.read([batch]).selectExpr("min(crawl_date)").first()[0] or date.max
-        closes = (
-            self._closes.read([*self._versions.finished(before=batch), batch])
-            .where(F.col("crawl_date") >= F.lit(since))
-            .withColumn("known", F.col("batch") < batch)
-        )
-        stored = self._versions.read(before=batch)
-        self._versions.write(batch, merge_versions(stored, closes, since))
+    def update(self, cards: DataFrame) -> None:
+        arriving = checkpoint(closing_prices(cards, self._rules, [*SIGHTING_ORDER, *_PRICES]))
+        (since,) = arriving.selectExpr("min(crawl_date)").first()
+        if since is None:
+            return
+        months = self._closes.parts_of(arriving)
+        self._closes.append(months, arriving)
+
+        buckets, codes = sorted({dirname(part) for part in months}), arriving.select("code")
+        known = self._known_closes(set(buckets), since).join(codes, "code", "semi")
+        closes = known.selectExpr("*", "true AS known").union(arriving.selectExpr("*", "false"))
+        stored = self._versions.read(buckets)
+        restated = merge_versions(stored.join(codes, "code", "semi"), closes, since)
+        self._versions.replace(buckets, stored.join(codes, "code", "anti").union(restated))
+
+    def _known_closes(self, buckets: set[str], since: date) -> DataFrame:
+        parts = [
+            part
+            for part in self._closes.parts()
+            if dirname(part) in buckets and level_values(part)["month_end"] >= str(since)
+        ]
+        return self._closes.read(parts).where(F.col("crawl_date") >= F.lit(since))
 
     def read(self) -> DataFrame:
         return self._versions.read()
@@ -114,6 +125,6 @@ def price_history_merge(
     earlier versions. Started again on the same ``output_dir``, it goes on after the last finished
     batch.
     """
-    output_dir = output_dir or new_folder(spark, "price_history_merge")
-    cards, rules = read_cards_and_rules(spark, data_dir)
-    return PriceVersions(spark, output_dir, rules).catch_up(cards, batches)
+    output_dir = output_dir or default_output(spark, "price_history_merge")
+    rules = CatalogRules.read(spark, data_dir)
+    return PriceVersions(spark, output_dir, rules).catch_up(data_dir, batches)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.session import collect_bounded, setting
-from shelfline.storage import child_names, exists
+from shelfline.storage import child_names
 
 MAX_PARTITIONS_PER_BATCH = 1_000_000
 
@@ -30,8 +30,11 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
-def _write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    """Rebalancing gives each partition few files, and a large partition several tasks."""
+def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    """Overwrite all partitions, in mode 'static', or those that get rows, in mode 'dynamic'.
+
+    Rebalancing gives each partition few files, and a large partition several tasks.
+    """
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     with many_small_files(rows.sparkSession):
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
@@ -40,7 +43,7 @@ def _write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str],
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return a reader of it."""
     if partition_by:
-        _write_partitioned(rows, path, partition_by, "static")
+        write_partitioned(rows, path, partition_by, "static")
     else:
         rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
@@ -58,7 +61,7 @@ class DatedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and no others."""
         partitions = ["crawl_date", *self.inner_partitions]
-        _write_partitioned(rows.selectExpr(*self._columns), self.path, partitions, "dynamic")
+        write_partitioned(rows.selectExpr(*self._columns), self.path, partitions, "dynamic")
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -90,27 +93,3 @@ class DatedTable:
     def _date_folders(self) -> list[str]:
         names = child_names(self.spark, self.path)
         return [name for name in names if name.startswith("crawl_date=")]
-
-
-@dataclass(frozen=True)
-class BatchTable:
-    """A table to which each batch adds a folder ``batch=N``, replaced if the batch runs again."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store the rows of a batch."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-
-    def finished(self) -> list[int]:
-        """The batches that Spark has marked complete, in ascending order."""
-        folders = [name for name in child_names(self.spark, self.path) if name.startswith("batch=")]
-        complete = [name for name in folders if exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
-        return sorted(int(name.removeprefix("batch=")) for name in complete)
-
-    def read(self, batches: Iterable[int]) -> DataFrame:
-        """The rows of the given batches, with their number in ``batch``."""
-        folders = [f"batch={batch}" for batch in batches]
-        return read_folders(self.spark, self.path, f"{self.schema}, batch BIGINT", folders)

@@ -1,8 +1,7 @@
 """Filling the catalogue from streams of cards and of pages.
 
-A row may be delivered again at any later time, so no watermark could end the wait for its copies.
-Instead of ever-growing stream state, the tables themselves say what has been seen. Copies share
-their crawl date, so a batch reads only the ids stored under its own dates.
+The tables themselves say what has been seen. Copies share their crawl date, so a batch reads only
+the ids stored under its own dates, and of those only the files that reach into its range of ids.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
 from shelfline.schemas import CARD_FIELD_SCHEMA, CATALOG_SCHEMA, TABLE_SCHEMAS
 from shelfline.session import checkpoint, together
-from shelfline.sinks.tables import DatedTable, many_small_files
+from shelfline.sinks.state import StateTable
 from shelfline.sources.pages import cut_cards, read_layouts
 from shelfline.streaming.job import StreamJob
 
@@ -37,33 +36,29 @@ class Ingest(StreamJob):
         self._catalog = self._table("catalog", self.catalog_schema, *self.partitions)
         self.rejects = self._table("rejected_cards", f"{self.reject_schema}, reason STRING")
 
-    def _table(self, name: str, schema: str, *partitions: str) -> DatedTable:
-        path = f"{self.output_dir}/{name}"
-        return DatedTable(self.spark, path, f"{schema}, batch BIGINT", [*partitions, "batch"])
+    def _table(self, name: str, schema: str, *partitions: str) -> StateTable:
+        levels = {column: column for column in ("crawl_date", *partitions)}
+        return self.state.table(name, schema, **levels)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame) -> None:
         cards = with_reject_reason(rows, self._rules.shops)
 
-        def unseen(table: DatedTable, condition: str) -> DataFrame:
-            wanted = cards.where(condition)
-            stored = table.read_partitions_of(wanted).where(f"batch < {batch}").select(self.key)
-            return (
-                wanted.distinct().join(stored, self.key, "anti").withColumn("batch", F.lit(batch))
-            )
-
         def accept() -> None:
-            described = self._rules.describe(unseen(self._catalog, "reason IS NULL"))
+            labels = self._rules.shops.selectExpr("shop", "shop_label AS source")
+            good = rows.where("error IS NULL").join(labels, "shop")
+            parts, fresh = self._catalog.unseen(good, self.key)
             late = ~F.expr(landed_within(LATE_AFTER_HOURS))
-            self._catalog.replace_partitions(described.withColumn("late", late))
+            described = self._rules.describe(fresh.distinct()).withColumn("late", late)
+            self._catalog.append(parts, described)
 
         def quarantine() -> None:
-            self.rejects.replace_partitions(unseen(self.rejects, "reason IS NOT NULL"))
+            parts, fresh = self.rejects.unseen(cards.where("reason IS NOT NULL"), self.key)
+            self.rejects.append(parts, fresh.distinct())
 
-        with many_small_files(rows.sparkSession):
-            together(rows.sparkSession, accept, quarantine)
+        together(rows.sparkSession, accept, quarantine)
 
     def result(self) -> DataFrame:
-        return self._catalog.read().drop("batch")
+        return self._catalog.read()
 
 
 class CardIngest(Ingest):
@@ -90,8 +85,8 @@ class PageIngest(Ingest):
         super().__init__(spark, data_dir, output_dir)
         self._layouts = read_layouts(spark, data_dir)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        super().store(checkpoint(cut_cards(rows, self._layouts)), batch)
+    def update(self, rows: DataFrame) -> None:
+        super().update(checkpoint(cut_cards(rows, self._layouts)))
 
 
 def stream_card_ingest(

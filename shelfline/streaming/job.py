@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.operators.arrivals import pending_batches
+from shelfline.operators.arrivals import in_order_of_arrival, new_arrivals
 from shelfline.schemas import TABLE_SCHEMAS
-from shelfline.session import new_folder, setting
-from shelfline.sinks.snapshots import SnapshotTable
-from shelfline.sinks.tables import BatchTable
-from shelfline.sources.tables import read_for_parsing, read_table
+from shelfline.session import default_output
+from shelfline.sinks.state import JobState
 
 REPLAY_BATCHES = 3
 
@@ -22,37 +21,35 @@ REPLAY_BATCHES = 3
 class StreamJob(ABC):
     """A stream from the folders ``LANDING_DIR/TABLE`` into tables below ``output_dir``.
 
-    Spark repeats a batch that a stop interrupted. Every :meth:`store` starts from the state before
-    its batch number and writes only under that number, so each row takes effect exactly once.
+    Rows may come in any order, and again at any later time, so no watermark could end the wait for
+    them. The job's tables are its only state. A batch changes them all at once, and a row that they
+    already reflect changes nothing, so a batch that Spark repeats after a stop does no harm.
     """
 
     tables: tuple[str, ...] = ("raw_cards",)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.output_dir = output_dir or new_folder(spark, "stream")
+        self.output_dir = output_dir or default_output(spark, type(self).__name__)
+        self.state = JobState(spark, self.output_dir)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches are stored, given the streams of ``tables``."""
         return streams[0]
 
     @abstractmethod
-    def store(self, rows: DataFrame, batch: int) -> None:
-        """Bring the job's tables up to date with one batch."""
+    def update(self, rows: DataFrame) -> None:
+        """Change the tables of ``state`` for the rows of one batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def batch_table(self, name: str, schema: str) -> BatchTable:
-        """A table of the job to which each batch adds."""
-        return BatchTable(self.spark, f"{self.output_dir}/{name}", schema)
-
-    def snapshot_table(self, name: str, schema: str) -> SnapshotTable:
-        """A table of the job that each batch restates."""
-        return SnapshotTable(self.spark, f"{self.output_dir}/{name}", schema)
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Bring the job's tables up to date with one of Spark's batches."""
+        with self.state.batch():
+            self.update(rows)
 
     def start(
         self, landing_dir: str, every: str | None = None, **source_options: str
@@ -64,42 +61,36 @@ class StreamJob(ABC):
             .parquet(f"{landing_dir}/{table}")
             for table in self.tables
         ]
-        writer = (
+        return (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .writeStream.foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        # No job here emits rows when only the watermark moves.
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            return writer.start()
 
     def replay(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Catch up on the stored tables of the data folder in their order of arrival.
+        """Catch up on the data folder's files that are new to the job, in order of arrival.
 
         Their rows are copied, unchanged and batch by batch, to ``landing`` in the output folder,
         where a live feed can take over afterwards. Returns :meth:`result`.
         """
         landing_dir = f"{self.output_dir}/landing"
-        finished = self._landing(self.tables[-1]).finished()
-        if finished:
-            self.start(landing_dir).awaitTermination()
-        stored = [
-            _with_arrival(read_table(self.spark, self.data_dir, name)) for name in self.tables
-        ]
-        arrivals = reduce(DataFrame.union, [table.select("landed_at") for table in stored])
-        for batch in pending_batches(arrivals, finished, batches):
-            for name in self.tables:
-                table = read_for_parsing(self.spark, self.data_dir, name)
-                rows = batch.rows_of(_with_arrival(table)).selectExpr(*table.columns)
-                self._landing(name).write(batch.number, rows)
-            self.start(landing_dir).awaitTermination()
+        with ExitStack() as ledgers:
+            new = {
+                table: ledgers.enter_context(
+                    new_arrivals(self.spark, self.data_dir, table, self.output_dir)
+                )
+                for table in self.tables
+            }
+            times = [_with_arrival(rows).select("landed_at") for rows in new.values()]
+            for batch in in_order_of_arrival(reduce(DataFrame.union, times), batches):
+                for table, rows in new.items():
+                    landed = batch.rows_of(_with_arrival(rows)).selectExpr(*rows.columns)
+                    landed.write.mode("append").parquet(f"{landing_dir}/{table}")
+                self.start(landing_dir).awaitTermination()
         return self.result()
 
-    def _landing(self, table: str) -> BatchTable:
-        return self.batch_table(f"landing/{table}", TABLE_SCHEMAS[table])
-
 
 def _with_arrival(table: DataFrame) -> DataFrame:
     """A run is known from the moment it starts."""

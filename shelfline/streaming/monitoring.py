@@ -2,79 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import HOUR_START, MAX_DELAY_HOURS, landed_within
+from shelfline.functions.dates import HOUR_START, MAX_DELAY_HOURS, landed_within, utc_day
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import with_prices
 from shelfline.operators.requests import shop_keys, source_requests
+from shelfline.session import checkpoint
 from shelfline.sources.tables import read_table
 from shelfline.streaming.job import StreamJob
 
-# How long after its rows landed a file may show up and still be counted.
-FILE_DISORDER_HOURS = 24
-
 DEADLINE_MICROS = 3_600_000_000
 
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` shuffles every row, so a flood of copies is thinned first."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-
 class HourlyCounts(StreamJob):
     """The table ``hourly_counts``: cards, failures and missing prices per shop and UTC hour.
 
-    Cards that land too late count nowhere, so a watermark can drop ids and hours from the state. It
-    follows the earlier of a card's two times, lest one crawler's fast clock close everyone's hours.
+    ``counted_cards`` keeps the ids by crawl date, which copies share, so each card counts once.
     """
 
-    output_mode = "update"
-    _figures = ("cards", "failed", "no_price")
-
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
-        self._counts = self.snapshot_table(
+        self._counted = self.state.table(
+            "counted_cards", "card_id BIGINT, crawl_date DATE", crawl_date="crawl_date"
+        )
+        self._counts = self.state.table(
             "hourly_counts",
-            "shop STRING, hour_start TIMESTAMP, window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, "
-            "cards BIGINT, failed BIGINT, no_price BIGINT",
+            "shop STRING, hour_start TIMESTAMP, cards BIGINT, failed BIGINT, no_price BIGINT",
+            day=utc_day("hour_start"),
         )
 
-    def transform(self, cards: DataFrame) -> DataFrame:
-        timely = with_prices(cards.where(landed_within(MAX_DELAY_HOURS))).selectExpr(
+    def update(self, rows: DataFrame) -> None:
+        timely = with_prices(rows.where(landed_within(MAX_DELAY_HOURS))).selectExpr(
             "card_id",
+            "crawl_date",
             "shop",
-            "least(fetched_at, landed_at) AS event_time",
             HOUR_START,
-            "error IS NOT NULL AS failed",
-            "error IS NULL AND price_after_promotion = 0 AS no_price",
-        )
-        return (
-            timely.mapInArrow(_distinct_per_batch, timely.schema.toNullable())
-            .withWatermark("event_time", f"{MAX_DELAY_HOURS + FILE_DISORDER_HOURS} hours")
-            .dropDuplicates(["card_id", "event_time"])
-            .groupBy("shop", "hour_start", F.window("event_time", "1 hour"))
-            .agg(
-                F.count("*").alias("cards"),
-                F.count_if("failed").alias("failed"),
-                F.count_if("no_price").alias("no_price"),
-            )
+            "1L AS cards",
+            "bigint(error IS NOT NULL) AS failed",
+            "bigint(error IS NULL AND price_after_promotion = 0) AS no_price",
         )
+        dates, fresh = self._counted.unseen(timely, "card_id")
+        fresh = checkpoint(fresh.distinct())
+        self._counted.append(dates, fresh)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        known = rows.unionByName(self._counts.read(before=batch))
-        newest = {name: f"max({name})" for name in self._figures}
-        self._counts.write(batch, summarize(known, ["shop", "hour_start", "window"], **newest))
+        days = self._counts.parts_of(fresh)
+        both = self._counts.read(days).unionByName(fresh.drop("card_id", "crawl_date"))
+        totals = {name: f"sum({name})" for name in ("cards", "failed", "no_price")}
+        self._counts.replace(days, summarize(both, ["shop", "hour_start"], **totals))
 
     def result(self) -> DataFrame:
-        totals = {name: f"sum({name})" for name in self._figures}
-        return summarize(self._counts.read(), ["shop", "hour_start"], **totals)
+        return self._counts.read()
 
 
 def _unmet(expected: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -97,14 +78,16 @@ class MissingShops(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._keys = shop_keys(read_table(spark, data_dir, "shops"))
-        # Times are kept as microseconds: Parquet has no statistics for Spark's default timestamps.
-        self._deliveries = self.batch_table(
-            "deliveries", "run_id BIGINT, shop STRING, landed BIGINT"
+        self._deliveries = self.state.table(
+            "deliveries",
+            "run_id BIGINT, shop STRING, landed BIGINT",
+            day=utc_day("timestamp_micros(landed)"),
         )
-        self._awaited = self.snapshot_table(
+        self._awaited = self.state.table(
             "awaited_shops",
             "run_id BIGINT, shop STRING, category_id BIGINT, started_at TIMESTAMP, "
             "deadline TIMESTAMP",
+            day=utc_day("started_at"),
         )
 
     def transform(self, runs: DataFrame, cards: DataFrame, pages: DataFrame) -> DataFrame:
@@ -113,7 +96,7 @@ class MissingShops(StreamJob):
         delivered = cards.select(*delivery).union(pages.select(*delivery))
         return expected.unionByName(delivered, allowMissingColumns=True)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
+    def update(self, rows: DataFrame) -> None:
         # A deadline's span covers the start or the end of any equally long period it touches, so
         # each period's first and last landing stand for all its deliveries.
         periods = rows.where("landed_at IS NOT NULL").selectExpr(
@@ -122,15 +105,19 @@ class MissingShops(StreamJob):
         ends = summarize(
             periods, ["run_id", "shop", "period"], ends="array(min(landed), max(landed))"
         )
-        self._deliveries.write(batch, ends.selectExpr("run_id", "shop", "explode(ends) AS landed"))
+        delivered = checkpoint(ends.selectExpr("run_id", "shop", "explode(ends) AS landed"))
+        self._deliveries.append(self._deliveries.parts_of(delivered), delivered)
 
         deadline = f"timestamp_micros(unix_micros(started_at) + {DEADLINE_MICROS}) AS deadline"
         expected = rows.where("landed_at IS NULL").selectExpr("* EXCEPT (landed_at)", deadline)
-        # Only new runs are held against earlier deliveries, whose older files are skipped unread.
-        first_start = expected.selectExpr("unix_micros(min(started_at))").scalar()
-        earlier = self._deliveries.read(range(batch)).where(F.col("landed") >= first_start)
-        awaited = _unmet(expected, earlier).unionByName(self._awaited.read(before=batch))
-        self._awaited.write(batch, _unmet(awaited, self._deliveries.read([batch])).distinct())
+        in_time = "stack(2, unix_micros(started_at), unix_micros(deadline)) AS landed"
+        earlier = self._deliveries.read(self._deliveries.parts_of(expected.selectExpr(in_time)))
+
+        served = delivered.selectExpr(f"stack(2, landed, landed - {DEADLINE_MICROS}) AS start")
+        starts = expected.select("started_at").union(served.selectExpr("timestamp_micros(start)"))
+        days = self._awaited.parts_of(starts)
+        awaited = _unmet(expected, earlier).unionByName(self._awaited.read(days))
+        self._awaited.replace(days, _unmet(awaited, delivered).distinct())
 
     def result(self, as_of: datetime | None = None) -> DataFrame:
         """The shops whose deadline had passed at ``as_of``; by default, all awaited shops."""

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.functions.dates import MAX_DELAY_HOURS, landed_within
+from shelfline.functions.dates import MAX_DELAY_HOURS, landed_within, utc_day
 from shelfline.functions.prices import EXACT_AMOUNT
-from shelfline.operators.aggregates import last_per_key, summarize
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import NAMED, CatalogRules
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reductions import SIGHTING_ORDER, best_offers, current_offers, priced_cards
+from shelfline.operators.reductions import (
+    SIGHTING_ORDER,
+    current_offers,
+    latest_offers,
+    priced_cards,
+)
 from shelfline.operators.sequences import with_preceding
+from shelfline.session import checkpoint
 from shelfline.streaming.job import StreamJob
 
 ALERT_DROP_PERCENT = 10
@@ -25,24 +31,26 @@ class CheapestOffers(StreamJob):
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._rules = CatalogRules.read(spark, data_dir)
-        self._board = self.snapshot_table(
+        self._board = self.state.table(
             "board",
             "product_key STRING, shop STRING, best_price BIGINT, crawl_date DATE, "
             "shop_count BIGINT, "
             "offers ARRAY<STRUCT<best_price: BIGINT, shop: STRING, crawl_date: DATE>>",
+            bucket=self.state.bucket_of("product_key"),
         )
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        standing = self._board.read(before=batch).selectExpr("product_key", "inline(offers)")
-        arriving = best_offers(rows, self._rules).select(*standing.columns)
+    def update(self, rows: DataFrame) -> None:
+        arriving = checkpoint(latest_offers(rows, self._rules))
+        buckets = self._board.parts_of(arriving)
+        standing = self._board.read(buckets).selectExpr("product_key", "inline(offers)")
         by_key = summarize(
-            current_offers(arriving.union(standing)),
+            current_offers(arriving.unionByName(standing)),
             ["product_key"],
             shop_count="count(*)",
             offers="sort_array(collect_list(struct(best_price, shop, crawl_date)))",
         )
         cheapest = [f"offers[0].{name} AS {name}" for name in ("shop", "best_price", "crawl_date")]
-        self._board.write(batch, by_key.selectExpr("*", *cheapest))
+        self._board.replace(buckets, by_key.selectExpr("*", *cheapest))
 
     def result(self) -> DataFrame:
         return self._board.read().drop("offers")
@@ -55,7 +63,7 @@ def find_drops(sightings: DataFrame) -> DataFrame:
     """
     return (
         with_preceding(sightings, ["code"], SIGHTING_ORDER, "new_price", count=1)
-        .selectExpr("card_id", "code", "fetched_at", "get(preceding, 0) AS old_price", "new_price")
+        .selectExpr("* EXCEPT (preceding)", "get(preceding, 0) AS old_price")
         .where(
             f"new_price::{EXACT_AMOUNT} * 100"
             f" <= old_price::{EXACT_AMOUNT} * {100 - ALERT_DROP_PERCENT}"
@@ -66,58 +74,62 @@ def find_drops(sightings: DataFrame) -> DataFrame:
 class PriceDrops(StreamJob):
     """The table ``alerts``: the cards whose price fell by a tenth or more from the sighting before.
 
-    A card that arrives out of order can raise an alert or withdraw one, so each batch works out the
-    alerts again from its earliest card on. Every ``recap_every`` batches, the table ``sightings``
-    also repeats each code's last earlier sighting, so that looking back can stop at a recap.
+    A card that arrives out of order can raise or withdraw its own alert and that of the sighting
+    after it. ``sighted_days`` lists the days on which each code was seen. So a batch reopens, per
+    code, only its own days and the next one of each, and looks back no further than the one before.
     """
 
-    recap_every = 50
-
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         super().__init__(spark, data_dir, output_dir)
         self._rules = CatalogRules.read(spark, data_dir)
-        self._sightings = self.batch_table(
-            "sightings",
-            "code STRING, fetched_at TIMESTAMP, card_id BIGINT, new_price BIGINT, recap BOOLEAN",
+        self._days = self.state.table(
+            "sighted_days", "code STRING, days ARRAY<DATE>", bucket=self.state.bucket_of("code")
+        )
+        card = "card_id BIGINT, code STRING, fetched_at TIMESTAMP"
+        self._sightings = self.state.table(
+            "sightings", f"{card}, new_price BIGINT, day DATE", day="day"
         )
-        self._alerts = self.snapshot_table(
-            "alerts",
-            "card_id BIGINT, code STRING, fetched_at TIMESTAMP, old_price BIGINT, new_price BIGINT",
+        self._alerts = self.state.table(
+            "alerts", f"{card}, old_price BIGINT, new_price BIGINT, day DATE", day="day"
         )
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self._record_sightings(rows, batch)
-        alerts = self._alerts.read(before=batch)
-        arrived = self._sightings.read([batch]).where("NOT recap")
-        earliest = arrived.selectExpr("unix_micros(min(fetched_at))").first()[0]
-        if earliest is not None:
-            reopened = f"fetched_at >= timestamp_micros({earliest})"
-            recent = self._sightings.read(range(self._recap_before(reopened, batch), batch + 1))
-            alerts = alerts.where(f"NOT {reopened}").union(find_drops(recent).where(reopened))
-        self._alerts.write(batch, alerts)
-
-    def _recap_before(self, reopened: str, batch: int) -> int:
-        """The last batch with a recap that no ``reopened`` sighting arrived before."""
-        if batch < self.recap_every:
-            return 0
-        first = self._sightings.read(range(batch + 1)).where(reopened).selectExpr("min(batch)")
-        return first.first()[0] // self.recap_every * self.recap_every
-
-    def _record_sightings(self, cards: DataFrame, batch: int) -> None:
-        timely = self._rules.identify(priced_cards(cards.where(landed_within(MAX_DELAY_HOURS))))
+    def update(self, rows: DataFrame) -> None:
+        timely = self._rules.identify(priced_cards(rows.where(landed_within(MAX_DELAY_HOURS))))
         sightings = where_computed(timely, NAMED).selectExpr(
-            "code", *SIGHTING_ORDER, "price_after_promotion AS new_price", "false AS recap"
+            "code",
+            *SIGHTING_ORDER,
+            "price_after_promotion AS new_price",
+            f"{utc_day('fetched_at')} AS day",
+        )
+        arriving = checkpoint(sightings.distinct())
+        self._sightings.append(self._sightings.parts_of(arriving), arriving)
+
+        needed = self._days_around(arriving)
+        reopened, code_day = needed.where("reopened"), ["code", "day"]
+        stored = self._sightings.read(self._sightings.parts_of(needed))
+        drops = find_drops(stored.join(needed, code_day, "semi").unionByName(arriving))
+        days = self._alerts.parts_of(reopened)
+        standing = self._alerts.read(days).join(reopened, code_day, "anti")
+        self._alerts.replace(days, standing.unionByName(drops.join(reopened, code_day, "semi")))
+
+    def _days_around(self, arriving: DataFrame) -> DataFrame:
+        """Note the arriving days; return them and their neighbours, marked if ``reopened``."""
+        new = summarize(arriving, ["code"], new="collect_set(day)")
+        buckets = self._days.parts_of(arriving)
+        days = "sort_array(array_union(nvl(days, new), nvl(new, days))) AS days"
+        known = checkpoint(
+            self._days.read(buckets).join(new, "code", "full").selectExpr("code", "new", days)
+        )
+        self._days.replace(buckets, known)
+        places = "transform(new, day -> int(array_position(days, day)))"
+        placed = known.selectExpr("code", "days", f"explode({places}) AS place")
+        around = placed.selectExpr("*", "explode(array(-1, 0, 1)) AS step").selectExpr(
+            "code", "get(days, place - 1 + step) AS day", "step >= 0 AS reopened"
         )
-        if batch and batch % self.recap_every == 0:
-            since_recap = self._sightings.read(range(batch - self.recap_every, batch))
-            last = last_per_key(
-                since_recap, ["code"], SIGHTING_ORDER, [*SIGHTING_ORDER, "new_price"]
-            )
-            sightings = sightings.union(last.selectExpr("*", "true"))
-        self._sightings.write(batch, sightings.distinct())
+        return around.where("day IS NOT NULL")
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("day")
 
 
 def stream_cheapest_offers(

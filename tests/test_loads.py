@@ -1,6 +1,7 @@
 """Stored tables end the same for any batches, after a stop, and when a batch comes twice."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,10 +12,11 @@ from shelfline.plans.loads.listing_master import ListingMaster
 from shelfline.plans.loads.price_versions import PriceVersions
 from shelfline.plans.quality.brand_rules import brand_rule_rekey
 from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.sinks.snapshots import SnapshotTable
+from shelfline.sinks import state
+from shelfline.sinks.state import JobState
 from shelfline.sinks.tables import DatedTable
 from shelfline.sources.tables import read_table
-from tests.tables import NOON, assert_same_rows, card, rows_of, sql_rows
+from tests.tables import NOON, GrowingCards, assert_same_rows, card, rows_of, rule, sql_rows
 
 
 class Stopped(Exception):
@@ -47,44 +49,121 @@ def test_overlapping_batches_in_any_order_give_the_same_table(
         "crawl_date >= '2025-03-12' AND card_id % 3 < 2",
         "card_id % 3 > 0",
     ]
-    for number, condition in [
-        *enumerate(batches), (3, batches[3]), (4, "crawl_date > '2025-03-15'")
-    ]:
-        table.load(number, cards.where(condition))
+    for condition in [*batches, batches[3], "crawl_date > '2025-03-15'"]:
+        table.load(cards.where(condition))
     assert_same_rows(table.read(), sql_rows(awkward_dir, name))
 
 
 @pytest.mark.parametrize(
-    ("name", "folder"), [("listing_upsert", "listings"), ("price_history_merge", "price_versions")]
+    ("name", "table_type"),
+    [("listing_upsert", ListingMaster), ("price_history_merge", PriceVersions)],
 )
 def test_a_stopped_batch_leaves_the_last_state_and_is_resumed(
-    spark, awkward_dir, tmp_path, monkeypatch, name, folder
+    spark, awkward_dir, tmp_path, monkeypatch, name, table_type
 ):
-    write = SnapshotTable.write
+    def stored():
+        return table_type(spark, str(tmp_path), CatalogRules.read(spark, awkward_dir))
+
+    write_json, after_first = state.write_json, []
 
-    def stop_in_second_batch(table, batch, rows):
-        failing = rows.where("raise_error('stopped for the test')::BOOLEAN")
-        write(table, batch, failing if table.finished() else rows)
+    def stop_before_second_manifest(spark, path, manifest):
+        if manifest["batches"] == 2:
+            raise Stopped
+        write_json(spark, path, manifest)
+        after_first.extend(rows_of(stored().read()))
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(SnapshotTable, "write", stop_in_second_batch)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(state, "write_json", stop_before_second_manifest)
         JOBS[name](spark, awkward_dir, str(tmp_path), batches=3)
-    table = SnapshotTable(spark, str(tmp_path / folder), "code STRING")
-    (first_batch,) = table.finished()
-    assert table.read().count() > 0
+    assert after_first
+    assert_same_rows(stored().read(), after_first)
 
     assert_same_rows(
         JOBS[name](spark, awkward_dir, str(tmp_path), batches=1), sql_rows(awkward_dir, name)
     )
-    assert table.finished()[:-1] == [first_batch]
+    assert stored().state.batches == 2
+
+
+def test_a_state_table_reuses_its_slots_and_merges_appended_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "SLOTS_PER_MERGE", 2)
+    for number in range(7):
+        job = JobState(spark, str(tmp_path))
+        log, last = (
+            job.table(name, "id LONG, shop STRING", shop="shop") for name in ("log", "last")
+        )
+        rows = spark.range(number, number + 1).selectExpr("id", "'Bia: 5% a/b é' AS shop")
+        with job.batch():
+            log.append(parts := log.parts_of(rows), rows)
+            last.replace(parts, rows.where("id < 6"))
+    assert sorted(log.read().collect()) == [(number, "Bia: 5% a/b é") for number in range(7)]
+    assert sorted(job.live_slots("log")[parts[0]].values()) == [0, 1, 2]
+    assert last.read().isEmpty()
+    assert [len(list(tmp_path.glob(f"{name}/*/slot=*"))) for name in ("log", "last")] == [3, 2]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["resumable_catalog_load", "listing_upsert", "price_history_merge", "stream_card_ingest"]
+)
+def test_a_rerun_takes_rows_that_landed_no_later_than_finished_ones(
+    spark, data_folder, tmp_path, name
+):
+    def named(card_id, minutes):
+        landed_at = NOON + timedelta(minutes=minutes)
+        return card(card_id, name=f"Bia {card_id}", price_text_a="9đ", landed_at=landed_at)
+
+    runs = [dict(run_id=1, category_id=1, started_at=NOON)]
+    cards = [named(1, 5), named(2, 5), named(3, 5), named(4, 4)]
+    table = GrowingCards(data_folder(crawl_runs=runs), tmp_path / "data")
+    finished = table.add(cards[:2])
+    JOBS[name](spark, table.data_dir, str(tmp_path / "out"))
 
+    table.make_unreadable(finished)
+    table.add(cards[1:])
+    result = JOBS[name](spark, table.data_dir, str(tmp_path / "out"))
+    assert_same_rows(result, sql_rows(data_folder(crawl_runs=runs, raw_cards=cards), name))
+    assert JOBS[name](spark, table.data_dir, str(tmp_path / "out")).count() == 4
 
-def test_a_snapshot_table_keeps_three_copies_and_the_state_before_a_repeated_batch(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "id LONG")
-    for batch in (1, 2, 3, 4, 4, 4, 4):
-        table.write(batch, table.read(before=batch).union(spark.range(batch, batch + 1)))
-    assert sorted(row.id for row in table.read().collect()) == table.finished() == [1, 2, 3, 4]
-    assert len(list(tmp_path.iterdir())) == 3
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "listing_upsert",
+        "price_history_merge",
+        "stream_card_ingest",
+        "stream_cheapest_offers",
+        "stream_hourly_counts",
+        "stream_missing_shops",
+        "stream_price_drops",
+    ],
+)
+def test_one_more_card_reads_and_writes_only_its_own_parts(
+    spark, data_folder, tmp_path, monkeypatch, name
+):
+    def seen(card_id, size, day):
+        time = NOON + timedelta(days=day)
+        times = dict(crawl_date=time.date(), fetched_at=time, landed_at=time)
+        return card(card_id, name=f"Bia {size}ml", price_text_a="9đ", **times)
+
+    rules = [rule(1, "bia")]
+    table = GrowingCards(data_folder(brand_rules=rules), tmp_path / "data")
+    table.add([seen(number, number, number % 6) for number in range(60)])
+    JOBS[name](spark, table.data_dir, str(tmp_path / "out"))
+    before, read, read_folders = files_in(tmp_path / "out"), set(), state.read_folders
+    batches = JobState(spark, str(tmp_path / "out")).batches
+
+    def note_reads(spark, root, schema, folders):
+        if JobState(spark, str(tmp_path / "out")).batches == batches:
+            read.update(Path(root, folder).parent for folder in folders)
+        return read_folders(spark, root, schema, folders)
+
+    monkeypatch.setattr(state, "read_folders", note_reads)
+    table.add([seen(100, 2, 2)])
+    JOBS[name](spark, table.data_dir, str(tmp_path / "out"))
+    changed = files_in(tmp_path / "out").items() ^ before.items()
+    written = {path.parents[1] for path, _ in changed if path.parent.name.startswith("slot=")}
+    tables = [part.relative_to(tmp_path / "out").parts[0] for part in read | written]
+    assert written and len(tables) == len(set(tables))
 
 
 def test_a_load_that_stops_while_replacing_partitions_loses_nothing(

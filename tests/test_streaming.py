@@ -57,7 +57,8 @@ class Feed:
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_card_ingest", "stream_cheapest_offers", "stream_price_drops"]
+    "name",
+    ["stream_card_ingest", "stream_cheapest_offers", "stream_hourly_counts", "stream_price_drops"],
 )
 def test_shuffled_and_repeated_deliveries_with_a_stop(spark, awkward_dir, tmp_path, name):
     cards = read_rows(awkward_dir, "raw_cards")
@@ -88,7 +89,7 @@ def test_hourly_counts_survive_a_stop_and_redeliveries(spark, awkward_dir, tmp_p
     assert_same_rows(job.result(), sql_rows(awkward_dir, "stream_hourly_counts"))
 
 
-def test_a_card_out_of_order_withdraws_and_raises_alerts(spark, data_folder, tmp_path, monkeypatch):
+def test_a_card_out_of_order_withdraws_and_raises_alerts(spark, data_folder, tmp_path):
     def seen(hour, price):
         time = NOON + timedelta(hours=hour)
         return [card(hour, name="Bia", price_text_a=str(price), fetched_at=time, landed_at=time)]
@@ -96,13 +97,13 @@ def test_a_card_out_of_order_withdraws_and_raises_alerts(spark, data_folder, tmp
     def alerts(job):
         return sorted(job.result().select("card_id", "old_price").collect())
 
-    monkeypatch.setattr(PriceDrops, "recap_every", 2)
     feed = Feed(spark, PriceDrops, data_folder(), tmp_path)
     feed.deliver(seen(0, 100))
     feed.deliver([card(99)])
     assert alerts(feed.deliver(seen(4, 90))) == [(4, 100)]
     assert alerts(feed.deliver(seen(3, 95))) == []
-    assert alerts(feed.deliver(seen(1, 200))) == [(3, 200)]
+    assert alerts(feed.deliver(seen(1, 200) + seen(900, 85))) == [(3, 200)]
+    assert alerts(feed.deliver(seen(400, 300))) == [(3, 200), (900, 300)]
 
 
 @pytest.mark.parametrize("order", [("crawl_runs", "raw_cards"), ("raw_cards", "crawl_runs")])
