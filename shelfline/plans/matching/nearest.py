@@ -11,19 +11,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import jaccard, trigrams
 from shelfline.operators.aggregates import last_per_key
 from shelfline.operators.reductions import read_current_listings
-from shelfline.session import checkpoint
+from shelfline.session import checkpoint, materialize
 
 MIN_SIMILARITY = 0.6
 TREE_DEPTH = 24
 
+_COMPARED = (
+    "code STRING, match_code STRING, similarity DOUBLE, "
+    "shop STRING, normalized_name STRING, tree INT, place BIGINT, side BIGINT"
+)
+
 
 def trees_for(listings: int) -> int:
     """More listings mean more chance neighbours, so the forest grows with their logarithm."""
@@ -76,42 +83,88 @@ def _tree_keys(trees: int) -> Column:
     return F.arrow_udf(keys_of, "array<binary>")("normalized_name")
 
 
+def _compare_stretch(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Compare each of some sorted listings with the nearest one of another shop on either side.
+
+    The listings of the shop at either end must look beyond the stretch. They are passed on with
+    that ``side`` and the ``place`` of the outermost one. Side 0 marks the few listings that could
+    be the answer for other stretches: at each end, the outermost one and the first of another shop.
+    """
+    shop = rows["shop"].dictionary_encode().indices.to_numpy()
+    bounds = np.flatnonzero(np.diff(shop, prepend=-1, append=-1))
+    own, last = np.arange(len(shop)), len(shop) - 1
+    above, below = (np.repeat(ends, np.diff(bounds)) for ends in (bounds[:-1] - 1, bounds[1:]))
+    # Direct neighbours find each other, so only the upper one of them looks.
+    looks_up, looks_down = (above >= 0) & (above < own - 1), below <= last
+    upper = np.append(above[looks_up], own[looks_down])
+    lower = np.append(own[looks_up], below[looks_down])
+    sets = _trigram_sets(rows["normalized_name"])
+    similarity = _similarities(sets.take(upper), sets.take(lower))
+    pairs = {"code": rows["code"].take(upper), "match_code": rows["code"].take(lower)}
+    found = [pa.table(pairs | {"similarity": similarity}).filter(similarity >= MIN_SIMILARITY)]
+
+    answers = np.unique(np.clip([0, bounds[1], bounds[-2] - 1, last], 0, last))
+    top, bottom = own[above < 0], own[below > last]
+    for side, chosen, places in ((0, answers, answers), (-1, top, 0), (1, bottom, last)):
+        passed = pa.table(rows.take(chosen).drop_columns("place"))
+        place = rows["place"].take(np.broadcast_to(places, len(chosen)).copy())
+        sides = pa.array(np.full(len(chosen), side))
+        found.append(passed.append_column("place", place).append_column("side", sides))
+    return pa.concat_tables(found, promote_options="default").combine_chunks().to_batches()[0]
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each of the sorted listings with the nearest one of another shop on either side."""
     for batch in batches:
-        shop = batch["shop"].dictionary_encode().indices.to_numpy()
-        bounds = np.flatnonzero(np.diff(shop, prepend=-1, append=-1))
-        own = np.arange(len(shop))
-        above, below = np.repeat(bounds[:-1] - 1, np.diff(bounds)), np.repeat(
-            bounds[1:], np.diff(bounds)
-        )
-        # Direct neighbours find each other, so only the upper one of them looks.
-        looks_up, looks_down = (above >= 0) & (above < own - 1), below < len(shop)
-        upper, lower = np.append(above[looks_up], own[looks_down]), np.append(
-            own[looks_up], below[looks_down]
-        )
-        sets = _trigram_sets(batch["normalized_name"])
-        similarity = _similarities(sets.take(upper), sets.take(lower))
-        pairs = {
-            "a": batch["code"].take(upper), "b": batch["code"].take(lower), "similarity": similarity
-        }
-        yield pa.record_batch(pairs).filter(similarity >= MIN_SIMILARITY)
+        bounds = np.flatnonzero(np.diff(batch["tree"].to_numpy(), prepend=-1, append=-1))
+        for first, end in pairwise(bounds):
+            yield _compare_stretch(batch.slice(first, end - first))
+
+
+def _compare_across_stretches(compared: DataFrame) -> DataFrame:
+    """The pairs of the listings that had to look beyond their stretch, however far.
+
+    The windows see at most four rows per stretch, and the join at most one stretch per key.
+    """
+
+    def nearest_of_another_shop(direction: Column) -> Column:
+        order = Window.partitionBy("tree").orderBy(direction)
+        previous = F.lag(F.struct("shop", "code", "normalized_name")).over(order)
+        return F.last(F.when(previous.shop != F.col("shop"), previous), True).over(order)
+
+    answers = compared.where("side = 0").select(
+        "place",
+        nearest_of_another_shop(F.asc("place")).alias("above"),
+        nearest_of_another_shop(F.desc("place")).alias("below"),
+    )
+    own, other = trigrams(F.col("normalized_name")), trigrams(F.col("match.normalized_name"))
+    return (
+        compared.where("side != 0")
+        .join(answers, "place")
+        .selectExpr("code", "normalized_name", "if(side < 0, above, below) AS match")
+        .where("match IS NOT NULL")
+        .distinct()
+        .select("code", F.col("match.code").alias("match_code"), own.alias("a"), other.alias("b"))
+        .select("code", "match_code", jaccard(F.col("a"), F.col("b")).alias("similarity"))
+    )
 
 
 def nearest_listings(listings: DataFrame) -> DataFrame:
     """For each listing the best partner found in another shop, with their exact similarity."""
     named = checkpoint(listings.where("length(normalized_name) >= 3"))
     keyed = checkpoint(named.withColumn("keys", _tree_keys(trees_for(named.count()))))
-    both_ways = (
-        keyed.selectExpr("code", "shop", "normalized_name", "explode(keys) AS key")
+    compared = materialize(
+        keyed.selectExpr("code", "shop", "normalized_name", "posexplode(keys) AS (tree, key)")
         .orderBy("key", F.xxhash64("code"))
-        .drop("key")
-        .mapInArrow(_compare_neighbours, "a STRING, b STRING, similarity DOUBLE")
-        .selectExpr("stack(2, a, b, b, a) AS (code, match_code)", "similarity")
+        .selectExpr("* EXCEPT (key)", "monotonically_increasing_id() AS place")
+        .mapInArrow(_compare_neighbours, _COMPARED)
     )
-    return last_per_key(
-        both_ways, ["code"], ["similarity", "match_code"], ["match_code", "similarity"]
+    pair = ["code", "match_code", "similarity"]
+    pairs = compared.where("side IS NULL").select(pair).union(_compare_across_stretches(compared))
+    both_ways = pairs.selectExpr(
+        "stack(2, code, match_code, match_code, code) AS (own, match_code)", "similarity"
     )
+    best = last_per_key(both_ways, ["own"], ["similarity", "match_code"], pair[1:])
+    return best.where(F.col("similarity") >= MIN_SIMILARITY).toDF(*pair)
 
 
 def approx_nearest_listing(spark: SparkSession, data_dir: str) -> DataFrame:

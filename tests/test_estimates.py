@@ -10,6 +10,7 @@ from shelfline.plans.comparison.levels import shop_price_levels
 from shelfline.plans.comparison.tiers import price_tiers
 from shelfline.plans.estimates.overview import approx_listing_counts
 from shelfline.plans.matching.nearest import approx_nearest_listing, nearest_listings
+from shelfline.session import setting
 from tests.tables import rows_of, sql_rows
 
 
@@ -66,7 +67,8 @@ def test_nearest_listings_are_nearly_always_the_best(spark, data_dir):
     ) >= 0.97
 
 
-def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(spark):
+@pytest.mark.parametrize("batch_rows", ["100", "10000"])
+def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(spark, uncoalesced, batch_rows):
     rows = [
         (f"a{number}", "a", f"thung 24 lon bia co bac amber hill 330ml {number}")
         for number in range(12_000)
@@ -75,9 +77,10 @@ def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(spark):
         ("b", "b", "thung 24 lon bia co bac amber hill 330ml"), ("c", "c", "ab"), ("d", "d", "ab")
     ]
     listings = spark.createDataFrame(rows, "code STRING, shop STRING, normalized_name STRING")
-    matches = {row.code: row.match_code for row in nearest_listings(listings).collect()}
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        matches = {row.code: row.match_code for row in nearest_listings(listings).collect()}
     assert matches.keys().isdisjoint("cd")
-    assert list(matches.values()).count("b") >= 0.99 * 12_000
+    assert list(matches.values()).count("b") == 12_000
 
 
 def test_price_levels_leave_nothing_for_any_shop_day_to_explain(spark, data_dir):
