@@ -1,7 +1,7 @@
 """Recognizing brands in names that are misspelt or lack their accents.
 
-Every run of a few words in a name is looked up among the known spellings of brands, allowing for a
-slip of one letter on either side. A classifier then learns from the labels which such finds to
+Every run of words in a name is looked up among the known spellings of brands, allowing for a slip
+of one letter on either side. A classifier then learns from the labels which such finds to
 believe. As it judges finds rather than brands, a brand without any label is recognized as well.
 """
 
@@ -17,13 +17,11 @@ from shelfline.functions.names import product_words
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.learning.features import folded
 from shelfline.operators.aggregates import summarize
-from shelfline.session import checkpoint, new_folder
+from shelfline.session import checkpoint, default_output
 from shelfline.sinks.reports import report
 from shelfline.sinks.tables import replace_table
 from shelfline.sources.tables import read_for_parsing, read_table
 
-MAX_WORDS_PER_SPELLING = 4
-
 # A word is learned for a brand if it stands in this many labelled names, and in hardly any others.
 MIN_NAMES_PER_SPELLING = 5
 MIN_SPELLING_PURITY = 0.9
@@ -62,19 +60,19 @@ def _with_one_letter_less(rows: DataFrame, text: str) -> DataFrame:
 
 
 def find_spellings(names: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The classifier's features of each ``name`` and spelling that nearly occurs in it."""
+    """The classifier's features of each ``name`` and spelling that nearly occurs in it.
+
+    A run of words is tried as long as it has at most one letter more than the longest spelling.
+    """
+    (reach,) = spellings.selectExpr("nvl(max(length(spelling)), 0) + 1").first()
     spans = (
         names.select("name", F.split(folded(F.col("name")), " ").alias("words"))
         .selectExpr("*", "explode(sequence(1, size(words))) AS first")
-        .selectExpr(
-            "*",
-            f"explode(sequence(first, least(first + {MAX_WORDS_PER_SPELLING - 1}, size(words))))"
-            " AS last",
-        )
+        .selectExpr("*", f"explode(sequence(first, least(first + {reach}, size(words)))) AS last")
         .selectExpr(
             "* EXCEPT (words)", "array_join(slice(words, first, last - first + 1), '') AS span"
         )
-        .where(F.length("span") <= spellings.selectExpr("max(length(spelling)) + 1").scalar())
+        .where(F.length("span") <= reach)
     )
     finds = _with_one_letter_less(spans, "span").join(
         _with_one_letter_less(spellings, "spelling"), "variant"
@@ -135,7 +133,7 @@ class BrandModel:
 
 def learned_brand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn to recognize brands that the dictionary misses, and predict each labelled name's."""
-    output_dir = output_dir or new_folder(spark, "learned_brand")
+    output_dir = output_dir or default_output(spark, "learned_brand")
     labels = read_for_parsing(spark, data_dir, "brand_labels")
     rules = read_table(spark, data_dir, "brand_rules")
     training = labels.where("NOT holdout").select("name", "reviewed_brand").dropna()

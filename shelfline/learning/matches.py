@@ -11,7 +11,7 @@ from shelfline.functions.text import jaccard, trigrams
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.learning.features import item_count, item_millilitres, wording
 from shelfline.operators.aggregates import summarize
-from shelfline.session import checkpoint, collect_bounded, new_folder
+from shelfline.session import checkpoint, collect_bounded, default_output
 from shelfline.sinks.reports import report
 from shelfline.sources.tables import read_for_parsing
 
@@ -86,7 +86,7 @@ def match_quality(scored: DataFrame) -> dict:
 
 def learned_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from labelled pairs whether two names mean the same product, and score every pair."""
-    output_dir = output_dir or new_folder(spark, "learned_match")
+    output_dir = output_dir or default_output(spark, "learned_match")
     pairs = checkpoint(
         with_pair_features(read_for_parsing(spark, data_dir, "match_labels"))
         .drop("name_a", "name_b")

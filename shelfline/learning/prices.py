@@ -1,13 +1,11 @@
 """What a listing should cost, judging by its shop and name.
 
-The model is a ridge regression of the logarithm of the price per litre. A brand or word that it has
-not seen adds nothing, so such a listing gets the usual price for its size and shop.
+The model is a robust ridge regression of the logarithm of the price per litre. A brand or word that
+it has not seen adds nothing, so such a listing gets the usual price for its size and shop.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
@@ -18,14 +16,16 @@ from shelfline.functions.names import product_words
 from shelfline.learning.features import item_count, item_millilitres, wording
 from shelfline.operators.catalog import COMPARABLE
 from shelfline.operators.reductions import read_current_listings
-from shelfline.session import checkpoint, new_folder
+from shelfline.session import checkpoint, default_output
 from shelfline.sinks.reports import report
 
 FEATURE_SLOTS = 1 << 16
 USUAL_ITEM_ML = 330
 
-# Training leaves out prices per litre beyond this factor from the median: they were misread.
-MAX_PLAUSIBLE_FACTOR = 6
+# Each fit halves the weight of a price whose logarithm is this far from the fit before it. So a
+# misread price fades out, while dear listings that share a brand or a word come to explain each
+# other.
+RESIDUAL_SCALES = (2.0, 0.5)
 
 # Where there is nothing to learn from, a litre is taken to cost this many VND.
 PRIOR_LITRE_PRICE = 60_000
@@ -58,15 +58,21 @@ def train_price_model(listings: DataFrame) -> PipelineModel:
         _described(listings).selectExpr("terms", "ln(actual_price / litres) AS label")
     )
     usual = examples.selectExpr("median(round(label, 1))").scalar()
-    plausible = examples.where(F.abs(F.col("label") - usual) <= math.log(MAX_PLAUSIBLE_FACTOR))
     prior = listings.sparkSession.range(1, numPartitions=1).selectExpr(
         "array()", f"ln({PRIOR_LITRE_PRICE})"
     )
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS)
-    training = hasher.transform(plausible.union(prior))
+    training = hasher.transform(examples.union(prior))
     # Every term is shrunk as if one more listing had shown it to make no difference.
-    ridge = LinearRegression(regParam=1 / (examples.count() + 1), standardization=False, maxIter=25)
-    return PipelineModel([hasher, ridge.fit(training)])
+    ridge = LinearRegression(
+        regParam=1 / (examples.count() + 1), standardization=False, maxIter=25, weightCol="weight"
+    )
+    fitted = training.withColumn("prediction", F.coalesce(usual, "label"))
+    for scale in RESIDUAL_SCALES:
+        weight = f"1 / (1 + pow((label - prediction) / {scale}, 2)) AS weight"
+        regression = ridge.fit(fitted.selectExpr("features", "label", weight))
+        fitted = regression.transform(training)
+    return PipelineModel([hasher, regression])
 
 
 def with_expected_price(listings: DataFrame, model: PipelineModel) -> DataFrame:
@@ -79,7 +85,7 @@ def learned_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn what each listing should cost, to spot the overpriced and the underpriced ones."""
-    output_dir = output_dir or new_folder(spark, "learned_price_model")
+    output_dir = output_dir or default_output(spark, "learned_price_model")
     listings = checkpoint(
         read_current_listings(
             spark, data_dir, "shop", "name", "brand", "capacity", "price_after_promotion"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.learning.classifier import train_classifier, with_chance
 from shelfline.operators.catalog import DISCOUNTED
 from shelfline.operators.reductions import LISTING_DAYS, read_closing_prices
-from shelfline.session import checkpoint, new_folder
+from shelfline.session import checkpoint, default_output
 from shelfline.sinks.reports import report
 
 HELD_OUT_DAYS = 7
@@ -63,7 +63,7 @@ def promotion_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict each listing's discounts from its history, holding out the last seven days."""
-    output_dir = output_dir or new_folder(spark, "promotion_forecast")
+    output_dir = output_dir or default_output(spark, "promotion_forecast")
     closes = checkpoint(
         read_closing_prices(spark, data_dir, "shop", "price", "price_after_promotion")
     )

@@ -10,10 +10,10 @@ from pyspark.ml import PipelineModel
 from shelfline.learning.brands import BrandModel, learned_brand
 from shelfline.learning.features import item_count, item_millilitres, wording
 from shelfline.learning.matches import learned_match, score_pairs
-from shelfline.learning.prices import learned_price_model, with_expected_price
+from shelfline.learning.prices import learned_price_model, train_price_model, with_expected_price
 from shelfline.learning.promotions import forecast, promotion_forecast
 from shelfline.operators.reductions import read_closing_prices
-from tests.tables import read_rows, sql_rows
+from tests.tables import read_rows, rule, sql_rows
 
 
 def figures(folder):
@@ -151,6 +151,27 @@ def test_price_model(spark, sample_dir, data_folder, tmp_path):
     )
 
 
+def test_a_dear_brand_is_learned_but_a_misread_price_is_not(spark):
+    rows = [("a", "Bia Thuong 330ml", "Thuong", 15_000)] * 60
+    rows += [("a", "Bia Quy 330ml", "Quy", 300_000)] * 10
+    rows += [("a", "Bia Thuong 330ml", "Thuong", 10**15)]
+    listings = spark.createDataFrame(rows, ["shop", "name", "brand", "actual_price"])
+    priced = with_expected_price(listings, train_price_model(listings))
+    expected = dict(priced.select("brand", "expected_price").collect())
+    assert expected == pytest.approx({"Thuong": 15_000, "Quy": 300_000}, rel=0.15)
+
+
+def test_a_brand_of_many_words_is_recognized(spark, data_folder):
+    # The brand is made up.
+    brand = "Nha May Bia Song Lam Xua"
+    labels = [
+        dict(label_id=number, name=f"{brand} {number}", reviewed_brand=brand, holdout=number > 2)
+        for number in range(4)
+    ]
+    predicted = learned_brand(spark, data_folder(brand_rules=[rule(1, brand)], brand_labels=labels))
+    assert [row.predicted_brand for row in predicted.collect()] == [brand] * 4
+
+
 def test_price_model_gives_finite_prices_for_absurd_sizes(spark, awkward_dir):
     prices = [row.expected_price for row in learned_price_model(spark, awkward_dir).collect()]
     assert prices and all(0 < price < float("inf") for price in prices)
