@@ -1,7 +1,8 @@
 """From landed pages to dated CSV: the main job for all requested shops, and one for a single shop.
 
-Every job here writes ``exports`` (one per crawl date with rows, replaced by a rerun), the table
-``rejected_cards`` with the page and ordinal of each skipped card, and a report of the counts.
+Every job here writes one export per crawl date with rows to ``exports``, or for a single shop to
+``SHOP_exports``, and a rerun replaces that folder. Beside it lie the tables ``rejected_cards`` and
+``empty_pages``, and a report of the counts.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.requests import ALL_SHOPS, MAX_SHOPS, shop_keys, source_requests
 from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.session import collect_bounded, materialize, new_folder, together
-from shelfline.sinks.csv_exports import write_dated_exports
+from shelfline.session import collect_bounded, default_output, materialize, together
+from shelfline.sinks.csv_exports import dated_name, write_exports
 from shelfline.sinks.reports import report, warn_about
 from shelfline.sinks.tables import replace_table
-from shelfline.sources.pages import cut_cards, read_layouts
-from shelfline.sources.tables import read_for_parsing, read_table
+from shelfline.sources.pages import cut_pages, empty_pages, read_layouts
+from shelfline.sources.tables import fits_broadcast, read_for_parsing, read_table
 
 _CARD_PLACE = ("run_id", "shop", "page_id", "page_no", "ordinal")
 
@@ -33,18 +34,26 @@ def _export(
     shops: Sequence[str],
     byte_order_mark: bool = True,
 ) -> DataFrame:
-    """Write the exports, rejects and report of described ``cards``; return the exported rows."""
+    """Write all outputs for the described rows of cut pages; return the exported rows."""
     spark = cards.sparkSession
-    columns = dict.fromkeys([*_CARD_PLACE, *order_by, "error", *CATALOG_COLUMNS])
+    columns = dict.fromkeys([*_CARD_PLACE, *order_by, "emptiness", "error", *CATALOG_COLUMNS])
     stored = materialize(cards.selectExpr(*columns))
-    products = stored.where("error IS NULL")
+    good = "emptiness IS NULL AND error IS NULL"
     skipped = stored.where("error IS NOT NULL").select(*_CARD_PLACE, "error").distinct()
-    counts = summarize(stored, ["shop"], products="count_if(error IS NULL)", skipped="count(error)")
-    exports, rejects = f"{output_dir}/exports", f"{output_dir}/rejected_cards"
-    *_, found = together(
+    counts = summarize(stored, ["shop"], products=f"count_if({good})", skipped="count(error)")
+    exports = f"{output_dir}/{'exports' if scope == ALL_SHOPS else f'{scope}_exports'}"
+    names, order = F.array(dated_name(F.lit(scope))), ["crawl_date", *order_by]
+
+    def list_empty_pages() -> dict[str, int]:
+        empty = replace_table(empty_pages(stored), f"{output_dir}/empty_pages")
+        warn_about("empty page", empty)
+        return dict(empty.groupBy("status").count().collect())
+
+    *_, empty_by_status, found = together(
         spark,
-        lambda: write_dated_exports(products, exports, F.lit(scope), order_by, byte_order_mark),
-        lambda: warn_about("skipped card", replace_table(skipped, rejects)),
+        lambda: write_exports(stored.where(good), exports, names, order, byte_order_mark),
+        lambda: warn_about("skipped card", replace_table(skipped, f"{output_dir}/rejected_cards")),
+        list_empty_pages,
         lambda: collect_bounded(counts, MAX_SHOPS, "shops"),
     )
     report(
@@ -53,8 +62,9 @@ def _export(
         products_by_shop=dict.fromkeys(shops, 0) | {row.shop: row.products for row in found},
         products=sum(row.products for row in found),
         skipped_cards=sum(row.skipped for row in found),
+        empty_pages=empty_by_status,
     )
-    return products
+    return stored.where(good)
 
 
 def multi_shop_export(
@@ -69,7 +79,7 @@ def multi_shop_export(
     are skipped and listed in the table ``unknown_sources``. ``sources`` replaces every run's own
     list.
     """
-    output_dir = output_dir or new_folder(spark, "multi_shop_export")
+    output_dir = output_dir or default_output(spark, "multi_shop_export")
     rules = CatalogRules.read(spark, data_dir)
     keys = shop_keys(rules.shops)
     runs = read_table(spark, data_dir, "crawl_runs").select("run_id", "sources")
@@ -82,7 +92,10 @@ def multi_shop_export(
 
     unknown = requests.where("NOT known").drop("known")
     warn_about("unknown source", replace_table(unknown, f"{output_dir}/unknown_sources"))
-    landed = cut_cards(pages, read_layouts(spark, data_dir))
+    if fits_broadcast(spark, data_dir, "crawl_runs"):
+        # Unrequested pages are skipped only where that needs no shuffle of the HTML.
+        pages = pages.join(F.broadcast(requests), ["run_id", "shop"], "semi")
+    landed = cut_pages(pages, read_layouts(spark, data_dir))
     cards = landed.join(requests.where("known"), ["run_id", "shop"])
     order = ("run_id", "request_no", "page_no", "ordinal")
     products = _export(rules.describe(cards), output_dir, ALL_SHOPS, [*order, "page_id"], keys)
@@ -91,7 +104,7 @@ def multi_shop_export(
 
 def _shop_cards(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
     pages = read_for_parsing(spark, data_dir, "landed_pages").where(F.col("shop") == shop)
-    cards = cut_cards(pages, read_layouts(spark, data_dir))
+    cards = cut_pages(pages, read_layouts(spark, data_dir))
     return CatalogRules.read(spark, data_dir).describe(cards)
 
 
@@ -99,7 +112,7 @@ def shop_records(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
     """The catalogue records on one shop's landed pages, with their places; nothing is written."""
     return (
         _shop_cards(spark, data_dir, shop)
-        .where("error IS NULL")
+        .where("emptiness IS NULL AND error IS NULL")
         .select(*_CARD_PLACE, *CATALOG_COLUMNS)
     )
 
@@ -116,7 +129,7 @@ def shop_export(
 
     Without ``byte_order_mark`` the files are plain UTF-8.
     """
-    output_dir = output_dir or new_folder(spark, "shop_export")
+    output_dir = output_dir or default_output(spark, "shop_export")
     page_order = ("run_id", "page_no", "page_id", "ordinal")
     cards = _shop_cards(spark, data_dir, shop)
     products = _export(cards, output_dir, shop, page_order, [shop], byte_order_mark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.session import materialize, new_folder
+from shelfline.session import default_output, materialize
 from shelfline.sinks.csv_exports import write_export
 from shelfline.sinks.tables import replace_table
 from shelfline.sources.loose_records import conform_records
@@ -21,7 +21,7 @@ def old_export_import(
     Good records go to the table ``imported_records``, partitioned by day, and are returned. Bad
     ones go to ``rejected_records`` with their file, number, reason and text.
     """
-    output_dir = output_dir or new_folder(spark, "old_export_import")
+    output_dir = output_dir or default_output(spark, "old_export_import")
     records = materialize(split_records(read_for_parsing(spark, data_dir, "old_exports")))
     bad = records.where("reason IS NOT NULL").drop(*CATALOG_COLUMNS)
     replace_table(bad, f"{output_dir}/rejected_records")
@@ -35,7 +35,7 @@ def records_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     Missing keys become empty and extra keys are dropped. The export is ``records_export``; payloads
     that are no JSON object go to the table ``rejected_payloads``.
     """
-    output_dir = output_dir or new_folder(spark, "records_to_csv")
+    output_dir = output_dir or default_output(spark, "records_to_csv")
     conformed = conform_records(read_table(spark, data_dir, "loose_records"))
     records = materialize(
         conformed.selectExpr("* EXCEPT (payload)", "if(is_object, NULL, payload) AS payload")

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.catalog import accepted_cards
 from shelfline.operators.requests import ALL_SHOPS
+from shelfline.plans.history.prices import daily_prices
 from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.session import materialize, new_folder
-from shelfline.sinks.csv_exports import read_dated_exports, write_dated_exports
+from shelfline.session import default_output, materialize, together
+from shelfline.sinks.csv_exports import (
+    dated_name,
+    read_export,
+    read_exports,
+    write_export,
+    write_exports,
+)
 from shelfline.sinks.tables import replace_table
+from shelfline.sources.tables import read_table
 
 _CRAWL_ORDER = ("run_id", "shop_rank", "page_no", "ordinal", "card_id")
 
@@ -25,7 +33,7 @@ def unified_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes and returns the table ``catalog``, partitioned by day and shop. A rerun replaces it.
     """
-    output_dir = output_dir or new_folder(spark, "unified_catalog")
+    output_dir = output_dir or default_output(spark, "unified_catalog")
     records = catalog_records(spark, data_dir)
     return replace_table(records, f"{output_dir}/catalog", ["crawl_date", "source"])
 
@@ -35,12 +43,35 @@ def daily_csv_export(
 ) -> DataFrame:
     """Export the catalogue as dated CSV, for all shops together and for each, and read it back.
 
-    Both families are written to ``exports`` in one pass, in crawl order. The result is what the
-    files hold, with each record's ``export_name``.
+    Both families are written to ``exports`` in one pass, in crawl order, and a rerun replaces all
+    that is there. The result is what the files hold, with each record's ``export_name``.
     """
-    exports = f"{output_dir or new_folder(spark, 'daily_csv_export')}/exports"
+    exports = f"{output_dir or default_output(spark, 'daily_csv_export')}/exports"
     rows = materialize(
         accepted_cards(spark, data_dir).select(*CATALOG_COLUMNS, "shop", *_CRAWL_ORDER)
     )
-    write_dated_exports(rows, exports, F.explode(F.array(F.lit(ALL_SHOPS), "shop")), _CRAWL_ORDER)
-    return read_dated_exports(spark, exports)
+    names = F.array(dated_name(F.lit(ALL_SHOPS)), dated_name(F.col("shop")))
+    write_exports(rows, exports, names, ["crawl_date", *_CRAWL_ORDER])
+    return read_exports(spark, exports)
+
+
+def named_table_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the closing prices and the raw cards as they are, each under a name of its own.
+
+    Nothing is derived: a column that a table lacks stays empty. The result is what the files hold.
+    """
+    output_dir = output_dir or default_output(spark, "named_table_export")
+
+    def export(name: str, table: DataFrame) -> DataFrame:
+        write_export(table, f"{output_dir}/{name}")
+        records = read_export(spark, f"{output_dir}/{name}")
+        return records.select(F.lit(name).alias("export_name"), "*")
+
+    closes, cards = together(
+        spark,
+        lambda: export("closing_prices", daily_prices(spark, data_dir)),
+        lambda: export("cards as seen", read_table(spark, data_dir, "raw_cards")),
+    )
+    return closes.union(cards)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import CARD_FIELDS
-from shelfline.sources.pages import CUT_OFF, Layouts, card_array, cut_cards, read_layouts
+from shelfline.sources.pages import CUT_OFF, Layouts, card_array, cut_cards, emptiness, read_layouts
 from shelfline.sources.tables import read_for_parsing
 
 
@@ -19,14 +19,7 @@ def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_cards(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """Per page the cards found and rejected, and in ``status`` the first thing that went wrong."""
-    status = (
-        F.when(~F.col("shop").isin(*layouts), "unknown_shop")
-        .when(F.expr("html IS NULL OR html = ''"), "no_html")
-        .when(F.expr("cards IS NULL"), "no_container")
-        .when(F.expr("cards_found = 0"), "no_cards")
-        .when(F.expr("cards_rejected > 0"), CUT_OFF)
-        .otherwise("ok")
-    )
+    status = F.coalesce(emptiness(layouts), F.expr(f"if(cards_rejected > 0, '{CUT_OFF}', 'ok')"))
     return (
         pages.withColumn("cards", card_array(layouts, fields=()))
         .selectExpr(

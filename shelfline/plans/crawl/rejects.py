@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.validation import with_reject_reason
 from shelfline.schemas import CARD_FIELDS
-from shelfline.session import checkpoint, new_folder, together
+from shelfline.session import checkpoint, default_output, together
 from shelfline.sinks.reports import report
 from shelfline.sinks.tables import replace_table
 from shelfline.sources.pages import cut_cards, read_layouts
@@ -23,7 +23,7 @@ def rejected_cards(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts that add up to the distinct cards read. A card that is cut off has no fields, so pages
     are read for their cards' outlines only.
     """
-    output_dir = output_dir or new_folder(spark, "rejected_cards")
+    output_dir = output_dir or default_output(spark, "rejected_cards")
     shops = read_lookup(spark, data_dir, "shops")
     delivered = with_reject_reason(read_table(spark, data_dir, "raw_cards"), shops).selectExpr(
         "'card' AS origin", "card_id AS origin_id", *_PLACE, "reason", "error", *CARD_FIELDS

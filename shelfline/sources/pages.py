@@ -26,17 +26,21 @@ CUT_OFF = "cut_off"
 
 @dataclass
 class Layout:
-    """Where one shop's markup holds its cards and their fields."""
+    """Where one shop's markup holds its cards and their fields.
+
+    ``fallbacks`` are pairs of container and card selector to try, in order, on a page without
+    cards.
+    """
 
     selectors: dict[str, Selector] = field(default_factory=dict)
     inside: dict[str, str | None] = field(default_factory=dict)
+    fallbacks: list[tuple[Selector, Selector]] = field(default_factory=list)
 
     def cards(self, page: Page) -> list[Element] | None:
         """The cards of a page; None if the shop has a container and the page lacks it."""
-        scope = page.root
-        if "container" in self.selectors:
-            scope = next(self.selectors["container"].select(page, scope), None)
-        return scope and list(self.selectors["card"].select(page, scope))
+        found = _cards_in(page, self.selectors.get("container"), self.selectors["card"])
+        others = (_cards_in(page, *frame) for frame in self.fallbacks)
+        return found or next(filter(None, others), found)
 
     def element(self, page: Page, card: Element, name: str) -> Element | None:
         """The first element of a card that holds the field."""
@@ -54,6 +58,11 @@ class Layout:
 Layouts = dict[str, Layout]
 
 
+def _cards_in(page: Page, container: Selector | None, card: Selector) -> list[Element] | None:
+    scope = next(container.select(page, page.root), None) if container else page.root
+    return scope and list(card.select(page, scope))
+
+
 def field_value(page: Page, element: Element, name: str) -> str | None:
     """What an element gives as the field ``name``: its link or its text."""
     return element.tag.attributes.get("href") if name == "href" else page.text(element)
@@ -75,12 +84,12 @@ def read_layouts(spark: SparkSession, data_dir: str) -> Layouts:
     return build_layouts(collect_bounded(selectors, MAX_SELECTORS, "selectors"))
 
 
-def per_card(
-    layouts: Layouts, read_card: Callable[[Layout, Page, Element], dict], card_type: pa.StructType
+def per_page(
+    layouts: Layouts, read: Callable[[Layout, Page], list[dict] | None], item_type: pa.StructType
 ) -> Column:
-    """An array with ``read_card`` of each card in the columns ``shop`` and ``html``.
+    """An array with what ``read`` finds in the columns ``shop`` and ``html``.
 
-    It is null for an unknown shop, for missing HTML and for a missing container.
+    It is null for an unknown shop and for missing HTML.
     """
 
     def read_pages(shops: pa.Array, documents: pa.Array) -> pa.Array:
@@ -90,13 +99,23 @@ def per_card(
             layout = layouts.get(shop.as_py())
             if layout is None or not document.is_valid:
                 return None
-            page = Page(document.as_py(), tags)
-            cards = layout.cards(page)
-            return cards and [read_card(layout, page, card) for card in cards]
+            return read(layout, Page(document.as_py(), tags))
 
-        return pa.array(map(read_page, shops, documents), pa.list_(card_type))
+        return pa.array(map(read_page, shops, documents), pa.list_(item_type))
+
+    return F.arrow_udf(read_pages, from_arrow_type(pa.list_(item_type)))("shop", "html")
+
+
+def per_card(
+    layouts: Layouts, read_card: Callable[[Layout, Page, Element], dict], card_type: pa.StructType
+) -> Column:
+    """An array with ``read_card`` of each card on a page; also null for a missing container."""
 
-    return F.arrow_udf(read_pages, from_arrow_type(pa.list_(card_type)))("shop", "html")
+    def read(layout: Layout, page: Page) -> list[dict] | None:
+        cards = layout.cards(page)
+        return cards and [read_card(layout, page, card) for card in cards]
+
+    return per_page(layouts, read, card_type)
 
 
 def card_array(layouts: Layouts, fields: Sequence[str] = CARD_FIELDS) -> Column:
@@ -117,3 +136,29 @@ def cut_cards(pages: DataFrame, layouts: Layouts, fields: Sequence[str] = CARD_F
         .select("*", F.posexplode(card_array(layouts, fields)).alias("place", "card"))
         .selectExpr("* EXCEPT (html, place, card)", "place + 1 AS ordinal", "card.*")
     )
+
+
+def emptiness(layouts: Layouts) -> Column:
+    """Why a page with ``shop``, ``html`` and its ``cards`` gave none; null if it gave some."""
+    return (
+        F.when(~F.col("shop").isin(*layouts), "unknown_shop")
+        .when(F.expr("html IS NULL OR html = ''"), "no_html")
+        .when(F.expr("cards IS NULL"), "no_container")
+        .when(F.expr("array_size(cards) = 0"), "no_cards")
+    )
+
+
+def cut_pages(pages: DataFrame, layouts: Layouts) -> DataFrame:
+    """Like :func:`cut_cards`, but a page without cards gives one row that has an ``emptiness``."""
+    return (
+        pages.withColumn("cards", card_array(layouts))
+        .withColumn("emptiness", emptiness(layouts))
+        .selectExpr("* EXCEPT (html, cards)", "posexplode_outer(cards) AS (place, card)")
+        .selectExpr("* EXCEPT (place, card)", "place + 1 AS ordinal", "card.*")
+    )
+
+
+def empty_pages(cut: DataFrame) -> DataFrame:
+    """Of the rows of :func:`cut_pages`, each page without cards once, with its ``status``."""
+    empty = cut.where("emptiness IS NOT NULL").withColumnRenamed("emptiness", "status")
+    return empty.select("page_id", "run_id", "shop", "page_no", "status").distinct()

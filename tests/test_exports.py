@@ -5,23 +5,31 @@ import csv
 import io
 import json
 from collections import Counter, defaultdict
+from datetime import date
 from operator import itemgetter
 
 import pytest
 
 from shelfline.cli import main
 from shelfline.jobs import JOBS
+from shelfline.plans.catalog.audit import audited_run_export
 from shelfline.plans.catalog.exports import multi_shop_export, shop_export, shop_records
-from shelfline.plans.catalog.unified import catalog_records, daily_csv_export, unified_catalog
+from shelfline.plans.catalog.unified import (
+    catalog_records,
+    daily_csv_export,
+    named_table_export,
+    unified_catalog,
+)
 from shelfline.schemas import CATALOG_COLUMNS
+from shelfline.sinks.csv_exports import read_export, write_export
 from tests.plain_html import plain_page_cards
-from tests.tables import assert_same_rows, card, rows_of, sql_rows
+from tests.tables import NOON, assert_same_rows, card, page, read_rows, rows_of, sql_rows
 
 
 def read_exports(folder, mark=codecs.BOM_UTF8):
     """Each export's records in file order, after checking every part's mark and header."""
     exports = defaultdict(list)
-    for part in sorted(folder.glob("exports/*/*.csv")):
+    for part in sorted(folder.glob("*exports/*/*.csv")):
         assert part.read_bytes().startswith(mark + b"source,")
         header, *records = csv.reader(
             io.StringIO(part.read_bytes().decode("utf-8-sig"), newline="")
@@ -179,3 +187,102 @@ def test_a_rerun_replaces_the_catalogue_table(spark, tiny_dir, data_folder, tmp_
     assert [path.parts[-2:] for path in tmp_path.glob("catalog/*/*")] == [
         ("crawl_date=2025-03-03", "source=tamzimart")
     ]
+
+
+def test_a_rerun_leaves_no_export_of_a_shop_or_date_that_is_gone(spark, data_folder, tmp_path):
+    cards = [card(1), card(2, "pelko"), card(3, crawl_date=date(2025, 3, 4))]
+    daily_csv_export(spark, data_folder(raw_cards=cards), str(tmp_path))
+    result = daily_csv_export(spark, data_folder(raw_cards=cards[:1]), str(tmp_path))
+    names = ["all_beer_prices_20250303", "tamzi_beer_prices_20250303"]
+    assert sorted(row.export_name for row in result.collect()) == names
+    assert list(read_exports(tmp_path)) == names
+
+
+def shelf(*names):
+    """Made-up markup of the shop tamzi."""
+    tiles = "".join(f"<div class=tile><h3 class=tile_title>{name}</h3></div>" for name in names)
+    return f"<div class='shelf flex -mx-2'>{tiles}</div>"
+
+
+def run(run_id, *sources):
+    return dict(run_id=run_id, category_id=1, started_at=NOON, sources=list(sources))
+
+
+def test_pages_without_cards_are_reported_and_their_old_exports_go(spark, data_folder, tmp_path):
+    runs = [run(1, "tamzi", "tamzi")]
+    earlier = data_folder(crawl_runs=runs, landed_pages=[page(1, "tamzi", shelf("a"))])
+    multi_shop_export(spark, earlier, str(tmp_path))
+    pages = [page(1, "tamzi", None), page(2, "tamzi", "<p>18+"), page(3, "tamzi", shelf())]
+    later = data_folder(crawl_runs=runs, landed_pages=[*pages, pages[0], page(4, "pelko", None)])
+    multi_shop_export(spark, later, str(tmp_path))
+    figures = json.loads((tmp_path / "report.json").read_text())
+    assert figures["empty_pages"] == {"no_html": 1, "no_container": 1, "no_cards": 1}
+    assert read_exports(tmp_path) == {}
+
+
+def test_only_complete_runs_are_published(spark, data_folder, tmp_path):
+    data_dir = data_folder(
+        crawl_runs=[
+            run(1, "pelko", "tamzi", "x", "pelko", "celdo"),
+            run(2, "tamzi", "hunvi"),
+            run(3, "pelko", "celdo"),
+        ],
+        landed_pages=[
+            *[page(1, "tamzi", shelf("a", "b"))] * 2,
+            page(2, "tamzi", shelf(), page_no=2),
+            page(3, "tamzi", "<p>18+", run_id=2),
+            page(4, "hunvi", None, run_id=2),
+            page(5, "orvux", None),
+        ],
+        raw_cards=[
+            card(1, "pelko", name="c", crawl_date=date(2025, 3, 4)),
+            card(2, "celdo", error=""),
+            card(3, "pelko", name="held", run_id=3),
+        ],
+    )
+    assert sorted(audited_run_export(spark, data_dir, str(tmp_path)).collect()) == [
+        (1, 1, "pelko", 0, 0, 1, "ok", True, 1),
+        (1, 2, "tamzi", 2, 1, 4, "warning", True, 4),
+        (1, 4, "pelko", 0, 0, 1, "ok", True, 1),
+        (1, 5, "celdo", 0, 0, 0, "warning", True, 0),
+        (2, 1, "tamzi", 1, 1, 0, "stopped", False, 0),
+        (2, 2, "hunvi", 1, 1, 0, "warning", False, 0),
+        (3, 1, "pelko", 0, 0, 1, "ok", False, 0),
+        (3, 2, "celdo", 0, 0, 0, "missing", False, 0),
+    ]
+    assert list(read_exports(tmp_path)) == ["all_beer_prices_20250303", "all_beer_prices_20250304"]
+    assert [row.name for row in spark.read.parquet(f"{tmp_path}/held_back").collect()] == ["held"]
+    empty = spark.read.parquet(f"{tmp_path}/empty_pages").select("page_id", "status")
+    assert sorted(empty.collect()) == [(2, "no_cards"), (3, "no_container"), (4, "no_html")]
+
+    audited_run_export(spark, data_dir, str(tmp_path), name="week 10")
+    exports = {name: [row[2] for row in rows] for name, rows in read_exports(tmp_path).items()}
+    assert exports == {"week 10": list("caabbc")}
+
+
+def test_tables_are_exported_as_they_are_under_their_names(spark, awkward_dir):
+    tables = {
+        "closing_prices": sql_rows(awkward_dir, "daily_prices"),
+        "cards as seen": read_rows(awkward_dir, "raw_cards"),
+    }
+    expected = [
+        {"export_name": name}
+        | {each: "" if row.get(each) is None else str(row[each]) for each in CATALOG_COLUMNS}
+        for name, rows in tables.items()
+        for row in rows
+    ]
+    assert_same_rows(named_table_export(spark, awkward_dir), expected)
+
+
+def test_any_table_replaces_the_export_at_its_path_and_nothing_else(spark, tmp_path):
+    table = spark.sql("SELECT 5 AS price, 'no' AS Name, ' a ' AS name, 'no' AS URL, 1 AS `a.b`")
+    for name in ("first", "second"):
+        write_export(table, f"{tmp_path}/{name}")
+    write_export(table.limit(0), f"{tmp_path}/first", ["price"])
+
+    (record,) = rows_of(read_export(spark, f"{tmp_path}/second"))
+    assert record == dict.fromkeys(CATALOG_COLUMNS, "") | {"name": " a ", "price": "5"}
+    header = codecs.BOM_UTF8 + ",".join(CATALOG_COLUMNS).encode() + b"\n"
+    assert [part.read_bytes() for part in tmp_path.glob("first/*.csv")] == [header]
+    with pytest.raises(FileExistsError):
+        write_export(table, str(tmp_path))
