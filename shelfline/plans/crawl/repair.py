@@ -1,192 +1,286 @@
 """Learning new selectors after a redesign, and recovering the values it cost.
 
 A redesign moves a field but rarely changes it: a product's price today is mostly the one it had
-when it was last seen. So every simple selector is tried on the cards that lost a field, and the one
-that keeps finding the products' earlier values is the field's new home.
-
-Whatever is broadcast here has at most one row per configured shop, field and calendar day.
+when it was last seen. So simple selectors are tried on every card that lacks a field, and one that
+keeps finding the products' earlier values is the field's new home. Likewise, on a page that gives
+no cards, the element whose children show known products is the new container. The evidence is
+always a product's own past, so it does not matter how long a redesign lasts or how few cards have
+the field.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.aggregates import last_per_key, summarize
-from shelfline.plans.crawl.health import hits_per_page
 from shelfline.schemas import CARD_FIELDS
-from shelfline.session import checkpoint, new_folder
+from shelfline.session import collect_bounded, default_output, materialize
 from shelfline.sinks.tables import replace_table
-from shelfline.sources.markup import Element, Page
-from shelfline.sources.pages import Layout, Layouts, cut_cards, field_value, per_card, read_layouts
+from shelfline.sources.pages import (
+    MAX_SELECTORS,
+    Layouts,
+    cut_cards,
+    per_card,
+    per_page,
+    read_layouts,
+)
+from shelfline.sources.selectors import Selector
 from shelfline.sources.tables import read_for_parsing, read_lookup
-
-# Only a field that most of a shop's cards have can be told to be missing.
-MIN_USUAL_RATE = 0.5
-
-# A day is damaged if one of its pages lacks a field on so many cards that chance is this unlikely.
-CHANCE_LIMIT = 1e-3
+from shelfline.sources.trials import TRIED_CARD, TRIED_ITEM, try_field_selectors, try_frames
 
 # A selector is trusted only after it has found a product's earlier value this many times.
 MIN_CONFIRMATIONS = 3
 
+# Selectors are ranked as if each had so many more unconfirmed finds, lest a lucky rare one lead.
+DOUBTED_FINDS = 20
+
 _FIELD = ["shop", "field_name"]
+_SELECTOR = [*_FIELD, "selector"]
+_FRAME = ["shop", "container", "card"]
 _CARD = ["page_id", "ordinal"]
-_PLAIN_NAME = re.compile(r"[\w-]+")
-
+_PRODUCT_DAY = ["shop", "key", "crawl_date"]
+
+
+@dataclass(frozen=True)
+class Repair:
+    """The learned container and card selectors, all cards found, and the fields regained."""
+
+    frames: DataFrame
+    cards: DataFrame
+    recovered: DataFrame
+
+    def whole_cards(self) -> DataFrame:
+        """Each card once, with the recovered values in their fields."""
+        values = {
+            name: f"max(if(field_name = '{name}', recovered_value, NULL))" for name in CARD_FIELDS
+        }
+        filled = summarize(self.recovered, _CARD, **values, recovered_fields="count(*)")
+        return self.cards.alias("old").join(filled.alias("new"), _CARD, "left").selectExpr(
+            *_CARD,
+            "shop",
+            "crawl_date",
+            *(f"nvl(old.{name}, new.{name}) AS {name}" for name in CARD_FIELDS),
+            "error",
+            "nvl(recovered_fields, 0) AS recovered_fields",
+        )
 
-def _marks(element: Element) -> list[str]:
-    """Selectors for an element by its tag and one of its classes, or its microdata property."""
-    tag = element.tag
-    classes, properties = (tag.attributes.get(name, "").split() for name in ("class", "itemprop"))
-    marks = [f"{tag.name}.{name}" for name in classes if _PLAIN_NAME.fullmatch(name)]
-    return marks + [
-        f"{tag.name}[itemprop*='{name}']" for name in properties if _PLAIN_NAME.fullmatch(name)
-    ]
+    def selectors(self) -> DataFrame:
+        """Each learned selector with its evidence and the days on which it was needed."""
+        fields = summarize(
+            self.recovered,
+            [*_FIELD, "learned_selector", "confirmations", "agreement"],
+            first_date="min(crawl_date)",
+            last_date="max(crawl_date)",
+            recovered_values="count(*)",
+        )
+        roles = "stack(2, 'container', container, 'card', card) AS (field_name, learned_selector)"
+        frames = self.frames.selectExpr("* EXCEPT (container, card)", roles)
+        return fields.unionByName(frames, allowMissingColumns=True)
+
+
+def _known_products(pages: DataFrame, layouts: Layouts) -> DataFrame:
+    """The fields that the configured selectors found each day, by link and by name as ``key``."""
+    keyed = cut_cards(pages, layouts).selectExpr("*", "explode(array(href, name)) AS key")
+    values = {name: f"max({name})" for name in CARD_FIELDS}
+    return materialize(summarize(keyed.where("key != ''"), _PRODUCT_DAY, **values))
+
+
+def _learn_frames(pages: DataFrame, layouts: Layouts, known: DataFrame) -> DataFrame:
+    """The pairs of container and card selector that are the best on some pages without cards."""
+    tried = F.posexplode(per_page(layouts, try_frames, TRIED_ITEM)).alias("item", "tried")
+    items = pages.select("shop", "crawl_date", "page_id", tried)
+    items = materialize(items.selectExpr("* EXCEPT (tried)", "tried.*"))
+    keys = items.selectExpr("shop", "page_id", "item", "explode(keys) AS key")
+    products = summarize(
+        keys.join(known, ["shop", "key"], "semi"), ["page_id", "item"], product="min(key)"
+    )
+    options = (
+        items.join(products, ["page_id", "item"], "left")
+        .selectExpr("*", "explode(containers) AS container")
+        .selectExpr("*", "explode(cards) AS card")
+    )
+    on_page = summarize(
+        options,
+        [*_FRAME, "crawl_date", "page_id"],
+        products="size(collect_set(product))",
+        strangers="count_if(product IS NULL)",
+    )
+    on_page = materialize(on_page.where("products > 0"))
+    overall = summarize(on_page, _FRAME, total="sum(products)", all_strangers="sum(strangers)")
+    best = last_per_key(
+        on_page.join(overall, _FRAME),
+        ["shop", "crawl_date", "page_id"],
+        ["products", "total", "-all_strangers", "-length(container || card)", "container", "card"],
+        ["container", "card", "products"],
+    )
+    return summarize(
+        best,
+        _FRAME,
+        confirmations="sum(products)",
+        first_date="min(crawl_date)",
+        last_date="max(crawl_date)",
+    ).where(f"confirmations >= {MIN_CONFIRMATIONS}")
 
 
-def _selectors_for(element: Element) -> Iterator[str]:
-    yield element.tag.name
-    yield from _marks(element)
-    for parent in _marks(element.parent):
-        yield f"{parent} > {element.tag.name}:first-of-type"
+def _with_frames(layouts: Layouts, frames: DataFrame) -> Layouts:
+    learned = collect_bounded(frames, MAX_SELECTORS, "learned selectors")
+    repaired = {shop: replace(layout, fallbacks=[]) for shop, layout in layouts.items()}
+    for row in sorted(learned, key=lambda row: (-row.confirmations, row.container, row.card)):
+        card = Selector.parse(row.card)
+        card.outer, card.direct_child = Selector.parse(":scope"), True
+        repaired[row.shop].fallbacks.append((Selector.parse(row.container), card))
+    return repaired
 
 
-def _try_selectors(layout: Layout, page: Page, card: Element) -> dict:
-    """What each simple selector would find in a card, read as a text and as a link.
+def _with_earlier_values(cards: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``earlier``: the last value that each field had for the card's product on an earlier day.
 
-    The text of a field that still works is withheld: on the first day of a promotion, the struck
-    price would pass for the earlier price.
+    A product is known by its link, else by its name. Where both are lost, any link or text in the
+    card may be one of them.
     """
-    first_found = {":scope": card}
-    for element in [] if card.cut_off else page.inside(card):
-        for selector in _selectors_for(element):
-            first_found.setdefault(selector, element)
-    in_use = {layout.element(page, card, name) for name in CARD_FIELDS if name != "href"}
-    texts = {element: page.text(element) for element in set(first_found.values()) - in_use}
-    return {
-        "trials": [
-            (selector, texts.get(element), field_value(page, element, "href"))
-            for selector, element in first_found.items()
-        ]
-    }
-
-
-def _damaged_days(pages: DataFrame, layouts: Layouts) -> DataFrame:
-    """The days on which some page of a shop has a field on far fewer cards than usual."""
-    hits = checkpoint(hits_per_page(pages, layouts)).where("cards > 0")
-    per_page = hits.unpivot(
-        ["page_id", "shop", "crawl_date", "cards"], CARD_FIELDS, "field_name", "found"
+    keys = "if(nvl(href, name) IS NULL, trials.link || trials.text, array(href, name))"
+    asked = cards.selectExpr(*_CARD, "shop", "crawl_date", f"posexplode({keys}) AS (place, key)")
+    asked = asked.where("key != ''")
+    days = known.unionByName(asked.select(_PRODUCT_DAY).distinct(), allowMissingColumns=True)
+    before = "PARTITION BY shop, key ORDER BY unix_date(crawl_date)"
+    before += " RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    last = ", ".join(f"last({name}, true) OVER ({before}) AS {name}" for name in CARD_FIELDS)
+    earlier = days.selectExpr(*_PRODUCT_DAY, f"struct({last}) AS earlier")
+    earlier = materialize(earlier.where("nvl(earlier.href, earlier.name) IS NOT NULL").distinct())
+    best = last_per_key(asked.join(earlier, _PRODUCT_DAY), _CARD, ["-place"], ["earlier"])
+    return cards.join(best, _CARD, "left")
+
+
+def _trials(cards: DataFrame) -> DataFrame:
+    """One row per card and tried element. ``working`` are the texts that the card still has."""
+    working = ", ".join(name for name in CARD_FIELDS if name not in ("href", "badge_text"))
+    lost = ", ".join(
+        f"if({name} IS NULL, struct('{name}' AS field_name, earlier.{name} AS earlier_value), NULL)"
+        for name in CARD_FIELDS
     )
-    usual = summarize(per_page, _FIELD, usual_rate="sum(found) / sum(cards)")
-    sparse = per_page.join(F.broadcast(usual), _FIELD).where(
-        f"usual_rate >= {MIN_USUAL_RATE} AND found < cards * usual_rate / 2"
-    )
-    # An upper bound on the chance that at least this many cards lack the field by themselves.
-    log_chance = "least(cards * ln(2), found * ln(cards)) + (cards - found) * ln(1 - usual_rate)"
-    unlikely = sparse.where(f"{log_chance} < ln({CHANCE_LIMIT})")
-    return unlikely.select(*_FIELD, "crawl_date").distinct()
-
+    return cards.selectExpr(
+        *_CARD,
+        "shop",
+        "crawl_date",
+        f"array_compact(array({working})) AS working",
+        f"array_compact(array({lost})) AS lost",
+        "trials",
+    ).selectExpr("* EXCEPT (trials)", "inline(trials)")
 
-def _affected(rows: DataFrame, damaged: DataFrame, *columns: str) -> DataFrame:
-    """The rows of damaged shops, fields or days, picked where they lie."""
-    return rows.join(F.broadcast(damaged.select(*columns).distinct()), list(columns), "semi")
 
+def _recover(cards: DataFrame) -> DataFrame:
+    """One row per card and lost field that a learned selector recovers.
 
-def _lost_values(pages: DataFrame, layouts: Layouts, damaged: DataFrame) -> DataFrame:
-    """The missing values of damaged days, each with the product's last value from an earlier day.
-
-    A product is known by its link or, where the link is what was lost, by its name.
+    ``confirmations`` counts the cards on which that selector found the product's earlier value, and
+    ``agreement`` is their share of those on which it could be checked. A text that a working field
+    shows confirms nothing: on a promotion's first day, the struck price is the earlier price.
     """
-    cards = cut_cards(_affected(pages, damaged, "shop"), layouts).where("error IS NULL")
-    fields = (
-        cards.selectExpr("*", "href AS link", "name AS title")
-        .unpivot(
-            ["shop", "crawl_date", *_CARD, "link", "title"], CARD_FIELDS, "field_name", "value"
+    shape, earlier_shape = (
+        f"regexp_replace({value}, '[0-9][0-9.,]*', '9')"
+        for value in ("recovered_value", "earlier_value")
+    )
+    readings = (
+        _trials(cards)
+        .selectExpr("* EXCEPT (lost)", "inline(lost)")
+        .selectExpr("*", "if(field_name = 'href', link, text) AS recovered_value")
+        .where("recovered_value IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (working, text, link)",
+            "recovered_value = nullif(earlier_value, '')"
+            " AND NOT array_contains(working, recovered_value) AS confirms",
         )
-        .selectExpr("* EXCEPT (link, title)", "if(field_name = 'href', title, link) AS product")
+        .selectExpr("* EXCEPT (selectors)", "explode(selectors) AS selector")
     )
-    values = checkpoint(_affected(fields, damaged, *_FIELD).distinct())
-    product_day = [*_FIELD, "product", "crawl_date"]
-    earlier = summarize(values.where("product != ''"), product_day, value="max(value)").selectExpr(
-        *product_day,
-        "lag(value) IGNORE NULLS OVER (PARTITION BY shop, field_name, product ORDER BY crawl_date)"
-        " AS earlier_value",
+    confirmed = summarize(readings.where("confirms"), _SELECTOR, n="count(*)")
+    confirmed = confirmed.where(f"n >= {MIN_CONFIRMATIONS}")
+    # A selector reads one text field: the one for which it has the most evidence.
+    candidates = last_per_key(
+        confirmed.selectExpr("*", "field_name = 'href' AS links"),
+        ["shop", "selector", "links"],
+        ["n", "field_name"],
+        ["field_name"],
     )
-    missing = _affected(values.where("value IS NULL").drop("value"), damaged, *damaged.columns)
-    return missing.join(earlier, product_day, "left")
+    finds = materialize(
+        readings.join(materialize(candidates), _SELECTOR).selectExpr(
+            "* EXCEPT (links)", f"{shape} = {earlier_shape} AS looks_alike"
+        )
+    )
+    # A selector that only ever is right where a better one is, too, adds nothing but its mistakes.
+    needed = _trusted(_best_finds(finds, _trusted(finds)))
+    best = _best_finds(finds, needed).drop("confirms", "looks_alike")
+    return best.withColumnRenamed("selector", "learned_selector")
 
 
-def _trusted_selectors(trials: DataFrame) -> DataFrame:
+def _trusted(finds: DataFrame) -> DataFrame:
     """The selectors that mostly find the earlier value, or one that differs only in numbers."""
-    found, earlier = (
-        f"regexp_replace({value}, '[0-9][0-9.,]*', '9')"
-        for value in ("recovered_value", "earlier_value")
-    )
-    return summarize(
-        trials,
-        [*_FIELD, "selector"],
-        checked="count(earlier_value)",
-        confirmations="count_if(recovered_value = nullif(earlier_value, ''))",
-        lookalikes=f"count_if({found} = {earlier})",
+    evidence = summarize(
+        finds,
+        _SELECTOR,
+        confirmations="count_if(confirms)",
+        margin="count_if(looks_alike) - count_if(NOT looks_alike)",
         agreement="avg(int(recovered_value = earlier_value))",
+        found="count(*)",
         mean_length="avg(length(recovered_value))",
-    ).where(f"confirmations >= {MIN_CONFIRMATIONS} AND lookalikes > checked / 2")
+    )
+    return materialize(evidence.where(f"confirmations >= {MIN_CONFIRMATIONS} AND margin > 0"))
 
 
-def recover_fields(pages: DataFrame, layouts: Layouts) -> DataFrame:
-    """One row per card and lost field that a learned selector recovers.
+def _best_finds(finds: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The selector whose finds are most often confirmed wins, so one that also hits decoys loses.
 
-    ``confirmations`` counts the cards on which that selector found the product's earlier value, and
-    ``agreement`` is their share of those on which it could be checked.
+    Of two with equal evidence, the one with shorter values is the inner element.
     """
-    damaged = checkpoint(_damaged_days(pages, layouts))
-    trial = pa.struct(dict.fromkeys(["selector", "text", "link"], pa.string()))
-    tried = per_card(layouts, _try_selectors, pa.struct({"trials": pa.list_(trial)}))
-    trials = checkpoint(
-        _affected(pages, damaged, "shop", "crawl_date")
-        .select("page_id", F.posexplode(tried).alias("place", "card"))
-        .selectExpr("page_id", "place + 1 AS ordinal", "inline(card.trials)")
-        .distinct()
-        .join(_lost_values(pages, layouts, damaged), _CARD)
-        .selectExpr(
-            "* EXCEPT (text, link)", "if(field_name = 'href', link, text) AS recovered_value"
-        )
-        .where("recovered_value IS NOT NULL")
-    )
-    # Of two selectors with equal evidence, the one with shorter values is the inner element.
+    rate = f"confirmations / (found + {DOUBTED_FINDS})"
     return last_per_key(
-        trials.join(checkpoint(_trusted_selectors(trials)), [*_FIELD, "selector"]),
+        finds.join(trusted, _SELECTOR),
         [*_FIELD, "crawl_date", *_CARD],
-        ["confirmations + lookalikes", "-mean_length", "-length(selector)", "selector"],
-        ["selector", "confirmations", "agreement", "earlier_value", "recovered_value"],
-    ).withColumnRenamed("selector", "learned_selector")
+        [rate, "-mean_length", "-length(selector)", "selector"],
+        ["selector", "confirmations", "agreement", "earlier_value", "recovered_value"]
+        + ["confirms", "looks_alike"],
+    )
 
 
-def selector_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn where redesigns moved fields, and return the values that the old selectors missed.
-
-    They are stored as ``recovered_values``. The table ``learned_selectors`` sets each new selector
-    beside the old one, ready to be entered in ``shop_selectors``.
-    """
-    output_dir = output_dir or new_folder(spark, "selector_repair")
-    pages = read_for_parsing(spark, data_dir, "landed_pages")
-    recovered = replace_table(
-        recover_fields(pages, read_layouts(spark, data_dir)), f"{output_dir}/recovered_values"
-    )
-    learned = summarize(
-        recovered,
-        [*_FIELD, "learned_selector", "confirmations", "agreement"],
-        first_date="min(crawl_date)",
-        last_date="max(crawl_date)",
-        recovered_values="count(*)",
+def repair_pages(pages: DataFrame, layouts: Layouts) -> Repair:
+    """Learn from the pages that ``layouts`` still fit how to read the others."""
+    known = _known_products(pages, layouts)
+    frames = materialize(_learn_frames(pages, layouts, known))
+    tried = per_card(_with_frames(layouts, frames), try_field_selectors, TRIED_CARD)
+    cards = materialize(
+        pages.select("page_id", "shop", "crawl_date", F.posexplode(tried).alias("place", "card"))
+        .selectExpr("* EXCEPT (place, card)", "place + 1 AS ordinal", "card.*")
+        .dropDuplicates(_CARD)
     )
+    return Repair(frames, cards, _recover(materialize(_with_earlier_values(cards, known))))
+
+
+def _repair_table(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> Repair:
+    """Stores ``recovered_values``, and ``learned_selectors`` with each new one beside the old."""
+    repair = repair_pages(read_for_parsing(spark, data_dir, table), read_layouts(spark, data_dir))
+    stored = replace_table(repair.recovered, f"{output_dir}/recovered_values")
+    repair = replace(repair, recovered=stored)
     old = read_lookup(spark, data_dir, "shop_selectors").selectExpr(
         *_FIELD, "selector AS old_selector"
     )
-    replace_table(learned.join(old, _FIELD), f"{output_dir}/learned_selectors")
-    return recovered
+    replace_table(repair.selectors().join(old, _FIELD, "left"), f"{output_dir}/learned_selectors")
+    return repair
+
+
+def selector_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn where redesigns moved fields, and return the values that the old selectors missed.
+
+    The table ``learned_selectors`` lists what to enter in ``shop_selectors``.
+    """
+    output_dir = output_dir or default_output(spark, "selector_repair")
+    return _repair_table(spark, data_dir, "landed_pages", output_dir).recovered
+
+
+def redesigned_page_cards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cut whole cards out of weeks of redesigned pages, with selectors learned on the way."""
+    output_dir = output_dir or default_output(spark, "redesigned_page_cards")
+    cards = _repair_table(spark, data_dir, "redesign_pages", output_dir).whole_cards()
+    return replace_table(cards, f"{output_dir}/cards")

@@ -9,7 +9,7 @@ import pytest
 from shelfline.plans.crawl.health import selector_health
 from shelfline.plans.crawl.pages import page_cards, page_counts
 from shelfline.plans.crawl.rejects import rejected_cards
-from shelfline.plans.crawl.repair import selector_repair
+from shelfline.plans.crawl.repair import redesigned_page_cards, selector_repair
 from shelfline.plans.crawl.runs import crawl_counts
 from shelfline.sources.markup import Page, TagCache
 from shelfline.sources.selectors import Selector
@@ -186,6 +186,54 @@ def test_selector_repair_recovers_changed_prices_through_two_redesigns(
     ]
 
 
+def daily(shelves):
+    return [
+        page(day, "tamzi", html, crawl_date=NOON.date() + timedelta(days=day))
+        for day, html in enumerate(shelves)
+    ]
+
+
+def test_a_lasting_redesign_of_a_rare_field_is_repaired_too(spark, data_folder):
+    def on_offer(item, day):
+        return item % 4 == 0 if day < 20 else item % 8 in (0, 1)
+
+    def shown(item, day):
+        price, struck = ("tile_price", "struck") if day < 5 else ("cost", "was")
+        deal = f"<div class='deal-row tight'><span class={struck}>{item}9.000đ</span> -5%</div>"
+        fee = "<div class=ship>Phí <span class=was>15.000đ</span></div>" * (day >= 5 and item < 6)
+        extras = fee + deal * on_offer(item, day)
+        return tile(f"p{item}", f"{item}.000đ", price).replace("<div class=stars>5</div>", extras)
+
+    pages = daily(shelf(*(shown(item, day) for item in range(24))) for day in range(25))
+    recovered = selector_repair(spark, data_folder(landed_pages=pages))
+    places = [(day, item) for day in range(5, 25) for item in range(24)]
+    assert sorted(
+        recovered.select("field_name", "page_id", "ordinal", "recovered_value").collect()
+    ) == [
+        *(("old_price_text", day, n + 1, f"{n}9.000đ") for day, n in places if on_offer(n, day)),
+        *(("price_text_a", day, n + 1, f"{n}.000đ") for day, n in places),
+    ]
+
+
+def test_cards_are_found_again_when_every_selector_changes(spark, data_folder):
+    def box(item):
+        return f"<li class=box><i href='/p{item}'></i><b class=t>p{item}</b><u>{item}00đ</u></li>"
+
+    def rack(items):
+        slider = f"<ol class='row slider'>{box(0)}{box(1)}</ol>"
+        advert = "<li class=ad><a href='/sale'>Sale</a></li>"
+        return f"{slider}<ol class='row rack'>{advert}{''.join(map(box, items))}</ol>"
+
+    old = shelf(*(tile(f"p{item}", f"{item}00đ") for item in range(6)))
+    data_dir = data_folder(redesign_pages=daily([old, rack(range(7)), rack(range(7))]))
+    cards = redesigned_page_cards(spark, data_dir)
+    assert sorted(cards.select("page_id", "ordinal", "name", "href", "price_text_a").collect()) == [
+        (day, item + 1, f"p{item}", f"/p{item}", f"{item}00đ")
+        for day, count in enumerate([6, 7, 7])
+        for item in range(count)
+    ]
+
+
 def test_a_new_struck_price_is_not_taken_for_the_lost_price(spark, data_folder):
     def on_sale(item):
         struck = f"<div class='deal-row tight'><span class=struck>{item}00đ</span></div>"
