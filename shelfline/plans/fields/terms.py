@@ -2,124 +2,110 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.prices import amount
+from shelfline.functions.text import trimmed, unaccented
+from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import with_shop_rules
 from shelfline.operators.filters import where_computed
-from shelfline.sources.tables import read_for_parsing, read_lookup
-
-_COUNT = "([0-9]{1,6})(?![0-9])"
-_PERCENT_OFF = "(?:bớt|giảm)(?: thêm| ngay)? ([0-9]{1,3}(?:[.,][0-9]++)?) ?%"
-
-# Each kind of term with its Vietnamese wording and what the pattern's groups hold. Where two
-# patterns start at the same place, the earlier one counts.
-TERM_PATTERNS = {
-    "multi_buy_discount": (
-        f"mua (?:từ )?{_COUNT}(?: \\p{{L}}++)?? {_PERCENT_OFF}", "min_quantity", "percent_off"
-    ),
-    "buy_get_free": (f"mua {_COUNT} tặng {_COUNT}(?! \\p{{L}})", "min_quantity", "free_quantity"),
-    "gift": (
-        f"(?:mua {_COUNT} )?tặng (?:kèm )?{_COUNT} (\\p{{L}}[\\p{{L}} ]*+)",
-        "min_quantity",
-        "gift_quantity",
-        "detail",
-    ),
-    "order_discount": (
-        f"đơn (?:hàng )?từ ([0-9][0-9.,]*+) ?[đ₫] {_PERCENT_OFF}", "min_spend", "percent_off"
-    ),
-    "member_rate": (
-        f"((?:thẻ|thành viên)(?: \\p{{L}}++){{0,2}}?) {_PERCENT_OFF}", "detail", "percent_off"
-    ),
-    "voucher": ('(?:nhập|dùng) mã:? ["“]?([a-z0-9]++)["”]?', "detail"),
-    "purchase_limit": (f"tối đa {_COUNT} (\\p{{L}}[\\p{{L}}/]*+)", "max_quantity", "detail"),
-    "combo": (f"combo {_COUNT}(?:[\\\\/+][0-9]++)?(?: <([^>\\n]*+)>)?", "min_quantity", "detail"),
-    "delivery": ("giao(?: \\p{L}++){0,2}? trong ([0-9]++ (?:phút|giờ|ngày))", "detail"),
-}
-_ANY_CASE = "(?iu)"
+from shelfline.operators.phrasebook import SLOT_FORMS, Phrasebook
+from shelfline.sources.tables import read_for_parsing, read_lookup, read_table
 
 # An empty note, or a bare article number like 'MH-4410'.
 _NO_CONDITION = r"\A(?:[A-Za-z]*+-?[0-9]++)?\z"
 
+# A dot between two digits belongs to an amount or a date.
+_CLAUSE_END = r"[;\r\n]|(?<![0-9])\.|\.(?![0-9])"
+_VOUCHER_CODE = r'\bma:? ["“]?([a-z0-9]++)'
 
-def _kind(clause: Column) -> Column:
-    kinds = [
-        F.when(clause.rlike(rf"{_ANY_CASE}\A{pattern}"), kind)
-        for kind, (pattern, *_) in TERM_PATTERNS.items()
-    ]
-    return F.coalesce(*kinds, F.lit("other"))
+_EFFECTIVE_PRICE = """
+    CASE
+        WHEN kind = 'multi_buy' THEN 1D * shelf_price * buy / (buy + free)
+        WHEN percentage <= 100 THEN shelf_price * (100 - percentage) / 100
+        WHEN percentage > 100 OR amount / nvl(min_quantity, 1) > shelf_price THEN NULL
+        WHEN amount IS NOT NULL THEN shelf_price - amount / nvl(min_quantity, 1)
+        WHEN kind IN ('gift', 'limit', 'delivery', 'exclusion') THEN shelf_price
+    END AS effective_price
+"""
 
 
-def _part(name: str) -> Column:
-    """The text of one named part of ``clause``; null if its ``kind`` has none."""
-    kind = F.col("kind")
-    readings = [
-        F.when(kind == each, F.regexp_extract("clause", _ANY_CASE + pattern, parts.index(name) + 1))
-        for each, (pattern, *parts) in TERM_PATTERNS.items()
-        if name in parts
-    ]
-    return F.nullif(F.trim(F.coalesce(*readings)), F.lit(""))
+def read_terms(cards: DataFrame, phrasebook: Phrasebook) -> DataFrame:
+    """One row per clause of each card's ``note``; one that no phrase names is of kind 'other'.
 
-
-def read_terms(cards: DataFrame) -> DataFrame:
-    """One row per term in each card's ``note``; a note without a known term is one of kind 'other'.
-
-    ``effective_price`` is what an item costs a buyer who just meets the term: terms are
-    alternatives and do not add up. It is null where the card has no price or the term's worth is
-    not stated.
+    ``effective_price`` is what an item costs a buyer who takes ``min_quantity`` and so just meets
+    the term: terms are alternatives and do not add up. It is null where the card has no price, or
+    the term's worth is not stated or exceeds the price. A cut named in an exclusion, or on the
+    delivery fee, is none on the item.
     """
-    any_term = _ANY_CASE + "|".join(pattern for pattern, *_ in TERM_PATTERNS.values())
-    one_space = F.regexp_replace("note", r"[\p{IsWhite_Space}&&[^\n]]+", " ")
-    quantities = ("min_quantity", "free_quantity", "gift_quantity", "max_quantity")
+    clauses = F.array_remove(F.transform(F.split("note", _CLAUSE_END), trimmed), "")
+    folded, kind = F.col("folded"), F.col("kind")
+    numbers = {slot: phrasebook.number(folded, slot) for slot in SLOT_FORMS}
+    for cut in ("percentage", "amount"):
+        numbers[cut] = F.when(~kind.isin("exclusion", "delivery"), numbers[cut])
+    code = F.upper(F.regexp_extract(folded, _VOUCHER_CODE, 1))
     return (
         where_computed(cards, ~F.col("note").rlike(_NO_CONDITION))
         .selectExpr("card_id", "shop", "note", "nullif(price_after_promotion, 0) AS shelf_price")
         .distinct()
-        .select(
-            "*",
-            F.posexplode_outer(F.regexp_extract_all(one_space, F.lit(any_term), 0)).alias(
-                "place", "clause"
-            ),
-        )
-        .withColumn("kind", _kind(F.col("clause")))
-        .withColumns(
-            {
-                **{name: _part(name).cast("long") for name in quantities},
-                "min_spend": F.nullif(amount(_part("min_spend")), F.lit(0)),
-                "percent_off": F.replace(_part("percent_off"), F.lit(","), F.lit(".")).cast(
-                    "double"
-                ),
-                "detail": _part("detail"),
-            }
-        )
+        .select("card_id", "shop", "shelf_price", F.posexplode(clauses).alias("place", "term_text"))
+        .withColumn("folded", unaccented(F.col("term_text")))
+        .withColumn("kind", F.coalesce(phrasebook.kind(folded), F.lit("other")))
+        .withColumns(numbers | {"code": F.when(kind == "voucher", code)})
+        .selectExpr("*", "greatest(buy, nullif(ceil(spend / shelf_price), 0)) AS min_quantity")
         .selectExpr(
             "card_id",
             "shop",
-            "coalesce(place, 0) + 1 AS term_no",
+            "place + 1 AS term_no",
             "kind",
-            "coalesce(trim(clause), note) AS term_text",
-            "coalesce(min_quantity, ceil(min_spend / shelf_price)) AS min_quantity",
-            *quantities[1:],
-            "min_spend",
-            "percent_off",
-            "detail",
+            "term_text",
+            "min_quantity",
+            "if(kind = 'multi_buy', free, NULL) AS free_quantity",
+            "if(kind = 'multi_buy', NULL, free) AS gift_quantity",
+            "quota AS max_quantity",
+            "spend AS min_spend",
+            "percentage AS percent_off",
+            "amount AS amount_off",
+            "nullif(code, '') AS voucher_code",
             "shelf_price",
-            """
-            CASE
-                WHEN percent_off <= 100 THEN shelf_price * (100 - percent_off) / 100
-                WHEN free_quantity > 0
-                    THEN 1D * shelf_price * min_quantity / (min_quantity + free_quantity)
-                WHEN kind IN ('gift', 'purchase_limit', 'delivery') THEN shelf_price
-            END AS effective_price
-            """,
+            _EFFECTIVE_PRICE,
         )
     )
 
 
+def _terms_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    cards = read_for_parsing(spark, data_dir, table).where("error IS NULL AND note_text != ''")
+    noted = with_shop_rules(cards, read_lookup(spark, data_dir, "shops"))
+    return read_terms(noted, Phrasebook(read_table(spark, data_dir, "term_phrases")))
+
+
 def offer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn notes on multi-buys, gifts, vouchers and member rates into terms and prices."""
-    cards = read_for_parsing(spark, data_dir, "raw_cards").where(
-        "error IS NULL AND note_text != ''"
+    return _terms_of(spark, data_dir, "raw_cards")
+
+
+def best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the term that makes each card of a promotion week cheapest, and what it asks for.
+
+    ``open_price`` is the lowest price that takes neither a voucher nor a membership. Cards that no
+    term makes cheaper have no row. Of equally cheap terms, the first counts.
+    """
+    deals = _terms_of(spark, data_dir, "offer_cards").where("effective_price < shelf_price")
+    best = summarize(
+        deals,
+        ["card_id", "shop", "shelf_price"],
+        best="min(struct(effective_price, term_no, kind, term_text, min_quantity))",
+        open_price="min(effective_price) FILTER (WHERE kind NOT IN ('voucher', 'member_rate'))",
+        deals="count(*)",
+    )
+    return best.selectExpr(
+        "card_id",
+        "shop",
+        "shelf_price",
+        "deals",
+        "best.kind",
+        "best.term_text",
+        "nvl(best.min_quantity, 1) AS quantity",
+        "best.effective_price AS best_price",
+        "nvl(open_price, shelf_price) AS open_price",
     )
-    return read_terms(with_shop_rules(cards, read_lookup(spark, data_dir, "shops")))

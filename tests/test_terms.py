@@ -1,46 +1,62 @@
 """Promotion conditions and badges. The notes here are made up."""
 
+import unicodedata
+
 import pytest
 
-from shelfline.plans.fields.terms import offer_terms
+from shelfline.plans.fields.terms import best_deals, offer_terms
 from shelfline.plans.quality.values import badge_mismatches
 from tests.tables import card, rows_of
 
+TWO_FOR_ONE_FREE = dict(kind="multi_buy", min_quantity=2, free_quantity=1, effective_price=80_000)
 NOTES = {
     "MUA 3 BỚT THÊM 10%": [
-        dict(kind="multi_buy_discount", min_quantity=3, percent_off=10, effective_price=108_000)
+        dict(kind="percent_off", min_quantity=3, percent_off=10, effective_price=108_000)
     ],
     "Mua 2 thùng giảm 5%": [
-        dict(kind="multi_buy_discount", min_quantity=2, percent_off=5, effective_price=114_000)
-    ],
-    "Mua\xa02  tặng 1": [
-        dict(kind="buy_get_free", min_quantity=2, free_quantity=1, effective_price=80_000)
+        dict(kind="percent_off", min_quantity=2, percent_off=5, effective_price=114_000)
     ],
+    "Mua\xa02  tặng 1": [TWO_FOR_ONE_FREE],
+    "Mua 2 tặng 1 lon": [TWO_FOR_ONE_FREE],
+    "mua 02 tang 01 ap dung den 30.03": [TWO_FOR_ONE_FREE],
+    "Mua 2 tặng 1 áp dụng cuối tuần": [TWO_FOR_ONE_FREE],
+    unicodedata.normalize("NFD", "Mua 2 tặng 1"): [TWO_FOR_ONE_FREE],
+    "Mua 2 tặng 1. Chỉ bán tại kho": [TWO_FOR_ONE_FREE, dict(kind="other")],
     "Mua 2 tặng 12 ly sứ": [
-        dict(kind="gift", min_quantity=2, gift_quantity=12, detail="ly sứ", effective_price=120_000)
+        dict(kind="gift", min_quantity=2, gift_quantity=12, effective_price=120_000)
+    ],
+    "Mua 3 tặng 1 lồng đèn;": [
+        dict(kind="gift", min_quantity=3, gift_quantity=1, effective_price=120_000)
     ],
     "Đơn từ 300.000đ bớt 7,5 %": [
-        dict(
-            kind="order_discount",
-            min_quantity=3,
-            min_spend=300_000,
-            percent_off=7.5,
-            effective_price=111_000,
-        )
+        dict(kind="percent_off", min_quantity=3, min_spend=300_000, percent_off=7.5)
+        | dict(effective_price=111_000)
     ],
-    "Thẻ bạc bớt 5%\nThẻ vàng bớt 150%": [
-        dict(kind="member_rate", detail="Thẻ bạc", percent_off=5, effective_price=114_000),
-        dict(kind="member_rate", detail="Thẻ vàng", percent_off=150),
+    "Giảm 20.000đ cho đơn từ 300.000đ": [
+        dict(kind="amount_off", min_quantity=3, min_spend=300_000, amount_off=20_000)
+        | dict(effective_price=340_000 / 3)
+    ],
+    "Bớt 500k": [dict(kind="amount_off", amount_off=500_000)],
+    "Thẻ bạc bớt 5%\r\nThẻ vàng bớt 150%": [
+        dict(kind="member_rate", percent_off=5, effective_price=114_000),
+        dict(kind="member_rate", percent_off=150),
+    ],
+    "Nhập mã VUI10 giảm 10%": [
+        dict(kind="voucher", voucher_code="VUI10", percent_off=10, effective_price=108_000)
     ],
     'Nhập mã "VUI14", nhận quà. Tối đa 2 suất/ngày': [
-        dict(kind="voucher", detail="VUI14"),
-        dict(kind="purchase_limit", max_quantity=2, detail="suất/ngày", effective_price=120_000),
+        dict(kind="voucher", voucher_code="VUI14"),
+        dict(kind="limit", max_quantity=2, effective_price=120_000),
+    ],
+    "Combo 3\\1 <cuối tuần>": [
+        dict(kind="multi_buy", min_quantity=3, free_quantity=1, effective_price=90_000)
     ],
-    "Combo 3\\1 <cuối tuần>": [dict(kind="combo", min_quantity=3, detail="cuối tuần")],
-    "x " * 9000 + "Giao lạnh trong 3 giờ": [
-        dict(kind="delivery", detail="3 giờ", effective_price=120_000)
+    "Giảm 9k phí giao. Không áp dụng cho hàng đã giảm 6%": [
+        dict(kind="delivery", effective_price=120_000),
+        dict(kind="exclusion", effective_price=120_000),
     ],
-    "Chỉ bán tại kho": [dict(kind="other")],
+    "x " * 9000 + "Giao lạnh trong 3 giờ": [dict(kind="delivery", effective_price=120_000)],
+    "Giảm 1.2.3%; giảm 1234%": [dict(kind="other")] * 2,
     "MH-4410": [],
     " ": [],
 }
@@ -67,6 +83,18 @@ def test_terms_follow_the_shop_and_need_no_price(spark, data_folder):
     assert terms.select("card_id", "percent_off", "effective_price").collect() == [(1, 5, None)]
 
 
+def test_the_best_deal_is_told_from_the_best_open_one(spark, data_folder):
+    notes = ["Giảm 10%. Thẻ vàng giảm 50%. Mua 3 tặng 1", "Voucher 20k", "Tặng 1 ly"]
+    cards = [
+        card(number, "pelko", note_text=note, price_text_a="120.000đ")
+        for number, note in enumerate(notes)
+    ]
+    assert sorted(best_deals(spark, data_folder(offer_cards=cards * 2)).collect()) == [
+        (0, "pelko", 120_000, 3, "member_rate", "Thẻ vàng giảm 50%", 1, 60_000, 90_000),
+        (1, "pelko", 120_000, 1, "voucher", "Voucher 20k", 1, 100_000, 120_000),
+    ]
+
+
 def test_badges_are_compared_exactly(spark, data_folder):
     badges = {
         "11%": False,
