@@ -11,10 +11,11 @@ from shelfline.functions.text import letter_words
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.brands import BrandDictionary
 from shelfline.operators.catalog import CatalogRules, with_codes, with_name_facts
+from shelfline.operators.filters import where_computed
 from shelfline.operators.reductions import read_cards_and_rules
-from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.session import new_folder
-from shelfline.sinks.tables import replace_table
+from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
+from shelfline.session import default_output, materialize
+from shelfline.sinks.tables import DatedTable, replace_table
 from shelfline.sources.tables import read_for_parsing, read_lookup, read_table
 
 MIN_BRAND_WORD_LENGTH = 3
@@ -101,6 +102,14 @@ def code_map(rekeyed: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(catalog: DataFrame, added: BrandDictionary, brands: BrandDictionary) -> DataFrame:
+    """The rows to which ``added`` rules give another brand under the whole dictionary, re-keyed."""
+    lowered = catalog.selectExpr("*", "lower(name) AS lowered_name", "brand AS old_brand")
+    touched = where_computed(added.tag(lowered, "lowered_name"), "rule_rank IS NOT NULL")
+    rekeyed = rekey(touched.select(*catalog.columns, "old_brand"), brands)
+    return where_computed(rekeyed, "brand != old_brand").drop("old_brand")
+
+
 def brand_rule_rekey(
     spark: SparkSession,
     data_dir: str,
@@ -109,17 +118,23 @@ def brand_rule_rekey(
 ) -> DataFrame:
     """Re-key the stored catalogue after the dictionary has grown, and map old codes to new ones.
 
-    ``catalog_before_rekey`` is the catalogue under the rules added before ``grown_on``. It is
-    updated into ``catalog`` rather than in place, so that a failure loses nothing. The table
-    ``code_map``, which is returned, lets price histories follow their listings.
+    ``catalog`` is first stored under the rules added before ``grown_on``. Then only the partitions
+    with a changed row are replaced. The table ``code_map``, which is returned, lets price histories
+    follow their listings.
     """
-    output_dir = output_dir or new_folder(spark, "brand_rule_rekey")
-    all_rules = read_table(spark, data_dir, "brand_rules")
-    old_brands = BrandDictionary(all_rules.where(F.col("added_on") < F.lit(grown_on)))
-    cards = read_for_parsing(spark, data_dir, "raw_cards").distinct()
+    output_dir = output_dir or default_output(spark, "brand_rule_rekey")
+    rules = read_table(spark, data_dir, "brand_rules")
+    is_old = F.col("added_on") < F.lit(grown_on)
+    old_brands, added = BrandDictionary(rules.where(is_old)), BrandDictionary(rules.where(~is_old))
+    cards = read_for_parsing(spark, data_dir, "raw_cards").dropDuplicates(["card_id"])
     old_rows = CatalogRules(read_lookup(spark, data_dir, "shops"), old_brands).accept(cards)
+    schema = f"card_id BIGINT, {CATALOG_SCHEMA}"
+    table = DatedTable(spark, f"{output_dir}/catalog", schema, ["source"])
     stored = replace_table(
-        old_rows.selectExpr("card_id", *CATALOG_COLUMNS), f"{output_dir}/catalog_before_rekey"
+        old_rows.selectExpr("card_id", *CATALOG_COLUMNS), table.path, ["crawl_date", "source"]
     )
-    updated = replace_table(rekey(stored, BrandDictionary(all_rules)), f"{output_dir}/catalog")
-    return replace_table(code_map(updated), f"{output_dir}/code_map")
+
+    changed = materialize(changed_rows(stored, added, BrandDictionary(rules)))
+    others = table.read_partitions_of(changed, "source").join(changed, "card_id", "anti")
+    table.replace_partitions(others.unionByName(changed.select(stored.columns)))
+    return replace_table(code_map(changed), f"{output_dir}/code_map")
