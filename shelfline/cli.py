@@ -12,7 +12,7 @@ from shelfline.jobs import JOBS, STREAMS
 from shelfline.session import build_session
 from shelfline.sinks.tables import replace_table
 
-_JOB_OPTIONS = ("sources", "shop", "byte_order_mark", "batches", "grown_on")
+_JOB_OPTIONS = ("sources", "shop", "name", "byte_order_mark", "batches", "grown_on")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
         "--sources", nargs="+", help="shop keys or 'all', instead of each run's own list"
     )
     run.add_argument("--shop", help="the shop that shop_export exports")
+    run.add_argument("--name", help="of the one export that audited_run_export then writes")
     run.add_argument(
         "--byte-order-mark", action=argparse.BooleanOptionalAction, help="in shop_export's CSV"
     )

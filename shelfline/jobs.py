@@ -6,6 +6,7 @@ from shelfline.learning.brands import learned_brand
 from shelfline.learning.matches import learned_match
 from shelfline.learning.prices import learned_price_model
 from shelfline.learning.promotions import promotion_forecast
+from shelfline.plans.catalog.audit import audited_run_export
 from shelfline.plans.catalog.exports import (
     fallback_price_shop_export,
     link_card_shop_export,
@@ -16,7 +17,7 @@ from shelfline.plans.catalog.exports import (
     unit_label_shop_export,
 )
 from shelfline.plans.catalog.imports import old_export_import, records_to_csv
-from shelfline.plans.catalog.unified import daily_csv_export, unified_catalog
+from shelfline.plans.catalog.unified import daily_csv_export, named_table_export, unified_catalog
 from shelfline.plans.comparison.baskets import basket_costs
 from shelfline.plans.comparison.followers import price_followers
 from shelfline.plans.comparison.levels import shop_price_levels
@@ -35,7 +36,7 @@ from shelfline.plans.crawl.delays import delivery_delays
 from shelfline.plans.crawl.health import crawl_volume_drops, pagination_audit, selector_health
 from shelfline.plans.crawl.pages import page_cards, page_counts
 from shelfline.plans.crawl.rejects import rejected_cards
-from shelfline.plans.crawl.repair import selector_repair
+from shelfline.plans.crawl.repair import redesigned_page_cards, selector_repair
 from shelfline.plans.crawl.runs import crawl_counts, resolve_sources
 from shelfline.plans.estimates.overview import (
     approx_listing_counts,
@@ -55,7 +56,7 @@ from shelfline.plans.fields.parsing import (
     resolve_urls,
     stated_promotion,
 )
-from shelfline.plans.fields.terms import offer_terms
+from shelfline.plans.fields.terms import best_deals, offer_terms
 from shelfline.plans.history.prices import daily_prices, price_calendar, price_changes, shrunk_packs
 from shelfline.plans.history.promotions import brand_shop_summary, false_discounts, promotion_spells
 from shelfline.plans.history.shop_trends import listing_churn, price_index
@@ -177,6 +178,10 @@ JOBS = {
         basket_costs,
         forced_pack_sizes,
         delivery_delays,
+        audited_run_export,
+        named_table_export,
+        redesigned_page_cards,
+        best_deals,
     )
 }
 
