@@ -49,6 +49,10 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -57,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfline-"))
     return context.getCheckpointDir()
@@ -71,9 +75,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def default_output(spark: SparkSession, job: str) -> str:
     """Where a job writes if it is given no folder: a new one in the warehouse, apart from scratch.
 
-    The path is logged, so that a load or stream can be started on it again.
+    A local session that has chosen no warehouse gets a temporary one, and its working directory
+    stays clean. The path is logged, so that a load or stream can be started on it again.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if _is_local(spark) and warehouse.endswith("/spark-warehouse"):
+        warehouse = tempfile.mkdtemp(prefix="shelfline-output-")
     folder = f"{warehouse}/{job}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     logging.getLogger("shelfline").info("output of %s: %s", job, folder)
     return folder
