@@ -25,7 +25,7 @@ from shelfline.llm.toxicity.classifier import THRESHOLD, ToxicityClassifier
 from shelfline.llm.toxicity.training import train_toxicity
 from shelfline.llm.url_filter import judge_urls
 from shelfline.llm.warc import read_archives, write_archives
-from shelfline.session import new_folder
+from shelfline.session import default_output
 from shelfline.sources.tables import on_all_cores, table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -151,8 +151,8 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages, by default in a scratch folder, and list the records read back."""
-    folder = output_dir or new_folder(spark, "archives")
+    """Archive all pages in a new folder ``archives``, and list the records read back."""
+    folder = f"{output_dir or default_output(spark, 'archived_pages')}/archives"
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     return read_archives(spark, folder).selectExpr(
         "id AS page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -163,3 +163,20 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the newest of them, which stays."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return copy_groups(docs).withColumnRenamed("id", "doc_id")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        repeated_passages,
+        source_mix,
+        token_round_trip,
+        url_verdicts,
+        toxicity_scores,
+        similar_embeddings,
+        near_copies,
+        boilerplate_lines,
+        archived_pages,
+        exact_copies,
+    )
+}

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from shelfline.llm import jobs
+from shelfline.llm.__main__ import main
 from shelfline.llm.bpe import decode_tokens
 from shelfline.session import materialize
 from shelfline.statements import statement
@@ -38,6 +39,13 @@ def test_job_needs_no_python_on_executors(spark, tiny_dir, job):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
+def test_the_command_line_stores_a_job_that_decodes_every_text(spark, tiny_dir, tmp_path):
+    main(["token_round_trip", "--data", tiny_dir, "--output", str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/token_round_trip").select("doc_id", "decoded_sha256")
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    assert bag(stored) == bag(docs.selectExpr("doc_id", "sha2(text, 256)"))
+
+
 def test_toxicity_is_recognized_in_held_out_documents(spark):
     # The smaller samples hold out only a handful of toxic documents, too few to measure recall.
     data_dir = sample_folder("sf0.1")
