@@ -53,30 +53,31 @@ def _over_runs(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     return values
 
 
-def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
-    """The anchor of the window at each position."""
-    hashes = _over_runs(
-        (data + np.uint64(1)) * _MULTIPLIERS[0],
-        anchor_bytes,
-        lambda left, right, level: left * _MULTIPLIERS[level] + right,
-    )
-    least = _over_runs(hashes, window - anchor_bytes + 1, lambda a, b, _: np.minimum(a, b))
-    return least.view(np.int64)
+def _anchor_runs(data: np.ndarray, window: int, anchor_bytes: int) -> list[np.ndarray]:
+    """Where the windows' anchor changes, what it changes to, and which windows begin with it."""
+    found = [[np.empty(0, np.int64)] * 3]
+    for offset in range(0, len(data) - window + 1, _CACHED_BYTES):
+        hashes = _over_runs(
+            (data[offset : offset + _CACHED_BYTES + window - 1] + np.uint64(1)) * _MULTIPLIERS[0],
+            anchor_bytes,
+            lambda left, right, level: left * _MULTIPLIERS[level] + right,
+        ).view(np.int64)
+        anchors = _over_runs(hashes, window - anchor_bytes + 1, lambda a, b, _: np.minimum(a, b))
+        changed = np.flatnonzero(opens_run(anchors))
+        leading = np.flatnonzero(hashes[: len(anchors)] == anchors)
+        found.append([changed + offset, anchors[changed], leading + offset])
+    changes, values, leading = map(np.concatenate, zip(*found))
+    return [changes[opens_run(values)], values[opens_run(values)], leading]
 
 
 def _cut(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """The row, first window, end of the windows and anchor of each piece of the texts."""
     data, bounds = joined_bytes(texts)
-    changes, values = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for offset in range(0, len(data) - window + 1, _CACHED_BYTES):
-        anchors = _anchors(data[offset : offset + _CACHED_BYTES + window - 1], window, anchor_bytes)
-        changed = np.flatnonzero(opens_run(anchors))
-        changes.append(changed + offset)
-        values.append(anchors[changed])
-    real = opens_run(values := np.concatenate(values))
-    changes, values = np.concatenate(changes)[real], values[real]
-
+    changes, values, leading = _anchor_runs(data, window, anchor_bytes)
     starts = np.sort(np.concatenate([changes, bounds[:-1]]))
+    # A run that outlasts its anchor's first occurrence may repeat itself, so it must count twice.
+    first_gone = leading[opens_run(np.searchsorted(starts, leading, "right"))] + 1
+    starts = np.sort(np.concatenate([starts, first_gone]))
     rows = np.searchsorted(bounds[:-1], starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(data)), bounds[rows + 1] - window + 1)
     # In periodic text an anchor lasts for ever; such a run is cut into pieces that repeat.

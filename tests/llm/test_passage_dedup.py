@@ -52,10 +52,18 @@ def test_odd_rows_match_brute_force(spark):
         *[(20, long_text), (21, long_text[:9000] + "!" + long_text[9001:])],
         *[(30, prose(6, 30)[:80]), (31, prose(6, 30)[80:160]), (32, prose(6, 30)[:160])],
         *[(40, prose(7, 50)), (40, prose(7, 50)), (7, passage), (None, passage)],
+        *[(50, "y" * 101), (51, "x" * 100), (52, "<" + "uvw" * 40 + ">")],
     ]
     assert cleaned(spark, rows) == bag(by_brute_force(rows, 100))
 
 
+def test_short_periodic_stretches_that_no_other_text_shares_are_found(spark):
+    rng = random.Random(3)
+    periods = [prose(n, 3)[: rng.randrange(4, 20)] for n in range(200)]
+    rows = [(n, (period * 40)[: rng.randrange(90, 150)]) for n, period in enumerate(periods)]
+    assert cleaned(spark, rows) == bag(by_brute_force(rows, 100))
+
+
 def test_crowded_anchors_are_split_without_loss(spark, uncoalesced):
     rng = random.Random(5)
     rows = [(n, "".join(rng.choices("ab", k=rng.randrange(300)))) for n in range(60)]
