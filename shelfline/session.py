@@ -8,13 +8,18 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from shelfline.storage import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY_TABLES: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def build_session(app_name: str = "shelfline") -> SparkSession:
     """Start a session; master, memory and shuffle width come from the cluster's own settings."""
@@ -92,8 +97,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table outlives any executor, and its readers get column pruning and true size statistics.
     Nothing needs the shuffles behind it any more, so Spark may drop them at once.
     """
-    spark = rows.sparkSession
+    return _store(rows, _new_table(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it made on the way."""
+    path = _new_table(spark)
+    with temporary_tables(spark):
+        return _store(compute(), path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """A block whose end removes the tables that this thread materialized in it, and no others."""
+    made: list[str] = []
+    outer = _TEMPORARY_TABLES.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY_TABLES.reset(outer)
+    for path in made:
+        files, location = locate(spark, path)
+        files.delete(location, True)
+
+
+def _new_table(spark: SparkSession) -> str:
     path = new_folder(spark, "table")
+    _TEMPORARY_TABLES.get([]).append(path)
+    return path
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

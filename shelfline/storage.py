@@ -9,20 +9,21 @@ from pyspark.sql import SparkSession
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path within it."""
     location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return []
     return [status.getPath().getName() for status in files.listStatus(location)]
@@ -30,13 +31,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The stored size of a file, or of everything below a folder."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.getContentSummary(location).getLength()
 
 
 def write_json(spark: SparkSession, path: str, content: dict | list) -> None:
     """Store a small document, such as a run report."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location)
     try:
         stream.write(json.dumps(content, ensure_ascii=False, indent=2, default=str).encode())
@@ -46,7 +47,7 @@ def write_json(spark: SparkSession, path: str, content: dict | list) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict | list | None:
     """A small document; None if it is missing or a stop cut it short."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return None
     stream = files.open(location)

@@ -20,8 +20,9 @@ from shelfline.operators.quantiles import LOWER_MIDDLE, UPPER_MIDDLE, values_at_
 from shelfline.operators.sequences import with_preceding
 from shelfline.operators.set_similarity import CLASS_COLUMNS, classify_sets, similar_classes
 from shelfline.operators.skew import salted_join
-from shelfline.session import checkpoint, collect_bounded
+from shelfline.session import checkpoint, collect_bounded, materialize, materialize_result
 from shelfline.sources.tables import read_table
+from shelfline.storage import exists
 from tests.tables import NOON, assert_same_rows, rule, sql_rows
 
 
@@ -38,6 +39,19 @@ def test_collecting_too_much_is_an_error(spark):
         collect_bounded(spark.range(4), 3, "rows")
 
 
+def test_only_the_tables_made_on_the_way_to_a_result_are_removed(spark):
+    earlier, passing = materialize(spark.range(1)), []
+
+    def compute():
+        passing.append(materialize(spark.range(1, 3)))
+        return earlier.union(passing[0])
+
+    result = materialize_result(spark, compute)
+    assert sorted(result.collect()) == [(0,), (1,), (2,)]
+    assert earlier.count() == 1
+    assert not any(exists(spark, file) for file in passing[0].inputFiles())
+
+
 def test_a_large_dictionary_gives_the_same_brands(spark, awkward_dir):
     unheard_of = spark.range(20_000).selectExpr("~id", "sha1(string(id))", "false", "'x'", "NULL")
     brands = BrandDictionary(read_table(spark, awkward_dir, "brand_rules").union(unheard_of))
