@@ -31,7 +31,7 @@ from shelfline.llm.batches import (
 from shelfline.llm.bloom import sparse_join
 from shelfline.llm.suffix_array import WORD_BYTES, SuffixSorter
 from shelfline.operators.aggregates import summarize
-from shelfline.session import materialize
+from shelfline.session import materialize, materialize_result
 
 WINDOW_BYTES = 100
 PIECES_PER_ANCHOR = 1 << 13
@@ -106,13 +106,14 @@ def _suspects(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """For each document, the ``places`` of the pieces whose anchor occurs more than once.
 
     Pieces without weight are known to qualify, so a frequent anchor gathers one row per slice.
+    Which one depends on the order of the rows, so they are stored before a task can be run again.
     """
     located = texts.mapInArrow(
         partial(_locate_pieces, window, anchor_bytes),
         "anchor BIGINT, id BIGINT, start BIGINT, windows BIGINT, weight BIGINT",
     )
     total = "sum(weight) OVER (PARTITION BY anchor, if(weight = 0, id, NULL))"
-    shared = located.selectExpr("*", f"{total} AS total").where("total != 1")
+    shared = materialize(located).selectExpr("*", f"{total} AS total").where("total != 1")
     return summarize(
         shared.repartition("id").select("id", "start", "windows", "anchor").distinct(),
         ["id"],
@@ -192,7 +193,9 @@ def _first_occurrences(window: int, batches: Batches) -> Iterator[pa.RecordBatch
 def _repeated_windows(texts: DataFrame, window: int, pieces_per_anchor: int) -> DataFrame:
     """For each document that has any, the ``runs`` of windows that also start earlier."""
     anchor_bytes, *longer = window // 3, window * 3 // 4, window
-    suspects = materialize(_suspects(texts, window, anchor_bytes))
+    suspects = materialize_result(
+        texts.sparkSession, partial(_suspects, texts, window, anchor_bytes)
+    )
     pieces = sparse_join(texts, suspects, "id").mapInArrow(
         partial(_read_pieces, window), _PIECE_SCHEMA
     )
@@ -211,7 +214,7 @@ def _repeated_windows(texts: DataFrame, window: int, pieces_per_anchor: int) ->
         stop="sort_array(collect_list(stop))",
     )
     runs = "filter(arrays_zip(start, stop), run -> run.start < run.stop) AS runs"
-    return materialize(ends.selectExpr("id", runs).where("size(runs) > 0"))
+    return ends.selectExpr("id", runs).where("size(runs) > 0")
 
 
 def _without_repeats(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -249,7 +252,8 @@ def remove_repeated_passages(
     if window < WORD_BYTES:
         raise ValueError(f"the window must be at least {WORD_BYTES} bytes")
     texts = numbered_bytes(docs, id_col, text_col)
-    repeats = _repeated_windows(texts.where("id IS NOT NULL"), window, pieces_per_anchor)
+    search = partial(_repeated_windows, texts.where("id IS NOT NULL"), window, pieces_per_anchor)
+    repeats = materialize_result(docs.sparkSession, search)
     return sparse_join(texts, repeats, "id", "left").mapInArrow(
         partial(_without_repeats, window),
         "id BIGINT, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, kept BINARY",

@@ -21,7 +21,7 @@ from shelfline.llm.toxicity.classifier import ToxicityClassifier
 from shelfline.llm.toxicity.label_model import LabelModel
 from shelfline.llm.toxicity.voters import Voters, telling_cues, terms_of
 from shelfline.operators.aggregates import summarize
-from shelfline.session import materialize
+from shelfline.session import materialize, temporary_tables
 
 # There are at most two to the power of this many vote patterns to collect.
 MAX_VOTERS = 20
@@ -100,6 +100,13 @@ def _term_groups(examples: DataFrame, vocabulary: Sequence[str]) -> list[Row]:
     return sorted(summarize(found, ["held"], texts="count(*)", toxic=exact_sum).collect())
 
 
+def _cues(labelled: DataFrame, settings: Supervision) -> list[str]:
+    candidates = _toxic_terms(labelled, settings)
+    toxic_groups = _term_groups(labelled.where("toxic >= 0.5"), candidates)
+    toxic_texts = [group.held for group in toxic_groups for _ in range(group.texts)]
+    return telling_cues(candidates, toxic_texts, settings.min_support)
+
+
 def _votes(voters: Voters, batch: pa.RecordBatch) -> np.ndarray:
     return np.array([voters.votes(text, terms_of(text)) for text in _texts(batch)])
 
@@ -149,18 +156,14 @@ def train_toxicity(
         column(id_col).cast("long").alias("id"), column(label_col).cast("double").alias("toxic")
     )
     marks = summarize(marks.dropna(), ["id"], toxic="max(toxic)").join(ids, "id")
-    labelled = materialize(_examples(texts, marks, settings.max_examples))
-
-    candidates = _toxic_terms(labelled, settings)
-    toxic_groups = _term_groups(labelled.where("toxic >= 0.5"), candidates)
-    toxic_texts = [group.held for group in toxic_groups for _ in range(group.texts)]
-    cues = telling_cues(candidates, toxic_texts, settings.min_support)
-    voters = seeds.with_cues(cues, settings.cue_lexicons)
-    label_model = _fit_label_model(texts, labelled, voters)
-
-    weak = _examples(texts, ids, settings.max_examples).mapInArrow(
-        partial(_label, voters, label_model), "text BINARY, toxic DOUBLE"
-    )
-    vocabulary = _toxic_terms(weak := materialize(weak), settings)
-    classifier = ToxicityClassifier.fit(vocabulary, _term_groups(weak, vocabulary))
+    with temporary_tables(docs.sparkSession):
+        labelled = materialize(_examples(texts, marks, settings.max_examples))
+        voters = seeds.with_cues(_cues(labelled, settings), settings.cue_lexicons)
+        label_model = _fit_label_model(texts, labelled, voters)
+        weak = _examples(texts, ids, settings.max_examples).mapInArrow(
+            partial(_label, voters, label_model), "text BINARY, toxic DOUBLE"
+        )
+        weak = materialize(weak)
+        vocabulary = _toxic_terms(weak, settings)
+        classifier = ToxicityClassifier.fit(vocabulary, _term_groups(weak, vocabulary))
     return Training(voters, label_model, classifier)
