@@ -7,6 +7,8 @@ table passes through every stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.llm.bpe import encode_texts
@@ -15,7 +17,7 @@ from shelfline.llm.exact_dedup import drop_copies
 from shelfline.llm.jobs import SOURCE_WEIGHTS, fit_toxicity, load_tokenizer, read_corpus_table
 from shelfline.llm.mixing import mix_sources, repeating_weights
 from shelfline.llm.near_dedup import drop_near_copies
-from shelfline.session import materialize
+from shelfline.session import materialize_result
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``; each is stored as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
