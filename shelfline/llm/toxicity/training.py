@@ -60,8 +60,14 @@ def _texts(batch: pa.RecordBatch) -> Iterator[str]:
 
 
 def _examples(texts: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
-    """The texts of at most ``limit`` distinct ``ids``, chosen by hash, with their columns."""
-    return texts.join(F.broadcast(ids.orderBy(F.xxhash64("id"), "id").limit(limit)), "id")
+    """The texts of at most ``limit`` distinct ``ids``, chosen by hash, with their columns.
+
+    The ids are thinned to about twice as many first, lest every task send a full share to be
+    ranked.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53
+    likely = ids.where(lot * ids.count() < 2 * limit)
+    return texts.join(F.broadcast(likely.orderBy(lot, "id").limit(limit)), "id")
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
