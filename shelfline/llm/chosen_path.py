@@ -57,54 +57,13 @@ class ChosenPath:
         found_by_one = self.threshold**_FIRST_LEVELS / 3
         return math.ceil(math.log(1 - self.recall) / math.log(1 - found_by_one))
 
-    def candidates(self, sketches: DataFrame) -> DataFrame:
-        """Pairs of ``id`` and ``partner``, some repeatedly, for stored ``id, copies, sketch`` rows.
-
-        The partner is the more central one. ``size`` and ``hub`` describe the node where they met.
-        """
-        members, small_nodes, pairs = self._first_nodes(sketches), [], []
-        while True:
-            nodes = summarize(
-                members, ["node"], size="count(*)", hub="max(struct(centrality, id, sketch))"
-            )
-            large = materialize(nodes.where(F.col("size") > self.task_size))
-            if large.isEmpty():
-                break
-            small_nodes.append(members.join(large, "node", "anti"))
-            schema = f"{_PAIR_SCHEMA}, node BIGINT, centrality DOUBLE, sketch BINARY"
-            moved = materialize(members.join(large, "node").mapInArrow(self._branch_rows, schema))
-            pairs.append(moved.where("partner IS NOT NULL").select(_PAIR_COLUMNS))
-            members = moved.where("node IS NOT NULL").select(members.columns)
-        in_tasks = reduce(DataFrame.unionByName, small_nodes, members).repartition("node")
-        found = in_tasks.sortWithinPartitions("node").mapInArrow(self._search_nodes, _PAIR_SCHEMA)
-        return reduce(DataFrame.union, pairs, found).where("id != partner")
-
-    def _first_nodes(self, sketches: DataFrame) -> DataFrame:
-        """The documents that are not yet alone after the first levels, once for each such node.
-
-        A document is the more central, the more company it has in all trees together.
-        """
-        trees = f"explode(sequence(1, {self.trees})) AS tree"
-        paths = sketches.selectExpr("*", trees).withColumn("node", F.xxhash64("tree"))
-        position = f"int(pmod(node, {SKETCH_TOKENS})) * {TOKEN.itemsize} + 1"
-        child = F.expr(f"xxhash64(node, substring(sketch, {position}, {TOKEN.itemsize}))")
-        for _ in range(_FIRST_LEVELS):
-            paths = paths.withColumn("node", child)
-        shared = materialize(paths.groupBy("node").count().where("count > 1"))
-        accompanied = summarize(
-            paths.join(shared, "node"), ["id"], nodes="collect_set(node)", company="sum(count)"
-        )
-        return materialize(accompanied.join(sketches, "id")).selectExpr(
-            "explode(nodes) AS node", "id", "company - 1 / copies AS centrality", "sketch"
-        )
-
     def _look_alike(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether sketches agree to within four standard deviations of the threshold."""
         expected = SKETCH_TOKENS * self.threshold
         deviation = math.sqrt(expected * (1 - self.threshold))
         return (left == right).sum(axis=1) >= expected - 4 * deviation
 
-    def _branch_rows(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def branch_rows(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Branch members that each carry the size and hub of their node."""
         for batch in batches:
             ids, hubs = batch["id"].to_numpy(), batch["hub"].field("id").to_numpy()
@@ -122,7 +81,7 @@ class ChosenPath:
                 }
             )
 
-    def _search_nodes(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def search_nodes(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Follow whole nodes down to their leaves, all nodes of a batch in step."""
         for batch in whole_groups(batches, "node"):
             batch = batch.sort_by([("centrality", "descending"), ("id", "descending")])
@@ -166,3 +125,46 @@ def _leave_hub(
     rows, chosen = np.arange(len(nodes)), np.where(differs, turn, 0).argmax(axis=1)
     children = scramble(turn[rows, chosen] ^ tokens[rows, chosen])
     return children.view(np.int64), differs.any(axis=1)
+
+
+def candidate_pairs(search: ChosenPath, sketches: DataFrame) -> DataFrame:
+    """Pairs of ``id`` and ``partner``, some repeatedly, for stored ``id, copies, sketch`` rows.
+
+    The partner is the more central one. ``size`` and ``hub`` describe the node where they met.
+    """
+    members, small_nodes, pairs = _first_nodes(search, sketches), [], []
+    while True:
+        nodes = summarize(
+            members, ["node"], size="count(*)", hub="max(struct(centrality, id, sketch))"
+        )
+        large = materialize(nodes.where(F.col("size") > search.task_size))
+        if large.isEmpty():
+            break
+        small_nodes.append(members.join(large, "node", "anti"))
+        schema = f"{_PAIR_SCHEMA}, node BIGINT, centrality DOUBLE, sketch BINARY"
+        moved = materialize(members.join(large, "node").mapInArrow(search.branch_rows, schema))
+        pairs.append(moved.where("partner IS NOT NULL").select(_PAIR_COLUMNS))
+        members = moved.where("node IS NOT NULL").select(members.columns)
+    in_tasks = reduce(DataFrame.unionByName, small_nodes, members).repartition("node")
+    found = in_tasks.sortWithinPartitions("node").mapInArrow(search.search_nodes, _PAIR_SCHEMA)
+    return reduce(DataFrame.union, pairs, found).where("id != partner")
+
+
+def _first_nodes(search: ChosenPath, sketches: DataFrame) -> DataFrame:
+    """The documents that are not yet alone after the first levels, once for each such node.
+
+    A document is the more central, the more company it has in all trees together.
+    """
+    trees = f"explode(sequence(1, {search.trees})) AS tree"
+    paths = sketches.selectExpr("*", trees).withColumn("node", F.xxhash64("tree"))
+    position = f"int(pmod(node, {SKETCH_TOKENS})) * {TOKEN.itemsize} + 1"
+    child = F.expr(f"xxhash64(node, substring(sketch, {position}, {TOKEN.itemsize}))")
+    for _ in range(_FIRST_LEVELS):
+        paths = paths.withColumn("node", child)
+    shared = materialize(paths.groupBy("node").count().where("count > 1"))
+    accompanied = summarize(
+        paths.join(shared, "node"), ["id"], nodes="collect_set(node)", company="sum(count)"
+    )
+    return materialize(accompanied.join(sketches, "id")).selectExpr(
+        "explode(nodes) AS node", "id", "company - 1 / copies AS centrality", "sketch"
+    )

@@ -83,7 +83,7 @@ class CollisionSearch:
             counts += (ranks - first < end - first).view(np.uint8)
         return counts
 
-    def _place_in_cells(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def place_in_cells(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Add ``cells``: the vector's cell in each layout."""
         for batch in batches:
             kinds = np.column_stack([batch["dimensions"], batch["cuts"]])
@@ -95,7 +95,7 @@ class CollisionSearch:
                 cells = pa.array(list(sides @ (1 << np.arange(cuts))), pa.list_(pa.int64()))
                 yield rows.append_column("cells", cells)
 
-    def _search_tile(self, tile: pa.Table) -> pa.Table:
+    def search_tile(self, tile: pa.Table) -> pa.Table:
         """For each linked vector of two blocks: its links there and the least id they reach."""
         (rows,) = tile.sort_by("id").combine_chunks().to_batches()
         ids, copies, block = (rows[name].to_numpy() for name in ("id", "copies", "block"))
@@ -119,28 +119,6 @@ class CollisionSearch:
         roots = ids[least_linked(len(rows), left[ends[0]], right[ends[1]])]
         return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
 
-    def links(self, vectors: DataFrame) -> DataFrame:
-        """Shares of each ``id``'s number of ``links``, each with a ``root`` that it reaches.
-
-        ``vectors`` is stored and has ``id``, ``label``, ``dimensions``, ``vector`` and ``copies``.
-        """
-        cuts = f"int(greatest(ceil(log2(count(*) / {self.cell_size})), 0))"
-        sized = vectors.join(materialize(summarize(vectors, _SPACE, cuts=cuts)), _SPACE)
-        schema = sized.selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS cells").schema
-        placed = materialize(sized.mapInArrow(self._place_in_cells, schema))
-        members = placed.selectExpr("*", "posexplode(cells) AS (layout, cell)")
-        cells = summarize(members, _CELL, blocks=f"ceil(count(*) / {2 * self.cell_size})")
-        tiles = (
-            members.join(materialize(cells.where("blocks > 1")), _CELL, "left")
-            .fillna({"blocks": 1})
-            .selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
-            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-            .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        )
-        return tiles.groupBy(*_CELL, "low", "high").applyInArrow(
-            lambda tile: self._search_tile(tile), "id BIGINT, links BIGINT, root BIGINT"
-        )
-
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     matrix = vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
@@ -148,6 +126,29 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _link_shares(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
+    """Shares of each ``id``'s number of ``links``, each with a ``root`` that it reaches.
+
+    ``vectors`` is stored and has ``id``, ``label``, ``dimensions``, ``vector`` and ``copies``.
+    """
+    cuts = f"int(greatest(ceil(log2(count(*) / {search.cell_size})), 0))"
+    sized = vectors.join(materialize(summarize(vectors, _SPACE, cuts=cuts)), _SPACE)
+    schema = sized.selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS cells").schema
+    placed = materialize(sized.mapInArrow(search.place_in_cells, schema))
+    members = placed.selectExpr("*", "posexplode(cells) AS (layout, cell)")
+    cells = summarize(members, _CELL, blocks=f"ceil(count(*) / {2 * search.cell_size})")
+    tiles = (
+        members.join(materialize(cells.where("blocks > 1")), _CELL, "left")
+        .fillna({"blocks": 1})
+        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    )
+    return tiles.groupBy(*_CELL, "low", "high").applyInArrow(
+        lambda tile: search.search_tile(tile), "id BIGINT, links BIGINT, root BIGINT"
+    )
+
+
 def similar_vector_groups(
     rows: DataFrame,
     search: CollisionSearch = CollisionSearch(),
@@ -177,7 +178,7 @@ def similar_vector_groups(
         vector="first(vector)",
     )
     distinct = materialize(distinct.selectExpr("*", "size(vector) AS dimensions"))
-    shares = materialize(search.links(distinct.drop("digest")))
+    shares = materialize(_link_shares(search, distinct.drop("digest")))
     components = connected_components(shares.select("id", "root")).toDF("id", "root")
     linked = (
         distinct.join(summarize(shares, ["id"], links="sum(links)"), "id", "left")

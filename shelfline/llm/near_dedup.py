@@ -16,7 +16,7 @@ from xxhash import xxh3_128_digest
 
 from shelfline.llm.batches import Batches, numbered_bytes, slices
 from shelfline.llm.bloom import sparse_join
-from shelfline.llm.chosen_path import ChosenPath
+from shelfline.llm.chosen_path import ChosenPath, candidate_pairs
 from shelfline.llm.shingles import reach_similarity, shingle_set, sketch
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.components import connected_components
@@ -113,7 +113,7 @@ def near_copy_groups(
     sets = materialize(
         summarize(linkable, ["digest"], id="min(id)", copies="count(*)", sketch="first(sketch)")
     )
-    comparisons = materialize(comparison_groups(search.candidates(sets.drop("digest"))))
+    comparisons = materialize(comparison_groups(candidate_pairs(search, sets.drop("digest"))))
     confirm = partial(_confirm, words_per_shingle, Fraction(str(search.threshold)))
     links = (
         sparse_join(texts, comparisons, "id")

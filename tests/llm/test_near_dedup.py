@@ -1,7 +1,7 @@
 import random
 from itertools import combinations
 
-from shelfline.llm.chosen_path import ChosenPath
+from shelfline.llm.chosen_path import ChosenPath, candidate_pairs
 from shelfline.llm.near_dedup import comparison_groups, drop_near_copies, near_copy_groups
 from shelfline.llm.shingles import shingle_set, sketch
 from tests.llm.corpus import bag, least_reachable, prose, table
@@ -60,7 +60,7 @@ def test_links_in_and_beside_a_crowd_are_found(spark, uncoalesced):
 def test_a_text_of_a_crowd_is_shipped_only_a_few_times(spark):
     base = prose(5, 300)
     rows = [(n, 1, sketch(shingle_set(edited(base, n, 2).encode(), 5))) for n in range(3000)]
-    pairs = SEARCH.candidates(spark.createDataFrame(rows, "id LONG, copies LONG, sketch BINARY"))
+    pairs = candidate_pairs(SEARCH, spark.createDataFrame(rows, ["id", "copies", "sketch"]))
     assert len(rows) <= comparison_groups(pairs).count() < 10 * len(rows)
 
 
