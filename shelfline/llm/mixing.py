@@ -155,7 +155,8 @@ def _with_offsets(rows: DataFrame, part: str, order: str) -> DataFrame:
         f"sum(total) OVER (PARTITION BY source_key ORDER BY {part}) - total AS offset",
     )
     within = f"sum(size) OVER (PARTITION BY source_key, {part} ORDER BY {order}) - size"
-    placed = rows.join(totals, ["source_key", part])
+    # Numbers in order compress so well that a large table of them would pass for one to broadcast.
+    placed = rows.join(totals.hint("merge"), ["source_key", part])
     return placed.withColumn("offset", F.expr(f"offset + {within}"))
 
 
@@ -186,12 +187,13 @@ def _drawn(sources: DataFrame, settings: MixSettings) -> DataFrame:
     source's short block ends each epoch, and its last slot is cut to its quota.
     """
     block, shard, seed = settings.block_tokens, settings.shard_blocks, F.lit(settings.seed)
+    cores = sources.sparkSession.sparkContext.defaultParallelism
     bundles = f"explode(sequence(0, slots - 1, {_TICKETS_PER_ROW})) AS bundle"
     tickets = f"explode(sequence(bundle, least(bundle + {_TICKETS_PER_ROW}, slots) - 1)) AS ticket"
     slots = (
         sources.where("slots > 0")
         .selectExpr("*", bundles)
-        .repartition(sources.sparkSession.sparkContext.defaultParallelism, "source_key", "bundle")
+        .repartition(cores, "source_key", "bundle")
         .selectExpr("*", tickets)
         .withColumn("turn", permuted(F.expr("first_ticket + ticket"), F.col("all_slots"), seed))
         .selectExpr(
@@ -204,6 +206,7 @@ def _drawn(sources: DataFrame, settings: MixSettings) -> DataFrame:
     quota_left = F.expr("quota - epoch * source_size") - index * block
     return (
         _with_offsets(materialize(slots), "shard", "slot")
+        .repartition(cores, "shard", "slot")
         .withColumn("epoch", F.expr("offset div blocks"))
         .withColumn("block", F.when(index < full_blocks, shuffled).otherwise(index))
         .withColumn("room", F.least(F.lit(block), quota_left))
@@ -236,9 +239,10 @@ def mix_sources(
         once.selectExpr("id", "row.*", "nvl('=' || row.source, '') AS source_key")
     )
     sources = materialize(_targets(documents, weight, settings))
+    drawn = materialize(_drawn(sources, settings))
     segments = (
         _packed(documents, settings)
-        .join(_drawn(sources, settings), ["source_key", "block"])
+        .join(drawn.hint("merge"), ["source_key", "block"])
         .withColumn("length", F.expr("least(size - start, room - place)"))
         .where("length > 0")
         .select("shard", "slot", "place", "epoch", "id", "size", "start", "length")
