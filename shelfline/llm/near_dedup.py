@@ -6,7 +6,7 @@ on the full sets, and the confirmed links are closed into groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -18,13 +18,13 @@ from shelfline.llm.batches import Batches, numbered_bytes, slices
 from shelfline.llm.bloom import sparse_join
 from shelfline.llm.chosen_path import ChosenPath, candidate_pairs
 from shelfline.llm.shingles import reach_similarity, shingle_set, sketch
-from shelfline.operators.aggregates import summarize
+from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.operators.components import connected_components
 from shelfline.session import materialize
 
 WORDS_PER_SHINGLE = 5
 
-_SEEKERS_PER_GROUP = 256
+_SEEKERS_PER_GROUP = 32
 
 
 def _sketch_texts(words_per_shingle: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -93,6 +93,34 @@ def _confirm(words_per_shingle: int, threshold: Fraction, batches: Batches) -> B
             yield pa.RecordBatch.from_pylist(links)
 
 
+def _confirmed_links(texts: DataFrame, confirm: Callable, comparisons: DataFrame) -> DataFrame:
+    return (
+        sparse_join(texts, materialize(comparisons), "id")
+        .repartition("group")
+        .sortWithinPartitions("group", "sought", ascending=False)
+        .mapInArrow(confirm, "id BIGINT, partner BIGINT")
+    )
+
+
+def close_in_waves(pairs: DataFrame, links_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The components of the candidate pairs that ``links_of`` confirms in comparison groups.
+
+    At first each document meets only one partner, from its largest node. That connects most of a
+    crowd, and only the pairs that still lie in different components are compared after it.
+    """
+    once = summarize(pairs, ["id", "partner"], node="max(struct(size, hub))")
+    pairs = materialize(once.select("id", "partner", "node.*"))
+    order = ["size", "partner = hub", "partner"]
+    likeliest = last_per_key(pairs, ["id"], order, ["partner", "size", "hub"])
+    early = materialize(connected_components(links_of(comparison_groups(likeliest))))
+    apart = (
+        pairs.join(early.toDF("partner", "partner_root"), "partner", "left")
+        .join(early.toDF("id", "own_root"), "id", "left")
+        .where("nvl(own_root, id) != nvl(partner_root, partner)")
+    )
+    return connected_components(early.union(links_of(comparison_groups(apart))))
+
+
 def near_copy_groups(
     docs: DataFrame,
     search: ChosenPath = ChosenPath(),
@@ -113,16 +141,11 @@ def near_copy_groups(
     sets = materialize(
         summarize(linkable, ["digest"], id="min(id)", copies="count(*)", sketch="first(sketch)")
     )
-    comparisons = materialize(comparison_groups(candidate_pairs(search, sets.drop("digest"))))
     confirm = partial(_confirm, words_per_shingle, Fraction(str(search.threshold)))
-    links = (
-        sparse_join(texts, comparisons, "id")
-        .repartition("group")
-        .sortWithinPartitions("group", "sought", ascending=False)
-        .mapInArrow(confirm, "id BIGINT, partner BIGINT")
-    )
+    pairs = candidate_pairs(search, sets.drop("digest"))
+    components = close_in_waves(pairs, partial(_confirmed_links, texts, confirm))
     grouped = (
-        sets.join(connected_components(links).toDF("id", "root"), "id", "left")
+        sets.join(components.toDF("id", "root"), "id", "left")
         .where("copies > 1 OR root IS NOT NULL")
         .selectExpr("digest", "coalesce(root, id) AS root")
     )

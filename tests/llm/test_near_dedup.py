@@ -2,7 +2,7 @@ import random
 from itertools import combinations
 
 from shelfline.llm.chosen_path import ChosenPath, candidate_pairs
-from shelfline.llm.near_dedup import comparison_groups, drop_near_copies, near_copy_groups
+from shelfline.llm.near_dedup import close_in_waves, drop_near_copies, near_copy_groups
 from shelfline.llm.shingles import shingle_set, sketch
 from tests.llm.corpus import bag, least_reachable, prose, table
 
@@ -61,7 +61,14 @@ def test_a_text_of_a_crowd_is_shipped_only_a_few_times(spark):
     base = prose(5, 300)
     rows = [(n, 1, sketch(shingle_set(edited(base, n, 2).encode(), 5))) for n in range(3000)]
     pairs = candidate_pairs(SEARCH, spark.createDataFrame(rows, ["id", "copies", "sketch"]))
-    assert len(rows) <= comparison_groups(pairs).count() < 10 * len(rows)
+    shipped = []
+
+    def all_confirmed(comparisons):
+        shipped.append(comparisons.count())
+        return comparisons.selectExpr("id", "explode(partners)")
+
+    assert close_in_waves(pairs, all_confirmed).where("root = 0").count() == len(rows)
+    assert sum(shipped) < 3 * len(rows)
 
 
 def test_kept_rows_stay_whole(spark):
