@@ -85,10 +85,11 @@ def sparse_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner"
     """An inner, left or anti join in which only those ``rows`` shuffle that may have a match.
 
     It pays where ``rows`` are wide and few of them match. ``stored`` should be a written table:
-    it is read several times, and adaptive execution can then split the join's hot keys.
+    it is read several times, and adaptive execution can then split the join's hot keys. It is never
+    broadcast, as lists of positions take many times their stored size in memory.
     """
     suspect = may_match(stored, key)
-    joined = rows.where(suspect).join(stored, key, how)
+    joined = rows.where(suspect).join(stored.hint("merge"), key, how)
     if how == "inner":
         return joined
     return rows.where(~suspect).unionByName(joined, allowMissingColumns=True)
