@@ -85,7 +85,8 @@ class Mix:
         rows = docs.select(
             column(id_col).alias("id"), F.struct(*map(column, docs.columns)).alias("row")
         )
-        repeated = rows.join(materialize(summarize(middles, ["id"], times="count(*)")), "id")
+        times = materialize(summarize(middles, ["id"], times="count(*)"))
+        repeated = rows.join(times.hint("merge"), "id")
         return repeated.selectExpr("row", "explode(sequence(1, times))").select("row.*")
 
 
