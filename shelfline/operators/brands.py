@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import zlib
 from collections.abc import Sequence
 from functools import cached_property
@@ -30,11 +31,24 @@ def _longest_of(phrases: Sequence[str]) -> str:
     shared = commonprefix(phrases)
     rests = [phrase[len(shared) :] for phrase in phrases]
     by_letter = groupby(filter(None, rests), key=lambda rest: rest[0])
-    branches = [_longest_of(list(group)) for _, group in by_letter]
-    choice = f"(?:{'|'.join(branches)}){'' if all(rests) else '?'}" if branches else ""
+    branches = [(letter, _longest_of(list(group))) for letter, group in by_letter]
+    choice = _one_of(branches) + ("" if all(rests) else "?") if branches else ""
     return literal_pattern(shared) + choice
 
 
+def _one_of(branches: Sequence[tuple[str, str]]) -> str:
+    """A choice of patterns by their first letters. Java tries them in turn, so many are grouped."""
+    if len(branches) <= 8:
+        return f"(?:{'|'.join(pattern for _, pattern in branches)})"
+    step = math.isqrt(len(branches))
+    runs = (branches[first : first + step] for first in range(0, len(branches), step))
+    guarded = (
+        f"(?=[{literal_pattern(run[0][0])}-{literal_pattern(run[-1][0])}]){_one_of(run)}"
+        for run in runs
+    )
+    return f"(?:{'|'.join(guarded)})"
+
+
 class BrandDictionary:
     """The brand rules: a phrase found in a lower-cased name gives a brand; the lowest rank wins."""
 
