@@ -67,11 +67,13 @@ def test_nearest_listings_are_nearly_always_the_best(spark, data_dir):
     ) >= 0.97
 
 
-@pytest.mark.parametrize("batch_rows", ["100", "10000"])
-def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(spark, uncoalesced, batch_rows):
+@pytest.mark.parametrize(("copies", "batch_rows"), [(12_000, "100"), (200_000, "10000")])
+def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(
+    spark, uncoalesced, copies, batch_rows
+):
     rows = [
         (f"a{number}", "a", f"thung 24 lon bia co bac amber hill 330ml {number}")
-        for number in range(12_000)
+        for number in range(copies)
     ]
     rows += [
         ("b", "b", "thung 24 lon bia co bac amber hill 330ml"), ("c", "c", "ab"), ("d", "d", "ab")
@@ -80,7 +82,7 @@ def test_a_shop_full_of_near_copies_does_not_hide_their_one_partner(spark, uncoa
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
         matches = {row.code: row.match_code for row in nearest_listings(listings).collect()}
     assert matches.keys().isdisjoint("cd")
-    assert list(matches.values()).count("b") == 12_000
+    assert list(matches.values()).count("b") == copies
 
 
 def test_price_levels_leave_nothing_for_any_shop_day_to_explain(spark, data_dir):
