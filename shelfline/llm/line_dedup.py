@@ -121,33 +121,40 @@ def _twice_seen(texts: DataFrame, rule: LineRule, bits_per_key: float) -> np.nda
     return twice.ravel()[:blocks]
 
 
+def _digest(key: bytes) -> bytes:
+    return hashlib.sha256(key).digest()
+
+
 def _suspects(rule: LineRule, twice: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         found = [
-            (doc_id, key, lines)
+            (doc_id, key)
             for doc_id, text in zip(*batch.to_pydict().values())
-            for key, lines in rule.keys(text).items()
+            for key in rule.keys(text)
         ]
-        seen = _sightings([key for _, key, _ in found], len(twice.value))
+        seen = _sightings([key for _, key in found], len(twice.value))
         held = np.flatnonzero(twice.value[seen["block"]] & seen["once"] == seen["once"])
         if len(held):
-            ids, keys, lines = zip(*(found[index] for index in held))
-            digests = [hashlib.sha256(key).digest() for key in keys]
-            yield pa.record_batch({"id": ids, "key": digests, "lines": lines})
+            ids, keys = zip(*(found[index] for index in held))
+            yield pa.record_batch({"id": ids, "key": list(map(_digest, keys))})
 
 
 def suspected_lines(texts: DataFrame, rule: LineRule, bits_per_key: float) -> DataFrame:
-    """For ``id`` and ``text`` bytes: the ``lines`` of each ``key`` that may be in two documents."""
+    """For ``id`` and ``text`` bytes: the digest of each ``key`` that may be in two documents."""
     twice = texts.sparkSession.sparkContext.broadcast(_twice_seen(texts, rule, bits_per_key))
-    schema = "id BIGINT, key BINARY, lines ARRAY<BIGINT>"
-    return texts.mapInArrow(partial(_suspects, rule, twice), schema)
+    return texts.mapInArrow(partial(_suspects, rule, twice), "id BIGINT, key BINARY")
+
+
+def _lines_of(rule: LineRule, text: bytes, digests: set[bytes]) -> set[int]:
+    keys = rule.keys(text)
+    return {number for key in keys if _digest(key) in digests for number in keys[key]}
 
 
-def _without_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _without_lines(rule: LineRule, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         n_lines, n_dropped, texts = [], [], []
-        for text, numbers in zip(batch["text"].to_pylist(), batch["dropped"].to_pylist()):
-            lines, dropped = text.split(b"\n"), set(numbers or ())
+        for text, lost in zip(batch["text"].to_pylist(), batch["lost"].to_pylist()):
+            lines, dropped = text.split(b"\n"), _lines_of(rule, text, set(lost)) if lost else ()
             kept = [line for number, line in enumerate(lines) if number not in dropped]
             n_lines.append(len(lines))
             n_dropped.append(len(lines) - len(kept))
@@ -167,7 +174,8 @@ def drop_repeated_lines(
     """For every row: its ``id``, ``n_lines``, ``n_dropped`` and the ``text`` that is left.
 
     Lines end at line feeds; a null or empty text is one empty line. Rows that share an id are one
-    document and lose the same line numbers. A row without an id neither counts nor loses a line.
+    document, and each loses its own lines with that document's lost keys. A row without an id
+    neither counts nor loses a line.
     """
     texts = numbered_bytes(docs, id_col, text_col)
     suspects = suspected_lines(texts.where("id IS NOT NULL"), rule, bits_per_key)
@@ -176,7 +184,8 @@ def drop_repeated_lines(
     counted = summarize(suspects, ["key"], documents="count(*)", keeper=keeper)
     repeated = materialize(counted.where(F.col("documents") >= rule.min_documents))
     losses = suspects.join(repeated, "key").where("id != keeper")
-    losses = materialize(summarize(losses, ["id"], dropped="flatten(collect_list(lines))"))
+    losses = materialize(summarize(losses, ["id"], lost="collect_list(key)"))
     schema = "id BIGINT, n_lines BIGINT, n_dropped BIGINT, text BINARY"
-    cleaned = sparse_join(texts, losses, "id", "left").mapInArrow(_without_lines, schema)
+    judged = sparse_join(texts, losses, "id", "left")
+    cleaned = judged.mapInArrow(partial(_without_lines, rule), schema)
     return cleaned.withColumn("text", F.col("text").cast("string"))

@@ -28,6 +28,19 @@ def test_lines_of_enough_documents_stay_only_in_the_last(spark, bits_per_key):
     assert bag(found) == bag((doc_id, *result) for doc_id, _, *result in cases)
 
 
+def test_texts_that_share_an_id_count_once_and_keep_their_own_lines(spark):
+    rare = FOOTER[::-1]
+    cases = [
+        (1, f"{FOOTER}\nfirst", "first"),
+        (1, f"second\n{FOOTER}", "second"),
+        (2, FOOTER, ""),
+        (3, FOOTER, FOOTER),
+        *[(n, text, text) for n, text in [(4, rare), (4, f"third\n{rare}"), (5, rare)]],
+    ]
+    found = drop_repeated_lines(table(spark, [case[:2] for case in cases]), RULE)
+    assert bag(found.select("id", "text")) == bag((doc_id, left) for doc_id, _, left in cases)
+
+
 def test_by_default_the_smallest_id_keeps_a_line(spark):
     found = drop_repeated_lines(table(spark, [(n, FOOTER) for n in range(5)]))
     assert [row.id for row in found.collect() if row.text] == [0]
