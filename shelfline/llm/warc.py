@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfline.llm.batches import SLICE_BYTES, Batches, column, slices, text_of
-from shelfline.llm.bloom import sparse_join
+from shelfline.llm.bloom import may_match, sparse_join
 from shelfline.operators.aggregates import summarize
 from shelfline.session import materialize
 
@@ -81,8 +81,8 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
 def _record(page: dict, date: str) -> bytes:
     """A response, or a revisit with just the HTTP headers if another page holds the payload."""
     uri, digest, first = _uri(page["url"]), page["digest"], page["first"]
-    revisits = first is not None and first["id"] != page["id"]
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
+    revisits = first is not None
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if revisits else page["payload"])
     fields = {
         "WARC-Type": "revisit" if revisits else "response",
@@ -134,6 +134,29 @@ def _archives(date: str, archive_bytes: int, batches: Batches) -> Iterator[pa.Re
         yield pa.record_batch({"archive": [b"".join([opening, *held])]})
 
 
+def _responses_and_revisits(payloads: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The same rows, where a revisit has the ``first`` page with its payload instead of that.
+
+    Revisits are found by their digests. Of a payload that many pages share, only the one that is
+    written is shuffled, and a payload that is certainly unique is not shuffled at all.
+    """
+    referable = payloads.where(f"id IS NOT NULL AND size >= {min_revisit_bytes}")
+    content = ["hash", "digest"]
+    groups = summarize(referable, content, first="min(struct(id, url))", pages="count(*)")
+    shared = materialize(groups.where("pages > 1").drop("pages"))
+    suspect = may_match(shared, "hash")
+    suspects = payloads.where(suspect).withColumn("page", F.concat_ws(" ", "id", "digest"))
+    judged = materialize(suspects.drop("payload").join(shared.hint("merge"), content, "left"))
+    responds = F.expr("first IS NULL OR first.id <=> id")
+    responding = materialize(judged.where(responds).select("page").distinct())
+    return (
+        payloads.where(~suspect)
+        .unionByName(sparse_join(suspects, responding, "page"), allowMissingColumns=True)
+        .unionByName(judged.where(~responds), allowMissingColumns=True)
+        .drop("hash", "page")
+    )
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -155,12 +178,11 @@ def write_archives(
         column(id_col).cast("long").alias("id"),
         text_of(url_col).cast("binary").alias("url"),
         text_of(html_col).cast("binary").alias("payload"),
-    ).withColumn("digest", F.sha2("payload", 256))
-    referable = payloads.where(f"id IS NOT NULL AND length(payload) >= {min_revisit_bytes}")
-    groups = summarize(referable, ["digest"], first="min(struct(id, url))", pages="count(*)")
-    shared = materialize(groups.where("pages > 1").drop("pages"))
+    ).selectExpr(
+        "*", "length(payload) AS size", "xxhash64(payload) AS hash", "sha2(payload, 256) AS digest"
+    )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archives = sparse_join(payloads, shared, "digest", "left").mapInArrow(
+    archives = _responses_and_revisits(payloads, min_revisit_bytes).mapInArrow(
         partial(_archives, date, archive_bytes), "archive BINARY"
     )
     writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)

@@ -37,6 +37,18 @@ def test_odd_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     assert bag(archived(spark, tmp_path / "a", rows).drop("archive", "offset")) == bag(expected)
 
 
+def test_a_crowd_of_copies_leaves_every_other_payload_in_place(spark, tmp_path, uncoalesced):
+    # Enough shared payloads for their filter to mistake some unique ones.
+    firsts = {n: 0 if n % 3 == 0 else n - 1 if n % 6 == 2 else n for n in range(9000)}
+    rows = [(n, f"http://a.example/{n}", f"{first:0100}") for n, first in firsts.items()]
+    records = archived(spark, tmp_path / "a", [*rows, (3, None, "another page of this id")])
+    expected = [
+        (n, None, html.encode()) if firsts[n] == n else (n, firsts[n], None) for n, _, html in rows
+    ]
+    expected.append((3, None, b"another page of this id"))
+    assert bag(records.select("id", "refers_to", "payload")) == bag(expected)
+
+
 def test_each_record_is_read_alone_with_the_leading_dictionary(spark, tmp_path):
     rows = [(n, f"http://a.example/{n}", f"{prose(0, 200)} {prose(n, 20)}") for n in range(1, 400)]
     records = archived(spark, tmp_path / "a", rows, archive_bytes=20_000).collect()
