@@ -7,7 +7,8 @@ Small nodes are compared exhaustively.
 A crowd of near-copies would stay together for hundreds of levels. So a large node compares each
 member with its most central one, the *hub*, and sends it straight to the node where its path leaves
 the hub's. That costs one pair per member. Two similar members that are both unlike the hub leave
-together at least one time in three, which the number of trees allows for.
+together at least one time in three, which the number of trees allows for. If one of them is very
+near the hub, no tree may keep them together; ``crowds.join_strays`` finds such links exactly.
 """
 
 from __future__ import annotations
@@ -128,9 +129,9 @@ def _leave_hub(
 
 
 def candidate_pairs(search: ChosenPath, sketches: DataFrame) -> DataFrame:
-    """Pairs of ``id`` and ``partner``, some repeatedly, for stored ``id, copies, sketch`` rows.
+    """Pairs of ``id`` and ``partner``, each once, for stored ``id, copies, sketch`` rows.
 
-    The partner is the more central one. ``size`` and ``hub`` describe the node where they met.
+    The partner is the more central one. ``size`` and ``hub`` describe their largest common node.
     """
     members, small_nodes, pairs = _first_nodes(search, sketches), [], []
     while True:
@@ -147,7 +148,14 @@ def candidate_pairs(search: ChosenPath, sketches: DataFrame) -> DataFrame:
         members = moved.where("node IS NOT NULL").select(members.columns)
     in_tasks = reduce(DataFrame.unionByName, small_nodes, members).repartition("node")
     found = in_tasks.sortWithinPartitions("node").mapInArrow(search.search_nodes, _PAIR_SCHEMA)
-    return reduce(DataFrame.union, pairs, found).where("id != partner")
+    met = reduce(DataFrame.union, pairs, found).where("id != partner")
+    once = summarize(met, ["id", "partner"], node="max(struct(size, hub))")
+    return materialize(once.select("id", "partner", "node.*"))
+
+
+def crowd_members(search: ChosenPath, pairs: DataFrame) -> DataFrame:
+    """``hub`` and ``id`` of the candidate pairs from nodes that were not compared exhaustively."""
+    return pairs.where(F.col("size") > min(search.leaf_size, search.task_size)).select("hub", "id")
 
 
 def _first_nodes(search: ChosenPath, sketches: DataFrame) -> DataFrame:

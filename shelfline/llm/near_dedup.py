@@ -1,7 +1,8 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 Documents with equal sets take part as one. Chosen-path trees propose pairs, each pair is confirmed
-on the full sets, and the confirmed links are closed into groups.
+on the full sets, and the confirmed links are closed into groups. A document that looks like the hub
+of a crowd but is still outside its group is then held against the crowd's members.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from xxhash import xxh3_128_digest
 
 from shelfline.llm.batches import Batches, numbered_bytes, slices
 from shelfline.llm.bloom import sparse_join
-from shelfline.llm.chosen_path import ChosenPath, candidate_pairs
+from shelfline.llm.chosen_path import ChosenPath, candidate_pairs, crowd_members
+from shelfline.llm.crowds import join_strays
 from shelfline.llm.shingles import reach_similarity, shingle_set, sketch
 from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.operators.components import connected_components
@@ -108,8 +110,6 @@ def close_in_waves(pairs: DataFrame, links_of: Callable[[DataFrame], DataFrame])
     At first each document meets only one partner, from its largest node. That connects most of a
     crowd, and only the pairs that still lie in different components are compared after it.
     """
-    once = summarize(pairs, ["id", "partner"], node="max(struct(size, hub))")
-    pairs = materialize(once.select("id", "partner", "node.*"))
     order = ["size", "partner = hub", "partner"]
     likeliest = last_per_key(pairs, ["id"], order, ["partner", "size", "hub"])
     early = materialize(connected_components(links_of(comparison_groups(likeliest))))
@@ -141,9 +141,12 @@ def near_copy_groups(
     sets = materialize(
         summarize(linkable, ["digest"], id="min(id)", copies="count(*)", sketch="first(sketch)")
     )
-    confirm = partial(_confirm, words_per_shingle, Fraction(str(search.threshold)))
+    threshold = Fraction(str(search.threshold))
+    confirm = partial(_confirm, words_per_shingle, threshold)
     pairs = candidate_pairs(search, sets.drop("digest"))
     components = close_in_waves(pairs, partial(_confirmed_links, texts, confirm))
+    crowds = crowd_members(search, pairs)
+    components = join_strays(components, crowds, texts, words_per_shingle, threshold)
     grouped = (
         sets.join(components.toDF("id", "root"), "id", "left")
         .where("copies > 1 OR root IS NOT NULL")

@@ -1,6 +1,11 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import pytest
+
+from shelfline.llm import crowds
+from shelfline.llm.batches import numbered_bytes
 from shelfline.llm.chosen_path import ChosenPath, candidate_pairs
 from shelfline.llm.near_dedup import close_in_waves, drop_near_copies, near_copy_groups
 from shelfline.llm.shingles import shingle_set, sketch
@@ -57,6 +62,37 @@ def test_links_in_and_beside_a_crowd_are_found(spark, uncoalesced):
     assert bag(near_copy_groups(table(spark, rows), search)) == by_brute_force(rows)
 
 
+@pytest.mark.parametrize("task_size", [512, 33])
+def test_a_text_just_unlike_the_hub_meets_its_one_partner_in_the_crowd(spark, task_size):
+    base = prose(7, 304)
+    # With 53 more words a text shares 300 of 353 shingles with the base, and 301 with its partner.
+    texts = [base, *(f"{base} {prose(100 + n, words)}" for words in (1, 53) for n in range(40))]
+    rows = list(enumerate([*texts, f"{base} {prose(99, 53)}"]))
+    expected = by_brute_force(rows)
+    assert {row[2] for row in expected} == {0, len(texts)}
+    search = ChosenPath(threshold=0.85, task_size=task_size)
+    assert bag(near_copy_groups(table(spark, rows), search)) == expected
+
+
+def test_strays_meet_each_other_across_blocks(spark, uncoalesced, monkeypatch):
+    monkeypatch.setattr(crowds, "MEMBERS_PER_BLOCK", 16)
+    base = prose(8, 104)
+    texts = [edited(base, n, 1 + n % 5) for n in range(50)]
+    # The first 89 words are right at the threshold to the whole text, and 88 just below it.
+    texts += [" ".join(text.split()[: 88 + n % 2]) for n, text in enumerate(texts)]
+    rows = list(enumerate(texts))
+    found = crowds.join_strays(
+        spark.createDataFrame([], "node BIGINT, root BIGINT"),
+        spark.range(len(rows)).selectExpr("-1L AS hub", "id"),
+        numbered_bytes(table(spark, [(-1, base), *rows]), "doc_id", "text"),
+        words_per_shingle=5,
+        threshold=Fraction("0.85"),
+    )
+    dropped = bag((n, root) for n, _, root, kept in by_brute_force(rows) if not kept)
+    assert 25 <= len(dropped) < 75
+    assert bag(found.where("node != root")) == dropped
+
+
 def test_a_text_of_a_crowd_is_shipped_only_a_few_times(spark):
     base = prose(5, 300)
     rows = [(n, 1, sketch(shingle_set(edited(base, n, 2).encode(), 5))) for n in range(3000)]
