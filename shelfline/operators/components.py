@@ -79,12 +79,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     An edge from a node to itself or to null does not count.
     """
     edges = materialize(edges.toDF("node", "root").where("node != root"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     while True:
-        tasks = math.ceil(edges.count() / edges_per_task)
-        dealt = edges.repartitionByRange(tasks, "root", "node") if tasks > 1 else edges.coalesce(1)
+        tasks = max(cores, math.ceil(edges.count() / edges_per_task))
+        dealt = edges.repartitionByRange(tasks, "root", "node")
         merged = materialize(dealt.mapInArrow(_merge_in_task, edges.schema.toNullable()))
         hanging = merged.where("node != root")
-        if tasks <= 1 or _is_settled(hanging):
+        if _is_settled(hanging):
             return merged.distinct()
         # A checkpoint inherits the estimated size of its plan, which every join multiplies until
         # planning stalls on the number itself. A written table starts again from its true size.

@@ -10,6 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from shelfline.operators import components
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.brands import BrandDictionary
 from shelfline.operators.breaks import natural_ranges
@@ -146,6 +147,20 @@ def test_components_of_long_chains_and_large_stars(spark, edges_per_task):
     )
 
 
+def test_no_task_merges_all_edges_of_a_small_graph(spark, monkeypatch):
+    merge, tasks = components._merge_in_task, spark.sparkContext.accumulator(0)
+
+    def merge_and_count(batches):
+        for merged in merge(batches):
+            tasks.add(1)
+            yield merged
+
+    monkeypatch.setattr(components, "_merge_in_task", merge_and_count)
+    result = connected_components(spark.range(1_000).selectExpr("2 * id", "2 * id + 1"))
+    assert sorted(result.collect()) == [(node, node - node % 2) for node in range(2_000)]
+    assert tasks.value >= spark.sparkContext.defaultParallelism
+
+
 def test_components_finish_when_a_chain_needs_many_passes(spark):
     chain = spark.range(4_000).selectExpr("md5(string(id))", "md5(string(id + 1))")
     sizes = connected_components(chain, edges_per_task=1_000).groupBy("root").count()
