@@ -1,8 +1,9 @@
 """The corpus jobs: each operator with its production settings, over a whole table of a data folder.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding, label). The jobs return audit rows, with digests
-in place of texts; the operators they call return the texts themselves.
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic, quality), ``pages``
+(page_id, url, html), ``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id,
+turn, role, text). The jobs return audit rows, with digests in place of texts; the operators they
+call return the texts themselves.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from shelfline.llm.bpe import ByteBpe, encode_texts
 from shelfline.llm.chosen_path import ChosenPath
 from shelfline.llm.embedding_dedup import CollisionSearch, similar_vector_groups
 from shelfline.llm.exact_dedup import copy_groups
+from shelfline.llm.hard_negatives import Mining, mine_hard_negatives
 from shelfline.llm.line_dedup import LineRule, drop_repeated_lines
 from shelfline.llm.mixing import mix_sources, repeating_weights
 from shelfline.llm.near_dedup import near_copy_groups
 from shelfline.llm.passage_dedup import remove_repeated_passages
+from shelfline.llm.prefix_trie import PrefixTrie, build_prefix_trie
+from shelfline.llm.quality.classifier import MIN_QUALITY, train_quality
 from shelfline.llm.toxicity.classifier import THRESHOLD, ToxicityClassifier
 from shelfline.llm.toxicity.training import train_toxicity
 from shelfline.llm.url_filter import judge_urls
@@ -165,6 +169,45 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_groups(docs).withColumnRenamed("id", "doc_id")
 
 
+def node_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes with their counts, and a digest of the conversations that end in each."""
+    return trie.with_end_digests().selectExpr(
+        "id AS conv_id",
+        "depth",
+        "parent_id AS parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        "ends_sha256",
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The openings that conversations share, and the words saved by processing each only once."""
+    return node_report(build_prefix_trie(spark.read.parquet(table_path(data_dir, "conversations"))))
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """For every hundredth id: five positives, each with ten negatives at 30 to 90% of its score."""
+    settings = Mining(positives=5, negatives=10, min_ratio=0.3, max_ratio=0.9, scale=256)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, settings)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of an anchor, a positive of its label and a negative that scores nearly as well."""
+    return training_triples(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether it was held out from training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    score = train_quality(docs, labels.where(~held_out())).score()
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -178,5 +221,8 @@ JOBS = {
         boilerplate_lines,
         archived_pages,
         exact_copies,
+        shared_prefixes,
+        hard_negatives,
+        quality_scores,
     )
 }
