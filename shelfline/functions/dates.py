@@ -10,6 +10,14 @@ LATE_AFTER_HOURS = 1
 MAX_DELAY_HOURS = 24
 DELAY_MINUTES = "(unix_micros(landed_at) - unix_micros(fetched_at)) / 60e6"
 
+# A row is on time if it lands by the end of its crawl date, which is a day in UTC+7.
+ON_TIME = "unix_seconds(landed_at) + 7 * 3600 < (unix_date(crawl_date) + 1L) * 86400"
+
+
+def period_of(timestamp: str, seconds: int) -> str:
+    """The number of the period of so many seconds, counted from 1970, that holds a timestamp."""
+    return f"floor(unix_seconds({timestamp}) / {seconds})"
+
 
 def utc_day(timestamp: str) -> str:
     """The UTC date of a timestamp."""

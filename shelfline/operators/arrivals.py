@@ -1,45 +1,68 @@
 """What has arrived in an input table since a job last looked.
 
-A ledger of files says what is new. ``landed_at`` only puts the new rows in order: parallel writers
-make files visible late, so no time can tell which rows a job has seen.
+A table of files says what is new. ``landed_at`` only puts the new rows in order: parallel writers
+make files visible late, so no time alone can tell which rows a job has seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.operators.aggregates import summarize
 from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.sources.tables import on_all_cores, table_path
-from shelfline.storage import read_json, write_json
+from shelfline.storage import exists, is_folder
 
+# Before and after the time of any row, in microseconds.
+_NOTHING, _EVERYTHING = -(1 << 62), 1 << 62
 
-@contextmanager
-def new_arrivals(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str
-) -> Iterator[DataFrame]:
-    """The rows of the table's files that are new to the job, or have changed in size or time.
+_FILE = ["path", "length", "modified"]
+_LEDGER_SCHEMA = "path STRING, length BIGINT, modified BIGINT, until BIGINT"
 
-    The files enter the job's ledger only if the block ends well, so a job must tolerate getting
-    rows again. The ledger is as long as the listing that Spark makes for any read of the table.
+
+class Arrivals:
+    """The ``rows`` of a table that a job has not taken yet; a file that has changed is new again.
+
+    The job's table ``taken_files`` says up to which ``landed_at`` each file has been taken. Only
+    the names of unfinished files are collected, as Spark's reader needs them. A job that stops
+    before :meth:`mark_taken` gets the same rows again, and must tolerate that.
     """
-    path, ledger = table_path(data_dir, table), f"{output_dir}/_files_of_{table}.json"
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    versions = listing.selectExpr("path", "array(length, unix_millis(modificationTime))")
-    files, taken = dict(versions.collect()), read_json(spark, ledger) or {}
-    new = [file for file, version in files.items() if taken.get(file) != version]
-
-    reader = spark.read.schema(TABLE_SCHEMAS[table])
-    if not new:
-        yield spark.createDataFrame([], TABLE_SCHEMAS[table]).limit(0)
-        return
-    partly = len(new) < len(files)
-    rows = reader.option("basePath", path).parquet(*new) if partly else reader.parquet(path)
-    yield on_all_cores(rows, sum(files[file][0] for file in new))
-    write_json(spark, ledger, files)
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, output_dir: str):
+        self._spark, self._ledger = spark, f"{output_dir}/taken_files/{table}"
+        self._path, self._schema = table_path(data_dir, table), TABLE_SCHEMAS[table]
+        listing = spark.read.format("binaryFile").load(self._path, recursiveFileLookup=True)
+        files = listing.selectExpr(
+            "path", "length", "unix_millis(modificationTime) AS modified", f"{_NOTHING} AS until"
+        )
+        if resumed := exists(spark, self._ledger):
+            known = files.union(spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger))
+            files = summarize(known, _FILE, until="max(until)", listed=f"any(until = {_NOTHING})")
+            files = files.where(f"listed AND until < {_EVERYTHING}").drop("listed")
+        self._files = files.toArrow()
+        rows = self._rest() if resumed else spark.read.schema(self._schema).parquet(self._path)
+        self.rows = on_all_cores(rows, pc.sum(self._files["length"], min_count=0).as_py())
+
+    def mark_taken(self, until: int = _EVERYTHING) -> None:
+        """Note that the rows are taken: all, or those that landed by ``until`` in microseconds."""
+        if len(self._files):
+            files = self._spark.createDataFrame(self._files).coalesce(1)
+            files.selectExpr(*_FILE, f"{until}L AS until").write.parquet(self._ledger, "append")
+
+    def _rest(self) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        if is_folder(self._spark, self._path):
+            reader = reader.option("basePath", self._path)
+        parts = [self._spark.createDataFrame([], self._schema).limit(0)]
+        for group in self._files.group_by("until").aggregate([("path", "list")]).to_pylist():
+            rows = reader.parquet(*group["path_list"])
+            later = f"landed_at > timestamp_micros({group['until']})"
+            parts.append(rows if group["until"] == _NOTHING else rows.where(later))
+        return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass(frozen=True)

@@ -79,15 +79,6 @@ def current_offers(offers: DataFrame) -> DataFrame:
     return last_per_key(offers, ["product_key", "shop"], ["crawl_date", "-best_price"], columns)
 
 
-def latest_offers(cards: DataFrame, rules: CatalogRules) -> DataFrame:
-    """Per comparable spelling, its key, latest ``crawl_date`` and that day's ``best_price``."""
-    priced = priced_cards(cards).withColumnRenamed("price_after_promotion", "best_price")
-    columns = ["crawl_date", "best_price"]
-    spellings = last_per_key(priced, SPELLING, ["crawl_date", "-best_price"], columns)
-    comparable = where_computed(rules.identify(spellings), COMPARABLE)
-    return comparable.select("product_key", "shop", *columns)
-
-
 def current_listings(cards: DataFrame, rules: CatalogRules, columns: Sequence[str]) -> DataFrame:
     """Per ``code``, the ``columns`` of the latest of its :func:`closing_prices`."""
     order = ["crawl_date", *SIGHTING_ORDER]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.aggregates import last_per_key
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
-from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
+from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad, LoadedCards
 from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
-from shelfline.session import checkpoint, default_output, materialize, together
+from shelfline.session import checkpoint, default_output, materialize
 from shelfline.sinks.tables import DatedTable, replace_table
 from shelfline.sources.tables import read_table
 from shelfline.storage import exists, write_json
@@ -37,12 +39,20 @@ class DailyCatalog(BatchLoad):
     that stopped in between repeats the copy.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules, runs: DataFrame):
-        super().__init__(spark, output_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        rules: CatalogRules,
+        runs: DataFrame,
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, output_dir, buckets)
         self._rules = rules
         self._runs = runs.select("run_id", "category_id", "started_at")
         self._table = DatedTable(spark, f"{output_dir}/catalog", _SCHEMA, ["source"])
-        self._staged = self.state.table("staged", _SCHEMA, whole="true")
+        self._staged = f"{output_dir}/staged"
+        self._loaded = LoadedCards(self.state)
 
     def catch_up(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         self._publish()
@@ -54,19 +64,17 @@ class DailyCatalog(BatchLoad):
         self._publish()
 
     def update(self, cards: DataFrame) -> None:
+        cards = materialize(self._loaded.take_new(cards))
         # These rejects replace those of an attempt at the same batch that did not take effect.
         rejects = f"{self.state.folder}/rejected_cards/batch={self.state.batches + 1}"
-        _, merged = together(
-            self.state.spark,
-            lambda: replace_table(self._bad_cards(cards), rejects),
-            lambda: self._merged_partitions(cards.where("error IS NULL")),
-        )
-        self._staged.replace(["whole=true"], merged)
+        self.state.stage(partial(replace_table, self._bad_cards(cards), rejects))
+        merged = self._merged_partitions(cards.where("error IS NULL"))
+        self.state.stage(partial(replace_table, merged, self._staged))
 
     def _bad_cards(self, cards: DataFrame) -> DataFrame:
         reason = "coalesce(reason, if(started_at IS NULL, 'unknown_run', NULL)) AS reason"
         checked = with_reject_reason(cards, self._rules.shops).join(self._runs, "run_id", "left")
-        return checked.selectExpr(*cards.columns, reason).where("reason IS NOT NULL").distinct()
+        return checked.selectExpr(*cards.columns, reason).where("reason IS NOT NULL")
 
     def _merged_partitions(self, good: DataFrame) -> DataFrame:
         """The new content of the partitions that the cards belong to.
@@ -79,7 +87,7 @@ class DailyCatalog(BatchLoad):
         stored = self._table.read_partitions_of(arriving, "source")
         winners = materialize(_latest_runs(arriving.union(stored.select(arriving.columns))))
         kept = stored.join(winners, _DELIVERY, "semi")
-        added = good.distinct().join(winners, _DELIVERY)
+        added = good.join(winners, _DELIVERY)
         return kept.union(self._rules.describe(added).selectExpr(*kept.columns))
 
     def _publish(self) -> None:
@@ -87,7 +95,7 @@ class DailyCatalog(BatchLoad):
         spark, batch = self.state.spark, self.state.batches
         entry = f"{self.state.folder}/finished_batches/{batch}.json"
         if batch and not exists(spark, entry):
-            self._table.replace_partitions(self._staged.read())
+            self._table.replace_partitions(spark.read.schema(_SCHEMA).parquet(self._staged))
             write_json(spark, entry, {"batch": batch})
 
     def read(self) -> DataFrame:
@@ -99,6 +107,7 @@ def resumable_catalog_load(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load newly landed cards into the daily catalogue, where a same-day rerun replaces a crawl.
 
@@ -106,5 +115,5 @@ def resumable_catalog_load(
     """
     output_dir = output_dir or default_output(spark, "resumable_catalog_load")
     runs = read_table(spark, data_dir, "crawl_runs")
-    catalog = DailyCatalog(spark, output_dir, CatalogRules.read(spark, data_dir), runs)
+    catalog = DailyCatalog(spark, output_dir, CatalogRules.read(spark, data_dir), runs, buckets)
     return catalog.catch_up(data_dir, batches)

@@ -11,9 +11,9 @@ from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import NAMED, CatalogRules
 from shelfline.operators.filters import where_computed
 from shelfline.operators.reductions import SIGHTING_ORDER, SPELLING
-from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
+from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad, LoadedCards
 from shelfline.schemas import CARD_FIELDS
-from shelfline.session import checkpoint, default_output
+from shelfline.session import default_output, materialize
 
 _LATEST = ("shop", "name", "product_key", "price", "price_after_promotion", "promotion", "url")
 _SCHEMA = (
@@ -35,13 +35,14 @@ def _merged(rows: DataFrame, keys: Sequence[str], latest: Sequence[str], **sums:
     ).selectExpr("* EXCEPT (latest)", "latest.*")
 
 
+def _by_code(listings: DataFrame) -> DataFrame:
+    return _merged(listings, ["code"], _LATEST, sightings="sum(sightings)")
+
+
 def listings_of(cards: DataFrame, rules: CatalogRules) -> DataFrame:
-    """A row in the master's form for each spelling among the good raw ``cards``."""
-    dated = cards.where("error IS NULL").selectExpr(
-        "card_id", "shop", *CARD_FIELDS, "fetched_at", "crawl_date AS first_seen"
-    )
+    """A row in the master's form for each spelling among distinct, good raw ``cards``."""
     spellings = _merged(
-        dated.distinct().selectExpr("*", "first_seen AS last_seen"),
+        cards.selectExpr("*", "crawl_date AS first_seen", "crawl_date AS last_seen"),
         SPELLING,
         [name for name in CARD_FIELDS if name not in SPELLING],
         sightings="count(*)",
@@ -53,17 +54,22 @@ def listings_of(cards: DataFrame, rules: CatalogRules) -> DataFrame:
 class ListingMaster(BatchLoad):
     """The table ``listings``, in buckets by code. One aggregation inserts and updates alike."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
-        super().__init__(spark, output_dir)
+    def __init__(
+        self, spark: SparkSession, output_dir: str, rules: CatalogRules, buckets: int | None = None
+    ):
+        super().__init__(spark, output_dir, buckets)
         self._rules = rules
-        self._listings = self.state.table("listings", _SCHEMA, bucket=self.state.bucket_of("code"))
+        self._loaded = LoadedCards(self.state)
+        self._listings = self.state.table("listings", _SCHEMA, ["code"])
 
     def update(self, cards: DataFrame) -> None:
-        arriving = checkpoint(listings_of(cards, self._rules))
-        buckets = self._listings.parts_of(arriving)
-        both = arriving.union(self._listings.read(buckets))
-        merged = _merged(both, ["code"], _LATEST, sightings="sum(sightings)")
-        self._listings.replace(buckets, merged)
+        fresh = self._loaded.take_new(cards.where("error IS NULL"))
+        arriving = materialize(_by_code(listings_of(fresh, self._rules)))
+        own = f"struct({', '.join(name for name in arriving.columns if name != 'code')})"
+        both = self._listings.look_up(arriving, "stored").selectExpr(
+            "code", f"inline(concat(stored, array({own})))"
+        )
+        self._listings.upsert(_by_code(both))
 
     def read(self) -> DataFrame:
         return self._listings.read().drop(*SIGHTING_ORDER)
@@ -74,6 +80,7 @@ def listing_upsert(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert newly landed cards into the master table, where a late card never hides a newer one.
 
@@ -81,4 +88,4 @@ def listing_upsert(
     """
     output_dir = output_dir or default_output(spark, "listing_upsert")
     rules = CatalogRules.read(spark, data_dir)
-    return ListingMaster(spark, output_dir, rules).catch_up(data_dir, batches)
+    return ListingMaster(spark, output_dir, rules, buckets).catch_up(data_dir, batches)

@@ -1,33 +1,27 @@
-"""What the batch-wise loads share: taking each card once, whenever and however often it comes."""
+"""What the batch-wise loads share: resuming, and taking each card once."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.operators.arrivals import in_order_of_arrival, new_arrivals
+from shelfline.operators.arrivals import Arrivals, in_order_of_arrival
 from shelfline.sinks.state import JobState
 
 DEFAULT_BATCHES = 2
 
 
 class BatchLoad(ABC):
-    """A stored table that ends the same however its cards are cut into batches, or repeated.
+    """A stored table that ends the same however its cards are cut into batches, or repeated."""
 
-    The table ``loaded_cards`` gets a batch's ids in the same step in which the batch takes effect.
-    Copies of a card share their date, so a batch looks only at the ids of its own dates.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.state = JobState(spark, output_dir)
-        self._loaded = self.state.table(
-            "loaded_cards", "card_id BIGINT, crawl_date DATE", crawl_date="crawl_date"
-        )
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int | None = None):
+        self.state = JobState(spark, output_dir, buckets)
 
     @abstractmethod
     def update(self, cards: DataFrame) -> None:
-        """Change the tables of ``state`` for raw cards that no earlier batch had."""
+        """Change the tables of ``state`` for raw cards, which an earlier batch may have had."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -36,13 +30,30 @@ class BatchLoad(ABC):
     def load(self, cards: DataFrame) -> None:
         """Apply one batch of raw cards."""
         with self.state.batch():
-            dates, fresh = self._loaded.unseen(cards, "card_id")
-            self._loaded.append(dates, fresh.select("card_id", "crawl_date").distinct())
-            self.update(fresh)
+            self.update(cards)
 
     def catch_up(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Load the files of ``raw_cards`` that are new, in order of arrival; return the table."""
-        with new_arrivals(self.state.spark, data_dir, "raw_cards", self.state.folder) as cards:
-            for batch in in_order_of_arrival(cards, batches):
-                self.load(batch.rows_of(cards))
+        """Load the rows of ``raw_cards`` that are new, in order of arrival; return the table."""
+        arrivals = Arrivals(self.state.spark, data_dir, "raw_cards", self.state.folder)
+        spans = in_order_of_arrival(arrivals.rows, batches)
+        for span in spans:
+            self.load(span.rows_of(arrivals.rows))
+            if span != spans[-1]:
+                arrivals.mark_taken(span.until)
+        arrivals.mark_taken()
         return self.read()
+
+
+class LoadedCards:
+    """The table ``loaded_cards``, which gets a batch's ids in the step in which it takes effect."""
+
+    def __init__(self, state: JobState):
+        self._ids = state.table("loaded_cards", "card_id BIGINT", ["card_id"])
+
+    def take_new(self, cards: DataFrame) -> DataFrame:
+        """Each card that no earlier batch had, once. Ids outside their range are not read."""
+        ids = cards.select("card_id")
+        ends = ids.selectExpr("min(card_id)", "max(card_id)").first()
+        in_range = F.col("card_id").between(*map(F.lit, ends))
+        self._ids.upsert(self._ids.unseen(ids, in_range))
+        return self._ids.unseen(cards, in_range)

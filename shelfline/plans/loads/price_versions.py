@@ -1,9 +1,10 @@
-"""The stored history of every listing's prices as validity intervals."""
+"""The stored history of every listing's prices as validity intervals.
 
-from __future__ import annotations
+A code has at most one closing price and one version a day, so all that a batch needs of it fits one
+row. The batch is joined to the buckets of both tables, and each code is then restated in place.
+"""
 
-from datetime import date
-from posixpath import dirname
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,102 +13,98 @@ from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.reductions import SIGHTING_ORDER, closing_prices
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad
-from shelfline.session import checkpoint, default_output
-from shelfline.sinks.state import level_values
+from shelfline.session import default_output, materialize
 
-_PRICES = ("price", "price_after_promotion")
+_CLOSE = (*SIGHTING_ORDER, "price", "price_after_promotion")
 _PRICE_SCHEMA = "price BIGINT, price_after_promotion BIGINT"
 
+# The version that began before ``since`` weighs as much as its days before then, so the older
+# closing prices are never read.
+_OBSERVATIONS = """
+    concat(
+        transform(filter(reopened, old -> old.valid_from < since), old -> named_struct(
+            'day', old.valid_from,
+            'prices', array(old.price, old.price_after_promotion),
+            'days', old.days_seen
+                - size(filter(known, day -> nvl(day.crawl_date < old.valid_to, true)))
+        )),
+        transform(closes, day -> named_struct(
+            'day', day.crawl_date, 'prices', array(day.price, day.price_after_promotion), 'days', 1L
+        ))
+    ) AS seen
+"""
+_STARTS = """
+    filter(sequence(0, size(seen) - 1), n -> NOT seen[n].prices <=> get(seen, n - 1).prices)
+    AS starts
+"""
+_VERSIONS = """
+    transform(starts, (place, n) -> named_struct(
+        'valid_from', seen[place].day,
+        'valid_to', get(seen, get(starts, n + 1)).day,
+        'price', seen[place].prices[0],
+        'price_after_promotion', seen[place].prices[1],
+        'days_seen', seen[place].days + nvl(get(starts, n + 1), size(seen)) - place - 1
+    )) AS versions
+"""
+
+
+def with_closes(codes: DataFrame) -> DataFrame:
+    """Add ``closes``: from ``since`` on, each day's last of the ``known`` and ``arriving`` ones."""
+    recent = "filter(known, day -> day.crawl_date >= since) AS known"
+    last = "filter(days, (day, n) -> NOT day.crawl_date <=> get(days, n + 1).crawl_date) AS closes"
+    return (
+        codes.selectExpr("* EXCEPT (known)", recent)
+        .selectExpr("* EXCEPT (arriving)", "sort_array(concat(known, arriving)) AS days")
+        .selectExpr("* EXCEPT (days)", last)
+    )
 
-def merge_versions(stored: DataFrame, closes: DataFrame, since: date) -> DataFrame:
-    """The versions after restating all days from ``since`` on.
 
-    ``closes`` holds every closing price recorded for those days, with ``known`` set on those that
-    ``stored`` already counts. A version that began earlier enters as one observation weighing as
-    much as its days before ``since``, so the older closing prices are never read.
-    """
-    prices = f"struct({', '.join(_PRICES)})"
-    days = summarize(
-        closes.withColumnRenamed("crawl_date", "day"),
-        ["code", "day"],
-        prices=f"max_by({prices}, struct({', '.join(SIGHTING_ORDER)}))",
-        days_seen="1L",
-        recounted="bigint(any(known))",
-    )
-    earlier = F.col("valid_from") < F.lit(since)
-    versions = stored.select(
-        "code",
-        F.col("valid_from").alias("day"),
-        F.when(earlier, F.expr(prices)).alias("prices"),
-        "days_seen",
-        F.when(earlier, 0).otherwise(-F.col("days_seen")).alias("recounted"),
-    )
-    # The last earlier version gives up the restated days that no later version had counted.
-    in_order = "OVER (PARTITION BY code ORDER BY day)"
-    last_earlier = f"day = max(if(day < DATE '{since}', day, NULL)) OVER (PARTITION BY code)"
-    observations = (
-        days.unionByName(versions)
-        .selectExpr(
-            "code",
-            "day",
-            "prices",
-            f"days_seen - if({last_earlier}, sum(recounted) OVER (PARTITION BY code), 0)"
-            " AS days_seen",
-        )
-        .where("prices IS NOT NULL")
-        .selectExpr("*", f"NOT prices <=> lag(prices) {in_order} AS opens")
-        .selectExpr("*", "prices.*", f"max(if(opens, day, NULL)) {in_order} AS valid_from")
-    )
-    merged = summarize(observations, ["code", "valid_from", *_PRICES], days_seen="sum(days_seen)")
-    return merged.selectExpr(
-        "code",
-        "valid_from",
-        "lead(valid_from) OVER (PARTITION BY code ORDER BY valid_from) AS valid_to",
-        *_PRICES,
-        "days_seen",
+def changed_versions(codes: DataFrame) -> DataFrame:
+    """The versions that ``closes`` opens or corrects, and the ``stored`` ones it has ``removed``."""
+    reopened = "filter(stored, old -> nvl(old.valid_to >= since, true)) AS reopened"
+    gone = "filter(reopened, old -> NOT array_contains(versions.valid_from, old.valid_from)) AS gone"
+    changes = "posexplode(concat(gone, array_except(versions, reopened))) AS (place, change)"
+    for step in (reopened, _OBSERVATIONS, _STARTS, _VERSIONS, gone):
+        codes = codes.selectExpr("*", step)
+    return codes.selectExpr("code", "size(gone) AS removals", changes).selectExpr(
+        "code", "change.*", "place < removals AS removed"
     )
 
 
 class PriceVersions(BatchLoad):
-    """The table ``price_versions`` and its ``closing_prices``. A batch restates only its codes."""
+    """The table ``price_versions`` and its ``closing_prices``, both in buckets by code."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, rules: CatalogRules):
-        super().__init__(spark, output_dir)
+    def __init__(
+        self, spark: SparkSession, output_dir: str, rules: CatalogRules, buckets: int | None = None
+    ):
+        super().__init__(spark, output_dir, buckets)
         self._rules = rules
         self._versions = self.state.table(
             "price_versions",
             f"code STRING, valid_from DATE, valid_to DATE, {_PRICE_SCHEMA}, days_seen BIGINT",
-            bucket=self.state.bucket_of("code"),
+            ["code", "valid_from"],
+            bucket_by=["code"],
         )
         self._closes = self.state.table(
             "closing_prices",
             f"code STRING, crawl_date DATE, fetched_at TIMESTAMP, card_id BIGINT, {_PRICE_SCHEMA}",
-            bucket=self.state.bucket_of("code"),
-            month_end="last_day(crawl_date)",
+            ["code", "crawl_date"],
+            bucket_by=["code"],
         )
 
     def update(self, cards: DataFrame) -> None:
-        arriving = checkpoint(closing_prices(cards, self._rules, [*SIGHTING_ORDER, *_PRICES]))
-        (since,) = arriving.selectExpr("min(crawl_date)").first()
-        if since is None:
-            return
-        months = self._closes.parts_of(arriving)
-        self._closes.append(months, arriving)
-
-        buckets, codes = sorted({dirname(part) for part in months}), arriving.select("code")
-        known = self._known_closes(set(buckets), since).join(codes, "code", "semi")
-        closes = known.selectExpr("*", "true AS known").union(arriving.selectExpr("*", "false"))
-        stored = self._versions.read(buckets)
-        restated = merge_versions(stored.join(codes, "code", "semi"), closes, since)
-        self._versions.replace(buckets, stored.join(codes, "code", "anti").union(restated))
-
-    def _known_closes(self, buckets: set[str], since: date) -> DataFrame:
-        parts = [
-            part
-            for part in self._closes.parts()
-            if dirname(part) in buckets and level_values(part)["month_end"] >= str(since)
-        ]
-        return self._closes.read(parts).where(F.col("crawl_date") >= F.lit(since))
+        codes = materialize(
+            summarize(
+                closing_prices(cards, self._rules, _CLOSE),
+                ["code"],
+                since="min(crawl_date)",
+                arriving=f"collect_list(struct(crawl_date, {', '.join(_CLOSE)}))",
+            )
+        )
+        recent = F.col("crawl_date") >= F.lit(codes.selectExpr("min(since)").first()[0])
+        codes = with_closes(self._closes.look_up(codes, "known", recent))
+        self._closes.upsert(codes.selectExpr("code", "inline(array_except(closes, known))"))
+        self._versions.upsert(changed_versions(self._versions.look_up(codes, "stored")))
 
     def read(self) -> DataFrame:
         return self._versions.read()
@@ -118,6 +115,7 @@ def price_history_merge(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge newly landed cards into the validity intervals of each listing's prices.
 
@@ -127,4 +125,4 @@ def price_history_merge(
     """
     output_dir = output_dir or default_output(spark, "price_history_merge")
     rules = CatalogRules.read(spark, data_dir)
-    return PriceVersions(spark, output_dir, rules).catch_up(data_dir, batches)
+    return PriceVersions(spark, output_dir, rules, buckets).catch_up(data_dir, batches)

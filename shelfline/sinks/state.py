@@ -1,192 +1,193 @@
-"""The tables that a load or a stream keeps up to date, at a cost that follows the batch.
+"""The keyed tables that a load or a stream keeps up to date, and the record of its progress.
 
-A table is cut into parts, by day or by a hash of its key, and a batch reads and writes only the
-parts that it touches. New rows go to a ``slot`` folder of their part that is not in use. A
-manifest, written last, then names the live slots of all the job's tables at once. So a batch takes
-effect as a whole or not at all, and the last finished state stays readable. Slots are reused, never
-deleted.
+Each is a bucketed, sorted Spark table. A batch adds only the rows that it changes, as the partition
+``version=N``, and a key's latest version counts. All rows of a key lie in one bucket, so reading,
+joining and compacting a table never shuffle it.
+
+The commit record is written last and names the versions that count. So a batch takes effect in all
+of a job's tables or in none. Partitions before the record's ``since`` are never read again.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
-from dataclasses import dataclass
-from functools import cached_property
-from urllib.parse import unquote
+from functools import cached_property, partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfline.operators.aggregates import summarize
-from shelfline.session import collect_bounded, together
-from shelfline.sinks.tables import MAX_PARTITIONS_PER_BATCH, read_folders, write_partitioned
-from shelfline.storage import read_json, write_json
-
-# So many slots of one generation are merged into one of the next, which keeps their number
-# logarithmic in the number of batches.
-SLOTS_PER_MERGE = 4
+from shelfline.operators.aggregates import last_per_key, summarize
+from shelfline.session import temporary_tables, together
+from shelfline.storage import exists, qualified, read_json, write_json
 
-# A part is named by its folder, like "crawl_date=2025-03-03". It has a generation per live slot.
-Slots = dict[str, int]
+COMPACT_EVERY = 50
 
-# The signs that Spark percent-encodes in the names of partition folders.
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+Write = Callable[[], object]
 
 
 class JobState:
-    """The tables below one folder. The first batch fixes ``buckets``, by default one per core."""
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self.spark, self.folder = spark, folder
-        stored = filter(None, (read_json(spark, self._manifest_path(turn)) for turn in (0, 1)))
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        new = {"batches": 0, "buckets": buckets, "live": {}}
-        self._manifest = max(stored, key=lambda manifest: manifest["batches"], default=new)
-        self._staged: list[tuple[str, dict[str, Slots], Callable[[], None]]] = []
+    """The tables below one folder, which are compacted after ``compact_every`` batches.
+
+    The first batch fixes the number of ``buckets``, by default that of the shuffle partitions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: int | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self.spark, self.folder, self.compact_every = spark, folder, compact_every
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        new = {"batches": 0, "version": 0, "since": 1, "buckets": buckets}
+        stored = filter(None, (read_json(spark, self._record_path(turn)) for turn in (0, 1)))
+        self._record = max(stored, key=lambda record: record["version"], default=new)
+        self._tables: list[KeyedTable] = []
+        self._writes: list[Write] = []
 
     @property
     def batches(self) -> int:
         """How many batches have taken effect."""
-        return self._manifest["batches"]
+        return self._record["batches"]
 
-    def bucket_of(self, key: str) -> str:
-        """The SQL for a key's bucket."""
-        return f"pmod(xxhash64({key}), {self._manifest['buckets']})"
+    @property
+    def buckets(self) -> int:
+        """Into how many buckets each table is cut."""
+        return self._record["buckets"]
 
-    def table(self, name: str, schema: str, /, **levels: str) -> StateTable:
-        """A table with a part for each value of the ``levels``, which are SQL and never null."""
-        return StateTable(self, name, schema, levels)
+    @property
+    def versions(self) -> range:
+        """The versions that count. The next one to be written is their ``stop``."""
+        return range(self._record["since"], self._record["version"] + 1)
+
+    def table(
+        self, name: str, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        """A table with one row per value of ``keys``, bucketed by some of them or else by all."""
+        self._tables.append(KeyedTable(self, name, schema, list(keys), list(bucket_by or keys)))
+        return self._tables[-1]
 
     @contextmanager
     def batch(self) -> Iterator[None]:
         """All changes within take effect together at the end; until then tables read as before."""
-        self._staged = []
-        yield
-        manifest = deepcopy(self._manifest) | {"batches": self.batches + 1}
-        for table, slots, _ in self._staged:
-            manifest["live"].setdefault(table, {}).update(slots)
-        together(self.spark, *(write for *_, write in self._staged))
-        write_json(self.spark, self._manifest_path(manifest["batches"]), manifest)
-        self._manifest = manifest
-
-    def live_slots(self, table: str) -> dict[str, Slots]:
-        """Where each part of a table lies."""
-        return self._manifest["live"].get(table, {})
-
-    def stage(self, table: str, slots: dict[str, Slots], write: Callable[[], None]) -> None:
-        """Have the current batch end with a write, after which these parts lie in these slots."""
-        self._staged.append((table, slots, write))
-
-    def _manifest_path(self, batches: int) -> str:
+        self._writes = []
+        with temporary_tables(self.spark):
+            yield
+            self._commit(self._writes, batches=self.batches + 1)
+        if len(self.versions) > self.compact_every:
+            self.compact()
+
+    def stage(self, write: Write) -> None:
+        """Have the current batch end with this write, side by side with its others."""
+        self._writes.append(write)
+
+    def compact(self) -> None:
+        """Have Spark write the current rows of each table as one version, which alone counts."""
+        self._commit([table.write_all for table in self._tables], since=self.versions.stop)
+
+    def _commit(self, writes: Sequence[Write], **changes: int) -> None:
+        for table in self._tables:
+            table.start_version()
+        together(self.spark, *writes)
+        record = self._record | changes | {"version": self.versions.stop}
+        write_json(self.spark, self._record_path(record["version"]), record)
+        self._record = record
+
+    def _record_path(self, version: int) -> str:
         """Two files take turns, so one that a stop cuts short leaves the other."""
-        return f"{self.folder}/_state_{batches % 2}.json"
-
+        return f"{self.folder}/_commit_{version % 2}.json"
 
-@dataclass(frozen=True)
-class StateTable:
-    """One table of a :class:`JobState`. A batch may change it once."""
 
-    state: JobState
-    name: str
-    schema: str
-    levels: Mapping[str, str]
+class KeyedTable:
+    """One table of a :class:`JobState`. Its keys are never null."""
 
-    def parts(self) -> list[str]:
-        """All parts that have been written."""
-        return sorted(self.state.live_slots(self.name))
+    def __init__(
+        self, state: JobState, name: str, schema: str, keys: list[str], bucket_by: list[str]
+    ):
+        self._state, self._name, self._schema = state, name, schema
+        self._path = qualified(state.spark, f"{state.folder}/{name}")
+        self._keys, self._bucket_by = keys, bucket_by
+        self._columns = StructType.fromDDL(schema).names
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that the rows belong to; the calendar and the buckets bound their number."""
-        found = rows.selectExpr(*self._level_texts).distinct()
-        return list(map(self._folder, collect_bounded(found, MAX_PARTITIONS_PER_BATCH, "parts")))
+    def read(self) -> DataFrame:
+        """The rows as of the last finished batch. Filters on the keys reach the scan."""
+        return self._latest(self._all_versions())
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given parts, or of all, as of the last finished batch."""
-        live = self.state.live_slots(self.name)
-        return self._read(live if parts is None else {part: live.get(part, {}) for part in parts})
+    def look_up(self, rows: DataFrame, name: str, where: Column | str = "true") -> DataFrame:
+        """Add the array ``name`` of the stored rows that have the same bucket columns.
 
-    def unseen(self, rows: DataFrame, key: str) -> tuple[list[str], DataFrame]:
-        """The parts of ``rows``, and those rows whose ``key`` these parts do not hold yet.
-
-        Stored files whose keys all lie outside the rows' range are skipped by their statistics.
+        Only ``rows`` are shuffled; they are read twice, so should be stored. A condition on the
+        keys, ``where``, lets the scan skip files.
         """
-        keys = rows.selectExpr(*self._level_texts, key)
-        ranges = summarize(keys, list(self.levels), low=f"min({key})", high=f"max({key})")
-        if not (found := collect_bounded(ranges, MAX_PARTITIONS_PER_BATCH, "parts")):
-            return [], rows
-        parts = list(map(self._folder, found))
-        in_range = F.col(key).between(min(row.low for row in found), max(row.high for row in found))
-        return parts, rows.join(self.read(parts).select(key).where(in_range), key, "anti")
-
-    def replace(self, parts: Sequence[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given parts."""
-        self._stage({part: ({}, 0) for part in parts}, rows)
-
-    def append(self, parts: Sequence[str], rows: DataFrame) -> None:
-        """Add ``rows`` to the given parts, merging slots that have piled up."""
-        live, plans, merged = self.state.live_slots(self.name), {}, {}
-        for part in parts:
-            slots, generation = live.get(part, {}), 0
-            while list(slots.values()).count(generation) == SLOTS_PER_MERGE - 1:
-                generation += 1
-            merged[part] = [slot for slot, each in slots.items() if each < generation]
-            staying = {slot: each for slot, each in slots.items() if each >= generation}
-            plans[part] = staying, generation
-        self._stage(plans, rows.selectExpr(*self._columns).union(self._read(merged)))
-
-    def _stage(self, plans: dict[str, tuple[Slots, int]], rows: DataFrame) -> None:
-        """Write to a free slot of each part, given with the slots that stay and a generation."""
-        if not plans:
-            return
-        spark, live = rows.sparkSession, self.state.live_slots(self.name)
-        free = {part: _free_slot(live.get(part, {})) for part in plans}
-        targets = [level_values(part) | {"slot": slot} for part, slot in free.items()]
-        slots = spark.createDataFrame(pa.Table.from_pylist(targets))
-        own = [name for name in self._columns if name not in self.levels]
-        placed = rows.selectExpr(*own, *self._level_texts, "true AS _live").join(
-            F.broadcast(slots), list(self.levels)
-        )
-        # A blank row for each slot clears what it held before, even if it gets no other rows.
-        placed = placed.unionByName(slots.coalesce(1), allowMissingColumns=True)
-
-        def write() -> None:
-            path = f"{self.state.folder}/{self.name}"
-            write_partitioned(placed, path, [*self.levels, "slot"], "dynamic")
-
-        after = {part: staying | {free[part]: new} for part, (staying, new) in plans.items()}
-        self.state.stage(self.name, after, write)
-
-    def _read(self, slots: Mapping[str, Iterable[str]]) -> DataFrame:
-        folders = [f"{part}/slot={slot}" for part in slots for slot in slots[part]]
-        root, schema = f"{self.state.folder}/{self.name}", f"{self.schema}, _live BOOLEAN"
-        stored = read_folders(self.state.spark, root, schema, folders)
-        return stored.where("_live").selectExpr(*self._columns)
+        rows, by = self._in_buckets(rows), self._bucket_by
+        matching = self._latest(self._all_versions().where(where).join(rows.select(by), by, "semi"))
+        others = ", ".join(column for column in self._columns if column not in by)
+        stored = summarize(matching, by, **{name: f"collect_list(struct({others}))"})
+        return rows.join(stored, by, "left").withColumn(name, F.expr(f"nvl({name}, array())"))
+
+    def unseen(self, rows: DataFrame, where: Column | str = "true") -> DataFrame:
+        """The distinct rows whose keys the table has never held; ``where`` as in ``look_up``."""
+        stored = self._all_versions().where(where)
+        return self._in_buckets(rows).join(stored, self._keys, "anti").distinct()
+
+    def differences(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The changes that turn some rows of the table into others."""
+        row = f"struct({', '.join(self._columns)})"
+        old = before.selectExpr(*self._keys, f"{row} AS old")
+        both = old.join(after.selectExpr(*self._keys, f"{row} AS new"), self._keys, "full")
+        changed = both.where("NOT old <=> new")
+        return changed.selectExpr("inline(array(nvl(new, old)))", "new IS NULL AS removed")
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Have the current batch store these rows, one per key, or drop the ``removed`` ones."""
+        self._state.stage(partial(self._write, self._in_buckets(changes)))
+
+    def start_version(self) -> None:
+        """Overwrite what a failed attempt has written of the next version."""
+        spark, version = self._state.spark, self._state.versions.stop
+        if exists(spark, f"{self._path}/version={version}"):
+            nothing = spark.createDataFrame([], f"{self._schema}, removed BOOLEAN").limit(0)
+            target = f"{self._catalog_name} PARTITION (version = {version})"
+            spark.sql(f"INSERT OVERWRITE {target} TABLE {{nothing}}", nothing=nothing)
+
+    def write_all(self) -> None:
+        """Make the next version hold all current rows."""
+        self._write(self.read())
+
+    def _write(self, rows: DataFrame) -> None:
+        removed = "removed" if "removed" in rows.columns else "false"
+        versioned = rows.selectExpr(*self._columns, removed, str(self._state.versions.stop))
+        versioned.write.insertInto(self._catalog_name)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._state.buckets, *self._bucket_by)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [column for column in self._columns if column not in self._keys]
+        latest = last_per_key(rows, self._keys, ["version"], [*values, "removed"])
+        return latest.where("NOT removed").selectExpr(*self._columns)
+
+    def _all_versions(self) -> DataFrame:
+        versions, table = self._state.versions, self._state.spark.table(self._catalog_name)
+        counting = table.where(f"version >= {versions.start} AND version < {versions.stop}")
+        return counting if versions else counting.limit(0)
 
     @cached_property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    @property
-    def _level_texts(self) -> list[str]:
-        return [f"string({sql}) AS {name}" for name, sql in self.levels.items()]
-
-    def _folder(self, values: Row) -> str:
-        def escaped(name: str) -> str:
-            return _ESCAPED.sub(lambda sign: f"%{ord(sign[0]):02X}", values[name])
-
-        return "/".join(f"{name}={escaped(name)}" for name in self.levels)
-
-
-def level_values(part: str) -> dict[str, str]:
-    """The value of each level in a part's name, as text."""
-    levels = (level.split("=") for level in part.split("/"))
-    return {name: unquote(value) for name, value in levels}
-
-
-def _free_slot(used: Slots) -> str:
-    return next(slot for slot in map(str, range(len(used) + 1)) if slot not in used)
+    def _catalog_name(self) -> str:
+        """Spark knows buckets only through its catalog, so the folder is entered there."""
+        spark, path = self._state.spark, self._path
+        definition = f"""
+            ({self._schema}, removed BOOLEAN, version INT) USING parquet PARTITIONED BY (version)
+            CLUSTERED BY ({", ".join(self._bucket_by)}) SORTED BY ({", ".join(self._keys)})
+            INTO {self._state.buckets} BUCKETS
+        """
+        digest = hashlib.sha1((path + definition).encode()).hexdigest()
+        name = f"shelfline_{self._name}_{digest[:16]}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION :path", {"path": path})
+        if partitions := " ".join(f"PARTITION (version = {n})" for n in self._state.versions):
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        return name

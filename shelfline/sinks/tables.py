@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,3 +94,34 @@ class DatedTable:
     def _date_folders(self) -> list[str]:
         names = child_names(self.spark, self.path)
         return [name for name in names if name.startswith("crawl_date=")]
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table that only grows, partitioned by a date, any further ``partitions`` and ``batch``."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partitions: Sequence[str]
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows, in place of those that an earlier attempt at it has written."""
+        numbered = rows.selectExpr(*self._columns, f"{batch} AS batch")
+        write_partitioned(numbered, self.path, [*self.partitions, "batch"], "dynamic")
+
+    def read(self, batches: int | None = None, days: Callable[[date], bool] = bool) -> DataFrame:
+        """The rows of the first so many batches, or of all. Only the wanted ``days`` are listed."""
+        prefix = f"{self.partitions[0]}="
+        folders = [
+            name
+            for name in child_names(self.spark, self.path)
+            if name.startswith(prefix) and days(date.fromisoformat(name.removeprefix(prefix)))
+        ]
+        rows = read_folders(self.spark, self.path, f"{self.schema}, batch INT", folders)
+        finished = rows if batches is None else rows.where(f"batch < {batches}")
+        return finished.selectExpr(*self._columns)
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names

@@ -15,12 +15,24 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = locate(spark, path)
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    files, location = locate(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     files, location = locate(spark, path)
@@ -29,6 +41,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    files, location = locate(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The stored size of a file, or of everything below a folder."""
     files, location = locate(spark, path)

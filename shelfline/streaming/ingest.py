@@ -1,7 +1,6 @@
 """Filling the catalogue from streams of cards and of pages.
 
-The tables themselves say what has been seen. Copies share their crawl date, so a batch reads only
-the ids stored under its own dates, and of those only the files that reach into its range of ids.
+The state store holds the ids that have been seen, so a batch reads nothing of the stored tables.
 """
 
 from __future__ import annotations
@@ -13,67 +12,53 @@ from shelfline.functions.dates import LATE_AFTER_HOURS, landed_within
 from shelfline.operators.catalog import CatalogRules
 from shelfline.operators.validation import with_reject_reason
 from shelfline.schemas import CARD_FIELD_SCHEMA, CATALOG_SCHEMA, TABLE_SCHEMAS
-from shelfline.session import checkpoint, together
-from shelfline.sinks.state import StateTable
-from shelfline.sources.pages import cut_cards, read_layouts
+from shelfline.session import materialize
+from shelfline.sinks.tables import AppendedTable
+from shelfline.sources.pages import card_array, read_layouts
 from shelfline.streaming.job import StreamJob
 
 
 class Ingest(StreamJob):
-    """Cards into ``catalog``; failed ones and those of unknown shops into ``rejected_cards``.
+    """Cards into ``catalog``; failed ones and those of unknown shops into ``rejected_cards``."""
 
-    ``key`` names what is delivered as a whole, and so is stored once.
-    """
-
-    key: str
     catalog_schema: str
     reject_schema: str
     partitions: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(spark, data_dir, output_dir)
-        self._rules = CatalogRules.read(spark, data_dir)
+    def prepare(self) -> None:
+        self._rules = CatalogRules.read(self.spark, self.data_dir)
         self._catalog = self._table("catalog", self.catalog_schema, *self.partitions)
         self.rejects = self._table("rejected_cards", f"{self.reject_schema}, reason STRING")
 
-    def _table(self, name: str, schema: str, *partitions: str) -> StateTable:
-        levels = {column: column for column in ("crawl_date", *partitions)}
-        return self.state.table(name, schema, **levels)
+    def _table(self, name: str, schema: str, *partitions: str) -> AppendedTable:
+        path = f"{self.output_dir}/{name}"
+        return AppendedTable(self.spark, path, schema, ("crawl_date", *partitions))
 
     def update(self, rows: DataFrame) -> None:
-        cards = with_reject_reason(rows, self._rules.shops)
-
-        def accept() -> None:
-            labels = self._rules.shops.selectExpr("shop", "shop_label AS source")
-            good = rows.where("error IS NULL").join(labels, "shop")
-            parts, fresh = self._catalog.unseen(good, self.key)
-            late = ~F.expr(landed_within(LATE_AFTER_HOURS))
-            described = self._rules.describe(fresh.distinct()).withColumn("late", late)
-            self._catalog.append(parts, described)
-
-        def quarantine() -> None:
-            parts, fresh = self.rejects.unseen(cards.where("reason IS NOT NULL"), self.key)
-            self.rejects.append(parts, fresh.distinct())
-
-        together(rows.sparkSession, accept, quarantine)
+        cards = materialize(rows)
+        late = ~F.expr(landed_within(LATE_AFTER_HOURS))
+        self.append(self._catalog, self._rules.accept(cards).withColumn("late", late))
+        checked = with_reject_reason(cards, self._rules.shops)
+        self.append(self.rejects, checked.where("reason IS NOT NULL"))
 
     def result(self) -> DataFrame:
-        return self._catalog.read()
+        return self._catalog.read(self.state.batches)
 
 
 class CardIngest(Ingest):
     """The ingest of cards that the browser has already cut out."""
 
-    key = "card_id"
     catalog_schema = f"card_id BIGINT, {CATALOG_SCHEMA}, late BOOLEAN"
     reject_schema = TABLE_SCHEMAS["raw_cards"]
 
+    def transform(self, cards: DataFrame) -> DataFrame:
+        return cards.dropDuplicates(["card_id"])
+
 
 class PageIngest(Ingest):
-    """The ingest of the cards on landed pages."""
+    """The ingest of the cards on landed pages. They are cut out first, so no HTML is shuffled."""
 
     tables = ("landed_pages",)
-    key = "page_id"
     catalog_schema = f"page_id BIGINT, ordinal INT, {CATALOG_SCHEMA}"
     reject_schema = (
         "page_id BIGINT, ordinal INT, run_id BIGINT, shop STRING, page_no INT, crawl_date DATE, "
@@ -81,12 +66,14 @@ class PageIngest(Ingest):
     )
     partitions = ("source",)
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(spark, data_dir, output_dir)
-        self._layouts = read_layouts(spark, data_dir)
-
-    def update(self, rows: DataFrame) -> None:
-        super().update(checkpoint(cut_cards(rows, self._layouts)))
+    def transform(self, pages: DataFrame) -> DataFrame:
+        return (
+            pages.withColumn("cards", card_array(read_layouts(self.spark, self.data_dir)))
+            .drop("html")
+            .dropDuplicates(["page_id"])
+            .selectExpr("* EXCEPT (cards)", "posexplode(cards) AS (place, card)")
+            .selectExpr("* EXCEPT (place, card)", "place + 1 AS ordinal", "card.*")
+        )
 
 
 def stream_card_ingest(

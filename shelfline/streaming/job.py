@@ -4,52 +4,81 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from contextlib import ExitStack
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.operators.arrivals import in_order_of_arrival, new_arrivals
+from shelfline.operators.arrivals import Arrivals, Batch, in_order_of_arrival
 from shelfline.schemas import TABLE_SCHEMAS
-from shelfline.session import default_output
+from shelfline.session import default_output, setting, together
 from shelfline.sinks.state import JobState
+from shelfline.sinks.tables import AppendedTable
 
 REPLAY_BATCHES = 3
 
+# State lies on the executors' disks instead of their heaps, and a batch saves only its changes.
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream from the folders ``LANDING_DIR/TABLE`` into tables below ``output_dir``.
 
-    Rows may come in any order, and again at any later time, so no watermark could end the wait for
-    them. The job's tables are its only state. A batch changes them all at once, and a row that they
-    already reflect changes nothing, so a batch that Spark repeats after a stop does no harm.
+    What the job must remember is in Spark's state store, which hands on only the keys that a batch
+    touches. Rows may come in any order, and again at any later time, so there is no watermark and
+    none is dropped. A batch that Spark repeats after a stop is not stored twice.
     """
 
     tables: tuple[str, ...] = ("raw_cards",)
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = output_dir or default_output(spark, type(self).__name__)
-        self.state = JobState(spark, self.output_dir)
+        self.state = JobState(spark, self.output_dir, buckets)
+        self.prepare()
+
+    @abstractmethod
+    def prepare(self) -> None:
+        """Read the job's configuration and declare its tables."""
 
+    @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The stream whose batches are stored, given the streams of ``tables``."""
-        return streams[0]
+        """The stateful stream whose updates are stored, given the streams of ``tables``."""
 
     @abstractmethod
     def update(self, rows: DataFrame) -> None:
-        """Change the tables of ``state`` for the rows of one batch."""
+        """Change the job's tables for one batch of updates, which must be read exactly once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def append(self, table: AppendedTable, rows: DataFrame) -> None:
+        """Have the current batch add the rows to a table."""
+        self.state.stage(partial(table.append, rows, self.state.batches))
+
     def store(self, rows: DataFrame, batch: int) -> None:
         """Bring the job's tables up to date with one of Spark's batches."""
-        with self.state.batch():
-            self.update(rows)
+        if batch == self.state.batches:
+            with self.state.batch():
+                self.update(rows)
+        elif batch == self.state.batches - 1:
+            # The tables have this batch already, but the state store moves on only if it is read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            raise ValueError(f"the progress in {self.output_dir} is not that of its tables")
 
     def start(
         self, landing_dir: str, every: str | None = None, **source_options: str
@@ -61,13 +90,19 @@ class StreamJob(ABC):
             .parquet(f"{landing_dir}/{table}")
             for table in self.tables
         ]
-        return (
+        writer = (
             self.transform(*streams)
-            .writeStream.foreachBatch(self.store)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with ExitStack() as tuned:
+            for name, value in _STATE_STORE.items():
+                tuned.enter_context(
+                    setting(self.spark, f"spark.sql.streaming.stateStore.{name}", value)
+                )
+            return writer.start()
 
     def replay(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Catch up on the data folder's files that are new to the job, in order of arrival.
@@ -76,19 +111,21 @@ class StreamJob(ABC):
         where a live feed can take over afterwards. Returns :meth:`result`.
         """
         landing_dir = f"{self.output_dir}/landing"
-        with ExitStack() as ledgers:
-            new = {
-                table: ledgers.enter_context(
-                    new_arrivals(self.spark, self.data_dir, table, self.output_dir)
-                )
-                for table in self.tables
-            }
-            times = [_with_arrival(rows).select("landed_at") for rows in new.values()]
-            for batch in in_order_of_arrival(reduce(DataFrame.union, times), batches):
-                for table, rows in new.items():
-                    landed = batch.rows_of(_with_arrival(rows)).selectExpr(*rows.columns)
-                    landed.write.mode("append").parquet(f"{landing_dir}/{table}")
-                self.start(landing_dir).awaitTermination()
+        new = {
+            table: Arrivals(self.spark, self.data_dir, table, self.output_dir)
+            for table in self.tables
+        }
+
+        def land(batch: Batch, table: str) -> None:
+            rows = new[table].rows
+            landed = batch.rows_of(_with_arrival(rows)).selectExpr(*rows.columns)
+            landed.write.mode("append").parquet(f"{landing_dir}/{table}")
+
+        times = [_with_arrival(each.rows).select("landed_at") for each in new.values()]
+        for batch in in_order_of_arrival(reduce(DataFrame.union, times), batches):
+            together(self.spark, *(partial(land, batch, table) for table in new))
+            self.start(landing_dir).awaitTermination()
+        together(self.spark, *(each.mark_taken for each in new.values()))
         return self.result()
 
 

@@ -7,133 +7,103 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import HOUR_START, MAX_DELAY_HOURS, landed_within, utc_day
+from shelfline.functions.dates import HOUR_START, MAX_DELAY_HOURS, landed_within, period_of
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import with_prices
 from shelfline.operators.requests import shop_keys, source_requests
-from shelfline.session import checkpoint
 from shelfline.sources.tables import read_table
 from shelfline.streaming.job import StreamJob
 
-DEADLINE_MICROS = 3_600_000_000
+DEADLINE_SECONDS = 3600
 
 
 class HourlyCounts(StreamJob):
-    """The table ``hourly_counts``: cards, failures and missing prices per shop and UTC hour.
+    """The table ``hourly_counts``: cards, failures and missing prices per shop and UTC hour."""
 
-    ``counted_cards`` keeps the ids by crawl date, which copies share, so each card counts once.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(spark, data_dir, output_dir)
-        self._counted = self.state.table(
-            "counted_cards", "card_id BIGINT, crawl_date DATE", crawl_date="crawl_date"
-        )
+    def prepare(self) -> None:
         self._counts = self.state.table(
             "hourly_counts",
             "shop STRING, hour_start TIMESTAMP, cards BIGINT, failed BIGINT, no_price BIGINT",
-            day=utc_day("hour_start"),
+            ["shop", "hour_start"],
         )
 
-    def update(self, rows: DataFrame) -> None:
-        timely = with_prices(rows.where(landed_within(MAX_DELAY_HOURS))).selectExpr(
+    def transform(self, cards: DataFrame) -> DataFrame:
+        timely = with_prices(cards.where(landed_within(MAX_DELAY_HOURS))).selectExpr(
             "card_id",
-            "crawl_date",
             "shop",
             HOUR_START,
-            "1L AS cards",
-            "bigint(error IS NOT NULL) AS failed",
-            "bigint(error IS NULL AND price_after_promotion = 0) AS no_price",
+            "error IS NOT NULL AS failed",
+            "error IS NULL AND price_after_promotion = 0 AS no_price",
+        )
+        return summarize(
+            timely.dropDuplicates(["card_id"]),
+            ["shop", "hour_start"],
+            cards="count(*)",
+            failed="count_if(failed)",
+            no_price="count_if(no_price)",
         )
-        dates, fresh = self._counted.unseen(timely, "card_id")
-        fresh = checkpoint(fresh.distinct())
-        self._counted.append(dates, fresh)
 
-        days = self._counts.parts_of(fresh)
-        both = self._counts.read(days).unionByName(fresh.drop("card_id", "crawl_date"))
-        totals = {name: f"sum({name})" for name in ("cards", "failed", "no_price")}
-        self._counts.replace(days, summarize(both, ["shop", "hour_start"], **totals))
+    def update(self, rows: DataFrame) -> None:
+        self._counts.upsert(rows)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
-def _unmet(expected: DataFrame, deliveries: DataFrame) -> DataFrame:
-    in_time = F.expr(
-        "run.run_id = delivery.run_id AND run.shop = delivery.shop"
-        " AND landed >= unix_micros(started_at) AND landed <= unix_micros(deadline)"
-    )
-    return expected.alias("run").join(deliveries.alias("delivery"), in_time, "anti")
-
-
 class MissingShops(StreamJob):
     """The table ``awaited_shops``: the requested shops from which nothing has landed in time.
 
-    Any of the three streams may run ahead of the others, so deliveries are kept in a table as well,
-    and a delivery that is read late withdraws the miss.
+    Any of the three streams may run ahead of the others, and a delivery that is read late withdraws
+    the miss. The wait for a shop ends in the period after the one in which its run starts. So the
+    state needs only the last landing of each period and the first of the next.
     """
 
     tables = ("crawl_runs", "raw_cards", "landed_pages")
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(spark, data_dir, output_dir)
-        self._keys = shop_keys(read_table(spark, data_dir, "shops"))
-        self._deliveries = self.state.table(
-            "deliveries",
-            "run_id BIGINT, shop STRING, landed BIGINT",
-            day=utc_day("timestamp_micros(landed)"),
-        )
+    def prepare(self) -> None:
         self._awaited = self.state.table(
             "awaited_shops",
-            "run_id BIGINT, shop STRING, category_id BIGINT, started_at TIMESTAMP, "
-            "deadline TIMESTAMP",
-            day=utc_day("started_at"),
+            "run_id BIGINT, shop STRING, category_id BIGINT, deadline TIMESTAMP",
+            ["run_id", "shop"],
         )
 
     def transform(self, runs: DataFrame, cards: DataFrame, pages: DataFrame) -> DataFrame:
-        delivery = ["run_id", "shop", "landed_at"]
-        expected = source_requests(runs, self._keys).where("known").drop("request_no", "known")
-        delivered = cards.select(*delivery).union(pages.select(*delivery))
-        return expected.unionByName(delivered, allowMissingColumns=True)
-
-    def update(self, rows: DataFrame) -> None:
-        # A deadline's span covers the start or the end of any equally long period it touches, so
-        # each period's first and last landing stand for all its deliveries.
-        periods = rows.where("landed_at IS NOT NULL").selectExpr(
-            "*", "unix_micros(landed_at) AS landed", f"floor(landed / {DEADLINE_MICROS}) AS period"
+        requests = source_requests(runs, shop_keys(read_table(self.spark, self.data_dir, "shops")))
+        expected = requests.where("known").selectExpr(
+            "*", f"{period_of('started_at', DEADLINE_SECONDS)} AS period"
         )
-        ends = summarize(
-            periods, ["run_id", "shop", "period"], ends="array(min(landed), max(landed))"
+        landed = period_of("landed_at", DEADLINE_SECONDS)
+        roles = f"stack(2, {landed}, landed_at, NULL, {landed} - 1, NULL, landed_at)"
+        delivery = ["run_id", "shop", f"{roles} AS (period, within, following)"]
+        delivered = cards.selectExpr(*delivery).union(pages.selectExpr(*delivery))
+        deadline = f"timestamp_micros(unix_micros(started_at) + {DEADLINE_SECONDS * 10**6})"
+        return summarize(
+            expected.unionByName(delivered, allowMissingColumns=True),
+            ["run_id", "shop", "period"],
+            category_id="max(category_id)",
+            deadline=f"max({deadline})",
+            on_time=f"max(within) >= max(started_at) OR min(following) <= max({deadline})",
         )
-        delivered = checkpoint(ends.selectExpr("run_id", "shop", "explode(ends) AS landed"))
-        self._deliveries.append(self._deliveries.parts_of(delivered), delivered)
-
-        deadline = f"timestamp_micros(unix_micros(started_at) + {DEADLINE_MICROS}) AS deadline"
-        expected = rows.where("landed_at IS NULL").selectExpr("* EXCEPT (landed_at)", deadline)
-        in_time = "stack(2, unix_micros(started_at), unix_micros(deadline)) AS landed"
-        earlier = self._deliveries.read(self._deliveries.parts_of(expected.selectExpr(in_time)))
 
-        served = delivered.selectExpr(f"stack(2, landed, landed - {DEADLINE_MICROS}) AS start")
-        starts = expected.select("started_at").union(served.selectExpr("timestamp_micros(start)"))
-        days = self._awaited.parts_of(starts)
-        awaited = _unmet(expected, earlier).unionByName(self._awaited.read(days))
-        self._awaited.replace(days, _unmet(awaited, delivered).distinct())
+    def update(self, rows: DataFrame) -> None:
+        expected = rows.where("deadline IS NOT NULL")
+        self._awaited.upsert(expected.selectExpr("*", "on_time <=> true AS removed"))
 
     def result(self, as_of: datetime | None = None) -> DataFrame:
         """The shops whose deadline had passed at ``as_of``; by default, all awaited shops."""
-        awaited = self._awaited.read().drop("started_at")
+        awaited = self._awaited.read()
         return awaited.where(F.col("deadline") < F.lit(as_of)) if as_of else awaited
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Watch crawl health live: cards, failures and missing prices per shop and hour."""
-    return HourlyCounts(spark, data_dir, output_dir).replay()
+    return HourlyCounts(spark, data_dir, output_dir, buckets).replay()
 
 
 def stream_missing_shops(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Report the requested shops that deliver nothing within an hour of their run's start."""
-    return MissingShops(spark, data_dir, output_dir).replay()
+    return MissingShops(spark, data_dir, output_dir, buckets).replay()

@@ -2,67 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfline.functions.dates import MAX_DELAY_HOURS, landed_within, utc_day
+from shelfline.functions.dates import MAX_DELAY_HOURS, landed_within, period_of, utc_day
 from shelfline.functions.prices import EXACT_AMOUNT
 from shelfline.operators.aggregates import summarize
-from shelfline.operators.catalog import NAMED, CatalogRules
+from shelfline.operators.catalog import COMPARABLE, NAMED, CatalogRules
 from shelfline.operators.filters import where_computed
-from shelfline.operators.reductions import (
-    SIGHTING_ORDER,
-    current_offers,
-    latest_offers,
-    priced_cards,
-)
+from shelfline.operators.reductions import SIGHTING_ORDER, priced_cards
+from shelfline.operators.requests import shop_keys
 from shelfline.operators.sequences import with_preceding
-from shelfline.session import checkpoint
+from shelfline.session import collect_bounded, materialize
+from shelfline.sinks.tables import MAX_PARTITIONS_PER_BATCH, AppendedTable
 from shelfline.streaming.job import StreamJob
 
 ALERT_DROP_PERCENT = 10
 
+# In a stream this is the time of the batch, which stays the same when the batch is repeated.
+_BATCH_TIME = "unix_micros(current_timestamp())"
+
 
 class CheapestOffers(StreamJob):
-    """The table ``board``: per product key, the cheapest of the shops' current offers.
+    """The table ``board``: per product key, the shops' current ``offers`` and the cheapest of them.
 
-    A row also keeps the other shops' current offers, one of which takes over when a price rises.
+    The state store has the current offer per key and registered shop. A card touches its key in all
+    shops, so a batch hands on all offers of its keys, and the board is written without being read.
+    Keys whose offers have stayed as they were are not written.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(spark, data_dir, output_dir)
-        self._rules = CatalogRules.read(spark, data_dir)
+    def prepare(self) -> None:
+        self._rules = CatalogRules.read(self.spark, self.data_dir)
         self._board = self.state.table(
             "board",
             "product_key STRING, shop STRING, best_price BIGINT, crawl_date DATE, "
             "shop_count BIGINT, "
             "offers ARRAY<STRUCT<best_price: BIGINT, shop: STRING, crawl_date: DATE>>",
-            bucket=self.state.bucket_of("product_key"),
+            ["product_key"],
+        )
+
+    def transform(self, cards: DataFrame) -> DataFrame:
+        comparable = where_computed(self._rules.identify(priced_cards(cards)), COMPARABLE)
+        shops = F.lit(shop_keys(self._rules.shops)).cast("array<string>")
+        offer = (
+            "struct(-unix_date(crawl_date) AS staleness, price_after_promotion AS best_price,"
+            f" {_BATCH_TIME} AS since, crawl_date)"
         )
+        touches = comparable.withColumn("touched", F.explode(shops)).selectExpr(
+            "product_key", f"if(touched = shop, {offer}, NULL) AS offer", "touched AS shop"
+        )
+        current = summarize(touches, ["product_key", "shop"], offer="min(offer)")
+        return current.selectExpr("*", f"offer.since = {_BATCH_TIME} AS changed")
 
     def update(self, rows: DataFrame) -> None:
-        arriving = checkpoint(latest_offers(rows, self._rules))
-        buckets = self._board.parts_of(arriving)
-        standing = self._board.read(buckets).selectExpr("product_key", "inline(offers)")
         by_key = summarize(
-            current_offers(arriving.unionByName(standing)),
+            rows.where("offer IS NOT NULL"),
             ["product_key"],
+            changed="any(changed)",
             shop_count="count(*)",
-            offers="sort_array(collect_list(struct(best_price, shop, crawl_date)))",
+            offers="sort_array(collect_list(struct(offer.best_price, shop, offer.crawl_date)))",
         )
         cheapest = [f"offers[0].{name} AS {name}" for name in ("shop", "best_price", "crawl_date")]
-        self._board.replace(buckets, by_key.selectExpr("*", *cheapest))
+        self._board.upsert(by_key.where("changed").selectExpr("*", *cheapest))
 
     def result(self) -> DataFrame:
         return self._board.read().drop("offers")
 
 
-def find_drops(sightings: DataFrame) -> DataFrame:
-    """The sightings whose ``new_price`` is well below that of their code's sighting just before.
-
-    A repeated sighting follows itself at the same price, so it raises nothing a second time.
-    """
+def find_drops(sightings: DataFrame, series: Sequence[str] = ("code",)) -> DataFrame:
+    """The sightings whose ``new_price`` is well below that of the one before in their series."""
     return (
-        with_preceding(sightings, ["code"], SIGHTING_ORDER, "new_price", count=1)
+        with_preceding(sightings, series, SIGHTING_ORDER, "new_price", count=1)
         .selectExpr("* EXCEPT (preceding)", "get(preceding, 0) AS old_price")
         .where(
             f"new_price::{EXACT_AMOUNT} * 100"
@@ -71,76 +83,91 @@ def find_drops(sightings: DataFrame) -> DataFrame:
     )
 
 
+def changed_alerts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The alerts that fresh sightings raise, correct or have ``removed``.
+
+    ``stored`` needs only the sightings next to the fresh ones: where it has a gap, the drops found
+    with and without them are the same, and cancel out.
+    """
+    both = stored.selectExpr("*", "explode(array(false, true)) AS now").unionByName(
+        fresh.selectExpr("*", "true AS now")
+    )
+    compared = summarize(
+        find_drops(both, ["code", "now"]),
+        ["card_id", "code", "fetched_at", "new_price"],
+        old_price="max(old_price) FILTER (WHERE now)",
+        reported="max(old_price) FILTER (WHERE NOT now)",
+    )
+    return compared.where("NOT old_price <=> reported").selectExpr(
+        "*", "old_price IS NULL AS removed"
+    )
+
+
 class PriceDrops(StreamJob):
     """The table ``alerts``: the cards whose price fell by a tenth or more from the sighting before.
 
     A card that arrives out of order can raise or withdraw its own alert and that of the sighting
-    after it. ``sighted_days`` lists the days on which each code was seen. So a batch reopens, per
-    code, only its own days and the next one of each, and looks back no further than the one before.
+    after it. One code may have a large part of all sightings, so they are appended to the table
+    ``sightings``. The state store drops repeated cards and lists the hours in which each code was
+    seen. A batch reads back only its codes' own hours and the listed ones next to them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(spark, data_dir, output_dir)
-        self._rules = CatalogRules.read(spark, data_dir)
-        self._days = self.state.table(
-            "sighted_days", "code STRING, days ARRAY<DATE>", bucket=self.state.bucket_of("code")
-        )
+    def prepare(self) -> None:
+        self._rules = CatalogRules.read(self.spark, self.data_dir)
         card = "card_id BIGINT, code STRING, fetched_at TIMESTAMP"
-        self._sightings = self.state.table(
-            "sightings", f"{card}, new_price BIGINT, day DATE", day="day"
+        self._sightings = AppendedTable(
+            self.spark,
+            f"{self.output_dir}/sightings",
+            f"{card}, new_price BIGINT, hour BIGINT, day DATE",
+            ["day"],
         )
         self._alerts = self.state.table(
-            "alerts", f"{card}, old_price BIGINT, new_price BIGINT, day DATE", day="day"
+            "alerts", f"{card}, old_price BIGINT, new_price BIGINT", ["card_id"]
         )
 
-    def update(self, rows: DataFrame) -> None:
-        timely = self._rules.identify(priced_cards(rows.where(landed_within(MAX_DELAY_HOURS))))
+    def transform(self, cards: DataFrame) -> DataFrame:
+        timely = self._rules.identify(priced_cards(cards.where(landed_within(MAX_DELAY_HOURS))))
         sightings = where_computed(timely, NAMED).selectExpr(
             "code",
             *SIGHTING_ORDER,
             "price_after_promotion AS new_price",
+            f"{period_of('fetched_at', 3600)} AS hour",
             f"{utc_day('fetched_at')} AS day",
         )
-        arriving = checkpoint(sightings.distinct())
-        self._sightings.append(self._sightings.parts_of(arriving), arriving)
-
-        needed = self._days_around(arriving)
-        reopened, code_day = needed.where("reopened"), ["code", "day"]
-        stored = self._sightings.read(self._sightings.parts_of(needed))
-        drops = find_drops(stored.join(needed, code_day, "semi").unionByName(arriving))
-        days = self._alerts.parts_of(reopened)
-        standing = self._alerts.read(days).join(reopened, code_day, "anti")
-        self._alerts.replace(days, standing.unionByName(drops.join(reopened, code_day, "semi")))
-
-    def _days_around(self, arriving: DataFrame) -> DataFrame:
-        """Note the arriving days; return them and their neighbours, marked if ``reopened``."""
-        new = summarize(arriving, ["code"], new="collect_set(day)")
-        buckets = self._days.parts_of(arriving)
-        days = "sort_array(array_union(nvl(days, new), nvl(new, days))) AS days"
-        known = checkpoint(
-            self._days.read(buckets).join(new, "code", "full").selectExpr("code", "new", days)
-        )
-        self._days.replace(buckets, known)
-        places = "transform(new, day -> int(array_position(days, day)))"
-        placed = known.selectExpr("code", "days", f"explode({places}) AS place")
-        around = placed.selectExpr("*", "explode(array(-1, 0, 1)) AS step").selectExpr(
-            "code", "get(days, place - 1 + step) AS day", "step >= 0 AS reopened"
+        hours = summarize(sightings, ["code"], hours="sort_array(collect_set(hour))")
+        return sightings.dropDuplicates(["card_id"]).unionByName(hours, allowMissingColumns=True)
+
+    def update(self, rows: DataFrame) -> None:
+        rows = materialize(rows)
+        fresh = rows.where("card_id IS NOT NULL").drop("hours")
+        self.append(self._sightings, fresh)
+        self._alerts.upsert(changed_alerts(self._stored_around(rows), fresh))
+
+    def _stored_around(self, rows: DataFrame) -> DataFrame:
+        codes = summarize(rows, ["code"], touched="collect_set(hour)", hours="max(hours)")
+        around = "slice(hours, greatest(int(array_position(hours, hour)) - 1, 1), 3)"
+        needed = codes.selectExpr(
+            "code", f"explode(array_distinct(flatten(transform(touched, hour -> {around})))) AS hour"
         )
-        return around.where("day IS NOT NULL")
+        dated = needed.selectExpr("hour", utc_day("timestamp_seconds(hour * 3600)")).distinct()
+        days = dict(collect_bounded(dated, MAX_PARTITIONS_PER_BATCH, "hours in a batch"))
+        stored = self._sightings.read(self.state.batches, set(days.values()).__contains__)
+        in_hours = stored.where(f"hour IN ({', '.join(map(str, days)) or 'NULL'})")
+        return in_hours.join(needed, ["code", "hour"], "semi")
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("day")
+        return self._alerts.read()
 
 
 def stream_cheapest_offers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Keep a live board of the cheapest current offer for each product key."""
-    return CheapestOffers(spark, data_dir, output_dir).replay()
+    return CheapestOffers(spark, data_dir, output_dir, buckets).replay()
 
 
 def stream_price_drops(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Raise an alert whenever a listing's price falls by ten percent or more."""
-    return PriceDrops(spark, data_dir, output_dir).replay()
+    return PriceDrops(spark, data_dir, output_dir, buckets).replay()

@@ -39,6 +39,14 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins small tables by shuffle, as large ones would be."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def sample_folder(name):
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)

@@ -1,11 +1,11 @@
 """Stored tables end the same for any batches, after a stop, and when a batch comes twice."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
 from shelfline.jobs import JOBS
+from shelfline.operators.arrivals import Arrivals, in_order_of_arrival
 from shelfline.operators.catalog import CatalogRules
 from shelfline.plans.loads.daily_catalog import DailyCatalog, resumable_catalog_load
 from shelfline.plans.loads.listing_master import ListingMaster
@@ -13,7 +13,6 @@ from shelfline.plans.loads.price_versions import PriceVersions
 from shelfline.plans.quality.brand_rules import brand_rule_rekey
 from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.sinks import state
-from shelfline.sinks.state import JobState
 from shelfline.sinks.tables import DatedTable
 from shelfline.sources.tables import read_table
 from tests.tables import NOON, GrowingCards, assert_same_rows, card, rows_of, rule, sql_rows
@@ -84,23 +83,6 @@ def test_a_stopped_batch_leaves_the_last_state_and_is_resumed(
     assert stored().state.batches == 2
 
 
-def test_a_state_table_reuses_its_slots_and_merges_appended_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "SLOTS_PER_MERGE", 2)
-    for number in range(7):
-        job = JobState(spark, str(tmp_path))
-        log, last = (
-            job.table(name, "id LONG, shop STRING", shop="shop") for name in ("log", "last")
-        )
-        rows = spark.range(number, number + 1).selectExpr("id", "'Bia: 5% a/b é' AS shop")
-        with job.batch():
-            log.append(parts := log.parts_of(rows), rows)
-            last.replace(parts, rows.where("id < 6"))
-    assert sorted(log.read().collect()) == [(number, "Bia: 5% a/b é") for number in range(7)]
-    assert sorted(job.live_slots("log")[parts[0]].values()) == [0, 1, 2]
-    assert last.read().isEmpty()
-    assert [len(list(tmp_path.glob(f"{name}/*/slot=*"))) for name in ("log", "last")] == [3, 2]
-
-
 @pytest.mark.parametrize(
     "name",
     ["resumable_catalog_load", "listing_upsert", "price_history_merge", "stream_card_ingest"]
@@ -125,45 +107,22 @@ def test_a_rerun_takes_rows_that_landed_no_later_than_finished_ones(
     assert JOBS[name](spark, table.data_dir, str(tmp_path / "out")).count() == 4
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "listing_upsert",
-        "price_history_merge",
-        "stream_card_ingest",
-        "stream_cheapest_offers",
-        "stream_hourly_counts",
-        "stream_missing_shops",
-        "stream_price_drops",
-    ],
-)
-def test_one_more_card_reads_and_writes_only_its_own_parts(
-    spark, data_folder, tmp_path, monkeypatch, name
-):
-    def seen(card_id, size, day):
-        time = NOON + timedelta(days=day)
-        times = dict(crawl_date=time.date(), fetched_at=time, landed_at=time)
-        return card(card_id, name=f"Bia {size}ml", price_text_a="9đ", **times)
-
-    rules = [rule(1, "bia")]
-    table = GrowingCards(data_folder(brand_rules=rules), tmp_path / "data")
-    table.add([seen(number, number, number % 6) for number in range(60)])
-    JOBS[name](spark, table.data_dir, str(tmp_path / "out"))
-    before, read, read_folders = files_in(tmp_path / "out"), set(), state.read_folders
-    batches = JobState(spark, str(tmp_path / "out")).batches
+def test_a_resumed_load_gets_only_the_rows_it_has_not_finished(spark, data_folder, tmp_path):
+    def landed(*minutes):
+        return [card(minute, landed_at=NOON + timedelta(minutes=minute)) for minute in minutes]
 
-    def note_reads(spark, root, schema, folders):
-        if JobState(spark, str(tmp_path / "out")).batches == batches:
-            read.update(Path(root, folder).parent for folder in folders)
-        return read_folders(spark, root, schema, folders)
+    def arrivals():
+        return Arrivals(spark, table.data_dir, "raw_cards", str(tmp_path / "out"))
 
-    monkeypatch.setattr(state, "read_folders", note_reads)
-    table.add([seen(100, 2, 2)])
-    JOBS[name](spark, table.data_dir, str(tmp_path / "out"))
-    changed = files_in(tmp_path / "out").items() ^ before.items()
-    written = {path.parents[1] for path, _ in changed if path.parent.name.startswith("slot=")}
-    tables = [part.relative_to(tmp_path / "out").parts[0] for part in read | written]
-    assert written and len(tables) == len(set(tables))
+    table = GrowingCards(data_folder(), tmp_path / "data")
+    table.add(landed(1, 2, 8, 9))
+    first = arrivals()
+    first.mark_taken(in_order_of_arrival(first.rows, 2)[0].until)
+    table.add(landed(0))
+    second = arrivals()
+    assert sorted(row.card_id for row in second.rows.collect()) == [0, 8, 9]
+    second.mark_taken()
+    assert arrivals().rows.isEmpty()
 
 
 def test_a_load_that_stops_while_replacing_partitions_loses_nothing(
