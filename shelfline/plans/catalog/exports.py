@@ -7,64 +7,75 @@ Every job here writes one export per crawl date with rows to ``exports``, or for
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.aggregates import summarize
+from shelfline.operators.bloom import BloomShape
 from shelfline.operators.catalog import CatalogRules
-from shelfline.operators.requests import ALL_SHOPS, MAX_SHOPS, shop_keys, source_requests
+from shelfline.operators.requests import ALL_SHOPS, shop_keys, source_requests
 from shelfline.schemas import CATALOG_COLUMNS
-from shelfline.session import collect_bounded, default_output, materialize, together
+from shelfline.session import default_output, materialize, together
 from shelfline.sinks.csv_exports import dated_name, write_exports
-from shelfline.sinks.reports import report, warn_about
+from shelfline.sinks.reports import counts_by, observed, report, warn_about
 from shelfline.sinks.tables import replace_table
-from shelfline.sources.pages import cut_pages, empty_pages, read_layouts
-from shelfline.sources.tables import fits_broadcast, read_for_parsing, read_table
+from shelfline.sources.pages import EMPTY_STATUSES, cut_pages, empty_pages, read_layouts
+from shelfline.sources.tables import read_for_parsing, read_table
 
-_CARD_PLACE = ("run_id", "shop", "page_id", "page_no", "ordinal")
+_DELIVERY = ["run_id", "shop"]
+_CARD_PLACE = (*_DELIVERY, "page_id", "page_no", "ordinal")
+_GOOD = "emptiness IS NULL AND error IS NULL"
+
+
+def _list_empty_pages(cards: DataFrame, output_dir: str) -> dict[str, int]:
+    empty, seen = observed(empty_pages(cards), pages=counts_by("status", EMPTY_STATUSES))
+    warn_about("empty page", replace_table(empty, f"{output_dir}/empty_pages"))
+    return {status: count for status, count in json.loads(seen.get["pages"]).items() if count}
 
 
 def _export(
     cards: DataFrame,
     output_dir: str,
-    scope: str,
+    folder: str,
+    name: Column,
     order_by: Sequence[str],
     shops: Sequence[str],
     byte_order_mark: bool = True,
 ) -> DataFrame:
-    """Write all outputs for the described rows of cut pages; return the exported rows."""
-    spark = cards.sparkSession
+    """Write all outputs for the described rows of cut pages; return the exported rows.
+
+    The report's counts are taken while the rows are stored.
+    """
+    spark, exports = cards.sparkSession, f"{output_dir}/{folder}"
     columns = dict.fromkeys([*_CARD_PLACE, *order_by, "emptiness", "error", *CATALOG_COLUMNS])
-    stored = materialize(cards.selectExpr(*columns))
-    good = "emptiness IS NULL AND error IS NULL"
+    counted, seen = observed(
+        cards.selectExpr(*columns),
+        pages_by_shop=counts_by("shop", shops, "nvl(ordinal, 1) = 1"),
+        cards_by_shop=counts_by("shop", shops, "emptiness IS NULL"),
+        products_by_shop=counts_by("shop", shops, _GOOD),
+    )
+    stored = materialize(counted)
+    products = stored.where(_GOOD)
     skipped = stored.where("error IS NOT NULL").select(*_CARD_PLACE, "error").distinct()
-    counts = summarize(stored, ["shop"], products=f"count_if({good})", skipped="count(error)")
-    exports = f"{output_dir}/{'exports' if scope == ALL_SHOPS else f'{scope}_exports'}"
-    names, order = F.array(dated_name(F.lit(scope))), ["crawl_date", *order_by]
-
-    def list_empty_pages() -> dict[str, int]:
-        empty = replace_table(empty_pages(stored), f"{output_dir}/empty_pages")
-        warn_about("empty page", empty)
-        return dict(empty.groupBy("status").count().collect())
-
-    *_, empty_by_status, found = together(
+    *_, empty_by_status = together(
         spark,
-        lambda: write_exports(stored.where(good), exports, names, order, byte_order_mark),
+        lambda: write_exports(products, exports, F.array(name), order_by, byte_order_mark),
         lambda: warn_about("skipped card", replace_table(skipped, f"{output_dir}/rejected_cards")),
-        list_empty_pages,
-        lambda: collect_bounded(counts, MAX_SHOPS, "shops"),
+        lambda: _list_empty_pages(stored, output_dir),
     )
+    counts = {figure: json.loads(by_shop) for figure, by_shop in seen.get.items()}
+    exported = sum(counts["products_by_shop"].values())
     report(
         spark,
         output_dir,
-        products_by_shop=dict.fromkeys(shops, 0) | {row.shop: row.products for row in found},
-        products=sum(row.products for row in found),
-        skipped_cards=sum(row.skipped for row in found),
+        **counts,
+        products=exported,
+        skipped_cards=sum(counts["cards_by_shop"].values()) - exported,
         empty_pages=empty_by_status,
     )
-    return stored.where(good)
+    return products
 
 
 def multi_shop_export(
@@ -72,12 +83,16 @@ def multi_shop_export(
     data_dir: str,
     output_dir: str | None = None,
     sources: Sequence[str] | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Export the products of the shops that each run requested as one price list per crawl date.
 
     Rows follow the order of the requests, and a shop requested twice appears twice. Unknown keys
     are skipped and listed in the table ``unknown_sources``. ``sources`` replaces every run's own
-    list.
+    list, and with a ``name`` all dates go to the one export of that name.
+
+    A Bloom filter of the requests drops unrequested pages at the scan, so they are not parsed, and
+    no HTML is joined. The few that slip through go when the cards meet their requests.
     """
     output_dir = output_dir or default_output(spark, "multi_shop_export")
     rules = CatalogRules.read(spark, data_dir)
@@ -88,17 +103,23 @@ def multi_shop_export(
         wanted = [source.lower() for source in sources]
         runs = runs.withColumn("sources", F.lit(wanted))
         pages = pages if ALL_SHOPS in wanted else pages.where(F.col("shop").isin(wanted))
-    requests = source_requests(runs, keys)
-
-    unknown = requests.where("NOT known").drop("known")
+    entries = source_requests(runs, keys)
+    counted, seen = observed(entries, requests="count_if(known)")
+    unknown = counted.where("NOT known").drop("known")
     warn_about("unknown source", replace_table(unknown, f"{output_dir}/unknown_sources"))
-    if fits_broadcast(spark, data_dir, "crawl_runs"):
-        # Unrequested pages are skipped only where that needs no shuffle of the HTML.
-        pages = pages.join(F.broadcast(requests), ["run_id", "shop"], "semi")
-    landed = cut_pages(pages, read_layouts(spark, data_dir))
-    cards = landed.join(requests.where("known"), ["run_id", "shop"])
+
+    requests, shape = entries.where("known"), BloomShape.for_keys(seen.get["requests"])
+    pages = pages.where(shape.may_be_among(requests, F.xxhash64(*_DELIVERY)))
+    cards = cut_pages(pages, read_layouts(spark, data_dir)).join(requests, _DELIVERY)
     order = ("run_id", "request_no", "page_no", "ordinal")
-    products = _export(rules.describe(cards), output_dir, ALL_SHOPS, [*order, "page_id"], keys)
+    products = _export(
+        rules.describe(cards),
+        output_dir,
+        "exports",
+        F.lit(name) if name else dated_name(F.lit(ALL_SHOPS)),
+        [*([] if name else ["crawl_date"]), *order, "page_id"],
+        keys,
+    )
     return products.selectExpr(*order, *CATALOG_COLUMNS)
 
 
@@ -110,11 +131,7 @@ def _shop_cards(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
 
 def shop_records(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
     """The catalogue records on one shop's landed pages, with their places; nothing is written."""
-    return (
-        _shop_cards(spark, data_dir, shop)
-        .where("emptiness IS NULL AND error IS NULL")
-        .select(*_CARD_PLACE, *CATALOG_COLUMNS)
-    )
+    return _shop_cards(spark, data_dir, shop).where(_GOOD).select(*_CARD_PLACE, *CATALOG_COLUMNS)
 
 
 def shop_export(
@@ -130,9 +147,9 @@ def shop_export(
     Without ``byte_order_mark`` the files are plain UTF-8.
     """
     output_dir = output_dir or default_output(spark, "shop_export")
-    page_order = ("run_id", "page_no", "page_id", "ordinal")
-    cards = _shop_cards(spark, data_dir, shop)
-    products = _export(cards, output_dir, shop, page_order, [shop], byte_order_mark)
+    order = ("crawl_date", "run_id", "page_no", "page_id", "ordinal")
+    cards, name = _shop_cards(spark, data_dir, shop), dated_name(F.lit(shop))
+    products = _export(cards, output_dir, f"{shop}_exports", name, order, [shop], byte_order_mark)
     return products.selectExpr("page_id", "page_no", "ordinal", *CATALOG_COLUMNS)
 
 

@@ -22,6 +22,7 @@ from shelfline.sources.tables import read_table
 
 MAX_SELECTORS = 100_000
 CUT_OFF = "cut_off"
+EMPTY_STATUSES = ("unknown_shop", "no_html", "no_container", "no_cards")
 
 
 @dataclass
@@ -119,12 +120,20 @@ def per_card(
 
 
 def card_array(layouts: Layouts, fields: Sequence[str] = CARD_FIELDS) -> Column:
-    """A page's cards as structs of ``fields`` and ``error``; ask only for the fields you need."""
+    """A page's cards as structs of ``fields`` and ``error``; ask only for the fields you need.
+
+    An exception while one card is read becomes that card's error, and the others go on.
+    """
 
     def read_card(layout: Layout, page: Page, card: Element) -> dict:
         if card.cut_off:
             return {"error": CUT_OFF}
-        return {name: layout.value(page, card, name) for name in fields}
+        try:
+            return {name: layout.value(page, card, name) for name in fields}
+        except MemoryError:
+            raise
+        except Exception as error:
+            return {"error": ascii(error)}
 
     return per_card(layouts, read_card, pa.struct(dict.fromkeys([*fields, "error"], pa.string())))
 

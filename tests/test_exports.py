@@ -12,6 +12,7 @@ import pytest
 
 from shelfline.cli import main
 from shelfline.jobs import JOBS
+from shelfline.plans.catalog import exports as page_exports
 from shelfline.plans.catalog.audit import audited_run_export
 from shelfline.plans.catalog.exports import multi_shop_export, shop_export, shop_records
 from shelfline.plans.catalog.unified import (
@@ -22,6 +23,8 @@ from shelfline.plans.catalog.unified import (
 )
 from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.sinks.csv_exports import read_export, write_export
+from shelfline.sources.pages import Layout, cut_pages, read_layouts
+from shelfline.sources.tables import fits_broadcast
 from tests.plain_html import plain_page_cards
 from tests.tables import NOON, assert_same_rows, card, page, read_rows, rows_of, sql_rows
 
@@ -220,6 +223,50 @@ def test_pages_without_cards_are_reported_and_their_old_exports_go(spark, data_f
     assert read_exports(tmp_path) == {}
 
 
+def test_a_named_export_holds_all_dates_and_goes_on_after_a_bad_card(
+    spark, data_folder, tmp_path, monkeypatch
+):
+    class Brittle(Layout):
+        def value(self, page, card, name):
+            text = Layout.value(self, page, card, name)
+            return str(1 / 0) if text == "bad" else text
+
+    pages = [
+        page(1, "tamzi", shelf("a", "bad", "b"), crawl_date=date(2025, 3, 4)),
+        page(2, "tamzi", shelf("c"), run_id=2),
+        page(3, "tamzi", shelf(), run_id=2),
+    ]
+    data_dir = data_folder(crawl_runs=[run(1, "tamzi"), run(2, "tamzi")], landed_pages=pages)
+    layouts = {"tamzi": Brittle(**vars(read_layouts(spark, data_dir)["tamzi"]))}
+    monkeypatch.setattr(page_exports, "read_layouts", lambda *_: layouts)
+    multi_shop_export(spark, data_dir, str(tmp_path), name="week 10")
+
+    assert [row[2] for row in read_exports(tmp_path).pop("week 10")] == ["a", "b", "c"]
+    (rejected,) = spark.read.parquet(f"{tmp_path}/rejected_cards").collect()
+    assert rejected.ordinal == 2 and rejected.error.startswith("ZeroDivisionError")
+    figures = json.loads((tmp_path / "report.json").read_text())
+    counts = [figures[f"{what}_by_shop"]["tamzi"] for what in ("pages", "cards", "products")]
+    assert (*counts, figures["skipped_cards"]) == (3, 4, 3, 1)
+
+
+def test_unrequested_pages_are_not_parsed_however_many_runs_there_are(
+    spark, no_broadcast, data_folder, tmp_path, monkeypatch
+):
+    runs = [run(n * 7919, "tamzi" if n % 100 == 0 else "pelko") for n in range(300_000)]
+    pages = [page(n, "tamzi", shelf("a"), run_id=n * 7919) for n in range(2000)]
+    data_dir, parsed = data_folder(crawl_runs=runs, landed_pages=pages), []
+
+    def note_pages(pages, layouts):
+        parsed.append(pages)
+        return cut_pages(pages, layouts)
+
+    monkeypatch.setattr(page_exports, "cut_pages", note_pages)
+    assert not fits_broadcast(spark, data_dir, "crawl_runs")
+    assert multi_shop_export(spark, data_dir, str(tmp_path)).count() == 20
+    assert parsed[0].count() < 60
+    assert "Join" not in parsed[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_complete_runs_are_published(spark, data_folder, tmp_path):
     data_dir = data_folder(
         crawl_runs=[
@@ -252,6 +299,8 @@ def test_only_complete_runs_are_published(spark, data_folder, tmp_path):
     ]
     assert list(read_exports(tmp_path)) == ["all_beer_prices_20250303", "all_beer_prices_20250304"]
     assert [row.name for row in spark.read.parquet(f"{tmp_path}/held_back").collect()] == ["held"]
+    figures = json.loads((tmp_path / "report.json").read_text())
+    assert figures == {"runs_held_back": 2, "exported": 6, "held_back": 1}
     empty = spark.read.parquet(f"{tmp_path}/empty_pages").select("page_id", "status")
     assert sorted(empty.collect()) == [(2, "no_cards"), (3, "no_container"), (4, "no_html")]
 
