@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ MIN_DAYS_BEFORE = 3
 _PRICES = ("price", "price_after_promotion")
 
 
-def find_spells(closes: DataFrame) -> DataFrame:
-    """The maximal runs of consecutive calendar days on which a listing is discounted."""
+def find_spells(closes: DataFrame, at_start: Sequence[str] = ()) -> DataFrame:
+    """The maximal runs of consecutive calendar days on which a listing is discounted.
+
+    The columns ``at_start`` are those of a spell's first day.
+    """
     days = closes.where(DISCOUNTED).selectExpr(
         "*", f"date_sub(crawl_date, row_number() OVER ({LISTING_DAYS})) AS spell"
     )
@@ -30,6 +35,7 @@ def find_spells(closes: DataFrame) -> DataFrame:
         length_days="int(count(*))",
         lowest_price="min(price_after_promotion)",
         max_discount=f"max({DISCOUNT_PERCENT})",
+        **{name: f"min_by({name}, crawl_date)" for name in at_start},
     ).drop("spell")
 
 
