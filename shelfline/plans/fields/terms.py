@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,89 +14,88 @@ from shelfline.operators.filters import where_computed
 from shelfline.operators.phrasebook import SLOT_FORMS, Phrasebook
 from shelfline.sources.tables import read_for_parsing, read_lookup, read_table
 
-# An empty note, or a bare article number like 'MH-4410'.
-_NO_CONDITION = r"\A(?:[A-Za-z]*+-?[0-9]++)?\z"
-
-# A dot between two digits belongs to an amount or a date.
-_CLAUSE_END = r"[;\r\n]|(?<![0-9])\.|\.(?![0-9])"
-_VOUCHER_CODE = r'\bma:? ["“]?([a-z0-9]++)'
-
-_EFFECTIVE_PRICE = """
-    CASE
-        WHEN kind = 'multi_buy' THEN 1D * shelf_price * buy / (buy + free)
-        WHEN percentage <= 100 THEN shelf_price * (100 - percentage) / 100
-        WHEN percentage > 100 OR amount / nvl(min_quantity, 1) > shelf_price THEN NULL
-        WHEN amount IS NOT NULL THEN shelf_price - amount / nvl(min_quantity, 1)
-        WHEN kind IN ('gift', 'limit', 'delivery', 'exclusion') THEN shelf_price
-    END AS effective_price
+_CLAUSE_END = r"[;\r\n]|\.(?=\p{IsWhite_Space}|\z)"
+
+# The fewest items that meet a term: as many as it has one buy, and enough for its least order.
+_QUANTITY = "greatest(1, buy, (spend + price_after_promotion - 1) div price_after_promotion)"
+
+_EFFECTIVE_PRICE = f"""
+    if(price_after_promotion = 0, NULL, greatest(0D, coalesce(
+        CASE
+            WHEN kind = 'multi_buy' THEN 1D * price_after_promotion * buy / (buy + free)
+            WHEN kind IN ('percent_off', 'amount_off', 'voucher', 'member_rate') THEN coalesce(
+                price_after_promotion * (100 - percentage) / 100,
+                price_after_promotion - amount / {_QUANTITY}
+            )
+        END,
+        price_after_promotion
+    ))) AS effective_price
 """
 
 
 def read_terms(cards: DataFrame, phrasebook: Phrasebook) -> DataFrame:
     """One row per clause of each card's ``note``; one that no phrase names is of kind 'other'.
 
-    ``effective_price`` is what an item costs a buyer who takes ``min_quantity`` and so just meets
-    the term: terms are alternatives and do not add up. It is null where the card has no price, or
-    the term's worth is not stated or exceeds the price. A cut named in an exclusion, or on the
-    delivery fee, is none on the item.
+    ``effective_price`` is what an item costs a buyer who takes just enough to meet the term, and
+    never below 0. Terms are alternatives and do not add up. One that states no cut on the item
+    leaves its price as it is, and a card without a price has no effective one.
     """
     clauses = F.array_remove(F.transform(F.split("note", _CLAUSE_END), trimmed), "")
-    folded, kind = F.col("folded"), F.col("kind")
-    numbers = {slot: phrasebook.number(folded, slot) for slot in SLOT_FORMS}
-    for cut in ("percentage", "amount"):
-        numbers[cut] = F.when(~kind.isin("exclusion", "delivery"), numbers[cut])
-    code = F.upper(F.regexp_extract(folded, _VOUCHER_CODE, 1))
+    folded = F.col("folded")
     return (
-        where_computed(cards, ~F.col("note").rlike(_NO_CONDITION))
-        .selectExpr("card_id", "shop", "note", "nullif(price_after_promotion, 0) AS shelf_price")
+        cards.select("origin", "card_id", "shop", "note", "price_after_promotion")
         .distinct()
-        .select("card_id", "shop", "shelf_price", F.posexplode(clauses).alias("place", "term_text"))
-        .withColumn("folded", unaccented(F.col("term_text")))
+        .select("*", F.posexplode(clauses).alias("place", "clause"))
+        .withColumn("folded", unaccented(F.col("clause")))
         .withColumn("kind", F.coalesce(phrasebook.kind(folded), F.lit("other")))
-        .withColumns(numbers | {"code": F.when(kind == "voucher", code)})
-        .selectExpr("*", "greatest(buy, nullif(ceil(spend / shelf_price), 0)) AS min_quantity")
+        .withColumns({slot: phrasebook.number(folded, slot) for slot in SLOT_FORMS})
         .selectExpr(
+            "origin",
             "card_id",
+            "place + 1 AS clause_no",
             "shop",
-            "place + 1 AS term_no",
+            "clause",
             "kind",
-            "term_text",
-            "min_quantity",
-            "if(kind = 'multi_buy', free, NULL) AS free_quantity",
-            "if(kind = 'multi_buy', NULL, free) AS gift_quantity",
-            "quota AS max_quantity",
-            "spend AS min_spend",
-            "percentage AS percent_off",
-            "amount AS amount_off",
-            "nullif(code, '') AS voucher_code",
-            "shelf_price",
+            *(f"int({count}) AS {count}" for count in ("buy", "free", "quota")),
+            "percentage",
+            "amount",
+            "spend",
+            "price_after_promotion",
             _EFFECTIVE_PRICE,
         )
     )
 
 
-def _terms_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    cards = read_for_parsing(spark, data_dir, table).where("error IS NULL AND note_text != ''")
+def _terms_of(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    parts = [
+        read_for_parsing(spark, data_dir, table).withColumn("origin", F.lit(table))
+        for table in tables
+    ]
+    cards = reduce(DataFrame.union, parts).where("error IS NULL AND note_text != ''")
     noted = with_shop_rules(cards, read_lookup(spark, data_dir, "shops"))
     return read_terms(noted, Phrasebook(read_table(spark, data_dir, "term_phrases")))
 
 
 def offer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn notes on multi-buys, gifts, vouchers and member rates into terms and prices."""
-    return _terms_of(spark, data_dir, "raw_cards")
+    return _terms_of(spark, data_dir, "raw_cards", "offer_cards")
 
 
 def best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the term that makes each card of a promotion week cheapest, and what it asks for.
 
     ``open_price`` is the lowest price that takes neither a voucher nor a membership. Cards that no
-    term makes cheaper have no row. Of equally cheap terms, the first counts.
+    term makes cheaper have no row, and a cut that leaves nothing to pay is taken for a misprint. Of
+    equally cheap terms, the first counts.
     """
-    deals = _terms_of(spark, data_dir, "offer_cards").where("effective_price < shelf_price")
+    cheaper = "effective_price > 0 AND effective_price < price_after_promotion"
+    deals = where_computed(_terms_of(spark, data_dir, "offer_cards"), cheaper).selectExpr(
+        "*", f"{_QUANTITY} AS quantity", "price_after_promotion AS shelf_price"
+    )
     best = summarize(
         deals,
         ["card_id", "shop", "shelf_price"],
-        best="min(struct(effective_price, term_no, kind, term_text, min_quantity))",
+        best="min(struct(effective_price, clause_no, kind, clause, quantity))",
         open_price="min(effective_price) FILTER (WHERE kind NOT IN ('voucher', 'member_rate'))",
         deals="count(*)",
     )
@@ -104,8 +105,8 @@ def best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
         "shelf_price",
         "deals",
         "best.kind",
-        "best.term_text",
-        "nvl(best.min_quantity, 1) AS quantity",
+        "best.clause AS term_text",
+        "best.quantity",
         "best.effective_price AS best_price",
         "nvl(open_price, shelf_price) AS open_price",
     )

@@ -6,58 +6,46 @@ import pytest
 
 from shelfline.plans.fields.terms import best_deals, offer_terms
 from shelfline.plans.quality.values import badge_mismatches
-from tests.tables import card, rows_of
+from tests.plain_terms import plain_terms
+from tests.tables import assert_same_rows, card, read_rows, rows_of, sql_rows
 
-TWO_FOR_ONE_FREE = dict(kind="multi_buy", min_quantity=2, free_quantity=1, effective_price=80_000)
+TWO_FOR_ONE_FREE = dict(kind="multi_buy", buy=2, free=1, effective_price=80_000)
+
+# Unless a term says otherwise, it is of no known kind and leaves the price as it is.
+NO_CUT = dict(kind="other", effective_price=120_000)
 NOTES = {
-    "MUA 3 BỚT THÊM 10%": [
-        dict(kind="percent_off", min_quantity=3, percent_off=10, effective_price=108_000)
-    ],
-    "Mua 2 thùng giảm 5%": [
-        dict(kind="percent_off", min_quantity=2, percent_off=5, effective_price=114_000)
-    ],
+    "MUA 3 BỚT THÊM 10%": [dict(kind="percent_off", buy=3, percentage=10, effective_price=108_000)],
+    "Mua 2 thùng giảm 5%": [dict(kind="percent_off", buy=2, percentage=5, effective_price=114_000)],
     "Mua\xa02  tặng 1": [TWO_FOR_ONE_FREE],
     "Mua 2 tặng 1 lon": [TWO_FOR_ONE_FREE],
     "mua 02 tang 01 ap dung den 30.03": [TWO_FOR_ONE_FREE],
     "Mua 2 tặng 1 áp dụng cuối tuần": [TWO_FOR_ONE_FREE],
     unicodedata.normalize("NFD", "Mua 2 tặng 1"): [TWO_FOR_ONE_FREE],
-    "Mua 2 tặng 1. Chỉ bán tại kho": [TWO_FOR_ONE_FREE, dict(kind="other")],
-    "Mua 2 tặng 12 ly sứ": [
-        dict(kind="gift", min_quantity=2, gift_quantity=12, effective_price=120_000)
-    ],
-    "Mua 3 tặng 1 lồng đèn;": [
-        dict(kind="gift", min_quantity=3, gift_quantity=1, effective_price=120_000)
-    ],
+    "Mua 2 tặng 1.\xa0Chỉ bán tại kho.A.": [TWO_FOR_ONE_FREE, NO_CUT],
+    "Mua 2 tặng 12 ly sứ": [dict(kind="gift", buy=2, free=12)],
+    "Mua 3 tặng 1 lồng đèn;": [dict(kind="gift", buy=3, free=1)],
     "Đơn từ 300.000đ bớt 7,5 %": [
-        dict(kind="percent_off", min_quantity=3, min_spend=300_000, percent_off=7.5)
-        | dict(effective_price=111_000)
+        dict(kind="percent_off", spend=300_000, percentage=7.5, effective_price=111_000)
     ],
     "Giảm 20.000đ cho đơn từ 300.000đ": [
-        dict(kind="amount_off", min_quantity=3, min_spend=300_000, amount_off=20_000)
-        | dict(effective_price=340_000 / 3)
+        dict(kind="amount_off", spend=300_000, amount=20_000, effective_price=340_000 / 3)
     ],
-    "Bớt 500k": [dict(kind="amount_off", amount_off=500_000)],
+    "Bớt 500k": [dict(kind="amount_off", amount=500_000, effective_price=0)],
     "Thẻ bạc bớt 5%\r\nThẻ vàng bớt 150%": [
-        dict(kind="member_rate", percent_off=5, effective_price=114_000),
-        dict(kind="member_rate", percent_off=150),
-    ],
-    "Nhập mã VUI10 giảm 10%": [
-        dict(kind="voucher", voucher_code="VUI10", percent_off=10, effective_price=108_000)
+        dict(kind="member_rate", percentage=5, effective_price=114_000),
+        dict(kind="member_rate", percentage=150, effective_price=0),
     ],
+    "Nhập mã VUI10 giảm 10%": [dict(kind="voucher", percentage=10, effective_price=108_000)],
     'Nhập mã "VUI14", nhận quà. Tối đa 2 suất/ngày': [
-        dict(kind="voucher", voucher_code="VUI14"),
-        dict(kind="limit", max_quantity=2, effective_price=120_000),
-    ],
-    "Combo 3\\1 <cuối tuần>": [
-        dict(kind="multi_buy", min_quantity=3, free_quantity=1, effective_price=90_000)
+        dict(kind="voucher"), dict(kind="limit", quota=2)
     ],
+    "Combo 3\\1 <cuối tuần>": [dict(kind="multi_buy", buy=3, free=1, effective_price=90_000)],
     "Giảm 9k phí giao. Không áp dụng cho hàng đã giảm 6%": [
-        dict(kind="delivery", effective_price=120_000),
-        dict(kind="exclusion", effective_price=120_000),
+        dict(kind="delivery", amount=9_000), dict(kind="exclusion", percentage=6)
     ],
-    "x " * 9000 + "Giao lạnh trong 3 giờ": [dict(kind="delivery", effective_price=120_000)],
-    "Giảm 1.2.3%; giảm 1234%": [dict(kind="other")] * 2,
-    "MH-4410": [],
+    "x " * 9000 + "Giao lạnh trong 3 giờ": [dict(kind="delivery")],
+    "Giảm 1.2.3%; giảm 1234%": [NO_CUT] * 2,
+    "MH-4410": [NO_CUT],
     " ": [],
 }
 
@@ -67,20 +55,33 @@ def test_terms_and_their_effective_prices(spark, data_folder):
         card(number, "pelko", note_text=note, price_text_a="120.000đ")
         for number, note in enumerate(NOTES)
     ]
-    terms = offer_terms(spark, data_folder(raw_cards=cards * 2)).orderBy("card_id", "term_no")
-    found = rows_of(terms.drop("shop", "term_text", "shelf_price"))
+    terms = offer_terms(spark, data_folder(raw_cards=cards * 2)).orderBy("card_id", "clause_no")
+    found = rows_of(terms.drop("origin", "shop", "clause", "price_after_promotion"))
     assert [{name: value for name, value in row.items() if value is not None} for row in found] == [
-        pytest.approx({"card_id": card_id, "term_no": term_no, **term})
+        pytest.approx({"card_id": card_id, "clause_no": clause_no, **NO_CUT, **term})
         for card_id, expected in enumerate(NOTES.values())
-        for term_no, term in enumerate(expected, 1)
+        for clause_no, term in enumerate(expected, 1)
     ]
 
 
 def test_terms_follow_the_shop_and_need_no_price(spark, data_folder):
     cards = [card(1, "pelko", note_text="Đơn từ 5đ bớt 5%"), card(2, note_text="Mua 2 tặng 1")]
     cards.append(card(3, "pelko", note_text="Mua 2 tặng 1", error=""))
-    terms = offer_terms(spark, data_folder(raw_cards=cards))
-    assert terms.select("card_id", "percent_off", "effective_price").collect() == [(1, 5, None)]
+    terms = offer_terms(spark, data_folder(raw_cards=cards, offer_cards=cards))
+    assert sorted(terms.select("origin", "card_id", "percentage", "effective_price").collect()) == [
+        ("offer_cards", 1, 5, None), ("raw_cards", 1, 5, None)
+    ]
+
+
+def test_the_terms_of_the_sample_are_those_of_plain_python(spark, tiny_dir, data_folder):
+    phrases = read_rows(tiny_dir, "term_phrases")
+    expected = [
+        {"origin": origin, "card_id": row["card_id"], "shop": row["shop"], **term}
+        for origin in ("raw_cards", "offer_cards")
+        for row in sql_rows(data_folder(raw_cards=read_rows(tiny_dir, origin)), "distinct_cards")
+        for term in plain_terms(row["note"], row["price_after_promotion"], phrases)
+    ]
+    assert_same_rows(offer_terms(spark, tiny_dir), expected)
 
 
 def test_the_best_deal_is_told_from_the_best_open_one(spark, data_folder):
