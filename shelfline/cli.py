@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or keep a stream running."""
+"""The command line: list the jobs, run one, keep a stream running, or answer a query in SQL."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from datetime import date
 from shelfline.jobs import JOBS, STREAMS
 from shelfline.session import build_session
 from shelfline.sinks.tables import replace_table
+from shelfline.sql_functions import run_sql
 
-_JOB_OPTIONS = ("sources", "shop", "name", "byte_order_mark", "batches", "grown_on")
+_JOB_OPTIONS = ("sources", "shop", "name", "byte_order_mark", "batches", "buckets", "grown_on")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,12 +29,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--output", required=True, help="folder for this job's tables and reports"
         )
+        command.add_argument(
+            "--buckets", type=int, help="of a new load's or stream's tables; aim at 1 GB each"
+        )
 
     run.add_argument(
         "--sources", nargs="+", help="shop keys or 'all', instead of each run's own list"
     )
     run.add_argument("--shop", help="the shop that shop_export exports")
-    run.add_argument("--name", help="of the one export that audited_run_export then writes")
+    run.add_argument("--name", help="of the one export to write, instead of one per date")
     run.add_argument(
         "--byte-order-mark", action=argparse.BooleanOptionalAction, help="in shop_export's CSV"
     )
@@ -43,6 +47,11 @@ def _parser() -> argparse.ArgumentParser:
         "--landing", required=True, help="folder with a subfolder of arriving files per table"
     )
     follow.add_argument("--every", default="1 minute", help="time between batches")
+
+    sql = commands.add_parser("sql", help="answer a query that may call the parsing rules")
+    sql.add_argument("query", help="Spark SQL over the input tables")
+    sql.add_argument("--data", required=True, help="folder of the input tables")
+    sql.add_argument("--output", help="new folder for the answer; without it, its start is shown")
     return parser
 
 
@@ -65,6 +74,14 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
         replace_table(result, f"{arguments.output}/{arguments.job}")
 
 
+def _answer(arguments: argparse.Namespace) -> None:
+    answer = run_sql(build_session(), arguments.data, arguments.query)
+    if arguments.output:
+        answer.write.parquet(arguments.output)
+    else:
+        answer.show(truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
@@ -76,8 +93,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items()))
     elif arguments.command == "run":
         _run(parser, arguments)
+    elif arguments.command == "sql":
+        _answer(arguments)
     else:
         stream = STREAMS[arguments.job](
-            build_session(arguments.job), arguments.data, arguments.output
+            build_session(arguments.job), arguments.data, arguments.output, arguments.buckets
         )
         stream.start(arguments.landing, arguments.every).awaitTermination()

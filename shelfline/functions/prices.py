@@ -52,3 +52,8 @@ def implied_percent(price: Column, current: Column) -> Column:
     half_above_even = (doubled % (whole * 4) == whole).cast("int")
     percent = ((halves_up - half_above_even).cast("decimal(5, 0)") / 100).cast("string")
     return _percent_text(F.when((price > current) & (current > 0), percent))
+
+
+def promotion(stated: Column, implied: Column, computes_discount: Column) -> Column:
+    """The stated percentage, else the implied one where the shop computes discounts, else empty."""
+    return F.when(stated != "", stated).when(computes_discount, implied).otherwise("")

@@ -7,6 +7,7 @@ from shelfline.learning.matches import learned_match
 from shelfline.learning.prices import learned_price_model
 from shelfline.learning.promotions import promotion_forecast
 from shelfline.plans.catalog.audit import audited_run_export
+from shelfline.plans.catalog.enrichment import sql_record_enrichment
 from shelfline.plans.catalog.exports import (
     fallback_price_shop_export,
     link_card_shop_export,
@@ -30,6 +31,7 @@ from shelfline.plans.comparison.offers import (
     shop_head_to_head,
     shop_offers,
 )
+from shelfline.plans.comparison.rivals import promotion_rival_prices
 from shelfline.plans.comparison.tiers import price_tiers
 from shelfline.plans.comparison.volumes import best_litre_prices, pack_savings
 from shelfline.plans.crawl.delays import delivery_delays
@@ -64,6 +66,7 @@ from shelfline.plans.loads.backfill import history_backfill
 from shelfline.plans.loads.daily_catalog import resumable_catalog_load
 from shelfline.plans.loads.listing_master import listing_upsert
 from shelfline.plans.loads.price_versions import price_history_merge
+from shelfline.plans.loads.restatement import late_card_restatement
 from shelfline.plans.matching.lineage import listing_lineage
 from shelfline.plans.matching.nearest import approx_nearest_listing
 from shelfline.plans.matching.similar import product_clusters, similar_listings
@@ -89,6 +92,7 @@ from shelfline.streaming.prices import (
     stream_cheapest_offers,
     stream_price_drops,
 )
+from shelfline.streaming.sessions import CrawlSessions, stream_crawl_sessions
 
 JOBS = {
     job.__name__: job
@@ -182,6 +186,10 @@ JOBS = {
         named_table_export,
         redesigned_page_cards,
         best_deals,
+        stream_crawl_sessions,
+        late_card_restatement,
+        promotion_rival_prices,
+        sql_record_enrichment,
     )
 }
 
@@ -193,4 +201,5 @@ STREAMS = {
     "stream_cheapest_offers": CheapestOffers,
     "stream_price_drops": PriceDrops,
     "stream_missing_shops": MissingShops,
+    "stream_crawl_sessions": CrawlSessions,
 }

@@ -10,7 +10,7 @@ from functools import cached_property
 from itertools import groupby
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import literal_pattern, or_empty
@@ -21,6 +21,7 @@ MAX_RULES = 1_000_000
 # No lower-cased text holds this letter. Put before a name, it lets a phrase ask for the start.
 _START = "A"
 _PHRASES_PER_MAP = 8
+_OUTCOME = "STRUCT<rule_rank: BIGINT, brand: STRING>"
 
 
 def _longest_of(phrases: Sequence[str]) -> str:
@@ -55,13 +56,18 @@ class BrandDictionary:
     def __init__(self, rules: DataFrame):
         self._rules = rules.selectExpr("rule_rank", "brand", "lower(phrase) AS phrase", "at_start")
 
-    @cached_property
-    def _winning_rule(self) -> Column:
-        """The best rule that ``_text`` matches, or null.
+    def winning_rule(self, text: str) -> str:
+        """The SQL for the best rule that a lower-cased text matches, or null.
 
         A pattern finds the longest phrase at each place. A constant hash table gives the best rule
         of that phrase and of the shorter ones it starts with; Spark's own maps search linearly.
         """
+        pattern, look_up = self._search
+        found = f"regexp_extract_all(concat('{_START}', {text}), r'{pattern}', 1)"
+        return f"array_min(transform({found}, {look_up}))"
+
+    @cached_property
+    def _search(self) -> tuple[str, str]:
         rules: dict[str, tuple[int, str]] = {}
         for rule in sorted(collect_bounded(self._rules, MAX_RULES, "brand rules")):
             anchored = rule.at_start or not rule.phrase
@@ -72,23 +78,18 @@ class BrandDictionary:
             rank, brand = min(rules[opening] for opening in openings if opening in rules)
             outcome = {"rule_rank": rank, "brand": brand}
             maps[zlib.crc32(phrase.encode()) % len(maps)][phrase] = outcome
-        table = F.from_json(
-            F.lit(json.dumps(maps)), "ARRAY<MAP<STRING, STRUCT<rule_rank: BIGINT, brand: STRING>>>"
-        )
-
-        def look_up(phrase: Column) -> Column:
-            return F.try_element_at(F.get(table, (F.crc32(phrase) % len(maps)).cast("int")), phrase)
-
-        pattern = F.lit(f"(?=({_longest_of(sorted(rules))}))")
-        found = F.regexp_extract_all(F.concat(F.lit(_START), "_text"), pattern, 1)
-        return F.array_min(F.transform(found, look_up))
+        # Within a SQL literal, a quote would end it and a dollar sign could start a variable.
+        content = json.dumps(maps).replace("'", r"\u0027").replace("$", r"\u0024")
+        table = f"from_json(r'{content}', 'ARRAY<MAP<STRING, {_OUTCOME}>>')"
+        own_map = f"get({table}, int(crc32(binary(phrase)) % {len(maps)}))"
+        return f"(?=({_longest_of(sorted(rules))}))", f"phrase -> try_element_at({own_map}, phrase)"
 
     def tag(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``brand``, empty without a match, and ``rule_rank`` for the lower-cased ``text``."""
-        tagged = rows.withColumn("_text", F.col(text)).withColumn("_rule", self._winning_rule)
+        tagged = rows.withColumn("_rule", F.expr(self.winning_rule(text)))
         return tagged.withColumns(
             {"brand": or_empty(F.col("_rule.brand")), "rule_rank": F.col("_rule.rule_rank")}
-        ).drop("_text", "_rule")
+        ).drop("_rule")
 
     def matches(self, rows: DataFrame, text: str) -> DataFrame:
         """One row, with ``rule_rank`` and ``brand`` added, per row and rule that its text matches.

@@ -115,9 +115,8 @@ def _link_base() -> Column:
 
 @cache
 def _shop_layers() -> Layers:
-    stated = F.col("stated")
     implied = prices.implied_percent(F.col("price"), F.col("price_after_promotion"))
-    promotion = F.when(stated != "", stated).when(F.col("computes_discount"), implied).otherwise("")
+    promotion = prices.promotion(F.col("stated"), implied, F.col("computes_discount"))
     return [
         {
             "source": F.col("shop_label"),

@@ -1,8 +1,8 @@
--- What each distinct card name says, with null counted as the empty name.
+-- What each distinct name of a card or record says, with null counted as the empty name.
 WITH names AS (
     SELECT written, regexp_replace(written, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS name,
         lower(name) AS lowered
-    FROM (SELECT DISTINCT coalesce(name, '') AS written FROM raw_cards)
+    FROM (SELECT written FROM record_fields UNION SELECT coalesce(name, '') FROM raw_cards)
 ),
 winners AS (
     SELECT written, min(rule_rank) AS rule_rank, arg_min(brand, rule_rank) AS brand

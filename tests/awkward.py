@@ -1,5 +1,6 @@
 """A crawl made up for the tests, dense in ties, boundary values and broken text."""
 
+import json
 import random
 import unicodedata
 from datetime import date, timedelta
@@ -114,6 +115,20 @@ def _card(chance, card_id, run, shop):
     )
 
 
+def _record(chance, record_id, seen):
+    fields = {
+        "source": chance.choice(["tamzimart", "orvuxmarket", "pelkomart", "Pelkomart", None]),
+        "name": seen["name"],
+        "brand": "stored, and ignored",
+        "price": chance.choice([seen["old_price_text"], 160_000]),
+        "price_after_promotion": seen["price_text_a"],
+        "promotion": seen["badge_text"],
+    }
+    payload = json.dumps({key: value for key, value in fields.items() if chance.random() < 0.9})
+    odd = [None, "[]", "{}", payload[:-1], '{"name": "first", "name": "Kelmar 33cl"}']
+    return {"record_id": record_id, "payload": chance.choice([payload] * 40 + odd)}
+
+
 def awkward_tables(seed):
     chance = random.Random(seed)
     runs = [
@@ -139,4 +154,5 @@ def awkward_tables(seed):
         "raw_cards": cards + chance.choices(cards, k=60) + [cards[0]] * 40,
         "crawl_runs": runs[2:],
         "brand_rules": BRAND_RULES,
+        "loose_records": [_record(chance, *numbered) for numbered in enumerate(cards[:400])] * 2,
     }

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from shelfline.jobs import STREAMS
 from shelfline.plans.catalog.exports import shop_records
+from shelfline.sinks import state
 from shelfline.streaming.ingest import CardIngest, PageIngest, stream_page_catalog
 from shelfline.streaming.monitoring import HourlyCounts, MissingShops
-from shelfline.streaming.prices import PriceDrops
+from shelfline.streaming.prices import CheapestOffers, PriceDrops
+from shelfline.streaming.sessions import CrawlSessions
 from tests.tables import (
     NOON,
     assert_same_rows,
@@ -18,6 +20,7 @@ from tests.tables import (
     page,
     read_rows,
     rows_of,
+    rule,
     sql_rows,
     write_rows,
 )
@@ -58,7 +61,13 @@ class Feed:
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_card_ingest", "stream_cheapest_offers", "stream_hourly_counts", "stream_price_drops"],
+    [
+        "stream_card_ingest",
+        "stream_cheapest_offers",
+        "stream_crawl_sessions",
+        "stream_hourly_counts",
+        "stream_price_drops",
+    ],
 )
 def test_shuffled_and_repeated_deliveries_with_a_stop(spark, awkward_dir, tmp_path, name):
     cards = read_rows(awkward_dir, "raw_cards")
@@ -106,6 +115,43 @@ def test_a_card_out_of_order_withdraws_and_raises_alerts(spark, data_folder, tmp
     assert alerts(feed.deliver(seen(400, 300))) == [(3, 200), (900, 300)]
 
 
+@pytest.mark.parametrize("job_type", [CheapestOffers, PriceDrops, CrawlSessions])
+def test_a_batch_that_stops_before_its_commit_is_stored_once_later(
+    spark, data_folder, tmp_path, monkeypatch, job_type
+):
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    cards = [card(n, name="Bia 330ml", price_text_a=str(90 - 20 * n)) for n in range(3)]
+    data_dir = data_folder(raw_cards=cards, brand_rules=[rule(1, "bia")])
+    feed = Feed(spark, job_type, data_dir, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
+        patch.setattr(state, "write_json", stop)
+        feed.deliver(cards[:2])
+    assert feed.new_job().result().isEmpty()
+    (name,) = (name for name, each in STREAMS.items() if each is job_type)
+    assert_same_rows(feed.deliver(cards[2:]).result(), sql_rows(data_dir, name))
+
+
+def test_a_late_card_joins_the_sessions_that_it_bridges(spark, data_folder, tmp_path):
+    def seen(card_id, seconds, **fields):
+        return card(card_id, fetched_at=NOON + timedelta(seconds=seconds), **fields)
+
+    def sessions(job):
+        rows = rows_of(job.result().drop("shop", "session_end").orderBy("session_start"))
+        return [((row.pop("session_start") - NOON).total_seconds(), *row.values()) for row in rows]
+
+    feed = Feed(spark, CrawlSessions, data_folder(), tmp_path)
+    first = [seen(1, 0), seen(2, 600, error=""), seen(3, 900.5), seen(4, 200_000)]
+    assert sessions(feed.deliver(first)) == [
+        (0, 1, 0, 1, None), (600, 1, 1, 1, 600), (900.5, 1, 0, 1, 300.5), (2e5, 1, 0, 1, 199_099.5)
+    ]
+    assert sessions(feed.deliver([seen(5, 300, run_id=2), first[1]])) == [
+        (0, 3, 1, 2, None), (900.5, 1, 0, 1, 300.5), (2e5, 1, 0, 1, 199_099.5)
+    ]
+    assert sessions(feed.deliver([seen(6, 199_900)]))[2:] == [(199_900, 2, 0, 1, 198_999.5)]
+
+
 @pytest.mark.parametrize("order", [("crawl_runs", "raw_cards"), ("raw_cards", "crawl_runs")])
 def test_missing_shops_do_not_depend_on_which_stream_is_ahead(spark, awkward_dir, tmp_path, order):
     feed = Feed(spark, MissingShops, awkward_dir, tmp_path)
