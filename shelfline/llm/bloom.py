@@ -1,84 +1,17 @@
-"""Bloom filters made of built-in Spark functions, and joins that use them to shuffle less.
-
-A key sets a few bits of one 64-bit block, so a lookup reads the bitmap once. No bitmap exceeds
-``MAX_BLOCKS``. One that holds more keys than that suits lets more strangers pass, but it never
-turns away a key of its own.
-"""
+"""Joins that use a Bloom filter to shuffle less."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shelfline.llm.batches import column
-
-BITS_PER_KEY = 16
-PROBES = 4
-MAX_BLOCKS = 1 << 23
-
-# Spark's bitmap aggregate makes pages of this many bits.
-_PAGE_BITS = 32_768
-
-
-@dataclass(frozen=True)
-class BloomShape:
-    """The size and hash seed of a filter: what it takes to build its bitmap and to look into it."""
-
-    blocks: int
-    seed: int = 0
-
-    @classmethod
-    def for_keys(
-        cls, count: float, bits_per_key: float = BITS_PER_KEY, seed: int = 0
-    ) -> BloomShape:
-        """A shape for ``count`` keys, of at most 64 MB."""
-        return cls(min(max(math.ceil(count * bits_per_key / 64), 1), MAX_BLOCKS), seed)
-
-    def cells(self, rows: DataFrame, key: Column) -> DataFrame:
-        """One row ``cell`` for each bit that the key of each row sets."""
-        hashed = rows.select(self._hash(key).alias("hash"))
-        block, bits = self._place(F.col("hash"))
-        # Bitmaps count from their first byte, while a block is read with that byte highest.
-        cells = F.array(*(block * 64 + bit.bitwiseXOR(56) for bit in bits))
-        return hashed.select(F.explode(F.array_distinct(cells)).alias("cell"))
-
-    def bitmap(self, cells: DataFrame) -> DataFrame:
-        """One row with the ``bitmap`` in which the given cells are set."""
-        every_page = cells.sparkSession.range(0, math.ceil(self.blocks * 64 / _PAGE_BITS), 1, 1)
-        pages = (
-            cells.selectExpr(f"cell div {_PAGE_BITS} AS page", f"cell % {_PAGE_BITS} AS bit")
-            .union(every_page.selectExpr("id", "NULL"))
-            .groupBy("page")
-            .agg(F.bitmap_construct_agg("bit").alias("bits"))
-        )
-        whole = "listagg(bits) WITHIN GROUP (ORDER BY page)"
-        return pages.selectExpr(f"substring({whole}, 1, {self.blocks * 8}) AS bitmap")
-
-    def holds(self, bitmap: Column, key: Column) -> Column:
-        """Whether all bits of the key are set in the bitmap."""
-        block, bits = self._place(self._hash(key))
-        eight_bytes = F.substring(bitmap, (block * 8 + 1).cast("int"), F.lit(8))
-        unset = F.bitwise_not(F.conv(F.hex(eight_bytes), 16, -10).cast("long"))
-        masks = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
-        return unset.bitwiseAND(reduce(lambda a, b: a.bitwiseOR(b), masks)) == 0
-
-    def _hash(self, key: Column) -> Column:
-        return F.xxhash64(F.lit(self.seed), key)
-
-    def _place(self, hashed: Column) -> tuple[Column, list[Column]]:
-        bits = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(PROBES)]
-        return F.shiftrightunsigned(hashed, 6 * PROBES) % self.blocks, bits
+from shelfline.operators.bloom import BloomShape
 
 
 def may_match(stored: DataFrame, key: str) -> Column:
     """A condition on any rows with a column ``key``: true at least where ``stored`` has the key."""
-    shape = BloomShape.for_keys(stored.count())
     value = column(key).cast(stored.schema[key].dataType)
-    return shape.holds(shape.bitmap(shape.cells(stored, value)).scalar(), value)
+    return BloomShape.for_keys(stored.count()).may_be_among(stored, value)
 
 
 def sparse_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import column, text_of
-from shelfline.llm.bloom import BITS_PER_KEY, BloomShape
 from shelfline.operators.aggregates import summarize
+from shelfline.operators.bloom import BITS_PER_KEY, BloomShape
 from shelfline.session import materialize
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfline.llm.batches import Batches, numbered_bytes, opens_run, slices
-from shelfline.llm.bloom import BITS_PER_KEY, PROBES, BloomShape, sparse_join
+from shelfline.llm.bloom import sparse_join
 from shelfline.operators.aggregates import summarize
+from shelfline.operators.bloom import BITS_PER_KEY, PROBES, BloomShape
 from shelfline.session import materialize
 
 _PAGE_BLOCKS = 1 << 12
