@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,29 @@ MAX_RANK_FILE_BYTES = 64 << 20
 _SAFE_END = re.compile(r"\S(?=[\t-\r ])|[0-9A-Za-z一-龥](?=[!-/:-@、。，])")
 _ROWS_AT_ONCE = 256
 
+# A character of each class that the pattern tells apart.
+_STAND_INS = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\n", r"[^\s\p{L}\p{N}]": "#"}
+_NAMED_IN_PATTERN = set(" '" + string.ascii_lowercase)
+
+
+@cache
+def _sieve(character_class: str) -> tiktoken.Encoding:
+    """An encoding that gives the bytes of the characters in the class, and skips all others."""
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    return tiktoken.Encoding(
+        "sieve", pat_str=character_class, mergeable_ranks=ranks, special_tokens={}
+    )
+
+
+def _matches(text: str) -> list[str]:
+    """The pattern's matches by tiktoken's Unicode tables, which differ from those of ``regex``."""
+    distinct, stand_ins = "".join(set(text) - _NAMED_IN_PATTERN), {}
+    for character_class, stand_in in _STAND_INS.items():
+        members = bytes(_sieve(character_class).encode_ordinary(distinct)).decode()
+        stand_ins |= dict.fromkeys(map(ord, members), stand_in)
+    found = regex.finditer(SPLIT_PATTERN, text.translate(stand_ins))
+    return [text[match.start() : match.end()] for match in found]
+
 
 @dataclass(frozen=True)
 class ByteBpe:
@@ -53,7 +77,7 @@ class ByteBpe:
                 parts.append(np.array(self._splitting.encode_ordinary(chunk), np.int32))
             else:
                 # tiktoken's matcher runs out of stack on a very long run, so it gets the matches.
-                matches = regex.findall(SPLIT_PATTERN, chunk)
+                matches = _matches(chunk)
                 parts += [np.array(self._whole.encode_ordinary(each), np.int32) for each in matches]
         return np.concatenate(parts)
 

@@ -29,6 +29,13 @@ def test_cutting_a_text_changes_no_token(bpe, in_one_go, chunk_chars):
         assert chunked.encode(text).tolist() == in_one_go(text)
 
 
+def test_a_long_chunk_is_split_by_the_same_unicode_tables(bpe, in_one_go):
+    points = (*range(0xD800), *range(0xE000, 0x34000))
+    every = "".join(f"{chr(point)}'s" for point in points)
+    assert ByteBpe(bpe.ranks, 100).encode(every).tolist() == in_one_go(every)
+    assert bpe.encode("\u0558's" * 12_000).tolist() == in_one_go("\u0558's" * 12_000)
+
+
 @pytest.mark.parametrize("sign", [" ", "a", "="])
 def test_an_endless_run_survives_the_round_trip(bpe, sign):
     text = sign * 1_200_000 + "end"
