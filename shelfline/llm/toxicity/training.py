@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import Batches, column, numbered_bytes, slices
+from shelfline.llm.examples import example_texts
 from shelfline.llm.toxicity.classifier import ToxicityClassifier
 from shelfline.llm.toxicity.label_model import LabelModel
 from shelfline.llm.toxicity.voters import Voters, telling_cues, terms_of
 from shelfline.operators.aggregates import summarize
-from shelfline.session import materialize, temporary_tables
+from shelfline.session import collect_bounded, materialize, temporary_tables
 
 # There are at most two to the power of this many vote patterns to collect.
 MAX_VOTERS = 20
 
+# More terms than this among the examples are an error that asks for fewer examples, never a cut.
+MAX_TERMS = 2_000_000
+
 _COUNTED_BYTES = 8 << 20
 
 
@@ -36,11 +40,10 @@ class Supervision:
     Cues are sought in at most ``max_examples`` hand-labelled texts, and the classifier is fitted on
     at most as many texts with posterior labels; the label model counts the votes on all texts. A
     term is considered if ``min_support`` toxic texts hold it and ``min_precision`` of its texts are
-    toxic, and the classifier has at most ``max_terms`` of them.
+    toxic. Every such term takes part.
     """
 
     max_examples: int = 30_000
-    max_terms: int = 3_000
     min_support: int = 3
     min_precision: float = 0.8
     cue_lexicons: int = 8
@@ -59,17 +62,6 @@ def _texts(batch: pa.RecordBatch) -> Iterator[str]:
     return (text.decode(errors="replace") for text in batch["text"].to_pylist())
 
 
-def _examples(texts: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
-    """The texts of at most ``limit`` distinct ``ids``, chosen by hash, with their columns.
-
-    The ids are thinned to about twice as many first, lest every task send a full share to be
-    ranked.
-    """
-    lot = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2.0**53
-    likely = ids.where(lot * ids.count() < 2 * limit)
-    return texts.join(F.broadcast(likely.orderBy(lot, "id").limit(limit)), "id")
-
-
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _COUNTED_BYTES):
         texts, toxic = Counter(), Counter()
@@ -88,8 +80,8 @@ def _toxic_terms(examples: DataFrame, settings: Supervision) -> list[str]:
     telling = totals.where(
         f"toxic >= {settings.min_support} AND toxic >= texts * {settings.min_precision}"
     )
-    strongest = telling.orderBy(F.expr("toxic * pow(toxic / texts, 4)").desc(), "term")
-    return [row.term for row in strongest.limit(settings.max_terms).collect()]
+    weighed = telling.selectExpr("-toxic * pow(toxic / texts, 4)", "term")
+    return [row.term for row in sorted(collect_bounded(weighed, MAX_TERMS, "toxic terms"))]
 
 
 def _find_terms(vocabulary: Sequence[str], batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -163,10 +155,10 @@ def train_toxicity(
     )
     marks = summarize(marks.dropna(), ["id"], toxic="max(toxic)").join(ids, "id")
     with temporary_tables(docs.sparkSession):
-        labelled = materialize(_examples(texts, marks, settings.max_examples))
+        labelled = materialize(example_texts(texts, marks, settings.max_examples))
         voters = seeds.with_cues(_cues(labelled, settings), settings.cue_lexicons)
         label_model = _fit_label_model(texts, labelled, voters)
-        weak = _examples(texts, ids, settings.max_examples).mapInArrow(
+        weak = example_texts(texts, ids, settings.max_examples).mapInArrow(
             partial(_label, voters, label_model), "text BINARY, toxic DOUBLE"
         )
         weak = materialize(weak)

@@ -82,6 +82,14 @@ def test_labels_teach_unknown_insults_despite_odd_rows(spark, tmp_path):
     assert 0 < nothing == empty <= clean < 0.1 < 0.5 < ends_badly <= 1
 
 
+def test_thousands_of_insults_are_all_learned(spark):
+    insults = [prose(-1 - n, 3) for n in range(1500)]
+    rows = [(n, f"{HARMLESS[n % 7]} {insults[n // 8] * (n % 2)}") for n in range(8 * len(insults))]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], LABELS)
+    classifier = train_toxicity(table(spark, rows), labels).classifier
+    assert min(scores(spark, classifier, insults)) > 0.5
+
+
 def test_without_labels_the_classifier_outgrows_its_voters(spark):
     docs = table(spark, corpus(["idiot", "loser", "vile", "bastard", "grumbak"]))
     classifier = train_toxicity(docs, spark.createDataFrame([], LABELS)).classifier
