@@ -53,9 +53,10 @@ def drop_copies(
     text_col: str = "text",
     bits_per_key: float = BITS_PER_KEY,
 ) -> DataFrame:
-    """One whole row for each text, chosen as in ``copy_groups``; of tied rows, any one."""
+    """One whole row for each text, chosen as in ``copy_groups``; ties go by the rows' content."""
     text = text_of(text_col)
     suspect = possibly_repeated(docs, text, bits_per_key)
-    last = F.max_by(F.struct(*map(column, docs.columns)), F.struct(column(id_col)))
+    row = F.struct(*map(column, docs.columns))
+    last = F.max_by(row, F.struct(column(id_col), F.xxhash64(row.cast("string"))))
     kept = docs.where(suspect).groupBy(F.sha2(text, 256)).agg(last.alias("row"))
     return docs.where(~suspect).union(kept.select("row.*"))
