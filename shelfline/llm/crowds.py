@@ -1,11 +1,13 @@
 """The exact search for links among documents that met only their hub.
 
 A hub stands in for the members that are in its component. Any other member is a *stray*: it may
-still be similar to one of them, so it is held against every member outside its own component.
+still be similar to one of them, so the crowd is searched for links between its components.
 
 A set is shipped as its ``changes``, the shingles that only it or only the hub has. Two sets differ
-exactly where their changes do. Jaccard distance obeys the triangle inequality, so two members whose
-distances to the hub lie too far apart need no comparison.
+exactly where their changes do. So they are similar if twice their shared changes make up for the
+``excess`` of both, which is what each has beyond its part of the allowed difference. Members meet
+at their rarest shared change, and only if enough changes can follow it. Pages of one template share
+no rare change, so they are never paired.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import Batches, counting, joined_bytes, opens_run, slices, whole_groups
+from shelfline.llm.batches import Batches, counting, opens_run, slices, whole_groups
 from shelfline.llm.bloom import sparse_join
 from shelfline.llm.shingles import shingle_set
 from shelfline.operators.aggregates import summarize
@@ -28,11 +30,13 @@ from shelfline.operators.components import connected_components
 from shelfline.session import materialize
 
 MEMBERS_PER_BLOCK = 1024
-BYTES_PER_BLOCK = 4 << 20
+CHANGES_PER_BLOCK = 1 << 19
 
 _TEXTS_PER_PART = 64
 # Floats only rule pairs out, and with this margin; integers decide.
-_ROUNDING = 1e-9
+_ROUNDING = 1e-6
+
+_MEMBER, _MEETING = ["hub", "id"], ["hub", "change"]
 
 
 def join_strays(
@@ -56,8 +60,12 @@ def join_strays(
     )
     if members.where("stray").isEmpty():
         return components
+    excess = f"size(changes) - size * {float((1 - threshold) / (1 + threshold))}D AS excess"
+    measured = _measured(materialize(_families(members)), texts, words_per_shingle)
+    measured = materialize(measured.selectExpr("*", excess))
+    meetings = materialize(_at_rare_changes(measured).unionByName(_with_the_plainest(measured)))
     links = materialize(
-        _tiles(materialize(_measured(members, texts, words_per_shingle)), threshold)
+        _tiles(meetings)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_search_tiles, threshold), "node BIGINT, root BIGINT")
@@ -65,25 +73,32 @@ def join_strays(
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
+def _families(members: DataFrame) -> DataFrame:
+    """The crowds with a stray. Each joins the largest one that it shares a member with."""
+    hubs = summarize(members, ["hub"], crowd="count(*)", strays="any(stray)").where("strays")
+    members = members.join(materialize(hubs), "hub")
+    largest = summarize(members, ["id"], largest="max(struct(crowd, hub))")
+    families = summarize(members.join(largest, "id"), ["hub"], family="max(largest).hub")
+    joined = members.join(materialize(families), "hub")
+    return joined.selectExpr("family AS hub", "id", "root").distinct()
+
+
 def _measured(members: DataFrame, texts: DataFrame, words_per_shingle: int) -> DataFrame:
-    """The members of hubs with a stray, with their ``size``, ``distance`` and ``changes``."""
-    hubs = summarize(
-        members, ["hub"], parts=f"ceil(count(*) / {_TEXTS_PER_PART})", strays="any(stray)"
-    )
-    hubs = materialize(hubs.where("strays").drop("strays"))
+    """The members with their ``size`` and ``changes``."""
+    hubs = materialize(summarize(members, ["hub"], parts=f"ceil(count(*) / {_TEXTS_PER_PART})"))
     placed = members.join(hubs, "hub").selectExpr(
         *members.columns, "pmod(xxhash64(id), parts) AS part"
     )
     centres = hubs.selectExpr("hub", "hub AS id", "explode(sequence(0, parts - 1)) AS part")
     wanted = materialize(placed.unionByName(centres, allowMissingColumns=True))
-    schema = f"{members.schema.toDDL()}, size BIGINT, distance DOUBLE, changes BINARY"
+    schema = "hub BIGINT, id BIGINT, root BIGINT, size BIGINT, changes ARRAY<BIGINT>"
     return (
         sparse_join(texts, wanted, "id")
         .repartition("hub", "part")
-        .sortWithinPartitions("hub", F.expr("id != hub"), "id", "text")
-        .select(*members.columns, "text")
+        .sortWithinPartitions("hub", F.expr("root IS NOT NULL"), "id", "text")
+        .select("hub", "id", "root", "text")
         .mapInArrow(partial(_measure, words_per_shingle), schema)
-        .where("id != hub")
+        .where("root IS NOT NULL")
     )
 
 
@@ -91,51 +106,91 @@ def _measure(words_per_shingle: int, batches: Batches) -> Batches:
     """Hold each text against that of its hub, which comes first."""
     current, centre = None, None
     for batch in slices(batches, "text"):
-        sizes, distances, changes = [], [], []
+        sizes, changes = [], []
         for hub, text in zip(batch["hub"].to_pylist(), batch["text"].to_pylist()):
             own = shingle_set(text, words_per_shingle)
             if hub != current:
                 current, centre = hub, own
-            changed = np.setxor1d(own, centre, assume_unique=True)
             sizes.append(len(own))
-            distances.append(2 * len(changed) / max(len(own) + len(centre) + len(changed), 1))
-            changes.append(changed.tobytes())
+            changes.append(np.setxor1d(own, centre, assume_unique=True).view(np.int64))
         kept = batch.drop_columns("text")
         yield pa.record_batch(
-            [*kept.columns, sizes, distances, changes],
-            [*kept.column_names, "size", "distance", "changes"],
+            [*kept.columns, sizes, pa.array(changes, pa.list_(pa.int64()))],
+            [*kept.column_names, "size", "changes"],
         )
 
 
-def _reach(threshold: Fraction) -> float:
-    return float(1 - threshold) + _ROUNDING
+def _share() -> str:
+    """How much of a block a member fills."""
+    return f"greatest(1 / {MEMBERS_PER_BLOCK}, size(changes) / {CHANGES_PER_BLOCK})"
+
+
+def _between_components(holders: DataFrame, /, **figures: str) -> DataFrame:
+    """The holders of the changes that several components hold, with figures of each change."""
+    changes = summarize(holders, _MEETING, mixed="min(root) != max(root)", **figures)
+    return holders.join(materialize(changes.where("mixed").drop("mixed")), _MEETING)
+
+
+def _promising(measured: DataFrame) -> DataFrame:
+    """Per member, the ``meetings`` at those changes that can be the rarest it shares in a link.
+
+    One component at each meeting, most likely the largest, only waits for those that ``seek``.
+    """
+    holders = measured.selectExpr(*_MEMBER, "root", "excess", "explode(changes) AS change")
+    rest = "row_number() OVER (PARTITION BY hub, id ORDER BY holders DESC, change)"
+    placed = _between_components(holders, holders="count(*)").selectExpr(
+        *holders.columns, f"2 * {rest} - excess + {_ROUNDING} AS spare"
+    )
+    able = _between_components(materialize(placed), least="min(excess)", most="max(spare)")
+    able = able.where("spare >= least AND most >= excess")
+    meeting = _between_components(able, waiting="max_by(root, xxhash64(id))")
+    return summarize(
+        meeting, _MEMBER, meetings="collect_list(struct(change, root != waiting AS seeks))"
+    )
+
+
+def _at_rare_changes(measured: DataFrame) -> DataFrame:
+    """A row per member and ``meeting``. A family has only one, if that ships fewer changes."""
+    members = materialize(measured.join(_promising(measured), _MEMBER))
+    copies = f"sum(size(meetings) * {_share()}) / sum({_share()})"
+    families = summarize(members, ["hub"], as_one=f"ceil(sum({_share()})) <= {copies}")
+    one = "array(named_struct('change', 0L, 'seeks', array_contains(meetings.seeks, true)))"
+    return (
+        members.join(materialize(families), "hub")
+        .selectExpr("*", f"inline(if(as_one, {one}, meetings))")
+        .selectExpr("xxhash64(hub, change) AS meeting", "seeks", *measured.columns)
+    )
+
+
+def _with_the_plainest(measured: DataFrame) -> DataFrame:
+    """Two members that link without any shared change both link with that of the least excess."""
+    plainest = summarize(measured, ["hub"], plainest="min(struct(excess, id, root))")
+    return (
+        measured.join(materialize(plainest), "hub")
+        .where(f"excess + plainest.excess <= {_ROUNDING}")
+        .where("id = plainest.id OR root != plainest.root")
+        .selectExpr("xxhash64(hub) AS meeting", "id = plainest.id AS seeks", *measured.columns)
+    )
 
 
-def _tiles(measured: DataFrame, threshold: Fraction) -> DataFrame:
-    """A ``tile`` for each block of a hub's strays, which ``seeks``, and each of its members."""
-    share = f"greatest(1 / {MEMBERS_PER_BLOCK}, length(changes) / {BYTES_PER_BLOCK})"
+def _tiles(members: DataFrame) -> DataFrame:
+    """A ``tile`` for each block of a meeting's seekers and each block of all its members."""
     grids = summarize(
-        measured,
-        ["hub"],
-        height=f"ceil(sum({share}) FILTER (WHERE stray))",
-        width=f"ceil(sum({share}))",
-        nearest="min(distance) FILTER (WHERE stray)",
+        members,
+        ["meeting"],
+        height=f"ceil(sum({_share()}) FILTER (WHERE seeks))",
+        width=f"ceil(sum({_share()}))",
+        mixed="min(root) != max(root)",
     )
-    gridded = measured.join(materialize(grids), "hub")
-    strays = gridded.where("stray").selectExpr(
-        "*",
-        "true AS seeks",
-        "pmod(xxhash64(id), height) AS down",
-        "explode(sequence(0, width - 1)) AS across",
+    gridded = members.join(materialize(grids.where("mixed")), "meeting")
+    seekers = gridded.where("seeks").selectExpr(
+        "*", "pmod(xxhash64(id), height) AS down", "explode(sequence(0, width - 1)) AS across"
     )
-    in_reach = gridded.where(F.col("nearest") - F.col("distance") <= _reach(threshold)).selectExpr(
-        "*",
-        "false AS seeks",
-        "explode(sequence(0, height - 1)) AS down",
-        "pmod(xxhash64(id), width) AS across",
+    sought = gridded.withColumn("seeks", F.lit(False)).selectExpr(
+        "*", "explode(sequence(0, height - 1)) AS down", "pmod(xxhash64(id), width) AS across"
     )
-    return strays.unionByName(in_reach).selectExpr(
-        "xxhash64(hub, down, across) AS tile", "seeks", "root", "size", "distance", "changes"
+    return seekers.unionByName(sought).selectExpr(
+        "xxhash64(meeting, down, across) AS tile", "seeks", "root", "size", "changes"
     )
 
 
@@ -149,23 +204,21 @@ def _search_tiles(threshold: Fraction, batches: Batches) -> Batches:
 
 def _links_in_tile(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[dict[str, int]]:
     """Links between components. A pair that the tile has connected already is skipped."""
-    seeks, roots, sizes, distances = (
+    seeks, roots, sizes = (
         tile[name].to_numpy(zero_copy_only=False, writable=True)
-        for name in ("seeks", "root", "size", "distance")
+        for name in ("seeks", "root", "size")
     )
-    data, bounds = joined_bytes(tile["changes"])
-    changes, reach = data.view(np.uint64), _reach(threshold)
-    bounds = bounds // changes.itemsize
-    lengths = np.diff(bounds)
+    changes, reach = tile["changes"].flatten().to_numpy(), float(1 - threshold) + _ROUNDING
+    lengths = tile["changes"].value_lengths().to_numpy()
     owners = np.repeat(np.arange(len(tile)), lengths)
     sought = np.flatnonzero(~seeks[owners])
     sought = sought[np.argsort(changes[sought])]
     index, owners = changes[sought], owners[sought]
     for row in np.flatnonzero(seeks):
-        possible = ~seeks & (roots != roots[row]) & (abs(distances - distances[row]) <= reach)
+        possible = ~seeks & (roots != roots[row])
         if not possible.any():
             continue
-        own = changes[bounds[row] : bounds[row + 1]]
+        own = tile["changes"][row].values.to_numpy()
         firsts = np.searchsorted(index, own)
         counts = np.searchsorted(index, own, "right") - firsts
         hits = owners[np.repeat(firsts, counts) + counting(counts)]

@@ -132,12 +132,15 @@ def near_copy_groups(
 
     ``component_id`` is the least id reachable through links of ``search.threshold`` or more, and
     that document is kept. A text without words, and a row without an id, links with nothing and is
-    kept. Repeated rows are one document and are all marked alike.
+    kept. So are different texts under one id, since links name documents by their ids. Repeated
+    rows are one document and are all marked alike.
     """
     texts = numbered_bytes(docs, id_col, text_col)
     schema = "id BIGINT, n_shingles BIGINT, digest BINARY, sketch BINARY"
     sketched = materialize(texts.mapInArrow(partial(_sketch_texts, words_per_shingle), schema))
-    linkable = sketched.where("id IS NOT NULL AND n_shingles > 0")
+    ids = summarize(sketched, ["id"], ambiguous="min(xxhash64(digest)) != max(xxhash64(digest))")
+    sketched = sketched.join(materialize(ids.where("ambiguous")), "id", "left")
+    linkable = sketched.where("id IS NOT NULL AND n_shingles > 0 AND ambiguous IS NULL")
     sets = materialize(
         summarize(linkable, ["digest"], id="min(id)", copies="count(*)", sketch="first(sketch)")
     )
@@ -154,8 +157,8 @@ def near_copy_groups(
     )
     return (
         sketched.join(materialize(grouped), "digest", "left")
-        .selectExpr("id", "n_shingles", "if(root < id, root, id) AS component_id")
-        .selectExpr("*", "id <=> component_id AS kept")
+        .selectExpr("*", "if(root < id AND ambiguous IS NULL, root, id) AS component_id")
+        .selectExpr("id", "n_shingles", "component_id", "id <=> component_id AS kept")
     )
 
 

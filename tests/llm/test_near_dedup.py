@@ -93,6 +93,43 @@ def test_strays_meet_each_other_across_blocks(spark, uncoalesced, monkeypatch):
     assert bag(found.where("node != root")) == dropped
 
 
+def test_pages_of_one_template_are_not_paired(spark, monkeypatch):
+    tiles, shipped = crowds._tiles, []
+
+    def count_rows(members):
+        shipped.append((rows := tiles(members)).count())
+        return rows
+
+    monkeypatch.setattr(crowds, "_tiles", count_rows)
+    template = prose(9, 204)
+    rows = [(n, f"{template} {prose(1000 + n, 25)}") for n in range(4000)]
+    rows += [(4000 + n, f"{text} more") for n, text in rows[:500]]
+    dropped = near_copy_groups(table(spark, rows), SEARCH).where("NOT kept")
+    assert bag(dropped.select("id", "component_id")) == bag((4000 + n, n) for n in range(500))
+    assert shipped[0] < len(rows) / 10
+
+
+def test_strays_meet_at_their_rare_changes(spark, uncoalesced, monkeypatch):
+    monkeypatch.setattr(crowds, "MEMBERS_PER_BLOCK", 4)
+    chance, template = random.Random(10), prose(10, 104)
+    endings = [prose(200 + n, 40).split() for n in range(50)]
+    texts = [
+        edited(" ".join([template, *chance.choice(endings)[: chance.randrange(40)]]), n, n % 3)
+        for n in range(300)
+    ]
+    rows = list(enumerate(texts))
+    found = crowds.join_strays(
+        spark.createDataFrame([], "node BIGINT, root BIGINT"),
+        spark.range(len(rows)).selectExpr("explode(array(0L, id % 2 + 1)) AS hub", "id"),
+        numbered_bytes(table(spark, rows), "doc_id", "text"),
+        words_per_shingle=5,
+        threshold=Fraction("0.85"),
+    )
+    dropped = bag((n, root) for n, _, root, kept in by_brute_force(rows) if not kept)
+    assert 50 <= len(dropped) < 250
+    assert bag(found.where("node != root")) == dropped
+
+
 def test_a_text_of_a_crowd_is_shipped_only_a_few_times(spark):
     base = prose(5, 300)
     rows = [(n, 1, sketch(shingle_set(edited(base, n, 2).encode(), 5))) for n in range(3000)]
@@ -109,7 +146,8 @@ def test_a_text_of_a_crowd_is_shipped_only_a_few_times(spark):
 
 def test_kept_rows_stay_whole(spark):
     text = prose(6, 200)
-    docs = table(spark, [(2, text), (1, edited(text, 1, 1)), (None, text), (3, None), (4, None)])
+    rows = [(2, text), (1, edited(text, 1, 1)), (None, text), (3, None), (4, None)]
+    docs = table(spark, [*rows, (5, text), (5, "unrelated, under the same id")])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert bag(kept) == bag(docs.where("NOT doc_id <=> 2"))
