@@ -5,9 +5,11 @@ along many random lines. Two collide on a line if one lies in the window centred
 pair that collides often enough has its cosine computed.
 
 On one line a fixed share of all pairs collides, so counting over a whole label would take quadratic
-time. Spark therefore first cuts each label into cells by the signs of further projections, in as
-many independent layouts as the recall takes. A pair belongs to the first layout that keeps it
-together. Tasks return counts and spanning links, never the pairs.
+time. Spark therefore first cuts a large label into cells by random planes through its centre, which
+stay even where all vectors share a direction. Planes part a vector from its neighbours the more
+often, the nearer it is to the centre, so each takes part in as many layouts as its recall needs.
+The *core*, for which that would not pay, is counted in full. A pair belongs to the core or else to
+the first layout that keeps it together. Tasks return counts and spanning links, never the pairs.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import Batches, column
+from shelfline.llm.batches import Batches, column, joined_bytes
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.components import connected_components, least_linked
 from shelfline.session import materialize
 
 # Half a window, in standard deviations of the gap between two vectors at the threshold.
 _WINDOW_DEVIATIONS = 1.5
+# A vector whose neighbours can lie further apart than this, seen from the centre, is in the core.
+_WIDEST_ANGLE = math.pi / 3
+_CORE_LAYOUT = -1
 _SPACE = ["label", "dimensions"]
 _CELL = [*_SPACE, "layout", "cell"]
 _LINKABLE = """
@@ -43,13 +48,15 @@ class CollisionSearch:
 
     A pair right at the threshold is found with probability ``recall``, a closer one more surely.
     Cells aim at ``cell_size`` vectors. One with over twice as many, as a crowd of near-copies makes
-    it, is searched in full, block against block.
+    it, is searched in full, block against block. A label's centre is the mean of about
+    ``centre_sample`` of its vectors; any centre gives the same recall.
     """
 
     threshold: float = 0.93
     recall: float = 0.9999
     projections: int = 40
     cell_size: int = 512
+    centre_sample: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -63,10 +70,10 @@ class CollisionSearch:
         exactly = (math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines))
         return sum(at_most <= (1 - self.recall) / 2 for at_most in accumulate(exactly))
 
-    def layouts(self, cuts: int) -> int:
-        """How many layouts of so many cuts lose no more than the other half."""
-        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** cuts
-        return math.ceil(math.log((1 - self.recall) / 2, parted)) if cuts else 1
+    def layouts(self, cuts: int, angles: np.ndarray | float) -> np.ndarray:
+        """How many layouts of so many cuts lose no more than the other half, at these angles."""
+        together = np.minimum((1 - angles / math.pi) ** cuts, self.recall)
+        return np.ceil(math.log((1 - self.recall) / 2) / np.log1p(-together)).astype(np.int64)
 
     def collisions(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """On how many lines each point lies in the window of each query."""
@@ -84,16 +91,35 @@ class CollisionSearch:
         return counts
 
     def place_in_cells(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Add ``cells``: the vector's cell in each layout."""
+        """In place of ``centre``, add ``core`` and the vector's ``cells``, plain and ``packed``."""
         for batch in batches:
             kinds = np.column_stack([batch["dimensions"], batch["cuts"]])
             for dimensions, cuts in np.unique(kinds, axis=0).tolist():
                 rows = batch.filter((kinds == (dimensions, cuts)).all(axis=1))
-                shape = (dimensions, self.layouts(cuts), cuts)
-                planes = np.random.default_rng([self.seed, 1]).normal(size=shape)
-                sides = np.tensordot(_unit_vectors(rows["vector"]), planes, 1) > 0
-                cells = pa.array(list(sides @ (1 << np.arange(cuts))), pa.list_(pa.int64()))
-                yield rows.append_column("cells", cells)
+                offsets = _unit_vectors(rows["vector"]) - _matrix(rows["centre"])
+                core, cells = self._cells(offsets, cuts)
+                packed = [each.astype(np.min_scalar_type(2**cuts - 1)).tobytes() for each in cells]
+                yield (
+                    rows.drop_columns("centre")
+                    .append_column("core", pa.array(core))
+                    .append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+                    .append_column("packed", pa.array(packed, pa.binary()))
+                )
+
+    def _cells(self, offsets: np.ndarray, cuts: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The core joins every layout that others may have, as those do not visit it."""
+        reach = math.sqrt(2 - 2 * self.threshold)
+        angles = np.arcsin(reach / np.maximum(np.linalg.norm(offsets, axis=1), reach))
+        needed, worthwhile = self.layouts(cuts, angles), self.layouts(cuts, _WIDEST_ANGLE)
+        # Searching a whole label block against block takes no more copies than it has blocks.
+        counts = np.minimum(needed, min(worthwhile, 2**cuts // 2))
+        starts, cells = np.cumsum(counts) - counts, np.empty(counts.sum(), np.int64)
+        chance = np.random.default_rng([self.seed, 1])
+        for layout in range(counts.max()):
+            planes = chance.normal(size=(offsets.shape[1], cuts))
+            rows = np.flatnonzero(counts > layout)
+            cells[starts[rows] + layout] = (offsets[rows] @ planes > 0) @ (1 << np.arange(cuts))
+        return needed > counts, np.split(cells, starts[1:])
 
     def search_tile(self, tile: pa.Table) -> pa.Table:
         """For each linked vector of two blocks: its links there and the least id they reach."""
@@ -108,8 +134,8 @@ class CollisionSearch:
             close = np.triu(close, 1)
         asking, asked = close.any(axis=1), close.any(axis=0)
         left, right, close = left[asking], right[asked], close[asking][:, asked]
-        for cells in rows["cells"].flatten().to_numpy().reshape(len(rows), -1).T[:layout]:
-            close &= cells[left, None] != cells[right]
+        if layout != _CORE_LAYOUT:
+            close &= ~_met_before(rows, layout, left, right)
         close &= vectors[left] @ vectors[right].T >= self.threshold
 
         links = np.zeros(len(rows), np.int64)
@@ -120,31 +146,73 @@ class CollisionSearch:
         return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
+def _met_before(
+    rows: pa.RecordBatch, layout: int, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    core, earlier = rows["core"].to_numpy(zero_copy_only=False), joined_bytes(rows["earlier"])[0]
+    met = core[left, None] & core[right]
+    if layout:
+        for cells in earlier.view(f"u{len(earlier) // len(rows) // layout}").reshape(-1, layout).T:
+            met |= cells[left, None] == cells[right]
+    return met
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
+    matrix = _matrix(vectors)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _link_shares(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
-    """Shares of each ``id``'s number of ``links``, each with a ``root`` that it reaches.
+def _with_centres(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
+    """Add the ``cuts`` of each vector's label and, if there are any, the ``centre`` they meet in."""
+    cuts = f"int(greatest(ceil(log2(count(*) / {search.cell_size})), 0))"
+    sized = vectors.join(materialize(summarize(vectors, _SPACE, cuts=cuts, size="count(*)")), _SPACE)
+    sample = sized.where(f"cuts > 0 AND pmod(xxhash64(id), size) < {search.centre_sample}")
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + 1D * x * x)) AS length"
+    parts = sample.selectExpr("*", length).selectExpr("*", "posexplode(vector) AS (place, x)")
+    means = summarize(parts, [*_SPACE, "place"], mean="nvl(round(avg(try_divide(x, length)), 4), 0)")
+    centres = summarize(means, _SPACE, centre="sort_array(collect_list(struct(place, mean))).mean")
+    return sized.join(materialize(centres), _SPACE, "left").selectExpr(
+        "* EXCEPT (size, centre)", "nvl(centre, array_repeat(0D, dimensions)) AS centre"
+    )
+
+
+def tiles_of(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
+    """Each vector once for each pair of blocks, ``low`` and ``high``, in which it is searched.
 
     ``vectors`` is stored and has ``id``, ``label``, ``dimensions``, ``vector`` and ``copies``.
     """
-    cuts = f"int(greatest(ceil(log2(count(*) / {search.cell_size})), 0))"
-    sized = vectors.join(materialize(summarize(vectors, _SPACE, cuts=cuts)), _SPACE)
-    schema = sized.selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS cells").schema
-    placed = materialize(sized.mapInArrow(search.place_in_cells, schema))
-    members = placed.selectExpr("*", "posexplode(cells) AS (layout, cell)")
+    centred = _with_centres(search, vectors)
+    added = "core BOOLEAN, cells ARRAY<BIGINT>, packed BINARY"
+    schema = f"{centred.drop('centre').schema.toNullable().toDDL()}, {added}"
+    placed = materialize(centred.mapInArrow(search.place_in_cells, schema))
+    used = summarize(placed.where("NOT core"), _SPACE, layouts="max(size(cells))")
+    in_cells = (
+        placed.join(materialize(used), _SPACE)
+        .selectExpr("*", "posexplode(slice(cells, 1, layouts)) AS (layout, cell)")
+        .withColumn("earlier", F.expr("left(packed, int(length(packed) / size(cells)) * layout)"))
+    )
+    in_core = placed.where("core").selectExpr("*", f"{_CORE_LAYOUT} AS layout", "0L AS cell")
+    members = in_cells.unionByName(in_core, allowMissingColumns=True)
     cells = summarize(members, _CELL, blocks=f"ceil(count(*) / {2 * search.cell_size})")
-    tiles = (
+    return (
         members.join(materialize(cells.where("blocks > 1")), _CELL, "left")
         .fillna({"blocks": 1})
         .selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .select(*_CELL, "low", "high", "block", "id", "copies", "core", "earlier", "vector")
     )
-    return tiles.groupBy(*_CELL, "low", "high").applyInArrow(
+
+
+def _link_shares(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
+    """Shares of each ``id``'s number of ``links``, each with a ``root`` that it reaches."""
+    tiles = tiles_of(search, vectors).groupBy(*_CELL, "low", "high")
+    return tiles.applyInArrow(
         lambda tile: search.search_tile(tile), "id BIGINT, links BIGINT, root BIGINT"
     )
 

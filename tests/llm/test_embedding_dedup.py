@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from shelfline.llm.embedding_dedup import CollisionSearch, similar_vector_groups
+from shelfline.llm.embedding_dedup import CollisionSearch, similar_vector_groups, tiles_of
 from tests.llm.corpus import bag, least_reachable, table
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -34,6 +34,34 @@ def test_cells_and_crowds_match_brute_force(spark, uncoalesced):
     assert bag(similar_vector_groups(rows, CollisionSearch(cell_size=16))) == bag(expected)
 
 
+def leaning(rng, count, dimensions=64):
+    """Vectors with a mean cosine of 0.7."""
+    direction = unit(np.ones((count, dimensions)))
+    return at_cosine(rng, direction, math.sqrt(0.7))
+
+
+def test_pairs_in_and_around_the_core_are_each_counted_once(spark, uncoalesced):
+    rng = np.random.default_rng(3)
+    cosines = np.linspace(0.7, 0.99, 400)
+    bases = np.vstack([at_cosine(rng, unit(np.ones((1, 24))), cosine) for cosine in cosines])
+    vectors = np.vstack([bases, at_cosine(rng, bases, 0.9301), leaning(rng, 1600, 24)])
+    links = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = similar_vector_groups(rows, CollisionSearch(cell_size=32))
+    assert bag(found.select("id", "n_links")) == bag(enumerate(links.tolist()))
+
+
+def test_vectors_that_share_a_direction_still_fill_the_cells_evenly(spark):
+    vectors = leaning(np.random.default_rng(4), 8000).tolist()
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], SCHEMA).selectExpr(
+        "vec_id AS id", "label", "64 AS dimensions", "embedding AS vector", "1L AS copies"
+    )
+    tiles = tiles_of(CollisionSearch(cell_size=32, recall=0.9), rows)
+    sizes = tiles.groupBy("layout", "cell", "low", "high").count()
+    copies, pairs = sizes.selectExpr("sum(count)", "sum(count * count)").first()
+    assert copies < 40 * len(vectors) and pairs < len(vectors) ** 2 / 3
+
+
 def test_the_count_keeps_pairs_at_the_threshold_and_sheds_strangers():
     rng, search = np.random.default_rng(2), CollisionSearch(recall=0.99)
     queries = unit(rng.normal(size=(1000, 64)))
