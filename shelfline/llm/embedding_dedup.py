@@ -168,13 +168,15 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
 
 
 def _with_centres(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
-    """Add the ``cuts`` of each vector's label and, if there are any, the ``centre`` they meet in."""
+    """Add the ``cuts`` of each vector's label, and the ``centre`` that they go through."""
     cuts = f"int(greatest(ceil(log2(count(*) / {search.cell_size})), 0))"
-    sized = vectors.join(materialize(summarize(vectors, _SPACE, cuts=cuts, size="count(*)")), _SPACE)
+    spaces = summarize(vectors, _SPACE, cuts=cuts, size="count(*)")
+    sized = vectors.join(materialize(spaces), _SPACE)
     sample = sized.where(f"cuts > 0 AND pmod(xxhash64(id), size) < {search.centre_sample}")
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + 1D * x * x)) AS length"
     parts = sample.selectExpr("*", length).selectExpr("*", "posexplode(vector) AS (place, x)")
-    means = summarize(parts, [*_SPACE, "place"], mean="nvl(round(avg(try_divide(x, length)), 4), 0)")
+    mean = "nvl(round(avg(try_divide(x, length)), 4), 0)"
+    means = summarize(parts, [*_SPACE, "place"], mean=mean)
     centres = summarize(means, _SPACE, centre="sort_array(collect_list(struct(place, mean))).mean")
     return sized.join(materialize(centres), _SPACE, "left").selectExpr(
         "* EXCEPT (size, centre)", "nvl(centre, array_repeat(0D, dimensions)) AS centre"

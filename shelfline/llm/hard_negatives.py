@@ -15,7 +15,7 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import column
@@ -116,14 +116,15 @@ def _best_partners(search: _Search, anchors: DataFrame, points: DataFrame) -> Da
     """
     grids = materialize(_grids(points, search.space, search.settings.block_size))
 
-    def tiled(rows: DataFrame, down: str, across: str):
+    def tiled(rows: DataFrame, down: str, across: str) -> GroupedData:
         placed = rows.join(grids, search.space).selectExpr(
             *rows.columns, f"{down} AS down", f"{across} AS across"
         )
         return placed.groupBy(*search.space, "down", "across")
 
-    asking = tiled(anchors, "pmod(xxhash64(id, variant), height)", "explode(sequence(0, width - 1))")
-    asked = tiled(points, "explode(sequence(0, height - 1))", "pmod(xxhash64(id, variant), width)")
+    one_block, all_blocks = "pmod(xxhash64(id, variant), {})", "explode(sequence(0, {} - 1))"
+    asking = tiled(anchors, one_block.format("height"), all_blocks.format("width"))
+    asked = tiled(points, all_blocks.format("height"), one_block.format("width"))
     hits = asking.cogroup(asked).applyInArrow(
         lambda anchors, candidates: search.in_tile(anchors, candidates), _HIT_SCHEMA
     )

@@ -31,7 +31,7 @@ def plain_report(conversations):
         own = (len(members[node]) - 1) * len(node[-1][1].encode().split()) if node else 0
         leaves[node] = sum(map(leaves.get, children[node])) or 1
         saved[node] = own + sum(map(saved.get, children[node]))
-        ends = ",".join(str(each) for each in members[node] if len(conversations[each]) == len(node))
+        ends = ",".join(str(n) for n in members[node] if len(conversations[n]) == len(node))
         parent = members[node[:-1]][0] if node else None
         counts = len(members[node]), len(children[node]), leaves[node], saved[node]
         digest = hashlib.sha256(ends.encode()).hexdigest()
