@@ -23,7 +23,8 @@ keyed AS (
     LEFT JOIN labels ON shop_label = source
 )
 SELECT record_id, source, written AS name,
-    coalesce(code_prefix || '_' || product_key || '_' || left(sha1(normalized_name), 8), '') AS code,
+    coalesce(code_prefix || '_' || product_key || '_' || left(sha1(normalized_name), 8), '')
+        AS code,
     brand, normalized_name, name_unit AS unit, packing, capacity, price,
     shown AS price_after_promotion,
     coalesce(

@@ -20,10 +20,11 @@ from shelfline.session import materialize
 BIN_DAYS = 7
 
 _CLOSE = (*SIGHTING_ORDER, "price", "price_after_promotion")
+_SPELL = ("code", "start_date", "end_date", "shop", "product_key", "lowest_price")
 
 
 def price_periods(offers: DataFrame) -> DataFrame:
-    """The maximal runs of consecutive days on which a shop's best price for a key stays the same."""
+    """The maximal runs of consecutive days on which a shop has one best price for a key."""
     series = ["product_key", "shop", "best_price"]
     place = f"row_number() OVER (PARTITION BY {', '.join(series)} ORDER BY crawl_date)"
     days = offers.selectExpr("*", f"date_sub(crawl_date, {place}) AS period")
@@ -40,15 +41,14 @@ def rival_prices(spells: DataFrame, periods: DataFrame) -> DataFrame:
         "last_day AS rival_end",
         "best_price AS rival_price",
     )
-    promoted = spells.select("code", "start_date", "end_date", "shop", "product_key", "lowest_price")
     pairs = overlap_join(
-        Intervals(promoted, "start_date", "end_date"),
+        Intervals(spells.select(*_SPELL), "start_date", "end_date"),
         Intervals(rivals, "rival_start", "rival_end"),
         ["product_key"],
         BIN_DAYS,
     )
     return pairs.where("shop != rival_shop").selectExpr(
-        *promoted.columns,
+        *_SPELL,
         *rivals.columns[1:],
         "int(overlap) AS overlap_days",
         "rival_price < lowest_price AS undercut",
@@ -86,7 +86,6 @@ def promotion_rival_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         days.where("named"), ["code", "crawl_date"], SIGHTING_ORDER, [*_CLOSE, *listing]
     )
     spells = materialize(find_spells(closes, at_start=listing).where("comparable"))
-    offers = summarize(
-        days.where("comparable"), ["product_key", "shop", "crawl_date"], best_price="min(best_price)"
-    )
+    offer = ["product_key", "shop", "crawl_date"]
+    offers = summarize(days.where("comparable"), offer, best_price="min(best_price)")
     return rival_prices(spells, price_periods(offers))

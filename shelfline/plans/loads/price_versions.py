@@ -60,9 +60,10 @@ def with_closes(codes: DataFrame) -> DataFrame:
 
 
 def changed_versions(codes: DataFrame) -> DataFrame:
-    """The versions that ``closes`` opens or corrects, and the ``stored`` ones it has ``removed``."""
+    """The versions that ``closes`` opens or corrects, and the ``stored`` ones now ``removed``."""
     reopened = "filter(stored, old -> nvl(old.valid_to >= since, true)) AS reopened"
-    gone = "filter(reopened, old -> NOT array_contains(versions.valid_from, old.valid_from)) AS gone"
+    stays = "array_contains(versions.valid_from, old.valid_from)"
+    gone = f"filter(reopened, old -> NOT {stays}) AS gone"
     changes = "posexplode(concat(gone, array_except(versions, reopened))) AS (place, change)"
     for step in (reopened, _OBSERVATIONS, _STARTS, _VERSIONS, gone):
         codes = codes.selectExpr("*", step)

@@ -1,7 +1,8 @@
 -- The texts that enrichment reads from each record that is a JSON object. Of a repeated key the
 -- last counts.
 WITH objects AS (
-    SELECT record_id, list_reverse(json_keys(fields)) AS names, list_reverse(fields ->> '$.*') AS texts
+    SELECT record_id, list_reverse(json_keys(fields)) AS names,
+        list_reverse(fields ->> '$.*') AS texts
     FROM (SELECT record_id, try_cast(payload AS JSON) AS fields FROM loose_records)
     WHERE json_type(fields) = 'OBJECT'
 )

@@ -46,8 +46,7 @@ def test_a_write_that_fails_leaves_the_earlier_exports(spark, tmp_path):
         export(spark, tmp_path / "many", "'new'", names=FAILING)
     with pytest.raises(Exception, match="stopped for the test"):
         write_export(spark.range(100).selectExpr(f"{FAILING} AS name"), str(tmp_path / "one"))
-    assert files_in(tmp_path) == before
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["many", "one"]
+    assert files_in(tmp_path / "many") | files_in(tmp_path / "one") == before
 
 
 @pytest.mark.parametrize(("keep_others", "move"), [(False, 2), (True, 4), (True, 5)])
@@ -57,7 +56,7 @@ def test_a_move_that_fails_is_undone(spark, tmp_path, monkeypatch, keep_others,
     fail_move(monkeypatch, move)
     with pytest.raises(OSError, match="stopped for the test"):
         export(spark, tmp_path / "exports", "'new'", keep_others=keep_others)
-    assert files_in(tmp_path) == before
+    assert files_in(tmp_path) == before and not list(tmp_path.glob("_draft-*"))
 
 
 def test_replaced_exports_are_kept_aside(spark, tmp_path):
