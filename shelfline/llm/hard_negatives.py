@@ -24,6 +24,8 @@ from shelfline.operators.aggregates import summarize
 from shelfline.session import materialize, materialize_result
 
 _ANCHOR = ["id", "variant"]
+# Beyond this, a vector's length would overflow.
+_LARGEST_COMPONENT = 1e100
 _HIT_SCHEMA = "id BIGINT, variant BIGINT, band BIGINT, partner BIGINT, score BIGINT"
 
 
@@ -139,7 +141,7 @@ def _usable(named: DataFrame, scale: int) -> DataFrame:
     sound = named.where(
         f"""
         id IS NOT NULL AND label IS NOT NULL AND NOT array_contains(vector, float('nan'))
-        AND size(vector) * pow({largest} * {scale} + 1, 2) < {HIGHEST}
+        AND {largest} * {scale} < {_LARGEST_COMPONENT}
         """
     )
     return summarize(
@@ -196,8 +198,9 @@ def mine_hard_negatives(
     such as one that scores below zero, gives no row, and so does an empty table.
 
     Vectors are compared if their lengths are equal. A row takes no part if its id, label or vector
-    is null, or a component is null, not finite, or so large that a score might not fit 64 bits.
-    Repeated rows count once. Different rows under one id all take part, but never pair up.
+    is null, or a scaled component is null, not finite or beyond 1e100. Repeated rows count once.
+    Different rows under one id all take part, but never pair up; nor do two rows whose score would
+    not fit 64 bits.
     """
     named = rows.select(
         column(id_col).cast("long").alias("id"),

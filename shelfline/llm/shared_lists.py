@@ -17,7 +17,8 @@ import numpy as np
 
 from shelfline.llm.batches import counting
 
-LOWEST, HIGHEST = int(np.iinfo(np.int64).min), int(np.iinfo(np.int64).max)
+# A pair whose score lies beyond these is in no band.
+LOWEST, HIGHEST = 1 - 2**63, 2**63 - 1
 
 HIT = np.dtype([(name, np.int64) for name in ("anchor", "band", "candidate", "score")])
 
@@ -30,7 +31,7 @@ _ROUNDING = 1e-6
 
 
 class Vectors:
-    """Whole-number vectors with their ``lengths`` and ``directions``; a zero vector has none."""
+    """Whole numbers held as doubles, with ``lengths`` and ``directions``; zero has none."""
 
     def __init__(self, values: np.ndarray):
         self.values = values
@@ -120,12 +121,18 @@ class SharedListSearch:
         return kept
 
     def _scores(self, anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """Exact products: in floating point, which is faster, if no partial sum can be rounded."""
+        """Exact products, each in the fastest kind of number in which no partial sum is rounded."""
         self.scored += len(anchors) * len(candidates)
-        most = self.anchors.lengths[anchors].max() * self.candidates.lengths[candidates].max()
-        kind = np.float64 if most < 2**52 else np.int64
         left, right = self.anchors.values[anchors], self.candidates.values[candidates]
-        return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
+        lengths = self.anchors.lengths[anchors], self.candidates.lengths[candidates]
+        if lengths[0].max() * lengths[1].max() < 2**52:
+            return (left @ right.T).astype(np.int64)
+        whole = [side.clip(-(2**62), 2**62).astype(np.int64) for side in (left, right)]
+        scores = whole[0] @ whole[1].T
+        for down, across in np.argwhere(np.outer(*lengths) >= 2**62):
+            score = sum(int(x) * int(y) for x, y in zip(left[down], right[across]))
+            scores[down, across] = score if LOWEST <= score <= HIGHEST else LOWEST - 1
+        return scores
 
     def _best(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first ``count`` hits of each band, and the last of those where there are so many."""

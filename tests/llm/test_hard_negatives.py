@@ -32,6 +32,7 @@ def plain_triples(rows, every, settings=Mining()):
             for vec_id, vector, label in points
             if vec_id != anchor_id and len(vector) == len(anchor)
         )
+        ranked = [each for each in ranked if abs(each[0]) < 2**63]
         positives = [(vec_id, -score) for score, vec_id, label in ranked if label == own]
         others = [(vec_id, -score) for score, vec_id, label in ranked if label != own]
         for positive, top in positives[: settings.positives]:
@@ -97,6 +98,8 @@ def test_odd_rows(spark):
     chance = random.Random(3)
     rows = [(n, [chance.uniform(-1, 1) for _ in range(2 + n % 2)], n % 3) for n in range(60)]
     rows += [(n, [chance.uniform(2e6, 5e6) for _ in range(4)], n % 2) for n in range(60, 80)]
+    giants = [[1e7, 0.0], [1e13, -1e13], [1e30, 1e30], [1e30, 0.5], [0.0, 1.0], [0.0, 0.9]]
+    rows += [(200 + 5 * n, vector, n // 2 % 2) for n, vector in enumerate(giants)]
     rows += [(80 + n, [], n // 2) for n in range(3)]
     rows += [(85, [0.0, 0.0], 0), (90, [1.0, 1.0], 9), (5, [0.5, 0.5], 1), rows[10], rows[11]]
     rows += [(95, [1.0, bad], 0) for bad in (None, math.nan, math.inf, -math.inf)]
