@@ -76,7 +76,8 @@ def _promo_text() -> Column:
     return F.concat_ws(" ", F.array_remove(F.transform("promo_fields", part), ""))
 
 
-def _unit() -> Column:
+def card_unit() -> Column:
+    """The unit on the label if the shop reads it, else in the name, else by the price."""
     empty = F.lit("")
     cheap = (F.col("price") > 0) & (F.col("price") < SINGLE_CAN_PRICE)
     return F.coalesce(
@@ -87,7 +88,8 @@ def _unit() -> Column:
     )
 
 
-def _note() -> Column:
+def card_note() -> Column:
+    """What the shop's ``note_rule`` keeps of ``note_text``."""
     rule, text = F.col("note_rule"), trimmed(F.col("note_text"))
     return (
         F.when(rule == "keep", text)
@@ -121,8 +123,8 @@ def _shop_layers() -> Layers:
         {
             "source": F.col("shop_label"),
             "size": F.lit(""),
-            "unit": _unit(),
-            "note": _note(),
+            "unit": card_unit(),
+            "note": card_note(),
             "url": _url(),
             "promo_text": _promo_text(),
         },

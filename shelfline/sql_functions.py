@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import names, prices
 from shelfline.functions.text import WHITE_SPACE, normalized, trimmed
 from shelfline.operators.brands import BrandDictionary
+from shelfline.operators.catalog import card_note, card_unit
 from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.sources.tables import read_table, table_path
 from shelfline.storage import exists
@@ -115,6 +116,19 @@ def sql_functions(brands: BrandDictionary) -> list[SqlFunction]:
             names.unit_in_label(F.col("label")),
             "What follows the first colon of a unit label, or all of it.",
         ),
+        SqlFunction(
+            "card_unit",
+            "name_unit STRING, unit_label STRING, price BIGINT, "
+            "unit_from_label BOOLEAN, unit_by_price BOOLEAN",
+            card_unit(),
+            "The selling unit from label, name or price, as far as the shop uses them.",
+        ),
+        SqlFunction(
+            "card_note",
+            "note_text STRING, note_rule STRING",
+            card_note(),
+            "What the rule of the shop keeps of a note.",
+        ),
         SqlFunction(
             "product_key",
             "brand STRING, capacity STRING, packing STRING",

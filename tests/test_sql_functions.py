@@ -35,6 +35,8 @@ CARDS = """
     SELECT card_id, shop, trim_text(name) AS name, brand, normalized_name, capacity, packing,
         parse_pack_count(name) AS packing_raw,
         parse_unit(name) AS name_unit,
+        card_unit(parse_unit(name), unit_label, price, unit_from_label, unit_by_price) AS unit,
+        card_note(note_text, note_rule) AS note,
         price,
         shown AS price_after_promotion,
         promo_text(parts) AS promo_text,
