@@ -31,7 +31,8 @@ Write = Callable[[], object]
 class JobState:
     """The tables below one folder, which are compacted after ``compact_every`` batches.
 
-    The first batch fixes the number of ``buckets``, by default that of the shuffle partitions.
+    The first batch fixes the number of ``buckets``. By default it is that of the shuffle partitions
+    if the session sets one, and else that of the cores.
     """
 
     def __init__(
@@ -42,7 +43,8 @@ class JobState:
         compact_every: int = COMPACT_EVERY,
     ):
         self.spark, self.folder, self.compact_every = spark, folder, compact_every
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+        buckets = int(buckets or partitions or spark.sparkContext.defaultParallelism)
         new = {"batches": 0, "version": 0, "since": 1, "buckets": buckets}
         stored = filter(None, (read_json(spark, self._record_path(turn)) for turn in (0, 1)))
         self._record = max(stored, key=lambda record: record["version"], default=new)

@@ -97,11 +97,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        defaults = {f"streaming.stateStore.{name}": value for name, value in _STATE_STORE.items()}
+        defaults["shuffle.partitions"] = str(self.state.buckets)
         with ExitStack() as tuned:
-            for name, value in _STATE_STORE.items():
-                tuned.enter_context(
-                    setting(self.spark, f"spark.sql.streaming.stateStore.{name}", value)
-                )
+            for name, value in defaults.items():
+                tuned.enter_context(setting(self.spark, f"spark.sql.{name}", value))
             return writer.start()
 
     def replay(self, batches: int = REPLAY_BATCHES) -> DataFrame:

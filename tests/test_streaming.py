@@ -133,6 +133,18 @@ def test_a_batch_that_stops_before_its_commit_is_stored_once_later(
     assert_same_rows(feed.deliver(cards[2:]).result(), sql_rows(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_cheapest_offers", "stream_crawl_sessions"])
+def test_a_running_stream_compacts_its_table(spark, awkward_dir, tmp_path, name):
+    cards, like = read_rows(awkward_dir, "raw_cards"), f"{awkward_dir}/raw_cards.parquet"
+    for part in range(4):
+        write_rows(tmp_path / f"landing/raw_cards/{part}.parquet", cards[part::4], like)
+    job = STREAMS[name](spark, awkward_dir, str(tmp_path / "output"), buckets=2)
+    job.state.compact_every = 2
+    job.start(str(tmp_path / "landing"), maxFilesPerTrigger="1").awaitTermination()
+    assert list(job.state.versions) == [4, 5]
+    assert_same_rows(job.result(), sql_rows(awkward_dir, name))
+
+
 def test_a_late_card_joins_the_sessions_that_it_bridges(spark, data_folder, tmp_path):
     def seen(card_id, seconds, **fields):
         return card(card_id, fetched_at=NOON + timedelta(seconds=seconds), **fields)
