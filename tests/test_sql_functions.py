@@ -75,6 +75,7 @@ def test_functions_in_a_database_serve_other_sessions_and_any_brand_text(spark):
 
 
 def test_the_command_line_stores_the_answer(spark, tiny_dir, tmp_path):
-    query = "SELECT shop, parse_capacity(shop || ' 33 CL') AS size FROM shops WHERE shop_rank = 1"
+    query = "SELECT parse_brand(name) AS brand, count(*) AS cards FROM raw_cards GROUP BY brand"
     main(["sql", query, "--data", tiny_dir, "--output", f"{tmp_path}/a"])
-    assert spark.read.parquet(f"{tmp_path}/a").collect() == [("tamzi", "33cl")]
+    counts = "SELECT brand, count(*) AS cards FROM result GROUP BY brand"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/a"), sql_rows(tiny_dir, "card_facts", counts))
