@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +15,17 @@ from shelfline.session import checkpoint
 FEATURE_SLOTS = 1 << 12
 
 
+def fit_without_summary(estimator: Estimator, examples: DataFrame) -> Model:
+    """A fitted model that can be sent to tasks.
+
+    Its training summary would hold the session, which Spark 4.1 cannot serialize once any job has
+    used an ``Observation`` in it.
+    """
+    model = estimator.fit(examples)
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def train_classifier(
     examples: DataFrame, features: Sequence[str], label: str, shrinkage: float = 0.5
 ) -> PipelineModel:
@@ -37,7 +48,7 @@ def train_classifier(
         standardization=False,
         maxIter=25,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(training))])
+    return PipelineModel([hasher, fit_without_summary(regression, hasher.transform(training))])
 
 
 def with_chance(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.names import product_words
+from shelfline.learning.classifier import fit_without_summary
 from shelfline.learning.features import item_count, item_millilitres, wording
 from shelfline.operators.catalog import COMPARABLE
 from shelfline.operators.reductions import read_current_listings
@@ -70,7 +71,7 @@ def train_price_model(listings: DataFrame) -> PipelineModel:
     fitted = training.withColumn("prediction", F.coalesce(usual, "label"))
     for scale in RESIDUAL_SCALES:
         weight = f"1 / (1 + pow((label - prediction) / {scale}, 2)) AS weight"
-        regression = ridge.fit(fitted.selectExpr("features", "label", weight))
+        regression = fit_without_summary(ridge, fitted.selectExpr("features", "label", weight))
         fitted = regression.transform(training)
     return PipelineModel([hasher, regression])
 

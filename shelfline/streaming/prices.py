@@ -146,9 +146,8 @@ class PriceDrops(StreamJob):
     def _stored_around(self, rows: DataFrame) -> DataFrame:
         codes = summarize(rows, ["code"], touched="collect_set(hour)", hours="max(hours)")
         around = "slice(hours, greatest(int(array_position(hours, hour)) - 1, 1), 3)"
-        needed = codes.selectExpr(
-            "code", f"explode(array_distinct(flatten(transform(touched, hour -> {around})))) AS hour"
-        )
+        hours = f"array_distinct(flatten(transform(touched, hour -> {around})))"
+        needed = codes.selectExpr("code", f"explode({hours}) AS hour")
         dated = needed.selectExpr("hour", utc_day("timestamp_seconds(hour * 3600)")).distinct()
         days = dict(collect_bounded(dated, MAX_PARTITIONS_PER_BATCH, "hours in a batch"))
         stored = self._sightings.read(self.state.batches, set(days.values()).__contains__)

@@ -13,9 +13,17 @@ from shelfline.learning.matches import learned_match, score_pairs
 from shelfline.learning.prices import learned_price_model, train_price_model, with_expected_price
 from shelfline.learning.promotions import forecast, promotion_forecast
 from shelfline.operators.reductions import read_closing_prices
+from shelfline.sinks.reports import observed
 from tests.tables import read_rows, rule, sql_rows
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_an_observation(spark):
+    """Models must work in a session in which an export has already observed its counts."""
+    rows, seen = observed(spark.range(1), rows_seen="count(*)")
+    assert len(rows.collect()) == seen.get["rows_seen"]
+
+
 def figures(folder):
     return json.loads((folder / "report.json").read_text())
 

@@ -15,7 +15,7 @@ from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.sinks import state
 from shelfline.sinks.tables import DatedTable
 from shelfline.sources.tables import read_table
-from tests.tables import NOON, GrowingCards, assert_same_rows, card, rows_of, rule, sql_rows
+from tests.tables import NOON, GrowingCards, assert_same_rows, card, rows_of, sql_rows
 
 
 class Stopped(Exception):
