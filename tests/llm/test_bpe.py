@@ -1,7 +1,10 @@
 import random
+import subprocess
+import sys
 
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 
 from shelfline.llm.bpe import SPLIT_PATTERN, ByteBpe, decode_tokens, encode_texts
 from shelfline.llm.jobs import load_tokenizer
@@ -42,6 +45,12 @@ def test_an_endless_run_survives_the_round_trip(bpe, sign):
     assert bpe.decode(bpe.encode(text)) == text.encode()
 
 
+def test_the_encoder_works_where_the_library_is_not_installed(bpe, tmp_path):
+    script = "import pickle, sys; sys.modules['shelfline'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(ByteBpe(bpe.ranks))
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, bpe, in_one_go):
     rows = [(1, None), (2, ""), (3, "<|endoftext|> 你好\0"), (None, "it's"), (4, prose(1, 50_000))]
     rows += [(5, "twice")] * 2
