@@ -35,24 +35,6 @@ _STAND_INS = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\n", r"[^\s\p{L}\p{N}]": "#"
 _NAMED_IN_PATTERN = set(" '" + string.ascii_lowercase)
 
 
-def _sieve(character_class: str) -> tiktoken.Encoding:
-    """An encoding that gives the bytes of the characters in the class, and skips all others."""
-    ranks = {bytes([byte]): byte for byte in range(256)}
-    return tiktoken.Encoding(
-        "sieve", pat_str=character_class, mergeable_ranks=ranks, special_tokens={}
-    )
-
-
-def _matches(text: str) -> list[str]:
-    """The pattern's matches by tiktoken's Unicode tables, which differ from those of ``regex``."""
-    distinct, stand_ins = "".join(set(text) - _NAMED_IN_PATTERN), {}
-    for character_class, stand_in in _STAND_INS.items():
-        members = bytes(_sieve(character_class).encode_ordinary(distinct)).decode()
-        stand_ins |= dict.fromkeys(map(ord, members), stand_in)
-    found = regex.finditer(SPLIT_PATTERN, text.translate(stand_ins))
-    return [text[match.start() : match.end()] for match in found]
-
-
 @dataclass(frozen=True)
 class ByteBpe:
     """A vocabulary without special tokens. Texts are encoded about ``chunk_chars`` at a time."""
@@ -76,7 +58,7 @@ class ByteBpe:
                 parts.append(np.array(self._splitting.encode_ordinary(chunk), np.int32))
             else:
                 # tiktoken's matcher runs out of stack on a very long run, so it gets the matches.
-                matches = _matches(chunk)
+                matches = self._matches(chunk)
                 parts += [np.array(self._whole.encode_ordinary(each), np.int32) for each in matches]
         return np.concatenate(parts)
 
@@ -91,6 +73,22 @@ class ByteBpe:
             start = safe.end()
         yield text[start:]
 
+    def _matches(self, text: str) -> list[str]:
+        """The pattern's matches by tiktoken's Unicode tables, which differ from ``regex``'s."""
+        distinct, stand_ins = "".join(set(text) - _NAMED_IN_PATTERN), {}
+        for stand_in, sieve in self._sieves.items():
+            members = bytes(sieve.encode_ordinary(distinct)).decode()
+            stand_ins |= dict.fromkeys(map(ord, members), stand_in)
+        found = regex.finditer(SPLIT_PATTERN, text.translate(stand_ins))
+        return [text[match.start() : match.end()] for match in found]
+
+    @cached_property
+    def _sieves(self) -> dict[str, tiktoken.Encoding]:
+        """Per stand-in, an encoding that gives the bytes of its class and skips all others."""
+        ranks = {bytes([byte]): byte for byte in range(256)}
+        sieve = partial(tiktoken.Encoding, "sieve", mergeable_ranks=ranks, special_tokens={})
+        return {stand_in: sieve(pat_str=pattern) for pattern, stand_in in _STAND_INS.items()}
+
     @cached_property
     def _splitting(self) -> tiktoken.Encoding:
         return self._encoding(SPLIT_PATTERN)
