@@ -44,10 +44,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row, whole, zero to three times, so that the sources come near their weights.
 
-    Rows without an id or without words go, and null is a source of its own. Repeated rows are
-    planned as one document, and each of them is given as often as that.
+    The rows come in the mix's order. Those without words go, and null is a source of its own.
+    Different texts count on their own, whatever their ids. Repeated rows are planned as one
+    document, and each of them is given as often as that.
     """
-    return mix_sources(docs, repeating_weights(*SOURCE_WEIGHTS)).whole_documents(docs)
+    return mix_sources(docs, repeating_weights(*SOURCE_WEIGHTS)).whole_documents()
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

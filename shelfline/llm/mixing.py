@@ -23,7 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _ORDER_RANGE_BITS = 10
 _SHUFFLE_ROUNDS = 48
-_TICKETS_PER_ROW = 256
+_TICKETS_PER_ROW = (1 << 20, 256)
+_PLACE = ("shard", "slot", "place")
 
 
 @dataclass(frozen=True)
@@ -43,51 +44,55 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mix:
-    """A mix as three tables.
+    """A mix as three tables, and the input that they describe.
 
-    ``documents`` has ``id``, ``source`` and ``size``. ``sources`` has ``source``, ``source_size``,
-    ``weight`` and ``target``. ``segments`` says that ``length`` tokens of document ``id``, from its
-    token ``start`` on, stand at ``place`` in block ``slot`` of ``shard``, in a certain ``epoch``.
+    ``documents`` has ``document``, which is an ``id`` with a ``hash`` of the content, ``source``
+    and ``size``. ``sources`` has ``source``, ``source_size``, ``weight`` and ``target``.
+    ``segments`` says that ``length`` tokens of a ``document``, from its token ``start`` on, stand
+    at ``place`` in block ``slot`` of ``shard``, in a certain ``epoch``. ``rows`` holds each input
+    ``row`` with its ``document`` and ``text``.
     """
 
     documents: DataFrame
     sources: DataFrame
     segments: DataFrame
+    rows: DataFrame
 
     def taken(self) -> DataFrame:
         """Each document with its source's figures and its tokens ``taken``, repeats counted."""
-        taken = summarize(self.segments, ["id"], taken="sum(length)")
+        taken = summarize(self.segments, ["document"], taken="sum(length)")
+        figures = ("size", "source_size", "target", "nvl(taken, 0) AS taken")
         return (
             self.documents.join(self.sources.drop("source"), "source_key")
-            .join(taken, "id", "left")
-            .selectExpr("id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source")
+            .join(taken, "document", "left")
+            .selectExpr("document.id", *figures, "source")
         )
 
-    def blocks(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def blocks(self) -> DataFrame:
         """The ``tokens`` of each ``shard`` and ``slot``. Only a source's last blocks are short."""
-        texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-        wanted = summarize(
-            self.segments, ["id"], parts="collect_list(struct(shard, slot, place, start, length))"
-        )
+        parts = "collect_list(struct(shard, slot, place, start, length))"
+        texts = self.rows.select("document", "text").dropDuplicates(["document"])
         words = F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
-        parts = (
-            wanted.join(texts.dropDuplicates(["id"]), "id")
+        placed = (
+            summarize(self.segments, ["document"], parts=parts)
+            .join(texts, "document")
             .select("parts", words)
             .selectExpr("words", "inline(parts)")
             .selectExpr("shard", "slot", "place", "slice(words, start + 1, length) AS words")
         )
         tokens = "flatten(sort_array(collect_list(struct(place, words))).words)"
-        return summarize(parts, ["shard", "slot"], tokens=tokens)
+        return summarize(placed, ["shard", "slot"], tokens=tokens)
+
+    def whole_documents(self) -> DataFrame:
+        """The mix rounded to whole input rows: each stands wherever its middle token is taken.
 
-    def whole_documents(self, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-        """The mix rounded to whole rows of ``docs``: each as often as its middle token is taken."""
+        A shard lies in one partition, in the order of its slots. So the sources alternate, and a
+        document's repeats lie apart. Every shard is a draw of its own, and they come in any order.
+        """
         middles = self.segments.where("size div 2 BETWEEN start AND start + length - 1")
-        rows = docs.select(
-            column(id_col).alias("id"), F.struct(*map(column, docs.columns)).alias("row")
-        )
-        times = materialize(summarize(middles, ["id"], times="count(*)"))
-        repeated = rows.join(times.hint("merge"), "id")
-        return repeated.selectExpr("row", "explode(sequence(1, times))").select("row.*")
+        places = materialize(middles.select("document", *_PLACE))
+        placed = self.rows.select("document", "row").join(places.hint("merge"), "document")
+        return placed.repartition("shard").sortWithinPartitions(*_PLACE).select("row.*")
 
 
 def repeating_weights(*weights: float) -> Column:
@@ -166,13 +171,14 @@ def _packed(documents: DataFrame, settings: MixSettings) -> DataFrame:
     block = settings.block_tokens
     ordered = (
         documents.where("size > 0")
-        .selectExpr("source_key", "id", "size", f"xxhash64({settings.seed}, id) AS lot")
+        .select("source_key", "document", "size")
+        .selectExpr("*", f"xxhash64({settings.seed}, document) AS lot")
         .selectExpr("*", f"shiftright(lot, {64 - _ORDER_RANGE_BITS}) AS lot_range")
     )
     blocks = f"explode(sequence(offset div {block}, (offset + size - 1) div {block})) AS block"
     return (
-        _with_offsets(ordered, "lot_range", "lot, id")
-        .selectExpr("source_key", "id", "size", "offset", blocks)
+        _with_offsets(ordered, "lot_range", "lot, document")
+        .selectExpr("source_key", "document", "size", "offset", blocks)
         .selectExpr(
             "* EXCEPT (offset)",
             f"greatest(offset - block * {block}, 0) AS place",
@@ -181,6 +187,18 @@ def _packed(documents: DataFrame, settings: MixSettings) -> DataFrame:
     )
 
 
+def _tickets(sources: DataFrame, cores: int) -> DataFrame:
+    """A row per ``ticket`` of each source, unfolded in steps so that no row or task holds all."""
+    runs = sources.where("slots > 0").selectExpr("*", "0L AS ticket", "slots AS stop")
+    for step in _TICKETS_PER_ROW:
+        runs = (
+            runs.withColumn("ticket", F.expr(f"explode(sequence(ticket, stop - 1, {step}))"))
+            .withColumn("stop", F.expr(f"least(ticket + {step}, stop)"))
+            .repartition(cores, "source_key", "ticket")
+        )
+    return runs.withColumn("ticket", F.expr("explode(sequence(ticket, stop - 1))"))
+
+
 def _drawn(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """For each output slot: the source and ``block`` that fill it, with up to ``room`` tokens.
 
@@ -189,13 +207,8 @@ def _drawn(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """
     block, shard, seed = settings.block_tokens, settings.shard_blocks, F.lit(settings.seed)
     cores = sources.sparkSession.sparkContext.defaultParallelism
-    bundles = f"explode(sequence(0, slots - 1, {_TICKETS_PER_ROW})) AS bundle"
-    tickets = f"explode(sequence(bundle, least(bundle + {_TICKETS_PER_ROW}, slots) - 1)) AS ticket"
     slots = (
-        sources.where("slots > 0")
-        .selectExpr("*", bundles)
-        .repartition(cores, "source_key", "bundle")
-        .selectExpr("*", tickets)
+        _tickets(sources, cores)
         .withColumn("turn", permuted(F.expr("first_ticket + ticket"), F.col("all_slots"), seed))
         .selectExpr(
             *("source_key", "source_size", "quota", "blocks", "1 AS size"),
@@ -227,18 +240,21 @@ def mix_sources(
 
     ``weight`` is an expression over ``source``, ``source_no`` and ``source_size``; see
     ``named_weights``. What a capped source cannot give is shared among the others by weight. Null
-    is a source like any other. Nothing is taken of a text without words. Rows that share an id are
-    one document, the longest of them, and a row without an id is left out.
+    is a source like any other. Nothing is taken of a text without words. Rows that agree in id,
+    text and source are one document. All others count on their own, even if they share an id or
+    have none.
     """
-    sized = docs.select(
-        column(id_col).cast("long").alias("id"),
-        F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long").alias("size"),
-        column(source_col).cast("string").alias("source"),
-    )
-    once = summarize(sized.where("id IS NOT NULL"), ["id"], row="max(struct(size, source))")
-    documents = materialize(
-        once.selectExpr("id", "row.*", "nvl('=' || row.source, '') AS source_key")
+    text, source = text_of(text_col), column(source_col).cast("string")
+    content = F.xxhash64(text, source).alias("hash")
+    rows = docs.select(
+        F.struct(column(id_col).cast("long").alias("id"), content).alias("document"),
+        text.alias("text"),
+        source.alias("source"),
+        F.struct(*map(column, docs.columns)).alias("row"),
     )
+    size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
+    once = rows.select("document", size, "source").distinct()
+    documents = materialize(once.selectExpr("*", "nvl('=' || source, '') AS source_key"))
     sources = materialize(_targets(documents, weight, settings))
     drawn = materialize(_drawn(sources, settings))
     segments = (
@@ -246,6 +262,6 @@ def mix_sources(
         .join(drawn.hint("merge"), ["source_key", "block"])
         .withColumn("length", F.expr("least(size - start, room - place)"))
         .where("length > 0")
-        .select("shard", "slot", "place", "epoch", "id", "size", "start", "length")
+        .select("shard", "slot", "place", "epoch", "document", "size", "start", "length")
     )
-    return Mix(documents, sources, segments)
+    return Mix(documents, sources, segments, rows)

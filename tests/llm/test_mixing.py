@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ ROWS = [
     *[document(100 + n, 30, "a") for n in range(20)],
     *[document(200, 5000, "é"), document(201, 300, "é")],
     *[document(300 + n, 20, None) for n in range(200)],
-    *[(900, None, "a"), (901, " \n", "a"), document(0, 10, "B"), (None, "no id", "B")],
+    *[(900, None, "a"), (901, " \n", "a"), document(0, 10, "B"), (None, "", "B")],
 ]
 
 # Of 10,000 words, B and a reach their caps; é and the null source share the rest by 1 to 5.
@@ -48,7 +48,7 @@ def taken(mix):
 
 
 def test_each_source_gives_its_target_within_the_cap(taken):
-    assert sorted(row.id for row in taken) == sorted({row[0] for row in ROWS} - {None})
+    assert Counter(row.id for row in taken) == Counter({row[0] for row in ROWS})
     assert {row.source: row.target for row in taken} == pytest.approx(TARGETS)
     for source, target in TARGETS.items():
         assert sum(row.taken for row in taken if row.source == source) == round(target)
@@ -57,8 +57,8 @@ def test_each_source_gives_its_target_within_the_cap(taken):
         assert epochs // 1 * row.size <= row.taken <= min(epochs // 1 + 1, 3) * row.size
 
 
-def test_blocks_hold_the_taken_words_and_shards_mix_the_sources(docs, mix, taken):
-    blocks = mix.blocks(docs).collect()
+def test_blocks_hold_the_taken_words_and_shards_mix_the_sources(mix, taken):
+    blocks = mix.blocks().collect()
     words = Counter(word for block in blocks for word in block.tokens)
     assert max(words.values()) == 3
     of_document = Counter(int(word.split(":")[0]) for word in words.elements())
@@ -69,8 +69,8 @@ def test_blocks_hold_the_taken_words_and_shards_mix_the_sources(docs, mix, taken
     assert all(20 < from_null[shard] < 46 for shard in range(12))
 
 
-def test_whole_documents_come_near_the_targets(docs, mix):
-    whole = mix.whole_documents(docs.distinct())
+def test_whole_documents_come_near_the_targets(docs):
+    whole = mix_sources(docs.distinct(), repeating_weights(5, 2, 1), SETTINGS).whole_documents()
     assert whole.columns == docs.columns
     words = Counter()
     for row in whole.collect():
@@ -80,6 +80,30 @@ def test_whole_documents_come_near_the_targets(docs, mix):
     assert words[None] == pytest.approx(TARGETS[None], rel=0.05)
 
 
+def test_whole_documents_follow_the_slots_of_each_shard(docs, uncoalesced):
+    mix = mix_sources(docs.distinct(), repeating_weights(5, 2, 1), SETTINGS)
+    shards = defaultdict(list)
+    for each in sorted(mix.segments.collect()):
+        if each.start <= each.size // 2 < each.start + each.length:
+            shards[each.shard].append(each.document.id)
+    order, waiting = [row.doc_id for row in mix.whole_documents().collect()], [*shards.values()]
+    while waiting:
+        (shard,) = (ids for ids in waiting if order[: len(ids)] == ids)
+        waiting.remove(shard)
+        order = order[len(shard) :]
+    assert len(shards) > 10 and not order
+
+
+def test_texts_that_share_an_id_or_have_none_all_count(spark):
+    rows = [(1, "a b c", "x"), (1, "d e", "x"), (1, "d e", "y"), (None, "f", "x"), (None, "g", "x")]
+    mix = mix_sources(table(spark, rows, SCHEMA), repeating_weights(1), MixSettings(share=3))
+    expected = [(1, 3, 7, 9), (1, 2, 7, 6), (1, 2, 2, 6), (None, 1, 7, 3), (None, 1, 7, 3)]
+    assert bag(mix.taken().select("id", "size", "source_size", "taken")) == bag(expected)
+    assert bag(mix.whole_documents().select("doc_id", "text", "source")) == bag(rows * 3)
+    words = Counter(word for block in mix.blocks().collect() for word in block.tokens)
+    assert words == Counter("abcdedefg" * 3)
+
+
 def test_a_rerun_on_other_partitions_agrees(docs, taken, uncoalesced):
     again = mix_sources(docs.repartition(5), repeating_weights(5, 2, 1), SETTINGS)
     assert bag(again.taken()) == bag(taken)
