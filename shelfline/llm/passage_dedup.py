@@ -235,6 +235,22 @@ def _without_repeats(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch["id"], "removed": spans, "kept": kept})
 
 
+def _numbered(texts: DataFrame) -> DataFrame:
+    """Add a ``number`` that is one document's alone, and that rises with the id.
+
+    Ids serve as they are if each has one text. Otherwise the documents are numbered in order.
+    """
+    named = texts.where("id IS NOT NULL")
+    hashed = named.selectExpr("id", "xxhash64(text) AS hash")
+    if summarize(hashed, ["id"], shared="min(hash) != max(hash)").where("shared").isEmpty():
+        return texts.withColumn("number", F.col("id"))
+    document = "struct(id, unhex(sha2(text, 256)) AS digest) AS document"
+    ordered = named.selectExpr(document).distinct().orderBy("document")
+    numbers = materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
+    numbered = texts.selectExpr("*", document).join(numbers.hint("merge"), "document", "left")
+    return materialize(numbered.drop("document"))
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = WINDOW_BYTES,
@@ -246,15 +262,17 @@ def remove_repeated_passages(
 
     A byte goes if it lies in a string of ``window`` UTF-8 bytes that also starts in a document with
     a smaller id, or earlier in the same one. A cut may fall inside a character, so ``kept`` is
-    binary. Null, empty and short texts stay as they are. Rows that share an id are one document and
-    lose the same spans. A row without an id is compared with nothing.
+    binary. Null, empty and short texts stay as they are. Repeated rows are one document and lose
+    the same spans. Different texts under one id are documents of their own, in the order of their
+    SHA-256 digests. A row without an id is compared with nothing.
     """
     if window < WORD_BYTES:
         raise ValueError(f"the window must be at least {WORD_BYTES} bytes")
-    texts = numbered_bytes(docs, id_col, text_col)
-    search = partial(_repeated_windows, texts.where("id IS NOT NULL"), window, pieces_per_anchor)
-    repeats = materialize_result(docs.sparkSession, search)
-    return sparse_join(texts, repeats, "id", "left").mapInArrow(
+    rows = _numbered(numbered_bytes(docs, id_col, text_col))
+    texts = rows.where("number IS NOT NULL").selectExpr("number AS id", "text")
+    search = partial(_repeated_windows, texts, window, pieces_per_anchor)
+    repeats = materialize_result(docs.sparkSession, search).withColumnRenamed("id", "number")
+    return sparse_join(rows, repeats, "number", "left").mapInArrow(
         partial(_without_repeats, window),
         "id BIGINT, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, kept BINARY",
     )

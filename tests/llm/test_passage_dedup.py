@@ -1,5 +1,6 @@
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -10,8 +11,11 @@ from tests.llm.corpus import bag, prose, table
 
 
 def by_brute_force(rows, window):
+    def place(row):
+        return row[0], sha256((row[1] or "").encode()).digest()
+
     seen, results = set(), {}
-    for doc_id, text in sorted({row for row in rows if row[0] is not None}):
+    for doc_id, text in sorted({row for row in rows if row[0] is not None}, key=place):
         data = (text or "").encode()
         covered = bytearray(len(data))
         for start in range(len(data) - window + 1):
@@ -19,8 +23,9 @@ def by_brute_force(rows, window):
                 covered[start : start + window] = b"\1" * window
             seen.add(data[start : start + window])
         spans = [found.span() for found in re.finditer(b"\1+", covered)]
-        results[doc_id] = spans, bytes(byte for byte, gone in zip(data, covered) if not gone)
-    return [(doc_id, *results.get(doc_id, ([], (text or "").encode()))) for doc_id, text in rows]
+        kept = bytes(byte for byte, gone in zip(data, covered) if not gone)
+        results[doc_id, text] = spans, kept
+    return [(row[0], *results.get(row, ([], (row[1] or "").encode()))) for row in rows]
 
 
 def cleaned(spark, rows, **options):
@@ -70,10 +75,13 @@ def test_crowded_anchors_are_split_without_loss(spark, uncoalesced):
     assert cleaned(spark, rows, window=14, pieces_per_anchor=2) == bag(by_brute_force(rows, 14))
 
 
-def test_different_texts_under_one_id_lose_the_same_spans(spark):
-    passage = "".join(map(str, range(100)))
-    found = cleaned(spark, [(1, passage), (2, passage), (2, "short")])
-    assert found == bag([(1, [], passage.encode()), (2, [(0, 190)], b""), (2, [(0, 5)], b"")])
+def test_different_texts_under_one_id_are_documents_of_their_own(spark, uncoalesced):
+    passage, other = "".join(map(str, range(100))), prose(1, 40)
+    rows = [(1, passage), (2, passage), (2, passage), (2, "short"), (2, None), (None, passage)]
+    rows += [(n % 3 - 1, f"{prose(n + 2, 20)} {other}") for n in range(30)]
+    found = cleaned(spark, rows)
+    assert (2, [], b"short") in found and found.count((2, [(0, 190)], b"")) == 2
+    assert found == bag(by_brute_force(rows, 100))
 
 
 def test_an_empty_table_gives_nothing(spark):
