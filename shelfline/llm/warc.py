@@ -14,6 +14,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -28,8 +29,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfline.llm.batches import SLICE_BYTES, Batches, column, slices, text_of
 from shelfline.llm.bloom import may_match, sparse_join
 from shelfline.operators.aggregates import summarize
-from shelfline.session import materialize
+from shelfline.session import materialize, temporary_tables
+from shelfline.storage import child_names, move
 
+ARCHIVE_SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 112 << 10
 MIN_REVISIT_BYTES = 100
@@ -46,6 +49,8 @@ _READ_BYTES = 1 << 13
 _BLANK_LINE = b"\r\n\r\n"
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 _NO_URI = "about:blank"
+_INFO = b"software: shelfline\r\nformat: WARC File Format 1.1\r\n"
+_RENAMES_AT_ONCE = 32
 
 # Spark ends each row of a text file with a separator. This one is an empty skippable frame.
 _TRAILER = struct.pack(_FRAME_HEADER, 0x184D2A50, 0)
@@ -104,6 +109,21 @@ def _record(page: dict, date: str) -> bytes:
     return _head("WARC/1.1", fields) + block + _BLANK_LINE
 
 
+def _info_record(date: str, frames: list[bytes]) -> bytes:
+    """The ``warcinfo`` record that opens an archive, named after the records that follow it."""
+    digest = hashlib.sha256()
+    for frame in frames:
+        digest.update(frame)
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": _record_id(None, "warcinfo", digest.hexdigest()),
+        "WARC-Date": date,
+        "Content-Type": "application/warc-fields",
+        "Content-Length": len(_INFO),
+    }
+    return _head("WARC/1.1", fields) + _INFO + _BLANK_LINE
+
+
 def _train(records: list[bytes]) -> zstandard.ZstdCompressionDict:
     """The trainer needs several samples, so a handful of records is shown to it repeatedly."""
     samples = [record[:_SAMPLE_BYTES] for record in records]
@@ -131,7 +151,19 @@ def _archives(date: str, archive_bytes: int, batches: Batches) -> Iterator[pa.Re
     compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_checksum=True)
     frames = map(compressor.compress, chain(leading, records))
     while held := _take_bytes(frames, archive_bytes):
-        yield pa.record_batch({"archive": [b"".join([opening, *held])]})
+        info = compressor.compress(_info_record(date, held))
+        yield pa.record_batch({"archive": [b"".join([opening, info, *held])]})
+
+
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Spark's text writer ends each name in ``.txt``, where no archive tool would look."""
+
+    def rename(name: str) -> None:
+        move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{ARCHIVE_SUFFIX}")
+
+    written = [name for name in child_names(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written))
 
 
 def _responses_and_revisits(payloads: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -172,7 +204,8 @@ def write_archives(
     Of equal payloads of ``min_revisit_bytes`` or more, that with the smallest id is a response and
     the others revisit it. Repeated rows get a record each, of the same type, and a row without an
     id is never referred to. Null html is an empty payload, a missing URL is ``about:blank``, and
-    signs that no URI may hold are percent-encoded. Spark names the files ``part-*.txt``.
+    signs that no URI may hold are percent-encoded. The files are named ``part-*.warc.zst``, and
+    each opens with a ``warcinfo`` record.
     """
     payloads = pages.select(
         column(id_col).cast("long").alias("id"),
@@ -182,11 +215,13 @@ def write_archives(
         "*", "length(payload) AS size", "xxhash64(payload) AS hash", "sha2(payload, 256) AS digest"
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archives = _responses_and_revisits(payloads, min_revisit_bytes).mapInArrow(
-        partial(_archives, date, archive_bytes), "archive BINARY"
-    )
-    writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
-    writer.text(folder, compression="none", lineSep=_TRAILER.decode())
+    with temporary_tables(pages.sparkSession):
+        archives = _responses_and_revisits(payloads, min_revisit_bytes).mapInArrow(
+            partial(_archives, date, archive_bytes), "archive BINARY"
+        )
+        writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
+        writer.text(folder, compression="none", lineSep=_TRAILER.decode())
+    _name_archives(pages.sparkSession, folder)
 
 
 def _frames(archive: memoryview) -> Iterator[tuple[int, bytes]]:
@@ -218,8 +253,7 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip() for name, _, value in fields}, body
 
 
-def _parse(record: bytes) -> dict:
-    fields, rest = _split_head(record)
+def _parse(fields: dict[str, str], rest: bytes) -> dict:
     http, payload = _split_head(rest[: int(fields["content-length"])])
     digest = fields["warc-payload-digest"].removeprefix("sha256:")
     revisits = fields["warc-type"] == "revisit"
@@ -242,7 +276,10 @@ def _read_records(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             for offset, record in _frames(memoryview(content.as_buffer())):
-                rows.append(_parse(record) | {"archive": path, "offset": offset})
+                fields, rest = _split_head(record)
+                if fields["warc-type"] == "warcinfo":
+                    continue
+                rows.append(_parse(fields, rest) | {"archive": path, "offset": offset})
                 if (size := size + len(record)) >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                     rows, size = [], 0
@@ -250,7 +287,7 @@ def _read_records(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for each record that ``write_archives`` wrote; a damaged record is an error.
+    """A row for each page that ``write_archives`` wrote; a damaged record is an error.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload even in a revisit, whose
     ``payload`` is null and lies with the id it ``refers_to``. ``archive`` and ``offset`` say where

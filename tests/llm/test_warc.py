@@ -70,6 +70,19 @@ def test_each_record_is_read_alone_with_the_leading_dictionary(spark, tmp_path):
     assert sum(map(len, files.values())) < without_dictionary / 2
 
 
+def test_archives_are_named_and_opened_as_other_tools_expect(spark, tmp_path):
+    archived(spark, tmp_path / "a", [(n, "u", prose(n, 99)) for n in range(60)], archive_bytes=4000)
+    paths, heads = list((tmp_path / "a").glob("part-*")), set()
+    for path in paths:
+        content = path.read_bytes()
+        start = 8 + struct.unpack_from("<II", content)[1]
+        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8:start]))
+        heads.add(zstandard.ZstdDecompressor(dictionary).decompress(content[start:]))
+    assert all(path.name.endswith(".warc.zst") for path in paths)
+    assert all(head.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for head in heads)
+    assert len(heads) == len(paths) > 3
+
+
 def test_a_cut_archive_is_an_error(spark, tmp_path):
     archived(spark, tmp_path / "a", [(1, "u", prose(1, 500))])
     whole = max((path.read_bytes() for path in (tmp_path / "a").glob("part-*")), key=len)
