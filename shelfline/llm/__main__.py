@@ -7,24 +7,37 @@ import inspect
 from collections.abc import Sequence
 
 from shelfline.llm.jobs import JOBS
-from shelfline.session import build_session
+from shelfline.session import build_session, temporary_tables
 from shelfline.sinks.tables import replace_table
 
+_JOB_OPTIONS = {
+    "blocklist": "Parquet table with a column of blocked domains, named domain",
+    "tokenizer_dir": "folder of the rank file, instead of TOKENIZER_DIR",
+}
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfline.llm", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(job).replace("%", "%%"))
+        purpose = inspect.getdoc(job).splitlines()[0]
+        command = commands.add_parser(name, help=purpose.replace("%", "%%"))
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for the result")
-    arguments = parser.parse_args(argv)
-    job = JOBS[arguments.job]
-    writes_files = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": arguments.output} if writes_files else {}
-    result = job(build_session(arguments.job), arguments.data, **options)
-    replace_table(result, f"{arguments.output}/{arguments.job}")
+        for option in _JOB_OPTIONS.keys() & inspect.signature(job).parameters:
+            command.add_argument(f"--{option.replace('_', '-')}", help=_JOB_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command, and remove the intermediate tables that it made."""
+    arguments = _parser().parse_args(argv)
+    job, spark = JOBS[arguments.job], build_session(arguments.job)
+    options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = arguments.output
+    with temporary_tables(spark):
+        replace_table(job(spark, arguments.data, **options), f"{arguments.output}/{arguments.job}")
 
 
 if __name__ == "__main__":

@@ -112,14 +112,18 @@ def token_round_trip(
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule.
+
+    ``blocklist`` is the path of a table of ``domain``s that takes the place of ``BLOCKED_DOMAINS``.
+    """
     one_row = spark.range(0, 1, 1, 1)
     rules = F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
+    domains = F.explode(F.lit(list(BLOCKED_DOMAINS))).alias("domain")
     judged = judge_urls(
         spark.read.parquet(table_path(data_dir, "pages")),
         one_row.select(rules).toDF("host", "path", "verdict"),
-        one_row.select(F.explode(F.lit(list(BLOCKED_DOMAINS))).alias("domain")),
+        spark.read.parquet(blocklist) if blocklist else one_row.select(domains),
     )
     return judged.withColumnRenamed("id", "page_id")
 

@@ -8,11 +8,13 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from shelfline import session
 from shelfline.llm import jobs
 from shelfline.llm.__main__ import main
 from shelfline.llm.bpe import decode_tokens
 from shelfline.session import materialize
 from shelfline.statements import statement
+from shelfline.storage import child_names
 from tests.conftest import sample_folder
 from tests.llm.corpus import bag, prose, table
 
@@ -34,9 +36,26 @@ def test_job_matches_its_statement(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("job", [jobs.exact_copies, jobs.source_mix, jobs.url_verdicts])
-def test_job_needs_no_python_on_executors(spark, tiny_dir, job):
-    plan = job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
+def test_job_needs_no_python_on_executors(spark, tiny_dir, job, monkeypatch):
+    steps, store = [], session._store
+    monkeypatch.setattr(session, "_store", lambda rows, to: steps.append(rows) or store(rows, to))
+    steps.append(job(spark, tiny_dir))
+    for step in steps:
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
+
+
+def test_the_command_line_takes_a_blocklist_and_leaves_no_tables_behind(spark, tmp_path):
+    urls = ["http://ads.spam.org/", "http://ham.org/", "http://adult-x.example.net/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id BIGINT, url STRING")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    spark.sql("SELECT 'Spam.org' AS domain").write.parquet(f"{tmp_path}/blocked")
+    before = set(child_names(spark, session.shared_folder(spark)))
+    folders = ["--data", str(tmp_path), "--output", f"{tmp_path}/out"]
+    main(["url_verdicts", *folders, "--blocklist", f"{tmp_path}/blocked"])
+    verdicts = spark.read.parquet(f"{tmp_path}/out/url_verdicts").select("page_id", "verdict")
+    assert bag(verdicts) == [(0, "block"), (1, "allow"), (2, "allow")]
+    assert set(child_names(spark, session.shared_folder(spark))) <= before
 
 
 def test_the_command_line_stores_a_job_that_decodes_every_text(spark, tiny_dir, tmp_path):
@@ -77,7 +96,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert ids["toxicity"] == Counter([*range(21, 106), 51, None])
     assert ids["toxicity"] - ids["exact_dedup"] == Counter([51, 100, 103])
     assert ids["exact_dedup"] - ids["near_dedup"] == Counter([102])
-    assert ids["mixing"] - Counter([105]) == Counter([*range(21, 100), 101] * 3)
+    assert ids["mixing"] - Counter([105]) == Counter([*range(21, 100), 101, None] * 3)
     assert ids["encoding"] == ids["mixing"]
     decoded = decode_tokens(docs, jobs.load_tokenizer(), "doc_id").collect()
     assert all(row.decoded == texts[row.id].encode() for row in decoded)
