@@ -23,35 +23,50 @@ def link_base(url: Column) -> Column:
     )
 
 
-def _without_dot_segments(path: Column) -> Column:
-    """An absolute path after following its '.' and '..' segments."""
+def _path_of(href: Column) -> Column:
+    return F.substring_index(F.substring_index(href, "#", 1), "?", 1)
 
-    def step(kept: Column, segment: Column) -> Column:
-        return (
-            F.when(segment == ".", kept)
-            .when(segment == "..", F.regexp_replace(kept, r"/[^/]*+\z", ""))
-            .otherwise(F.concat(kept, F.lit("/"), segment))
-        )
 
-    closed = F.regexp_replace(path, r"/\.\.?\z", "$0/")
-    segments = F.split(F.substr(closed, F.lit(2)), "/")
-    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), step)).otherwise(path)
+def rooted_path(href: Column, base: Column) -> Column:
+    """The path of ``href`` from the root of a :func:`link_base`, with its dot segments."""
+    path = _path_of(href)
+    return F.when(href.startswith("/"), path).otherwise(F.concat(base.folder, path))
 
 
-def resolved_link(href: Column, base: Column) -> Column:
-    """``href`` made absolute against a :func:`link_base`; nothing is encoded or decoded."""
-    path = F.substring_index(F.substring_index(href, "#", 1), "?", 1)
+def path_segments(path: Column) -> Column:
+    """The segments of an absolute path. A last '.' or '..' names a folder, so '' follows it."""
+    return F.split(F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2)), "/")
+
+
+def after_segment(kept: Column, segment: Column) -> Column:
+    """Where one more segment leads from the path ``kept``."""
+    return (
+        F.when(segment == ".", kept)
+        .when(segment == "..", F.regexp_replace(kept, r"/[^/]*+\z", ""))
+        .otherwise(F.concat(kept, F.lit("/"), segment))
+    )
+
+
+def joined_link(href: Column, base: Column, clean_path: Column) -> Column:
+    """``href`` made absolute, given where the segments of its :func:`rooted_path` lead."""
+    path = _path_of(href)
     query_and_fragment = F.substr(href, F.length(path) + 1)
-    rooted = F.when(href.startswith("/"), path).otherwise(F.concat(base.folder, path))
     return (
         F.when(href.rlike(rf"\A{_SCHEME}"), href)
         .when(href.startswith("//"), F.concat(base.scheme, href))
         .when(href.startswith("?"), F.concat(base.origin, base.path, href))
         .when(path == "", F.concat(base.origin, base.path, base.query, href))
-        .otherwise(F.concat(base.origin, _without_dot_segments(rooted), query_and_fragment))
+        .otherwise(F.concat(base.origin, clean_path, query_and_fragment))
     )
 
 
+def resolved_link(href: Column, base: Column) -> Column:
+    """``href`` made absolute against a :func:`link_base`; nothing is encoded or decoded."""
+    path = rooted_path(href, base)
+    followed = F.aggregate(path_segments(path), F.lit(""), after_segment)
+    return joined_link(href, base, F.when(path.contains("/."), followed).otherwise(path))
+
+
 def leads_to_page(href: Column) -> Column:
     """False for missing and empty links, anchors and scripts, which name no product page."""
     return F.coalesce(~href.rlike(r"\A(?:\z|#|javascript:)"), F.lit(False))

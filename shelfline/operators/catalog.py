@@ -98,21 +98,31 @@ def card_note() -> Column:
     )
 
 
-@cache
-def _url() -> Column:
+def card_url(resolved: Column) -> Column:
+    """The URL by the shop's ``url_rule``, where ``resolved`` is the ``href`` made absolute."""
     rule, href = F.col("url_rule"), or_empty(F.col("href"))
     always_absolute = rule == "root_always"
     return or_empty(
         F.when(href == "", F.when(always_absolute, F.col("site_root")))
         .when((rule == "raw") | (always_absolute & href.startswith("http")), href)
-        .otherwise(links.resolved_link(href, F.col("link_base")))
+        .otherwise(resolved)
     )
 
 
+def base_url() -> Column:
+    """The URL against which a shop's links are resolved."""
+    on_category = F.col("url_rule") == "category"
+    return F.when(on_category, F.col("category_url")).otherwise(F.col("site_root"))
+
+
+@cache
+def _url() -> Column:
+    return card_url(links.resolved_link(or_empty(F.col("href")), F.col("link_base")))
+
+
 @cache
 def _link_base() -> Column:
-    on_category = F.col("url_rule") == "category"
-    return links.link_base(F.when(on_category, F.col("category_url")).otherwise(F.col("site_root")))
+    return links.link_base(base_url())
 
 
 @cache

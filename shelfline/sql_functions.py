@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions import names, prices
-from shelfline.functions.text import WHITE_SPACE, normalized, trimmed
+from shelfline.functions import links, names, prices
+from shelfline.functions.text import WHITE_SPACE, normalized, or_empty, trimmed
 from shelfline.operators.brands import BrandDictionary
-from shelfline.operators.catalog import card_note, card_unit
+from shelfline.operators.catalog import base_url, card_note, card_unit, card_url
 from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.sources.tables import read_table, table_path
 from shelfline.storage import exists
@@ -102,11 +102,46 @@ def _price_functions() -> list[SqlFunction]:
     ]
 
 
-def sql_functions(brands: BrandDictionary) -> list[SqlFunction]:
+def _link_functions(spark: SparkSession) -> list[SqlFunction]:
+    """Spark prints no lambdas, so they are written here around the printed steps of the rule."""
+    texts = "href base_url url_rule category_url site_root kept segment clean_path".split()
+    scope = spark.createDataFrame([], ", ".join(f"{name} STRING" for name in texts))
+    scope = scope.withColumn("base", links.link_base(F.col("base_url")))
+    href, base = or_empty(F.col("href")), F.col("base")
+
+    def sql(expression: Column) -> str:
+        return _printed(scope.select(expression.alias("value")))
+
+    def against(url: Column, result: Column) -> str:
+        parts = f"CAST({sql(links.link_base(url))} AS {dict(scope.dtypes)['base']})"
+        segments = sql(links.path_segments(links.rooted_path(href, base)))
+        step = f"(kept, segment) -> {sql(links.after_segment(F.col('kept'), F.col('segment')))}"
+        walk = f"aggregate(nvl({segments}, array()), '', {step}, clean_path -> {sql(result)})"
+        return f"transform(array({parts}), base -> {walk})[0]"
+
+    resolved = links.joined_link(href, base, F.col("clean_path"))
+    return [
+        SqlFunction(
+            "resolve_link",
+            "href STRING, base_url STRING",
+            against(F.col("base_url"), resolved),
+            "The link made absolute by RFC 3986; null if it needs a base and has none.",
+        ),
+        SqlFunction(
+            "card_url",
+            "href STRING, url_rule STRING, category_url STRING, site_root STRING",
+            against(base_url(), card_url(resolved)),
+            "The product URL that the rule of the shop makes of a link, or empty.",
+        ),
+    ]
+
+
+def sql_functions(spark: SparkSession, brands: BrandDictionary) -> list[SqlFunction]:
     """All parsing rules, with brands by the given dictionary."""
     return [
         *_name_functions(brands),
         *_price_functions(),
+        *_link_functions(spark),
         SqlFunction(
             "trim_text", "text STRING", trimmed(F.col("text")), "Without outer white space."
         ),
@@ -150,8 +185,9 @@ def register_functions(brand_rules: DataFrame, database: str | None = None) -> N
     In a ``database`` they last as long as its catalog, and serve sessions without this library.
     The rules are copied into ``parse_brand``, so register again when they change.
     """
-    for function in sql_functions(BrandDictionary(brand_rules)):
-        function.create(brand_rules.sparkSession, database)
+    spark = brand_rules.sparkSession
+    for function in sql_functions(spark, BrandDictionary(brand_rules)):
+        function.create(spark, database)
 
 
 def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:

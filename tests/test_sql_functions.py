@@ -1,6 +1,7 @@
 """The parsing rules give in SQL what they give in the catalogue."""
 
 import re
+from urllib.parse import urljoin
 
 import pytest
 
@@ -37,6 +38,7 @@ CARDS = """
         parse_unit(name) AS name_unit,
         card_unit(parse_unit(name), unit_label, price, unit_from_label, unit_by_price) AS unit,
         card_note(note_text, note_rule) AS note,
+        card_url(href, url_rule, category_url, site_root) AS url,
         price,
         shown AS price_after_promotion,
         promo_text(parts) AS promo_text,
@@ -59,6 +61,17 @@ def test_a_query_over_raw_cards_gives_the_catalogue(spark, request, data):
     assert not re.search(r"Python|Arrow|Pandas|\bExchange", plan)
 
 
+def test_links_resolve_as_in_the_standard_library(spark):
+    register_functions(spark.createDataFrame([], TABLE_SCHEMAS["brand_rules"]))
+    hrefs = "g ./g g/ /g //g ?y g?y #s . .. ../g ../../../g /./g g.. g/../h g?y/../x x:y".split()
+    cases = [(href, base) for href in hrefs for base in ("http://a/b/c/d?q", "https://a")]
+    expected = {case: urljoin(*reversed(case)) for case in cases}
+    expected |= {(None, "http://a/b"): "http://a/b", ("g", None): None, ("x:y", None): "x:y"}
+    pairs = spark.createDataFrame(list(expected), "kept STRING, base STRING")
+    found = pairs.selectExpr("*", "resolve_link(kept, base)").collect()
+    assert {row[:2]: row[2] for row in found} == expected
+
+
 def test_functions_in_a_database_serve_other_sessions_and_any_brand_text(spark):
     brand = "O'Neil \\ \"${env:HOME}\" {x} :y"
     spark.sql("CREATE DATABASE rules")
