@@ -2,6 +2,7 @@
 
 import csv
 import io
+import shutil
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 
@@ -59,6 +60,39 @@ def test_a_move_that_fails_is_undone(spark, tmp_path, monkeypatch, keep_others,
     assert files_in(tmp_path) == before and not list(tmp_path.glob("_draft-*"))
 
 
+@pytest.mark.parametrize(("keep_others", "moves"), [(False, 1), (False, 2), (True, 2), (True, 3)])
+def test_the_next_run_finishes_a_killed_publication(
+    spark, tmp_path, monkeypatch, keep_others, moves
+):
+    live, killed, move, made = tmp_path / "live", tmp_path / "killed", publishing.move, []
+
+    def move_and_keep_what_a_kill_would_leave(*arguments):
+        made.append(move(*arguments))
+        if len(made) == moves:
+            shutil.copytree(live, killed)
+
+    export(spark, live / "exports", "'old'")
+    with monkeypatch.context() as patch:
+        patch.setattr(publishing, "move", move_and_keep_what_a_kill_would_leave)
+        export(spark, live / "exports", "'new'", keep_others=keep_others)
+    for _ in range(2):
+        with pytest.raises(OSError), publishing.draft_of(spark, str(killed / "exports")):
+            raise OSError("stopped for the test")
+        for folder in ("exports", "_replaced"):
+            found, expected = (sorted(files_in(each / folder).values()) for each in (killed, live))
+            assert found == expected
+
+
+def test_an_unfinished_draft_is_never_published(spark, tmp_path):
+    export(spark, tmp_path / "live/exports", "'old'")
+    with publishing.draft_of(spark, str(tmp_path / "live/exports")) as draft:
+        spark.range(1).write.csv(draft)
+        shutil.copytree(tmp_path / "live", tmp_path / "killed")
+    before = files_in(tmp_path / "killed")
+    publishing.finish_publication(spark, str(tmp_path / "killed/exports"))
+    assert files_in(tmp_path / "killed") == before
+
+
 def test_replaced_exports_are_kept_aside(spark, tmp_path):
     export(spark, tmp_path / "exports", "'old'")
     before = sorted(files_in(tmp_path).values())
