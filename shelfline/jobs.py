@@ -40,6 +40,7 @@ from shelfline.plans.crawl.pages import page_cards, page_counts
 from shelfline.plans.crawl.rejects import rejected_cards
 from shelfline.plans.crawl.repair import redesigned_page_cards, selector_repair
 from shelfline.plans.crawl.runs import crawl_counts, resolve_sources
+from shelfline.plans.crawl.stalls import stall_causes
 from shelfline.plans.estimates.overview import (
     approx_listing_counts,
     approx_price_quantiles,
@@ -182,6 +183,7 @@ JOBS = {
         basket_costs,
         forced_pack_sizes,
         delivery_delays,
+        stall_causes,
         audited_run_export,
         named_table_export,
         redesigned_page_cards,

@@ -32,11 +32,11 @@ def bursts_of(
     )
 
 
-def with_sessions(bursts: DataFrame, keys: Sequence[str], pause_seconds: int) -> DataFrame:
-    """Add ``session_start`` and ``session_end``, and the ``previous_end`` of the key's sessions.
+def sessions_of(bursts: DataFrame, keys: Sequence[str], pause_seconds: int) -> DataFrame:
+    """Each key's sessions: ``session_start``, ``session_end`` and the key's ``previous_end``.
 
     A session ends at each pause of over ``pause_seconds``. ``keys`` may be fewer than those of the
-    bursts, which are read twice and so should be stored. Null keys and times are in no session.
+    bursts.
     """
     periods = summarize(bursts, [*keys, "period"], ends="array(min(first_seen), max(last_seen))")
     sessions = (
@@ -45,8 +45,15 @@ def with_sessions(bursts: DataFrame, keys: Sequence[str], pause_seconds: int) ->
         .agg(F.min("seen").alias("session_start"), F.max("seen").alias("session_end"))
     )
     previous = f"lag(session_end) OVER (PARTITION BY {', '.join(keys)} ORDER BY session_start)"
+    return sessions.selectExpr("* EXCEPT (session_window)", f"{previous} AS previous_end")
+
+
+def with_sessions(bursts: DataFrame, keys: Sequence[str], pause_seconds: int) -> DataFrame:
+    """Add to each burst the columns of its session, as :func:`sessions_of` finds it.
+
+    The bursts are read twice and so should be stored. Null keys and times are in no session.
+    """
     first, last = (period_of(end, pause_seconds) for end in ("session_start", "session_end"))
-    covered = sessions.selectExpr(
-        "* EXCEPT (session_window)", f"{previous} AS previous_end"
-    ).selectExpr("*", f"explode(sequence({first}, {last})) AS period")
+    sessions = sessions_of(bursts, keys, pause_seconds)
+    covered = sessions.selectExpr("*", f"explode(sequence({first}, {last})) AS period")
     return bursts.join(covered, [*keys, "period"])
