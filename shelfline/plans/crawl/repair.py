@@ -19,17 +19,10 @@ from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.schemas import CARD_FIELDS
 from shelfline.session import collect_bounded, default_output, materialize
 from shelfline.sinks.tables import replace_table
-from shelfline.sources.pages import (
-    MAX_SELECTORS,
-    Layouts,
-    cut_cards,
-    per_card,
-    per_page,
-    read_layouts,
-)
+from shelfline.sources.pages import MAX_SELECTORS, Layouts, per_card, per_page, read_layouts
 from shelfline.sources.selectors import Selector
 from shelfline.sources.tables import read_for_parsing, read_lookup
-from shelfline.sources.trials import TRIED_CARD, TRIED_ITEM, try_field_selectors, try_frames
+from shelfline.sources.trials import TRIED_CARD, TRIED_PART, try_field_selectors, try_page
 
 # A selector is trusted only after it has found a product's earlier value this many times.
 MIN_CONFIRMATIONS = 3
@@ -40,6 +33,7 @@ DOUBTED_FINDS = 20
 _FIELD = ["shop", "field_name"]
 _SELECTOR = [*_FIELD, "selector"]
 _FRAME = ["shop", "container", "card"]
+_PAGE = ["page_id", "shop", "crawl_date"]
 _CARD = ["page_id", "ordinal"]
 _PRODUCT_DAY = ["shop", "key", "crawl_date"]
 
@@ -81,18 +75,28 @@ class Repair:
         return fields.unionByName(frames, allowMissingColumns=True)
 
 
-def _known_products(pages: DataFrame, layouts: Layouts) -> DataFrame:
+def _tried_pages(pages: DataFrame, layouts: Layouts) -> DataFrame:
+    """A row per ``card`` or ``frame`` of each page. A page without cards keeps its HTML in one."""
+    parts = F.posexplode_outer(per_page(layouts, try_page, TRIED_PART)).alias("place", "part")
+    readable = pages.where(F.col("shop").isin(*layouts) & F.col("html").isNotNull())
+    html = "if(part.card IS NULL AND nvl(place, 0) = 0, html, NULL) AS html"
+    return readable.select(*_PAGE, "html", parts).selectExpr(*_PAGE, "place", "part.*", html)
+
+
+def _cards_of(tried: DataFrame) -> DataFrame:
+    return tried.where("card IS NOT NULL").selectExpr(*_PAGE, "place + 1 AS ordinal", "card.*")
+
+
+def _known_products(cards: DataFrame) -> DataFrame:
     """The fields that the configured selectors found each day, by link and by name as ``key``."""
-    keyed = cut_cards(pages, layouts).selectExpr("*", "explode(array(href, name)) AS key")
+    keyed = cards.selectExpr("*", "explode(array(href, name)) AS key")
     values = {name: f"max({name})" for name in CARD_FIELDS}
     return materialize(summarize(keyed.where("key != ''"), _PRODUCT_DAY, **values))
 
 
-def _learn_frames(pages: DataFrame, layouts: Layouts, known: DataFrame) -> DataFrame:
+def _learn_frames(tried: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs of container and card selector that are the best on some pages without cards."""
-    tried = F.posexplode(per_page(layouts, try_frames, TRIED_ITEM)).alias("item", "tried")
-    items = pages.select("shop", "crawl_date", "page_id", tried)
-    items = materialize(items.selectExpr("* EXCEPT (tried)", "tried.*"))
+    items = tried.where("frame IS NOT NULL").selectExpr(*_PAGE, "place AS item", "frame.*")
     keys = items.selectExpr("shop", "page_id", "item", "explode(keys) AS key")
     products = summarize(
         keys.join(known, ["shop", "key"], "semi"), ["page_id", "item"], product="min(key)"
@@ -244,15 +248,18 @@ def _best_finds(finds: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def repair_pages(pages: DataFrame, layouts: Layouts) -> Repair:
-    """Learn from the pages that ``layouts`` still fit how to read the others."""
-    known = _known_products(pages, layouts)
-    frames = materialize(_learn_frames(pages, layouts, known))
-    tried = per_card(_with_frames(layouts, frames), try_field_selectors, TRIED_CARD)
-    cards = materialize(
-        pages.select("page_id", "shop", "crawl_date", F.posexplode(tried).alias("place", "card"))
-        .selectExpr("* EXCEPT (place, card)", "place + 1 AS ordinal", "card.*")
-        .dropDuplicates(_CARD)
+    """Learn from the pages that ``layouts`` still fit how to read the others.
+
+    A page is parsed once. Only one that gives no cards is parsed again, with the learned frames.
+    """
+    tried = materialize(_tried_pages(pages, layouts))
+    known = _known_products(_cards_of(tried))
+    frames = materialize(_learn_frames(tried, known))
+    framed = per_card(_with_frames(layouts, frames), try_field_selectors, TRIED_CARD)
+    regained = tried.where("html IS NOT NULL").select(
+        *_PAGE, F.posexplode(framed).alias("place", "card")
     )
+    cards = materialize(_cards_of(tried).union(_cards_of(regained)).dropDuplicates(_CARD))
     return Repair(frames, cards, _recover(materialize(_with_earlier_values(cards, known))))
 
 

@@ -22,7 +22,8 @@ TRIED_CARD = pa.struct(
         ),
     }
 )
-TRIED_ITEM = pa.struct({"containers": _TEXTS, "cards": _TEXTS, "keys": _TEXTS})
+_TRIED_FRAME = pa.struct({"containers": _TEXTS, "cards": _TEXTS, "keys": _TEXTS})
+TRIED_PART = pa.struct({"card": TRIED_CARD, "frame": _TRIED_FRAME})
 
 
 def _marks(element: Element) -> list[str]:
@@ -54,11 +55,16 @@ def _first_matches(page: Page, scope: Element) -> dict[Element, list[str]]:
 
 
 def try_field_selectors(layout: Layout, page: Page, card: Element) -> dict:
-    """A card's fields, and the text and link of each element that no working field has taken."""
+    """A card's fields, and the text and link of each element that no working field has taken.
+
+    Nothing is tried on a card that shows all the fields of its shop.
+    """
     if card.cut_off:
         return {"error": CUT_OFF}
     elements = {name: layout.element(page, card, name) for name in CARD_FIELDS}
     fields = {name: each and field_value(page, each, name) for name, each in elements.items()}
+    if all(elements[name] for name in layout.selectors.keys() & CARD_FIELDS):
+        return fields | {"trials": []}
     taken = {element for name, element in elements.items() if name != "href"}
     trials = [
         (selectors, None if each in taken else page.text(each), field_value(page, each, "href"))
@@ -67,13 +73,11 @@ def try_field_selectors(layout: Layout, page: Page, card: Element) -> dict:
     return fields | {"trials": trials}
 
 
-def try_frames(layout: Layout, page: Page) -> list[dict] | None:
+def _try_frames(page: Page) -> list[dict]:
     """For a page that gives no cards: each child with a link of each possible container.
 
     It comes with the selectors of both, and with its links and texts as ``keys`` of a product.
     """
-    if layout.cards(page):
-        return None
     containers, items = _first_matches(page, page.root), []
     for child in page.inside(page.root):
         if child.parent in containers and not child.cut_off:
@@ -83,3 +87,10 @@ def try_frames(layout: Layout, page: Page) -> list[dict] | None:
                 cards = _marks(child) or [child.tag.name]
                 items.append({"containers": containers[child.parent], "cards": cards, "keys": keys})
     return items
+
+
+def try_page(layout: Layout, page: Page) -> list[dict]:
+    """Each ``card`` of a page with its trials, or if there is none, each possible ``frame``."""
+    if cards := layout.cards(page):
+        return [{"card": try_field_selectors(layout, page, card)} for card in cards]
+    return [{"frame": frame} for frame in _try_frames(page)]
