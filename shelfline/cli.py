@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from shelfline.jobs import JOBS, STREAMS
-from shelfline.session import build_session
+from shelfline.session import build_session, temporary_tables
 from shelfline.sinks.tables import replace_table
 from shelfline.sql_functions import run_sql
 
@@ -69,9 +69,11 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
         signature.bind(None, arguments.data, **options)
     except TypeError as mismatch:
         parser.error(f"{arguments.job}: {mismatch}")
-    result = job(build_session(arguments.job), arguments.data, **options)
-    if not stores_itself:
-        replace_table(result, f"{arguments.output}/{arguments.job}")
+    spark = build_session(arguments.job)
+    with temporary_tables(spark):
+        result = job(spark, arguments.data, **options)
+        if not stores_itself:
+            replace_table(result, f"{arguments.output}/{arguments.job}")
 
 
 def _answer(arguments: argparse.Namespace) -> None:
