@@ -86,13 +86,13 @@ class Mix:
     def whole_documents(self) -> DataFrame:
         """The mix rounded to whole input rows: each stands wherever its middle token is taken.
 
-        A shard lies in one partition, in the order of its slots. So the sources alternate, and a
-        document's repeats lie apart. Every shard is a draw of its own, and they come in any order.
+        The rows are sorted by shard and slot, so the sources alternate and a document's repeats
+        lie apart. Files written from them hold that order when read by their names.
         """
         middles = self.segments.where("size div 2 BETWEEN start AND start + length - 1")
         places = materialize(middles.select("document", *_PLACE))
         placed = self.rows.select("document", "row").join(places.hint("merge"), "document")
-        return placed.repartition("shard").sortWithinPartitions(*_PLACE).select("row.*")
+        return placed.orderBy(*_PLACE).select("row.*")
 
 
 def repeating_weights(*weights: float) -> Column:

@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,18 +80,14 @@ def test_whole_documents_come_near_the_targets(docs):
     assert words[None] == pytest.approx(TARGETS[None], rel=0.05)
 
 
-def test_whole_documents_follow_the_slots_of_each_shard(docs, uncoalesced):
+def test_whole_documents_come_in_the_order_of_the_mix(docs, uncoalesced):
     mix = mix_sources(docs.distinct(), repeating_weights(5, 2, 1), SETTINGS)
-    shards = defaultdict(list)
-    for each in sorted(mix.segments.collect()):
-        if each.start <= each.size // 2 < each.start + each.length:
-            shards[each.shard].append(each.document.id)
-    order, waiting = [row.doc_id for row in mix.whole_documents().collect()], [*shards.values()]
-    while waiting:
-        (shard,) = (ids for ids in waiting if order[: len(ids)] == ids)
-        waiting.remove(shard)
-        order = order[len(shard) :]
-    assert len(shards) > 10 and not order
+    expected = [
+        each.document.id
+        for each in sorted(mix.segments.collect())
+        if each.start <= each.size // 2 < each.start + each.length
+    ]
+    assert [row.doc_id for row in mix.whole_documents().collect()] == expected != sorted(expected)
 
 
 def test_texts_that_share_an_id_or_have_none_all_count(spark):
