@@ -1,7 +1,7 @@
-"""Why a crawl stood still: its own run hung, the shop was down, or the whole crawler was.
+"""Why a run waited for a shop: the run itself hung, the shop was down, or the whole crawler was.
 
-A stall is held against what went on meanwhile. If other runs kept fetching from the shop, the run
-is to blame. If only other shops answered, the shop is. If nothing came at all, the crawler is.
+A stall is held against what went on meanwhile. If other runs got answers from the shop, the run is
+the likely cause. If only other shops answered, the shop is. If nothing came at all, the crawler is.
 """
 
 from __future__ import annotations
@@ -10,60 +10,82 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.intervals import Intervals, overlap_join
+from shelfline.operators.requests import shop_keys, source_requests
 from shelfline.operators.sessions import bursts_of, sessions_of
 from shelfline.session import materialize
 from shelfline.sources.tables import read_table
 
-STALL_SECONDS = 300
+PAUSE_SECONDS = 300
+WAIT_SECONDS = 3600
 
-_BIN_MICROS = 6 * 3600 * 10**6
-_STALL = ["run_id", "shop", "stall_start", "stall_end"]
+_CRAWL = ["run_id", "shop"]
+_STALL = [*_CRAWL, "kind", "stall_start", "stall_end"]
+_SCOPE = ["of_shop", "scope"]
 # A row counts once for its shop and once for the crawler as a whole.
-_SCOPES = "stack(2, true, shop, false, '') AS (of_shop, scope)"
+_BOTH_SCOPES = "stack(2, true, shop, false, '') AS (of_shop, scope)"
 
 
-def explain_stalls(cards: DataFrame, stall_seconds: int = STALL_SECONDS) -> DataFrame:
-    """Each pause of over ``stall_seconds`` between two cards of a run and shop, with its ``cause``.
-
-    ``shop_busy`` and ``crawler_busy`` are the shares of the pause that lie in sessions of the shop
-    and of all shops together. Either counts as working from one half on. Failed cards are signs of
-    life too, and repeated rows change nothing. Cards shrink to bursts before the first shuffle.
-    """
-    bursts = materialize(bursts_of(cards, ["run_id", "shop"], "fetched_at", stall_seconds))
-    pauses = sessions_of(bursts, ["run_id", "shop"], stall_seconds).selectExpr(
-        "run_id", "shop", "previous_end AS stall_start", "session_start AS stall_end"
+def _stalls(bursts: DataFrame, requests: DataFrame) -> DataFrame:
+    pauses = sessions_of(bursts, _CRAWL, PAUSE_SECONDS).where("previous_end IS NOT NULL")
+    unanswered = requests.where("known").join(bursts, _CRAWL, "anti")
+    given_up = f"timestamp_micros(unix_micros(started_at) + {WAIT_SECONDS * 10**6})"
+    return (
+        pauses.selectExpr(*_CRAWL, "'pause'", "previous_end", "session_start")
+        .union(unanswered.selectExpr(*_CRAWL, "'no_answer'", "started_at", given_up).distinct())
+        .toDF(*_STALL)
     )
-    stalls = materialize(pauses.where("stall_start IS NOT NULL"))
+
+
+def _work_during(stalls: DataFrame, bursts: DataFrame) -> DataFrame:
+    """How long sessions of the shop, and of any, lasted within each stall; null without any."""
     waiting = stalls.selectExpr(
-        "*", _SCOPES, "unix_micros(stall_start) AS since", "unix_micros(stall_end) - 1 AS until"
-    )
-    scope = ["of_shop", "scope"]
-    working = sessions_of(bursts.selectExpr("*", _SCOPES), scope, stall_seconds).selectExpr(
-        *scope, "unix_micros(session_start) AS first", "unix_micros(session_end) - 1 AS last"
+        "*",
+        _BOTH_SCOPES,
+        "unix_micros(stall_start) + 1 AS since",
+        "unix_micros(stall_end) - 1 AS until",
     )
-    overlaps = overlap_join(
-        Intervals(waiting, "since", "until"),
-        Intervals(working, "first", "last"),
-        scope,
-        _BIN_MICROS,
+    working = sessions_of(bursts.selectExpr("*", _BOTH_SCOPES), _SCOPE, PAUSE_SECONDS).selectExpr(
+        *_SCOPE, "unix_micros(session_start) AS first", "unix_micros(session_end) AS last"
     )
-    busy = summarize(
-        overlaps,
+    sides = Intervals(waiting, "since", "until"), Intervals(working, "first", "last")
+    lasted = "sum(least(last, until + 1) - greatest(first, since - 1))"
+    return summarize(
+        overlap_join(*sides, _SCOPE, WAIT_SECONDS * 10**6),
         _STALL,
-        shop_micros="sum(overlap) FILTER (WHERE of_shop)",
-        crawler_micros="sum(overlap) FILTER (WHERE NOT of_shop)",
+        shop_micros=f"{lasted} FILTER (WHERE of_shop)",
+        crawler_micros=f"{lasted} FILTER (WHERE NOT of_shop)",
     )
+
+
+def explain_stalls(fetches: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each stall of a run at a shop, with its ``cause``: 'run', 'shop' or 'crawler'.
+
+    A stall is a 'pause' of over five minutes between two ``fetches``, or the run's first hour if a
+    shop of its ``requests`` gave 'no_answer' at all. ``shop_busy`` and ``crawler_busy`` are the
+    shares of it that lie in sessions of the shop, and of all shops together. Repeated rows change
+    nothing, and fetches shrink to bursts before the first shuffle.
+    """
+    bursts = materialize(bursts_of(fetches, _CRAWL, "fetched_at", PAUSE_SECONDS))
+    stalls = materialize(_stalls(bursts, requests))
     micros = "(unix_micros(stall_end) - unix_micros(stall_start))"
-    cause = "if(shop_busy >= 0.5, 'run', if(crawler_busy >= 0.5, 'shop', 'crawler')) AS cause"
-    shares = stalls.join(busy, _STALL, "left").selectExpr(
+    return stalls.join(_work_during(stalls, bursts), _STALL, "left").selectExpr(
         *_STALL,
         f"{micros} / 1e6 AS stall_seconds",
         f"nvl(shop_micros, 0) / {micros} AS shop_busy",
         f"nvl(crawler_micros, 0) / {micros} AS crawler_busy",
+        "nvl2(shop_micros, 'run', nvl2(crawler_micros, 'shop', 'crawler')) AS cause",
     )
-    return shares.selectExpr("*", cause)
 
 
 def stall_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each stall of a crawl whether its run, its shop or the whole crawler stood still."""
-    return explain_stalls(read_table(spark, data_dir, "raw_cards"))
+    """Tell for each stall of a crawl whether its run, its shop or the whole crawler stood still.
+
+    Every card and page is a sign of life, even a failed or empty one.
+    """
+    cards, pages = (
+        read_table(spark, data_dir, name).select(*_CRAWL, "fetched_at")
+        for name in ("raw_cards", "landed_pages")
+    )
+    keys = shop_keys(read_table(spark, data_dir, "shops"))
+    requests = source_requests(read_table(spark, data_dir, "crawl_runs"), keys)
+    return explain_stalls(cards.union(pages), requests)
