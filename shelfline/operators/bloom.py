@@ -3,6 +3,9 @@
 A key sets a few bits of one 64-bit block, so a lookup reads the bitmap once. No bitmap exceeds
 ``MAX_BLOCKS``. One that holds more keys than that suits lets more strangers pass, but it never
 turns away a key of its own.
+
+Where only some cells matter in the end, such as those hit twice, they can be worked out in a
+*sharded* filter of any size, which is never gathered, and then be laid over one bitmap.
 """
 
 from __future__ import annotations
@@ -36,6 +39,17 @@ class BloomShape:
         """A shape for ``count`` keys, of at most 64 MB."""
         return cls(min(max(math.ceil(count * bits_per_key / 64), 1), MAX_BLOCKS), seed)
 
+    def sharded(self, count: float, bits_per_key: float = BITS_PER_KEY) -> BloomShape:
+        """Shards of this shape side by side, each with a range of the hashes of ``count`` keys.
+
+        Two keys hit one cell by chance in proportion to the square of the load. So a shape that is
+        n times too small gets n² shards, and all of them together have no more such cells than one
+        that fits. Empty cells cost nothing. The hash has room for 2**40 blocks.
+        """
+        overload = max(math.ceil(count * bits_per_key / 64 / self.blocks), 1)
+        shards = min(overload**2, (1 << 64 - 6 * PROBES) // self.blocks)
+        return BloomShape(self.blocks * shards, self.seed)
+
     def cells(self, rows: DataFrame, key: Column) -> DataFrame:
         """One row ``cell`` for each bit that the key of each row sets."""
         hashed = rows.select(self._hash(key).alias("hash"))
@@ -45,7 +59,8 @@ class BloomShape:
         return hashed.select(F.explode(F.array_distinct(cells)).alias("cell"))
 
     def bitmap(self, cells: DataFrame) -> DataFrame:
-        """One row with the ``bitmap`` in which the given cells are set."""
+        """One row with the ``bitmap`` in which the given cells, of whichever shard, are set."""
+        cells = cells.selectExpr(f"cell % {self.blocks * 64} AS cell")
         every_page = cells.sparkSession.range(0, math.ceil(self.blocks * 64 / _PAGE_BITS), 1, 1)
         pages = (
             cells.selectExpr(f"cell div {_PAGE_BITS} AS page", f"cell % {_PAGE_BITS} AS bit")
