@@ -1,15 +1,16 @@
 """Grouping embeddings that point in nearly the same direction, by counting collisions.
 
 After Huang et al., "Query-aware locality-sensitive hashing" (VLDB 2015). Unit vectors are sorted
-along many random lines. Two collide on a line if one lies in the window centred on the other, and a
-pair that collides often enough has its cosine computed.
+along many random lines. Two collide on a line if one lies in the window centred on the other. The
+count is taken on *sketches* of one byte a line, so its shuffle does not grow with the dimensions.
+Only the vectors of pairs that pass are fetched, to have their cosine computed.
 
 On one line a fixed share of all pairs collides, so counting over a whole label would take quadratic
-time. Spark therefore first cuts a large label into cells by random planes through its centre, which
-stay even where all vectors share a direction. Planes part a vector from its neighbours the more
-often, the nearer it is to the centre, so each takes part in as many layouts as its recall needs.
-The *core*, for which that would not pay, is counted in full. A pair belongs to the core or else to
-the first layout that keeps it together. Tasks return counts and spanning links, never the pairs.
+time. Spark therefore first deals a large label into cells by the direction from its centre, which
+stay even where all vectors lean one way. Cells part a vector from its neighbours the more often,
+the nearer it is to the centre, so each takes part in as many layouts as its recall needs. The
+*core*, for which that would not pay, is counted in full. A pair belongs to the core or else to the
+first layout that keeps it together. No step returns a row per pair.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +27,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import Batches, column, joined_bytes
+from shelfline.llm.bloom import sparse_join
+from shelfline.llm.direction_cells import cells_of, chance_together
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.components import connected_components, least_linked
-from shelfline.session import materialize
+from shelfline.session import materialize, materialize_result
 
-# Half a window, in standard deviations of the gap between two vectors at the threshold.
+# Half a window, in standard deviations of the gap between two vectors at the threshold, and the
+# least chance, over all numbers of dimensions, that the two then collide on a line.
 _WINDOW_DEVIATIONS = 1.5
+_COLLISION_CHANCE = 0.85
+# A signed byte covers four standard deviations either way. Clipping beyond only narrows gaps.
+_STEPS_PER_DEVIATION = 32
 # A vector whose neighbours can lie further apart than this, seen from the centre, is in the core.
 _WIDEST_ANGLE = math.pi / 3
+# A sketch travels with its cells in so many preceding layouts, which spares most repeated fetches.
+_RECENT_LAYOUTS = 4
 _CORE_LAYOUT = -1
 _SPACE = ["label", "dimensions"]
 _CELL = [*_SPACE, "layout", "cell"]
+_TILE = [*_CELL, "low", "high"]
 _LINKABLE = """
     id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))
 """
 
 
+@dataclass(frozen=True)
+class _Pairs:
+    """Pairs among a tile's rows: ``left[i]`` with ``right[j]`` wherever ``held[i, j]``."""
+
+    left: np.ndarray
+    right: np.ndarray
+    held: np.ndarray
+
+    def where(self, passing: np.ndarray | bool) -> _Pairs:
+        """The pairs that pass, without the rows that are left in none."""
+        held = self.held & passing
+        asking, asked = held.any(axis=1), held.any(axis=0)
+        return _Pairs(self.left[asking], self.right[asked], held[asking][:, asked])
+
+    def not_met_before(self, rows: pa.RecordBatch) -> _Pairs:
+        """Without the pairs that belong to the core or to one of the ``earlier`` cells."""
+        if rows["layout"][0].as_py() == _CORE_LAYOUT:
+            return self
+        core = rows["core"].to_numpy(zero_copy_only=False)
+        met = core[self.left, None] & core[self.right]
+        for cells in rows["earlier"].flatten().to_numpy().reshape(len(rows), -1).T:
+            met |= cells[self.left, None] == cells[self.right]
+        return self.where(~met)
+
+
 @dataclass(frozen=True)
 class CollisionSearch:
     """How to find pairs with a cosine of ``threshold`` or more.
@@ -54,7 +90,7 @@ class CollisionSearch:
 
     threshold: float = 0.93
     recall: float = 0.9999
-    projections: int = 40
+    projections: int = 64
     cell_size: int = 512
     centre_sample: int = 1024
     seed: int = 0
@@ -63,98 +99,135 @@ class CollisionSearch:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("the threshold and the recall must lie between 0 and 1")
 
+    @property
+    def reach(self) -> float:
+        """The distance between two unit vectors at the threshold."""
+        return math.sqrt(2 - 2 * self.threshold)
+
     @property
     def min_collisions(self) -> int:
-        """The highest count that loses no more than half of the pairs that may be lost."""
-        lines, hit = self.projections, math.erf(_WINDOW_DEVIATIONS / math.sqrt(2))
+        """The highest count that loses no more than a quarter of the pairs that may be lost."""
+        lines, hit = self.projections, _COLLISION_CHANCE
         exactly = (math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines))
-        return sum(at_most <= (1 - self.recall) / 2 for at_most in accumulate(exactly))
-
-    def layouts(self, cuts: int, angles: np.ndarray | float) -> np.ndarray:
-        """How many layouts of so many cuts lose no more than the other half, at these angles."""
-        together = np.minimum((1 - angles / math.pi) ** cuts, self.recall)
+        return sum(at_most <= (1 - self.recall) / 4 for at_most in accumulate(exactly))
+
+    def max_gap(self, dimensions: int) -> float:
+        """The distance between sketches that loses no more than another quarter.
+
+        Its square is about chi-squared (Wilson and Hilferty, 1931). Where the lines span the whole
+        space, a tighter bound holds for certain.
+        """
+        lines, steps = self.projections, self.reach * _STEPS_PER_DEVIATION
+        spread, deviations = 2 / (9 * lines), -NormalDist().inv_cdf((1 - self.recall) / 4)
+        quantile = lines * (1 - spread + deviations * math.sqrt(spread)) ** 3
+        certain = steps * math.sqrt(dimensions * math.ceil(lines / dimensions)) + math.sqrt(lines)
+        return min(certain, math.sqrt(quantile * (steps**2 + 1 / 4)))
+
+    def layouts(self, bits: int, angles: np.ndarray | float) -> np.ndarray:
+        """How many layouts of ``2**bits`` cells lose at most the other half, at these angles."""
+        together = np.minimum(chance_together(bits, angles), self.recall)
         return np.ceil(math.log((1 - self.recall) / 2) / np.log1p(-together)).astype(np.int64)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The places of unit vectors on the lines, which are orthogonal as far as there is room."""
+        chance, dimensions = np.random.default_rng(self.seed), vectors.shape[1]
+        shape = dimensions, min(dimensions, self.projections)
+        bases = chance.normal(size=(math.ceil(self.projections / dimensions), *shape))
+        lines = np.hstack(np.linalg.qr(bases)[0])[:, : self.projections]
+        places = vectors @ lines * (math.sqrt(dimensions) * _STEPS_PER_DEVIATION)
+        return places.round().clip(-128, 127).astype(np.int8)
+
     def collisions(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """On how many lines each point lies in the window of each query."""
-        lines = np.random.default_rng(self.seed).normal(size=(self.projections, points.shape[1]))
-        reach = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
+        """On how many lines each point lies in the window of each query; both are sketches."""
+        reach = math.ceil(_WINDOW_DEVIATIONS * self.reach * _STEPS_PER_DEVIATION)
         rank_type = np.min_scalar_type(len(points))
         counts = np.zeros((len(queries), len(points)), np.min_scalar_type(self.projections))
-        for centres, places in zip(lines @ queries.T, lines @ points.T):
-            order = np.argsort(places)
+        for asking, places in zip(queries.T.astype(np.int16), points.T.astype(np.int16)):
+            order = np.argsort(places, kind="stable")
             ranks = np.argsort(order).astype(rank_type)
-            window = np.searchsorted(places[order], [centres - reach, centres + reach])
+            centres, which = np.unique(asking, return_inverse=True)
+            window = np.searchsorted(places[order], [centres - reach, centres + reach + 1])
             first, end = window.astype(rank_type)[:, :, None]
             # Unsigned ranks before the window wrap around, and so fall beyond it as well.
-            counts += (ranks - first < end - first).view(np.uint8)
+            counts += (ranks - first < end - first).view(np.uint8)[which]
         return counts
 
     def place_in_cells(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """In place of ``centre``, add ``core`` and the vector's ``cells``, plain and ``packed``."""
+        """In place of ``centre``, add ``core``, the vector's ``cells`` and its ``sketch``."""
         for batch in batches:
-            kinds = np.column_stack([batch["dimensions"], batch["cuts"]])
-            for dimensions, cuts in np.unique(kinds, axis=0).tolist():
-                rows = batch.filter((kinds == (dimensions, cuts)).all(axis=1))
-                offsets = _unit_vectors(rows["vector"]) - _matrix(rows["centre"])
-                core, cells = self._cells(offsets, cuts)
-                packed = [each.astype(np.min_scalar_type(2**cuts - 1)).tobytes() for each in cells]
+            kinds = np.column_stack([batch["dimensions"], batch["bits"]])
+            for dimensions, bits in np.unique(kinds, axis=0).tolist():
+                rows = batch.filter((kinds == (dimensions, bits)).all(axis=1))
+                vectors = _unit_vectors(rows["vector"])
+                core, cells = self._cells(vectors - _matrix(rows["centre"]), bits)
                 yield (
                     rows.drop_columns("centre")
                     .append_column("core", pa.array(core))
                     .append_column("cells", pa.array(cells, pa.list_(pa.int64())))
-                    .append_column("packed", pa.array(packed, pa.binary()))
+                    .append_column("sketch", _as_binary(self.sketches(vectors)))
                 )
 
-    def _cells(self, offsets: np.ndarray, cuts: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    def _cells(self, offsets: np.ndarray, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The core joins every layout that others may have, as those do not visit it."""
-        reach = math.sqrt(2 - 2 * self.threshold)
-        angles = np.arcsin(reach / np.maximum(np.linalg.norm(offsets, axis=1), reach))
-        needed, worthwhile = self.layouts(cuts, angles), self.layouts(cuts, _WIDEST_ANGLE)
+        angles = np.arcsin(self.reach / np.maximum(np.linalg.norm(offsets, axis=1), self.reach))
+        needed, worthwhile = self.layouts(bits, angles), self.layouts(bits, _WIDEST_ANGLE)
         # Searching a whole label block against block takes no more copies than it has blocks.
-        counts = np.minimum(needed, min(worthwhile, 2**cuts // 2))
+        counts = np.minimum(needed, min(worthwhile, 2**bits // 2))
         starts, cells = np.cumsum(counts) - counts, np.empty(counts.sum(), np.int64)
         chance = np.random.default_rng([self.seed, 1])
         for layout in range(counts.max()):
-            planes = chance.normal(size=(offsets.shape[1], cuts))
             rows = np.flatnonzero(counts > layout)
-            cells[starts[rows] + layout] = (offsets[rows] @ planes > 0) @ (1 << np.arange(cuts))
+            cells[starts[rows] + layout] = cells_of(offsets[rows], bits, chance)
         return needed > counts, np.split(cells, starts[1:])
 
-    def search_tile(self, tile: pa.Table) -> pa.Table:
-        """For each linked vector of two blocks: its links there and the least id they reach."""
-        (rows,) = tile.sort_by("id").combine_chunks().to_batches()
-        ids, copies, block = (rows[name].to_numpy() for name in ("id", "copies", "block"))
-        layout, low, high = (rows[name][0].as_py() for name in ("layout", "low", "high"))
+    def sieve_tile(self, tile: pa.Table) -> pa.Table:
+        """The rows of two blocks that are in passing pairs; ``partners`` has a bit for each."""
+        (rows,) = tile.sort_by("number").combine_chunks().to_batches()
+        dimensions, low, high = (rows[name][0].as_py() for name in ("dimensions", "low", "high"))
+        left, right = (np.flatnonzero(rows["block"].to_numpy() == each) for each in (low, high))
+        sketches = _byte_matrix(rows["sketch"]).view(np.int8)
+
+        colliding = self.collisions(sketches[left], sketches[right]) >= self.min_collisions
+        pairs = _Pairs(left, right, colliding).where(low != high or left[:, None] < right)
+        gaps = _squared_gaps(sketches[pairs.left], sketches[pairs.right])
+        pairs = pairs.where(gaps <= self.max_gap(dimensions) ** 2).not_met_before(rows)
+
+        members = np.union1d(pairs.left, pairs.right)
+        partners = np.zeros((len(members), len(members)), bool)
+        partners[np.ix_(*map(members.searchsorted, (pairs.left, pairs.right)))] = pairs.held
+        found = pa.table(rows.select([*_TILE, "number"]).take(members))
+        return found.append_column("partners", _as_binary(np.packbits(partners, axis=1)))
+
+    def verify_tile(self, tile: pa.Table) -> pa.Table:
+        """For each linked vector of a sieved tile: its links there, and the root they reach."""
+        (rows,) = tile.sort_by("number").combine_chunks().to_batches()
+        ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+        everyone = np.arange(len(rows))
+        partners = np.unpackbits(_byte_matrix(rows["partners"]), axis=1, count=len(rows))
+        pairs = _Pairs(everyone, everyone, partners.view(bool)).where(True).not_met_before(rows)
         vectors = _unit_vectors(rows["vector"])
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-
-        close = self.collisions(vectors[left], vectors[right]) >= self.min_collisions
-        if low == high:
-            close = np.triu(close, 1)
-        asking, asked = close.any(axis=1), close.any(axis=0)
-        left, right, close = left[asking], right[asked], close[asking][:, asked]
-        if layout != _CORE_LAYOUT:
-            close &= ~_met_before(rows, layout, left, right)
-        close &= vectors[left] @ vectors[right].T >= self.threshold
+        pairs = pairs.where(vectors[pairs.left] @ vectors[pairs.right].T >= self.threshold)
 
         links = np.zeros(len(rows), np.int64)
-        links[left] += close @ copies[right]
-        links[right] += copies[left] @ close
-        ends = np.nonzero(close)
-        roots = ids[least_linked(len(rows), left[ends[0]], right[ends[1]])]
-        return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
+        links[pairs.left] += pairs.held @ copies[pairs.right]
+        links[pairs.right] += copies[pairs.left] @ pairs.held
+        ends = np.nonzero(pairs.held)
+        roots = ids[least_linked(len(rows), pairs.left[ends[0]], pairs.right[ends[1]])]
+        shares = pa.table({"number": rows["number"], "id": ids, "links": links, "root": roots})
+        return shares.filter(links > 0)
+
+
+def _squared_gaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = left.astype(np.float32), right.astype(np.float32)
+    return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
+
 
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
 
-def _met_before(
-    rows: pa.RecordBatch, layout: int, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    core, earlier = rows["core"].to_numpy(zero_copy_only=False), joined_bytes(rows["earlier"])[0]
-    met = core[left, None] & core[right]
-    if layout:
-        for cells in earlier.view(f"u{len(earlier) // len(rows) // layout}").reshape(-1, layout).T:
-            met |= cells[left, None] == cells[right]
-    return met
+
+def _byte_matrix(values: pa.Array) -> np.ndarray:
+    return joined_bytes(values)[0].reshape(len(values), -1)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -168,11 +241,11 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
 
 
 def _with_centres(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
-    """Add the ``cuts`` of each vector's label, and the ``centre`` that they go through."""
-    cuts = f"int(greatest(ceil(log2(count(*) / {search.cell_size})), 0))"
-    spaces = summarize(vectors, _SPACE, cuts=cuts, size="count(*)")
+    """Add the ``bits`` that number the cells of each vector's label, and the label's ``centre``."""
+    bits = f"int(greatest(ceil(log2(count(*) / {search.cell_size})), 0))"
+    spaces = summarize(vectors, _SPACE, bits=bits, size="count(*)")
     sized = vectors.join(materialize(spaces), _SPACE)
-    sample = sized.where(f"cuts > 0 AND pmod(xxhash64(id), size) < {search.centre_sample}")
+    sample = sized.where(f"bits > 0 AND pmod(xxhash64(id), size) < {search.centre_sample}")
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + 1D * x * x)) AS length"
     parts = sample.selectExpr("*", length).selectExpr("*", "posexplode(vector) AS (place, x)")
     mean = "nvl(round(avg(try_divide(x, length)), 4), 0)"
@@ -183,20 +256,26 @@ def _with_centres(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
     )
 
 
-def tiles_of(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
-    """Each vector once for each pair of blocks, ``low`` and ``high``, in which it is searched.
+def placed_vectors(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
+    """Add each vector's ``sketch``, ``cells``, ``core`` and a ``number`` that holds once stored.
 
-    ``vectors`` is stored and has ``id``, ``label``, ``dimensions``, ``vector`` and ``copies``.
+    ``vectors`` is stored and has ``id``, ``label``, ``dimensions`` and ``vector``.
     """
     centred = _with_centres(search, vectors)
-    added = "core BOOLEAN, cells ARRAY<BIGINT>, packed BINARY"
+    added = "core BOOLEAN, cells ARRAY<BIGINT>, sketch BINARY"
     schema = f"{centred.drop('centre').schema.toNullable().toDDL()}, {added}"
-    placed = materialize(centred.mapInArrow(search.place_in_cells, schema))
+    placed = centred.mapInArrow(search.place_in_cells, schema)
+    return placed.withColumn("number", F.monotonically_increasing_id())
+
+
+def tiles_of(search: CollisionSearch, placed: DataFrame) -> DataFrame:
+    """Each stored sketch once for each pair of blocks, ``low`` and ``high``, that counts it."""
     used = summarize(placed.where("NOT core"), _SPACE, layouts="max(size(cells))")
+    recent = f"least(layout, {_RECENT_LAYOUTS})"
     in_cells = (
         placed.join(materialize(used), _SPACE)
         .selectExpr("*", "posexplode(slice(cells, 1, layouts)) AS (layout, cell)")
-        .withColumn("earlier", F.expr("left(packed, int(length(packed) / size(cells)) * layout)"))
+        .withColumn("earlier", F.expr(f"slice(cells, layout - {recent} + 1, {recent})"))
     )
     in_core = placed.where("core").selectExpr("*", f"{_CORE_LAYOUT} AS layout", "0L AS cell")
     members = in_cells.unionByName(in_core, allowMissingColumns=True)
@@ -204,18 +283,48 @@ def tiles_of(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
     return (
         members.join(materialize(cells.where("blocks > 1")), _CELL, "left")
         .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
+        .selectExpr("*", "pmod(xxhash64(number), blocks) AS block")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .select(*_CELL, "low", "high", "block", "id", "copies", "core", "earlier", "vector")
+        .select(*_TILE, "block", "number", "core", "earlier", "sketch")
+    )
+
+
+def suspects_of(search: CollisionSearch, placed: DataFrame) -> DataFrame:
+    """For each tile, the ``number`` and the ``partners`` of the vectors that it has to fetch."""
+    tiles = tiles_of(search, placed)
+    schema = f"{tiles.select(*_TILE, 'number').schema.toNullable().toDDL()}, partners BINARY"
+    return tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.sieve_tile(tile), schema)
+
+
+def _link_shares(search: CollisionSearch, placed: DataFrame) -> DataFrame:
+    """Shares of each vector's number of ``links``, each with a ``root`` that its id reaches."""
+    whole = placed.select("number", "id", "copies", "core", "cells", "vector")
+    fetched = sparse_join(whole, materialize(suspects_of(search, placed)), "number").selectExpr(
+        "* EXCEPT (cells)", "slice(cells, 1, greatest(layout, 0)) AS earlier"
     )
+    schema = "number BIGINT, id BIGINT, links BIGINT, root BIGINT"
+    return fetched.groupBy(*_TILE).applyInArrow(lambda tile: search.verify_tile(tile), schema)
 
 
-def _link_shares(search: CollisionSearch, vectors: DataFrame) -> DataFrame:
-    """Shares of each ``id``'s number of ``links``, each with a ``root`` that it reaches."""
-    tiles = tiles_of(search, vectors).groupBy(*_CELL, "low", "high")
-    return tiles.applyInArrow(
-        lambda tile: search.search_tile(tile), "id BIGINT, links BIGINT, root BIGINT"
+def _linked(search: CollisionSearch, named: DataFrame) -> DataFrame:
+    """The ``links`` and the ``root`` of each ``digest`` that has any."""
+    distinct = summarize(
+        named.where("digest IS NOT NULL"),
+        ["digest", "label"],
+        id="min(id)",
+        copies="count(*)",
+        vector="first(vector)",
+    ).selectExpr("*", "size(vector) AS dimensions")
+    spark = named.sparkSession
+    placed = materialize_result(spark, lambda: placed_vectors(search, materialize(distinct)))
+    shares = materialize_result(spark, lambda: _link_shares(search, placed))
+    components = connected_components(shares.select("id", "root")).toDF("id", "root")
+    return (
+        placed.join(summarize(shares, ["number"], links="sum(links)"), "number", "left")
+        .join(components, "id", "left")
+        .selectExpr("digest", "nvl(links, 0) + copies - 1 AS links", "nvl(root, id) AS root")
+        .where("links > 0")
     )
 
 
@@ -232,6 +341,7 @@ def similar_vector_groups(
     ``component_id`` is the least id reachable through links, and that row is kept. A row links with
     nothing if its id, label or vector is null, or the vector is zero or has a null or non-finite
     component. Equal vectors are searched as one; they link with each other, as repeated rows do.
+    Different vectors under one id each count their own links, which join that id's component.
     """
     named = rows.select(
         column(id_col).cast("long").alias("id"),
@@ -240,24 +350,9 @@ def similar_vector_groups(
     )
     digest = "struct(xxhash64(label, vector) AS high, xxhash64(1, vector, label) AS low)"
     named = named.selectExpr("*", f"if({_LINKABLE}, {digest}, NULL) AS digest")
-    distinct = summarize(
-        named.where("digest IS NOT NULL"),
-        ["digest", "label"],
-        id="min(id)",
-        copies="count(*)",
-        vector="first(vector)",
-    )
-    distinct = materialize(distinct.selectExpr("*", "size(vector) AS dimensions"))
-    shares = materialize(_link_shares(search, distinct.drop("digest")))
-    components = connected_components(shares.select("id", "root")).toDF("id", "root")
-    linked = (
-        distinct.join(summarize(shares, ["id"], links="sum(links)"), "id", "left")
-        .join(components, "id", "left")
-        .selectExpr("digest", "nvl(links, 0) + copies - 1 AS links", "nvl(root, id) AS root")
-        .where("links > 0")
-    )
+    linked = materialize_result(rows.sparkSession, lambda: _linked(search, named))
     return (
-        named.join(materialize(linked), "digest", "left")
+        named.join(linked, "digest", "left")
         .selectExpr("id", "nvl(links, 0) AS n_links", "nvl(root, id) AS component_id")
         .selectExpr("*", "id <=> component_id AS kept")
     )

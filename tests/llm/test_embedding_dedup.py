@@ -1,8 +1,18 @@
 import math
 
 import numpy as np
-
-from shelfline.llm.embedding_dedup import CollisionSearch, similar_vector_groups, tiles_of
+import pyarrow as pa
+import pytest
+
+from shelfline.llm.direction_cells import cells_of, chance_together
+from shelfline.llm.embedding_dedup import (
+    CollisionSearch,
+    placed_vectors,
+    similar_vector_groups,
+    suspects_of,
+    tiles_of,
+)
+from shelfline.session import materialize
 from tests.llm.corpus import bag, least_reachable, table
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -51,12 +61,17 @@ def test_pairs_in_and_around_the_core_are_each_counted_once(spark, uncoalesced):
     assert bag(found.select("id", "n_links")) == bag(enumerate(links.tolist()))
 
 
+def placed(spark, search, vectors):
+    rows = spark.createDataFrame(pa.table({"id": range(len(vectors)), "vector": list(vectors)}))
+    rows = rows.selectExpr("*", "0 AS label", "size(vector) AS dimensions")
+    return materialize(placed_vectors(search, materialize(rows)))
+
+
 def test_vectors_that_share_a_direction_still_fill_the_cells_evenly(spark):
-    vectors = leaning(np.random.default_rng(4), 8000).tolist()
-    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], SCHEMA).selectExpr(
-        "vec_id AS id", "label", "64 AS dimensions", "embedding AS vector", "1L AS copies"
-    )
-    tiles = tiles_of(CollisionSearch(cell_size=32, recall=0.9), rows)
+    vectors = leaning(np.random.default_rng(4), 8000)
+    search = CollisionSearch(cell_size=32, recall=0.9)
+    tiles = tiles_of(search, placed(spark, search, vectors))
+    assert "vector" not in tiles.columns
     sizes = tiles.groupBy("layout", "cell", "low", "high").count()
     copies, pairs = sizes.selectExpr("sum(count)", "sum(count * count)").first()
     assert copies < 40 * len(vectors) and pairs < len(vectors) ** 2 / 3
@@ -65,11 +80,51 @@ def test_vectors_that_share_a_direction_still_fill_the_cells_evenly(spark):
 def test_the_count_keeps_pairs_at_the_threshold_and_sheds_strangers():
     rng, search = np.random.default_rng(2), CollisionSearch(recall=0.99)
     queries = unit(rng.normal(size=(1000, 64)))
-    passed = search.collisions(queries, at_cosine(rng, queries, 0.93)) >= search.min_collisions
+    sketches = search.sketches(queries), search.sketches(at_cosine(rng, queries, 0.93))
+    passed = search.collisions(*sketches) >= search.min_collisions
     assert passed.diagonal().mean() >= 0.99
     assert passed.sum() - passed.diagonal().sum() < 100
 
 
+@pytest.mark.parametrize("dimensions", [2, 5, 24, 64, 100, 768])
+def test_sketches_keep_their_share_of_the_recall_in_any_dimensions(dimensions):
+    rng, search = np.random.default_rng(5), CollisionSearch(recall=0.96)
+    queries = unit(rng.normal(size=(2000, dimensions)))
+    left, right = search.sketches(queries), search.sketches(at_cosine(rng, queries, 0.93))
+    colliding = search.collisions(left, right).diagonal() >= search.min_collisions
+    near = np.linalg.norm(left.astype(float) - right, axis=1) <= search.max_gap(dimensions)
+    assert (colliding & near).mean() >= 0.98
+
+
+@pytest.mark.parametrize("bits", [1, 4, 10, 13])
+def test_cells_keep_directions_together_as_often_as_worked_out(bits):
+    rng, angle = np.random.default_rng(6), math.radians(39.99)
+    pair = np.array([[1, 0], [math.cos(angle), math.sin(angle)]])
+    together = np.mean([np.ptp(cells_of(pair, bits, rng)) == 0 for _ in range(6000)])
+    assert together == pytest.approx(chance_together(bits, angle), abs=0.02)
+
+
+def test_four_times_the_cells_take_under_half_as_many_layouts_more():
+    layouts = [CollisionSearch().layouts(bits, math.radians(43)) for bits in (8, 10)]
+    assert layouts[1] < 1.5 * layouts[0]
+
+
+@pytest.mark.parametrize("dimensions", [64, 256])
+def test_few_vectors_without_a_link_are_fetched(spark, dimensions):
+    rng, search = np.random.default_rng(7), CollisionSearch(cell_size=64, recall=0.99)
+    bases = leaning(rng, 4000, dimensions)
+    vectors = placed(spark, search, np.vstack([bases, at_cosine(rng, bases[:100], 0.97)]))
+    fetched = [row.id for row in suspects_of(search, vectors).join(vectors, "number").collect()]
+    assert set(fetched) >= {*range(100), *range(4000, 4100)}
+    assert len(fetched) < 1000
+
+
+def test_different_vectors_under_one_id_count_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (2, [0.0, 1.0], 1), (3, [1.0, 0.2], 1)]
+    found = similar_vector_groups(table(spark, rows, SCHEMA))
+    assert bag(found.select("id", "n_links")) == bag([(1, 2), (2, 2), (2, 0), (3, 2)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(broken * 2)]
