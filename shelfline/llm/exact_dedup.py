@@ -3,6 +3,9 @@
 The first pass counts how often each cell of a Bloom filter is hit and keeps the cells hit twice.
 In the second, a text with any other cell is certainly unique and passes without a shuffle. The
 rest are grouped by SHA-256; tasks combine their own copies first, so no group is too large.
+
+The counting filter is sharded by hash and grows with the corpus. Only its cells hit twice go into
+the bounded bitmap that tasks receive, so that fills with the repeated texts, not the unique ones.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from shelfline.session import materialize
 
 def possibly_repeated(docs: DataFrame, text: Column, bits_per_key: float = BITS_PER_KEY) -> Column:
     """A condition that holds for every text that occurs twice in ``docs``, and for few others."""
-    shape = BloomShape.for_keys(docs.count(), bits_per_key)
-    hit_twice = shape.cells(docs, text).groupBy("cell").count().where("count > 1")
+    count = docs.count()
+    shape = BloomShape.for_keys(count, bits_per_key)
+    cells = shape.sharded(count, bits_per_key).cells(docs, text)
+    hit_twice = cells.groupBy("cell").count().where("count > 1")
     return shape.holds(materialize(shape.bitmap(hit_twice)).scalar(), text)
 
 

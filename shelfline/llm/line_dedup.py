@@ -3,11 +3,15 @@
 Two Bloom filters note which line keys were seen once and which twice. Only lines that the second
 one holds are shuffled, to be counted exactly by SHA-256, and only documents that lose a line are
 joined with that verdict.
+
+Both filters are sharded by hash and grow with the corpus. Tasks receive only the shards of the
+second, laid over one bounded bitmap, which fills with the repeated lines, not the unique ones.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,17 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfline.llm.batches import Batches, numbered_bytes, opens_run, slices
+from shelfline.llm.batches import Batches, joined_bytes, numbered_bytes, opens_run, slices
 from shelfline.llm.bloom import sparse_join
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.bloom import BITS_PER_KEY, PROBES, BloomShape
-from shelfline.session import materialize
+from shelfline.session import materialize, materialize_result
 
 _PAGE_BLOCKS = 1 << 12
 _FILTER_SLICE_BYTES = 16 << 20
 
 # A filter travels as its non-empty blocks, each with its bits in both filters.
-_BLOCK = np.dtype([("block", "<u4"), ("once", "<u8"), ("twice", "<u8")])
+_BLOCK = np.dtype([("block", "<i8"), ("once", "<u8"), ("twice", "<u8")])
 _PAGE_SCHEMA = "page BIGINT, blocks BINARY"
 
 
@@ -83,40 +87,65 @@ def _merged(seen: np.ndarray) -> np.ndarray:
     return seen
 
 
-def _filter_pages(rule: LineRule, blocks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _filter_parts(
+    rule: LineRule, blocks: int, span: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """What each slice of texts adds to both filters, cut into pages of ``span`` blocks."""
     for batch in slices(batches, "text", _FILTER_SLICE_BYTES):
         keys = [key for text in batch["text"].to_pylist() for key in rule.keys(text)]
         if keys:
             seen = _merged(_sightings(keys, blocks))
-            pages = seen["block"].astype(np.int64) // _PAGE_BLOCKS
+            pages = seen["block"] // span
             firsts = np.flatnonzero(opens_run(pages))
             parts = [seen[first:end].tobytes() for first, end in pairwise([*firsts, len(seen)])]
             yield pa.record_batch({"page": pages[firsts], "blocks": parts})
 
 
-def _twice_seen_pages(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Fold the parts of each page into both filters, and give the page of the second."""
-    pages: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for page, part in zip(*batch.to_pydict().values()):
-            if page not in pages:
-                pages[page] = np.zeros((2, _PAGE_BLOCKS), np.uint64)
-            (once, twice), seen = pages[page], np.frombuffer(part, _BLOCK)
-            place = seen["block"] % _PAGE_BLOCKS
-            twice[place] |= seen["twice"] | once[place] & seen["once"]
-            once[place] |= seen["once"]
-    for page, (_, twice) in pages.items():
-        yield pa.record_batch({"page": [page], "blocks": [twice.tobytes()]})
+def _blank_pages(blocks: int) -> np.ndarray:
+    return np.zeros((blocks // _PAGE_BLOCKS + 1, _PAGE_BLOCKS), np.uint64)
+
+
+def _filled_pages(pages: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for page in np.flatnonzero(pages.any(axis=1)).tolist():
+        yield pa.record_batch({"page": [page], "blocks": [pages[page].tobytes()]})
+
+
+def _twice_seen_pages(blocks: int, span: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Merge parts that come sorted by page, and lay the second filter over ``blocks`` blocks."""
+    twice, seen = _blank_pages(blocks), np.zeros(0, _BLOCK)
+    for batch in slices(batches, "blocks"):
+        unfinished = seen[seen["block"] // span == batch["page"][0].as_py()]
+        seen = _merged(np.concatenate([unfinished, joined_bytes(batch["blocks"])[0].view(_BLOCK)]))
+        np.bitwise_or.at(twice.ravel(), seen["block"] % blocks, seen["twice"])
+    yield from _filled_pages(twice)
+
+
+def _united_pages(blocks: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    united = _blank_pages(blocks)
+    for batch in slices(batches, "blocks"):
+        for page, bits in zip(*batch.to_pydict().values()):
+            united[page] |= np.frombuffer(bits, np.uint64)
+    yield from _filled_pages(united)
 
 
 def _twice_seen(texts: DataFrame, rule: LineRule, bits_per_key: float) -> np.ndarray:
     """The filter of the keys seen in two documents. ``BloomShape`` bounds its size."""
     lines = "octet_length(text) - octet_length(replace(string(text), '\\n')) + 1"
     (count,) = texts.selectExpr(f"coalesce(sum({lines}), 0)").first()
-    blocks = BloomShape.for_keys(count, bits_per_key).blocks
-    parts = texts.select("text").mapInArrow(partial(_filter_pages, rule, blocks), _PAGE_SCHEMA)
-    pages = parts.repartition("page").mapInArrow(_twice_seen_pages, _PAGE_SCHEMA)
-    twice = np.zeros((blocks // _PAGE_BLOCKS + 1, _PAGE_BLOCKS), np.uint64)
+    shape = BloomShape.for_keys(count, bits_per_key)
+    blocks, sharded = shape.blocks, shape.sharded(count, bits_per_key).blocks
+    # The more shards, the emptier each is; a page keeps about the same number of keys.
+    span = _PAGE_BLOCKS * math.isqrt(sharded // blocks)
+    pages = (
+        texts.select("text")
+        .mapInArrow(partial(_filter_parts, rule, sharded, span), _PAGE_SCHEMA)
+        .repartition("page")
+        .sortWithinPartitions("page")
+        .mapInArrow(partial(_twice_seen_pages, blocks, span), _PAGE_SCHEMA)
+        .repartition("page")
+        .mapInArrow(partial(_united_pages, blocks), _PAGE_SCHEMA)
+    )
+    twice = _blank_pages(blocks)
     for page, bits in pages.collect():
         twice[page] = np.frombuffer(bits, np.uint64)
     return twice.ravel()[:blocks]
@@ -146,6 +175,17 @@ def suspected_lines(texts: DataFrame, rule: LineRule, bits_per_key: float) -> Da
     return texts.mapInArrow(partial(_suspects, rule, twice), "id BIGINT, key BINARY")
 
 
+def _losses(texts: DataFrame, rule: LineRule, bits_per_key: float) -> DataFrame:
+    """Each ``id`` that loses lines, with the digests of the keys it has ``lost``."""
+    suspects = suspected_lines(texts.where("id IS NOT NULL"), rule, bits_per_key)
+    suspects = materialize(suspects.distinct())
+    keeper = "max(id)" if rule.largest_id_first else "min(id)"
+    counted = summarize(suspects, ["key"], documents="count(*)", keeper=keeper)
+    repeated = materialize(counted.where(F.col("documents") >= rule.min_documents))
+    losses = suspects.join(repeated, "key").where("id != keeper")
+    return summarize(losses, ["id"], lost="collect_list(key)")
+
+
 def _lines_of(rule: LineRule, text: bytes, digests: set[bytes]) -> set[int]:
     keys = rule.keys(text)
     return {number for key in keys if _digest(key) in digests for number in keys[key]}
@@ -179,13 +219,7 @@ def drop_repeated_lines(
     neither counts nor loses a line.
     """
     texts = numbered_bytes(docs, id_col, text_col)
-    suspects = suspected_lines(texts.where("id IS NOT NULL"), rule, bits_per_key)
-    suspects = materialize(suspects.distinct())
-    keeper = "max(id)" if rule.largest_id_first else "min(id)"
-    counted = summarize(suspects, ["key"], documents="count(*)", keeper=keeper)
-    repeated = materialize(counted.where(F.col("documents") >= rule.min_documents))
-    losses = suspects.join(repeated, "key").where("id != keeper")
-    losses = materialize(summarize(losses, ["id"], lost="collect_list(key)"))
+    losses = materialize_result(docs.sparkSession, partial(_losses, texts, rule, bits_per_key))
     schema = "id BIGINT, n_lines BIGINT, n_dropped BIGINT, text BINARY"
     judged = sparse_join(texts, losses, "id", "left")
     cleaned = judged.mapInArrow(partial(_without_lines, rule), schema)

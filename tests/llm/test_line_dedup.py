@@ -54,5 +54,14 @@ def test_every_repeat_and_few_other_lines_are_suspected(spark):
     assert len(suspects) < 2_200
 
 
+def test_unique_lines_pass_a_bitmap_far_too_small_for_them_all(spark, monkeypatch):
+    monkeypatch.setattr("shelfline.operators.bloom.MAX_BLOCKS", 1000)
+    line = "lpad(string(if(id % 100 = 0, id % 200000, id)), 40, '-')"
+    texts = spark.range(0, 400_000, 1, 4).selectExpr("id", f"binary({line}) AS text")
+    suspects = {row.id for row in suspected_lines(texts, RULE, 16).collect()}
+    assert suspects >= set(range(0, 400_000, 100))
+    assert len(suspects) < 8_000
+
+
 def test_an_empty_table_gives_nothing(spark):
     assert drop_repeated_lines(table(spark, [])).isEmpty()
