@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.batches import column, text_of
 from shelfline.operators.aggregates import summarize
-from shelfline.session import materialize
+from shelfline.session import materialize, materialize_result
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -256,7 +256,7 @@ def mix_sources(
     once = rows.select("document", size, "source").distinct()
     documents = materialize(once.selectExpr("*", "nvl('=' || source, '') AS source_key"))
     sources = materialize(_targets(documents, weight, settings))
-    drawn = materialize(_drawn(sources, settings))
+    drawn = materialize_result(docs.sparkSession, lambda: _drawn(sources, settings))
     segments = (
         _packed(documents, settings)
         .join(drawn.hint("merge"), ["source_key", "block"])

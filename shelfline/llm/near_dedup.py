@@ -22,7 +22,7 @@ from shelfline.llm.crowds import join_strays
 from shelfline.llm.shingles import reach_similarity, shingle_set, sketch
 from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.operators.components import connected_components
-from shelfline.session import materialize
+from shelfline.session import materialize, materialize_result
 
 WORDS_PER_SHINGLE = 5
 
@@ -121,6 +121,26 @@ def close_in_waves(pairs: DataFrame, links_of: Callable[[DataFrame], DataFrame])
     return connected_components(early.union(links_of(comparison_groups(apart))))
 
 
+def _grouped_sets(
+    search: ChosenPath, words_per_shingle: int, texts: DataFrame, linkable: DataFrame
+) -> DataFrame:
+    """The ``root`` of each set of shingles, named by its ``digest``, that has copies or links."""
+    sets = materialize(
+        summarize(linkable, ["digest"], id="min(id)", copies="count(*)", sketch="first(sketch)")
+    )
+    threshold = Fraction(str(search.threshold))
+    confirm = partial(_confirm, words_per_shingle, threshold)
+    pairs = candidate_pairs(search, sets.drop("digest"))
+    components = close_in_waves(pairs, partial(_confirmed_links, texts, confirm))
+    crowds = crowd_members(search, pairs)
+    components = join_strays(components, crowds, texts, words_per_shingle, threshold)
+    return (
+        sets.join(components.toDF("id", "root"), "id", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .selectExpr("digest", "coalesce(root, id) AS root")
+    )
+
+
 def near_copy_groups(
     docs: DataFrame,
     search: ChosenPath = ChosenPath(),
@@ -141,22 +161,9 @@ def near_copy_groups(
     ids = summarize(sketched, ["id"], ambiguous="min(xxhash64(digest)) != max(xxhash64(digest))")
     sketched = sketched.join(materialize(ids.where("ambiguous")), "id", "left")
     linkable = sketched.where("id IS NOT NULL AND n_shingles > 0 AND ambiguous IS NULL")
-    sets = materialize(
-        summarize(linkable, ["digest"], id="min(id)", copies="count(*)", sketch="first(sketch)")
-    )
-    threshold = Fraction(str(search.threshold))
-    confirm = partial(_confirm, words_per_shingle, threshold)
-    pairs = candidate_pairs(search, sets.drop("digest"))
-    components = close_in_waves(pairs, partial(_confirmed_links, texts, confirm))
-    crowds = crowd_members(search, pairs)
-    components = join_strays(components, crowds, texts, words_per_shingle, threshold)
-    grouped = (
-        sets.join(components.toDF("id", "root"), "id", "left")
-        .where("copies > 1 OR root IS NOT NULL")
-        .selectExpr("digest", "coalesce(root, id) AS root")
-    )
+    grouped = partial(_grouped_sets, search, words_per_shingle, texts, linkable)
     return (
-        sketched.join(materialize(grouped), "digest", "left")
+        sketched.join(materialize_result(docs.sparkSession, grouped), "digest", "left")
         .selectExpr("*", "if(root < id AND ambiguous IS NULL, root, id) AS component_id")
         .selectExpr("id", "n_shingles", "component_id", "id <=> component_id AS kept")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.batches import column, text_of
 from shelfline.operators.aggregates import summarize
 from shelfline.operators.bloom import BITS_PER_KEY, BloomShape
-from shelfline.session import materialize
+from shelfline.session import materialize, temporary_tables
 
 MAX_CASCADE_BYTES = 128 << 20
 
@@ -127,12 +127,14 @@ def judge_urls(
         .where("host != ''")
     )
     keyed = entries.selectExpr(f"host || nvl(path, '{_DOMAIN_MARK}') AS key", "verdict")
-    listed = materialize(summarize(keyed, ["key"], blocks="any(verdict <=> 'block')"))
 
     keys = _keys_to_try(entries)
     universe = parsed.select(F.explode(keys).alias("key"))
-    is_listed = BloomCascade.build(listed, universe, pages.count(), bits_per_key)
-    is_blocking = BloomCascade.build(listed.where("blocks"), listed, listed.count(), bits_per_key)
+    with temporary_tables(pages.sparkSession):
+        listed = materialize(summarize(keyed, ["key"], blocks="any(verdict <=> 'block')"))
+        blocking = listed.where("blocks")
+        is_listed = BloomCascade.build(listed, universe, pages.count(), bits_per_key)
+        is_blocking = BloomCascade.build(blocking, listed, listed.count(), bits_per_key)
 
     fitting, rule = F.col("fitting"), F.col("rule")
     blocked = F.when(rule.isNull(), F.size(fitting) > 0).otherwise(is_blocking.holds(rule))

@@ -45,6 +45,24 @@ def test_job_needs_no_python_on_executors(spark, tiny_dir, job, monkeypatch):
         assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.url_verdicts, 0),
+        (jobs.similar_embeddings, 1),
+        (jobs.boilerplate_lines, 1),
+        (jobs.source_mix, 3),
+        (jobs.near_copies, 3),
+        (jobs.exact_copies, 3),
+    ],
+)
+def test_job_keeps_only_the_tables_that_its_result_reads(spark, tiny_dir, job, tables):
+    before = set(child_names(spark, session.shared_folder(spark)))
+    assert job(spark, tiny_dir).collect()
+    left = set(child_names(spark, session.shared_folder(spark))) - before
+    assert sum(name.startswith("table-") for name in left) == tables
+
+
 def test_the_command_line_takes_a_blocklist_and_leaves_no_tables_behind(spark, tmp_path):
     urls = ["http://ads.spam.org/", "http://ham.org/", "http://adult-x.example.net/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id BIGINT, url STRING")
