@@ -37,3 +37,7 @@ def growth(spark, tiny_dir):
 
 def test_the_trials_of_cards_that_lost_a_field_do_not_pile_up(growth):
     assert growth(lambda n: shelf(tiles(n, price_class="moved")), try_page, TRIED_PART) < 2
+
+
+def test_the_frames_of_pages_that_lost_their_container_do_not_pile_up(growth):
+    assert growth(lambda n: f"<main class=grid>{tiles(n)}</main>", try_page, TRIED_PART) < 2
