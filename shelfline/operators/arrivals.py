@@ -45,7 +45,8 @@ class Arrivals:
             files = files.where(f"listed AND until < {_EVERYTHING}").drop("listed")
         self._files = files.toArrow()
         rows = self._rest() if resumed else spark.read.schema(self._schema).parquet(self._path)
-        self.rows = on_all_cores(rows, pc.sum(self._files["length"], min_count=0).as_py())
+        self.stored_bytes = pc.sum(self._files["length"], min_count=0).as_py()
+        self.rows = on_all_cores(rows, self.stored_bytes)
 
     def mark_taken(self, until: int = _EVERYTHING) -> None:
         """Note that the rows are taken: all, or those that landed by ``until`` in microseconds."""

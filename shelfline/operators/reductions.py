@@ -49,12 +49,13 @@ def parse_once(
 def closing_prices(cards: DataFrame, rules: CatalogRules, columns: Sequence[str]) -> DataFrame:
     """Per ``code`` and ``crawl_date``, the ``columns`` of the day's last card with name and price.
 
-    They may be its shop, time, id, prices, ``href``, or anything that follows from its name.
+    They may be its shop, time, id, prices, ``href``, or anything that follows from its name. A
+    code's days stay together, so that what they repeat is compressed in shuffles and files.
     """
     carried = [*SIGHTING_ORDER, *(column for column in _CARD_COLUMNS if column in columns)]
     days = last_per_key(priced_cards(cards), [*SPELLING, "crawl_date"], SIGHTING_ORDER, carried)
     named = parse_once(days, SPELLING, lambda rows: where_computed(rules.identify(rows), NAMED))
-    return last_per_key(named, ["code", "crawl_date"], SIGHTING_ORDER, columns)
+    return last_per_key(named.repartition("code"), ["code", "crawl_date"], SIGHTING_ORDER, columns)
 
 
 def best_offers(cards: DataFrame, rules: CatalogRules) -> DataFrame:

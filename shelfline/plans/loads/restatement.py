@@ -12,7 +12,7 @@ from shelfline.operators.reductions import closing_prices
 from shelfline.session import collect_bounded, default_output, materialize
 from shelfline.sinks.csv_exports import write_exports
 from shelfline.sinks.state import JobState
-from shelfline.sinks.tables import MAX_PARTITIONS_PER_BATCH
+from shelfline.sinks.tables import MAX_PARTITIONS_PER_BATCH, dense_files
 
 _DAY = ["code", "crawl_date"]
 
@@ -90,7 +90,7 @@ class PublishedPrices:
         return self._log.read()
 
     def _take(self, cards: DataFrame, first: str) -> None:
-        with self.state.batch():
+        with dense_files(self.state.spark), self.state.batch():
             merged = self._cards.look_up(self._closing_cards(cards), "stored").selectExpr(
                 *_DAY,
                 "get(stored, 0) AS before",
@@ -114,11 +114,12 @@ class PublishedPrices:
             return
         stored = self._cards.read().where(F.col("crawl_date").isin([day for (day,) in found]))
         days = stored.join(changed, _DAY, "anti").unionByName(changed)
+        # In ranges of codes, a listing's nearly equal days travel side by side and compress well.
         write_exports(
             days.selectExpr(*_DAY, "closing.*"),
             f"{self.state.folder}/exports",
             F.array(F.expr("concat('closing_prices_', date_format(crawl_date, 'yyyyMMdd'))")),
-            ["crawl_date", "code"],
+            _DAY,
             columns=EXPORT_COLUMNS,
             keep_others=True,
         )
@@ -135,6 +136,7 @@ def late_card_restatement(
     output_dir = output_dir or default_output(spark, "late_card_restatement")
     prices = PublishedPrices(spark, output_dir, CatalogRules.read(spark, data_dir), buckets)
     arrivals = Arrivals(spark, data_dir, "raw_cards", output_dir)
+    prices.state.expect(arrivals.stored_bytes)
     prices.publish(arrivals.rows)
     prices.restate(arrivals.rows)
     arrivals.mark_taken()

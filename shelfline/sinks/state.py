@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.operators.aggregates import last_per_key, summarize
 from shelfline.session import temporary_tables, together
+from shelfline.sources.tables import tasks_for
 from shelfline.storage import exists, qualified, read_json, write_json
 
 COMPACT_EVERY = 50
@@ -32,7 +33,7 @@ class JobState:
     """The tables below one folder, which are compacted after ``compact_every`` batches.
 
     The first batch fixes the number of ``buckets``. By default it is that of the shuffle partitions
-    if the session sets one, and else that of the cores.
+    if the session sets one, and else that of the cores; :meth:`expect` may raise it.
     """
 
     def __init__(
@@ -43,6 +44,7 @@ class JobState:
         compact_every: int = COMPACT_EVERY,
     ):
         self.spark, self.folder, self.compact_every = spark, folder, compact_every
+        self._buckets_chosen = bool(buckets)
         partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
         buckets = int(buckets or partitions or spark.sparkContext.defaultParallelism)
         new = {"batches": 0, "version": 0, "since": 1, "buckets": buckets}
@@ -66,6 +68,14 @@ class JobState:
         """The versions that count. The next one to be written is their ``stop``."""
         return range(self._record["since"], self._record["version"] + 1)
 
+    def expect(self, stored_bytes: int) -> None:
+        """Give tables that have had no batch yet enough buckets for so much input."""
+        needed = tasks_for(stored_bytes)
+        if needed > self.buckets and not self._buckets_chosen and not self.versions:
+            self._record["buckets"] = needed
+            for table in self._tables:
+                table.forget_definition()
+
     def table(
         self, name: str, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
     ) -> KeyedTable:
@@ -125,7 +135,9 @@ class KeyedTable:
         Only ``rows`` are shuffled; they are read twice, so should be stored. A condition on the
         keys, ``where``, lets the scan skip files.
         """
-        rows, by = self._in_buckets(rows), self._bucket_by
+        by = self._bucket_by
+        if self._state.versions:
+            rows = self._in_buckets(rows)
         matching = self._latest(self._all_versions().where(where).join(rows.select(by), by, "semi"))
         others = ", ".join(column for column in self._columns if column not in by)
         stored = summarize(matching, by, **{name: f"collect_list(struct({others}))"})
@@ -160,6 +172,10 @@ class KeyedTable:
         """Make the next version hold all current rows."""
         self._write(self.read())
 
+    def forget_definition(self) -> None:
+        """Have the table entered anew in Spark's catalog, as its buckets have changed."""
+        vars(self).pop("_catalog_name", None)
+
     def _write(self, rows: DataFrame) -> None:
         removed = "removed" if "removed" in rows.columns else "false"
         versioned = rows.selectExpr(*self._columns, removed, str(self._state.versions.stop))

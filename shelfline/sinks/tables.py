@@ -31,6 +31,11 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def dense_files(spark: SparkSession) -> AbstractContextManager:
+    """Write Parquet with Zstandard, which packs names and links far tighter than the default."""
+    return setting(spark, "spark.sql.parquet.compression.codec", "zstd")
+
+
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Overwrite all partitions, in mode 'static', or those that get rows, in mode 'dynamic'.
 

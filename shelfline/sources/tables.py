@@ -13,6 +13,9 @@ MAX_BROADCAST_BYTES = 1 << 20
 # By default Spark cuts no file into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+# In memory, crawled text takes ten to twenty times its stored size.
+STORED_BYTES_PER_TASK = 16 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -35,6 +38,11 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(spark, data_dir, name) else table
 
 
+def tasks_for(stored_bytes: int) -> int:
+    """Over how many tasks so much stored input must be shuffled for each to sort it in memory."""
+    return stored_bytes // STORED_BYTES_PER_TASK + 1
+
+
 def on_all_cores(table: DataFrame, stored: str | int) -> DataFrame:
     """A table in enough partitions to occupy the cores; ``stored`` is its path or size in bytes.
 
