@@ -15,8 +15,9 @@ from shelfline.operators.filters import where_computed
 from shelfline.operators.reductions import read_cards_and_rules
 from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from shelfline.session import default_output, materialize
-from shelfline.sinks.tables import DatedTable, replace_table
-from shelfline.sources.tables import read_for_parsing, read_lookup, read_table
+from shelfline.sinks.tables import DatedTable, dense_files, replace_table
+from shelfline.sources.tables import read_lookup, read_table, table_path, tasks_for
+from shelfline.storage import size_in_bytes
 
 MIN_BRAND_WORD_LENGTH = 3
 
@@ -110,6 +111,24 @@ def changed_rows(catalog: DataFrame, added: BrandDictionary, brands: BrandDictio
     return where_computed(rekeyed, "brand != old_brand").drop("old_brand")
 
 
+def kept_rows(catalog: DataFrame, added: BrandDictionary, brands: BrandDictionary) -> DataFrame:
+    """The rows that :func:`changed_rows` leaves out. Their names tell, so it takes no join."""
+    keeps_brand = (
+        f"if({added.winning_rule('lower(name)')} IS NULL, true,"
+        f" nvl({brands.winning_rule('lower(name)')}.brand, '') = brand)"
+    )
+    return where_computed(catalog, keeps_brand)
+
+
+def _cards_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw card once. One shuffle brings together its copies, and the cards of a shop's day."""
+    place = ["crawl_date", "shop", "card_id"]
+    size = size_in_bytes(spark, table_path(data_dir, "raw_cards"))
+    tasks = max(tasks_for(size), spark.sparkContext.defaultParallelism)
+    cards = read_table(spark, data_dir, "raw_cards")
+    return cards.repartitionByRange(tasks, *place).dropDuplicates(place)
+
+
 def brand_rule_rekey(
     spark: SparkSession,
     data_dir: str,
@@ -126,15 +145,16 @@ def brand_rule_rekey(
     rules = read_table(spark, data_dir, "brand_rules")
     is_old = F.col("added_on") < F.lit(grown_on)
     old_brands, added = BrandDictionary(rules.where(is_old)), BrandDictionary(rules.where(~is_old))
-    cards = read_for_parsing(spark, data_dir, "raw_cards").dropDuplicates(["card_id"])
+    cards = _cards_by_partition(spark, data_dir)
     old_rows = CatalogRules(read_lookup(spark, data_dir, "shops"), old_brands).accept(cards)
     schema = f"card_id BIGINT, {CATALOG_SCHEMA}"
-    table = DatedTable(spark, f"{output_dir}/catalog", schema, ["source"])
-    stored = replace_table(
-        old_rows.selectExpr("card_id", *CATALOG_COLUMNS), table.path, ["crawl_date", "source"]
-    )
-
-    changed = materialize(changed_rows(stored, added, BrandDictionary(rules)))
-    others = table.read_partitions_of(changed, "source").join(changed, "card_id", "anti")
-    table.replace_partitions(others.unionByName(changed.select(stored.columns)))
+    table = DatedTable(spark, f"{output_dir}/catalog", schema, ["source"], rebalance=False)
+    with dense_files(spark):
+        records = old_rows.selectExpr("card_id", *CATALOG_COLUMNS)
+        stored = replace_table(records, table.path, ["crawl_date", "source"], rebalance=False)
+
+        brands = BrandDictionary(rules)
+        changed = materialize(changed_rows(stored, added, brands))
+        others = kept_rows(table.read_partitions_of(changed, "source"), added, brands)
+        table.replace_partitions(others.unionByName(changed.select(stored.columns)))
     return replace_table(code_map(changed), f"{output_dir}/code_map")

@@ -36,20 +36,27 @@ def dense_files(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.parquet.compression.codec", "zstd")
 
 
-def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, rebalance: bool = True
+) -> None:
     """Overwrite all partitions, in mode 'static', or those that get rows, in mode 'dynamic'.
 
-    Rebalancing gives each partition few files, and a large partition several tasks.
+    Rebalancing gives each partition few files, and a large partition several tasks. It shuffles
+    every row, so do without it where each task has rows of few partitions already.
     """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    if rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.partitionBy(*partition_by)
     with many_small_files(rows.sparkSession):
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return a reader of it."""
     if partition_by:
-        write_partitioned(rows, path, partition_by, "static")
+        write_partitioned(rows, path, partition_by, "static", rebalance)
     else:
         rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
@@ -57,17 +64,22 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table partitioned by ``crawl_date`` and then by ``inner_partitions``."""
+    """A table partitioned by ``crawl_date`` and then by ``inner_partitions``.
+
+    ``rebalance`` is as in :func:`write_partitioned`.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     inner_partitions: Sequence[str] = ()
+    rebalance: bool = True
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and no others."""
         partitions = ["crawl_date", *self.inner_partitions]
-        write_partitioned(rows.selectExpr(*self._columns), self.path, partitions, "dynamic")
+        own = rows.selectExpr(*self._columns)
+        write_partitioned(own, self.path, partitions, "dynamic", self.rebalance)
 
     def read(self) -> DataFrame:
         """All stored rows."""

@@ -1,11 +1,14 @@
 """Wide rows are shuffled and stored sparingly, and a task's share does not follow the input."""
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfline.plans.loads.restatement import late_card_restatement
+from shelfline.plans.quality.brand_rules import brand_rule_rekey
 from shelfline.sinks.state import JobState
 from shelfline.sources import tables as input_tables
 from shelfline.storage import size_in_bytes
@@ -39,3 +42,31 @@ def test_closing_cards_are_stored_densely_in_enough_buckets(spark, two_days, tmp
     assert JobState(spark, str(tmp_path)).buckets == 10
     files = map(pq.read_metadata, tmp_path.glob("closing_cards/*/*.parquet"))
     assert {each.row_group(0).column(0).compression for each in files} == {"ZSTD"}
+
+
+@pytest.fixture
+def catalog_shuffles(monkeypatch):
+    """For each write to the table ``catalog``, how many shuffles its rows go through."""
+    write, found = DataFrameWriter.parquet, []
+
+    def shuffles(step):
+        if not re.search(r"\bcard_id#", step.output().toString()):
+            return 0
+        below = map(step.children().apply, range(step.children().size()))
+        return (step.nodeName() == "Exchange") + sum(map(shuffles, below))
+
+    def counting(writer, path, *options):
+        if path.endswith("/catalog"):
+            plan = writer._df._jdf.queryExecution().executedPlan()
+            adaptive = plan.nodeName() == "AdaptiveSparkPlan"
+            found.append(shuffles(plan.executedPlan() if adaptive else plan))
+        write(writer, path, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return found
+
+
+def test_rekeying_shuffles_each_card_once(spark, no_broadcast, two_days, catalog_shuffles):
+    expected = sql_rows(two_days, "brand_rule_rekey")
+    assert_same_rows(brand_rule_rekey(spark, two_days), expected)
+    assert expected and catalog_shuffles == [1, 0]
