@@ -35,6 +35,7 @@ class BatchLoad(ABC):
     def catch_up(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Load the rows of ``raw_cards`` that are new, in order of arrival; return the table."""
         arrivals = Arrivals(self.state.spark, data_dir, "raw_cards", self.state.folder)
+        self.state.expect(arrivals.stored_bytes)
         spans = in_order_of_arrival(arrivals.rows, batches)
         for span in spans:
             self.load(span.rows_of(arrivals.rows))

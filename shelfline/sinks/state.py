@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.operators.aggregates import last_per_key, summarize
-from shelfline.session import temporary_tables, together
+from shelfline.session import setting, temporary_tables, together
 from shelfline.sources.tables import tasks_for
 from shelfline.storage import exists, qualified, read_json, write_json
 
 COMPACT_EVERY = 50
 
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 Write = Callable[[], object]
 
 
@@ -85,9 +87,13 @@ class JobState:
 
     @contextmanager
     def batch(self) -> Iterator[None]:
-        """All changes within take effect together at the end; until then tables read as before."""
+        """All changes within take effect together at the end; until then tables read as before.
+
+        The batch's shuffles start with at least as many partitions as the tables have buckets.
+        """
         self._writes = []
-        with temporary_tables(self.spark):
+        width = max(self.buckets, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        with setting(self.spark, _SHUFFLE_WIDTH, str(width)), temporary_tables(self.spark):
             yield
             self._commit(self._writes, batches=self.batches + 1)
         if len(self.versions) > self.compact_every:

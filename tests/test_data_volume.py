@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfline.operators.catalog import CatalogRules
+from shelfline.plans.loads.listing_master import ListingMaster
 from shelfline.plans.loads.restatement import late_card_restatement
 from shelfline.plans.quality.brand_rules import brand_rule_rekey
 from shelfline.sinks.state import JobState
@@ -70,3 +72,15 @@ def test_rekeying_shuffles_each_card_once(spark, no_broadcast, two_days, catalog
     expected = sql_rows(two_days, "brand_rule_rekey")
     assert_same_rows(brand_rule_rekey(spark, two_days), expected)
     assert expected and catalog_shuffles == [1, 0]
+
+
+def test_a_first_load_gets_buckets_for_its_input(spark, two_days, tmp_path, monkeypatch):
+    need_ten_tasks(spark, monkeypatch, two_days)
+    master = ListingMaster(spark, str(tmp_path), CatalogRules.read(spark, two_days))
+    assert master.read().isEmpty()
+    assert_same_rows(master.catch_up(two_days), sql_rows(two_days, "listing_upsert"))
+
+    resumed, chosen = JobState(spark, str(tmp_path)), JobState(spark, f"{tmp_path}/new", buckets=3)
+    for state in (resumed, chosen):
+        state.expect(1 << 30)
+    assert (resumed.buckets, chosen.buckets) == (10, 3)
