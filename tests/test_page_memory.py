@@ -5,6 +5,7 @@ import sys
 import pyarrow as pa
 import pytest
 
+from shelfline.schemas import CARD_FIELDS
 from shelfline.sources.pages import per_page, read_layouts
 from shelfline.sources.trials import TRIED_PART, try_page
 from tests.test_pages import shelf, tile
@@ -41,3 +42,12 @@ def test_the_trials_of_cards_that_lost_a_field_do_not_pile_up(growth):
 
 def test_the_frames_of_pages_that_lost_their_container_do_not_pile_up(growth):
     assert growth(lambda n: f"<main class=grid>{tiles(n)}</main>", try_page, TRIED_PART) < 2
+
+
+def test_the_fields_of_cards_do_not_pile_up(growth):
+    def fields(layout, page):
+        cards = layout.cards(page)
+        return [{name: layout.value(page, card, name) for name in CARD_FIELDS} for card in cards]
+
+    card_type = pa.struct(dict.fromkeys(CARD_FIELDS, pa.string()))
+    assert growth(lambda n: shelf(tiles(n)), fields, card_type) < 2
