@@ -51,3 +51,10 @@ def test_the_fields_of_cards_do_not_pile_up(growth):
 
     card_type = pa.struct(dict.fromkeys(CARD_FIELDS, pa.string()))
     assert growth(lambda n: shelf(tiles(n)), fields, card_type) < 2
+
+
+def test_the_tags_of_pages_that_are_only_counted_do_not_pile_up(growth):
+    def count(layout, page):
+        return [{"cards": len(layout.cards(page))}]
+
+    assert growth(lambda n: shelf(tiles(n)), count, pa.struct({"cards": pa.int64()})) < 2
