@@ -12,7 +12,7 @@ from shelfline.operators.validation import with_reject_reason
 from shelfline.plans.loads.load import DEFAULT_BATCHES, BatchLoad, LoadedCards
 from shelfline.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from shelfline.session import checkpoint, default_output, materialize
-from shelfline.sinks.tables import DatedTable, replace_table
+from shelfline.sinks.tables import DatedTable, dense_files, replace_table
 from shelfline.sources.tables import read_table
 from shelfline.storage import exists, write_json
 
@@ -22,7 +22,7 @@ _SCHEMA = (
     "shop STRING, started_at TIMESTAMP"
 )
 _SHELF_DAY = ("category_id", "shop", "source", "crawl_date")
-_DELIVERY = ["run_id", "shop", "crawl_date"]
+_DELIVERY = ["crawl_date", "shop", "run_id"]
 
 
 def _latest_runs(rows: DataFrame) -> DataFrame:
@@ -31,6 +31,19 @@ def _latest_runs(rows: DataFrame) -> DataFrame:
     return last_per_key(rows.distinct(), _SHELF_DAY, order, order)
 
 
+def _cards_of(deliveries: DataFrame, cards: DataFrame, tasks: int) -> DataFrame:
+    """The cards of the given deliveries, with their run's ``category_id`` and ``started_at``.
+
+    They meet in ranges of day, shop and run. Unlike a join, that leaves each task with few of the
+    table's partitions, so the cards reach their files without being shuffled again.
+    """
+    runs = deliveries.selectExpr(*_DELIVERY, "struct(category_id, started_at) AS run")
+    both = cards.unionByName(runs, allowMissingColumns=True).repartitionByRange(tasks, *_DELIVERY)
+    found = f"collect_list(run) OVER (PARTITION BY {', '.join(_DELIVERY)}) AS runs"
+    matched = both.selectExpr("*", found).where("run IS NULL")
+    return matched.selectExpr(*cards.columns, "inline(runs)")
+
+
 class DailyCatalog(BatchLoad):
     """The table ``catalog``, partitioned by day and shop, and what it takes to load it safely.
 
@@ -50,7 +63,8 @@ class DailyCatalog(BatchLoad):
         super().__init__(spark, output_dir, buckets)
         self._rules = rules
         self._runs = runs.select("run_id", "category_id", "started_at")
-        self._table = DatedTable(spark, f"{output_dir}/catalog", _SCHEMA, ["source"])
+        path = f"{output_dir}/catalog"
+        self._table = DatedTable(spark, path, _SCHEMA, ["source"], rebalance=False)
         self._staged = f"{output_dir}/staged"
         self._loaded = LoadedCards(self.state)
 
@@ -59,9 +73,10 @@ class DailyCatalog(BatchLoad):
         return super().catch_up(data_dir, batches)
 
     def load(self, cards: DataFrame) -> None:
-        self._publish()
-        super().load(cards)
-        self._publish()
+        with dense_files(self.state.spark):
+            self._publish()
+            super().load(cards)
+            self._publish()
 
     def update(self, cards: DataFrame) -> None:
         cards = materialize(self._loaded.take_new(cards))
@@ -87,7 +102,7 @@ class DailyCatalog(BatchLoad):
         stored = self._table.read_partitions_of(arriving, "source")
         winners = materialize(_latest_runs(arriving.union(stored.select(arriving.columns))))
         kept = stored.join(winners, _DELIVERY, "semi")
-        added = good.join(winners, _DELIVERY)
+        added = _cards_of(winners, good, self.state.buckets)
         return kept.union(self._rules.describe(added).selectExpr(*kept.columns))
 
     def _publish(self) -> None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfline.operators.catalog import CatalogRules
+from shelfline.plans.loads.daily_catalog import resumable_catalog_load
 from shelfline.plans.loads.listing_master import ListingMaster
 from shelfline.plans.loads.restatement import late_card_restatement
 from shelfline.plans.quality.brand_rules import brand_rule_rekey
@@ -84,3 +85,9 @@ def test_a_first_load_gets_buckets_for_its_input(spark, two_days, tmp_path, monk
     for state in (resumed, chosen):
         state.expect(1 << 30)
     assert (resumed.buckets, chosen.buckets) == (10, 3)
+
+
+def test_a_staged_batch_enters_the_catalogue_without_a_shuffle(spark, two_days, catalog_shuffles):
+    loaded = resumable_catalog_load(spark, two_days, batches=1)
+    assert_same_rows(loaded, sql_rows(two_days, "resumable_catalog_load"))
+    assert catalog_shuffles == [0] and len(loaded.inputFiles()) == 2
