@@ -58,3 +58,10 @@ def test_the_tags_of_pages_that_are_only_counted_do_not_pile_up(growth):
         return [{"cards": len(layout.cards(page))}]
 
     assert growth(lambda n: shelf(tiles(n)), count, pa.struct({"cards": pa.int64()})) < 2
+
+
+def test_the_outlines_of_pages_that_are_cut_off_do_not_pile_up(growth):
+    def outlines(layout, page):
+        return [{"cut_off": card.cut_off} for card in layout.cards(page)]
+
+    assert growth(lambda n: shelf(tiles(n))[:-9], outlines, pa.struct({"cut_off": pa.bool_()})) < 2
