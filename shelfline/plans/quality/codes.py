@@ -8,17 +8,28 @@ from shelfline.operators.aggregates import summarize
 from shelfline.operators.catalog import COMPARABLE, accepted_cards
 from shelfline.operators.reductions import read_closing_prices
 
+# What the cards of one code must agree on. A missing URL or price contradicts nothing.
+_COMPARED = {
+    "names": "name",
+    "urls": "nullif(url, '')",
+    "prices": "nullif(price_after_promotion, 0)",
+}
+
 
 def find_collisions(catalog: DataFrame) -> DataFrame:
-    """The codes that come with several names, URLs or prices within one run."""
+    """The codes that come with several names, URLs or prices within one run.
+
+    Spark shuffles a row once for each distinct count. So the codes whose least and greatest values
+    differ are found first, and only their cards are counted.
+    """
+    alike = "OVER (PARTITION BY run_id, code)"
+    differ = (f"min({value}) {alike} != max({value}) {alike}" for value in _COMPARED.values())
     return summarize(
-        catalog,
+        catalog.selectExpr("*", f"{' OR '.join(differ)} AS collides").where("collides"),
         ["run_id", "code"],
         cards="count(DISTINCT card_id)",
-        names="count(DISTINCT name)",
-        urls="count(DISTINCT nullif(url, ''))",
-        prices="count(DISTINCT nullif(price_after_promotion, 0))",
-    ).where("greatest(names, urls, prices) > 1")
+        **{name: f"count(DISTINCT {value})" for name, value in _COMPARED.items()},
+    )
 
 
 def code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

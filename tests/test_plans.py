@@ -13,6 +13,7 @@ from shelfline.plans.crawl.health import selector_health
 from shelfline.plans.crawl.pages import page_cards, page_counts
 from shelfline.plans.crawl.runs import crawl_counts
 from shelfline.plans.history.prices import price_changes
+from shelfline.plans.quality.codes import code_collisions
 from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.sources.tables import read_table
 
@@ -63,3 +64,8 @@ def test_a_single_shop_and_a_batch_are_filtered_in_the_scan(spark, sample_dir, p
 
 def test_top_offers_are_limited_before_the_shuffle(spark, sample_dir, plan):
     assert steps(plan(best_litre_prices(spark, sample_dir))).count("WindowGroupLimit") == 2
+
+
+def test_only_colliding_cards_are_repeated_for_the_distinct_counts(spark, sample_dir, plan):
+    order = " ".join(steps(plan(code_collisions(spark, sample_dir))))
+    assert re.search("Window .*Filter .*Expand", order)
