@@ -49,6 +49,12 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def session_default(spark: SparkSession, name: str, value: str) -> None:
+    """Like :func:`setting`, for a lazy result: the value stays, as the caller runs the action."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that a small one leaves no cores idle."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

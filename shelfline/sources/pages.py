@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfline.schemas import CARD_FIELDS
-from shelfline.session import collect_bounded
+from shelfline.session import collect_bounded, session_default
 from shelfline.sources.markup import Element, Page, TagCache
 from shelfline.sources.selectors import Selector
 from shelfline.sources.tables import read_table
@@ -28,6 +28,10 @@ EMPTY_STATUSES = ("unknown_shop", "no_html", "no_container", "no_cards")
 # handed back to Spark after this many characters of HTML, however large Spark's batches are.
 HTML_PER_RESULT = 1 << 20
 
+# A worker holds several batches of pages at a time, and Spark's own limit for each is 64 MB.
+BYTES_PER_BATCH = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass
 class Layout:
@@ -94,8 +98,10 @@ def per_page(
 ) -> Column:
     """An array with what ``read`` finds in the columns ``shop`` and ``html``.
 
-    It is null for an unknown shop and for missing HTML.
+    It is null for an unknown shop and for missing HTML. Spark limits Arrow batches only per
+    session, so a session that has no limit of its own gets ``BYTES_PER_BATCH`` from here on.
     """
+    session_default(SparkSession.active(), BATCH_SETTING, str(BYTES_PER_BATCH))
 
     def read_pages(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         tags = TagCache()
