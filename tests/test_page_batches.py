@@ -6,6 +6,7 @@ import pytest
 from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
+from shelfline.plans.catalog.audit import audited_run_export
 from shelfline.plans.crawl.repair import redesigned_page_cards
 from shelfline.sources import tables as input_tables
 from tests.tables import NOON, page
@@ -58,3 +59,8 @@ def assert_small(batch_megabytes):
 def test_redesigned_pages_are_tried_in_small_batches(spark, heavy_pages, batch_megabytes):
     assert redesigned_page_cards(spark, heavy_pages).count() == PAGES
     assert_small(batch_megabytes)
+
+
+def test_pages_are_audited_in_small_batches(spark, heavy_pages, batch_megabytes):
+    assert audited_run_export(spark, heavy_pages).first().exported == PAGES
+    assert_small(batch_megabytes)
