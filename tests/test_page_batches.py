@@ -7,6 +7,7 @@ from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from shelfline.plans.catalog.audit import audited_run_export
+from shelfline.plans.crawl.pages import page_counts
 from shelfline.plans.crawl.repair import redesigned_page_cards
 from shelfline.sources import tables as input_tables
 from tests.tables import NOON, page
@@ -64,3 +65,14 @@ def test_redesigned_pages_are_tried_in_small_batches(spark, heavy_pages, batch_m
 def test_pages_are_audited_in_small_batches(spark, heavy_pages, batch_megabytes):
     assert audited_run_export(spark, heavy_pages).first().exported == PAGES
     assert_small(batch_megabytes)
+
+
+def test_pages_are_counted_in_small_batches(spark, heavy_pages, batch_megabytes):
+    assert [row.cards_found for row in page_counts(spark, heavy_pages).collect()] == [1] * PAGES
+    assert_small(batch_megabytes)
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, heavy_pages, batch_megabytes):
+    spark.conf.set(LIMIT, "1m")
+    assert len(page_counts(spark, heavy_pages).collect()) == PAGES
+    assert spark.conf.get(LIMIT) == "1m" and max(batch_megabytes.value) < 2
