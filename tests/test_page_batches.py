@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.plans.catalog.audit import audited_run_export
 from shelfline.plans.crawl.pages import page_counts
+from shelfline.plans.crawl.rejects import rejected_cards
 from shelfline.plans.crawl.repair import redesigned_page_cards
 from shelfline.sources import tables as input_tables
 from tests.tables import NOON, page
@@ -76,3 +77,8 @@ def test_a_session_keeps_its_own_batch_limit(spark, heavy_pages, batch_megabytes
     spark.conf.set(LIMIT, "1m")
     assert len(page_counts(spark, heavy_pages).collect()) == PAGES
     assert spark.conf.get(LIMIT) == "1m" and max(batch_megabytes.value) < 2
+
+
+def test_pages_are_validated_in_small_batches(spark, heavy_pages, batch_megabytes):
+    assert rejected_cards(spark, heavy_pages).isEmpty()
+    assert_small(batch_megabytes)
