@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import LATE_AFTER_HOURS, landed_within
 from shelfline.operators.catalog import CatalogRules
+from shelfline.operators.repeats import once_per_text
 from shelfline.operators.validation import with_reject_reason
-from shelfline.schemas import CARD_FIELD_SCHEMA, CATALOG_SCHEMA, TABLE_SCHEMAS
+from shelfline.schemas import CARD_FIELD_SCHEMA, CARD_FIELDS, CATALOG_SCHEMA, TABLE_SCHEMAS
 from shelfline.session import materialize
 from shelfline.sinks.tables import AppendedTable
 from shelfline.sources.pages import card_array, read_layouts
 from shelfline.streaming.job import StreamJob
 
+# All that the catalogue's rules read of a card. It stays the same until the shop changes its offer.
+_CARD_TEXTS = ("shop", *CARD_FIELDS, "error")
+
 
 class Ingest(StreamJob):
     """Cards into ``catalog``; failed ones and those of unknown shops into ``rejected_cards``."""
 
+    card_key: tuple[str, ...]
     catalog_schema: str
     reject_schema: str
     partitions: tuple[str, ...] = ()
@@ -37,7 +42,8 @@ class Ingest(StreamJob):
     def update(self, rows: DataFrame) -> None:
         cards = materialize(rows)
         late = ~F.expr(landed_within(LATE_AFTER_HOURS))
-        self.append(self._catalog, self._rules.accept(cards).withColumn("late", late))
+        seen = cards.select(*self.card_key, "crawl_date", late.alias("late"), *_CARD_TEXTS)
+        self.append(self._catalog, once_per_text(seen, _CARD_TEXTS, self._rules.accept))
         checked = with_reject_reason(cards, self._rules.shops)
         self.append(self.rejects, checked.where("reason IS NOT NULL"))
 
@@ -48,6 +54,7 @@ class Ingest(StreamJob):
 class CardIngest(Ingest):
     """The ingest of cards that the browser has already cut out."""
 
+    card_key = ("card_id",)
     catalog_schema = f"card_id BIGINT, {CATALOG_SCHEMA}, late BOOLEAN"
     reject_schema = TABLE_SCHEMAS["raw_cards"]
 
@@ -59,6 +66,7 @@ class PageIngest(Ingest):
     """The ingest of the cards on landed pages. They are cut out first, so no HTML is shuffled."""
 
     tables = ("landed_pages",)
+    card_key = ("page_id", "ordinal")
     catalog_schema = f"page_id BIGINT, ordinal INT, {CATALOG_SCHEMA}"
     reject_schema = (
         "page_id BIGINT, ordinal INT, run_id BIGINT, shop STRING, page_no INT, crawl_date DATE, "

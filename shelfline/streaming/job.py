@@ -14,14 +14,13 @@ from shelfline.operators.arrivals import Arrivals, Batch, in_order_of_arrival
 from shelfline.schemas import TABLE_SCHEMAS
 from shelfline.session import default_output, setting, together
 from shelfline.sinks.state import JobState
-from shelfline.sinks.tables import AppendedTable
+from shelfline.sinks.tables import AppendedTable, dense_files
 
 REPLAY_BATCHES = 3
 
-# State lies on the executors' disks instead of their heaps, and a batch saves only its changes.
+# State lies on the executors' disks instead of their heaps.
 _STATE_STORE = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -97,9 +96,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        defaults = {f"streaming.stateStore.{name}": value for name, value in _STATE_STORE.items()}
+        # A stream that keeps running logs only each batch's changes. One that ends saves its new
+        # state files instead, or the next start would have to enter every logged key again.
+        store = _STATE_STORE | {"rocksdb.changelogCheckpointing.enabled": str(bool(every)).lower()}
+        defaults = {f"streaming.stateStore.{name}": value for name, value in store.items()}
         defaults["shuffle.partitions"] = str(self.state.buckets)
-        with ExitStack() as tuned:
+        with dense_files(self.spark), ExitStack() as tuned:
             for name, value in defaults.items():
                 tuned.enter_context(setting(self.spark, f"spark.sql.{name}", value))
             return writer.start()
@@ -123,7 +125,8 @@ class StreamJob(ABC):
 
         times = [_with_arrival(each.rows).select("landed_at") for each in new.values()]
         for batch in in_order_of_arrival(reduce(DataFrame.union, times), batches):
-            together(self.spark, *(partial(land, batch, table) for table in new))
+            with dense_files(self.spark):
+                together(self.spark, *(partial(land, batch, table) for table in new))
             self.start(landing_dir).awaitTermination()
         together(self.spark, *(each.mark_taken for each in new.values()))
         return self.result()
