@@ -20,8 +20,8 @@ MAX_RULES = 1_000_000
 
 # No lower-cased text holds this letter. Put before a name, it lets a phrase ask for the start.
 _START = "A"
-_PHRASES_PER_MAP = 8
-_OUTCOME = "STRUCT<rule_rank: BIGINT, brand: STRING>"
+_PHRASES_PER_SLOT = 2
+_ENTRY = "STRUCT<phrase: STRING, outcome: STRUCT<rule_rank: BIGINT, brand: STRING>>"
 
 
 def _longest_of(phrases: Sequence[str]) -> str:
@@ -72,17 +72,19 @@ class BrandDictionary:
         for rule in sorted(collect_bounded(self._rules, MAX_RULES, "brand rules")):
             anchored = rule.at_start or not rule.phrase
             rules.setdefault(_START * anchored + rule.phrase, (rule.rule_rank, rule.brand))
-        maps: list[dict] = [{} for _ in range(len(rules) // _PHRASES_PER_MAP + 1)]
+        slots: list[list[dict]] = [[] for _ in range(len(rules) // _PHRASES_PER_SLOT + 1)]
         for phrase in rules:
             openings = (phrase[: end + 1] for end in range(len(phrase)))
             rank, brand = min(rules[opening] for opening in openings if opening in rules)
-            outcome = {"rule_rank": rank, "brand": brand}
-            maps[zlib.crc32(phrase.encode()) % len(maps)][phrase] = outcome
+            entry = {"phrase": phrase, "outcome": {"rule_rank": rank, "brand": brand}}
+            slots[zlib.crc32(phrase.encode()) % len(slots)].append(entry)
         # Within a SQL literal, a quote would end it and a dollar sign could start a variable.
-        content = json.dumps(maps).replace("'", r"\u0027").replace("$", r"\u0024")
-        table = f"from_json(r'{content}', 'ARRAY<MAP<STRING, {_OUTCOME}>>')"
-        own_map = f"get({table}, int(crc32(binary(phrase)) % {len(maps)}))"
-        return f"(?=({_longest_of(sorted(rules))}))", f"phrase -> try_element_at({own_map}, phrase)"
+        content = json.dumps(slots).replace("'", r"\u0027").replace("$", r"\u0024")
+        # With maps in the table, Spark would never find two such searches equal and reuse one.
+        table = f"from_json(r'{content}', 'ARRAY<ARRAY<{_ENTRY}>>')"
+        slot = f"get({table}, int(crc32(binary(phrase)) % {len(slots)}))"
+        look_up = f"phrase -> get(filter({slot}, entry -> entry.phrase = phrase), 0).outcome"
+        return f"(?=({_longest_of(sorted(rules))}))", look_up
 
     def tag(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``brand``, empty without a match, and ``rule_rank`` for the lower-cased ``text``."""

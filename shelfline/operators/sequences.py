@@ -5,18 +5,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfline.session import checkpoint
+from shelfline.operators.repeats import crowds
+from shelfline.session import checkpoint, collect_bounded
+
+MAX_LONG_KEYS = 1_000_000
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, count: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    count: int,
+    window_rows: int = 0,
 ) -> DataFrame:
     """Add ``preceding``: the non-null ``value`` of the up to ``count`` rows before, oldest first.
 
-    All rows are cut into ranges of even size, so a hot key spans as many slices as it needs. Each
-    slice lends its last rows to the following ones, and windows then stay within a slice. Ranges
-    are found by sampling, so ``rows`` should be stored; the checkpoint pins them for both readers.
+    A key of up to ``window_rows`` rows takes one window, and so one shuffle; longer ones are cut
+    into slices. ``rows`` are read several times, so they should be stored.
+    """
+    if not window_rows:
+        return _in_slices(rows, keys, order_by, value, count)
+    long_keys = collect_bounded(crowds(rows, keys, window_rows), MAX_LONG_KEYS, "long keys")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    is_long = F.expr(key_hash).isin([key["_hash"] for key in long_keys])
+    # Keys that start alike sort far faster behind their hash.
+    short = _in_windows(rows.where(~is_long), [key_hash, *keys], order_by, value, count)
+    if not long_keys:
+        return short
+    return short.union(_in_slices(rows.where(is_long), keys, order_by, value, count))
+
+
+def _in_windows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, count: int
+) -> DataFrame:
+    just_before = (
+        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order_by)}"
+        f" ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
+    )
+    return rows.selectExpr("*", f"collect_list({value}) OVER ({just_before}) AS preceding")
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, count: int
+) -> DataFrame:
+    """All rows are cut into ranges of even size, so a hot key spans as many slices as it needs.
+
+    Each slice lends its last rows to the following ones, and windows then stay within a slice.
+    Ranges are found by sampling; the checkpoint pins them for both readers.
     """
     ranged = rows.repartitionByRange(*keys, *order_by)
     sliced = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice", "true AS _own"))
@@ -28,13 +66,5 @@ def with_preceding(
         .where(f"_n <= {count}")
         .selectExpr(*rows.columns, f"explode(sequence(_slice + 1, _slice + {count}))", "false")
     )
-    just_before = (
-        f"PARTITION BY {', '.join(keys)}, _slice ORDER BY {', '.join(order_by)}"
-        f" ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
-    )
-    return (
-        sliced.union(lent)
-        .selectExpr("*", f"collect_list({value}) OVER ({just_before}) AS preceding")
-        .where("_own")
-        .drop("_slice", "_own")
-    )
+    looked_back = _in_windows(sliced.union(lent), [*keys, "_slice"], order_by, value, count)
+    return looked_back.where("_own").drop("_slice", "_own")

@@ -127,14 +127,15 @@ class AppendedTable:
         numbered = rows.selectExpr(*self._columns, f"{batch} AS batch")
         write_partitioned(numbered, self.path, [*self.partitions, "batch"], "dynamic")
 
+    def days(self) -> list[date]:
+        """The dates that have a folder, be it only that of an unfinished batch."""
+        prefix = f"{self.partitions[0]}="
+        folders = [name for name in child_names(self.spark, self.path) if name.startswith(prefix)]
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in folders]
+
     def read(self, batches: int | None = None, days: Callable[[date], bool] = bool) -> DataFrame:
         """The rows of the first so many batches, or of all. Only the wanted ``days`` are listed."""
-        prefix = f"{self.partitions[0]}="
-        folders = [
-            name
-            for name in child_names(self.spark, self.path)
-            if name.startswith(prefix) and days(date.fromisoformat(name.removeprefix(prefix)))
-        ]
+        folders = [f"{self.partitions[0]}={day}" for day in self.days() if days(day)]
         rows = read_folders(self.spark, self.path, f"{self.schema}, batch INT", folders)
         finished = rows if batches is None else rows.where(f"batch < {batches}")
         return finished.selectExpr(*self._columns)

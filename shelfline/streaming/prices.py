@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import MAX_DELAY_HOURS, landed_within, period_of, utc_day
 from shelfline.functions.prices import EXACT_AMOUNT
 from shelfline.operators.aggregates import summarize
-from shelfline.operators.catalog import COMPARABLE, NAMED, CatalogRules
+from shelfline.operators.catalog import COMPARABLE, NAMED, PRICED, CatalogRules, with_prices
 from shelfline.operators.filters import where_computed
 from shelfline.operators.reductions import SIGHTING_ORDER, priced_cards
 from shelfline.operators.requests import shop_keys
@@ -21,6 +21,9 @@ from shelfline.streaming.job import StreamJob
 
 ALERT_DROP_PERCENT = 10
 
+# A code with more sightings than this in a batch is spread over several tasks.
+SIGHTINGS_PER_WINDOW = 200_000
+
 # In a stream this is the time of the batch, which stays the same when the batch is repeated.
 _BATCH_TIME = "unix_micros(current_timestamp())"
 
@@ -74,7 +77,7 @@ class CheapestOffers(StreamJob):
 def find_drops(sightings: DataFrame, series: Sequence[str] = ("code",)) -> DataFrame:
     """The sightings whose ``new_price`` is well below that of the one before in their series."""
     return (
-        with_preceding(sightings, series, SIGHTING_ORDER, "new_price", count=1)
+        with_preceding(sightings, series, SIGHTING_ORDER, "new_price", 1, SIGHTINGS_PER_WINDOW)
         .selectExpr("* EXCEPT (preceding)", "get(preceding, 0) AS old_price")
         .where(
             f"new_price::{EXACT_AMOUNT} * 100"
@@ -126,10 +129,17 @@ class PriceDrops(StreamJob):
         )
 
     def transform(self, cards: DataFrame) -> DataFrame:
-        timely = self._rules.identify(priced_cards(cards.where(landed_within(MAX_DELAY_HOURS))))
-        sightings = where_computed(timely, NAMED).selectExpr(
+        timely = cards.where(f"error IS NULL AND {landed_within(MAX_DELAY_HOURS)}")
+        named = where_computed(self._rules.identify(with_prices(timely)), NAMED)
+        # Cards are parsed once if both branches read one shuffle, which takes equal plans below it.
+        # So both test the price behind it, and the union's columns are not those of the source.
+        parsed = named.selectExpr(
+            "code", "card_id AS id", "fetched_at AS seen_at", "price_after_promotion"
+        )
+        sightings = where_computed(parsed.repartition("id"), PRICED).selectExpr(
             "code",
-            *SIGHTING_ORDER,
+            "seen_at AS fetched_at",
+            "id AS card_id",
             "price_after_promotion AS new_price",
             f"{period_of('fetched_at', 3600)} AS hour",
             f"{utc_day('fetched_at')} AS day",
@@ -144,15 +154,22 @@ class PriceDrops(StreamJob):
         self._alerts.upsert(changed_alerts(self._stored_around(rows), fresh))
 
     def _stored_around(self, rows: DataFrame) -> DataFrame:
-        codes = summarize(rows, ["code"], touched="collect_set(hour)", hours="max(hours)")
+        stored_days = self._sightings.days()
+        if not stored_days:
+            return rows.drop("hours").limit(0)
+        # Of a code's hours after the last stored day, only the first can have a stored neighbour.
+        in_store = f"hour < (unix_date(DATE '{max(stored_days)}') + 1L) * 24"
+        touches = rows.where(f"{in_store} OR hours IS NOT NULL")
+        codes = summarize(touches, ["code"], touched="collect_set(hour)", hours="max(hours)")
+        touched = f"touched || slice(filter(hours, hour -> NOT {in_store}), 1, 1)"
         around = "slice(hours, greatest(int(array_position(hours, hour)) - 1, 1), 3)"
-        hours = f"array_distinct(flatten(transform(touched, hour -> {around})))"
-        needed = codes.selectExpr("code", f"explode({hours}) AS hour")
+        hours = f"array_distinct(flatten(transform({touched}, hour -> {around})))"
+        needed = materialize(codes.selectExpr("code", f"explode({hours}) AS hour").where(in_store))
         dated = needed.selectExpr("hour", utc_day("timestamp_seconds(hour * 3600)")).distinct()
         days = dict(collect_bounded(dated, MAX_PARTITIONS_PER_BATCH, "hours in a batch"))
         stored = self._sightings.read(self.state.batches, set(days.values()).__contains__)
         in_hours = stored.where(f"hour IN ({', '.join(map(str, days)) or 'NULL'})")
-        return in_hours.join(needed, ["code", "hour"], "semi")
+        return materialize(in_hours.join(needed, ["code", "hour"], "semi"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
