@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.catalog import accepted_cards
+from shelfline.operators.catalog import CatalogRules, accepted_cards
 from shelfline.operators.requests import ALL_SHOPS
 from shelfline.plans.history.prices import daily_prices
 from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.session import default_output, materialize, together
 from shelfline.sinks.csv_exports import (
     dated_name,
+    in_ranges,
     read_export,
     read_exports,
     write_export,
     write_exports,
 )
 from shelfline.sinks.tables import replace_table
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import fits_broadcast, read_table
 
 _CRAWL_ORDER = ("run_id", "shop_rank", "page_no", "ordinal", "card_id")
+_EXPORT_ORDER = ("crawl_date", *_CRAWL_ORDER)
 
 
 def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,21 @@ def unified_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     return replace_table(records, f"{output_dir}/catalog", ["crawl_date", "source"])
 
 
+def _catalog_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue rows of all good cards, dealt over tasks in the order of the exports.
+
+    A raw card is narrower than its catalogue row and cheap to sample, so cards are dealt first and
+    parsed where they arrive. Joining a registry too large to broadcast would undo those ranges.
+    """
+    if not fits_broadcast(spark, data_dir, "shops"):
+        rows = accepted_cards(spark, data_dir).select(*CATALOG_COLUMNS, "shop", *_CRAWL_ORDER)
+        return in_ranges(materialize(rows), _EXPORT_ORDER)
+    rules = CatalogRules.read(spark, data_dir)
+    ranks = rules.shops.select("shop", "shop_rank")
+    cards = read_table(spark, data_dir, "raw_cards").join(ranks, "shop")
+    return rules.accept(in_ranges(cards, _EXPORT_ORDER).drop("shop_rank"))
+
+
 def daily_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -47,11 +64,8 @@ def daily_csv_export(
     that is there. The result is what the files hold, with each record's ``export_name``.
     """
     exports = f"{output_dir or default_output(spark, 'daily_csv_export')}/exports"
-    rows = materialize(
-        accepted_cards(spark, data_dir).select(*CATALOG_COLUMNS, "shop", *_CRAWL_ORDER)
-    )
     names = F.array(dated_name(F.lit(ALL_SHOPS)), dated_name(F.col("shop")))
-    write_exports(rows, exports, names, ["crawl_date", *_CRAWL_ORDER])
+    write_exports(_catalog_in_ranges(spark, data_dir), exports, names, _EXPORT_ORDER, dealt=True)
     return read_exports(spark, exports)
 
 

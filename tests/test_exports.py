@@ -9,6 +9,7 @@ from datetime import date
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfline.cli import main
 from shelfline.jobs import JOBS
@@ -23,6 +24,7 @@ from shelfline.plans.catalog.unified import (
 )
 from shelfline.schemas import CATALOG_COLUMNS
 from shelfline.sinks.csv_exports import read_export, write_export
+from shelfline.sources import tables as input_tables
 from shelfline.sources.pages import Layout, cut_pages, read_layouts
 from shelfline.sources.tables import fits_broadcast
 from tests.plain_html import plain_page_cards
@@ -154,6 +156,26 @@ def test_daily_exports_keep_crawl_order_across_part_files(
     assert exports == as_exports(rows, "all", order) | as_exports(rows, None, order)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "scratch_tables"), [(1 << 20, 0), (0, 1)])
+def test_daily_exports_need_a_scratch_table_only_with_a_large_registry(
+    spark, uncoalesced, no_broadcast, awkward_dir, tmp_path, monkeypatch, broadcast_bytes,
+    scratch_tables,
+):
+    write, tables = DataFrameWriter.parquet, []
+
+    def noting(writer, path):
+        tables.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    monkeypatch.setattr(input_tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    daily_csv_export(spark, awkward_dir, str(tmp_path))
+    rows = sql_rows(awkward_dir, "accepted_cards")
+    order = ["run_id", "shop_rank", "page_no", "ordinal", "card_id"]
+    assert read_exports(tmp_path) == as_exports(rows, "all", order) | as_exports(rows, None, order)
+    assert len(tables) == scratch_tables
+
+
 def test_any_text_survives_an_export_and_is_quoted_only_where_needed(spark, data_folder, tmp_path):
     # Made-up links; this shop exports them exactly as written.
     links = [
