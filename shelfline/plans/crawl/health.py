@@ -22,7 +22,7 @@ MIN_RECENT_DELIVERIES = 3
 def hits_per_page(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """Each distinct page's count of good ``cards``, and per field how many of them have it."""
     return (
-        pages.withColumn("all_cards", card_array(layouts))
+        pages.withColumn("all_cards", card_array(layouts, spark=pages.sparkSession))
         .selectExpr(
             "page_id", "shop", "crawl_date", "filter(all_cards, c -> c.error IS NULL) AS good"
         )

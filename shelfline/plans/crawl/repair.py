@@ -77,7 +77,8 @@ class Repair:
 
 def _tried_pages(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """A row per ``card`` or ``frame`` of each page. A page without cards keeps its HTML in one."""
-    parts = F.posexplode_outer(per_page(layouts, try_page, TRIED_PART)).alias("place", "part")
+    tried = per_page(layouts, try_page, TRIED_PART, pages.sparkSession)
+    parts = F.posexplode_outer(tried).alias("place", "part")
     readable = pages.where(F.col("shop").isin(*layouts) & F.col("html").isNotNull())
     html = "if(part.card IS NULL AND nvl(place, 0) = 0, html, NULL) AS html"
     return readable.select(*_PAGE, "html", parts).selectExpr(*_PAGE, "place", "part.*", html)
@@ -255,7 +256,8 @@ def repair_pages(pages: DataFrame, layouts: Layouts) -> Repair:
     tried = materialize(_tried_pages(pages, layouts))
     known = _known_products(_cards_of(tried))
     frames = materialize(_learn_frames(tried, known))
-    framed = per_card(_with_frames(layouts, frames), try_field_selectors, TRIED_CARD)
+    learned = _with_frames(layouts, frames)
+    framed = per_card(learned, try_field_selectors, TRIED_CARD, pages.sparkSession)
     regained = tried.where("html IS NOT NULL").select(
         *_PAGE, F.posexplode(framed).alias("place", "card")
     )

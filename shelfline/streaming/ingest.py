@@ -75,8 +75,9 @@ class PageIngest(Ingest):
     partitions = ("source",)
 
     def transform(self, pages: DataFrame) -> DataFrame:
+        layouts = read_layouts(self.spark, self.data_dir)
         return (
-            pages.withColumn("cards", card_array(read_layouts(self.spark, self.data_dir)))
+            pages.withColumn("cards", card_array(layouts, spark=pages.sparkSession))
             .drop("html")
             .dropDuplicates(["page_id"])
             .selectExpr("* EXCEPT (cards)", "posexplode(cards) AS (place, card)")

@@ -4,6 +4,7 @@ import functools
 
 import pytest
 from pyspark import AccumulatorParam
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.plans.catalog.audit import audited_run_export
@@ -82,3 +83,14 @@ def test_a_session_keeps_its_own_batch_limit(spark, heavy_pages, batch_megabytes
 def test_pages_are_validated_in_small_batches(spark, heavy_pages, batch_megabytes):
     assert rejected_cards(spark, heavy_pages).isEmpty()
     assert_small(batch_megabytes)
+
+
+@pytest.mark.parametrize("job", [audited_run_export, redesigned_page_cards])
+def test_batches_are_small_in_a_session_that_is_not_the_active_one(
+    spark, heavy_pages, batch_megabytes, monkeypatch, job
+):
+    other = spark.newSession()
+    monkeypatch.setattr(SparkSession, "active", lambda: spark)
+    job(other, heavy_pages).collect()
+    assert_small(batch_megabytes)
+    assert spark.conf.get(LIMIT, None) is None
