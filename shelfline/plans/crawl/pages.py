@@ -21,7 +21,7 @@ def count_cards(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """Per page the cards found and rejected, and in ``status`` the first thing that went wrong."""
     status = F.coalesce(emptiness(layouts), F.expr(f"if(cards_rejected > 0, '{CUT_OFF}', 'ok')"))
     return (
-        pages.withColumn("cards", card_array(layouts, fields=()))
+        pages.withColumn("cards", card_array(layouts, fields=(), spark=pages.sparkSession))
         .selectExpr(
             "*",
             "coalesce(array_size(cards), 0L) AS cards_found",

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from shelfline.schemas import CARD_FIELDS
+from shelfline.sources.markup import Page, TagCache
 from shelfline.sources.pages import per_page, read_layouts
 from shelfline.sources.trials import TRIED_PART, try_page
 from tests.test_pages import shelf, tile
@@ -65,3 +66,13 @@ def test_the_outlines_of_pages_that_are_cut_off_do_not_pile_up(growth):
         return [{"cut_off": card.cut_off} for card in layout.cards(page)]
 
     assert growth(lambda n: shelf(tiles(n))[:-9], outlines, pa.struct({"cut_off": pa.bool_()})) < 2
+
+
+@pytest.mark.parametrize("bulk", ["<script>{}</script>", "<!--{}-->", "<img src='data:{}'>"])
+def test_long_markup_that_differs_from_page_to_page_does_not_pile_up(bulk):
+    tags, held = TagCache(), []
+    for page_no in range(200):
+        page = Page(bulk.format(f"{page_no}{'x' * 50_000}") + "<p>bia</p>", tags)
+        assert page.text(page.root) == "bia"
+        held.append(sum(map(len, tags)))
+    assert max(held) < 1.1 * max(held[:50])
