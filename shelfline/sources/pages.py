@@ -164,9 +164,10 @@ def card_array(
 
 def cut_cards(pages: DataFrame, layouts: Layouts, fields: Sequence[str] = CARD_FIELDS) -> DataFrame:
     """One row per card: its page's columns but the HTML, ``ordinal``, ``fields`` and ``error``."""
+    cards = card_array(layouts, fields, pages.sparkSession)
     return (
         pages.where(F.col("shop").isin(*layouts) & F.col("html").isNotNull())
-        .select("*", F.posexplode(card_array(layouts, fields)).alias("place", "card"))
+        .select("*", F.posexplode(cards).alias("place", "card"))
         .selectExpr("* EXCEPT (html, place, card)", "place + 1 AS ordinal", "card.*")
     )
 

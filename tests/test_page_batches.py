@@ -85,7 +85,9 @@ def test_pages_are_validated_in_small_batches(spark, heavy_pages, batch_megabyte
     assert_small(batch_megabytes)
 
 
-@pytest.mark.parametrize("job", [audited_run_export, page_counts, redesigned_page_cards])
+@pytest.mark.parametrize(
+    "job", [audited_run_export, page_counts, rejected_cards, redesigned_page_cards]
+)
 def test_batches_are_small_in_a_session_that_is_not_the_active_one(
     spark, heavy_pages, batch_megabytes, monkeypatch, job
 ):
